@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators import cache
 from firmatlas.operators.replies import read_replies
-from firmatlas.plans import asking, caching, geocoding
+from firmatlas.plans import asking, caching, geocoding, requesting
 from firmatlas.plans.runs import Outcome, Run
 from firmatlas.queries.fills import PLACED_COLUMNS
 from firmatlas.settings import ReplyForm
@@ -45,6 +45,12 @@ def import_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("cache_key", cache.is_hit().alias("is_hit"), "place.*", "file_id", "n_files")
 
 
+def retry_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that only ever got errors, which the cache would otherwise keep as misses for good."""
+    planned = requesting.plan_retries(Run.trial(spark, data_dir), read_input(spark, data_dir, "geocode_replies")).rows
+    return planned.select("cache_key", "n_errors", "first_at", "last_at", "last_http_status", "cached_as_miss")
+
+
 def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the two providers compare on the requests that both were asked."""
     return cache.compare_providers(read_input(spark, data_dir, "geocode_cache"))

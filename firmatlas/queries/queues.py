@@ -74,9 +74,3 @@ def plan_address_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct full addresses of pending rows that the cache lacks, cut into geocoder runs."""
     planned = requesting.plan_address_requests(Run.trial(spark, data_dir)).rows
     return planned.select("cache_key", "first_id", "n_rows", "queue_pos", "run_no")
-
-
-def retry_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that only ever got errors, which the cache would otherwise keep as misses for good."""
-    planned = requesting.plan_retries(Run.trial(spark, data_dir), read_input(spark, data_dir, "geocode_replies")).rows
-    return planned.select("cache_key", "n_errors", "first_at", "last_at", "last_http_status", "cached_as_miss")
