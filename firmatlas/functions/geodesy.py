@@ -25,7 +25,7 @@ SECOND_ECCENTRICITY2 = ECCENTRICITY2 / (1 - ECCENTRICITY2)
 TIGHTEST_M = EQUATOR_M * (1 - ECCENTRICITY2)
 
 # Up to here the bent chord is within a tenth of a millimetre of the geodesic.
-NEAR_M = 250_000.0
+NEAR_M = 200_000.0
 
 _FIXED_POINT_STEPS = 8
 _BISECTION_STEPS = 64
@@ -61,13 +61,14 @@ class Position(NamedTuple):
 def near_distance_m(one: Position, other: Position) -> Column:
     """The distance between points at most ``NEAR_M`` apart. Farther points come out short, but never as near ones."""
     dx, dy, dz = (a - b for a, b in zip(one, other))
-    rise2 = dz * dz
-    chord2 = dx * dx + dy * dy + rise2
-    height = (one.z + other.z) * (0.5 / POLE_M)
-    stretched2 = chord2 + SECOND_ECCENTRICITY2 * rise2
-    # The square of chord times normal curvature; the added speck keeps coinciding points from dividing by zero.
-    angle2 = stretched2 * stretched2 / ((chord2 + 1e-30) * EQUATOR_M**2 * (1 + SECOND_ECCENTRICITY2 * height * height))
-    return F.sqrt(chord2) * (1 + angle2 * (1 / 24 + angle2 * (3 / 640)))
+    level2, rise2, heights = dx * dx + dy * dy, dz * dz, one.z + other.z
+    # The square of chord times curvature. The surface bends more from north to south, and less towards the poles.
+    angle2 = (level2 + rise2 * (1 + SECOND_ECCENTRICITY2) ** 2) / (
+        EQUATOR_M**2 + heights * heights * (SECOND_ECCENTRICITY2 * (1 + SECOND_ECCENTRICITY2) / 4)
+    )
+    # Arc over chord is 1 + angle2 / 24 + 3 * angle2**2 / 640 and so on. This fraction starts the same way but names the
+    # angle once, which keeps the code generated for a join small enough for the JIT compiler.
+    return F.sqrt(level2 + rise2) * (17 / 27 + 800 / 243 / (80 / 9 - angle2))
 
 
 def distance_m(

@@ -1,13 +1,12 @@
 """Finding the points within circles: a filter for one circle, an equi-join on grid cells for a table of them."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.geodesy import NEAR_M, Position, distance_m, far_distance_m, near_distance_m, reach_degrees
 from firmatlas.functions.points import is_located
 from firmatlas.operators.joins import broadcast_if_small
+from firmatlas.sources.scratch import pin_counted
 
 # The grid of level L has 4**L cells around the globe. The finest has cells of about ten metres.
 FINEST_LEVEL = 11
@@ -28,8 +27,14 @@ def within_circle(points: DataFrame, latitude: float, longitude: float, radius_m
     return measured.where(F.col("distance_m") <= radius_m)
 
 
-def _cell(degrees: Column) -> Column:
-    return F.floor(degrees * F.col("_around") / 360)
+def _cell(degrees: str) -> str:
+    """SQL for the number of the cell in which the degrees fall, on the grid that has ``_around`` cells to the turn."""
+    return f"floor(({degrees}) * _around / 360)"
+
+
+def _cell_key(row: str, column: str) -> Column:
+    """One number for a cell that no cell of any grid shares. Columns wrap around at longitude 180."""
+    return F.expr(f"coalesce(({row} + 2L * _around) * _around + pmod({column}, _around), -1)")
 
 
 class Circles:
@@ -38,51 +43,51 @@ class Circles:
     Each circle is laid on the grid whose cells are a quarter of its reach or more, so it covers at most about eighty of
     them however large it is. A point is looked up once in each grid that some circle uses. Rows without a centre are
     allowed and hold no points.
+
+    The table is pinned and measured once; ``rows`` and ``count`` offer the result to the caller.
     """
 
     def __init__(self, circles: DataFrame):
-        latitude, longitude = F.col("centre_latitude"), F.col("centre_longitude")
-        reach = dict(zip(("_north", "_east"), reach_degrees(latitude, F.col("radius_m"))))
-        north, east = map(F.col, reach)
-        level = F.least(F.ceil(F.log(360 / east) / math.log(4)), F.lit(FINEST_LEVEL))
+        north, east = reach_degrees(F.col("centre_latitude"), F.col("radius_m"))
+        level = f"least(ceil(log(4, 360 / _east)), {FINEST_LEVEL})"
+        rows = f"sequence({_cell('centre_latitude - _north')}, {_cell('centre_latitude + _north')})"
+        columns = f"sequence({_cell('centre_longitude - _east')}, {_cell('centre_longitude + _east')})"
+        centre = Position.at("centre_latitude", "centre_longitude").columns("_centre_")
         gridded = (
-            circles.withColumns(reach)
-            .withColumn("_around", F.when((latitude + longitude).isNotNull(), F.pow(4, level).cast("bigint")))
-            .withColumn("_ys", F.sequence(_cell(latitude - north), _cell(latitude + north)))
-            .withColumn("_xs", F.slice(F.sequence(_cell(longitude - east), _cell(longitude + east)), 1, F.col("_around")))
-        )
-        row_bytes = F.octet_length(F.to_json(F.struct(*circles.columns))) + _ROW_OVERHEAD_BYTES
-        self.count, self._grids, self._widest_m, size_bytes = gridded.agg(
-            F.count("*"),
-            F.collect_set("_around"),
-            F.max("radius_m"),
-            F.sum(row_bytes.cast("bigint") * F.array_size("_ys") * F.array_size("_xs")),
-        ).first()
-        cells = (
-            gridded.withColumns(Position.at(latitude, longitude).columns("_centre_"))
-            .withColumn("_y", F.explode("_ys"))
-            .withColumn("_x", F.explode("_xs"))
-            .withColumn("_x", F.pmod("_x", "_around"))
-            .drop("_north", "_east", "_ys", "_xs")
+            circles.withColumns({"_north": north, "_east": east, **centre})
+            .withColumn("_around", F.expr(f"nvl2(centre_latitude + centre_longitude, int(pow(4, {level})), NULL)"))
+            .withColumns({"_ys": F.expr(rows), "_xs": F.expr(f"slice({columns}, 1, _around)")})
+            .drop("_north", "_east")
         )
-        self._cells = broadcast_if_small(cells, size_bytes or 0)
+        row_bytes = F.octet_length(F.to_json(F.struct(*circles.columns))).cast("bigint") + _ROW_OVERHEAD_BYTES
+        measures = {
+            "grids": F.bit_or("_around"),
+            "widest_m": F.max("radius_m"),
+            "bytes": F.sum(row_bytes * F.expr("array_size(_ys) * array_size(_xs)")),
+        }
+        pinned, measured = pin_counted(gridded, measures)
+        self.rows = pinned.select(circles.columns)
+        self.count = measured["rows"]
+        self._grids = [4**level for level in range(FINEST_LEVEL + 1) if measured["grids"] & 4**level]
+        self._all_near = measured["widest_m"] <= NEAR_M
+        cells = pinned.withColumn("_y", F.explode("_ys")).withColumn("_x", F.explode("_xs"))
+        cells = cells.withColumn("_cell", _cell_key("_y", "_x")).drop("_around", "_ys", "_xs", "_y", "_x")
+        self._cells = broadcast_if_small(cells, measured["bytes"])
 
     def join(self, points: DataFrame) -> DataFrame:
         """One row per located point and circle that holds it, with the columns of both and ``distance_m``.
 
         ``points`` may be a stream.
         """
-        position = Position.at("latitude", "longitude").columns("_point_")
         cells = (
             points.where(is_located())
-            .withColumns(position)
-            .withColumn("_around", F.explode(F.lit(sorted(self._grids)).cast("array<bigint>")))
-            .withColumns({"_y": _cell(F.col("latitude")), "_x": F.pmod(_cell(F.col("longitude")), "_around")})
+            .withColumns(Position.at("latitude", "longitude").columns("_point_"))
+            .withColumn("_around", F.explode(F.lit(self._grids).cast("array<int>")))
+            .withColumn("_cell", _cell_key(_cell("latitude"), _cell("longitude")))
         )
         distance = near_distance_m(Position.stored("_point_"), Position.stored("_centre_"))
-        if not (self._widest_m or 0) <= NEAR_M:
+        if not self._all_near:
             far = far_distance_m("latitude", "longitude", "centre_latitude", "centre_longitude")
             distance = F.when(F.least(distance, "radius_m") > NEAR_M, far).otherwise(distance)
-        pairs = cells.join(self._cells, ["_around", "_y", "_x"]).withColumn("distance_m", distance)
-        helpers = ["_around", "_y", "_x", *position, *(f"_centre_{axis}" for axis in Position._fields)]
-        return pairs.where("distance_m <= radius_m").drop(*helpers)
+        pairs = cells.join(self._cells, "_cell").withColumn("distance_m", distance).where("distance_m <= radius_m")
+        return pairs.drop("_around", "_cell", *(end + axis for end in ("_point_", "_centre_") for axis in Position._fields))

@@ -63,7 +63,8 @@ def smallest_per_group(
     The result is partitioned by the first group column, which later windows and aggregations can reuse.
     """
     # Fourth roots keep the order, are finest where the first rows are, and make few bands even of 64-bit values.
-    banded = rows.withColumn("_band", F.floor(4 * F.sqrt(F.sqrt(F.greatest(value, F.lit(0))))))
+    # The band is never null, so the optimizer has no reason to compute the value once more to test that.
+    banded = rows.withColumn("_band", F.expr(f"coalesce(floor(4 * sqrt(sqrt(greatest({value}, 0)))), 0)"))
     ahead = F.sum("count").over(Window.partitionBy(*group).orderBy("_band")) - F.col("count")
     cutoffs = (
         banded.groupBy(*group, limit, "_band")

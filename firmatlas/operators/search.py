@@ -1,7 +1,5 @@
 """Searching the registry by radius and by city, for one search or for a whole table of saved searches at once."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from firmatlas.functions.points import is_located, is_precise
 from firmatlas.functions.text import fold, has_text, strip, strip_upper
 from firmatlas.operators.circles import Circles, within_circle
 from firmatlas.operators.ranking import smallest_per_group
+from firmatlas.operators.views import VIEW_SETTINGS
 from firmatlas.sources.schemas import POINT_COLUMNS, PRECISION_COLUMNS, TEXT_COLUMNS
 
 DEFAULT_LIMIT = 1000
@@ -78,10 +77,10 @@ class SavedSearches:
     def __init__(self, searches: DataFrame):
         checked = searches.withColumn("reason", _fault())
         self.invalid = checked.where("reason IS NOT NULL")
-        self.valid = checked.where("reason IS NULL").drop("reason")
-        self._forms = self.valid.select(
+        forms = checked.where("reason IS NULL").select(
             "search_id",
             "limite",
+            *VIEW_SETTINGS,
             fold("cidade").alias("typed_city"),
             F.col("uf").alias("typed_state"),
             activity_term("cnae").alias("term"),
@@ -89,10 +88,13 @@ class SavedSearches:
             F.col("longitude").alias("centre_longitude"),
             (F.col("raio_km") * 1000).alias("radius_m"),
         )
-
-    @cached_property
-    def _circles(self) -> Circles:
-        return Circles(self._forms.withColumn("pattern", wildcard_pattern("term")))
+        terms = {
+            "is_code": F.col("term").rlike(r"\A[0-9]+\z"),
+            "pattern": wildcard_pattern("term"),
+            "folded_pattern": wildcard_pattern("folded_term"),
+        }
+        self._circles = Circles(forms.withColumn("folded_term", fold("term")).withColumns(terms))
+        self.valid = self._circles.rows
 
     def in_circles(self, rows: DataFrame, match: ActivityMatch = ActivityMatch.ANY) -> DataFrame:
         """Every row, of a table or a stream, with each search whose circle holds it and whose activity it has."""
@@ -106,20 +108,12 @@ class SavedSearches:
 
         A term of digits is the start of a code. Any other is looked for in the description, without its accents.
         """
-        forms = self._forms.withColumns(
-            {
-                "cidade": F.col("typed_city"),
-                "uf": F.col("typed_state"),
-                "is_code": F.col("term").rlike(r"\A[0-9]+\z"),
-                "pattern": wildcard_pattern(fold("term")),
-            }
-        )
         wanted = (
             F.when(F.col("term") == "", True)
             .when(F.col("is_code"), F.startswith("cnae_principal", "term"))
-            .otherwise(contains_like("_description", "pattern"))
+            .otherwise(contains_like("_description", "folded_pattern"))
         )
-        return _lowered(rows).join(forms, ["cidade", "uf"]).where(wanted)
+        return _lowered(rows).join(self.valid, F.expr("cidade = typed_city AND uf = typed_state")).where(wanted)
 
     def by_radius(self, registry: DataFrame) -> DataFrame:
         """Each search's nearest rows, up to its limit, numbered in ``row_pos``."""
@@ -154,7 +148,8 @@ class SavedSearches:
             .groupBy("search_id")
             .agg(F.count("*").alias("n_rows"), *(F.count_if(name).alias(name) for name in traits))
         )
-        return self.valid.where(is_located()).select("search_id").join(counts, "search_id", "left").fillna(0)
+        centred = self.valid.dropna(subset=["centre_latitude", "centre_longitude"])
+        return centred.select("search_id").join(counts, "search_id", "left").fillna(0)
 
     def key_figures(self, results: DataFrame) -> DataFrame:
         """Per search: its result's rows, those with email and with phone, and their mean distance."""

@@ -12,6 +12,9 @@ from firmatlas.functions.numbers import block_number
 from firmatlas.functions.points import is_approximate, is_located, spot_columns
 from firmatlas.functions.text import or_empty, shorten
 
+# The part of a search form that shapes the view rather than the result.
+VIEW_SETTINGS = ("contato", "texto", "sort_column", "sort_desc", "pagina")
+
 PAGE_SIZE = 50
 SORTABLE_TEXTS = ("cnpj", "razao_social", "nome_fantasia", "cnae_principal", "descricao_cnae", "cidade")
 
@@ -32,7 +35,7 @@ def search_views(results: DataFrame, searches: DataFrame, collation: str | None
 
     Texts sort by code point unless a ``collation`` such as 'pt' is named.
     """
-    settings = searches.select("search_id", "contato", "texto", "sort_column", "sort_desc", "pagina")
+    settings = searches.select("search_id", *VIEW_SETTINGS)
     shown = results.join(settings, "search_id").where(has_contact(F.col("contato")) & mentions(F.col("texto")))
 
     column, descending = F.col("sort_column"), F.expr("sort_desc IS TRUE")

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,15 @@ def new_scratch_folder(spark: SparkSession) -> Location:
     return shared_folder(spark) / f"firmatlas-{spark.sparkContext.applicationId}" / uuid.uuid4().hex
 
 
-def write_counted(rows: DataFrame, path: str, counts: Mapping[str, Column] | None = None) -> dict[str, int]:
+def write_counted(rows: DataFrame, path: str, counts: Mapping[str, Column] | None = None) -> dict[str, Any]:
     """Write Parquet to a new folder and return the number of ``rows`` and further aggregates, from the same pass."""
     observation = Observation()
     measures = {"rows": F.count("*"), **(counts or {})}
     rows.observe(observation, *(value.alias(name) for name, value in measures.items())).write.parquet(path)
-    return {name: value or 0 for name, value in observation.get.items()}
+    return {name: 0 if value is None else value for name, value in observation.get.items()}
 
 
-def pin_counted(rows: DataFrame, counts: Mapping[str, Column] | None = None) -> tuple[DataFrame, dict[str, int]]:
+def pin_counted(rows: DataFrame, counts: Mapping[str, Column] | None = None) -> tuple[DataFrame, dict[str, Any]]:
     """``pin`` the rows and return aggregates over them as well."""
     path = new_scratch_folder(rows.sparkSession).path
     counted = write_counted(rows, path, counts)
