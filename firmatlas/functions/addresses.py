@@ -3,6 +3,9 @@
 A request is a struct of ``REQUEST_FIELDS``: either a free text in ``q`` or a street with its surroundings.
 """
 
+from collections.abc import Sequence
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,10 +20,9 @@ ADDRESS_COLUMNS = ("logradouro", "numero", "bairro", "cidade", "uf", "cep")
 REQUEST_FIELDS = ("q", "street", "city", "state", "postalcode", "country")
 _REQUEST_TYPE = f"struct<{', '.join(f'{name}: string' for name in REQUEST_FIELDS)}>"
 
-# The two forms of a request key before it is squeezed: JSON with sorted names.
-_KEY_FORMAT = '{"consulta": {%s}, "provider": "%s"}'
-_FREE_TEXT_FORMAT = '"q": %s'
-_STREET_FORMAT = '"city": %s, "country": %s, "postalcode": %s, "state": %s, "street": %s'
+# The two forms of a request key: upper-cased JSON with sorted names.
+_FREE_TEXT_KEY = '{"CONSULTA": {"Q": %s}, "PROVIDER": %s}'
+_STREET_KEY = '{"CONSULTA": {"CITY": %s, "COUNTRY": %s, "POSTALCODE": %s, "STATE": %s, "STREET": %s}, "PROVIDER": %s}'
 
 
 def address_key() -> Column:
@@ -46,13 +48,19 @@ def request_text(request: ColumnOrName) -> Column:
     return F.coalesce(request["q"], join_texts(", ", *(request[name] for name in REQUEST_FIELDS[1:])))
 
 
-def request_key(request: ColumnOrName, provider: str) -> Column:
-    """The cache key of a request to a provider."""
+def request_key(request: ColumnOrName, provider: str, squeezed: bool = False) -> Column:
+    """The cache key of a request to a provider. If its texts are known to be ``squeezed``, the key need not be."""
     request = as_column(request)
-    street = F.format_string(_STREET_FORMAT, *(json_literal(request[name]) for name in sorted(REQUEST_FIELDS[1:])))
-    free_text = F.format_string(_FREE_TEXT_FORMAT, json_literal(request["q"]))
-    members = F.when(request["q"].isNull(), street).otherwise(free_text)
-    return squeeze(F.format_string(_KEY_FORMAT, members, F.lit(provider)))
+
+    def written(form: str, fields: Sequence[str]) -> Column:
+        values = [*(json_literal(request[name]) for name in fields), F.lit(f'"{provider}"')]
+        # format_string would parse the form anew for every row.
+        first, *others = map(F.lit, form.split("%s"))
+        return F.concat(first, *chain.from_iterable(zip(map(F.upper, values), others)))
+
+    street, free_text = written(_STREET_KEY, sorted(REQUEST_FIELDS[1:])), written(_FREE_TEXT_KEY, ["q"])
+    key = F.when(request["q"].isNull(), street).otherwise(free_text)
+    return key if squeezed else squeeze(key)
 
 
 def unpack_request_key(key: ColumnOrName) -> Column:

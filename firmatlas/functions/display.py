@@ -64,7 +64,7 @@ def point_text() -> Column:
 
 
 def url_component(text: ColumnOrName) -> Column:
-    """Percent-encode text for a URL path. ``url_encode`` follows the rules for forms, which differ in six characters."""
+    """Percent-encode text for a URL path. ``url_encode`` is made for forms, which treat six characters otherwise."""
     encoded = F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
     for spared in "!~'()":
         encoded = F.replace(encoded, F.lit(f"%{ord(spared):02X}"), F.lit(spared))
@@ -78,7 +78,7 @@ def map_link(site: str = MAP_SITE) -> Column:
 
 
 def text_hash(text: ColumnOrName) -> Column:
-    """The absolute value of the 32-bit polynomial hash, base 31, over the text's UTF-16 units, as a browser finds it."""
+    """The absolute value of the signed 32-bit polynomial hash, base 31, over the text's UTF-16 units."""
     units = F.regexp_extract_all(F.hex(F.encode(text, "UTF-16BE")), F.lit("...."), 0)
     return F.aggregate(
         units,

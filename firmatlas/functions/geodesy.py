@@ -3,189 +3,158 @@
 Up to ``NEAR_M`` the distance is the straight chord, bent by the ellipsoid's curvature in the chord's direction. That
 needs no trigonometry per pair of points and stays inside generated code. Longer lines use the series of Vincenty
 (1975), with the iteration bracketed so that it also converges between opposite points of the globe.
+
+The formulas are SQL text, so arguments are column names or numbers.
 """
 
 import math
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmatlas.functions.text import ColumnOrName, as_column
+Operand = str | float
 
 # WGS84: equatorial radius in metres and flattening.
 EQUATOR_M = 6378137.0
 FLATTENING = 1 / 298.257223563
 
-POLE_M = EQUATOR_M * (1 - FLATTENING)
 ECCENTRICITY2 = FLATTENING * (2 - FLATTENING)
-SECOND_ECCENTRICITY2 = ECCENTRICITY2 / (1 - ECCENTRICITY2)
 # The smallest radius of curvature: that of a meridian at the equator.
 TIGHTEST_M = EQUATOR_M * (1 - ECCENTRICITY2)
 
-# Up to here the bent chord is within a tenth of a millimetre of the geodesic.
+# Up to here the bent chord is within a fifth of a millimetre of the geodesic.
 NEAR_M = 200_000.0
 
-_FIXED_POINT_STEPS = 8
-_BISECTION_STEPS = 64
-_TOLERANCE = 1e-13
+AXES = ("x", "y", "z")
 
 
-class Position(NamedTuple):
-    """Earth-centred Cartesian coordinates in metres."""
+def _sql(value: Operand) -> str:
+    return value if isinstance(value, str) else f"({float(value)!r}D)"
 
-    x: Column
-    y: Column
-    z: Column
 
-    @classmethod
-    def at(cls, latitude: ColumnOrName, longitude: ColumnOrName) -> "Position":
-        """The position of a point on the ellipsoid."""
-        north, east = F.radians(latitude), F.radians(longitude)
-        sine = F.sin(north)
-        normal = EQUATOR_M / F.sqrt(1 - ECCENTRICITY2 * sine * sine)
-        parallel = normal * F.cos(north)
-        return cls(parallel * F.cos(east), parallel * F.sin(east), normal * (1 - ECCENTRICITY2) * sine)
+_A, _F, _E2, _SECOND_E2 = map(_sql, (EQUATOR_M, FLATTENING, ECCENTRICITY2, ECCENTRICITY2 / (1 - ECCENTRICITY2)))
 
-    @classmethod
-    def stored(cls, prefix: str) -> "Position":
-        """The position kept in the columns that ``columns`` made."""
-        return cls(*(F.col(prefix + axis) for axis in cls._fields))
 
-    def columns(self, prefix: str) -> dict[str, Column]:
-        """Columns to add before a join, so that each point is converted once rather than once per pair."""
-        return {prefix + axis: value for axis, value in self._asdict().items()}
+def _position(latitude: Operand, longitude: Operand) -> list[str]:
+    north, east = f"radians({_sql(latitude)})", f"radians({_sql(longitude)})"
+    normal = f"{_A} / sqrt(1 - {_E2} * pow(sin({north}), 2))"
+    return [
+        f"({normal} * cos({north}) * cos({east}))",
+        f"({normal} * cos({north}) * sin({east}))",
+        f"({normal} * sin({north}) * (1 - {_E2}))",
+    ]
 
 
-def near_distance_m(one: Position, other: Position) -> Column:
-    """The distance between points at most ``NEAR_M`` apart. Farther points come out short, but never as near ones."""
-    dx, dy, dz = (a - b for a, b in zip(one, other))
-    level2, rise2, heights = dx * dx + dy * dy, dz * dz, one.z + other.z
+def _bent_chord(one: Sequence[str], other: Sequence[str]) -> Column:
+    dx2, dy2, dz2 = (f"pow({a} - {b}, 2)" for a, b in zip(one, other))
     # The square of chord times curvature. The surface bends more from north to south, and less towards the poles.
-    angle2 = (level2 + rise2 * (1 + SECOND_ECCENTRICITY2) ** 2) / (
-        EQUATOR_M**2 + heights * heights * (SECOND_ECCENTRICITY2 * (1 + SECOND_ECCENTRICITY2) / 4)
-    )
-    # Arc over chord is 1 + angle2 / 24 + 3 * angle2**2 / 640 and so on. This fraction starts the same way but names the
-    # angle once, which keeps the code generated for a join small enough for the JIT compiler.
-    return F.sqrt(level2 + rise2) * (17 / 27 + 800 / 243 / (80 / 9 - angle2))
+    angle2 = f"""({dx2} + {dy2} + {dz2} * pow(1 + {_SECOND_E2}, 2))
+        / (pow({_A}, 2) + pow({one[2]} + {other[2]}, 2) * ({_SECOND_E2} * (1 + {_SECOND_E2}) / 4))"""
+    # Arc over chord is 1 + angle2 / 24 + 3 * angle2**2 / 640 and so on. This fraction starts the same way but names
+    # the angle once, which keeps the code generated for a join small enough for the JIT compiler.
+    return F.expr(f"sqrt({dx2} + {dy2} + {dz2}) * (17 / 27 + 800 / 243 / (80 / 9 - {angle2}))")
+
+
+def position_columns(latitude: Operand, longitude: Operand, prefix: str = "") -> dict[str, Column]:
+    """A point's Earth-centred coordinates in metres. Added before a join, they are computed once, not once per pair."""
+    return {prefix + axis: F.expr(value) for axis, value in zip(AXES, _position(latitude, longitude))}
+
+
+def near_distance_m(prefix: str, other_prefix: str) -> Column:
+    """The distance between two sets of ``position_columns``. Beyond ``NEAR_M`` it is rough, but stays beyond."""
+    return _bent_chord([prefix + axis for axis in AXES], [other_prefix + axis for axis in AXES])
 
 
 def distance_m(
-    latitude: ColumnOrName,
-    longitude: ColumnOrName,
-    other_latitude: ColumnOrName,
-    other_longitude: ColumnOrName,
+    latitude: Operand,
+    longitude: Operand,
+    other_latitude: Operand,
+    other_longitude: Operand,
     exact_up_to_m: float = math.inf,
 ) -> Column:
     """The length of the shortest path between two points, in metres.
 
     A caller that only holds the result against a radius names it in ``exact_up_to_m`` and gets a cheaper expression.
     """
-    near = near_distance_m(Position.at(latitude, longitude), Position.at(other_latitude, other_longitude))
+    near = _bent_chord(_position(latitude, longitude), _position(other_latitude, other_longitude))
     if exact_up_to_m <= NEAR_M:
         return near
     return F.when(near > NEAR_M, far_distance_m(latitude, longitude, other_latitude, other_longitude)).otherwise(near)
 
 
-def reach_degrees(latitude: Column, radius_m: Column) -> tuple[Column, Column]:
-    """How far, in latitude and in longitude, a circle can reach from its centre. Around a pole that is 180 degrees."""
-    north = F.least(F.degrees((radius_m + 0.01) / TIGHTEST_M), F.lit(180.0))
-    farthest = F.least(F.abs(latitude) + north, F.lit(90.0))
-    return north, F.least(north / F.cos(F.radians(farthest)), F.lit(180.0))
-
-
-def far_distance_m(
-    latitude: ColumnOrName, longitude: ColumnOrName, other_latitude: ColumnOrName, other_longitude: ColumnOrName
-) -> Column:
+def reach_degrees(latitude: Operand, radius_m: Operand) -> tuple[Column, Column]:
+    """How far a circle can reach from its centre, in latitude and in longitude. Around a pole that is 180 degrees."""
+    north = f"least(degrees(({_sql(radius_m)} + 0.01) / {_sql(TIGHTEST_M)}), 180)"
+    return F.expr(north), F.expr(f"least({north} / cos(radians(least(abs({_sql(latitude)}) + {north}, 90))), 180)")
+
+
+def _let(values: Mapping[str, str], result: str) -> str:
+    """SQL for ``result``, in which each name stands for its value, computed once. A value may use earlier names."""
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
+# A great-circle arc on the auxiliary sphere, between longitudes that lie ``guess`` short of being opposite. Measuring
+# from the opposite meridian puts the precision where it is needed most, and a slack of 1e-11, under a tenth of a
+# millimetre, gives exactly opposite points a direction.
+_ARC = {
+    "sin_arc": "hypot(hypot(cos2 * sin(guess), cos1 * sin2 + sin1 * cos2 * cos(guess)), 1e-11)",
+    "cos_arc": "sin1 * sin2 - cos1 * cos2 * cos(guess)",
+    "sin_azimuth": "cos1 * cos2 * sin(guess) / sin_arc",
+    "cos2_azimuth": "greatest(1 - pow(sin_azimuth, 2), 1e-15)",
+    "cos_mid": "cos_arc - 2 * sin1 * sin2 / cos2_azimuth",
+}
+
+# How much less longitude the arc covers on the ellipsoid than on the sphere.
+_LAG = _let(
+    {**_ARC, "c": f"{_F} / 16 * cos2_azimuth * (4 + {_F} * (4 - 3 * cos2_azimuth))"},
+    f"""(1 - c) * {_F} * sin_azimuth
+        * (atan2(sin_arc, cos_arc) + c * sin_arc * (cos_mid + c * cos_arc * (2 * pow(cos_mid, 2) - 1)))""",
+)
+
+# The length of the arc's image on the ellipsoid.
+_LENGTH = _let(
+    {
+        **_ARC,
+        "u2": f"cos2_azimuth * {_SECOND_E2}",
+        "a": "1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))",
+        "b": "u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))",
+    },
+    f"""{_A} * (1 - {_F}) * a * (atan2(sin_arc, cos_arc) - b * sin_arc * (cos_mid + b / 4 * (
+        cos_arc * (2 * pow(cos_mid, 2) - 1)
+        - b / 6 * cos_mid * (4 * pow(sin_arc, 2) - 3) * (4 * pow(cos_mid, 2) - 3))))""",
+)
+
+# One step towards ``guess + lag = gap``; the state is (low, guess, high). Most lines settle within five fixed-point
+# steps. Nearly opposite points, for which those diverge, go on by bisection after the eighth.
+_STEP = _let(
+    {
+        "guess": "state[1]",
+        "aim": f"gap - {_LAG}",
+        "low": "IF(aim < guess, state[0], guess)",
+        "high": "IF(aim < guess, guess, state[2])",
+    },
+    """IF(abs(aim - guess) < 1e-13, array(guess, guess, guess),
+        array(low, IF(step <= 8 AND low < aim AND aim < high, aim, (low + high) / 2), high))""",
+)
+_SOLUTION = f"""
+    aggregate(sequence(1, 72), array(0D, gap, gap), (state, step) -> IF(state[0] = state[2], state, {_STEP}))[1]"""
+
+
+def far_distance_m(latitude: Operand, longitude: Operand, other_latitude: Operand, other_longitude: Operand) -> Column:
     """The distance between points that are at least some kilometres apart, found by iteration."""
-    first, second = (F.atan((1 - FLATTENING) * F.tan(F.radians(value))) for value in (latitude, other_latitude))
-    apart = F.abs(as_column(longitude) - as_column(other_longitude))
-    ends = F.struct(
-        F.sin(first).alias("sin1"),
-        F.cos(first).alias("cos1"),
-        F.sin(second).alias("sin2"),
-        F.cos(second).alias("cos2"),
-        # Longitudes are measured back from the opposite meridian, where the precision is needed most.
-        F.radians(F.abs(180 - apart)).alias("gap"),
-    )
-    return _once(ends, lambda line: _once(_gap_on_sphere(line), lambda gap: _on_sphere(line, gap, _length_m)))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
-class _Arc(NamedTuple):
-    """A great-circle arc on the auxiliary sphere, in Vincenty's terms."""
-
-    sigma: Column
-    sin_sigma: Column
-    cos_sigma: Column
-    sin_alpha: Column
-    cos2_alpha: Column
-    cos_2mid: Column
-
-
-def _on_sphere(line: Column, gap: Column, measure: Callable[[_Arc], Column]) -> Column:
-    """Measure the arc whose ends have the line's latitudes and lie ``gap`` short of opposite meridians."""
-    sin1, cos1, sin2, cos2 = (line[name] for name in ("sin1", "cos1", "sin2", "cos2"))
-    east = cos2 * F.sin(gap)
-    # A twentieth of a millimetre of slack gives exactly opposite points a direction.
-    sine = F.hypot(F.hypot(east, cos1 * sin2 + sin1 * cos2 * F.cos(gap)), 1e-11)
-    cosine = sin1 * sin2 - cos1 * cos2 * F.cos(gap)
-
-    def complete(known: Column) -> Column:
-        sin_sigma, cos_sigma = known[0], known[1]
-        sin_alpha = known[2] / sin_sigma
-        cos2_alpha = F.greatest(1 - sin_alpha * sin_alpha, F.lit(1e-15))
-        cos_2mid = cos_sigma - 2 * sin1 * sin2 / cos2_alpha
-        return measure(_Arc(F.atan2(sin_sigma, cos_sigma), sin_sigma, cos_sigma, sin_alpha, cos2_alpha, cos_2mid))
-
-    return _once(F.array(sine, cosine, cos1 * east), complete)
-
-
-def _longitude_lag(arc: _Arc) -> Column:
-    """How much less longitude the arc covers on the ellipsoid than on the sphere."""
-    c = FLATTENING / 16 * arc.cos2_alpha * (4 + FLATTENING * (4 - 3 * arc.cos2_alpha))
-    wave = arc.sin_sigma * (arc.cos_2mid + c * arc.cos_sigma * (2 * arc.cos_2mid * arc.cos_2mid - 1))
-    return (1 - c) * FLATTENING * arc.sin_alpha * (arc.sigma + c * wave)
-
-
-def _length_m(arc: _Arc) -> Column:
-    """The length of the arc's image on the ellipsoid."""
-    u2 = arc.cos2_alpha * SECOND_ECCENTRICITY2
-    a = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
-    b = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
-    mid2 = arc.cos_2mid * arc.cos_2mid
-    third = b / 6 * arc.cos_2mid * (4 * arc.sin_sigma * arc.sin_sigma - 3) * (4 * mid2 - 3)
-    return POLE_M * a * (arc.sigma - b * arc.sin_sigma * (arc.cos_2mid + b / 4 * (arc.cos_sigma * (2 * mid2 - 1) - third)))
-
-
-def _gap_on_sphere(line: Column) -> Column:
-    """Solve ``gap on the sphere + lag = gap on the ellipsoid``.
-
-    The state is (low, guess, high). Most lines settle after five fixed-point steps; nearly opposite points, for which
-    those steps diverge, go on by bisection.
-    """
-    gap = line["gap"]
-
-    def step(state: Column, number: Column) -> Column:
-        low, guess, high = state[0], state[1], state[2]
-
-        def narrow(target: Column) -> Column:
-            def between(below: Column, above: Column) -> Column:
-                trusted = (number <= _FIXED_POINT_STEPS) & (below < target) & (target < above)
-                return F.array(below, F.when(trusted, target).otherwise((below + above) / 2), above)
-
-            return (
-                F.when(F.abs(target - guess) < _TOLERANCE, F.array(guess, guess, guess))
-                .when(target < guess, between(low, guess))
-                .otherwise(between(guess, high))
-            )
-
-        return F.when(low == high, state).otherwise(_once(gap - _on_sphere(line, guess, _longitude_lag), narrow))
-
-    steps = F.sequence(F.lit(1), F.lit(_FIXED_POINT_STEPS + _BISECTION_STEPS))
-    return F.aggregate(steps, F.array(F.lit(0.0), gap, gap), step)[1]
+    reduced = [f"atan((1 - {_F}) * tan(radians({_sql(degrees)})))" for degrees in (latitude, other_latitude)]
+    gap = f"radians(abs(180 - abs({_sql(longitude)} - {_sql(other_longitude)})))"
+    # The arguments are bound first and together, so that no name of the formulas can hide a column.
+    known = {
+        "ends": f"array({', '.join(reduced)}, {gap})",
+        "sin1": "sin(ends[0])",
+        "cos1": "cos(ends[0])",
+        "sin2": "sin(ends[1])",
+        "cos2": "cos(ends[1])",
+        "gap": "ends[2]",
+        "guess": _SOLUTION,
+    }
+    return F.expr(_let(known, _LENGTH))

@@ -44,6 +44,7 @@ def object_fields(text: ColumnOrName, schema: str) -> Column:
     return F.from_json(text, schema, _STANDARD)
 
 
-def json_literal(text: ColumnOrName) -> Column:
-    """The text as a quoted and escaped JSON string, or the word null."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+def json_literal(text: Column) -> Column:
+    """The text as a quoted and escaped JSON string, or the word null. Only text that needs it meets the JSON writer."""
+    quoted = F.concat(F.lit('"'), text, F.lit('"'))
+    return F.when(~text.rlike(r'["\\\x00-\x1f]'), quoted).otherwise(F.btrim(F.to_json(F.array(text)), F.lit("[]")))

@@ -102,4 +102,5 @@ def join_texts(separator: str, *texts: ColumnOrName) -> Column:
 
 def shorten(text: ColumnOrName, width: int) -> Column:
     """A label for tight places: a longer text is cut to ``width`` characters and gets '...'."""
-    return F.when(F.length(text) > width, F.concat(F.substring(text, 1, width), F.lit("..."))).otherwise(as_column(text))
+    cut = F.concat(F.substring(text, 1, width), F.lit("..."))
+    return F.when(F.length(text) > width, cut).otherwise(as_column(text))

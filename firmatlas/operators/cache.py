@@ -43,7 +43,7 @@ def retried_entries(cache: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def entries_from_files(cache_files: DataFrame) -> DataFrame:
-    """One entry per key in JSON cache files, from the file saved last. Files that are not valid as a whole are empty."""
+    """One entry per key in JSON cache files, from the file saved last. A file that is not valid counts as empty."""
     members = cache_files.select("file_id", "saved_at", F.posexplode(object_members("content")))
     place = object_fields("newest.value", PLACE_TYPE)
     return (

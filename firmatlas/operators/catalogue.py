@@ -102,7 +102,9 @@ def top_activities_by_city(registry: DataFrame, top: int = CHART_ACTIVITIES) ->
     """Each city's most frequent activities and their share of its rows. Ties and labels go by the oldest row."""
     city = [or_empty(name).alias(name) for name in ("cidade", "uf")]
     counts = registry.groupBy(*city, display.activity_code().alias("activity")).agg(
-        F.count("*").alias("n_rows"), F.min("id").alias("first_id"), F.min_by(display.activity_label(), "id").alias("label")
+        F.count("*").alias("n_rows"),
+        F.min("id").alias("first_id"),
+        F.min_by(display.activity_label(), "id").alias("label"),
     )
     # The window holds one row per activity code, however large the city.
     per_city = Window.partitionBy("cidade", "uf")
@@ -119,7 +121,12 @@ def top_activities_by_city(registry: DataFrame, top: int = CHART_ACTIVITIES) ->
 
 def coverage(registry: DataFrame) -> DataFrame:
     """The share of rows with email, phone, point and precise point, per city, per state and overall."""
-    traits = {"email": has_text("email"), "phone": has_text("telefone"), "located": is_located(), "precise": is_precise()}
+    traits = {
+        "email": has_text("email"),
+        "phone": has_text("telefone"),
+        "located": is_located(),
+        "precise": is_precise(),
+    }
     # Folding and rolling up work on the few counted spellings of cities instead of on every row.
     spellings = registry.groupBy("uf", "cidade").agg(
         F.count("*").alias("n"), *(F.count_if(trait).alias(name) for name, trait in traits.items())

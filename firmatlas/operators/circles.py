@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.functions.geodesy import NEAR_M, Position, distance_m, far_distance_m, near_distance_m, reach_degrees
+from firmatlas.functions import geodesy
 from firmatlas.functions.points import is_located
 from firmatlas.operators.joins import broadcast_if_small
 from firmatlas.sources.scratch import pin_counted
@@ -11,20 +11,20 @@ from firmatlas.sources.scratch import pin_counted
 # The grid of level L has 4**L cells around the globe. The finest has cells of about ten metres.
 FINEST_LEVEL = 11
 
+_EVERYWHERE_M = 21_000_000.0
 _ROW_OVERHEAD_BYTES = 128
 
 
 def within_circle(points: DataFrame, latitude: float, longitude: float, radius_m: float) -> DataFrame:
-    """The rows at most ``radius_m`` from the centre, with ``distance_m``. The scan gets the bounding box as a filter."""
-    centre = F.lit(float(latitude)), F.lit(float(longitude))
-    north, east = reach_degrees(centre[0], F.lit(float(radius_m)))
+    """The rows at most ``radius_m`` from the centre, with ``distance_m``. The scan filters by the bounding box."""
+    north, east = geodesy.reach_degrees(latitude, min(radius_m, _EVERYWHERE_M))
     wraps = east + abs(longitude) >= 180
     boxed = points.where(
         F.col("latitude").between(latitude - north, latitude + north)
         & (wraps | F.col("longitude").between(longitude - east, longitude + east))
     )
-    measured = boxed.withColumn("distance_m", distance_m("latitude", "longitude", *centre, exact_up_to_m=radius_m))
-    return measured.where(F.col("distance_m") <= radius_m)
+    distance = geodesy.distance_m("latitude", "longitude", latitude, longitude, exact_up_to_m=radius_m)
+    return boxed.withColumn("distance_m", distance).where(F.col("distance_m") <= radius_m)
 
 
 def _cell(degrees: str) -> str:
@@ -41,21 +41,21 @@ class Circles:
     """A table with ``centre_latitude``, ``centre_longitude`` and ``radius_m``, ready to be joined with points.
 
     Each circle is laid on the grid whose cells are a quarter of its reach or more, so it covers at most about eighty of
-    them however large it is. A point is looked up once in each grid that some circle uses. Rows without a centre are
-    allowed and hold no points.
+    them however large it is. A point is looked up once in each grid that some circle uses. Rows without a centre or
+    radius are allowed and hold no points.
 
-    The table is pinned and measured once; ``rows`` and ``count`` offer the result to the caller.
+    The table is pinned and measured once; ``rows`` offers the pinned rows to the caller.
     """
 
     def __init__(self, circles: DataFrame):
-        north, east = reach_degrees(F.col("centre_latitude"), F.col("radius_m"))
+        north, east = geodesy.reach_degrees("centre_latitude", "radius_m")
         level = f"least(ceil(log(4, 360 / _east)), {FINEST_LEVEL})"
         rows = f"sequence({_cell('centre_latitude - _north')}, {_cell('centre_latitude + _north')})"
         columns = f"sequence({_cell('centre_longitude - _east')}, {_cell('centre_longitude + _east')})"
-        centre = Position.at("centre_latitude", "centre_longitude").columns("_centre_")
+        centre = geodesy.position_columns("centre_latitude", "centre_longitude", "_centre_")
         gridded = (
             circles.withColumns({"_north": north, "_east": east, **centre})
-            .withColumn("_around", F.expr(f"nvl2(centre_latitude + centre_longitude, int(pow(4, {level})), NULL)"))
+            .withColumn("_around", F.expr(f"nvl2(_centre_x + radius_m, int(pow(4, {level})), NULL)"))
             .withColumns({"_ys": F.expr(rows), "_xs": F.expr(f"slice({columns}, 1, _around)")})
             .drop("_north", "_east")
         )
@@ -67,9 +67,8 @@ class Circles:
         }
         pinned, measured = pin_counted(gridded, measures)
         self.rows = pinned.select(circles.columns)
-        self.count = measured["rows"]
         self._grids = [4**level for level in range(FINEST_LEVEL + 1) if measured["grids"] & 4**level]
-        self._all_near = measured["widest_m"] <= NEAR_M
+        self._all_near = measured["widest_m"] <= geodesy.NEAR_M
         cells = pinned.withColumn("_y", F.explode("_ys")).withColumn("_x", F.explode("_xs"))
         cells = cells.withColumn("_cell", _cell_key("_y", "_x")).drop("_around", "_ys", "_xs", "_y", "_x")
         self._cells = broadcast_if_small(cells, measured["bytes"])
@@ -81,13 +80,15 @@ class Circles:
         """
         cells = (
             points.where(is_located())
-            .withColumns(Position.at("latitude", "longitude").columns("_point_"))
+            .withColumns(geodesy.position_columns("latitude", "longitude", "_point_"))
             .withColumn("_around", F.explode(F.lit(self._grids).cast("array<int>")))
             .withColumn("_cell", _cell_key(_cell("latitude"), _cell("longitude")))
         )
-        distance = near_distance_m(Position.stored("_point_"), Position.stored("_centre_"))
+        distance = geodesy.near_distance_m("_point_", "_centre_")
         if not self._all_near:
-            far = far_distance_m("latitude", "longitude", "centre_latitude", "centre_longitude")
-            distance = F.when(F.least(distance, "radius_m") > NEAR_M, far).otherwise(distance)
-        pairs = cells.join(self._cells, "_cell").withColumn("distance_m", distance).where("distance_m <= radius_m")
-        return pairs.drop("_around", "_cell", *(end + axis for end in ("_point_", "_centre_") for axis in Position._fields))
+            far = geodesy.far_distance_m("latitude", "longitude", "centre_latitude", "centre_longitude")
+            distance = F.when(F.least(distance, "radius_m") > geodesy.NEAR_M, far).otherwise(distance)
+        # IS TRUE keeps the optimizer from computing every position a second time, just to see that it is not null.
+        inside = "(distance_m <= radius_m) IS TRUE"
+        pairs = cells.join(self._cells, "_cell").withColumn("distance_m", distance).where(inside)
+        return pairs.drop("_around", "_cell", *(end + axis for end in ("_point_", "_centre_") for axis in geodesy.AXES))

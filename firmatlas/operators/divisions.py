@@ -3,6 +3,8 @@
 The model is a table with one row per word, so it grows with the vocabulary without ever being held in one place.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,21 +54,24 @@ def train(rows: DataFrame) -> DataFrame:
     )
 
 
+def prior_scores(model: DataFrame) -> dict[str, int]:
+    """The scores that every name starts with, the most frequent division first."""
+    scores = model.where(F.col("word") == _PRIOR).first().scores
+    return dict(sorted(scores.items(), key=lambda entry: (-entry[1], entry[0])))
+
+
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """``id``, ``division`` and the ``predicted`` one. Names without a known word get the most frequent division."""
-    words = rows.select("id", "division", F.explode(F.array_append(_words(), _PRIOR)).alias("word"))
-    # Scores are unpacked only once a row's words have met, which keeps the shuffle at one record per word.
-    scored = lookup(words, model, "word", "inner").repartition("id")
+    prior = F.from_json(F.lit(json.dumps(prior_scores(model))), "map<string, bigint>")
+    evidence = lookup(rows.select("id", "division", F.explode(_words()).alias("word")), model, "word", "inner")
+    # Scores are unpacked only once a row's words have met, which keeps the shuffle at one record per word. The record
+    # without scores stands for the prior.
     return (
-        scored.select("id", "division", F.explode("scores").alias("guess", "score"))
+        evidence.unionByName(rows.select("id", "division"), allowMissingColumns=True)
+        .repartition("id")
+        .select("id", "division", F.explode(F.coalesce("scores", prior)).alias("guess", "score"))
         .groupBy("id", "division", "guess")
         .agg(F.sum("score").alias("score"))
         .groupBy("id", "division")
         .agg(F.min(F.struct(-F.col("score"), "guess"))["guess"].alias("predicted"))
     )
-
-
-def most_frequent(model: DataFrame) -> str:
-    """The division with the most training rows."""
-    prior = model.where(F.col("word") == _PRIOR).first().scores
-    return min(prior, key=lambda name: (-prior[name], name))

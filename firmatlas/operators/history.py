@@ -1,6 +1,6 @@
 """How establishments change from month to month."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.identifiers import assemble_cnpj
@@ -8,12 +8,11 @@ from firmatlas.functions.numbers import compact_date
 from firmatlas.functions.text import digits, has_text, squeeze, strip
 from firmatlas.operators.joins import lookup
 from firmatlas.operators.records import complete, file_order, first_per_cnpj, has_status
-from firmatlas.settings import ACTIVE
 
 STATE_COLUMNS = ("situacao_cadastral", "cnae_principal", "municipio", "cep")
 
 
-def _state():
+def _state() -> Column:
     """The values whose changes are followed: status, activity and place."""
     return F.struct(*((digits if name == "cep" else strip)(name).alias(name) for name in STATE_COLUMNS))
 
@@ -83,9 +82,10 @@ def latest_states(establishments: DataFrame) -> DataFrame:
     This is one order-free aggregation, so it serves a stream as well as a table.
     """
     recency = F.struct("snapshot", "src_file", (-F.col("src_line")).alias("line"))
+    seen = F.struct(recency.alias("at"), _state().alias("state"))
     return (
         complete(establishments)
-        .select(assemble_cnpj().alias("cnpj"), "snapshot", F.struct(recency.alias("at"), _state().alias("state")).alias("seen"))
+        .select(assemble_cnpj().alias("cnpj"), "snapshot", seen.alias("seen"))
         .groupBy("cnpj")
         .agg(F.min("snapshot").alias("first_snapshot"), F.max("seen").alias("seen"))
         .selectExpr("cnpj", "first_snapshot", "seen.at.snapshot AS last_snapshot", "seen.state.*")

@@ -75,7 +75,7 @@ def stacked_spots(registry: DataFrame) -> DataFrame:
 
 
 def refine_points(registry: DataFrame, cache: DataFrame) -> DataFrame:
-    """Rows whose point is missing, or shared within their city, with a better one for display where the cache has it."""
+    """Rows whose point is missing or shared within their city, with a better one for display if the cache has it."""
     # As one struct, a null city or state is a value like any other.
     located = registry.where(is_located()).withColumns({**spot_columns(), "city": F.struct("cidade", "uf")})
     place = ["city", *_SPOT]
@@ -101,7 +101,9 @@ def density(registry: DataFrame, grid_sizes: Sequence[int] = GRID_SIZES) -> Data
     )
     leading = F.when(F.col("activity").isNotNull(), F.struct(-F.col("n"), "activity"))
     return per_activity.groupBy(cell).agg(
-        F.sum("n").alias("n_rows"), F.sum("n_precise").alias("n_precise"), F.min(leading)["activity"].alias("top_activity")
+        F.sum("n").alias("n_rows"),
+        F.sum("n_precise").alias("n_precise"),
+        F.min(leading)["activity"].alias("top_activity"),
     )
 
 

@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.functions.geodesy import NEAR_M, TIGHTEST_M, Position, near_distance_m
+from firmatlas.functions.geodesy import AXES, NEAR_M, TIGHTEST_M, near_distance_m, position_columns
 from firmatlas.operators.joins import lookup
 from firmatlas.sources.schemas import POINT_COLUMNS
 from firmatlas.sources.scratch import pin, pin_counted
@@ -24,7 +24,6 @@ _ROOT_SIDE_IN_RADII = 3
 _SPLIT = 3
 # Spots that even cubes this small cannot part are the same place to floating point.
 _SMALLEST_SIDE_M = 1e-8
-_AXES = Position._fields
 
 
 def count_neighbours(rows: DataFrame, group: str, radius_m: float, leaf_spots: int = LEAF_SPOTS) -> DataFrame:
@@ -35,7 +34,7 @@ def count_neighbours(rows: DataFrame, group: str, radius_m: float, leaf_spots: i
     spots = pin(
         rows.groupBy(point)
         .agg(F.min("id").alias("spot"), F.count("*").alias("weight"))
-        .withColumns(Position.at(*POINT_COLUMNS).columns(""))
+        .withColumns(position_columns(*POINT_COLUMNS))
     )
     members, pairs = _settle_cube_pairs(spots.withColumnRenamed(group, "kin"), radius_m, leaf_spots)
     found = _compared(members, pairs, radius_m).unionByName(_added(members, pairs), allowMissingColumns=True)
@@ -51,31 +50,32 @@ def _cube(level: int, indices: list[Column]) -> Column:
 
 
 def _in_cubes(spots: DataFrame, level: int, side_m: float) -> DataFrame:
-    cube = _cube(level, [F.floor(F.col(axis) / side_m) for axis in _AXES])
+    cube = _cube(level, [F.floor(F.col(axis) / side_m) for axis in AXES])
     parent = F.col("cube") if level else F.lit("")
     # The parent is part of the name, so that rounding can never put one small cube into two large ones.
-    return spots.select("kin", "spot", "weight", *_AXES, parent.alias("parent"), F.md5(F.concat(parent, cube)).alias("cube"))
+    name = F.md5(F.concat(parent, cube))
+    return spots.select("kin", "spot", "weight", *AXES, parent.alias("parent"), name.alias("cube"))
 
 
 def _boxes(members: DataFrame) -> DataFrame:
     """Per cube, a struct ``box`` with its name, its spots' number and weight, and their bounds."""
-    sides = [bound(axis).alias(f"{axis}_{name}") for axis in _AXES for name, bound in (("low", F.min), ("high", F.max))]
+    sides = [bound(axis).alias(f"{axis}_{name}") for axis in AXES for name, bound in (("low", F.min), ("high", F.max))]
     box = F.struct("cube", F.count("*").alias("spots"), F.sum("weight").alias("weight"), *sides)
     return members.groupBy("kin", "parent", "cube").agg(box.alias("box"))
 
 
 def _length(template: str) -> Column:
     """The length of the vector whose component on each axis is the template with that axis for '#'."""
-    return F.expr("sqrt(" + " + ".join(f"pow({template.replace('#', axis)}, 2)" for axis in _AXES) + ")")
+    return F.expr("sqrt(" + " + ".join(f"pow({template.replace('#', axis)}, 2)" for axis in AXES) + ")")
 
 
 def _root_pairs(boxes: DataFrame, radius_m: float, side_m: float) -> DataFrame:
     """Each cube ``a`` with every cube ``b`` that its spots can reach."""
     reaching = boxes.select("kin", F.col("box").alias("a"))
-    for axis in _AXES:
+    for axis in AXES:
         low, high = F.col(f"a.{axis}_low") - radius_m, F.col(f"a.{axis}_high") + radius_m
         reaching = reaching.withColumn(axis, F.explode(F.sequence(F.floor(low / side_m), F.floor(high / side_m))))
-    reaching = reaching.select("a", F.md5(_cube(0, [F.col(axis) for axis in _AXES])).alias("cube"))
+    reaching = reaching.select("a", F.md5(_cube(0, [F.col(axis) for axis in AXES])).alias("cube"))
     reached = boxes.select("cube", F.col("box").alias("b")).hint("merge")
     return reaching.join(reached, "cube").select("a", "b", F.lit(float(radius_m)).alias("lonely_m"))
 
@@ -101,7 +101,7 @@ def _judge(pairs: DataFrame, radius_m: float, leaf_spots: float) -> DataFrame:
 
 
 def _settle_cube_pairs(spots: DataFrame, radius_m: float, leaf_spots: int) -> tuple[DataFrame, DataFrame]:
-    """Split cubes until every pair can be added or compared. Returns the cubes' members and the pairs, of all levels."""
+    """Split cubes until every pair can be added or compared. Returns the members and the pairs of all levels."""
     side_m = radius_m * _ROOT_SIDE_IN_RADII
     members = [_in_cubes(spots, 0, side_m)]
     candidates = _root_pairs(_boxes(members[0]), radius_m, side_m)
@@ -133,10 +133,10 @@ def _compared(members: DataFrame, pairs: DataFrame, radius_m: float) -> DataFram
     """Each spot with the weight of every spot within the radius in the small cubes near it, itself included."""
     visits = lookup(members, pairs.where("action = 'compare'"), "cube", "inner")
     visits = visits.where(_length("greatest(# - b.#_high, b.#_low - #, 0)") <= radius_m)
-    hosts = members.selectExpr("cube", *(f"{name} AS other_{name}" for name in ("spot", "weight", *_AXES)))
-    apart = near_distance_m(Position.stored(""), Position.stored("other_"))
+    hosts = members.selectExpr("cube", *(f"{name} AS other_{name}" for name in ("spot", "weight", *AXES)))
+    apart = near_distance_m("", "other_")
     return (
-        lookup(visits.select("b.cube", "spot", *_AXES), hosts, "cube", "inner")
+        lookup(visits.select("b.cube", "spot", *AXES), hosts, "cube", "inner")
         .where(apart <= radius_m)
         .select("spot", F.col("other_weight").alias("n"), F.when(F.expr("spot != other_spot"), apart).alias("apart_m"))
     )

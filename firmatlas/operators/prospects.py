@@ -88,7 +88,7 @@ def frequent_postcodes(establishments: DataFrame, share: float = FREQUENT_SHARE)
     """
     counts = complete(establishments).groupBy(digits("cep").alias("cep")).count().where("cep != ''")
     total = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col("count") >= total * share).withColumnRenamed("count", "n_estimate")
+    return counts.where(F.col("count") / total >= share).withColumnRenamed("count", "n_estimate")
 
 
 def competitors(registry: DataFrame, radius_m: float = COMPETITOR_RADIUS_M) -> DataFrame:

@@ -53,7 +53,8 @@ def choose_rows(
     if tried is not None:
         rows = rows.join(tried.select("id"), "id", "left_anti")
     if sampling is not Sampling.SEQUENTIAL:
-        area = or_null(digits("cep")) if sampling.area == "cep_norm" else F.when(has_text("bairro"), trim_upper("bairro"))
+        district = F.when(has_text("bairro"), trim_upper("bairro"))
+        area = or_null(digits("cep")) if sampling.area == "cep_norm" else district
         preference = F.struct(~(has_text("logradouro") & has_text("numero")), "id")
         rows = (
             rows.withColumn(sampling.area, area)
@@ -91,7 +92,11 @@ def unplaced_postcodes(
     codes = (
         registry.where(in_cities(cities))
         .groupBy("cidade", digits("cep").alias("cep_norm"))
-        .agg(F.min_by(example, "id").alias("row"), F.count("*").alias("n_pending"), F.bool_or(is_located()).alias("placed"))
+        .agg(
+            F.min_by(example, "id").alias("row"),
+            F.count("*").alias("n_pending"),
+            F.bool_or(is_located()).alias("placed"),
+        )
         .where("cep_norm != '' AND NOT placed")
         .select("cidade", "cep_norm", "row.*", "n_pending")
     )

@@ -7,13 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import ColumnOrName
-from firmatlas.operators.joins import broadcast_if_small
 from firmatlas.sources.scratch import pin
 
-# Over how many tasks the rows that tie at a group's cut-off are spread.
-TIE_LANES = 256
-
-_CUTOFF_BYTES = 64
+# Over how many tasks a group's rows are spread before one task ranks the best of them.
+LANES = 256
 
 
 def _others(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -50,35 +47,41 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     return ranges.withColumn(name, F.col("_serial") + shift).drop("_range", "_serial")
 
 
-def smallest_per_group(
-    rows: DataFrame, group: Sequence[str], value: str, tie: str, limit: str, name: str, max_groups: int
-) -> DataFrame:
-    """Each group's first rows by the number ``value``, then the unique column ``tie``, ranked from 1 in ``name``.
+def value_band(value: str) -> Column:
+    """A coarse version of a number that keeps its order: finest near zero, with few bands even for 64-bit values."""
+    # The band is never null, so the optimizer has no reason to compute the value once more to test that.
+    return F.expr(f"coalesce(floor(4 * sqrt(sqrt(greatest({value}, 0)))), 0)").alias("band")
+
 
-    ``limit`` is the column that says how many rows a group keeps, and ``max_groups`` bounds the number of groups. A
-    group may be far larger than its limit, so a first pass only counts rows by bands of the value and finds the band
-    in which the limit is reached. Rows beyond that band cannot be among the first and are never shuffled. The band
-    itself may still be crowded, so it is cut to the limit in lanes before a single task ranks what is left.
+def cutoff_values(rows: DataFrame, group: Sequence[str], value: str, limit: str, weight: str = "1") -> DataFrame:
+    """Per group, a ``cutoff`` that the number ``value`` does not exceed in any of the group's first ``limit`` rows.
 
-    The result is partitioned by the first group column, which later windows and aggregations can reuse.
+    Rows are only counted, by bands of the value, so this costs a scan and no shuffle to speak of. A caller that drops
+    the rows beyond the cutoff loses none of the first, and has little left to sort. A row may stand for ``weight``
+    rows of one ``value_band`` if it has their greatest value.
     """
-    # Fourth roots keep the order, are finest where the first rows are, and make few bands even of 64-bit values.
-    # The band is never null, so the optimizer has no reason to compute the value once more to test that.
-    banded = rows.withColumn("_band", F.expr(f"coalesce(floor(4 * sqrt(sqrt(greatest({value}, 0)))), 0)"))
-    ahead = F.sum("count").over(Window.partitionBy(*group).orderBy("_band")) - F.col("count")
-    cutoffs = (
-        banded.groupBy(*group, limit, "_band")
-        .count()
-        .withColumn("_ahead", ahead)
-        .where(F.col("_ahead") < F.col(limit))
+    ahead = F.sum("n").over(Window.partitionBy(*group).orderBy("band")) - F.col("n")
+    return (
+        rows.groupBy(*group, value_band(value))
+        .agg(F.expr(f"sum({weight})").alias("n"), F.max(value).alias("greatest"), F.max(limit).alias(limit))
+        .repartition(group[0])
+        .withColumn("needed", ahead < F.col(limit))
+        .where("needed")
         .groupBy(*group)
-        .agg(F.max("_band").alias("_last_band"))
+        .agg(F.max("greatest").alias("cutoff"))
     )
-    contenders = banded.join(broadcast_if_small(cutoffs, max_groups * _CUTOFF_BYTES), list(group))
-    contenders = contenders.where("_band <= _last_band").drop("_band", "_last_band")
+
+
+def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: str, name: str) -> DataFrame:
+    """Each group's first rows, ranked from 1 in ``name``. The column ``limit`` says how many a group keeps.
+
+    The last column of the order must be unique. A group is first cut to its limit in many lanes, so the task that
+    ranks it in the end sees a bounded number of rows however large the group is. The result is partitioned by the
+    first group column, which later windows and aggregations can reuse.
+    """
 
     def cut(candidates: DataFrame, *lane: Column) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*group, *lane).orderBy(value, tie))
-        return candidates.withColumn(name, rank.cast("bigint")).where(F.col(name) <= F.col(limit))
+        rank = F.row_number().over(Window.partitionBy(*lane, *group).orderBy(*order))
+        return candidates.withColumn(name, rank.cast("bigint")).where(f"{name} <= {limit}")
 
-    return cut(cut(contenders, F.pmod(F.xxhash64(tie), F.lit(TIE_LANES))).repartition(group[0]))
+    return cut(cut(rows, F.pmod(F.xxhash64(order[-1]), F.lit(LANES))).repartition(group[0]))

@@ -60,7 +60,7 @@ def first_per_cnpj(establishments: DataFrame, *within: str, **values: Column) ->
     """``cnpj`` and the given values of its first complete record, separately for each value of ``within``."""
     named = [value.alias(name) for name, value in values.items()]
     records = complete(establishments).select(*within, assemble_cnpj().alias("cnpj"), *named, file_order().alias("_at"))
-    return keep_first(records, [*within, "cnpj"], "_at").drop("_at")
+    return keep_first(records, ["cnpj", *within], "_at").drop("_at")
 
 
 def activity_list(activities: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def activity_list(activities: DataFrame) -> DataFrame:
 
 
 def municipality_list(municipalities: DataFrame, cities: Sequence[str] = TARGET_CITIES) -> DataFrame:
-    """One name per month and municipality code, the last one. A code is a target if any of its names is in ``cities``."""
+    """The last name of each month's municipality codes. A code is a target if any of its names is in ``cities``."""
     name = strip_upper("nome")
     return (
         complete(municipalities, MUNICIPALITY_FIELDS)
@@ -83,7 +83,7 @@ def municipality_list(municipalities: DataFrame, cities: Sequence[str] = TARGET_
 
 
 def legal_names(companies: DataFrame, company: Column, wanted: DataFrame | None = None) -> DataFrame:
-    """``company`` and the ``razao_social`` of its last record, for one month; only for ``wanted`` companies if given."""
+    """For one month, each ``company`` and the ``razao_social`` of its last record; only ``wanted`` ones if given."""
     records = complete(companies, COMPANY_FIELDS).withColumn("company", company)
     if wanted is not None:
         records = records.join(wanted.select("company").distinct(), "company", "left_semi")

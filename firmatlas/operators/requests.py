@@ -4,6 +4,7 @@ Whoever needs a point, the *owner*, has up to four *candidate* requests, numbere
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,19 +21,22 @@ from firmatlas.functions.addresses import (
 )
 from firmatlas.functions.numbers import block_number
 from firmatlas.functions.points import in_cities, is_pending
-from firmatlas.functions.text import digits, has_text, join_texts, or_empty, or_null, squeeze, strip
+from firmatlas.functions.text import digits, has_text, join_texts, or_empty, or_null, squeeze
 from firmatlas.operators.cache import cached_points
 from firmatlas.operators.joins import lookup
+from firmatlas.operators.queues import choose_rows, unplaced_postcodes
 from firmatlas.operators.ranking import number_rows
-from firmatlas.settings import TARGET_CITIES, Provider, ReplyForm
+from firmatlas.settings import SECONDS_PER_CALL, TARGET_CITIES, Provider, ReplyForm
+from firmatlas.sources.schemas import POINT_COLUMNS
 
 MAX_CANDIDATES = 4
 REQUESTS_PER_RUN = 1000
 
 
-def _candidates(owners: DataFrame, requests: Sequence[Column], provider: Provider) -> DataFrame:
+def _candidates(owners: DataFrame, requests: Sequence[Column], provider: Provider, squeezed: bool) -> DataFrame:
     exploded = owners.select("*", F.posexplode(F.array_compact(F.array(*requests))).alias("pos", "request"))
-    return exploded.withColumns({"pos": F.col("pos") + 1, "cache_key": request_key("request", Provider(provider))})
+    key = request_key("request", Provider(provider), squeezed)
+    return exploded.withColumns({"pos": F.col("pos") + 1, "cache_key": key})
 
 
 def row_candidates(rows: DataFrame, provider: Provider = Provider.NOMINATIM) -> DataFrame:
@@ -46,13 +50,7 @@ def row_candidates(rows: DataFrame, provider: Provider = Provider.NOMINATIM) ->
         free_text_request(join_texts(", ", *ADDRESS_COLUMNS, country)),
         F.when(postcode != "", free_text_request(F.concat_ws(", ", postcode, city, state, country))),
     ]
-    return _candidates(tidy, requests, provider)
-
-
-def candidate_count() -> Column:
-    """How many candidates ``row_candidates`` makes of the row."""
-    street, number, postcode = ((text != "").cast("int") for text in (strip("logradouro"), strip("numero"), digits("cep")))
-    return street * number + street + 1 + postcode
+    return _candidates(tidy, requests, provider, squeezed=True)
 
 
 def postcode_candidates(postcodes: DataFrame, provider: Provider = Provider.NOMINATIM) -> DataFrame:
@@ -63,7 +61,7 @@ def postcode_candidates(postcodes: DataFrame, provider: Provider = Provider.NOMI
         F.when(has_text("logradouro"), street_request(F.col("logradouro"), city, state, postcode)),
         *(free_text_request(F.concat_ws(", ", code, city, state, F.lit(COUNTRY))) for code in (hyphenated, postcode)),
     ]
-    return _candidates(postcodes, requests, provider)
+    return _candidates(postcodes, requests, provider, squeezed=False)
 
 
 def consult_cache(keyed: DataFrame, cache: DataFrame) -> DataFrame:
@@ -73,25 +71,29 @@ def consult_cache(keyed: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def candidate_states(candidates: DataFrame, owner: Sequence[str], cache: DataFrame) -> DataFrame:
-    """Add ``cache_state`` and ``to_ask``: the cache lacks the candidate, and no more exact one of its owner is a hit."""
+    """Add ``cache_state``, and ``to_ask`` where the cache lacks the candidate and no more exact one is a hit."""
     hit_so_far = F.expr("bool_or(cache_state = 'hit')").over(Window.partitionBy(*owner).orderBy("pos"))
     return consult_cache(candidates, cache).withColumn("to_ask", (F.col("cache_state") == "absent") & ~hit_so_far)
 
 
 def first_hits(candidates: DataFrame, owner: Sequence[str], cache: DataFrame) -> DataFrame:
-    """Per owner with cached candidates: ``hit_pos`` and ``point`` of its first hit, and all its ``cached`` positions."""
-    answered = lookup(candidates.select(*owner, "pos", "cache_key"), cached_points(cache), "cache_key", "inner")
-    hit_pos = F.expr("IF(point IS NULL, NULL, pos)")
-    return answered.groupBy(*owner).agg(
-        F.min(hit_pos).alias("hit_pos"),
-        F.min_by("point", hit_pos).alias("point"),
-        F.expr("bit_or(shiftleft(1, pos))").alias("cached"),
+    """Per owner: the ``point`` of its first hit, the ``attempts`` up to there, and its ``cached`` positions as bits."""
+    hit_pos = "IF(point IS NULL, NULL, pos)"
+    first_point = ", ".join(f"min_by(point.{name}, {hit_pos}) AS {name}" for name in POINT_COLUMNS)
+    return (
+        consult_cache(candidates.select(*owner, "pos", "cache_key"), cache)
+        .groupBy(*owner)
+        .agg(
+            F.expr(f"IF(count(point) = 0, NULL, struct({first_point}))").alias("point"),
+            F.expr(f"coalesce(min({hit_pos}), max(pos))").alias("attempts"),
+            F.expr("bit_or(IF(cache_state = 'absent', 0, shiftleft(1, pos)))").alias("cached"),
+        )
     )
 
 
 def is_worth_asking() -> Column:
     """For a candidate beside its owner's ``first_hits``: the cache lacks it, and no more exact candidate is a hit."""
-    return F.expr("getbit(coalesce(cached, 0), pos) = 0 AND (hit_pos IS NULL OR pos < hit_pos)")
+    return F.expr("getbit(cached, pos) = 0 AND pos <= attempts")
 
 
 def with_requests(keys: DataFrame) -> DataFrame:
@@ -122,3 +124,37 @@ def address_queue(
     )
     queue = number_rows(addresses, ["cidade", "first_id"], "queue_pos").drop("cidade")
     return queue.withColumn("run_no", block_number("queue_pos", run_size))
+
+
+def call_budgets(
+    registry: DataFrame,
+    cache: DataFrame,
+    cities: Sequence[str] = TARGET_CITIES,
+    provider: Provider = Provider.NOMINATIM,
+    seconds_per_call: float = SECONDS_PER_CALL,
+) -> DataFrame:
+    """Per city and geocoding mode: the calls still to be made if all first requests hit, and if none does.
+
+    A call takes about a second, so this is what tells a run of half an hour from one of two days.
+    """
+    rows = choose_rows(registry, cities=cities).withColumn("owner", F.col("id").cast("string"))
+    postcodes = unplaced_postcodes(registry, cities).withColumn("owner", F.col("cep_norm"))
+    modes = {
+        "address": rows.withColumns({"pos": F.lit(1), "cache_key": address_key()}),
+        "rows": row_candidates(rows, provider),
+        "postcodes": postcode_candidates(postcodes, provider),
+    }
+    owner = ["owner", "cidade", "mode"]
+    candidates = (
+        asked.withColumn("mode", F.lit(mode)).select(*owner, "pos", "cache_key") for mode, asked in modes.items()
+    )
+    return (
+        candidate_states(reduce(DataFrame.union, candidates), owner, cache)
+        .where("to_ask")
+        .withColumn("is_first", F.row_number().over(Window.partitionBy(owner).orderBy("pos")) == 1)
+        .groupBy("cache_key", "cidade", "mode")
+        .agg(F.bool_or("is_first").alias("is_first"))
+        .groupBy("cidade", "mode")
+        .agg(F.count_if("is_first").alias("fewest_calls"), F.count("*").alias("most_calls"))
+        .withColumn("most_hours", F.col("most_calls") * (seconds_per_call / 3600))
+    )

@@ -1,5 +1,8 @@
 """Searching the registry by radius and by city, for one search or for a whole table of saved searches at once."""
 
+from collections.abc import Collection, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from firmatlas.functions.matching import (
 from firmatlas.functions.points import is_located, is_precise
 from firmatlas.functions.text import fold, has_text, strip, strip_upper
 from firmatlas.operators.circles import Circles, within_circle
-from firmatlas.operators.ranking import smallest_per_group
+from firmatlas.operators.ranking import cutoff_values, first_per_group, value_band
 from firmatlas.operators.views import VIEW_SETTINGS
 from firmatlas.sources.schemas import POINT_COLUMNS, PRECISION_COLUMNS, TEXT_COLUMNS
 
@@ -28,10 +31,10 @@ BY_CITY, BY_RADIUS = "cidade", "raio"
 
 FOUND_COLUMNS = ("id", *TEXT_COLUMNS, *POINT_COLUMNS, *PRECISION_COLUMNS)
 
-
-def _hundredths_km() -> Column:
-    """``distance_m`` as it is shown and ranked: in hundredths of a kilometre, rounded half up."""
-    return F.floor(F.col("distance_m") / 10 + 0.5)
+# A distance as it is shown and ranked: in hundredths of a kilometre, rounded half up.
+_HUNDREDTHS_KM = "floor(distance_m / 10 + 0.5)"
+# Each search has a ranking by city and one by radius.
+_RANKING = ("search_id", "by_radius")
 
 
 def radius_search(
@@ -47,7 +50,7 @@ def radius_search(
     if activity:
         registry = registry.where(has_activity(activity, match))
     found = within_circle(registry, latitude, longitude, radius_km * 1000)
-    rows = found.select("id", *TEXT_COLUMNS, *POINT_COLUMNS, (_hundredths_km() / 100).alias("distancia_km"))
+    rows = found.selectExpr("id", *TEXT_COLUMNS, *POINT_COLUMNS, f"{_HUNDREDTHS_KM} / 100 AS distancia_km")
     ordered = rows.orderBy("distancia_km", "id")
     return ordered if limit is None else ordered.limit(limit)
 
@@ -68,80 +71,94 @@ def _fault() -> Column:
 
 def _lowered(rows: DataFrame) -> DataFrame:
     """Lower-case the activity once per row rather than once per search that the row meets."""
-    return rows.withColumns({"_code": F.lower("cnae_principal"), "_description": F.lower("descricao_cnae")})
+    return rows.selectExpr("*", "lower(cnae_principal) AS _code", "lower(descricao_cnae) AS _description")
+
+
+def _in_circles(rows: DataFrame, searches: Circles, match: ActivityMatch = ActivityMatch.ANY) -> DataFrame:
+    wanted = F.col("any_activity") | starts_like("_code", "pattern")
+    if match == ActivityMatch.ANY:
+        wanted |= contains_like("_description", "pattern")
+    return searches.join(_lowered(rows)).where(wanted)
+
+
+def _city_matches(rows: DataFrame, forms: DataFrame, columns: Sequence[str], within: str = "true") -> DataFrame:
+    """Every row with each search for its city, state and activity, to be ranked by id.
+
+    A term of digits is the start of a code. Any other is looked for in the description, without its accents.
+    """
+    wanted = F.col("any_activity") | F.when(F.col("is_code"), F.startswith("cnae_principal", "term")).otherwise(
+        contains_like("_description", "folded_pattern")
+    )
+    pairs = _lowered(rows).join(forms, F.expr(f"cidade = typed_city AND uf = typed_state AND {within}") & wanted)
+    return pairs.selectExpr("search_id", "limite", "false AS by_radius", "id AS rank_by", *columns)
+
+
+def _radius_matches(rows: DataFrame, searches: Circles, columns: Sequence[str]) -> DataFrame:
+    """Every row with each search for its place and activity, to be ranked by distance."""
+    pairs = _in_circles(rows, searches)
+    return pairs.selectExpr("search_id", "limite", "true AS by_radius", f"{_HUNDREDTHS_KM} AS rank_by", *columns)
 
 
 class SavedSearches:
-    """A table of search forms, all answered together in a fixed number of passes over the registry."""
+    """A table of search forms, all answered together in a fixed number of passes over the registry.
+
+    ``valid`` holds the forms that can be run, prepared for matching; ``invalid`` the others, with a ``reason``.
+    """
 
     def __init__(self, searches: DataFrame):
         checked = searches.withColumn("reason", _fault())
         self.invalid = checked.where("reason IS NOT NULL")
-        forms = checked.where("reason IS NULL").select(
+        typed = {"typed_city": fold("cidade"), "term": activity_term("cnae")}
+        forms = checked.where("reason IS NULL").withColumns(typed).withColumn("folded_term", fold("term"))
+        patterns = {"pattern": wildcard_pattern("term"), "folded_pattern": wildcard_pattern("folded_term")}
+        prepared = forms.withColumns(patterns).selectExpr(
             "search_id",
             "limite",
             *VIEW_SETTINGS,
-            fold("cidade").alias("typed_city"),
-            F.col("uf").alias("typed_state"),
-            activity_term("cnae").alias("term"),
-            F.col("latitude").alias("centre_latitude"),
-            F.col("longitude").alias("centre_longitude"),
-            (F.col("raio_km") * 1000).alias("radius_m"),
+            *typed,
+            *patterns,
+            "uf AS typed_state",
+            "term = '' AS any_activity",
+            "term NOT RLIKE '[^0-9]' AS is_code",
+            "latitude AS centre_latitude",
+            "longitude AS centre_longitude",
+            "raio_km * 1000 AS radius_m",
         )
-        terms = {
-            "is_code": F.col("term").rlike(r"\A[0-9]+\z"),
-            "pattern": wildcard_pattern("term"),
-            "folded_pattern": wildcard_pattern("folded_term"),
-        }
-        self._circles = Circles(forms.withColumn("folded_term", fold("term")).withColumns(terms))
-        self.valid = self._circles.rows
+        self._searches = Circles(prepared)
+        self.valid = self._searches.rows
 
     def in_circles(self, rows: DataFrame, match: ActivityMatch = ActivityMatch.ANY) -> DataFrame:
         """Every row, of a table or a stream, with each search whose circle holds it and whose activity it has."""
-        wanted = (F.col("term") == "") | starts_like("_code", "pattern")
-        if match == ActivityMatch.ANY:
-            wanted |= contains_like("_description", "pattern")
-        return self._circles.join(_lowered(rows)).where(wanted)
-
-    def in_cities(self, rows: DataFrame) -> DataFrame:
-        """Every row with each search for its city, state and activity.
-
-        A term of digits is the start of a code. Any other is looked for in the description, without its accents.
-        """
-        wanted = (
-            F.when(F.col("term") == "", True)
-            .when(F.col("is_code"), F.startswith("cnae_principal", "term"))
-            .otherwise(contains_like("_description", "folded_pattern"))
-        )
-        return _lowered(rows).join(self.valid, F.expr("cidade = typed_city AND uf = typed_state")).where(wanted)
+        return _in_circles(rows, self._searches, match)
 
     def by_radius(self, registry: DataFrame) -> DataFrame:
         """Each search's nearest rows, up to its limit, numbered in ``row_pos``."""
-        return self._limited(self._radius_matches(registry))
+        return self._first_matches(registry, [BY_RADIUS])
 
     def by_city(self, registry: DataFrame) -> DataFrame:
-        """Each search's oldest rows in its city, up to its limit, numbered in ``row_pos``."""
-        return self._limited(self._city_matches(registry))
+        """Each search's oldest rows in its city and state, up to its limit, numbered in ``row_pos``."""
+        return self._first_matches(registry, [BY_CITY])
 
     def results(self, registry: DataFrame) -> DataFrame:
         """Each search's answer: its nearest rows as far as they are in the typed city, else its rows by city.
 
         The radius only comes into play if one of the rows by city has a point.
         """
-        both = self._limited(self._city_matches(registry).unionByName(self._radius_matches(registry)))
-        by_city = F.col("found_by") == BY_CITY
+        by_radius = F.col("by_radius")
         in_typed_city = (fold("cidade") == F.col("typed_city")) & (strip_upper("uf") == strip_upper("typed_state"))
         search = Window.partitionBy("search_id")
-        radius_counts = F.bool_or(by_city & is_located()).over(search) & F.bool_or(~by_city).over(search)
+        radius_counts = F.bool_or(~by_radius & is_located()).over(search) & F.bool_or(by_radius).over(search)
+        found_by = f"IF(by_radius, '{BY_RADIUS}', '{BY_CITY}') AS found_by"
         return (
-            both.where(by_city | in_typed_city)
+            self._first_matches(registry, [BY_CITY, BY_RADIUS])
+            .where(~by_radius | in_typed_city)
             .withColumn("radius_counts", radius_counts)
-            .where(by_city != F.col("radius_counts"))
-            .select("search_id", *FOUND_COLUMNS, "distancia_km", "found_by")
+            .where("by_radius = radius_counts")
+            .selectExpr("search_id", *FOUND_COLUMNS, "distancia_km", found_by)
         )
 
     def market_sizes(self, registry: DataFrame) -> DataFrame:
-        """How many rows with the search's activity code its circle holds, with no limit, and how many are reachable."""
+        """How many rows with its activity code each search's circle holds, with no limit, and how many are of use."""
         traits = {"n_email": has_text("email"), "n_phone": has_text("telefone"), "n_precise": is_precise()}
         counts = (
             self.in_circles(registry.withColumns(traits), ActivityMatch.CODE)
@@ -153,28 +170,47 @@ class SavedSearches:
 
     def key_figures(self, results: DataFrame) -> DataFrame:
         """Per search: its result's rows, those with email and with phone, and their mean distance."""
-        total_km = F.coalesce(F.sum(F.col("distancia_km").cast("decimal(8, 2)")), F.lit(0))
         figures = results.groupBy("search_id").agg(
             F.count("*").alias("n_rows"),
             F.count_if(has_text("email")).alias("n_email"),
             F.count_if(has_text("telefone")).alias("n_phone"),
-            F.round(total_km / F.count("*"), 1).cast("double").alias("mean_km"),
+            F.expr("double(round(sum(CAST(distancia_km AS decimal(8, 2))) / count(*), 1))").alias("mean_km"),
         )
         return self.valid.select("search_id").join(figures, "search_id", "left").fillna(0)
 
-    def _radius_matches(self, registry: DataFrame) -> DataFrame:
-        return self._matches(self.in_circles(registry), BY_RADIUS, _hundredths_km())
-
-    def _city_matches(self, registry: DataFrame) -> DataFrame:
-        return self._matches(self.in_cities(registry), BY_CITY, F.col("id"))
-
-    @staticmethod
-    def _matches(pairs: DataFrame, found_by: str, rank_by: Column) -> DataFrame:
-        form = ("search_id", "limite", "typed_city", "typed_state")
-        return pairs.select(*form, *FOUND_COLUMNS, F.lit(found_by).alias("found_by"), rank_by.alias("rank_by"))
-
-    def _limited(self, matches: DataFrame) -> DataFrame:
-        kept = smallest_per_group(
-            matches, ["search_id", "found_by"], "rank_by", "id", "limite", "row_pos", 2 * self._circles.count
+    def _first_matches(self, registry: DataFrame, ways: Collection[str]) -> DataFrame:
+        """The first matches of each search in each of the ways."""
+        forms = self._narrowed(registry, ways)
+        columns = ["typed_city", "typed_state", *FOUND_COLUMNS]
+        contenders = []
+        if BY_CITY in ways:
+            contenders.append(_city_matches(registry, forms.rows, columns, within="id <= last_id"))
+        if BY_RADIUS in ways:
+            contenders.append(_radius_matches(registry, forms, columns))
+        kept = first_per_group(reduce(DataFrame.union, contenders), _RANKING, ["rank_by", "id"], "limite", "row_pos")
+        return kept.withColumn("distancia_km", F.expr("IF(by_radius, rank_by / 100, NULL)"))
+
+    def _narrowed(self, registry: DataFrame, ways: Collection[str]) -> Circles:
+        """The searches with just the radius, and the ``last_id``, that they need to fill their limit.
+
+        A search may match half the registry and keep a few hundred rows. Counting its matches first, on narrow
+        columns, means that little more than the rows it keeps is ever shuffled.
+        """
+        matches = []
+        if BY_CITY in ways:
+            alike = registry.groupBy("cnae_principal", "descricao_cnae", "cidade", "uf", value_band("id"))
+            counted = alike.agg(F.max("id").alias("id"), F.count("*").alias("n_rows"))
+            matches.append(_city_matches(counted, self.valid, ["n_rows"]))
+        if BY_RADIUS in ways:
+            matches.append(_radius_matches(registry, self._searches, ["1L AS n_rows"]))
+        reaches = (
+            cutoff_values(reduce(DataFrame.union, matches), _RANKING, "rank_by", "limite", weight="n_rows")
+            .groupBy("search_id")
+            .agg(
+                F.expr("max(IF(by_radius, NULL, cutoff))").alias("last_id"),
+                # A metre more than the greatest distance that is still rounded to the cutoff.
+                F.expr("max(IF(by_radius, cutoff * 10 + 5 + 1, NULL))").alias("needed_m"),
+            )
         )
-        return kept.withColumn("distancia_km", F.when(F.col("found_by") == BY_RADIUS, F.col("rank_by") / 100))
+        radius = F.expr("IF(radius_m < needed_m, radius_m, needed_m)")
+        return Circles(self.valid.join(reaches, "search_id").withColumn("radius_m", radius))

@@ -41,13 +41,15 @@ def greatest_id(registry: DataFrame) -> int:
 
 
 def read_coordinates(staged: DataFrame) -> DataFrame:
-    """Staged rows with their coordinate texts read as numbers."""
-    return staged.withColumns({name: typed_coordinate(name) for name in POINT_COLUMNS})
+    """Staged rows with their coordinates as numbers, whether they came as text or not."""
+    types = dict(staged.dtypes)
+    return staged.withColumns({name: typed_coordinate(name) for name in POINT_COLUMNS if types[name] == "string"})
 
 
 def as_staged(built: DataFrame) -> DataFrame:
-    """Built rows, one per cnpj, in the form of staged rows. They bring no coordinates."""
-    return built.withColumns({"staged_id": F.lit(0), **dict.fromkeys(POINT_COLUMNS, F.lit(None).cast("string"))})
+    """Built rows in the form of staged rows, without coordinates. Each cnpj has one row, so any id will do."""
+    nothing = F.lit(None).cast("string")
+    return built.withColumns({"staged_id": F.xxhash64("cnpj"), **dict.fromkeys(POINT_COLUMNS, nothing)})
 
 
 def plan_load(registry: DataFrame, staged: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def top_activities(views: DataFrame, top: int = CHART_ACTIVITIES, label_width: i
     )
     ranked = counts.withColumn("rank_no", F.row_number().over(_per_search().orderBy(F.desc("n_rows"), "first_pos")))
     short_label = shorten("label", label_width).alias("short_label")
-    return ranked.where(F.col("rank_no") <= top).select("search_id", "rank_no", "activity", "label", short_label, "n_rows")
+    first = ranked.where(F.col("rank_no") <= top)
+    return first.select("search_id", "rank_no", "activity", "label", short_label, "n_rows")
 
 
 def mapped_rows(views: DataFrame, max_markers: int = MAX_MARKERS) -> DataFrame:
@@ -74,7 +75,12 @@ def mapped_rows(views: DataFrame, max_markers: int = MAX_MARKERS) -> DataFrame:
 def map_markers(views: DataFrame, max_markers: int = MAX_MARKERS) -> DataFrame:
     """Each view's markers: coloured by activity, spread apart where they would hide each other, rough ones below."""
     markers = mapped_rows(views, max_markers).withColumns(
-        {**spot_columns(), "activity": or_empty("cnae_principal"), "is_approximate": is_approximate(), "seed": marker_seed()}
+        {
+            **spot_columns(),
+            "activity": or_empty("cnae_principal"),
+            "is_approximate": is_approximate(),
+            "seed": marker_seed(),
+        }
     )
     counted = markers.withColumns(
         {

@@ -1,6 +1,7 @@
 """Getting answers from the geocoder while spending as few calls as possible."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,14 @@ from firmatlas.operators.cache import CACHE_COLUMNS, is_hit
 from firmatlas.operators.joins import lookup
 from firmatlas.operators.ranking import number_rows
 from firmatlas.operators.replies import earliest_replies, read_replies
-from firmatlas.plans.requesting import REQUEST_TABLE
+from firmatlas.plans.caching import add_entries
+from firmatlas.plans.requesting import publish_keys
 from firmatlas.plans.runs import Outcome, Run
 from firmatlas.settings import TARGET_CITIES, Provider
 from firmatlas.sources.geocoder import Geocoder
+from firmatlas.sources.inputs import no_rows
 from firmatlas.sources.schemas import SCHEMAS
-from firmatlas.sources.scratch import pin, pin_counted
+from firmatlas.sources.scratch import pin_counted
 from firmatlas.sources.tables import Table
 from firmatlas.sources.warehouse import Warehouse
 
@@ -29,38 +32,52 @@ def recorded_replies(warehouse: Warehouse) -> Table:
 
 
 def send_requests(
-    run: Run, request_table: DataFrame, geocoder: Geocoder, limit: int | None = None, calls_per_lot: int = CALLS_PER_LOT
+    run: Run,
+    request_table: DataFrame,
+    geocoder: Geocoder,
+    limit: int | None = None,
+    again: bool = False,
+    calls_per_lot: int = CALLS_PER_LOT,
 ) -> Outcome:
     """Call the service for each of its requests that has no recorded reply yet, at most ``limit`` times.
 
-    Calling again after a stop thus goes on with the rest. The outcome's rows are all recorded replies.
+    Calling this after a stop thus goes on with the rest. To ask ``again`` for what failed earlier, replies from before
+    the run are disregarded. The outcome's rows are all recorded replies.
     """
     recorded = recorded_replies(run.warehouse)
-    before = recorded.read()
-    waiting = request_table.where(F.col("provider") == geocoder.provider).join(
-        before.select("cache_key").distinct(), "cache_key", "left_anti"
-    )
-    last_id = before.agg(F.max("reply_id")).first()[0] or 0
-    queue = number_rows(waiting, ["cache_key"], "turn").withColumn("reply_id", F.col("turn") + last_id)
+    answered = recorded.read()
+    last_id = answered.agg(F.max("reply_id")).first()[0] or 0
+    if again:
+        answered = answered.where(F.col("reply_id") > run.remember("last-reply-before", lambda: last_id))
+    own = request_table.where(F.col("provider") == geocoder.provider)
+    waiting = own.join(answered.select("cache_key").distinct(), "cache_key", "left_anti")
+    order = ["queue_pos"] if "queue_pos" in waiting.columns else ["cache_key"]
+    queue = number_rows(waiting, order, "turn").withColumn("reply_id", F.col("turn") + last_id)
+    # Pinned with their turn as a plain column, the requests of a lot are read without reading the others.
     queue, counts = pin_counted(queue.where(F.col("turn") <= limit) if limit else queue)
     for first in range(1, counts["rows"] + 1, calls_per_lot):
         lot = queue.where(F.col("turn").between(first, first + calls_per_lot - 1))
-        recorded.append(pin(geocoder.ask(lot)), run.label("send"))
+        recorded.append(geocoder.ask(lot), run.label("send"))
     return run.finish("send requests", recorded.read(), calls=counts["rows"])
 
 
-def _next_questions(open_candidates: DataFrame, answers: DataFrame | None) -> DataFrame:
+def _next_questions(candidates: DataFrame, answers: DataFrame) -> DataFrame:
     """Each row's first unanswered key, unless an answer before it is a hit; per key, how many rows ask it."""
-    if answers is None:
-        standing = open_candidates.withColumn("is_hit", F.lit(None).cast("boolean"))
-    else:
-        standing = lookup(open_candidates, answers.select("cache_key", "is_hit"), "cache_key")
-    firsts = (
-        standing.where("is_hit IS NOT FALSE")
+    return (
+        lookup(candidates, answers.select("cache_key", "is_hit"), "cache_key")
+        .where("is_hit IS NOT FALSE")
         .groupBy("id")
         .agg(F.expr("min_by(IF(is_hit, NULL, cache_key), pos)").alias("cache_key"))
+        .dropna()
+        .groupBy("cache_key")
+        .agg(F.count("*").alias("n_rows"))
     )
-    return firsts.dropna().groupBy("cache_key").agg(F.count("*").alias("n_rows"))
+
+
+def _answers(asked: DataFrame, answer: Callable[[DataFrame], DataFrame], round_no: int) -> DataFrame:
+    replies = lookup(answer(asked), asked.select("cache_key"), "cache_key", "left_semi")
+    entries = asked.join(read_replies(earliest_replies(replies)), "cache_key", "left")
+    return entries.select(*CACHE_COLUMNS, F.lit(round_no).alias("round_no"), "n_rows", is_hit().alias("is_hit"))
 
 
 def ask_in_rounds(
@@ -78,35 +95,18 @@ def ask_in_rounds(
 
     def open_candidates() -> DataFrame:
         candidates = requests.row_candidates(queues.choose_rows(warehouse.registry.read(), cities=cities), provider)
-        states = requests.candidate_states(candidates.select("id", "pos", "cache_key"), ["id"], warehouse.cache.read())
+        states = requests.candidate_states(candidates, ["id"], warehouse.cache.read())
         return states.where("to_ask").select("id", "pos", "cache_key")
 
     candidates = run.save("open-candidates", open_candidates).rows
-
-    def ask_once(number: int, earlier: DataFrame | None) -> tuple[DataFrame, int]:
-        asked = run.publish(
-            warehouse.table(REQUEST_TABLE),
-            f"requests-{number}",
-            lambda: requests.with_requests(_next_questions(candidates, earlier)),
-        )
-        if earlier is not None and not asked.counts["rows"]:
-            return earlier, 0
-
-        def answered() -> DataFrame:
-            replies = earliest_replies(lookup(answer(asked.rows), asked.rows.select("cache_key"), "cache_key", "left_semi"))
-            entries = asked.rows.join(read_replies(replies), "cache_key", "left")
-            return entries.select(*CACHE_COLUMNS, F.lit(number).alias("round_no"), "n_rows", is_hit().alias("is_hit"))
-
-        entries = run.save(f"answers-{number}", answered).rows
-        label = run.label(f"answers-{number}")
-        if not warehouse.cache.find(label):
-            warehouse.cache.append(entries.select(*CACHE_COLUMNS).join(warehouse.cache.read(), "cache_key", "left_anti"), label)
-        return entries if earlier is None else earlier.unionByName(entries), asked.counts["rows"]
-
-    answers, keys_asked = None, []
+    answers = no_rows(warehouse.spark, f"{SCHEMAS['geocode_cache']}, round_no int, n_rows bigint, is_hit boolean")
+    keys_asked = []
     for number in range(1, requests.MAX_CANDIDATES + 1):
-        answers, asked = ask_once(number, answers)
-        if not asked:
+        asked = publish_keys(run, partial(_next_questions, candidates, answers), f"requests-{number}")
+        if not asked.counts["rows"]:
             break
-        keys_asked.append(asked)
+        new = run.save(f"answers-{number}", partial(_answers, asked.rows, answer, number)).rows
+        add_entries(run, f"answers-{number}", new)
+        answers = answers.unionByName(new)
+        keys_asked.append(asked.counts["rows"])
     return run.finish("ask in rounds", answers, keys_asked=keys_asked)

@@ -42,6 +42,14 @@ def checked_municipalities(municipalities: DataFrame, cities: Sequence[str] = TA
     return municipality_list(municipalities, cities)
 
 
+def month_of_run(run: Run, wanted: str | None) -> str | None:
+    """The month that an earlier attempt of the run began to build. A run cannot change its month."""
+    begun = run.recall("month")
+    if begun and wanted not in (None, begun):
+        raise InputError(f"run {run.name} was started for month {begun}, not {wanted}")
+    return begun
+
+
 def _checked_month(run: Run, files: MonthlyFiles, month: str | None, selection: Selection) -> tuple[str, MonthlyFiles]:
     """The month to build, by default the newest, and its records, once they are known to be of use."""
 
@@ -51,9 +59,7 @@ def _checked_month(run: Run, files: MonthlyFiles, month: str | None, selection:
         _require(chosen, records._asdict() | _target_cities(records.municipalities, selection.cities))
         return chosen
 
-    chosen = run.remember("month", choose)
-    if month not in (None, chosen):
-        raise InputError(f"run {run.name} was started for month {chosen}, not {month}")
+    chosen = month_of_run(run, month) or run.remember("month", choose)
     return chosen, files.of_month(chosen)
 
 

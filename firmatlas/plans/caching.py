@@ -24,14 +24,18 @@ def refresh_cache(run: Run, replies: DataFrame | None, retry_errors: bool = Fals
     return table.read(as_of=written.version.number)
 
 
+def add_entries(run: Run, step: str, entries: DataFrame) -> None:
+    """Add those of the entries, one per key, whose key the stored cache lacks."""
+    table, label = run.warehouse.cache, run.label(step)
+    if not table.find(label):
+        table.append(entries.select(*cache.CACHE_COLUMNS).join(table.read(), "cache_key", "left_anti"), label)
+
+
 def import_cache_files(run: Run, cache_files: DataFrame) -> Outcome:
     """Merge the JSON cache files of single machines into the stored cache, whose own entries stay as they are.
 
     The outcome's rows are the entries found in the files, each with the file that it was taken from.
     """
-    table, label = run.warehouse.cache, run.label("import")
     found = run.save("imported", lambda: cache.entries_from_files(cache_files), {"hits": F.count_if(cache.is_hit())})
-    if not table.find(label):
-        new = found.rows.join(table.read(), "cache_key", "left_anti")
-        table.append(new.withColumn("reply_id", F.lit(None).cast("bigint")).select(*cache.CACHE_COLUMNS), label)
+    add_entries(run, "import", found.rows.withColumn("reply_id", F.lit(None).cast("bigint")))
     return run.finish("import cache files", found.rows, keys=found.counts["rows"], hits=found.counts["hits"])

@@ -38,7 +38,7 @@ def fill_points(
     stages: Collection[Level] = CASCADE,
     mark_legacy: bool = True,
 ) -> Outcome:
-    """Run the cascade, or some ``stages`` of it, over the stored registry. The details are the rows that were pending."""
+    """Run the cascade, or some ``stages`` of it, over the registry. The details are the rows that were pending."""
     work = Worklist(run, "fill", run.registry_before("fill"), cities)
     run_fills(work, stages, centres)
     return run.finish("fill", work.publish(mark_legacy), work.worked(), rows_filled=work.placed)

@@ -1,4 +1,4 @@
-"""Geocoding runs.
+"""Geocoding runs that try several requests per row or postal code, from most to least exact.
 
 None of them waits for the network. They use the cache and the replies recorded so far, and publish the requests that
 are still unanswered; ``asking`` sends those, and the next run picks up the answers.
@@ -11,9 +11,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.functions.addresses import address_key
-from firmatlas.functions.text import digits, has_text
-from firmatlas.operators import fills, maps, queues, requests, upsert
+from firmatlas.functions.text import digits
+from firmatlas.operators import fills, queues, requests
 from firmatlas.operators.joins import lookup
 from firmatlas.operators.queues import Sampling
 from firmatlas.plans.caching import refresh_cache
@@ -22,7 +21,6 @@ from firmatlas.plans.requesting import publish_requests
 from firmatlas.plans.runs import Outcome, Run
 from firmatlas.plans.worklist import Worklist
 from firmatlas.settings import TARGET_CITIES, Level, Origin, Provider
-from firmatlas.sources.schemas import POINT_COLUMNS, PRECISION_COLUMNS
 
 # A budgeted run tries this many rows, in at most this many lots of this size.
 ROW_BUDGET, MAX_LOTS, LOT_SIZE = 500, 10, 100
@@ -33,85 +31,15 @@ FIRST_FILLS = (Level.SAME_ADDRESS,)
 _POSTCODE = ["cidade", "cep_norm"]
 
 
-def _look_up_addresses(rows: DataFrame, cache: DataFrame) -> DataFrame:
-    """Give rows the cached point of their full address, and an ``outcome``: 'found', 'miss' or 'unanswered'."""
-    answered = fills.take_points(requests.consult_cache(rows.withColumn("cache_key", address_key()), cache))
-    outcome = F.expr("CASE cache_state WHEN 'hit' THEN 'found' WHEN 'miss' THEN 'miss' ELSE 'unanswered' END")
-    return answered.select(*rows.columns, outcome.alias("outcome"))
-
-
-def _look_up_first(rows: DataFrame, cache: DataFrame, order: Sequence[str], limit: int | None) -> DataFrame:
-    """Look up all rows, or only the first ``limit`` in an order whose last column is unique."""
-    if not limit:
-        return _look_up_addresses(rows, cache)
-    first = rows.orderBy(*order).limit(limit)
-    return _look_up_addresses(first, cache).unionByName(rows.join(first, order[-1], "left_anti"), True)
-
-
-def _address_counts() -> dict:
-    return {
-        "attempts": F.expr("count_if(outcome != 'given')"),
-        "found": F.expr("count_if(outcome = 'found')"),
-    }
-
-
-def _publish_unanswered_addresses(run: Run, looked_up: DataFrame) -> int:
-    unanswered = looked_up.where("outcome = 'unanswered'")
-    return publish_requests(run, lambda: unanswered.withColumn("cache_key", address_key())).counts["rows"]
-
-
-def geocode_staged(run: Run, staged: DataFrame, replies: DataFrame | None = None, limit: int | None = None) -> Outcome:
-    """Give staged rows that bring no coordinates the point of their full address, in the table ``geocoded_rows``."""
-    cache = refresh_cache(run, replies)
-
-    def geocoded() -> DataFrame:
-        given = has_text("latitude") & has_text("longitude")
-
-        def part(rows: DataFrame) -> DataFrame:
-            return upsert.read_coordinates(rows.distinct())
-
-        looked_up = _look_up_first(part(staged.where(~given)), cache, ["staged_id"], limit)
-        return part(staged.where(given)).withColumn("outcome", F.lit("given")).unionByName(looked_up)
-
-    written = run.publish(run.warehouse.table("geocoded_rows"), "geocode-staged", geocoded, _address_counts())
-    return run.finish(
-        "geocode staged rows",
-        written.rows,
-        attempts=written.counts["attempts"],
-        found=written.counts["found"],
-        unanswered_requests=_publish_unanswered_addresses(run, written.rows),
-    )
-
-
-def geocode_by_address(
-    run: Run, replies: DataFrame | None = None, cities: Sequence[str] = TARGET_CITIES, limit: int | None = None
-) -> Outcome:
-    """Give stored pending rows the point of their full address. Stored duplicates go first; levels do not change."""
-    cache = refresh_cache(run, replies)
-    work = Worklist(run, "by-address", upsert.drop_repeated_cnpj(run.registry_before("by-address")), cities)
-    step = work.advance("lookup", lambda rows: _look_up_first(rows, cache, ["cidade", "id"], limit), **_address_counts())
-    unanswered = _publish_unanswered_addresses(run, step.rows)
-    return run.finish(
-        "geocode by address",
-        work.publish(mark_legacy=False),
-        step.rows,
-        attempts=step.counts["attempts"],
-        found=step.counts["found"],
-        unanswered_requests=unanswered,
-    )
-
-
 def _try_rows(
-    run: Run, pending: DataFrame, chosen: DataFrame | None, cache: DataFrame, provider: Provider
+    run: Run, pending: DataFrame, chosen: DataFrame, cache: DataFrame, provider: Provider, few: bool
 ) -> DataFrame:
-    """The pending rows after the ``chosen`` ones, or all, have taken their first hit; ``tried`` tells which."""
-    trying = pending.select(*queues.QUEUE_COLUMNS) if chosen is None else chosen
-    hits = requests.first_hits(requests.row_candidates(trying, provider), ["id"], cache)
-    if chosen is None:
-        answered = pending.join(hits, "id", "left").withColumn("tried", F.lit(True))
-    else:
-        tried = chosen.select("id", F.lit(True).alias("tried"))
-        answered = pending.join(tried, "id", "left").join(hits, "id", "left")
+    """The pending rows after the ``chosen`` ones have taken their first hit. Only those have ``attempts``."""
+    candidates = requests.row_candidates(chosen, provider)
+    if few:
+        # Picking a few keys out of the cache spares shuffling all of it.
+        cache = cache.join(candidates, "cache_key", "left_semi")
+    answered = pending.join(requests.first_hits(candidates, ["id"], cache), "id", "left")
     return fills.place(answered, Level.EXACT, provider, run.time)
 
 
@@ -135,13 +63,11 @@ def geocode_rows(
     run_fills(work, first_fills, centres)
 
     def try_rows(pending: DataFrame) -> DataFrame:
-        everyone = sampling == Sampling.SEQUENTIAL and not limit
-        chosen = None if everyone else queues.choose_rows(pending, sampling, cities, limit)
-        attempts = F.when(F.col("tried"), F.coalesce("hit_pos", requests.candidate_count()))
-        return _try_rows(run, pending, chosen, cache, provider).withColumn("attempts", attempts)
+        chosen = queues.choose_rows(pending, sampling, cities, limit)
+        return _try_rows(run, pending, chosen, cache, provider, few=bool(limit))
 
     step = work.advance(Level.EXACT, try_rows, processed=F.count("attempts"), attempts=F.sum("attempts"))
-    tried = step.rows.where("tried")
+    tried = step.rows.where("attempts IS NOT NULL")
     asked = publish_requests(run, lambda: requests.row_candidates(tried, provider).where(requests.is_worth_asking()))
     if centres is not None:
         work.fill_centres(centres)
@@ -173,10 +99,13 @@ def geocode_postcodes(
     def answered_codes() -> DataFrame:
         rows = work.pending.unionByName(work.located(), allowMissingColumns=True)
         codes = queues.unplaced_postcodes(rows, cities, limit)
-        return codes.join(requests.first_hits(requests.postcode_candidates(codes, provider), _POSTCODE, cache), _POSTCODE, "left")
+        hits = requests.first_hits(requests.postcode_candidates(codes, provider), _POSTCODE, cache)
+        return codes.join(hits, _POSTCODE)
 
     codes = run.save("postcodes", answered_codes, {"resolved": F.count("point")})
-    asked = publish_requests(run, lambda: requests.postcode_candidates(codes.rows, provider).where(requests.is_worth_asking()))
+    asked = publish_requests(
+        run, lambda: requests.postcode_candidates(codes.rows, provider).where(requests.is_worth_asking())
+    )
 
     def spread(pending: DataFrame) -> DataFrame:
         found = lookup(pending.withColumn("cep_norm", digits("cep")), codes.rows.select(*_POSTCODE, "point"), _POSTCODE)
@@ -218,8 +147,8 @@ def geocode_lots(
 
     def try_lot(pending: DataFrame, number: int, size: int) -> DataFrame:
         chosen = queues.choose_rows(pending.where("tried_lot IS NULL"), sampling, cities, size)
-        tried = _try_rows(run, pending, chosen, cache, provider)
-        return tried.withColumn("tried_lot", F.expr(f"IF(tried, {number}, tried_lot)")).select(pending.columns)
+        tried = _try_rows(run, pending, chosen, cache, provider, few=True)
+        return tried.withColumn("tried_lot", F.expr(f"nvl2(attempts, {number}, tried_lot)")).select(pending.columns)
 
     lots, budget = [], row_limit or float("inf")
     for number in range(1, max_lots + 1) if max_lots else count(1):
@@ -234,19 +163,3 @@ def geocode_lots(
         spread_rows = sum(work.fill(level) for level in means)
         lots.append({"tried": counts["tried"], "hits": counts["placed"], "spread": spread_rows})
     return run.finish("geocode in lots", work.publish(), work.worked(), lots=lots)
-
-
-def refine_view(run: Run) -> Outcome:
-    """Find display points for rows whose stored point is missing or shared. The registry stays as it is."""
-    warehouse = run.warehouse
-    shown = ["id", *POINT_COLUMNS, *PRECISION_COLUMNS, "reason", "refined"]
-
-    def refined() -> DataFrame:
-        rows = maps.refine_points(warehouse.registry.read(), warehouse.cache.read())
-        return rows.select(*shown, F.expr("IF(cache_state = 'absent', cache_key, NULL) AS cache_key"))
-
-    step = run.save("refined", refined, {"refined": F.count_if("refined")})
-    asked = publish_requests(run, lambda: step.rows.where("cache_key IS NOT NULL"))
-    return run.finish(
-        "refine view", step.rows.select(shown), refined=step.counts["refined"], unanswered_requests=asked.counts["rows"]
-    )

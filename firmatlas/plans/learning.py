@@ -1,5 +1,6 @@
 """Jobs that learn something from the stored registry and keep it in the warehouse."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.points import in_box, is_precise
@@ -15,15 +16,14 @@ def plan_territories(run: Run, box: Box = REGION_BOX) -> Outcome:
     """Divide the region's precise rows into twelve compact territories; their centres go to ``territory_centres``."""
     warehouse = run.warehouse
     points = warehouse.registry.read().where(is_precise() & in_box(box))
-    centres = [tuple(centre) for centre in run.remember("centres", lambda: territories.learn_centres(points))]
-    numbered = F.from_json(F.lit(str([list(centre) for centre in centres])), "array<array<double>>")
-    table = warehouse.spark.range(1, numPartitions=1).select(F.posexplode(numbered).alias("territory", "centre"))
-    saved = run.publish(
-        warehouse.table("territory_centres"),
-        "territories",
-        lambda: table.selectExpr("territory", "centre[0] AS latitude", "centre[1] AS longitude"),
-    )
-    return run.finish("plan territories", territories.nearest_centres(points, centres), saved.rows, centres=len(centres))
+
+    def learn() -> DataFrame:
+        numbered = [(number, *centre) for number, centre in enumerate(territories.learn_centres(points))]
+        return warehouse.spark.createDataFrame(numbered, "territory int, latitude double, longitude double")
+
+    saved = run.publish(warehouse.table("territory_centres"), "territories", learn).rows
+    centres = [(row.latitude, row.longitude) for row in sorted(saved.collect())]
+    return run.finish("plan territories", territories.nearest_centres(points, centres), saved, centres=len(centres))
 
 
 def learn_divisions(run: Run) -> Outcome:
@@ -31,15 +31,16 @@ def learn_divisions(run: Run) -> Outcome:
 
     The report sets the accuracy on the held-out rows beside that of always guessing the most frequent division.
     """
-    rows = run.warehouse.registry.read().withColumn("division", divisions.division())
-    for_training = F.col("division").isNotNull() & (F.col("id") % HOLD_OUT_EVERY != 0)
-    model = run.publish(run.warehouse.table("division_model"), "train", lambda: divisions.train(rows.where(for_training)))
-    counts = {
-        "held_out": F.count("division"),
+    warehouse = run.warehouse
+    rows = warehouse.registry.read().withColumn("division", divisions.division())
+    training = F.col("division").isNotNull() & (F.col("id") % HOLD_OUT_EVERY != 0)
+    model = run.publish(warehouse.table("division_model"), "train", lambda: divisions.train(rows.where(training))).rows
+    right = {
         "accuracy": F.expr("count_if(division = predicted)"),
-        "baseline_accuracy": F.count_if(F.col("division") == divisions.most_frequent(model.rows)),
+        "baseline_accuracy": F.count_if(F.col("division") == next(iter(divisions.prior_scores(model)))),
     }
-    predicted = run.save("predict", lambda: divisions.predict(rows.where(~for_training), model.rows), counts)
+    counts = {"held_out": F.count("division"), **right}
+    predicted = run.save("predict", lambda: divisions.predict(rows.where(~training), model), counts)
     held_out = predicted.counts["held_out"]
-    shares = {name: predicted.counts[name] / held_out if held_out else None for name in ("accuracy", "baseline_accuracy")}
-    return run.finish("learn divisions", predicted.rows, model.rows, held_out=held_out, **shares)
+    shares = {name: predicted.counts[name] / held_out if held_out else None for name in right}
+    return run.finish("learn divisions", predicted.rows, model, held_out=held_out, **shares)

@@ -6,7 +6,8 @@ from firmatlas.errors import InputError
 from firmatlas.operators.deliveries import newest_delivery
 from firmatlas.operators.records import MonthlyFiles
 from firmatlas.operators.upsert import as_staged, read_coordinates
-from firmatlas.plans.building import BUILT_TABLE, build_by_file
+from firmatlas.plans.address_lookups import geocode_staged
+from firmatlas.plans.building import BUILT_TABLE, build_by_file, month_of_run
 from firmatlas.plans.exporting import export_rows
 from firmatlas.plans.geocoding import geocode_rows
 from firmatlas.plans.landing import land_delivery
@@ -15,9 +16,10 @@ from firmatlas.plans.runs import Outcome, Run
 from firmatlas.settings import REGIONAL, Provider, Selection
 
 
-def _built_before(run: Run) -> DataFrame | None:
-    written = run.warehouse.table(BUILT_TABLE).find(run.label("build"))
-    return written and written.rows
+def _built_before(run: Run, month: str | None) -> DataFrame | None:
+    """The rows that an earlier attempt of the run finished building."""
+    written = month_of_run(run, month) and run.warehouse.table(BUILT_TABLE).find(run.label("build"))
+    return written.rows if written else None
 
 
 def load_delivery(
@@ -26,27 +28,24 @@ def load_delivery(
     month: str | None = None,
     selection: Selection = REGIONAL,
     keep_coordinates: bool = False,
+    geocode: bool = False,
     csv_path: str | None = None,
 ) -> Outcome:
     """Land a delivery, by default the newest, build its rows and merge them into the registry.
 
-    With ``csv_path`` the built rows are exported as well.
+    Built rows bring no coordinates unless ``geocode`` looks their addresses up in the cache first. With ``csv_path``
+    they are exported as well.
     """
-    built = _built_before(run)
+    built = _built_before(run, month)
     if built is None:
-        delivery = month or run.remember("delivery", lambda: _newest(archives))
+        delivery = month_of_run(run, month) or month or newest_delivery(archives)
+        if delivery is None:
+            raise InputError("no folder is named like a month")
         built = build_by_file(run, land_delivery(run, archives, delivery), delivery, selection).rows
-    loaded = load_rows(run, as_staged(built), keep_coordinates)
-    report = dict(loaded.report)
-    if csv_path:
-        report |= run.remember("export", lambda: export_rows(run, read_coordinates(as_staged(built)), csv_path).report)
-    return run.finish("load delivery", loaded.rows, built, **report)
-
-
-def _newest(archives: DataFrame) -> str:
-    if month := newest_delivery(archives):
-        return month
-    raise InputError("no folder is named like a month")
+    staged = geocode_staged(run, as_staged(built)).rows if geocode else read_coordinates(as_staged(built))
+    loaded = load_rows(run, staged, keep_coordinates)
+    exported = run.remember("export", lambda: export_rows(run, staged, csv_path).report) if csv_path else {}
+    return run.finish("load delivery", loaded.rows, built, **loaded.report, **exported)
 
 
 def refresh(
@@ -64,7 +63,7 @@ def refresh(
     """
     if selection.cities is None:
         raise ValueError("geocoding needs a list of cities")
-    built = _built_before(run)
+    built = _built_before(run, month)
     if built is None:
         built = build_by_file(run, files, month, selection).rows
     loaded = load_rows(run, as_staged(built))

@@ -47,7 +47,8 @@ def plan_postcode_requests(
 
     def states() -> DataFrame:
         codes = queues.unplaced_postcodes(run.warehouse.registry.read(), cities)
-        stated = requests.candidate_states(requests.postcode_candidates(codes, provider), owner, run.warehouse.cache.read())
+        candidates = requests.postcode_candidates(codes, provider)
+        stated = requests.candidate_states(candidates, owner, run.warehouse.cache.read())
         return stated.select(*owner, "pos", "cache_key", "cache_state", "to_ask")
 
     candidates = run.save("candidates", states).rows

@@ -58,13 +58,17 @@ class Run:
         """The label under which this run writes the step."""
         return f"{self.name}.{step}"
 
+    def recall(self, step: str) -> Any:
+        """What an earlier attempt remembered for the step, or None."""
+        note = self.folder / f"{step}.json"
+        return note.read_json() if note.exists() else None
+
     def remember(self, step: str, compute: Callable[[], Value]) -> Value:
         """A small JSON value, computed by the first attempt that gets this far."""
-        note = self.folder / f"{step}.json"
-        if note.exists():
-            return note.read_json()
-        value = compute()
-        note.write_json(value)
+        value = self.recall(step)
+        if value is None:
+            value = compute()
+            (self.folder / f"{step}.json").write_json(value)
         return value
 
     def save(self, step: str, build: Callable[[], DataFrame], counts: Counts | None = None) -> Written:

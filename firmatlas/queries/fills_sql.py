@@ -1,4 +1,4 @@
-"""The queries of ``fills`` in DuckDB SQL. They pair every pending row with every source, which only small tables bear."""
+"""The queries of ``fills`` in DuckDB SQL. They pair pending rows with all their sources, so they suit small tables."""
 
 from firmatlas.queries.sql_terms import (
     IN_REGION,
@@ -66,7 +66,8 @@ def after_city_centre(table: str) -> str:
 
 BACKFILLED = f"""
     SELECT * EXCLUDE (old) REPLACE (
-        if(old, 'legado', geocoding_nivel) AS geocoding_nivel, if(old, 'anterior', geocoding_origem) AS geocoding_origem,
+        if(old, 'legado', geocoding_nivel) AS geocoding_nivel,
+        if(old, 'anterior', geocoding_origem) AS geocoding_origem,
         coalesce(geocoding_atualizado_em, if(old, TIMESTAMPTZ '2026-06-15 00:00:00+00', NULL))
             AS geocoding_atualizado_em)
     FROM (SELECT *, {LOCATED} AND geocoding_nivel IS NULL AS old FROM registry)"""
@@ -166,4 +167,5 @@ COORDINATE_AUDIT = f"""
     UNION ALL SELECT id, 'outside_box' FROM registry WHERE {LOCATED} AND {SERVED} AND uf = 'PR' AND NOT {IN_REGION}
     UNION ALL SELECT id, 'far_from_centre' FROM far
     UNION ALL SELECT id, 'swapped'
-        FROM ({measured('SELECT * FROM far WHERE abs(longitude) <= 90', 'longitude, latitude')}) WHERE metres <= 50000"""
+        FROM ({measured('SELECT * FROM far WHERE abs(longitude) <= 90', 'longitude, latitude')})
+        WHERE metres <= 50000"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators import cache
 from firmatlas.operators.replies import read_replies
-from firmatlas.plans import asking, caching, geocoding, requesting
+from firmatlas.plans import address_lookups, asking, caching, geocoding, requesting
 from firmatlas.plans.runs import Outcome, Run
 from firmatlas.queries.fills import PLACED_COLUMNS
 from firmatlas.settings import ReplyForm
@@ -59,13 +59,14 @@ def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows' points after those without one have been looked up by full address."""
     staged = read_input(spark, data_dir, "staged_loads")
-    outcome = geocoding.geocode_staged(Run.trial(spark, data_dir), staged, _replies(spark, data_dir))
+    outcome = address_lookups.geocode_staged(Run.trial(spark, data_dir), staged, _replies(spark, data_dir))
     return outcome.rows.select("staged_id", *POINT_COLUMNS, "outcome")
 
 
 def geocode_pending_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry's points after its pending rows have been looked up by full address."""
-    return _points_with(geocoding.geocode_by_address(Run.trial(spark, data_dir), _replies(spark, data_dir)), "outcome")
+    outcome = address_lookups.geocode_by_address(Run.trial(spark, data_dir), _replies(spark, data_dir))
+    return _points_with(outcome, "outcome")
 
 
 def geocode_row_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +95,4 @@ def geocode_request_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_view_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display points for rows whose stored point is missing or shared with another row of their city."""
-    return geocoding.refine_view(Run.trial(spark, data_dir)).rows
+    return address_lookups.refine_view(Run.trial(spark, data_dir)).rows

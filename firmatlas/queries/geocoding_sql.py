@@ -9,7 +9,17 @@ from firmatlas.queries.fills_sql import (
 )
 from firmatlas.queries.loads_sql import PREPARE_REGISTRY_TABLE
 from firmatlas.queries.queues_sql import ADDRESS_KEY, STORED_CACHE, postcode_candidates, row_candidates
-from firmatlas.queries.sql_terms import IN_REGION, LOCATED, PLACED, WAITING, coordinate, decimal, digits, filled, measured
+from firmatlas.queries.sql_terms import (
+    IN_REGION,
+    LOCATED,
+    PLACED,
+    WAITING,
+    coordinate,
+    decimal,
+    digits,
+    filled,
+    measured,
+)
 
 _CALLS = """
     SELECT DISTINCT *, coalesce(http_status >= 400, true) AS failed, if(json_valid(body), body, NULL)::JSON AS document

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators import upsert
 from firmatlas.operators.joins import lookup
-from firmatlas.plans import exporting, loading, monthly
+from firmatlas.plans import address_lookups, exporting, loading, monthly
 from firmatlas.plans.building import read_monthly_files
 from firmatlas.plans.runs import Run
 from firmatlas.sources.inputs import read_input
@@ -46,6 +46,14 @@ def upsert_keep_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_old_ids(outcome.rows, outcome.report["last_stored_id"])
 
 
+def load_geocoded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after a load whose staged rows were first given the point of their address, if they had none."""
+    run = Run.trial(spark, data_dir)
+    staged, replies = (read_input(spark, data_dir, name) for name in ("staged_loads", "geocode_replies"))
+    outcome = loading.load_rows(run, address_lookups.geocode_staged(run, staged, replies).rows)
+    return with_old_ids(outcome.rows, outcome.report["last_stored_id"])
+
+
 def load_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the staged rows would insert, change and erase."""
     return upsert.preview_load(read_input(spark, data_dir, "registry"), read_input(spark, data_dir, "staged_loads"))

@@ -47,7 +47,8 @@ ESTABLISHMENT_HISTORY = f"""
         FROM monthly WINDOW site AS (PARTITION BY cnpj ORDER BY snapshot))
     SELECT cnpj, valid_from, max(snapshot) AS valid_to, situacao_cadastral, cnae_principal, municipio, cep,
         min(age) = 1 AS is_current
-    FROM (SELECT *, max(snapshot) FILTER (is_start) OVER (PARTITION BY cnpj ORDER BY snapshot) AS valid_from FROM starts)
+    FROM (SELECT *, max(snapshot) FILTER (is_start) OVER (PARTITION BY cnpj ORDER BY snapshot) AS valid_from
+        FROM starts)
     GROUP BY ALL"""
 
 STALE_REGISTRY_ROWS = f"""
@@ -100,7 +101,8 @@ FREQUENT_POSTCODES = f"""
 
 _RIVAL_PAIRS = """
     SELECT a.id, a.latitude, a.longitude, b.latitude AS centre_latitude, b.longitude AS centre_longitude
-    FROM rivals AS a JOIN rivals AS b USING (cnae_principal) WHERE a.id <> b.id AND abs(a.latitude - b.latitude) < 0.005"""
+    FROM rivals AS a JOIN rivals AS b USING (cnae_principal)
+    WHERE a.id <> b.id AND abs(a.latitude - b.latitude) < 0.005"""
 
 NEARBY_COMPETITORS = f"""
     WITH rivals AS (SELECT * FROM registry WHERE {PRECISE} AND {filled('cnae_principal')})

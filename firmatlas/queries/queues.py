@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.functions.numbers import block_number
-from firmatlas.operators import queues
+from firmatlas.operators import queues, requests
 from firmatlas.operators.queues import Sampling
 from firmatlas.plans import requesting
 from firmatlas.plans.geocoding import LOT_SIZE
@@ -74,3 +74,8 @@ def plan_address_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct full addresses of pending rows that the cache lacks, cut into geocoder runs."""
     planned = requesting.plan_address_requests(Run.trial(spark, data_dir)).rows
     return planned.select("cache_key", "first_id", "n_rows", "queue_pos", "run_no")
+
+
+def geocode_call_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls and hours each geocoding mode would still need for each target city."""
+    return requests.call_budgets(read_input(spark, data_dir, "registry"), read_input(spark, data_dir, "geocode_cache"))

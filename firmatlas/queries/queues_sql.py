@@ -67,7 +67,8 @@ def _candidates(owner: str, owners: str, *requests: tuple[str, str]) -> str:
 
 def row_candidates(table: str) -> str:
     """The candidate requests of the table's pending rows."""
-    tidy = f"SELECT id, {each(squeeze('#') + ' AS #', _ADDRESS[:-1])}, {digits('cep')} AS cep FROM {table} WHERE {WAITING}"
+    texts = each(squeeze("#") + " AS #", _ADDRESS[:-1])
+    tidy = f"SELECT id, {texts}, {digits('cep')} AS cep FROM {table} WHERE {WAITING}"
     parts = each("nullif(#, '')", _ADDRESS)
     return _candidates(
         "id",
@@ -100,7 +101,7 @@ ROW_REQUEST_CANDIDATES = f"""
 
 PLAN_POSTCODE_REQUESTS = f"""
     SELECT cidade, cep_norm, pos, cache_key, coalesce(known, 'absent') AS cache_state,
-        known IS NULL AND count(*) FILTER (known = 'hit') OVER (PARTITION BY cidade, cep_norm ORDER BY pos) = 0 AS to_ask
+        known IS NULL AND NOT bool_or(cache_state = 'hit') OVER (PARTITION BY cidade, cep_norm ORDER BY pos) AS to_ask
     FROM ({postcode_candidates('registry')}) LEFT JOIN ({_STATES}) USING (cache_key)"""
 
 _ADDRESS_PARTS = each(f"if({filled('#')}, {strip('#')}, NULL)", _ADDRESS)
@@ -112,3 +113,16 @@ PLAN_ADDRESS_REQUESTS = f"""
         row_number() OVER (ORDER BY min(cidade), first_id) AS queue_pos, (queue_pos + 999) // 1000 AS run_no
     FROM (SELECT *, {ADDRESS_KEY} AS cache_key FROM registry WHERE {WAITING}) ANTI JOIN geocode_cache USING (cache_key)
     GROUP BY cache_key"""
+
+GEOCODE_CALL_BUDGET = f"""
+    WITH open_requests(cidade, mode, owner, pos, cache_key) AS (
+        SELECT cidade, 'address', id::VARCHAR, 1, cache_key
+        FROM ({PLAN_ADDRESS_REQUESTS}) JOIN registry ON id = first_id
+        UNION ALL SELECT cidade, 'postcodes', cep_norm, pos, cache_key FROM ({PLAN_POSTCODE_REQUESTS}) WHERE to_ask
+        UNION ALL SELECT cidade, 'rows', id::VARCHAR, pos, cache_key
+        FROM ({ROW_REQUEST_CANDIDATES}) JOIN registry USING (id)
+        QUALIFY cache_state = 'absent' AND NOT bool_or(cache_state = 'hit') OVER (PARTITION BY id ORDER BY pos))
+    SELECT cidade, mode, count(DISTINCT cache_key) FILTER (is_first) AS fewest_calls,
+        count(DISTINCT cache_key) AS most_calls, most_calls * 1.1::DOUBLE / 3600 AS most_hours
+    FROM (SELECT *, pos = min(pos) OVER (PARTITION BY cidade, mode, owner) AS is_first FROM open_requests)
+    GROUP BY 1, 2"""

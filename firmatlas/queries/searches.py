@@ -102,4 +102,5 @@ def export_search_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_match_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activities that each typed term finds when accents and case are ignored."""
-    return catalogue.resolve_terms(read_input(spark, data_dir, "registry"), read_input(spark, data_dir, "saved_searches"))
+    registry, searches = (read_input(spark, data_dir, name) for name in ("registry", "saved_searches"))
+    return catalogue.resolve_terms(registry, searches)

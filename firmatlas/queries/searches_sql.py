@@ -42,7 +42,8 @@ RADIUS_SEARCH = f"""
     WHERE metres <= 15000 ORDER BY distancia_km, id LIMIT 1000"""
 
 CONTACT_TEXT_FILTER = f"""
-    SELECT id, {ALL_TEXTS} FROM registry WHERE {filled('email')} AND {filled('telefone')} AND {_mentions("'Comércio'")}"""
+    SELECT id, {ALL_TEXTS} FROM registry
+    WHERE {filled('email')} AND {filled('telefone')} AND {_mentions("'Comércio'")}"""
 
 _BY_RADIUS = f"""
     SELECT *, {_KILOMETRES} AS distancia_km,
@@ -58,7 +59,8 @@ RADIUS_MARKET_SIZE = f"""
     LEFT JOIN ({in_circles('registry', CODE_MATCHES)}) USING (search_id) GROUP BY search_id"""
 
 CITY_SEARCH = f"""
-    SELECT search_id, id, {ALL_TEXTS}, {PLACED} FROM registry JOIN ({_VALID}) ON cidade = typed_city AND uf = typed_state
+    SELECT search_id, id, {ALL_TEXTS}, {PLACED}
+    FROM registry JOIN ({_VALID}) ON cidade = typed_city AND uf = typed_state
     WHERE term = '' OR if(regexp_full_match(term, '[0-9]+'),
         starts_with(cnae_principal, term), descricao_cnae ILIKE '%' || {fold('term')} || '%')
     QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY id) <= limite"""
@@ -82,7 +84,8 @@ _SORTABLE = ("cnpj", *_FILTERED[:-1])
 
 _VIEWS = f"""
     SELECT *, row_number() OVER (
-        PARTITION BY search_id ORDER BY if(sort_desc, sort_key, NULL) DESC, if(sort_desc, NULL, sort_key), id) AS row_pos
+        PARTITION BY search_id
+        ORDER BY if(sort_desc, sort_key, NULL) DESC, if(sort_desc, NULL, sort_key), id) AS row_pos
     FROM (
         SELECT *, coalesce({each("if(sort_column = '#', coalesce(#, ''), NULL)", _SORTABLE)},
             printf('%012.2f', distancia_km)) AS sort_key
@@ -98,7 +101,8 @@ SEARCH_RESULT_PAGES = f"""
 
 def _top_activities(rows: str, top: int, width: int) -> str:
     return f"""
-        SELECT search_id, row_number() OVER (PARTITION BY search_id ORDER BY n_rows DESC, first_pos)::INTEGER AS rank_no,
+        SELECT search_id,
+            row_number() OVER (PARTITION BY search_id ORDER BY n_rows DESC, first_pos)::INTEGER AS rank_no,
             activity, label, if(length(label) > {width}, label[:{width}] || '...', label) AS short_label, n_rows
         FROM (
             SELECT search_id, coalesce(nullif(cnae_principal, ''), 'SEM_CNAE') AS activity, count(*) AS n_rows,
@@ -112,7 +116,8 @@ def _top_activities(rows: str, top: int, width: int) -> str:
 SEARCH_TOP_ACTIVITIES = _top_activities(_VIEWS, 10, 38)
 
 _MAPPED = f"""
-    SELECT * FROM ({_VIEWS}) WHERE {LOCATED} QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY row_pos) <= 3000"""
+    SELECT * FROM ({_VIEWS}) WHERE {LOCATED}
+    QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY row_pos) <= 3000"""
 
 SEARCH_MAP_LEGEND = _top_activities(_MAPPED, 5, 20)
 

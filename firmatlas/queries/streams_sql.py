@@ -8,7 +8,8 @@ from firmatlas.queries.sql_terms import coordinate, filled
 
 STREAM_MONTHLY_FILES = f"""
     SELECT cnpj, min(snapshot) OVER (PARTITION BY cnpj) AS first_snapshot, snapshot AS last_snapshot, {STATE}
-    FROM ({RECORDS}) QUALIFY row_number() OVER (PARTITION BY cnpj ORDER BY snapshot DESC, src_file DESC, src_line) = 1"""
+    FROM ({RECORDS})
+    QUALIFY row_number() OVER (PARTITION BY cnpj ORDER BY snapshot DESC, src_file DESC, src_line) = 1"""
 
 STREAM_APPLY_REPLIES = first_hits("id", row_candidates("registry"))
 

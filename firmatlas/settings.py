@@ -10,6 +10,9 @@ TARGET_STATE = "PR"
 # The registration status of an establishment that is in business.
 ACTIVE = "02"
 
+# The pause between calls that a free geocoding service expects.
+SECONDS_PER_CALL = 1.1
+
 
 @dataclass(frozen=True)
 class Box:

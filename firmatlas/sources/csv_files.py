@@ -69,7 +69,8 @@ def write_search_sheets(results: DataFrame, folder: Location) -> None:
         return sheet.select(["search_id"]).slice(0, 1)
 
     folder.make_folder()
-    lines = results.select("search_id", "distancia_km", "id", F.concat_ws(";", *map(_cell, SHEET_COLUMNS)).alias("line"))
+    line = F.concat_ws(";", *map(_cell, SHEET_COLUMNS))
+    lines = results.select("search_id", "distancia_km", "id", line.alias("line"))
     lines.groupBy("search_id").applyInArrow(write_sheet, "search_id bigint").write.save(format="noop", mode="append")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.addresses import REQUEST_FIELDS
-from firmatlas.settings import REGION_BOX, Box, Provider, ReplyForm
+from firmatlas.settings import REGION_BOX, SECONDS_PER_CALL, Box, Provider, ReplyForm
 from firmatlas.sources.schemas import SCHEMAS
 
 TIMEOUT_SECONDS = 30
@@ -39,7 +39,8 @@ def http_get(url: str, headers: Mapping[str, str]) -> tuple[int | None, str | No
     """The default transport. A failed call is an answer to record, not a reason to fail the task."""
     try:
         try:
-            response = urllib.request.urlopen(urllib.request.Request(url, headers=dict(headers)), timeout=TIMEOUT_SECONDS)
+            request = urllib.request.Request(url, headers=dict(headers))
+            response = urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS)
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
@@ -54,7 +55,7 @@ class Geocoder:
 
     url: str
     provider: Provider = Provider.NOMINATIM
-    pause_seconds: float = 1.1
+    pause_seconds: float = SECONDS_PER_CALL
     lanes: int = 1
     user_agent: str = "firmatlas"
     api_key: str | None = field(default=None, repr=False)
@@ -66,7 +67,7 @@ class Geocoder:
             raise ValueError("this provider needs an API key")
 
     def ask(self, requests: DataFrame) -> DataFrame:
-        """The reply to each request, under the request's ``reply_id``. Write it at once: each evaluation calls again."""
+        """The reply to each request, under the request's ``reply_id``. Every evaluation of the result calls again."""
         calls = requests.select("reply_id", "cache_key", "reply_form", self._parameters().alias("parameters"))
         lane = partial(
             _call_each,

@@ -64,7 +64,7 @@ def search_alerts(warehouse: Warehouse) -> Table:
 def alert_searches(
     warehouse: Warehouse, staged: DataFrame, searches: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Alert each saved search, once per cnpj, to staged establishments in its circle that the registry does not have."""
+    """Alert each saved search, once per cnpj, to staged establishments in its circle that the registry lacks."""
     placed = upsert.read_coordinates(staged.where(has_text("cnpj"))).where(in_box(_GLOBE))
     sightings = (
         SavedSearches(searches)

@@ -35,8 +35,9 @@ def watch_geocoder(warehouse: Warehouse, replies: DataFrame, every: str | None =
 
 
 def placements(warehouse: Warehouse) -> Table:
-    """The table that ``apply_replies`` keeps: each waiting row's best hit so far, with a null ``pos`` if it has none."""
-    return warehouse.table("placements", "id", schema="id bigint, pos int, latitude double, longitude double, reply_id bigint")
+    """The table that ``apply_replies`` keeps: each waiting row's best hit so far, or a null ``pos`` without one."""
+    schema = "id bigint, pos int, latitude double, longitude double, reply_id bigint"
+    return warehouse.table("placements", "id", schema=schema)
 
 
 def _best_hits(candidates: DataFrame, cache: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from firmatlas.plans.runs import Run
 from firmatlas.session import build_session
 from firmatlas.sources.warehouse import Warehouse
 from tests import rough_tables
-from tests.support import connect, frame, write_table
+from tests.support import connect, frame, plan_of, write_table
 
 
 def pytest_addoption(parser):
@@ -67,3 +69,17 @@ def start(spark, tmp_path):
         return Run(Warehouse(spark, tmp_path / "warehouse", tmp_path / "seed"), "first")
 
     return start_run
+
+
+@pytest.fixture
+def scalable_plans(monkeypatch):
+    """Fail if a result or a written table comes from a nested loop, a Python UDF or a window over the whole table."""
+
+    def check(rows: DataFrame) -> None:
+        plan = plan_of(rows)
+        assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+        assert not re.findall(r"windowspecdefinition\((?:specifiedwindowframe|[^,]* (?:ASC|DESC) )", plan)
+
+    write, to_arrow = DataFrame.write.fget, DataFrame.toArrow
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: check(rows) or write(rows)))
+    monkeypatch.setattr(DataFrame, "toArrow", lambda rows: check(rows) or to_arrow(rows))

@@ -21,7 +21,8 @@ _KEPT_WHOLE = {"zip_archives", "cache_files", "city_centres"}
 _REPEATS_BY = {"staged_loads": "staged_id", "geocode_replies": "reply_id"}
 
 ODD_TEXTS = [
-    "", " ", "\t", "#1", '"', '""', 'a"b', '"a', "a,b", "a;b", "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "\n", " a ",
+    "", " ", " a ", "\t", "\r", "\n", "a\nb", "a\r\nb", "a\rb",
+    "#1", '"', '""', 'a"b', '"a', "a,b", "a;b", "a\\", '\\"',
     "null", "\\N", "100%", "a_b", "a+b & (c)!~'*", "\x01\x7f", "\N{SUNFLOWER}", "e\N{COMBINING ACUTE ACCENT}",
     "\N{IDEOGRAPHIC SPACE}x\N{NO-BREAK SPACE}\N{EM SPACE}y\x85", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "[a]",
 ]
@@ -41,11 +42,12 @@ ODD_LISTS = [
     json.dumps([{**_INSIDE, "display_name": None, "address": {"lat": [1]}}]),
 ]
 ODD_STATUSES = [
-    "", "[]", "{}", "null", '{"status": "OK"} x', '{"status": OK}', '{"status": "OK", "results": [', '[{"status": "OK"}]',
+    "", "[]", "{}", "null",
+    '{"status": "OK"} x', '{"status": OK}', '{"status": "OK", "results": [', '[{"status": "OK"}]',
     *(json.dumps({"status": "OK", "results": results}) for results in (None, 5, {}, _RESULT, [None, 5, [], _RESULT])),
     *(json.dumps({"status": "OK", "results": [{"geometry": shape}, _RESULT]}) for shape in (None, 5, {"location": []})),
     json.dumps({"status": "OK", "results": [{"geometry": {"location": {"lat": "-23.4", "lng": "-51.9"}}}]}),
-    *(json.dumps({"status": status, "error_message": "", "results": [_RESULT]}) for status in ("ZERO_RESULTS", "ok", "")),
+    *(json.dumps({"status": word, "error_message": "", "results": [_RESULT]}) for word in ("ZERO_RESULTS", "ok", "")),
 ]
 _HIT = {"latitude": -23, "longitude": -51.5}
 ODD_CACHE_FILES = [
@@ -71,7 +73,8 @@ def _odd_rows(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
     searches = [
         *({**form, "cnae": term} for term in ("9999999", "a.b\\c", "(a_b\\c)%0", "%", "9_9", "o%z", " - x", "99 - ")),
         *({**form, "latitude": y, "longitude": x, "cnae": "9999999"} for y, x in ODD_POINTS[:9:2]),
-        {**form, "raio_km": 900.0, "cnae": "01", "limite": 2**31 - 1, "pagina": -1, "sort_column": "x", "sort_desc": True},
+        {**form, "raio_km": 900.0, "cnae": "01", "limite": 2**31 - 1},
+        {**form, "pagina": -1, "sort_column": "x", "sort_desc": True},
         {**form, "raio_km": 0.000001, "texto": "A;B", "contato": "EMAIL"},
         {**form, "cidade": "\N{NO-BREAK SPACE}"},
         {**form, "raio_km": -1.0},
@@ -95,7 +98,7 @@ def _odd_rows(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
         "old/2099-01/Cnaes.zip": archive("1;x\n"),
         "cnaes.zip": archive("\n\n1"),
     }
-    newest = max(tables["establishments"], key=lambda record: (record["snapshot"], record["situacao_cadastral"] == "02"))
+    newest = max(tables["establishments"], key=lambda site: (site["snapshot"], site["situacao_cadastral"] == "02"))
     odd_record = {**newest, "src_file": "Odd.zip", "n_fields": len(ESTABLISHMENT_FIELDS)}
     records = [
         {**odd_record, "cnpj_basico": base, "cnae_secundaria": others}

@@ -5,7 +5,7 @@ import math
 import zipfile
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager, redirect_stdout
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -81,8 +81,9 @@ def by_key(result, key: str, *columns: str) -> dict:
 
 
 def _sort_key(row: dict) -> tuple:
-    exact = [value.timestamp() if isinstance(value, datetime) else value for value in row.values() if type(value) is not float]
-    return repr(exact), [round(value, 6) for value in row.values() if type(value) is float]
+    values = [value.astimezone(UTC) if isinstance(value, datetime) else value for value in row.values()]
+    exact = [value for value in values if not isinstance(value, float)]
+    return repr(exact), [round(value, 6) for value in values if isinstance(value, float)]
 
 
 def _agree(name: str, one, other) -> bool:

@@ -36,7 +36,8 @@ def test_fields_equal_those_of_the_standard_csv_reader(make):
 
 def test_landing_goes_on_after_a_stop_and_takes_a_repaired_archive_later(start, make, monkeypatch):
     def delivery(*contents):
-        return make("zip_archives", *({"file_path": f"2026-01/Cnaes{n}.zip", "content": c} for n, c in enumerate(contents)))
+        files = [{"file_path": f"2026-01/Cnaes{n}.zip", "content": content} for n, content in enumerate(contents)]
+        return make("zip_archives", *files)
 
     run = start()
     first, second, third = archive("1;a\n2;b"), archive("3;c"), archive("4")

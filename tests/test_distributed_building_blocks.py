@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators import graph
 from firmatlas.operators.joins import lookup
-from firmatlas.operators.ranking import number_rows, smallest_per_group
+from firmatlas.operators.ranking import cutoff_values, first_per_group, number_rows
 from tests import brute_force
 from tests.support import AS_IF_LARGE, by_key, configured, plan_of
 
@@ -36,18 +36,21 @@ def test_rows_are_numbered_in_order_without_gaps(spark, size):
     assert [row.pos for row in sorted(numbered, key=lambda row: (-row.key, row.id))] == list(range(1, size + 1))
 
 
-@pytest.mark.parametrize("max_groups", [4, 10**9], ids=["few groups", "many groups"])
-def test_each_group_keeps_exactly_its_first_rows(spark, max_groups):
+def test_each_group_keeps_exactly_its_first_rows_with_or_without_a_cutoff(spark):
     dice = random.Random(5)
     limits = {0: 1, 1: 40, 2: 700, 3: 2**31 - 1}
     values = [0, 0, 0, -5, 17, 17, 2**62, *range(1000, 1010)]
     rows = [(n % 4, limits[n % 4], dice.choice(values), n) for n in range(4000)]
-    table = spark.createDataFrame(rows, "team int, wanted int, value bigint, id int")
-    with configured(spark, AS_IF_LARGE):
-        ranks = by_key(smallest_per_group(table, ["team"], "value", "id", "wanted", "pos", max_groups), "id", "pos")
-    assert ranks == {
+    expected = {
         row[3]: pos for team, limit in limits.items() for pos, row in enumerate(sorted(rows[team::4])[:limit], 1)
     }
+    table = spark.createDataFrame(rows, "team int, wanted int, value bigint, id int")
+    contenders = table.join(cutoff_values(table, ["team"], "value", "wanted"), "team").where("value <= cutoff")
+    assert contenders.where("team = 1").count() < 300
+    with configured(spark, AS_IF_LARGE):
+        for candidates in (table, contenders):
+            ranked = first_per_group(candidates, ["team"], ["value", "id"], "wanted", "pos")
+            assert by_key(ranked, "id", "pos") == expected
 
 
 @pytest.mark.parametrize("edges_per_chunk", [10**6, 4], ids=["merged within tasks", "by star steps alone"])

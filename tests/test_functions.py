@@ -47,9 +47,14 @@ EXAMPLES = {
     identifiers.phone_number: {("(44)", "3222-1111"): "(44) 32221111", ("", "9"): "", ("44", None): ""},
     numbers.typed_coordinate: {" -23,5\t": -23.5, "1e2": 100, "-.5": -0.5}
     | dict.fromkeys([None, "", "abc", "1,2,3", "NaN", "inf", "1e999", "1d", "0x1p3"]),
-    numbers.compact_date: {"20240229": date(2024, 2, 29)} | dict.fromkeys(["20230229", "00000101", "2024011", "0", None]),
+    numbers.compact_date: {"20240229": date(2024, 2, 29)}
+    | dict.fromkeys(["20230229", "00000101", "2024011", "0", None]),
     matching.activity_term: {"4711301 - Comércio - x": "4711301", " a-b ": "a-b", "47 - ": "47 -", None: ""},
-    display.text_hash: {"11222333000181": 1211930299, "\N{SUNFLOWER}": 0xD83C * 31 + 0xDF3B, "polygenelubricants": 2**31},
+    display.text_hash: {
+        "11222333000181": 1211930299,
+        "\N{SUNFLOWER}": 0xD83C * 31 + 0xDF3B,
+        "polygenelubricants": 2**31,
+    },
     display.url_component: {"a b+é/!~*'()%28": "a%20b%2B%C3%A9%2F!~*'()%2528"},
     json_text.array_items: {'[1, "{}", {"a": 1}]': ["1", '"{}"', '{"a":1}'], " [] ": []}
     | dict.fromkeys([None, "", "[1,]", "[NaN]", "[1] 2", "[1],[2]", "{}", "null", "['a']"]),

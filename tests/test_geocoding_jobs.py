@@ -9,7 +9,7 @@ import pytest
 
 from firmatlas.operators import queues, requests
 from firmatlas.operators.queues import Sampling
-from firmatlas.plans import asking, caching, filling, geocoding, requesting
+from firmatlas.plans import address_lookups, asking, caching, filling, geocoding, requesting
 from firmatlas.plans.runs import Run
 from firmatlas.settings import Level, Provider
 from firmatlas.sources.geocoder import Geocoder, http_get
@@ -67,7 +67,11 @@ def test_queues_take_a_limit_and_leave_out_what_was_tried(spark, make):
 def test_row_mode_with_another_provider_and_a_row_limit(start):
     run = start(
         registry=[row(n, bairro=district, cep="1") for n, district in enumerate("abc")],
-        geocode_cache=[entry(key("1", "google"), -23.2), entry(key("1", "google", "a")), entry(key("1", district="b"), -23.3)],
+        geocode_cache=[
+            entry(key("1", "google"), -23.2),
+            entry(key("1", "google", "a")),
+            entry(key("1", district="b"), -23.3),
+        ],
     )
     outcome = geocoding.geocode_rows(run, provider=Provider.GOOGLE, limit=2)
     assert by_key(outcome.rows, "id", "latitude", "geocoding_origem") == {
@@ -101,8 +105,8 @@ def test_address_lookups_stop_at_their_limit_and_request_each_address_once(start
     )
     staged = make("staged_loads", *({**row(n, bairro=district), "staged_id": n} for n, district in districts.items()))
     for outcome, column in [
-        (geocoding.geocode_by_address(run, limit=3), "id"),
-        (geocoding.geocode_staged(Run(run.warehouse), staged, limit=3), "staged_id"),
+        (address_lookups.geocode_by_address(run, limit=3), "id"),
+        (address_lookups.geocode_staged(Run(run.warehouse), staged, limit=3), "staged_id"),
     ]:
         assert by_key(outcome.rows, column, "latitude") == {0: 5.0, 1: None, 2: None, 3: None}
         assert outcome.report == {"attempts": 3, "found": 1, "unanswered_requests": 1}
@@ -120,13 +124,18 @@ def test_lots_keep_to_their_budget_and_finished_lots_survive_a_stop(start, monke
 
 def test_errors_are_final_misses_unless_they_are_retried(start, make):
     replies = make(
-        "geocode_replies", reply(1, "A", status=429), reply(2, "A", -23.2, minute=1), reply(3, "B"), reply(4, "B", status=500)
+        "geocode_replies",
+        reply(1, "A", status=429),
+        reply(2, "A", -23.2, minute=1),
+        reply(3, "B"),
+        reply(4, "B", status=500),
     )
     warehouse = start().warehouse
     for _ in range(2):
         assert by_key(caching.refresh_cache(Run(warehouse), replies), "cache_key", "reply_id") == {"A": 1, "B": 3}
     more = replies.union(make("geocode_replies", reply(5, "C", status=500)))
-    assert by_key(caching.refresh_cache(Run(warehouse), more, retry_errors=True), "cache_key", "reply_id") == {"A": 2, "B": 3}
+    retried = caching.refresh_cache(Run(warehouse), more, retry_errors=True)
+    assert by_key(retried, "cache_key", "reply_id") == {"A": 2, "B": 3}
 
 
 def test_rougher_requests_wait_for_their_turn_and_a_stop_repeats_none(start, make, monkeypatch):

@@ -24,7 +24,8 @@ def measure(spark, lines):
 def test_distances_are_right_to_a_fraction_of_a_millimetre(spark):
     dice = random.Random(3)
     lengths = [0, 0.01, 500, 15_000, NEAR_M - 1, NEAR_M + 1, 3e6, 1e7, 1.9e7, 1.99e7, 1.9969e7] * 8
-    starts = [(dice.choice([0, 90, dice.uniform(-90, 90), dice.uniform(-90, 90)]), dice.uniform(-180, 180)) for _ in lengths]
+    latitudes = [dice.choice([0, 90, dice.uniform(-90, 90), dice.uniform(-90, 90)]) for _ in lengths]
+    starts = [(latitude, dice.uniform(-180, 180)) for latitude in latitudes]
     lines = [
         (*start, *walk(*start, dice.choice([0, 90, dice.uniform(0, 360)]), length, steps=10 + int(length / 15_000)))
         for start, length in zip(starts, lengths)
@@ -41,7 +42,8 @@ def test_opposite_points_of_the_globe(spark):
 
 def rim(centre, radius_m):
     """Points a centimetre inside and a centimetre outside a circle."""
-    return [(walk(*centre, heading, radius_m + off, 200), off < 0) for heading in range(0, 360, 30) for off in (-0.01, 0.01)]
+    ways = product(range(0, 360, 30), (-0.01, 0.01))
+    return [(walk(*centre, heading, radius_m + beyond, 200), beyond < 0) for heading, beyond in ways]
 
 
 def registry_of(make, points):

@@ -32,7 +32,9 @@ def site(company, name, file="a", number=1, **fields):
 @pytest.fixture
 def month_of(make):
     return lambda *sites: MonthlyFiles(
-        make("companies", record(cnpj_basico="1", razao_social="old"), record("b", cnpj_basico=" 1", razao_social="new")),
+        make(
+            "companies", record(cnpj_basico="1", razao_social="old"), record("b", cnpj_basico=" 1", razao_social="new")
+        ),
         make("establishments", *sites),
         make("activities", record(codigo="1", descricao="x")),
         make("municipalities", record(codigo="7", nome="Sarandi"), record(number=2, codigo="8", nome="Other")),

@@ -9,6 +9,7 @@ from urllib.parse import quote
 import numpy as np
 import pytest
 
+from firmatlas.operators.records import MonthlyFiles
 from firmatlas.queries import (
     fills_sql,
     geocoding,
@@ -27,6 +28,8 @@ from firmatlas.sources.schemas import FIELDS_BY_KIND
 from tests import brute_force
 from tests.support import arrow_table, as_dicts, assert_same_rows, by_key, read_rows, replace_table, without_new_ids
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 def test_check_delivery(spark, tables):
     files = [
@@ -58,13 +61,14 @@ def _stage_built_rows(duck):
 
 
 def test_monthly_load_from_archives(spark, tables, duck):
-    deliveries = [file for file in read_rows(tables, "zip_archives") if re.fullmatch(r"\d{4}-\d\d/[^/]*", file["file_path"])]
+    files = read_rows(tables, "zip_archives")
+    deliveries = [file for file in files if re.fullmatch(r"\d{4}-\d\d/[^/]*", file["file_path"])]
     month = max(file["file_path"][:7] for file in deliveries)
     records = brute_force.landed([file for file in deliveries if file["file_path"].startswith(month)])
-    for name, (kind, fields) in zip(("companies", "establishments", "activities", "municipalities"), FIELDS_BY_KIND.items()):
+    for name, (kind, fields) in zip(MonthlyFiles._fields, FIELDS_BY_KIND.items()):
         rows = [
-            dict(zip(fields, record["fields"]), snapshot=month, src_file=record["file_path"][8:], n_fields=len(record["fields"]))
-            | {"src_line": record["src_line"]}
+            dict(zip(fields, record["fields"]), snapshot=month, n_fields=len(record["fields"]))
+            | {"src_file": record["file_path"][8:], "src_line": record["src_line"]}
             for record in records
             if record["kind"] == kind
         ]
@@ -74,6 +78,15 @@ def test_monthly_load_from_archives(spark, tables, duck):
     assert_same_rows(loaded, duck.sql(loads_sql.LOADED_ROWS))
 
 
+def test_load_geocoded_rows(spark, tables, duck):
+    duck.execute(
+        "CREATE OR REPLACE TABLE staged_loads AS "
+        "SELECT s.* REPLACE (g.latitude::VARCHAR AS latitude, g.longitude::VARCHAR AS longitude) "
+        f"FROM staged_loads AS s JOIN ({geocoding_sql.GEOCODE_STAGED_ROWS}) AS g USING (staged_id)"
+    )
+    assert_same_rows(without_new_ids(loads.load_geocoded_rows(spark, tables), duck), duck.sql(loads_sql.LOADED_ROWS))
+
+
 def _update_points(duck, points: str):
     """Set the registry's points and levels to those of a statement over it."""
     duck.execute(
@@ -119,7 +132,8 @@ def test_geocode_lots_with_propagation(spark, tables, duck):
 
 
 def test_geocode_request_rounds(spark, tables, duck):
-    keys_of_rows = duck.sql(f"SELECT list(cache_key ORDER BY pos) FROM ({queues_sql.ROW_REQUEST_CANDIDATES}) GROUP BY id")
+    candidates = queues_sql.ROW_REQUEST_CANDIDATES
+    keys_of_rows = duck.sql(f"SELECT list(cache_key ORDER BY pos) FROM ({candidates}) GROUP BY id")
     rows = [keys for (keys,) in keys_of_rows.fetchall()]
     answers = by_key(duck.sql(geocoding_sql.REFRESH_GEOCODE_CACHE), "cache_key", "is_hit")
     known = {entry["cache_key"] for entry in read_rows(tables, "geocode_cache")}
@@ -133,7 +147,8 @@ def test_geocode_request_rounds(spark, tables, duck):
         number += 1
         known |= set(asked)
         expected += [
-            {"cache_key": key, "round_no": number, "n_rows": n, "is_hit": answers.get(key, False)} for key, n in asked.items()
+            {"cache_key": key, "round_no": number, "n_rows": n, "is_hit": answers.get(key, False)}
+            for key, n in asked.items()
         ]
     assert number > 1
     assert_same_rows(geocoding.geocode_request_rounds(spark, tables), expected)
@@ -143,10 +158,12 @@ def test_import_cache_files(spark, tables):
     entries, files_with = {}, Counter()
     for file in sorted(read_rows(tables, "cache_files"), key=lambda file: (file["saved_at"], file["file_id"])):
         for key, value in brute_force.json_object(file["content"]).items():
-            is_hit = isinstance(value, dict) and all(type(value.get(name)) in (int, float) for name in ("latitude", "longitude"))
-            place = {name: value.get(name) if is_hit else None for name in ("latitude", "longitude", "display_name", "location_type")}
+            fields = ("latitude", "longitude", "display_name", "location_type")
+            is_hit = isinstance(value, dict) and all(type(value.get(name)) in (int, float) for name in fields[:2])
+            place = {name: value.get(name) if is_hit else None for name in fields}
             files_with[key] += 1
-            entries[key] = {"cache_key": key, "is_hit": is_hit, **place, "file_id": file["file_id"], "n_files": files_with[key]}
+            origin = {"file_id": file["file_id"], "n_files": files_with[key]}
+            entries[key] = {"cache_key": key, "is_hit": is_hit, **place, **origin}
     assert_same_rows(geocoding.import_cache_files(spark, tables), entries.values())
 
 
@@ -163,9 +180,11 @@ def test_company_detail_cards(spark, tables):
 
     def card(row):
         number = re.sub("[^0-9]", "", row["cnpj"]).zfill(14) if row["cnpj"] else ""
-        address = ", ".join(filter(None, (row[name] for name in ("logradouro", "numero", "bairro", "cidade", "uf", "cep"))))
+        parts = [row[name] for name in ("logradouro", "numero", "bairro", "cidade", "uf", "cep")]
+        address = ", ".join(filter(None, parts))
         point = row["latitude"], row["longitude"]
-        target = f"search/{quote(address, safe='!*()' + chr(39))}" if None in point else "?q=" + ",".join(map(brute_force.plain, point))
+        by_address = "search/" + quote(address, safe="!*'()")
+        target = by_address if None in point else "?q=" + ",".join(map(brute_force.plain, point))
         return {
             "id": row["id"],
             "title": row["nome_fantasia"] or row["razao_social"] or "Empresa sem nome",
@@ -204,7 +223,8 @@ def test_business_clusters(spark, tables, duck):
     for row_id, latitude, longitude in _precise_points(duck):
         cells[math.floor(latitude * 200), math.floor(longitude * 200)].append(row_id)
     dense = {cell for cell, ids in cells.items() if len(ids) >= 3}
-    touching = [((y, x), other) for y, x in dense for other in product(range(y - 1, y + 2), range(x - 1, x + 2)) if other in dense]
+    steps = list(product((-1, 0, 1), repeat=2))
+    touching = [((y, x), other) for y, x in dense for dy, dx in steps if (other := (y + dy, x + dx)) in dense]
     patches = brute_force.components(dense, touching)
     expected = []
     for cell, ids in cells.items():
@@ -236,7 +256,8 @@ def test_radius_estimates_are_within_half_a_percent_of_rank(spark, tables, duck)
 
 
 def test_territories_are_compact_and_every_row_has_the_nearest_centre(spark, tables, duck):
-    assigned = by_key(markets.sales_territories(spark, tables), "id", "territory", "centre_latitude", "centre_longitude")
+    result = markets.sales_territories(spark, tables)
+    assigned = by_key(result, "id", "territory", "centre_latitude", "centre_longitude")
     rows = _precise_points(duck, sql_terms.IN_REGION)
     assert assigned.keys() == {row[0] for row in rows}
     named = sorted(set(assigned.values()))

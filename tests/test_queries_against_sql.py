@@ -7,6 +7,8 @@ import pytest
 from firmatlas.queries import loads, loads_sql, markets, markets_sql, streams
 from tests.support import as_dicts, assert_same_rows, without_new_ids
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 MODULES = ("monthly_files", "loads", "fills", "queues", "geocoding", "searches", "reports", "markets", "streams")
 
 
@@ -17,7 +19,8 @@ def _queries_with_sql():
             query = getattr(queries, constant.lower(), None)
             if constant.isupper() and constant[0] != "_" and getattr(query, "__module__", None) == queries.__name__:
                 yield pytest.param(query, sql, id=query.__name__)
-    yield pytest.param(markets.approx_frequent_postcodes, markets_sql.FREQUENT_POSTCODES, id="approx_frequent_postcodes")
+    frequent = markets.approx_frequent_postcodes
+    yield pytest.param(frequent, markets_sql.FREQUENT_POSTCODES, id=frequent.__name__)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))

@@ -39,7 +39,8 @@ def test_radius_search_by_activity(make, activity, match, found):
 
 def test_contact_modes(make):
     registry = make("registry", *({"id": n, "email": " " * (n % 2), "telefone": "1" * (n // 2)} for n in range(4)))
-    assert [ids(search.filter_contacts(registry, contact=mode)) for mode in Contact] == [[0, 1, 2, 3], [1, 3], [2, 3], [3]]
+    found = [ids(search.filter_contacts(registry, contact=mode)) for mode in Contact]
+    assert found == [[0, 1, 2, 3], [1, 3], [2, 3], [3]]
 
 
 def test_a_directory_sorts_by_any_column_in_either_direction_and_by_language(make):
@@ -73,7 +74,8 @@ def test_invalid_searches_are_set_aside_with_a_reason(start, make):
     faults = [{"cidade": "\t"}, {"raio_km": None}, {"limite": 0}]
     searches = make("saved_searches", *({**FORM, "search_id": n, **fault} for n, fault in enumerate(faults)))
     outcome = exporting.answer_searches(start(registry=[{**HERE, "id": 1}]), searches)
-    assert by_key(outcome.details, "search_id", "reason") == {0: "no city", 1: "no positive radius", 2: "no positive limit"}
+    reasons = by_key(outcome.details, "search_id", "reason")
+    assert reasons == {0: "no city", 1: "no positive radius", 2: "no positive limit"}
     assert outcome.report == {"result_rows": 0, "invalid_searches": 3}
 
 
@@ -90,9 +92,11 @@ def test_similar_streets_differ_by_exactly_one_edit(make):
 @pytest.mark.parametrize(("distinct", "expected"), [(0, 0), (5, 5), (14, 12)])
 def test_territories_when_most_rows_share_one_point(spark, make, distinct, expected):
     points = [(-23.4 + 0.0013 * n * n, -52 + 0.01 * (n % 3)) for n in range(distinct)]
-    rows = make("registry", *({"id": n, "latitude": y, "longitude": x} for n, (y, x) in enumerate(points + points[:1] * 60)))
+    crowded = points + points[:1] * 60
+    rows = make("registry", *({"id": n, "latitude": y, "longitude": x} for n, (y, x) in enumerate(crowded)))
     centres = territories.learn_centres(rows)
-    assert len(set(centres)) == territories.nearest_centres(rows, centres).select("territory").distinct().count() == expected
+    occupied = territories.nearest_centres(rows, centres).select("territory").distinct()
+    assert len(set(centres)) == occupied.count() == expected
     if distinct < 12:
         assert set(centres) == set(points)
     else:
@@ -103,7 +107,8 @@ def test_territories_when_most_rows_share_one_point(spark, make, distinct, expec
 def test_the_division_model_is_saved_and_measured(start):
     trades = {"Padaria": "1000000", "PADARIA ": "1000000", "Oficína": "4500000"}
     named = [(name, code) for name, code in trades.items() for _ in range(20)] + [("oficina", None), (None, "45")]
-    run = start(registry=[{"id": n, "razao_social": name, "cnae_principal": code} for n, (name, code) in enumerate(named)])
+    rows = [{"id": n, "razao_social": name, "cnae_principal": code} for n, (name, code) in enumerate(named)]
+    run = start(registry=rows)
     outcome = learning.learn_divisions(run)
     assert outcome.report == {"held_out": 12, "accuracy": 1, "baseline_accuracy": 2 / 3}
     assert by_key(outcome.rows.where("division IS NULL"), "id", "predicted") == {60: "45", 61: "10"}

@@ -46,7 +46,8 @@ def test_small_changes_are_written_alone_until_a_rewrite_is_due(start, names, mo
     monkeypatch.setattr(tables, "MAX_CHANGES", 3)
     table = start(registry=[{"id": 1, "razao_social": "seed"}]).warehouse.registry
     expected, written = {1: "seed"}, []
-    steps = [(table.append, 2), (table.amend, 1), (table.append, 3), (table.amend, 1), (table.amend, 3), (table.amend, 4)]
+    append, amend = table.append, table.amend
+    steps = [(append, 2), (amend, 1), (append, 3), (amend, 1), (amend, 3), (amend, 4)]
     for number, (change, key) in enumerate(steps):
         expected[key] = f"step {number}"
         written.append(change(names({key: expected[key]}), "change").counts["rows"])

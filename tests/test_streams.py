@@ -86,5 +86,7 @@ def test_late_replies_improve_and_take_back_points(spark, start, tmp_path):
     first = [reply(n, key(str(n)), -23.2) for n in (1, 2, 3)]
     assert points_after(0, *first) == {1: (-23.2, "exato"), 2: (-23.2, "exato"), 3: (-23.3, "exato")}
     more_exact, earlier_miss = reply(4, key("1", district="a"), -23.4, minute=9), reply(5, key("2"), minute=-9)
-    assert points_after(1, more_exact, earlier_miss, first[0]) == {1: (-23.4, "exato"), 2: (None, None), 3: (-23.3, "exato")}
-    assert by_key(replies.placements(warehouse).read(), "id", "pos", "reply_id") == {1: (1, 4), 2: (None, None), 3: (2, None)}
+    later = points_after(1, more_exact, earlier_miss, first[0])
+    assert later == {1: (-23.4, "exato"), 2: (None, None), 3: (-23.3, "exato")}
+    hits = by_key(replies.placements(warehouse).read(), "id", "pos", "reply_id")
+    assert hits == {1: (1, 4), 2: (None, None), 3: (2, None)}
