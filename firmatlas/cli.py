@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas import queries
 from firmatlas.errors import FirmatlasError
+from firmatlas.functions.matching import ActivityMatch
 from firmatlas.operators.queues import Sampling
+from firmatlas.operators.records import MonthlyFiles
+from firmatlas.operators.search import DEFAULT_LIMIT, radius_search
 from firmatlas.plans import (
     address_lookups,
     asking,
@@ -28,7 +31,16 @@ from firmatlas.plans import (
 )
 from firmatlas.plans.runs import Outcome, Run, log
 from firmatlas.session import build_session
-from firmatlas.settings import ACTIVE, SECONDS_PER_CALL, TARGET_CITIES, TARGET_STATE, Level, Provider, Selection
+from firmatlas.settings import (
+    ACTIVE,
+    REGION_CENTRE,
+    SECONDS_PER_CALL,
+    TARGET_CITIES,
+    TARGET_STATE,
+    Level,
+    Provider,
+    Selection,
+)
 from firmatlas.sources.archives import read_archive_files
 from firmatlas.sources.geocoder import Geocoder
 from firmatlas.sources.inputs import input_location, read_input, stream_input
@@ -59,6 +71,11 @@ _OPTIONS = {
     "--url": {"required": True, "help": f"the service's search address; a key is read from ${API_KEY_VARIABLE}"},
     "--pause": {"default": SECONDS_PER_CALL, "type": float, "help": "seconds between calls"},
     "--retry": {"action": "store_true", "help": "ask again for what only ever failed"},
+    "--centre": {"default": REGION_CENTRE, "nargs": 2, "type": float, "metavar": ("LATITUDE", "LONGITUDE")},
+    "--km": {"required": True, "type": float, "help": "the radius"},
+    "--activity": {"help": "the start of an activity code, or words of its description"},
+    "--match": {"default": ActivityMatch.ANY, "type": ActivityMatch, "choices": list(ActivityMatch)},
+    "--nearest": {"default": DEFAULT_LIMIT, "type": int, "help": "how many rows to keep"},
     "--every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
 }
 
@@ -190,6 +207,15 @@ class Jobs:
         """Answer all saved searches into the table search_results."""
         return exporting.answer_searches(self.run, self._input("saved_searches"))
 
+    @job("--centre", "--km", "--activity", "--match", "--nearest", "--csv")
+    def nearby(self) -> Outcome | None:
+        """Show the stored establishments nearest to a point, or export them."""
+        args, registry = self.args, self.warehouse.registry.read()
+        found = radius_search(registry, *args.centre, args.km, args.nearest, args.activity, args.match)
+        if args.csv:
+            return exporting.export_rows(self.run, found, args.csv, compress=False)
+        return found.show(args.nearest, truncate=40)
+
     @job("--csv", "--plain")
     def export(self) -> Outcome:
         """Export the registry as CSV sorted by cnpj."""
@@ -228,7 +254,7 @@ class Jobs:
     def _input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.args.input, name)
 
-    def _files(self) -> building.MonthlyFiles:
+    def _files(self) -> MonthlyFiles:
         return building.read_monthly_files(self.spark, self.args.input)
 
     def _selection(self) -> Selection:

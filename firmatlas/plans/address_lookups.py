@@ -36,10 +36,10 @@ def _counts() -> Counts:
     return {"attempts": F.expr("count_if(outcome != 'given')"), "found": F.expr("count_if(outcome = 'found')")}
 
 
-def _request_the_rest(run: Run, looked_up: Written) -> dict[str, int]:
+def _request_the_rest(run: Run, job: str, looked_up: Written) -> dict[str, int]:
     """Publish the requests for the addresses that went unanswered, and return the lookup's report."""
     unanswered = looked_up.rows.where("outcome = 'unanswered'")
-    asked = publish_requests(run, lambda: unanswered.withColumn("cache_key", address_key()))
+    asked = publish_requests(run, job, lambda: unanswered.withColumn("cache_key", address_key()))
     counts = looked_up.counts
     return {"attempts": counts["attempts"], "found": counts["found"], "unanswered_requests": asked.counts["rows"]}
 
@@ -55,7 +55,7 @@ def geocode_staged(run: Run, staged: DataFrame, replies: DataFrame | None = None
         return given.withColumn("outcome", F.lit("given")).unionByName(looked_up)
 
     written = run.publish(run.warehouse.table("geocoded_rows"), "geocode-staged", geocoded, _counts())
-    return run.finish("geocode staged rows", written.rows, **_request_the_rest(run, written))
+    return run.finish("geocode staged rows", written.rows, **_request_the_rest(run, "geocode-staged", written))
 
 
 def geocode_by_address(
@@ -65,7 +65,7 @@ def geocode_by_address(
     cache = refresh_cache(run, replies)
     work = Worklist(run, "by-address", upsert.drop_repeated_cnpj(run.registry_before("by-address")), cities)
     step = work.advance("lookup", lambda rows: _look_up_first(rows, cache, ["cidade", "id"], limit), **_counts())
-    report = _request_the_rest(run, step)
+    report = _request_the_rest(run, work.job, step)
     return run.finish("geocode by address", work.publish(mark_legacy=False), step.rows, **report)
 
 
@@ -79,7 +79,7 @@ def refine_view(run: Run) -> Outcome:
         return rows.selectExpr(*shown, "IF(cache_state = 'absent', cache_key, NULL) AS cache_key")
 
     step = run.save("refined", refined, {"refined": F.count_if("refined")})
-    asked = publish_requests(run, lambda: step.rows.where("cache_key IS NOT NULL"))
+    asked = publish_requests(run, "refine", lambda: step.rows.where("cache_key IS NOT NULL"))
     return run.finish(
         "refine view", step.rows.select(shown), refined=step.counts["refined"], unanswered_requests=asked.counts["rows"]
     )

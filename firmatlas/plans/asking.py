@@ -102,7 +102,7 @@ def ask_in_rounds(
     answers = no_rows(warehouse.spark, f"{SCHEMAS['geocode_cache']}, round_no int, n_rows bigint, is_hit boolean")
     keys_asked = []
     for number in range(1, requests.MAX_CANDIDATES + 1):
-        asked = publish_keys(run, partial(_next_questions, candidates, answers), f"requests-{number}")
+        asked = publish_keys(run, f"ask-{number}", partial(_next_questions, candidates, answers))
         if not asked.counts["rows"]:
             break
         new = run.save(f"answers-{number}", partial(_answers, asked.rows, answer, number)).rows

@@ -4,9 +4,9 @@ None of them waits for the network. They use the cache and the replies recorded
 are still unanswered; ``asking`` sends those, and the next run picks up the answers.
 """
 
+import math
 from collections.abc import Collection, Sequence
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from firmatlas.plans.requesting import publish_requests
 from firmatlas.plans.runs import Outcome, Run
 from firmatlas.plans.worklist import Worklist
 from firmatlas.settings import TARGET_CITIES, Level, Origin, Provider
+from firmatlas.sources.tables import Written
 
 # A budgeted run tries this many rows, in at most this many lots of this size.
 ROW_BUDGET, MAX_LOTS, LOT_SIZE = 500, 10, 100
@@ -43,6 +44,13 @@ def _try_rows(
     return fills.place(answered, Level.EXACT, provider, run.time)
 
 
+def _request_the_rest(work: Worklist, tried: DataFrame, provider: Provider) -> Written:
+    """Publish the tried rows' uncached requests that are more exact than their hit, or all if they have none."""
+    return publish_requests(
+        work.run, work.job, lambda: requests.row_candidates(tried, provider).where(requests.is_worth_asking())
+    )
+
+
 def geocode_rows(
     run: Run,
     replies: DataFrame | None = None,
@@ -68,7 +76,7 @@ def geocode_rows(
 
     step = work.advance(Level.EXACT, try_rows, processed=F.count("attempts"), attempts=F.sum("attempts"))
     tried = step.rows.where("attempts IS NOT NULL")
-    asked = publish_requests(run, lambda: requests.row_candidates(tried, provider).where(requests.is_worth_asking()))
+    asked = _request_the_rest(work, tried, provider)
     if centres is not None:
         work.fill_centres(centres)
     return run.finish(
@@ -104,7 +112,7 @@ def geocode_postcodes(
 
     codes = run.save("postcodes", answered_codes, {"resolved": F.count("point")})
     asked = publish_requests(
-        run, lambda: requests.postcode_candidates(codes.rows, provider).where(requests.is_worth_asking())
+        run, work.job, lambda: requests.postcode_candidates(codes.rows, provider).where(requests.is_worth_asking())
     )
 
     def spread(pending: DataFrame) -> DataFrame:
@@ -137,29 +145,32 @@ def geocode_lots(
     """Spend a budget of rows in lots. After each lot its points ``spread`` by postal code and district.
 
     Spreading takes whole areas off the queue, so the next lot is spent elsewhere. Keys that the cache lacks count as
-    misses. The details are the rows that were pending, with the ``tried_lot`` that tried them.
+    misses and are requested at the end. The details are the rows that were tried, with their ``tried_lot``.
     """
     cache = run.warehouse.cache.read()
     work = Worklist(run, "lots", run.registry_before("lots"), cities)
-    work.pending = work.pending.withColumn("tried_lot", F.lit(None).cast("int"))
+    work.add_column("trial", "struct<lot: int, attempts: int, cached: int>")
     run_fills(work, FIRST_FILLS, None)
-    work.condense_sources()
+    means = (Level.POSTCODE, Level.DISTRICT) if spread else ()
+    if means:
+        work.condense_sources()
 
     def try_lot(pending: DataFrame, number: int, size: int) -> DataFrame:
-        chosen = queues.choose_rows(pending.where("tried_lot IS NULL"), sampling, cities, size)
+        chosen = queues.choose_rows(pending.where("trial IS NULL"), sampling, cities, size)
+        trial = F.expr(f"nvl2(attempts, struct({number} AS lot, attempts, cached), trial)")
         tried = _try_rows(run, pending, chosen, cache, provider, few=True)
-        return tried.withColumn("tried_lot", F.expr(f"nvl2(attempts, {number}, tried_lot)")).select(pending.columns)
+        return tried.withColumn("trial", trial).select(pending.columns)
 
-    lots, budget = [], row_limit or float("inf")
-    for number in range(1, max_lots + 1) if max_lots else count(1):
-        if not (size := min(lot_size, budget)):
-            break
-        in_lot = F.count_if(F.col("tried_lot") == number)
-        counts = work.advance(Level.EXACT, partial(try_lot, number=number, size=size), tried=in_lot).counts
+    lots, budget = [], row_limit or math.inf
+    while budget and len(lots) < (max_lots or math.inf):
+        number = len(lots) + 1
+        lot = partial(try_lot, number=number, size=min(lot_size, budget))
+        counts = work.advance(Level.EXACT, lot, tried=F.count_if(F.col("trial.lot") == number)).counts
         if not counts["tried"]:
             break
         budget -= counts["tried"]
-        means = (Level.POSTCODE, Level.DISTRICT) if spread else ()
-        spread_rows = sum(work.fill(level) for level in means)
-        lots.append({"tried": counts["tried"], "hits": counts["placed"], "spread": spread_rows})
-    return run.finish("geocode in lots", work.publish(), work.worked(), lots=lots)
+        lots.append({"tried": counts["tried"], "hits": counts["placed"], "spread": sum(map(work.fill, means))})
+
+    tried = work.worked().where("trial IS NOT NULL").select("*", "trial.*").withColumnRenamed("lot", "tried_lot")
+    asked = _request_the_rest(work, tried, provider)
+    return run.finish("geocode in lots", work.publish(), tried, lots=lots, unanswered_requests=asked.counts["rows"])

@@ -14,14 +14,14 @@ from firmatlas.sources.tables import Written
 REQUEST_TABLE = "geocode_requests"
 
 
-def publish_requests(run: Run, unanswered: Callable[[], DataFrame]) -> Written:
+def publish_requests(run: Run, job: str, unanswered: Callable[[], DataFrame]) -> Written:
     """Publish the distinct keys of the ``unanswered`` rows."""
-    return publish_keys(run, lambda: unanswered().select("cache_key").distinct())
+    return publish_keys(run, job, lambda: unanswered().select("cache_key").distinct())
 
 
-def publish_keys(run: Run, keys: Callable[[], DataFrame], step: str = "requests") -> Written:
+def publish_keys(run: Run, job: str, keys: Callable[[], DataFrame]) -> Written:
     """Publish rows that have one ``cache_key`` each, with whatever other columns they have."""
-    return run.publish(run.warehouse.table(REQUEST_TABLE), step, lambda: requests.with_requests(keys()))
+    return run.publish(run.warehouse.table(REQUEST_TABLE), f"{job}-requests", lambda: requests.with_requests(keys()))
 
 
 def plan_row_requests(
@@ -34,8 +34,8 @@ def plan_row_requests(
         listed = candidates.select("id", "pos", request_text("request").alias("address_text"), "cache_key")
         return requests.consult_cache(listed, run.warehouse.cache.read()).select(*listed.columns, "cache_state")
 
-    candidates = run.save("candidates", states).rows
-    asked = publish_requests(run, lambda: candidates.where("cache_state = 'absent'"))
+    candidates = run.save("row-candidates", states).rows
+    asked = publish_requests(run, "row", lambda: candidates.where("cache_state = 'absent'"))
     return run.finish("plan row requests", candidates, asked.rows, requests=asked.counts["rows"])
 
 
@@ -51,19 +51,19 @@ def plan_postcode_requests(
         stated = requests.candidate_states(candidates, owner, run.warehouse.cache.read())
         return stated.select(*owner, "pos", "cache_key", "cache_state", "to_ask")
 
-    candidates = run.save("candidates", states).rows
-    asked = publish_requests(run, lambda: candidates.where("to_ask"))
+    candidates = run.save("postcode-candidates", states).rows
+    asked = publish_requests(run, "postcode", lambda: candidates.where("to_ask"))
     return run.finish("plan postal code requests", candidates, asked.rows, requests=asked.counts["rows"])
 
 
 def plan_address_requests(run: Run, cities: Sequence[str] = TARGET_CITIES) -> Outcome:
     """Request the pending rows' full addresses that the cache lacks, with their place in the queue and their run."""
-    warehouse = run.warehouse
-    asked = publish_keys(run, lambda: requests.address_queue(warehouse.registry.read(), warehouse.cache.read(), cities))
+    registry, cache = run.warehouse.registry, run.warehouse.cache
+    asked = publish_keys(run, "address", lambda: requests.address_queue(registry.read(), cache.read(), cities))
     return run.finish("plan address requests", asked.rows, requests=asked.counts["rows"])
 
 
 def plan_retries(run: Run, replies: DataFrame) -> Outcome:
     """Request again what only ever failed."""
-    asked = publish_keys(run, lambda: failed_requests(replies, run.warehouse.cache.read()))
+    asked = publish_keys(run, "retry", lambda: failed_requests(replies, run.warehouse.cache.read()))
     return run.finish("plan retries", asked.rows, requests=asked.counts["rows"])

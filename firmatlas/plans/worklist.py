@@ -37,6 +37,10 @@ class Worklist:
         self._steps: list[Written] = []
         self.pending = registry.where(served & is_pending())
 
+    def add_column(self, name: str, data_type: str) -> None:
+        """Give the pending rows an empty column for the job's own notes. It does not go into the registry."""
+        self.pending = self.pending.withColumn(name, F.lit(None).cast(data_type))
+
     def advance(self, step: str, work: Callable[[DataFrame], DataFrame], **counts: Column) -> Written:
         """Save what ``work`` makes of the pending rows. It returns every one of them, and may add columns."""
         counts["placed"] = F.count_if(is_located())

@@ -21,14 +21,17 @@ def start_stream(
 
     With ``every``, such as '5 minutes', the stream keeps running; without, it ends when the present input is used up.
     """
+    checkpoint = warehouse.folder / "streams" / name
 
     def handle(batch: DataFrame, number: int) -> None:
+        # Numbers start anew with a new checkpoint, so the checkpoint's id is part of the label.
+        stream_id = (checkpoint / "metadata").read_json()["id"]
         # A batch of a stateful stream has to be computed once and in full, whatever is done with it afterwards.
-        apply(pin(batch, warehouse.spark), f"{name}.batch-{number}")
+        apply(pin(batch, warehouse.spark), f"{name}.{stream_id}.batch-{number}")
 
     writer = changes.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=(warehouse.folder / "streams" / name).path)
+    return writer.start(checkpointLocation=checkpoint.path)
 
 
 def amend_once(table: Table, label: str, changes: Callable[[], DataFrame]) -> None:

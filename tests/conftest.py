@@ -1,5 +1,6 @@
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,10 @@ from tests import rough_tables
 from tests.support import connect, frame, plan_of, write_table
 
 
+def pytest_configure(config):
+    config.addinivalue_line("markers", "query(function): the ready-made query whose result the test examines")
+
+
 def pytest_addoption(parser):
     parser.addoption("--tables", help="compare the queries on this folder of tables instead of the roughened sample")
 
@@ -71,15 +76,25 @@ def start(spark, tmp_path):
     return start_run
 
 
-@pytest.fixture
-def scalable_plans(monkeypatch):
-    """Fail if a result or a written table comes from a nested loop, a Python UDF or a window over the whole table."""
+def _scalable(rows: DataFrame) -> DataFrame:
+    """Fail if the rows come from a nested loop, a Python UDF or a window over the whole table."""
+    plan = plan_of(rows)
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+    assert not re.findall(r"windowspecdefinition\((?:specifiedwindowframe|[^,]* (?:ASC|DESC) )", plan)
+    return rows
 
-    def check(rows: DataFrame) -> None:
-        plan = plan_of(rows)
-        assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
-        assert not re.findall(r"windowspecdefinition\((?:specifiedwindowframe|[^,]* (?:ASC|DESC) )", plan)
 
-    write, to_arrow = DataFrame.write.fget, DataFrame.toArrow
-    monkeypatch.setattr(DataFrame, "write", property(lambda rows: check(rows) or write(rows)))
-    monkeypatch.setattr(DataFrame, "toArrow", lambda rows: check(rows) or to_arrow(rows))
+@pytest.fixture(scope="session")
+def query_results(request, spark, tables):
+    """Run the queries of all selected tests side by side, checking the plan of everything that they write or return."""
+    wanted = [mark.args[0] for item in request.session.items for mark in item.iter_markers("query")]
+    write = DataFrame.write.fget
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrame, "write", property(lambda rows: write(_scalable(rows))))
+        return {query: pool.submit(lambda run=query: _scalable(run(spark, tables)).toArrow()) for query in wanted}
+
+
+@pytest.fixture
+def result(request, query_results) -> list[dict]:
+    """The rows of the query that the test is marked with."""
+    return query_results[request.node.get_closest_marker("query").args[0]].result().to_pylist()

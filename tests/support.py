@@ -4,7 +4,7 @@ import io
 import math
 import zipfile
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -168,6 +168,9 @@ def stopped_at(monkeypatch, label: str, skip: int = 0):
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after an action, the plan that ran."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def examines(query):
+    """Mark a test as being about this ready-made query; its ``result`` fixture then holds the query's rows."""
+    return pytest.mark.query.with_args(query)

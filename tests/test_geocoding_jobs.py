@@ -119,7 +119,8 @@ def test_lots_keep_to_their_budget_and_finished_lots_survive_a_stop(start, monke
         geocoding.geocode_lots(run, row_limit=3, lot_size=2)
     outcome = geocoding.geocode_lots(Run(run.warehouse, run.name), row_limit=3, lot_size=2)
     assert outcome.report["lots"] == [{"tried": 2, "hits": 1, "spread": 0}, {"tried": 1, "hits": 1, "spread": 3}]
-    assert by_key(outcome.details.dropna(subset="tried_lot"), "id", "tried_lot") == {0: 1, 5: 1, 1: 2}
+    assert by_key(outcome.details, "id", "tried_lot") == {0: 1, 5: 1, 1: 2}
+    assert key("2") in open_keys(run)
 
 
 def test_errors_are_final_misses_unless_they_are_retried(start, make):
@@ -146,7 +147,7 @@ def test_rougher_requests_wait_for_their_turn_and_a_stop_repeats_none(start, mak
         asked.append({request.cache_key for request in request_table.collect()})
         return make("geocode_replies", reply(1, key("1", district="a"), -23.2))
 
-    with stopped_at(monkeypatch, "requests-2"):
+    with stopped_at(monkeypatch, "ask-2"):
         asking.ask_in_rounds(run, answer)
     outcome = asking.ask_in_rounds(Run(run.warehouse, run.name), answer)
     assert [len(keys) for keys in asked] == outcome.report["keys_asked"] == [2, 1]

@@ -128,7 +128,7 @@ def test_a_stopped_delivery_is_finished_without_its_archives(spark, start, make,
 
 def test_a_stopped_refresh_goes_on_after_its_last_phase(start, make, month_of, monkeypatch):
     run, centres = start(), make("city_centres", {"cidade": "SARANDI", "latitude": -23.0, "longitude": -51.0})
-    with stopped_at(monkeypatch, "first.requests"):
+    with stopped_at(monkeypatch, "row-mode-requests"):
         monthly.refresh(run, month_of(site("1", "x")), centres)
     loaded = by_key(run.warehouse.registry.read(), "id", "latitude")
     assert list(loaded.values()) == [None]

@@ -26,12 +26,20 @@ from firmatlas.queries import (
 )
 from firmatlas.sources.schemas import FIELDS_BY_KIND
 from tests import brute_force
-from tests.support import arrow_table, as_dicts, assert_same_rows, by_key, read_rows, replace_table, without_new_ids
-
-pytestmark = pytest.mark.usefixtures("scalable_plans")
+from tests.support import (
+    arrow_table,
+    as_dicts,
+    assert_same_rows,
+    by_key,
+    examines,
+    read_rows,
+    replace_table,
+    without_new_ids,
+)
 
 
-def test_check_delivery(spark, tables):
+@examines(monthly_files.check_delivery)
+def test_check_delivery(result, tables):
     files = [
         {
             "file_path": file["file_path"],
@@ -46,11 +54,12 @@ def test_check_delivery(spark, tables):
     for file in files:
         file["is_latest"] = file["folder"] == latest
         file["missing_kinds"] = ",".join(kind for kind in brute_force.KINDS if (file["folder"], kind) not in present)
-    assert_same_rows(monthly_files.check_delivery(spark, tables), files)
+    assert_same_rows(result, files)
 
 
-def test_land_archives(spark, tables):
-    assert_same_rows(monthly_files.land_archives(spark, tables), brute_force.landed(read_rows(tables, "zip_archives")))
+@examines(monthly_files.land_archives)
+def test_land_archives(result, tables):
+    assert_same_rows(result, brute_force.landed(read_rows(tables, "zip_archives")))
 
 
 def _stage_built_rows(duck):
@@ -60,7 +69,8 @@ def _stage_built_rows(duck):
     )
 
 
-def test_monthly_load_from_archives(spark, tables, duck):
+@examines(loads.monthly_load_from_archives)
+def test_monthly_load_from_archives(result, tables, duck):
     files = read_rows(tables, "zip_archives")
     deliveries = [file for file in files if re.fullmatch(r"\d{4}-\d\d/[^/]*", file["file_path"])]
     month = max(file["file_path"][:7] for file in deliveries)
@@ -74,17 +84,18 @@ def test_monthly_load_from_archives(spark, tables, duck):
         ]
         replace_table(duck, name, arrow_table(name, rows))
     _stage_built_rows(duck)
-    loaded = without_new_ids(loads.monthly_load_from_archives(spark, tables), duck)
+    loaded = without_new_ids(result, duck)
     assert_same_rows(loaded, duck.sql(loads_sql.LOADED_ROWS))
 
 
-def test_load_geocoded_rows(spark, tables, duck):
+@examines(loads.load_geocoded_rows)
+def test_load_geocoded_rows(result, duck):
     duck.execute(
         "CREATE OR REPLACE TABLE staged_loads AS "
         "SELECT s.* REPLACE (g.latitude::VARCHAR AS latitude, g.longitude::VARCHAR AS longitude) "
         f"FROM staged_loads AS s JOIN ({geocoding_sql.GEOCODE_STAGED_ROWS}) AS g USING (staged_id)"
     )
-    assert_same_rows(without_new_ids(loads.load_geocoded_rows(spark, tables), duck), duck.sql(loads_sql.LOADED_ROWS))
+    assert_same_rows(without_new_ids(result, duck), duck.sql(loads_sql.LOADED_ROWS))
 
 
 def _update_points(duck, points: str):
@@ -95,7 +106,8 @@ def _update_points(duck, points: str):
     )
 
 
-def test_monthly_refresh(spark, tables, duck):
+@examines(loads.monthly_refresh)
+def test_monthly_refresh(result, duck):
     _stage_built_rows(duck)
     duck.execute(
         "CREATE OR REPLACE TABLE registry AS SELECT *, row_number() OVER () AS id, "
@@ -107,10 +119,11 @@ def test_monthly_refresh(spark, tables, duck):
         f"SELECT old_id, cnpj, razao_social, cidade, uf, {sql_terms.PLACED}, "
         "coalesce(cnpj IN (SELECT cnpj FROM staged_loads), false) AS loaded FROM registry"
     )
-    assert_same_rows(loads.monthly_refresh(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_geocode_lots_with_propagation(spark, tables, duck):
+@examines(geocoding.geocode_lots_with_propagation)
+def test_geocode_lots_with_propagation(result, duck):
     _update_points(duck, fills_sql.LEGACY_BACKFILL)
     _update_points(duck, fills_sql.FILL_SAME_ADDRESS)
     duck.execute("CREATE TABLE tried (id BIGINT, tried_lot INTEGER)")
@@ -128,10 +141,11 @@ def test_geocode_lots_with_propagation(spark, tables, duck):
         _update_points(duck, fills_sql.FILL_POSTCODE_MEAN)
         _update_points(duck, fills_sql.FILL_DISTRICT_MEAN)
     expected = duck.sql(f"SELECT id, {sql_terms.PLACED}, tried_lot FROM registry LEFT JOIN tried USING (id)")
-    assert_same_rows(geocoding.geocode_lots_with_propagation(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_geocode_request_rounds(spark, tables, duck):
+@examines(geocoding.geocode_request_rounds)
+def test_geocode_request_rounds(result, tables, duck):
     candidates = queues_sql.ROW_REQUEST_CANDIDATES
     keys_of_rows = duck.sql(f"SELECT list(cache_key ORDER BY pos) FROM ({candidates}) GROUP BY id")
     rows = [keys for (keys,) in keys_of_rows.fetchall()]
@@ -151,10 +165,11 @@ def test_geocode_request_rounds(spark, tables, duck):
             for key, n in asked.items()
         ]
     assert number > 1
-    assert_same_rows(geocoding.geocode_request_rounds(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_import_cache_files(spark, tables):
+@examines(geocoding.import_cache_files)
+def test_import_cache_files(result, tables):
     entries, files_with = {}, Counter()
     for file in sorted(read_rows(tables, "cache_files"), key=lambda file: (file["saved_at"], file["file_id"])):
         for key, value in brute_force.json_object(file["content"]).items():
@@ -164,10 +179,11 @@ def test_import_cache_files(spark, tables):
             files_with[key] += 1
             origin = {"file_id": file["file_id"], "n_files": files_with[key]}
             entries[key] = {"cache_key": key, "is_hit": is_hit, **place, **origin}
-    assert_same_rows(geocoding.import_cache_files(spark, tables), entries.values())
+    assert_same_rows(result, entries.values())
 
 
-def test_company_detail_cards(spark, tables):
+@examines(reports.company_detail_cards)
+def test_company_detail_cards(result, tables):
     labels = {
         "exato": "Exato",
         "mesmo_endereco": "Mesmo endereço",
@@ -194,10 +210,11 @@ def test_company_detail_cards(spark, tables):
             "map_link": f"https://maps.example/{target}",
         }
 
-    assert_same_rows(reports.company_detail_cards(spark, tables), map(card, read_rows(tables, "registry")))
+    assert_same_rows(result, map(card, read_rows(tables, "registry")))
 
 
-def test_linked_company_groups(spark, tables):
+@examines(markets.linked_company_groups)
+def test_linked_company_groups(result, tables):
     companies, holders = set(), defaultdict(set)
     for row in read_rows(tables, "registry"):
         if re.fullmatch("[0-9]{14}", row["cnpj"] or ""):
@@ -211,14 +228,15 @@ def test_linked_company_groups(spark, tables):
         {"company": company, "group_id": min(group), "group_size": len(group)}
         for company, group in brute_force.components(companies, links).items()
     ]
-    assert_same_rows(markets.linked_company_groups(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
 def _precise_points(duck, where="true"):
     return duck.sql(f"SELECT id, latitude, longitude FROM registry WHERE {sql_terms.PRECISE} AND {where}").fetchall()
 
 
-def test_business_clusters(spark, tables, duck):
+@examines(reports.business_clusters)
+def test_business_clusters(result, duck):
     cells = defaultdict(list)
     for row_id, latitude, longitude in _precise_points(duck):
         cells[math.floor(latitude * 200), math.floor(longitude * 200)].append(row_id)
@@ -231,11 +249,12 @@ def test_business_clusters(spark, tables, duck):
         members = [row_id for part in patches.get(cell, ()) for row_id in cells[part]]
         figures = (min(members), len(members), len(patches[cell])) if members else (None, None, None)
         expected += [dict(zip(("id", "cluster_id", "n_rows", "n_cells"), (row_id, *figures))) for row_id in ids]
-    assert_same_rows(reports.business_clusters(spark, tables), expected)
+    assert_same_rows(result, expected)
 
 
-def test_distinct_estimates_are_within_five_percent(spark, tables, duck):
-    estimates = {(row["cidade"], row["uf"]): row for row in as_dicts(reports.approx_distinct_by_city(spark, tables))}
+@examines(reports.approx_distinct_by_city)
+def test_distinct_estimates_are_within_five_percent(result, duck):
+    estimates = {(row["cidade"], row["uf"]): row for row in result}
     for exact in as_dicts(duck.sql(reports_sql.EXACT_DISTINCT_BY_CITY)):
         estimate = estimates.pop((exact["cidade"], exact["uf"]))
         assert estimate["n_rows"] == exact["n_rows"]
@@ -244,8 +263,9 @@ def test_distinct_estimates_are_within_five_percent(spark, tables, duck):
     assert not estimates
 
 
-def test_radius_estimates_are_within_half_a_percent_of_rank(spark, tables, duck):
-    estimates = by_key(reports.approx_radius_quantiles(spark, tables), "cidade", "n_rows", "p50_km", "p90_km", "p99_km")
+@examines(reports.approx_radius_quantiles)
+def test_radius_estimates_are_within_half_a_percent_of_rank(result, duck):
+    estimates = by_key(result, "cidade", "n_rows", "p50_km", "p90_km", "p99_km")
     distances = by_key(duck.sql(reports_sql.SORTED_DISTANCES_BY_CITY), "cidade", "km")
     assert estimates.keys() == distances.keys()
     for city, (n, *radii) in estimates.items():
@@ -255,8 +275,8 @@ def test_radius_estimates_are_within_half_a_percent_of_rank(spark, tables, duck)
             assert distances[city][low - 1] - 1e-6 <= radius <= distances[city][high - 1] + 1e-6
 
 
-def test_territories_are_compact_and_every_row_has_the_nearest_centre(spark, tables, duck):
-    result = markets.sales_territories(spark, tables)
+@examines(markets.sales_territories)
+def test_territories_are_compact_and_every_row_has_the_nearest_centre(result, duck):
     assigned = by_key(result, "id", "territory", "centre_latitude", "centre_longitude")
     rows = _precise_points(duck, sql_terms.IN_REGION)
     assert assigned.keys() == {row[0] for row in rows}
@@ -277,13 +297,13 @@ def test_territories_are_compact_and_every_row_has_the_nearest_centre(spark, tab
     assert total <= spread(part for band in bands for part in np.array_split(band[band[:, 0].argsort()], 3))
 
 
-def test_predicted_divisions_beat_the_most_frequent_one(spark, tables):
+@examines(markets.predict_activity_division)
+def test_predicted_divisions_beat_the_most_frequent_one(result, tables):
     divisions = {
         row["id"]: row["cnae_principal"][:2] if re.fullmatch("[0-9]{7}", row["cnae_principal"] or "") else None
         for row in read_rows(tables, "registry")
     }
     trained_on = Counter(divisions.pop(row_id) for row_id in list(divisions) if divisions[row_id] and row_id % 5)
-    result = as_dicts(markets.predict_activity_division(spark, tables))
     assert by_key(result, "id", "division") == divisions
     assert {row["predicted"] for row in result} <= trained_on.keys()
 

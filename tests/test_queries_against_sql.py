@@ -5,39 +5,40 @@ from importlib import import_module
 import pytest
 
 from firmatlas.queries import loads, loads_sql, markets, markets_sql, streams
-from tests.support import as_dicts, assert_same_rows, without_new_ids
-
-pytestmark = pytest.mark.usefixtures("scalable_plans")
+from tests.support import assert_same_rows, examines, without_new_ids
 
 MODULES = ("monthly_files", "loads", "fills", "queues", "geocoding", "searches", "reports", "markets", "streams")
 
 
-def _queries_with_sql():
+def case(query, sql):
+    return pytest.param(sql, id=query.__name__, marks=examines(query))
+
+
+def statements_named_like_their_query():
     for name in MODULES:
         queries, statements = (import_module(f"firmatlas.queries.{name}{ending}") for ending in ("", "_sql"))
         for constant, sql in vars(statements).items():
             query = getattr(queries, constant.lower(), None)
             if constant.isupper() and constant[0] != "_" and getattr(query, "__module__", None) == queries.__name__:
-                yield pytest.param(query, sql, id=query.__name__)
-    frequent = markets.approx_frequent_postcodes
-    yield pytest.param(frequent, markets_sql.FREQUENT_POSTCODES, id=frequent.__name__)
+                yield case(query, sql)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_equals_its_sql(spark, tables, duck, query, sql):
-    expected = as_dicts(duck.sql(sql))
-    assert expected
-    assert_same_rows(query(spark, tables), expected)
+@pytest.mark.parametrize(
+    "sql",
+    [*statements_named_like_their_query(), case(markets.approx_frequent_postcodes, markets_sql.FREQUENT_POSTCODES)],
+)
+def test_query_equals_its_sql(result, duck, sql):
+    assert result
+    assert_same_rows(result, duck.sql(sql))
 
 
 @pytest.mark.parametrize(
-    ("query", "sql"),
+    "sql",
     [
-        (loads.load_registry_upsert, loads_sql.LOADED_ROWS),
-        (loads.upsert_keep_coordinates, loads_sql.LOADED_ROWS_KEEPING_POINTS),
-        (streams.stream_registry_upsert, loads_sql.LOADED_ROWS),
+        case(loads.load_registry_upsert, loads_sql.LOADED_ROWS),
+        case(loads.upsert_keep_coordinates, loads_sql.LOADED_ROWS_KEEPING_POINTS),
+        case(streams.stream_registry_upsert, loads_sql.LOADED_ROWS),
     ],
-    ids=["overwriting points", "keeping points", "streamed"],
 )
-def test_loaded_table_equals_its_sql_but_for_new_ids(spark, tables, duck, query, sql):
-    assert_same_rows(without_new_ids(query(spark, tables), duck), duck.sql(sql))
+def test_loaded_table_equals_its_sql_but_for_new_ids(result, duck, sql):
+    assert_same_rows(without_new_ids(result, duck), duck.sql(sql))
