@@ -11,13 +11,12 @@ from firmatlas.sources.scratch import pin_counted
 # The grid of level L has 4**L cells around the globe. The finest has cells of about ten metres.
 FINEST_LEVEL = 11
 
-_EVERYWHERE_M = 21_000_000.0
 _ROW_OVERHEAD_BYTES = 128
 
 
 def within_circle(points: DataFrame, latitude: float, longitude: float, radius_m: float) -> DataFrame:
     """The rows at most ``radius_m`` from the centre, with ``distance_m``. The scan filters by the bounding box."""
-    north, east = geodesy.reach_degrees(latitude, min(radius_m, _EVERYWHERE_M))
+    north, east = geodesy.reach_degrees(latitude, radius_m)
     wraps = east + abs(longitude) >= 180
     boxed = points.where(
         F.col("latitude").between(latitude - north, latitude + north)

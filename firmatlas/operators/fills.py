@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.points import is_located
 from firmatlas.functions.text import digits, has_text, trim_upper
-from firmatlas.operators.joins import lookup
+from firmatlas.operators.joins import lookup, sized
 from firmatlas.settings import Level, Origin
 from firmatlas.sources.schemas import POINT_COLUMNS, STAMP_COLUMN
 
@@ -69,7 +69,7 @@ def _from_located(
     on = ["cidade", "uf", *keys]
     points = located.withColumns(keys).groupBy(on).agg(point.alias("point")).where("point IS NOT NULL")
     asking = pending.withColumns({name: F.when(eligible, key) for name, key in keys.items()})
-    return lookup(asking, points, on).drop(*keys)
+    return lookup(asking, sized(points), on).drop(*keys)
 
 
 def fill_same_address(pending: DataFrame, located: DataFrame, at: datetime) -> DataFrame:

@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmatlas.sources.scratch import pin
+
+# The most that is ever broadcast on purpose, and the size up to which Spark by default does so on its own.
 BROADCAST_BYTES = 64 << 20
+_OBVIOUSLY_SMALL_BYTES = 10 << 20
 
 
 def lookup(rows: DataFrame, answers: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -21,6 +25,17 @@ def lookup(rows: DataFrame, answers: DataFrame, on: str | Sequence[str], how: st
     return rows.select("*", hashed).join(answers.select("*", hashed), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def sized(answers: DataFrame) -> DataFrame:
+    """Let the planner know the true size of an aggregate before it is joined.
+
+    The planner takes an aggregate to be as large as its input. Adaptive execution corrects that only after it has
+    shuffled the other side too, so a few thousand means would cost a shuffle of all the rows that look them up. Pinned,
+    they are broadcast if they are small and shuffled if they are not.
+    """
+    estimate = int(answers._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return answers if estimate <= _OBVIOUSLY_SMALL_BYTES else pin(answers)
+
+
 def broadcast_if_small(side: DataFrame, size_bytes: int) -> DataFrame:
     """Broadcast a join side whose size the caller has measured or bounded; shuffle it if that size is too large."""
     return F.broadcast(side) if size_bytes <= BROADCAST_BYTES else side.hint("merge")

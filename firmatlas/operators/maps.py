@@ -18,7 +18,7 @@ from firmatlas.functions.points import (
 from firmatlas.functions.text import or_empty, or_null, squeeze
 from firmatlas.operators.fills import take_points
 from firmatlas.operators.graph import connected_components
-from firmatlas.operators.joins import lookup
+from firmatlas.operators.joins import lookup, sized
 from firmatlas.operators.requests import consult_cache
 from firmatlas.operators.views import bounds, max_zoom
 from firmatlas.settings import Level, Origin
@@ -79,7 +79,7 @@ def refine_points(registry: DataFrame, cache: DataFrame) -> DataFrame:
     # As one struct, a null city or state is a value like any other.
     located = registry.where(is_located()).withColumns({**spot_columns(), "city": F.struct("cidade", "uf")})
     place = ["city", *_SPOT]
-    crowded = located.groupBy(place).count().where("count > 1")
+    crowded = sized(located.groupBy(place).count().where("count > 1"))
     shared = lookup(located, crowded, place, "inner").select(*registry.columns, F.lit("shared").alias("reason"))
     missing = registry.where(is_pending()).withColumn("reason", F.lit("missing"))
 
@@ -124,4 +124,5 @@ def commercial_areas(
     components = connected_components(ahead.join(dense, _CELL))
     cells = dense.join(components, "node", "left").withColumn("cluster_id", F.coalesce("component", "node"))
     sizes = cells.groupBy("cluster_id").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_cells"))
-    return lookup(rows, lookup(cells, sizes, "cluster_id"), _CELL).select("id", "cluster_id", "n_rows", "n_cells")
+    areas = sized(lookup(cells, sizes, "cluster_id").select(*_CELL, *sizes.columns))
+    return lookup(rows, areas, _CELL).select("id", *sizes.columns)

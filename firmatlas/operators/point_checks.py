@@ -9,7 +9,7 @@ from firmatlas.functions.geodesy import distance_m
 from firmatlas.functions.points import in_box, in_cities, is_located, is_pending, is_precise, stored_level
 from firmatlas.functions.text import digits, has_text, trim_upper
 from firmatlas.operators.fills import MIN_DISTRICT_SOURCES, MIN_POSTCODE_SOURCES
-from firmatlas.operators.joins import lookup
+from firmatlas.operators.joins import lookup, sized
 from firmatlas.operators.ranking import number_rows
 from firmatlas.settings import REGION_BOX, TARGET_CITIES, TARGET_STATE, Box, Level
 from firmatlas.sources.schemas import POINT_COLUMNS
@@ -82,7 +82,7 @@ def fill_errors(
         (F.count("*") - 1).alias("others"), *(F.sum(name).alias(f"total_{name}") for name in POINT_COLUMNS)
     )
     by_mean = (
-        lookup(members, totals, key, "inner")
+        lookup(members, sized(totals), key, "inner")
         .where("others >= at_least")
         .withColumns({f"centre_{name}": F.expr(f"(total_{name} - {name}) / others") for name in POINT_COLUMNS})
     )
@@ -105,7 +105,7 @@ def summarise_errors(errors: DataFrame) -> DataFrame:
         F.min("pos").alias("first_pos"), F.count("*").alias("n_rows"), F.avg("error_m").alias("mean_m")
     )
     return (
-        lookup(ranked, spans, group, "inner")
+        lookup(ranked, sized(spans), group, "inner")
         .groupBy(*group, "n_rows", "mean_m")
         .agg(
             F.expr("max(IF(pos - first_pos = (n_rows - 1) div 2, error_m, NULL))").alias("median_m"),

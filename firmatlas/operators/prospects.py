@@ -110,11 +110,11 @@ def owner_groups(registry: DataFrame, max_companies: int = MAX_COMPANIES_PER_OWN
         .where(F.col("holders").between(2, max_companies))
     )
     members = connected_components(lookup(held, shared, "contact", "inner"))
-    sized = lookup(members, members.groupBy("component").count(), "component")
+    counted = lookup(members, members.groupBy("component").count(), "component")
     return (
         rows.select("node")
         .distinct()
-        .join(sized, "node", "left")
+        .join(counted, "node", "left")
         .selectExpr(
             "lpad(string(node), 8, '0') AS company",
             "lpad(string(coalesce(component, node)), 8, '0') AS group_id",

@@ -1,11 +1,11 @@
 """Proposed points for pending rows from precise rows on the same street. Nothing here is stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.points import is_pending, is_precise
 from firmatlas.functions.text import digits, fold, squeeze, strip
-from firmatlas.operators.joins import lookup
+from firmatlas.operators.joins import lookup, sized
 from firmatlas.sources.schemas import POINT_COLUMNS
 from firmatlas.sources.scratch import pin
 
@@ -14,54 +14,60 @@ MIN_STREET_LENGTH = 8
 MIN_HOUSE_NUMBERS = 3
 
 _HOUSE = ["cidade", "uf", "cep", "numero"]
+_ADDRESS = [*_HOUSE, "street"]
+_SOURCE = ["source_id", *POINT_COLUMNS]
 
-# Every way to write the street with one wildcard: in place of a character, or between two. Two streets share such a
-# pattern exactly if at most one edit turns one into the other.
-_ONE_WILDCARD = """
-    explode(array_distinct(flatten(transform(sequence(0, length(street)), i -> array(
-        xxhash64(left(street, i), i, substring(street, i + 1)),
-        xxhash64(left(street, i), i, substring(street, i + 2))
-    )))))
+# Every way to write the street with one wildcard: between two characters, or in place of one. Two streets share such a
+# spelling exactly if at most one edit turns one into the other. House and spelling are hashed, to 128 bits together.
+_ONE_WILDCARD = f"""
+    explode(flatten(transform(sequence(0, length(street)), i -> array(
+        xxhash64(i, left(street, i), substring(street, i + 1), {", ".join(_HOUSE)}),
+        xxhash64(i, left(street, i), substring(street, i + 2), {", ".join(_HOUSE)})
+    )))) AS spelling
 """
 
 
+def _oldest_source() -> list[Column]:
+    """Aggregates: the smallest ``source_id`` and its point."""
+    return [F.min_by(name, "source_id").alias(name) for name in _SOURCE]
+
+
+def _one_edit_away(addresses: DataFrame) -> DataFrame:
+    """For each ``address_id`` without a source of its own, the oldest source whose street is one edit away."""
+    # Only houses that have both known and unknown addresses are worth spelling out.
+    houses = addresses.groupBy(_HOUSE).agg(F.expr("count(source_id) BETWEEN 1 AND count(*) - 1").alias("mixed"))
+    mixed = lookup(addresses, sized(houses.where("mixed")), _HOUSE, "left_semi")
+    mixed = mixed.withColumn("house", F.xxhash64(*_HOUSE))
+    known = mixed.where("source_id IS NOT NULL").selectExpr("house", _ONE_WILDCARD, *_SOURCE)
+    unknown = mixed.where("source_id IS NULL").selectExpr("house", _ONE_WILDCARD, "address_id")
+    # The planner does not foresee how spelling multiplies rows, so it is told not to broadcast them.
+    offers = known.groupBy("spelling", "house").agg(*_oldest_source()).hint("merge")
+    return unknown.join(offers, ["spelling", "house"]).groupBy("address_id").agg(*_oldest_source())
+
+
 def similar_addresses(registry: DataFrame) -> DataFrame:
     """For pending rows, the precise row with that postal code and number whose street differs by at most one edit.
 
     Streets are never compared in pairs. Each distinct address is spelled with one wildcard in every possible place,
     the sources are reduced to their oldest per spelling, and the two sides meet in an equi-join, so the work stays
-    linear even if a third of the table shares one postal code and has no house number.
+    linear even if a third of the table shares one postal code and house number.
     """
-    address = [*_HOUSE, "street"]
     rows = (
         registry.withColumns({"cep": digits("cep"), "numero": squeeze("numero"), "street": squeeze(fold("logradouro"))})
         .dropna(subset=["cidade", "uf"])
         .where(f"cep != '' AND numero != '' AND length(street) >= {MIN_STREET_LENGTH}")
     )
-    source = F.when(is_precise(), F.struct(F.col("id").alias("source_id"), *POINT_COLUMNS))
     addresses = pin(
         rows.where(is_precise() | is_pending())
-        .groupBy(address)
-        .agg(F.min(source).alias("source"), F.bool_or(is_pending()).alias("wanted"))
-    )
-    known, unknown = addresses.where("source IS NOT NULL"), addresses.where("source IS NULL").drop("source")
-    same = known.where("wanted").select(*address, "source", F.lit(0).alias("edits"))
-
-    # Only houses that have both a known and an unknown spelling are worth the wildcards.
-    mixed = addresses.groupBy(_HOUSE).agg(F.expr("count(source) BETWEEN 1 AND count(*) - 1").alias("mixed"))
-
-    def spellings(side: DataFrame) -> DataFrame:
-        return lookup(side, mixed.where("mixed"), _HOUSE, "left_semi").withColumn("spelling", F.expr(_ONE_WILDCARD))
-
-    spelling = [*_HOUSE, "spelling"]
-    offers = spellings(known).groupBy(spelling).agg(F.min("source").alias("source")).hint("merge")
-    similar = (
-        lookup(spellings(unknown), offers, spelling, "inner")
-        .groupBy(address)
-        .agg(F.min("source").alias("source"), F.lit(1).alias("edits"))
+        .withColumn("source_id", F.when(is_precise(), F.col("id")))
+        .groupBy(_ADDRESS)
+        .agg(F.min(F.when(is_pending(), F.col("id"))).alias("address_id"), *_oldest_source())
     )
-    found = lookup(rows.where(is_pending()), same.unionByName(similar), address, "inner")
-    return found.select("id", "source.source_id", "edits", "source.latitude", "source.longitude")
+    wanted = addresses.where("address_id IS NOT NULL")
+    same = wanted.where("source_id IS NOT NULL").withColumn("edits", F.lit(0))
+    similar = wanted.drop(*_SOURCE).join(_one_edit_away(addresses), "address_id").withColumn("edits", F.lit(1))
+    found = lookup(rows.where(is_pending()).select("id", *_ADDRESS), same.unionByName(similar), _ADDRESS, "inner")
+    return found.select("id", "source_id", "edits", *POINT_COLUMNS)
 
 
 def interpolate_house_numbers(registry: DataFrame) -> DataFrame:
@@ -89,7 +95,7 @@ def interpolate_house_numbers(registry: DataFrame) -> DataFrame:
     )
     fitted = [f"mean_{name} + slope_{name} * (number - middle) AS {name}" for name in POINT_COLUMNS]
     return (
-        lookup(rows.where(is_pending()), lines, street, "inner")
+        lookup(rows.where(is_pending()), sized(lines), street, "inner")
         .where("number BETWEEN lowest AND highest")
         .selectExpr("id", *fitted, "n_sources")
     )

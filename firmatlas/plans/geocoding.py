@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.text import digits
 from firmatlas.operators import fills, queues, requests
-from firmatlas.operators.joins import lookup
+from firmatlas.operators.joins import broadcast_if_small, lookup
 from firmatlas.operators.queues import Sampling
 from firmatlas.plans.caching import refresh_cache
 from firmatlas.plans.filling import run_fills
@@ -30,17 +30,23 @@ ROW_BUDGET, MAX_LOTS, LOT_SIZE = 500, 10, 100
 FIRST_FILLS = (Level.SAME_ADDRESS,)
 
 _POSTCODE = ["cidade", "cep_norm"]
+# Room for the keys of all the candidates of a row with a very long address.
+_BYTES_PER_TRIED_ROW = 16 << 10
 
 
 def _try_rows(
-    run: Run, pending: DataFrame, chosen: DataFrame, cache: DataFrame, provider: Provider, few: bool
+    run: Run, pending: DataFrame, chosen: DataFrame, cache: DataFrame, provider: Provider, limit: int | None
 ) -> DataFrame:
-    """The pending rows after the ``chosen`` ones have taken their first hit. Only those have ``attempts``."""
+    """The pending rows after the ``chosen`` ones, at most ``limit``, have had their ``attempts`` at a first hit."""
+
+    def bounded(side: DataFrame) -> DataFrame:
+        return broadcast_if_small(side, limit * _BYTES_PER_TRIED_ROW) if limit else side
+
     candidates = requests.row_candidates(chosen, provider)
-    if few:
-        # Picking a few keys out of the cache spares shuffling all of it.
-        cache = cache.join(candidates, "cache_key", "left_semi")
-    answered = pending.join(requests.first_hits(candidates, ["id"], cache), "id", "left")
+    if limit:
+        # A few rows are sent to the cache and their answers to the pending rows, so neither of those is shuffled.
+        cache = bounded(cache.join(bounded(candidates), "cache_key", "left_semi"))
+    answered = pending.join(bounded(requests.first_hits(candidates, ["id"], cache)), "id", "left")
     return fills.place(answered, Level.EXACT, provider, run.time)
 
 
@@ -72,7 +78,7 @@ def geocode_rows(
 
     def try_rows(pending: DataFrame) -> DataFrame:
         chosen = queues.choose_rows(pending, sampling, cities, limit)
-        return _try_rows(run, pending, chosen, cache, provider, few=bool(limit))
+        return _try_rows(run, pending, chosen, cache, provider, limit)
 
     step = work.advance(Level.EXACT, try_rows, processed=F.count("attempts"), attempts=F.sum("attempts"))
     tried = step.rows.where("attempts IS NOT NULL")
@@ -158,7 +164,7 @@ def geocode_lots(
     def try_lot(pending: DataFrame, number: int, size: int) -> DataFrame:
         chosen = queues.choose_rows(pending.where("trial IS NULL"), sampling, cities, size)
         trial = F.expr(f"nvl2(attempts, struct({number} AS lot, attempts, cached), trial)")
-        tried = _try_rows(run, pending, chosen, cache, provider, few=True)
+        tried = _try_rows(run, pending, chosen, cache, provider, size)
         return tried.withColumn("trial", trial).select(pending.columns)
 
     lots, budget = [], row_limit or math.inf

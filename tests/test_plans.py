@@ -3,6 +3,7 @@
 import re
 
 from firmatlas.operators import fills
+from firmatlas.operators.joins import lookup, sized
 from firmatlas.queries import reports, searches
 from firmatlas.sources.inputs import read_input
 from tests.geocoding_rows import NOON
@@ -29,6 +30,13 @@ def test_a_fill_aggregates_before_it_shuffles_and_forces_no_broadcast(spark, sma
     assert "partial_sum" in plan and "Broadcast" not in plan
 
 
+def test_few_means_of_a_large_table_are_broadcast_so_that_its_rows_are_not_shuffled(spark):
+    rows = spark.range(3_000_000).selectExpr("id", "id % 10 AS key")
+    means = rows.groupBy("key").avg("id")
+    assert "SortMergeJoin" in plan_of(lookup(rows, means, "key"))
+    assert "hashpartitioning" not in plan_of(lookup(rows, sized(means), "key"))
+
+
 def test_saved_searches_are_only_broadcast_while_they_are_small(spark, small_tables, monkeypatch):
     with configured(spark, AS_IF_LARGE):
         assert "BroadcastHashJoin" in plan_of(searches.radius_market_size(spark, small_tables))
