@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions import geodesy
-from firmatlas.functions.points import is_located
+from firmatlas.functions.points import in_box
 from firmatlas.operators.joins import broadcast_if_small
+from firmatlas.settings import Box
 from firmatlas.sources.scratch import pin_counted
 
 # The grid of level L has 4**L cells around the globe. The finest has cells of about ten metres.
@@ -36,6 +37,25 @@ def _cell_key(row: str, column: str) -> Column:
     return F.expr(f"coalesce(({row} + 2L * _around) * _around + pmod({column}, _around), -1)")
 
 
+def _on_grids(circles: DataFrame) -> DataFrame:
+    """Add each circle's position, its ``_box`` in degrees, its grid, and the rows and columns of cells it covers."""
+    north, east = geodesy.reach_degrees("centre_latitude", "radius_m")
+    centre = geodesy.position_columns("centre_latitude", "centre_longitude", "_centre_")
+    box = """struct(centre_latitude - _north AS south, centre_latitude + _north AS north,
+        centre_longitude - _east AS west, centre_longitude + _east AS east)"""
+    around = f"int(pow(4, least(ceil(log(4, 360 / _east)), {FINEST_LEVEL})))"
+    return (
+        circles.withColumns({"_north": north, "_east": east, **centre})
+        .selectExpr("*", f"nvl2(_centre_x + radius_m, {box}, NULL) AS _box")
+        .selectExpr("*", f"nvl2(_box, {around}, NULL) AS _around")
+        .selectExpr(
+            "* EXCEPT (_north, _east)",
+            f"sequence({_cell('_box.south')}, {_cell('_box.north')}) AS _ys",
+            f"slice(sequence({_cell('_box.west')}, {_cell('_box.east')}), 1, _around) AS _xs",
+        )
+    )
+
+
 class Circles:
     """A table with ``centre_latitude``, ``centre_longitude`` and ``radius_m``, ready to be joined with points.
 
@@ -47,38 +67,32 @@ class Circles:
     """
 
     def __init__(self, circles: DataFrame):
-        north, east = geodesy.reach_degrees("centre_latitude", "radius_m")
-        level = f"least(ceil(log(4, 360 / _east)), {FINEST_LEVEL})"
-        rows = f"sequence({_cell('centre_latitude - _north')}, {_cell('centre_latitude + _north')})"
-        columns = f"sequence({_cell('centre_longitude - _east')}, {_cell('centre_longitude + _east')})"
-        centre = geodesy.position_columns("centre_latitude", "centre_longitude", "_centre_")
-        gridded = (
-            circles.withColumns({"_north": north, "_east": east, **centre})
-            .withColumn("_around", F.expr(f"nvl2(_centre_x + radius_m, int(pow(4, {level})), NULL)"))
-            .withColumns({"_ys": F.expr(rows), "_xs": F.expr(f"slice({columns}, 1, _around)")})
-            .drop("_north", "_east")
-        )
         row_bytes = F.octet_length(F.to_json(F.struct(*circles.columns))).cast("bigint") + _ROW_OVERHEAD_BYTES
         measures = {
             "grids": F.bit_or("_around"),
             "widest_m": F.max("radius_m"),
             "bytes": F.sum(row_bytes * F.expr("array_size(_ys) * array_size(_xs)")),
+            "south": F.min("_box.south"),
+            "north": F.max("_box.north"),
+            "west": F.expr("min(IF(_box.east >= 180, -180, _box.west))"),
+            "east": F.expr("max(IF(_box.west <= -180, 180, _box.east))"),
         }
-        pinned, measured = pin_counted(gridded, measures)
+        pinned, measured = pin_counted(_on_grids(circles), measures)
         self.rows = pinned.select(circles.columns)
         self._grids = [4**level for level in range(FINEST_LEVEL + 1) if measured["grids"] & 4**level]
         self._all_near = measured["widest_m"] <= geodesy.NEAR_M
+        self._bounds = Box(*(measured[side] for side in ("south", "north", "west", "east")))
         cells = pinned.withColumn("_y", F.explode("_ys")).withColumn("_x", F.explode("_xs"))
-        cells = cells.withColumn("_cell", _cell_key("_y", "_x")).drop("_around", "_ys", "_xs", "_y", "_x")
+        cells = cells.withColumn("_cell", _cell_key("_y", "_x")).drop("_box", "_around", "_ys", "_xs", "_y", "_x")
         self._cells = broadcast_if_small(cells, measured["bytes"])
 
     def join(self, points: DataFrame) -> DataFrame:
         """One row per located point and circle that holds it, with the columns of both and ``distance_m``.
 
-        ``points`` may be a stream.
+        ``points`` may be a stream. Its scan filters by the box around all circles.
         """
         cells = (
-            points.where(is_located())
+            points.where(in_box(self._bounds))
             .withColumns(geodesy.position_columns("latitude", "longitude", "_point_"))
             .withColumn("_around", F.explode(F.lit(self._grids).cast("array<int>")))
             .withColumn("_cell", _cell_key(_cell("latitude"), _cell("longitude")))

@@ -21,6 +21,8 @@ def lookup(rows: DataFrame, answers: DataFrame, on: str | Sequence[str], how: st
     the key's hash as well gives them a shuffle of their own, and lets the sort compare a number before long texts.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if any(dict(rows.dtypes)[key] != dict(answers.dtypes)[key] for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or equal values would hash differently")
     hashed = F.xxhash64(*keys).alias("_key_hash")
     return rows.select("*", hashed).join(answers.select("*", hashed), ["_key_hash", *keys], how).drop("_key_hash")
 

@@ -1,7 +1,7 @@
 """Searching the registry by radius and by city, for one search or for a whole table of saved searches at once."""
 
 from collections.abc import Collection, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from firmatlas.functions.matching import (
     starts_like,
     wildcard_pattern,
 )
-from firmatlas.functions.points import is_located, is_precise
+from firmatlas.functions.points import in_cities, is_located, is_precise
 from firmatlas.functions.text import fold, has_text, strip, strip_upper
 from firmatlas.operators.circles import Circles, within_circle
 from firmatlas.operators.ranking import cutoff_values, first_per_group, value_band
@@ -35,6 +35,8 @@ FOUND_COLUMNS = ("id", *TEXT_COLUMNS, *POINT_COLUMNS, *PRECISION_COLUMNS)
 _HUNDREDTHS_KM = "floor(distance_m / 10 + 0.5)"
 # Each search has a ranking by city and one by radius.
 _RANKING = ("search_id", "by_radius")
+# For up to this many searches, the scan of the registry is told their cities.
+_MAX_NAMED_CITIES = 1000
 
 
 def radius_search(
@@ -178,13 +180,20 @@ class SavedSearches:
         )
         return self.valid.select("search_id").join(figures, "search_id", "left").fillna(0)
 
+    @cached_property
+    def _in_a_typed_city(self) -> Column:
+        """A filter with which a registry stored by city is only read where some search looks."""
+        typed = self.valid.select("typed_city").take(_MAX_NAMED_CITIES + 1)
+        return in_cities(sorted({city for (city,) in typed})) if len(typed) <= _MAX_NAMED_CITIES else F.lit(True)
+
     def _first_matches(self, registry: DataFrame, ways: Collection[str]) -> DataFrame:
         """The first matches of each search in each of the ways."""
         forms = self._narrowed(registry, ways)
         columns = ["typed_city", "typed_state", *FOUND_COLUMNS]
         contenders = []
         if BY_CITY in ways:
-            contenders.append(_city_matches(registry, forms.rows, columns, within="id <= last_id"))
+            rows = registry.where(self._in_a_typed_city)
+            contenders.append(_city_matches(rows, forms.rows, columns, within="id <= last_id"))
         if BY_RADIUS in ways:
             contenders.append(_radius_matches(registry, forms, columns))
         kept = first_per_group(reduce(DataFrame.union, contenders), _RANKING, ["rank_by", "id"], "limite", "row_pos")
@@ -198,7 +207,8 @@ class SavedSearches:
         """
         matches = []
         if BY_CITY in ways:
-            alike = registry.groupBy("cnae_principal", "descricao_cnae", "cidade", "uf", value_band("id"))
+            rows = registry.where(self._in_a_typed_city)
+            alike = rows.groupBy("cnae_principal", "descricao_cnae", "cidade", "uf", value_band("id"))
             counted = alike.agg(F.max("id").alias("id"), F.count("*").alias("n_rows"))
             matches.append(_city_matches(counted, self.valid, ["n_rows"]))
         if BY_RADIUS in ways:

@@ -28,6 +28,11 @@ def test_a_hot_key_in_a_lookup_is_split_over_several_tasks(spark):
         assert "skew=true" in plan_of(total)
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(1), spark.sql("SELECT 0 AS id"), "id")
+
+
 @pytest.mark.parametrize("size", [0, 1, 5000])
 def test_rows_are_numbered_in_order_without_gaps(spark, size):
     rows = spark.range(size, numPartitions=5).withColumn("key", F.expr("IF(id % 3 = 0, 7, id * 7919 % 101)"))

@@ -51,10 +51,12 @@ def registry_of(make, points):
 
 
 @pytest.mark.parametrize(("centre", "radius_m"), list(zip(CENTRES, (15_000, 200_000, 5_000, 2_000_000))))
-def test_one_circle_ends_exactly_at_its_rim(make, centre, radius_m):
+def test_one_circle_ends_exactly_at_its_rim(spark, make, centre, radius_m):
     points, inside = zip(*rim(centre, radius_m))
-    found = within_circle(registry_of(make, points), *centre, radius_m)
-    assert {row.id for row in found.collect()} == set(np.flatnonzero(inside))
+    rows = registry_of(make, points)
+    table = spark.createDataFrame(np.array([[*centre, radius_m]]), ["centre_latitude", "centre_longitude", "radius_m"])
+    for found in (within_circle(rows, *centre, radius_m), Circles(table).join(rows)):
+        assert {row.id for row in found.collect()} == set(np.flatnonzero(inside))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0], ids=["broadcast", "shuffled"])

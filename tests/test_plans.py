@@ -18,6 +18,11 @@ def test_a_radius_search_pushes_its_box_into_the_scan_and_never_sorts_everything
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
+def test_saved_searches_push_their_cities_and_their_box_into_the_scans(spark, small_tables):
+    pushed = " ".join(re.findall("PushedFilters: .*", plan_of(searches.search_kpis(spark, small_tables))))
+    assert "In(cidade, [" in pushed and "GreaterThanOrEqual(latitude," in pushed
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, small_tables):
     (read,) = re.findall("ReadSchema: struct<(.*)>", plan_of(reports.top_activities_by_city(spark, small_tables)))
     assert re.findall(r"(\w+):", read) == ["id", "cnae_principal", "descricao_cnae", "cidade", "uf"]
