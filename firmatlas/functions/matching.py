@@ -78,13 +78,10 @@ def has_activity(typed: str, match: ActivityMatch = ActivityMatch.ANY) -> Column
 
 def has_contact(mode: Column) -> Column:
     """The row has the contacts that the mode asks for. A null or unknown mode asks for none."""
-    email, phone = has_text("email"), has_text("telefone")
-    return (
-        F.when(mode == Contact.EMAIL, email)
-        .when(mode == Contact.PHONE, phone)
-        .when(mode == Contact.BOTH, email & phone)
-        .otherwise(True)
-    )
+    mode = or_empty(mode)
+    email_will_do = has_text("email") | ~mode.isin(Contact.EMAIL, Contact.BOTH)
+    phone_will_do = has_text("telefone") | ~mode.isin(Contact.PHONE, Contact.BOTH)
+    return email_will_do & phone_will_do
 
 
 def mentions(text: Column) -> Column:

@@ -86,7 +86,7 @@ def repeated_records(establishments: DataFrame) -> DataFrame:
 
 def _number_in(key: str) -> Column:
     """The key's digits without leading zeros; null if it has no digit."""
-    return F.ltrim(or_null(digits(key)), F.lit("0"))
+    return F.regexp_replace(or_null(digits(key)), "^0+", "")
 
 
 def unmatched_keys(files: MonthlyFiles) -> DataFrame:

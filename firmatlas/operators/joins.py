@@ -13,7 +13,7 @@ _OBVIOUSLY_SMALL_BYTES = 10 << 20
 
 
 def lookup(rows: DataFrame, answers: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Give each row the one answer for its key, however many rows share that key.
+    """Give each row the answers for its key, however many rows share that key.
 
     Spark broadcasts the answers if it measures them as small. Otherwise both sides are shuffled, and adaptive
     execution cuts the partition of a hot key into pieces that are joined in parallel. It can only do so if both sides

@@ -43,7 +43,10 @@ def greatest_id(registry: DataFrame) -> int:
 def read_coordinates(staged: DataFrame) -> DataFrame:
     """Staged rows with their coordinates as numbers, whether they came as text or not."""
     types = dict(staged.dtypes)
-    return staged.withColumns({name: typed_coordinate(name) for name in POINT_COLUMNS if types[name] == "string"})
+    point = [typed_coordinate(name) if types[name] == "string" else F.col(name) for name in POINT_COLUMNS]
+    # Coming out of a generator, the numbers are read once instead of again in every comparison of a later filter.
+    others = [name for name in staged.columns if name not in POINT_COLUMNS]
+    return staged.select(*others, F.inline(F.array(F.struct(*point))).alias(*POINT_COLUMNS))
 
 
 def as_staged(built: DataFrame) -> DataFrame:

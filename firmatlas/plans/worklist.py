@@ -35,6 +35,7 @@ class Worklist:
         self._untouched = registry.where(~(served & is_pending()))
         self._sources = registry.where(served & is_located()).withColumn("weight", F.lit(1))
         self._steps: list[Written] = []
+        self._exhausted: set[Level] = set()
         self.pending = registry.where(served & is_pending())
 
     def add_column(self, name: str, data_type: str) -> None:
@@ -47,12 +48,20 @@ class Worklist:
         saved = self.run.save(f"{self.job}-{len(self._steps) + 1}-{step}", lambda: work(self.pending), counts)
         self._steps.append(saved)
         self.placed[str(step)] = self.placed.get(step, 0) + saved.counts["placed"]
+        if saved.counts["placed"]:
+            self._exhausted.clear()
         self.pending = saved.rows.where(is_pending())
         return saved
 
     def fill(self, level: Level) -> int:
-        """Fill from the located rows, those of earlier steps included, and return how many rows got a point."""
+        """Fill from the located rows, those of earlier steps included, and return how many rows got a point.
+
+        A fill finds nothing new on its own output, so it is not repeated until some other step has placed a row.
+        """
+        if level in self._exhausted:
+            return 0
         saved = self.advance(level, lambda pending: _FILLS[level](pending, self.located(), self.run.time))
+        self._exhausted.add(level)
         return saved.counts["placed"]
 
     def fill_centres(self, centres: DataFrame) -> None:
@@ -83,5 +92,6 @@ class Worklist:
         return self.run.publish(self.run.warehouse.registry, self.job, lambda: self.table(mark_legacy)).rows
 
     def _placed(self) -> DataFrame:
-        paths = [step.version.folder.path for step in self._steps]
+        fruitful = [step for step in self._steps if step.counts["placed"]] or self._steps[-1:]
+        paths = [step.version.folder.path for step in fruitful]
         return self.run.warehouse.spark.read.schema(self._steps[-1].schema).parquet(*paths).where(is_located())

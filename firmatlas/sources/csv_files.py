@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.numbers import plain_decimals
-from firmatlas.functions.text import or_empty, or_null, strip
+from firmatlas.functions.text import or_null, strip
 from firmatlas.sources.folders import Location
 from firmatlas.sources.schemas import POINT_COLUMNS, PRECISION_COLUMNS, TEXT_COLUMNS, strings
 
@@ -44,8 +44,9 @@ def read_registry_csv(folder: Location) -> DataFrame:
     return folder.spark.read.csv(folder.path, _REGISTRY_SCHEMA, multiLine=True, **_REGISTRY_FORMAT).fillna("")
 
 
-def _cell(name: str) -> Column:
-    return or_empty(plain_decimals(name)) if name in _NUMBERS else strip(F.regexp_replace(name, "[;\r\n]", " "))
+def _sheet_line() -> Column:
+    cells = F.array(*(plain_decimals(name) if name in _NUMBERS else name for name in SHEET_COLUMNS))
+    return F.array_join(F.transform(cells, lambda cell: strip(F.regexp_replace(cell, "[;\r\n]", " "))), ";")
 
 
 def write_search_sheets(results: DataFrame, folder: Location) -> None:
@@ -69,8 +70,7 @@ def write_search_sheets(results: DataFrame, folder: Location) -> None:
         return sheet.select(["search_id"]).slice(0, 1)
 
     folder.make_folder()
-    line = F.concat_ws(";", *map(_cell, SHEET_COLUMNS))
-    lines = results.select("search_id", "distancia_km", "id", line.alias("line"))
+    lines = results.select("search_id", "distancia_km", "id", _sheet_line().alias("line"))
     lines.groupBy("search_id").applyInArrow(write_sheet, "search_id bigint").write.save(format="noop", mode="append")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ class Written:
         """The schema of the written rows."""
         return StructType.fromJson(self.version.facts["schema"])
 
-    @property
+    @cached_property
     def rows(self) -> DataFrame:
         """The written rows, read back."""
         folder = self.version.folder

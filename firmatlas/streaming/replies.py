@@ -35,19 +35,30 @@ def watch_geocoder(warehouse: Warehouse, replies: DataFrame, every: str | None =
 
 
 def placements(warehouse: Warehouse) -> Table:
-    """The table that ``apply_replies`` keeps: each waiting row's best hit so far, or a null ``pos`` without one."""
+    """The table that ``apply_replies`` keeps: each row's best hit so far. A null ``pos`` marks a hit taken back."""
     schema = "id bigint, pos int, latitude double, longitude double, reply_id bigint"
     return warehouse.table("placements", "id", schema=schema)
 
 
-def _best_hits(candidates: DataFrame, cache: DataFrame) -> DataFrame:
+def _new_placements(candidates: DataFrame, cache: DataFrame, placed: DataFrame) -> DataFrame:
+    """The best hit, or the lack of one, of those candidates' rows for which it is not what ``placed`` says."""
     hits = cache.where(is_hit()).select("cache_key", "place.latitude", "place.longitude", "reply_id")
     best = (
-        lookup(candidates, hits, "cache_key", "inner")
+        lookup(candidates, hits, "cache_key")
+        .withColumn("pos", F.expr("nvl2(latitude, pos, NULL)"))
         .groupBy("id")
-        .agg(F.min("pos").alias("pos"), *(F.min_by(name, "pos").alias(name) for name in hits.columns[1:]))
+        .agg(*(F.min_by(name, "pos").alias(name) for name in placed.columns[1:]))
     )
-    return candidates.where("pos = 1").select("id").join(best, "id", "left")
+    before = placed.selectExpr("id", "pos AS old_pos", "reply_id AS old_reply_id")
+    differs = "pos IS DISTINCT FROM old_pos OR reply_id IS DISTINCT FROM old_reply_id"
+    return best.join(before, "id", "left").where(differs).select(placed.columns)
+
+
+def _moved_rows(registry: DataFrame, waiting: DataFrame, moves: DataFrame, provider: Provider) -> DataFrame:
+    """The registry rows with their new point or, if it is taken back, with what they had while ``waiting``."""
+    points = moves.select("id", F.when(F.col("pos").isNotNull(), F.struct(*POINT_COLUMNS)).alias("point"))
+    rows = registry.drop(*_GEOCODING_COLUMNS).join(points, "id").join(waiting.select("id", *_GEOCODING_COLUMNS), "id")
+    return fills.place(rows, Level.EXACT, provider, datetime.now(UTC))
 
 
 def apply_replies(
@@ -78,17 +89,10 @@ def apply_replies(
             # The first batch looks at all rows, so that those which the cache alone can place are not forgotten.
             touched = lookup(candidates, answers, "cache_key", "left_semi")
             rows = candidates.join(touched, "id", "left_semi") if placed.version_number() else candidates
-            return _best_hits(rows, warehouse.cache.read())
-
-        hits = run.save(label, reconsidered).rows
-
-        def changed_rows() -> DataFrame:
-            points = hits.select("id", F.when(F.col("pos").isNotNull(), F.struct(*POINT_COLUMNS)).alias("point"))
-            before = waiting.select("id", *_GEOCODING_COLUMNS).join(points, "id")
-            after = fills.place(before, Level.EXACT, provider, datetime.now(UTC))
-            return registry.read().drop(*_GEOCODING_COLUMNS).join(hits.select("id"), "id").join(after, "id")
+            return _new_placements(rows, warehouse.cache.read(), placed.read())
 
-        amend_once(registry, label, changed_rows)
-        amend_once(placed, label, lambda: hits)
+        moves = run.save(label, reconsidered).rows
+        amend_once(registry, label, lambda: _moved_rows(registry.read(), waiting, moves, provider))
+        amend_once(placed, label, lambda: moves)
 
     return start_stream(warehouse, run.name, earliest_replies(replies), apply, every)

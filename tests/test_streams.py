@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from firmatlas.operators.upsert import greatest_id
+from firmatlas.plans import filling
 from firmatlas.queries import loads_sql, streams_sql
 from firmatlas.queries.loads import with_old_ids
+from firmatlas.settings import Level
 from firmatlas.sources.inputs import read_input, stream_input
 from firmatlas.sources.warehouse import Warehouse
 from firmatlas.streaming import registry, replies
@@ -90,3 +92,18 @@ def test_late_replies_improve_and_take_back_points(spark, start, tmp_path):
     assert later == {1: (-23.4, "exato"), 2: (None, None), 3: (-23.3, "exato")}
     hits = by_key(replies.placements(warehouse).read(), "id", "pos", "reply_id")
     assert hits == {1: (1, 4), 2: (None, None), 3: (2, None)}
+
+
+def test_a_miss_does_not_undo_a_point_that_another_job_has_set(spark, start, make, tmp_path):
+    run = start(registry=[row(1, bairro="a", cep="1")])
+
+    def take_in(part, miss):
+        write_table(tmp_path / "input", "geocode_replies", [miss], part)
+        arrivals = stream_input(spark, tmp_path / "input", "geocode_replies")
+        replies.apply_replies(run.warehouse, arrivals).awaitTermination()
+
+    take_in(0, reply(1, key("1", district="a")))
+    centres = make("city_centres", {"cidade": "SARANDI", "latitude": -9.0, "longitude": -52.0})
+    filling.fill_points(run, centres, stages=[Level.CITY])
+    take_in(1, reply(2, key("1")))
+    assert by_key(run.warehouse.registry.read(), "id", "latitude") == {1: -9.0}
