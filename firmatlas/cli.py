@@ -304,6 +304,7 @@ def _parser() -> argparse.ArgumentParser:
             added = command(name.replace("_", "-"), method.__doc__)
             added.add_argument("--warehouse", required=True, help="the folder of stored tables")
             added.add_argument("--run", help="a name for this run; use it again to go on after a stop")
+            added.add_argument("--details", action="store_true", help="also show the first rows of the job's details")
             for option in method.options:
                 added.add_argument(option, **_OPTIONS[option])
             added.set_defaults(method=method)
@@ -321,6 +322,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             jobs = Jobs(spark, args)
             log.info("starting %s as run %s", args.command, jobs.run.name)
             outcome = args.method(jobs)
+            if args.details and outcome and outcome.details is not None:
+                outcome.details.show(truncate=40)
             print(json.dumps({"run": jobs.run.name, **(outcome.report if outcome else {})}))
         elif args.output:
             ready_made_queries()[args.name](spark, args.input).write.parquet(args.output)

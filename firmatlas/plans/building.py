@@ -28,7 +28,7 @@ def _require(month: str | None, needed: dict[str, DataFrame]) -> None:
     samples = (rows.select(F.lit(name)).limit(1) for name, rows in needed.items())
     present = {name for (name,) in reduce(DataFrame.union, samples).collect()}
     if absent := [name for name in needed if name not in present]:
-        raise InputError(f"month {month} has no {' and no '.join(absent)}")
+        raise InputError(f"month {month} has no {' and no '.join(absent)}" if month else "there are no records")
 
 
 def _target_cities(municipalities: DataFrame, cities: Sequence[str] | None) -> dict[str, DataFrame]:
@@ -81,8 +81,8 @@ def build_by_file(
 ) -> Outcome:
     """Build the selected establishments as files come in; of repeated records the last file's wins.
 
-    Each call takes in the files that this run has not seen yet and publishes the rows of all files so far. The
-    details are the rows kept per file, before later files replace any.
+    Each call takes in the files that this run has not seen yet and publishes the rows of all files so far. The table
+    ``rows_kept_per_file``, which is also the details, counts each file's rows before later files replace any.
     """
     month, records = _checked_month(run, files, month, selection)
 
@@ -97,8 +97,9 @@ def build_by_file(
     described = build.describe_sites(build.last_file_wins(sites), records, sites)
     built = run.warehouse.table(BUILT_TABLE).publish(described, run.label("build"))
     kept = sites.groupBy("src_file").agg(F.count_distinct("cnpj").alias("rows_kept"))
-    per_file = intake.ledger().join(kept, "src_file", "left").fillna(0)
-    return run.finish("build by file", built.rows, per_file, month=month, rows_kept=built.counts["rows"])
+    every_file = intake.ledger().join(kept, "src_file", "left").fillna(0)
+    per_file = run.warehouse.table("rows_kept_per_file").publish(every_file, run.label("build"))
+    return run.finish("build by file", built.rows, per_file.rows, month=month, rows_kept=built.counts["rows"])
 
 
 def build_national(run: Run, files: MonthlyFiles, month: str | None = None) -> Outcome:

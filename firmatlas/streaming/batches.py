@@ -1,7 +1,7 @@
 """Feeding a stream's changes into warehouse tables exactly once.
 
-The streams keep their state in Spark's state store and emit only the keys that a batch touched. No watermark is set,
-because a row counts however late it is; for large state, choose the RocksDB state store.
+Aggregating streams keep their state in Spark's state store and emit only the keys that a batch touched. No watermark is
+set, because a row counts however late it is; for large state, choose the RocksDB state store.
 """
 
 from collections.abc import Callable

@@ -21,26 +21,37 @@ from firmatlas.streaming.batches import amend_once, maintain, start_stream
 _GLOBE = Box(south=-90, north=90, west=-180, east=180)
 
 
+def _not_yet_applied(batch: DataFrame, applied: DataFrame) -> DataFrame:
+    """The batch's newest row per ``merge_key``, unless that row or a newer one has been applied before."""
+    key = F.expr("IF(cnpj != '', 'cnpj ' || cnpj, 'row ' || staged_id)")
+    newest = keep_last(batch.withColumn("merge_key", key), ["merge_key"], "staged_id")
+    relevant = applied.join(batch.select(key.alias("merge_key")).distinct(), "merge_key", "left_semi")
+    last = relevant.groupBy("merge_key").agg(F.max("staged_id").alias("last_applied"))
+    return newest.join(last, "merge_key", "left").where("last_applied IS NULL OR staged_id > last_applied")
+
+
 def upsert_registry(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge a stream of staged rows into the registry. Per cnpj the greatest ``staged_id`` wins, whenever it comes.
 
-    A batch reads the registry for the rows that it touches and writes only those.
+    The narrow table ``applied_loads`` remembers what has been merged, so a late or repeated row changes nothing. A
+    batch reads the registry for the rows that it touches and writes only those.
     """
     name = "registry-upsert"
     prepare_registry(Run(warehouse, name))
-    # A row without cnpj is inserted whenever it is emitted, so its repeats must not get as far as the aggregation.
-    unnamed = staged.where(~has_text("cnpj")).dropDuplicates(["staged_id"]).withColumn("lone_id", F.col("staged_id"))
-    rows = staged.where(has_text("cnpj")).unionByName(unnamed, allowMissingColumns=True)
+    applied = warehouse.table("applied_loads", schema="merge_key string, staged_id bigint")
 
-    def changed_rows(batch: DataFrame) -> DataFrame:
+    def changed_rows(fresh: DataFrame) -> DataFrame:
         registry = warehouse.registry.read()
-        touched = registry.join(batch.where(has_text("cnpj")), "cnpj", "left_semi").select(registry.columns)
-        return upsert.apply_load(touched, pin(upsert.plan_load(touched, batch)), upsert.greatest_id(registry))
+        touched = registry.join(fresh.where(has_text("cnpj")), "cnpj", "left_semi").select(registry.columns)
+        return upsert.apply_load(touched, pin(upsert.plan_load(touched, fresh)), upsert.greatest_id(registry))
 
     def merge(batch: DataFrame, label: str) -> None:
-        amend_once(warehouse.registry, label, lambda: changed_rows(batch))
+        if not applied.find(label):
+            fresh = pin(_not_yet_applied(batch, applied.read()))
+            amend_once(warehouse.registry, label, lambda: changed_rows(fresh))
+            applied.append(fresh.select("merge_key", "staged_id"), label)
 
-    return start_stream(warehouse, name, keep_last(rows, ["cnpj", "lone_id"], "staged_id"), merge, every)
+    return start_stream(warehouse, name, staged, merge, every)
 
 
 def establishment_states(warehouse: Warehouse) -> Table:

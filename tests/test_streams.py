@@ -16,6 +16,8 @@ from firmatlas.streaming import registry, replies
 from tests.geocoding_rows import entry, key, reply, row
 from tests.support import Stop, assert_same_rows, by_key, connect, read_rows, stopped_at, without_new_ids, write_table
 
+CENTRE = {"cidade": "SARANDI", "latitude": -9.0, "longitude": -52.0}
+
 
 @pytest.fixture
 def feed(spark, small_tables, tmp_path, monkeypatch):
@@ -75,6 +77,21 @@ def test_a_batch_that_was_merged_but_not_committed_is_not_merged_again(spark, st
     assert warehouse.registry.read().count() == 1
 
 
+def test_late_and_repeated_staged_rows_do_not_erase_a_point_set_since(spark, start, make, tmp_path):
+    run = start()
+
+    def take_in(part, *staged_ids):
+        rows = [{"staged_id": staged_id, "cnpj": "1", "cidade": "SARANDI"} for staged_id in staged_ids]
+        write_table(tmp_path / "input", "staged_loads", rows, part)
+        arrivals = stream_input(spark, tmp_path / "input", "staged_loads")
+        registry.upsert_registry(run.warehouse, arrivals).awaitTermination()
+
+    take_in(0, 2)
+    filling.fill_points(run, make("city_centres", CENTRE), stages=[Level.CITY])
+    take_in(1, 1, 2)
+    assert by_key(run.warehouse.registry.read(), "cnpj", "latitude") == {"1": -9.0}
+
+
 def test_late_replies_improve_and_take_back_points(spark, start, tmp_path):
     warehouse = start(
         registry=[row(n, bairro="a", cep=str(n)) for n in (1, 2, 3)], geocode_cache=[entry(key("3"), -23.3)]
@@ -103,7 +120,6 @@ def test_a_miss_does_not_undo_a_point_that_another_job_has_set(spark, start, mak
         replies.apply_replies(run.warehouse, arrivals).awaitTermination()
 
     take_in(0, reply(1, key("1", district="a")))
-    centres = make("city_centres", {"cidade": "SARANDI", "latitude": -9.0, "longitude": -52.0})
-    filling.fill_points(run, centres, stages=[Level.CITY])
+    filling.fill_points(run, make("city_centres", CENTRE), stages=[Level.CITY])
     take_in(1, reply(2, key("1")))
     assert by_key(run.warehouse.registry.read(), "id", "latitude") == {1: -9.0}
