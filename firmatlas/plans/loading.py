@@ -21,9 +21,9 @@ def prepare_registry(run: Run) -> Outcome:
     """Create or migrate the registry: all columns present, no cnpj twice, rows laid out for searching."""
 
     def tidy() -> DataFrame:
-        return upsert.drop_repeated_cnpj(run.warehouse.registry.read()).orderBy(*STORAGE_ORDER)
+        return upsert.drop_repeated_cnpj(run.registry_before("prepare")).orderBy(*STORAGE_ORDER)
 
-    written = run.publish(run.warehouse.registry, "prepare", tidy, verify=_verify_unique_cnpj)
+    written = run.replace_registry("prepare", tidy, verify=_verify_unique_cnpj)
     return run.finish("prepare registry", written.rows, rows_stored=written.counts["rows"])
 
 
@@ -44,7 +44,7 @@ def load_rows(run: Run, staged: DataFrame, keep_coordinates: bool = False) -> Ou
     def merged() -> DataFrame:
         return upsert.apply_load(registry, plan.rows, last_id, keep_coordinates).sortWithinPartitions(*STORAGE_ORDER)
 
-    written = run.publish(run.warehouse.registry, "load", merged)
+    written = run.replace_registry("load", merged)
     figures = {name: plan.counts[name] for name in counts}
     loaded = figures["updated"] + figures["inserted"]
     return run.finish("load", written.rows, plan.rows, rows_loaded=loaded, **figures, last_stored_id=last_id)

@@ -87,17 +87,30 @@ class Run:
         return table.find(self.label(step)) or table.publish(build(), self.label(step), counts, verify)
 
     def registry_before(self, step: str) -> DataFrame:
-        """The registry that the step is going to replace, the same on every attempt.
+        """The registry that the step is going to replace, the same on every attempt."""
+        return self.warehouse.registry.read(as_of=self._base_version(step))
 
-        Saved steps were computed from it, so going on is refused if another run has published in the meantime.
-        """
-        registry = self.warehouse.registry
-        number = self.remember(f"registry-before-{step}", registry.version_number)
-        if registry.version_number() != number and not registry.find(self.label(step)):
-            raise WarehouseError(f"the registry has changed since run {self.name} was stopped; start a new run")
-        return registry.read(as_of=number)
+    def replace_registry(
+        self, step: str, build: Callable[[], DataFrame], verify: Callable[[DataFrame], None] | None = None
+    ) -> Written:
+        """Publish the registry that the step has made of ``registry_before``."""
+
+        def check(written: DataFrame) -> None:
+            if verify:
+                verify(written)
+            self._base_version(step)
+
+        return self.publish(self.warehouse.registry, step, build, verify=check)
 
     def finish(self, job: str, rows: DataFrame, details: DataFrame | None = None, **report: Any) -> Outcome:
         """Log a job's report and return its outcome."""
         log.info("%s, run %s: %s", job, self.name, report)
         return Outcome(rows, report, details)
+
+    def _base_version(self, step: str) -> int:
+        """The registry version that the step starts from. Going on is refused if that would undo another run's work."""
+        registry = self.warehouse.registry
+        number = self.remember(f"registry-before-{step}", registry.version_number)
+        if registry.version_number() != number and not registry.find(self.label(step)):
+            raise WarehouseError(f"the registry has changed since run {self.name} read it; start a new run")
+        return number

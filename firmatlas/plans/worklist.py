@@ -89,7 +89,7 @@ class Worklist:
 
     def publish(self, mark_legacy: bool = True) -> DataFrame:
         """Make ``table`` the stored registry and read it back."""
-        return self.run.publish(self.run.warehouse.registry, self.job, lambda: self.table(mark_legacy)).rows
+        return self.run.replace_registry(self.job, lambda: self.table(mark_legacy)).rows
 
     def _placed(self) -> DataFrame:
         fruitful = [step for step in self._steps if step.counts["placed"]] or self._steps[-1:]

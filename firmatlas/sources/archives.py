@@ -22,8 +22,6 @@ BLOCK_BYTES = 4 << 20
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+[^;\n]*+'
 _RECORD = re.compile(rf"{_FIELD}(?:;{_FIELD})*+(?:\n|\Z)")
 _LINE_END = re.compile(r"\r*\n")
-# Outside Latin-1, so it cannot occur in a record.
-_FIELD_BORDER = "\N{SYMBOL FOR UNIT SEPARATOR}"
 
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
@@ -92,7 +90,7 @@ def _archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa
             yield path, content.as_buffer()
 
 
-def _test_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         readable = pa.array((_opens(content.as_buffer()) for content in batch["content"]), pa.bool_())
         yield pa.record_batch({"file_path": batch["file_path"], "readable": readable})
@@ -109,7 +107,7 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def probe_archives(archives: DataFrame) -> DataFrame:
     """``file_path`` and ``readable``: whether the file is a ZIP archive whose first member, if any, unpacks."""
-    return archives.select("file_path", "content").mapInArrow(_test_batches, "file_path string, readable boolean")
+    return archives.select("file_path", "content").mapInArrow(_probe_batches, "file_path string, readable boolean")
 
 
 def split_fields(record: Column) -> Column:
@@ -122,10 +120,9 @@ def split_fields(record: Column) -> Column:
 
     careful = F.transform(F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(f";({_FIELD})"), 1), unquote)
 
-    # Nearly all records quote every field and have no other quotes. They split at '";"', which is far cheaper.
-    marked = F.replace(record, F.lit('";"'), F.lit(_FIELD_BORDER))
-    inner = F.substring(marked, 2, F.length(marked) - 2)
-    return F.when(marked.rlike(r'^"[^"]*+"\z'), F.split(inner, _FIELD_BORDER)).otherwise(careful)
+    # Nearly all records quote every field and have no other quotes, which allows a far cheaper split.
+    is_plain = record.rlike(r'^"[^"]*+(?:";"[^"]*+)*+"\z')
+    return F.when(is_plain, F.regexp_extract_all(record, F.lit('"([^"]*+)"'), 1)).otherwise(careful)
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:

@@ -60,6 +60,15 @@ def test_a_table_without_schema_cannot_be_read_before_it_is_written(start):
         start().warehouse.table("report").read()
 
 
+def test_a_run_does_not_publish_over_a_change_made_while_it_worked(start, names):
+    run = start(registry=[{"id": 1, "razao_social": "seed"}])
+    registry = run.registry_before("rename")
+    run.warehouse.registry.publish(names({1: "meanwhile"}), "other")
+    with pytest.raises(WarehouseError, match="has changed"):
+        run.replace_registry("rename", lambda: registry)
+    assert stored(run.warehouse.registry) == {1: "meanwhile"}
+
+
 def test_a_run_name_cannot_leave_the_warehouse(start):
     with pytest.raises(ValueError, match="name"):
         Run(start().warehouse, "../elsewhere")
