@@ -25,14 +25,19 @@ def _update(rows: DataFrame, where: Column, values: Mapping[str, Column]) -> Dat
     return rows.withColumns({name: F.when(where, value).otherwise(F.col(name)) for name, value in values.items()})
 
 
+def is_legacy() -> Column:
+    """The row's point was stored before there were precision levels."""
+    return is_located() & F.col("geocoding_nivel").isNull()
+
+
 def mark_legacy_points(rows: DataFrame, at: datetime) -> DataFrame:
-    """Give a level to points stored before there were levels. A stamp that is already there stays."""
+    """Give legacy points a level of their own. A stamp that is already there stays."""
     marks = {
         "geocoding_nivel": F.lit(Level.LEGACY),
         "geocoding_origem": F.lit(Origin.EARLIER),
         STAMP_COLUMN: F.coalesce(STAMP_COLUMN, F.lit(at)),
     }
-    return _update(rows, is_located() & F.col("geocoding_nivel").isNull(), marks)
+    return _update(rows, is_legacy(), marks)
 
 
 def take_points(rows: DataFrame, marks: Mapping[str, Column] | None = None) -> DataFrame:

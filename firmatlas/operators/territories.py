@@ -55,21 +55,22 @@ def nearest_centres(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     return nearest.select("id", *POINT_COLUMNS, "nearest.*")
 
 
-def _band(position: str, first: Column | int, size: Column | int, bands: int) -> Column:
-    return F.floor((F.col(position) - first) * bands / size).cast("int")
-
-
 def _equal_bands(points: DataFrame, columns: int, rows: int) -> DataFrame:
     """A first ``territory`` for every point: equally large bands by longitude, each cut likewise by latitude."""
     eastward = number_rows(points, ["longitude", "id"], "position")
     total = max(eastward.count(), 1)
-    in_columns = eastward.withColumn("column", _band("position", 1, total, columns)).drop("position")
+
+    def band(of: int) -> Column:
+        return F.expr(f"int((position - 1) * {of} div {total})")
+
+    in_columns = eastward.withColumn("column", band(of=columns)).drop("position")
     # Columns take up the same positions in both orders, so finer bands of the second order subdivide them.
     northward = number_rows(in_columns, ["column", "latitude", "id"], "position")
-    return northward.withColumn("territory", _band("position", 1, total, columns * rows))
+    return northward.withColumn("territory", band(of=columns * rows))
 
 
 def _summaries(assigned: DataFrame) -> list[Row]:
+    """Per territory: its sums, whether it has more than one distinct point, and the point farthest from its centre."""
     point = F.struct(*POINT_COLUMNS)
     summaries = assigned.groupBy("territory").agg(
         F.count("*").alias("n"),

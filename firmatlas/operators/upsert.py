@@ -12,7 +12,7 @@ from firmatlas.functions.points import is_located
 from firmatlas.operators.build import empty_as_null
 from firmatlas.operators.joins import lookup
 from firmatlas.sources.schemas import POINT_COLUMNS, TEXT_COLUMNS
-from firmatlas.sources.scratch import pin
+from firmatlas.sources.scratch import pin, pin_counted
 
 # New ids are handed out in this many interleaved sequences, each numbered by its own task.
 ID_SEQUENCES = 4096
@@ -30,9 +30,13 @@ def _survivors(registry: DataFrame, winners: DataFrame) -> DataFrame:
     return lookup(registry, winners, "cnpj").where("old_id IS NULL OR old_id = id")
 
 
-def drop_repeated_cnpj(registry: DataFrame) -> DataFrame:
-    """Of rows that share a cnpj keep the one with the greatest id. Rows without cnpj all stay."""
-    return _survivors(registry, pin(repeated_cnpj(registry))).select(registry.columns)
+def drop_repeated_cnpj(registry: DataFrame) -> tuple[DataFrame, int]:
+    """Of rows that share a cnpj keep the one with the greatest id; rows without cnpj all stay.
+
+    Also returns how many cnpj were repeated.
+    """
+    winners, counts = pin_counted(repeated_cnpj(registry))
+    return _survivors(registry, winners).select(registry.columns), counts["rows"]
 
 
 def greatest_id(registry: DataFrame) -> int:
@@ -106,6 +110,12 @@ def apply_load(registry: DataFrame, plan: DataFrame, last_id: int, keep_coordina
     return kept.unionByName(inserted, allowMissingColumns=True)
 
 
+def loaded_rows(registry: DataFrame, plan: DataFrame, last_id: int, keep_coordinates: bool = False) -> DataFrame:
+    """Only the rows that ``apply_load`` overwrites or inserts."""
+    touched = lookup(registry, plan.where("old_id IS NOT NULL"), "cnpj", "left_semi").select(registry.columns)
+    return apply_load(touched, plan, last_id, keep_coordinates)
+
+
 def upsert(registry: DataFrame, staged: DataFrame, keep_coordinates: bool = False) -> DataFrame:
     """Plan and apply a load in one call."""
     return apply_load(registry, pin(plan_load(registry, staged)), greatest_id(registry), keep_coordinates)

@@ -63,10 +63,12 @@ def geocode_by_address(
 ) -> Outcome:
     """Give stored pending rows the point of their address. Stored duplicates go first; levels do not change."""
     cache = refresh_cache(run, replies)
-    work = Worklist(run, "by-address", upsert.drop_repeated_cnpj(run.registry_before("by-address")), cities)
+    registry, repeats = upsert.drop_repeated_cnpj(run.registry_before("by-address"))
+    work = Worklist(run, "by-address", registry, cities)
     step = work.advance("lookup", lambda rows: _look_up_first(rows, cache, ["cidade", "id"], limit), **_counts())
     report = _request_the_rest(run, work.job, step)
-    return run.finish("geocode by address", work.publish(mark_legacy=False), step.rows, **report)
+    table = work.publish(mark_legacy=False, rows_removed=repeats > 0)
+    return run.finish("geocode by address", table, step.rows, **report)
 
 
 def refine_view(run: Run) -> Outcome:

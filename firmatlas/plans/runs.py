@@ -12,7 +12,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.errors import WarehouseError
-from firmatlas.sources.tables import Counts, Table, Written
+from firmatlas.sources.tables import Counts, Table, Verify, Written
 from firmatlas.sources.warehouse import Warehouse
 
 log = logging.getLogger("firmatlas")
@@ -75,32 +75,34 @@ class Run:
         """An intermediate table that only this run reads."""
         return self.publish(Table(self.folder / step), step, build, counts)
 
-    def publish(
-        self,
-        table: Table,
-        step: str,
-        build: Callable[[], DataFrame],
-        counts: Counts | None = None,
-        verify: Callable[[DataFrame], None] | None = None,
-    ) -> Written:
+    def publish(self, table: Table, step: str, build: Callable[[], DataFrame], counts: Counts | None = None) -> Written:
         """Replace a table's rows, unless this step of this run already has."""
-        return table.find(self.label(step)) or table.publish(build(), self.label(step), counts, verify)
+        return table.find(self.label(step)) or table.publish(build(), self.label(step), counts)
 
     def registry_before(self, step: str) -> DataFrame:
         """The registry that the step is going to replace, the same on every attempt."""
         return self.warehouse.registry.read(as_of=self._base_version(step))
 
-    def replace_registry(
-        self, step: str, build: Callable[[], DataFrame], verify: Callable[[DataFrame], None] | None = None
-    ) -> Written:
-        """Publish the registry that the step has made of ``registry_before``."""
+    def update_registry(
+        self, step: str, whole: Callable[[], DataFrame], changed: DataFrame | None = None, verify: Verify | None = None
+    ) -> DataFrame:
+        """Publish the ``whole`` registry that the step has made of ``registry_before``, and read it back.
+
+        A step that removes no rows can also name the ``changed`` ones. If they are few, only they are written.
+        """
+        registry, label = self.warehouse.registry, self.label(step)
 
         def check(written: DataFrame) -> None:
             if verify:
                 verify(written)
             self._base_version(step)
 
-        return self.publish(self.warehouse.registry, step, build, verify=check)
+        written = registry.find(label)
+        if not written and changed is not None and registry.prefers_amending(changed):
+            written = registry.amend(changed, label, verify=check)
+        elif not written:
+            written = registry.publish(whole(), label, verify=check)
+        return registry.read(as_of=written.version.number)
 
     def finish(self, job: str, rows: DataFrame, details: DataFrame | None = None, **report: Any) -> Outcome:
         """Log a job's report and return its outcome."""

@@ -22,8 +22,7 @@ class Worklist:
     """The pending rows of some cities, on their way to a point.
 
     A step sees the rows that are still pending and saves them, with a point or without. So each step writes less than
-    the one before, a restart finds the finished ones, and the rest of the registry is only read, never shuffled, until
-    the table is put together at the end.
+    the one before, a restart finds the finished ones, and the rest of the registry is never shuffled.
     """
 
     def __init__(self, run: Run, job: str, registry: DataFrame, cities: Sequence[str]):
@@ -87,9 +86,13 @@ class Worklist:
         untouched = fills.mark_legacy_points(self._untouched, self.run.time) if mark_legacy else self._untouched
         return untouched.unionByName(self.worked().select(self._columns))
 
-    def publish(self, mark_legacy: bool = True) -> DataFrame:
-        """Make ``table`` the stored registry and read it back."""
-        return self.run.replace_registry(self.job, lambda: self.table(mark_legacy)).rows
+    def publish(self, mark_legacy: bool = True, rows_removed: bool = False) -> DataFrame:
+        """Make ``table`` the stored registry and read it back. ``rows_removed`` says that the job left some out."""
+        changed = self.worked().where(is_located()).select(self._columns)
+        if mark_legacy:
+            legacy = fills.mark_legacy_points(self._untouched.where(fills.is_legacy()), self.run.time)
+            changed = changed.unionByName(legacy)
+        return self.run.update_registry(self.job, lambda: self.table(mark_legacy), None if rows_removed else changed)
 
     def _placed(self) -> DataFrame:
         fruitful = [step for step in self._steps if step.counts["placed"]] or self._steps[-1:]

@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression triples the time it takes to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The steps of a job generate much the same code again and again; these let them reuse the compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -16,9 +16,12 @@ from firmatlas.sources.scratch import write_counted
 from firmatlas.sources.versions import Version, Versions
 
 Counts = Mapping[str, Column]
+Verify = Callable[[DataFrame], None]
 
 # After this many small changes the next one rewrites the table, which keeps reading cheap.
 MAX_CHANGES = 16
+# A change of up to this many rows is small: the keys of all such changes together can still be broadcast by readers.
+MAX_SMALL_CHANGE = 100_000
 
 _WHOLE, _ADDED, _CHANGED = "whole", "added", "changed"
 
@@ -99,7 +102,7 @@ class Table:
         rows: DataFrame,
         label: str,
         counts: Counts | None = None,
-        verify: Callable[[DataFrame], None] | None = None,
+        verify: Verify | None = None,
     ) -> Written:
         """Replace the table's rows. If ``verify`` raises on the written rows, the old ones stay current."""
         return self._write(rows, label, _WHOLE, counts, verify)
@@ -110,13 +113,17 @@ class Table:
             return self.publish(self.read().unionByName(rows), label)
         return self._write(rows, label, _ADDED)
 
-    def amend(self, rows: DataFrame, label: str) -> Written:
+    def amend(self, rows: DataFrame, label: str, verify: Verify | None = None) -> Written:
         """Add rows or replace those with the same key, without rewriting the table."""
         if self._rewrite_is_due():
             current = self.read()
             merged = current.join(rows, self.key, "left_anti").unionByName(rows)
-            return self.publish(merged.select(current.columns), label)
-        return self._write(rows, label, _CHANGED)
+            return self.publish(merged.select(current.columns), label, verify=verify)
+        return self._write(rows, label, _CHANGED, verify=verify)
+
+    def prefers_amending(self, rows: DataFrame) -> bool:
+        """Whether it is cheaper, for readers too, to ``amend`` these rows than to ``publish`` the whole table."""
+        return not self._rewrite_is_due() and rows.count() <= MAX_SMALL_CHANGE
 
     def _before_first_write(self) -> DataFrame:
         if self.schema is None:
@@ -145,7 +152,7 @@ class Table:
         label: str,
         content: str,
         counts: Counts | None = None,
-        verify: Callable[[DataFrame], None] | None = None,
+        verify: Verify | None = None,
     ) -> Written:
         def write(folder: Location) -> dict:
             counted = write_counted(rows, folder.path, counts)

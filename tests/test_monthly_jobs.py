@@ -11,9 +11,9 @@ import pytest
 from firmatlas.errors import InputError, WarehouseError
 from firmatlas.operators import history, upsert
 from firmatlas.operators.records import MonthlyFiles
-from firmatlas.plans import building, exporting, loading, monthly
+from firmatlas.plans import building, exporting, filling, loading, monthly
 from firmatlas.plans.runs import Run
-from firmatlas.settings import Selection
+from firmatlas.settings import Level, Selection
 from firmatlas.sources.schemas import COMPANY_FIELDS, ESTABLISHMENT_FIELDS, REGISTRY_COLUMNS
 from tests.support import AS_IF_LARGE, archive, as_dicts, assert_same_rows, by_key, configured, line, stopped_at
 
@@ -151,6 +151,28 @@ def test_loading_again_changes_nothing_and_ids_do_not_depend_on_partitions(spark
     assert_same_rows(upsert.upsert(once, staged), expected)
 
 
+def test_small_loads_and_fills_write_only_their_rows_and_give_the_same_table(start, make, monkeypatch):
+    point = {"cidade": "SARANDI", "latitude": 1.0, "longitude": 1.0}
+    stored = [{"id": n, "cnpj": str(n), **point, "geocoding_nivel": "exato" if n else None} for n in range(20)]
+    staged = make("staged_loads", *({"staged_id": n, "cnpj": str(n), "cidade": "SARANDI"} for n in (7, 77)))
+    first = start(registry=stored)
+    warehouse = first.warehouse
+
+    def load_and_fill(name):
+        warehouse.registry.publish(make("registry", *stored), "reset")
+        run = Run(warehouse, name, at=first.time)
+        loading.load_rows(run, staged)
+        rows = filling.fill_points(run, make("city_centres", point), stages=[Level.CITY]).rows
+        return rows, [warehouse.registry.find(run.label(step)).counts["rows"] for step in ("load", "fill")]
+
+    amended, rows_written = load_and_fill("small")
+    assert rows_written == [2, 3]
+    monkeypatch.setattr("firmatlas.sources.tables.MAX_SMALL_CHANGE", 1)
+    rewritten, rows_written = load_and_fill("large")
+    assert rows_written == [21, 21]
+    assert_same_rows(amended, rewritten)
+
+
 def test_a_stopped_run_cannot_overwrite_what_a_later_run_published(start, make, monkeypatch):
     run = start()
     staged = make("staged_loads", {"staged_id": 1, "cnpj": "1"})

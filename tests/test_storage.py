@@ -65,7 +65,7 @@ def test_a_run_does_not_publish_over_a_change_made_while_it_worked(start, names)
     registry = run.registry_before("rename")
     run.warehouse.registry.publish(names({1: "meanwhile"}), "other")
     with pytest.raises(WarehouseError, match="has changed"):
-        run.replace_registry("rename", lambda: registry)
+        run.update_registry("rename", lambda: registry)
     assert stored(run.warehouse.registry) == {1: "meanwhile"}
 
 
