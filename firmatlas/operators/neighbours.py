@@ -50,6 +50,7 @@ def _cube(level: int, indices: list[Column]) -> Column:
 
 
 def _in_cubes(spots: DataFrame, level: int, side_m: float) -> DataFrame:
+    """The spots with the names of their ``cube`` on this level and of its ``parent``. Each group has its own cubes."""
     cube = _cube(level, [F.floor(F.col(axis) / side_m) for axis in AXES])
     parent = F.col("cube") if level else F.lit("")
     # The parent is part of the name, so that rounding can never put one small cube into two large ones.
@@ -80,7 +81,7 @@ def _root_pairs(boxes: DataFrame, radius_m: float, side_m: float) -> DataFrame:
     return reaching.join(reached, "cube").select("a", "b", F.lit(float(radius_m)).alias("lonely_m"))
 
 
-def _judge(pairs: DataFrame, radius_m: float, leaf_spots: float) -> DataFrame:
+def _classify(pairs: DataFrame, radius_m: float, leaf_spots: float) -> DataFrame:
     """Drop the pairs that are out of reach and say what is to be done with the others."""
     gap = _length("greatest(a.#_low - b.#_high, b.#_low - a.#_high, 0)")
     span = _length("greatest(a.#_high - b.#_low, b.#_high - a.#_low)")
@@ -105,13 +106,14 @@ def _settle_cube_pairs(spots: DataFrame, radius_m: float, leaf_spots: int) -> tu
     side_m = radius_m * _ROOT_SIDE_IN_RADII
     members = [_in_cubes(spots, 0, side_m)]
     candidates = _root_pairs(_boxes(members[0]), radius_m, side_m)
-    judged = []
+    classified = []
     for level in count(1):
         limit = leaf_spots if side_m > _SMALLEST_SIDE_M else float("inf")
-        pairs, counts = pin_counted(_judge(candidates, radius_m, limit), {"open": F.expr("count_if(action = 'split')")})
-        judged.append(pairs)
+        still_open = {"open": F.expr("count_if(action = 'split')")}
+        pairs, counts = pin_counted(_classify(candidates, radius_m, limit), still_open)
+        classified.append(pairs)
         if not counts["open"]:
-            return reduce(DataFrame.union, members), reduce(DataFrame.union, judged)
+            return reduce(DataFrame.union, members), reduce(DataFrame.union, classified)
 
         side_m /= _SPLIT
         undecided = pairs.where("action = 'split'").selectExpr("cube AS parent_a", "b.cube AS parent_b", "lonely_m")

@@ -85,7 +85,7 @@ def alert_searches(
     )
 
     def record(batch: DataFrame, label: str) -> None:
-        # Asking the registry for the batch's cnpj, not the other way round, lets a small batch be broadcast.
+        # Picking the batch's cnpj out of the registry first lets a small batch be broadcast.
         stored = warehouse.registry.read().select("cnpj").join(batch, "cnpj", "left_semi").distinct()
         amend_once(search_alerts(warehouse), label, lambda: batch.join(stored, "cnpj", "left_anti"))
 

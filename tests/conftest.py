@@ -10,7 +10,7 @@ from firmatlas.plans.runs import Run
 from firmatlas.session import build_session
 from firmatlas.sources.warehouse import Warehouse
 from tests import rough_tables
-from tests.support import connect, frame, plan_of, write_table
+from tests.support import AS_IF_LARGE, SIZE_THRESHOLDS, configured, connect, frame, plan_of, write_table
 
 
 def pytest_configure(config):
@@ -19,6 +19,7 @@ def pytest_configure(config):
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="compare the queries on this folder of tables instead of the roughened sample")
+    parser.addoption("--as-if-large", action="store_true", help="run the queries as they run on large tables")
 
 
 @pytest.fixture(scope="session")
@@ -89,7 +90,11 @@ def query_results(request, spark, tables):
     """Run the queries of all selected tests side by side, checking the plan of everything that they write or return."""
     wanted = [mark.args[0] for item in request.session.items for mark in item.iter_markers("query")]
     write = DataFrame.write.fget
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+    large = request.config.getoption("--as-if-large", False)
+    settings = configured(spark, AS_IF_LARGE if large else {})
+    with settings, pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        for threshold in SIZE_THRESHOLDS if large else ():
+            patch.setattr(threshold, 0)
         patch.setattr(DataFrame, "write", property(lambda rows: write(_scalable(rows))))
         return {query: pool.submit(lambda run=query: _scalable(run(spark, tables)).toArrow()) for query in wanted}
 

@@ -143,6 +143,14 @@ def configured(spark: SparkSession, settings: dict):
 # Small inputs, handled as large ones would be: nothing broadcast on Spark's own accord, no partitions merged.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
+# The sizes beyond which the library changes its way of working.
+SIZE_THRESHOLDS = (
+    "firmatlas.operators.joins.BROADCAST_BYTES",
+    "firmatlas.operators.joins._OBVIOUSLY_SMALL_BYTES",
+    "firmatlas.operators.search._MAX_NAMED_CITIES",
+    "firmatlas.sources.tables.MAX_SMALL_CHANGE",
+)
+
 
 class Stop(Exception):
     """Stands for whatever kills a job."""
