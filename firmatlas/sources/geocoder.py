@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from http import HTTPStatus
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from firmatlas.settings import REGION_BOX, SECONDS_PER_CALL, Box, Provider, Repl
 from firmatlas.sources.schemas import SCHEMAS
 
 TIMEOUT_SECONDS = 30
+# Each throttled call in a row doubles the pause, up to this many times its normal length.
+MAX_SLOWDOWN = 64
 
 # Takes a URL and headers; gives the HTTP status and body, both None if nothing came back.
 Transport = Callable[[str, Mapping[str, str]], tuple[int | None, str | None]]
@@ -51,7 +54,11 @@ def http_get(url: str, headers: Mapping[str, str]) -> tuple[int | None, str | No
 
 @dataclass(frozen=True)
 class Geocoder:
-    """A service at ``url`` that may be called once every ``pause_seconds``, by ``lanes`` tasks that share that rate."""
+    """A service at ``url`` that may be called once every ``pause_seconds``.
+
+    Several ``lanes`` of tasks share that rate on average, which helps where answers are slow. A lane that is told it
+    asks too often waits longer. Leave speculative execution off, as a second attempt would make the same calls.
+    """
 
     url: str
     provider: Provider = Provider.NOMINATIM
@@ -110,13 +117,15 @@ def _call_each(
     pause_seconds: float,
     transport: Transport,
 ) -> Iterator[pa.RecordBatch]:
+    slowdown = 1
     for batch in batches:
         calls = batch.to_pylist()
         for call in calls:
             # Waiting before a call, not after it, keeps the rate when a task follows another or is retried.
-            time.sleep(pause_seconds)
+            time.sleep(pause_seconds * slowdown)
             # The key is added here so that it never shows in a query plan or event log.
             query = [(name, value) for name, value in [*call["parameters"], ("key", api_key)] if value]
             call["http_status"], call["body"] = transport(f"{url}?{urllib.parse.urlencode(query)}", headers)
             call["received_at"] = datetime.now(UTC)
+            slowdown = min(2 * slowdown, MAX_SLOWDOWN) if call["http_status"] == HTTPStatus.TOO_MANY_REQUESTS else 1
         yield pa.RecordBatch.from_pylist(calls, _CALL_SCHEMA)

@@ -3,8 +3,10 @@
 import io
 import urllib.error
 from datetime import timedelta
+from types import SimpleNamespace
 from urllib.parse import parse_qsl, urlsplit
 
+import pyarrow as pa
 import pytest
 
 from firmatlas.operators import queues, requests
@@ -12,6 +14,7 @@ from firmatlas.operators.queues import Sampling
 from firmatlas.plans import address_lookups, asking, caching, filling, geocoding, requesting
 from firmatlas.plans.runs import Run
 from firmatlas.settings import Level, Provider
+from firmatlas.sources import geocoder
 from firmatlas.sources.geocoder import Geocoder, http_get
 from tests.geocoding_rows import entry, key, reply, row
 from tests.support import by_key, stopped_at
@@ -178,6 +181,14 @@ def test_live_calls_keep_the_rate_and_are_not_repeated_after_a_stop(spark, start
     assert "address=for+the+other+service" in call.body and call.body.endswith("key=made-up")
 
 
+def test_throttled_calls_slow_a_lane_down_until_one_gets_through(monkeypatch):
+    statuses, pauses = iter([200, 429, 429, 200, 200]), []
+    monkeypatch.setattr(geocoder, "time", SimpleNamespace(sleep=pauses.append))
+    calls = pa.RecordBatch.from_pylist([{"parameters": []}] * 5)
+    list(geocoder._call_each([calls], "https://geocoder.example/", {}, None, 1.5, lambda *_: (next(statuses), "")))
+    assert pauses == [1.5, 1.5, 3, 6, 1.5]
+
+
 @pytest.mark.parametrize(
     ("failure", "recorded"),
     [
