@@ -6,9 +6,8 @@ those of the tiktoken library for the same ranks and pattern.
 
 import base64
 import heapq
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import chain, count, islice
+from itertools import chain, count, filterfalse
 from pathlib import Path
 
 import duckdb
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import as_binaries, bounds_of, from_binaries, ranges
 from firmatlas.llm.frames import annotate, text_of
-from firmatlas.llm.words import as_strings
+from firmatlas.llm.words import as_bytes, as_strings
 
 # How the public 50k vocabularies cut text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,9 +57,10 @@ WITH RECURSIVE tokens(word, start, stop, id, next_id, done) AS (
 SELECT word, id FROM tokens WHERE done ORDER BY word, start
 """
 
+# One thread aggregates the rows in the order in which they are sorted. A sort per text takes three times as long.
 SPELL_IDS = """
-SELECT row, CASE WHEN count(hex) = count(*) THEN unhex(string_agg(hex, '' ORDER BY position)) END AS content
-FROM ids LEFT JOIN vocabulary USING (id)
+SELECT row, CASE WHEN count(hex) = count(*) THEN unhex(string_agg(hex, '')) END AS content
+FROM (SELECT row, hex FROM ids LEFT JOIN vocabulary USING (id) ORDER BY position)
 GROUP BY row
 """
 
@@ -112,15 +112,14 @@ class Codec:
         """The packed ids of each text, and how many they are."""
         if len(self._numbers) > REMEMBERED_WORDS:
             self._forget()
-        known = len(self._numbers)
-        self._numbers.default_factory = count(known).__next__
-        numbered = [list(map(self._numbers.__getitem__, self._pattern.findall(text))) for text in as_strings(texts)]
-        fresh = list(islice(reversed(self._numbers), len(self._numbers) - known))
-        self._learn([word.encode() for word in reversed(fresh)])
+        split = [pa.array(self._pattern.findall(text), pa.string()) for text in as_strings(texts)]
+        coded = pa.concat_arrays(split).dictionary_encode()
+        distinct = as_bytes(coded.dictionary)
+        self._learn(list(filterfalse(self._numbers.__contains__, distinct)))
 
-        words = np.fromiter(chain.from_iterable(numbered), np.int64)
+        words = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64)[coded.indices.to_numpy()]
         sizes = self._bounds[words + 1] - self._bounds[words]
-        bounds = bounds_of(sizes)[bounds_of(np.array([len(text) for text in numbered]))]
+        bounds = bounds_of(sizes)[bounds_of(np.array([len(text) for text in split]))]
         return as_binaries(self._ids[ranges(self._bounds[words], sizes)], bounds), np.diff(bounds)
 
     def decode(self, packed: pa.Array) -> list[bytes | None]:
@@ -132,11 +131,12 @@ class Codec:
         return [contents.get(row, b"") for row in range(len(packed))]
 
     def _forget(self) -> None:
-        self._numbers: defaultdict[str, int] = defaultdict()
+        self._numbers: dict[bytes, int] = {}
         self._ids, self._bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     def _learn(self, words: Sequence[bytes]) -> None:
-        """Append the ids of new words. A word that is a token is not merged at all."""
+        """Number new words and append their ids. A word that is a token is not merged at all."""
+        self._numbers.update(zip(words, count(len(self._numbers))))
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         direct = np.fromiter(map(self._ranks.__contains__, words), bool, len(words)) | (sizes > LONG_WORD_BYTES)
         ids = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
