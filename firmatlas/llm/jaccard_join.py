@@ -148,7 +148,7 @@ def _first_regions(nodes: DataFrame, percent: int, space: Workspace) -> DataFram
     """The nodes that may have a partner, as members for the join.
 
     Order all shingles by how many sets hold them. If two sets link, the first shingle that they share comes before
-    either has passed the share that a partner may lack. Shingles with the same ``holders`` are handled as one.
+    either has passed the share that a partner may lack. Both are therefore tied to that shingle's first holder.
     """
 
     def unpack(elements: pa.Array) -> list:
@@ -156,20 +156,20 @@ def _first_regions(nodes: DataFrame, percent: int, space: Workspace) -> DataFram
 
     lists = annotate(nodes, [F.col("elements")], unpack, "shingles array<bigint>")
     uses = lists.select("node", F.explode("shingles").alias("shingle"))
-    held = uses.groupBy("shingle").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("holders"))
-    kinds = uses.join(space.table(held.where("sets > 1")), "shingle").groupBy("node", "sets", "holders").count()
+    held = uses.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("node").alias("other"))
+    kinds = uses.join(space.table(held.where("sets > 1")), "shingle").groupBy("node", "sets", "other").count()
 
     size, per_node = F.col("size"), Window.partitionBy("node")
     shared = F.sum("count").over(per_node)
-    this_and_commoner = F.sum("count").over(per_node.orderBy(F.desc("sets"), F.desc("holders")))
+    this_and_commoner = F.sum("count").over(per_node.orderBy(F.desc("sets"), F.desc("other")))
     rarest = kinds.join(nodes.select("node", "size"), "node").select(
         "node",
-        F.col("holders").alias("other"),
+        "other",
         (100 * this_and_commoner >= percent * size).alias("is_rare"),
         (F.floor(shared * (100 + percent) / percent) - size).alias("reach"),
         (F.sum(F.col("sets") * F.col("count")).over(per_node) / F.sqrt(size)).alias("typical"),
     )
-    rarest = space.table(rarest.where("is_rare"))
+    rarest = space.table(rarest.where("is_rare").distinct())
     regions = connected_components(rarest).withColumnRenamed("component", "region")
     figures = rarest.select("node", "reach", "typical").distinct()
     return nodes.select("node", "weight", "size", "elements").join(figures, "node").join(regions, "node")

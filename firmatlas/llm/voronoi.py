@@ -199,7 +199,7 @@ def _measured(members: DataFrame, space: Workspace) -> tuple[DataFrame, bool]:
 
     own, other = F.expr("IF(side = 2, second, first)"), F.expr("IF(side = 2, first, second)")
     in_reach = (F.col("size") <= other["reach"]) & (other["size"] <= F.col("reach"))
-    measured = members.join(regions, "region").where(in_reach).select(
+    measured = lookup(members, regions, "region", "inner").where(in_reach).select(
         *_MEMBER_COLUMNS,
         "load",
         "crowded",
