@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import as_binaries, changes, from_binaries, merge_spans, mix
-from firmatlas.llm.frames import slices, text_of
+from firmatlas.llm.frames import prefer_small_batches, slices, text_of
 
 # The records that a task gathers before it applies the rule, and the text whose names fill a bucket of about that size.
 RECORDS_AT_ONCE = 400_000
@@ -62,6 +62,7 @@ def census(rows: DataFrame, name: Callable[[pa.RecordBatch], Named], rule: Rule,
 
     ``rows`` has a text as its first column and a ``key`` of place and version. Names have ``bits`` bits.
     """
+    prefer_small_batches(rows.sparkSession)
     record = np.dtype([("name", "<u8", (bits // 64,)), ("span", _SPAN)])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,7 @@ from firmatlas.llm.arrays import changes
 # Python works on about this much text at a time, which bounds its memory whatever size Spark's batches have.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LAST_PLACE = (1 << 63) - 1
 
 
@@ -34,6 +35,15 @@ def document_key() -> Column:
     return F.struct(place.alias("place"), F.xxhash64(text_of()).alias("version"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MB at a time, unless the session has chosen a size.
+
+    A batch is held twice in the JVM and twice in Python. Those of the default 64 MB cost memory and gain nothing here.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows with about ``SLICE_BYTES`` in their first column."""
     sizes = pc.binary_length(batch.column(0)).fill_null(0).to_numpy()
@@ -46,6 +56,7 @@ def annotate(rows: DataFrame, inputs: Sequence[Column], compute: Callable[..., S
 
     The first input is the bulky one. Only the inputs travel to Python, and each task has its own copy of ``compute``.
     """
+    prefer_small_batches(rows.sparkSession)
     result = DataType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
