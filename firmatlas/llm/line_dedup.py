@@ -42,7 +42,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFr
         places = space.table(lines.drop("line"))
         kept = space.table(places.groupBy("line_id").agg(F.min("place").alias("place")))
         if max_edits:
-            suspects = space.table(_with_text(lookup(kept, _suspects(lines, max_edits), "line_id", "semi"), keyed))
+            suspected = space.table(lookup(kept, _suspects(lines, max_edits), "line_id", "semi"))
+            suspects = space.table(_with_text(suspected, keyed))
             kept = lookup(kept, _near_earlier(suspects, max_edits, space), "line_id", "anti")
         dropped = places.join(kept, "place", "anti").select("place.*")
         removed = pin(dropped.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("numbers")))
@@ -79,7 +80,8 @@ def _with_text(places: DataFrame, keyed: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["place"]["number"]]))
 
     fetched = F.transform(F.array(F.split("text", "\n")), fetch)[0]
-    return lookup(keyed, wanted, "key", "inner").select(F.inline(fetched)).distinct()
+    # The wanted lines grow with the corpus, so they are never broadcast; hashing them spares sorting the texts.
+    return lookup(keyed, wanted.hint("shuffle_hash"), "key", "inner").select(F.inline(fetched)).distinct()
 
 
 def _suspects(lines: DataFrame, holes: int) -> DataFrame:
