@@ -1,18 +1,16 @@
 """Text cleaning. "Empty" means null or ''; the cleaners return '' for null."""
 
-import unicodedata
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from firmatlas.functions.accents import without_accents
+
 ColumnOrName = Column | str
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
     map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
-COMBINING_ACCENTS = range(0x300, 0x370)
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -61,28 +59,10 @@ def squeeze(text: ColumnOrName) -> Column:
     return F.regexp_replace(strip_upper(text), r"(?U)\s+", " ")
 
 
-@cache
-def _accent_table() -> tuple[str, str]:
-    """Arguments for ``translate`` that have the effect of NFD followed by dropping U+0300 to U+036F.
-
-    Spark has no Unicode normalisation, so the effect is tabulated for the alphabets below U+3000. Characters without
-    a replacement come last, which makes ``translate`` delete them.
-    """
-    replaced, dropped = {}, []
-    for character in map(chr, range(0x80, 0x3000)):
-        base = "".join(part for part in unicodedata.normalize("NFD", character) if ord(part) not in COMBINING_ACCENTS)
-        if not base:
-            dropped.append(character)
-        elif len(base) == 1 and base != character:
-            replaced[character] = base
-    return "".join([*replaced, *dropped]), "".join(replaced.values())
-
-
 def fold(text: ColumnOrName) -> Column:
-    """Drop accents, composed or not, then strip and upper-case."""
+    """Decompose (NFD) and drop the accents U+0300 to U+036F, then strip and upper-case."""
     text = as_column(text)
-    is_ascii = F.octet_length(text) == F.length(text)
-    return strip_upper(F.when(is_ascii, text).otherwise(F.translate(text, *_accent_table())))
+    return strip_upper(F.when(F.octet_length(text) == F.length(text), text).otherwise(without_accents(text)))
 
 
 def zero_pad(text: Column, width: int) -> Column:

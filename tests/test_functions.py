@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from firmatlas.functions import addresses, display, identifiers, json_text, matching, numbers, text
+from firmatlas.functions import accents, addresses, display, identifiers, json_text, matching, numbers, text
 from tests import brute_force
 from tests.support import configured
 
@@ -77,6 +77,18 @@ def test_folding_equals_unicode_decomposition_for_european_alphabets(apply):
     assert apply(text.fold, letters) == expected
 
 
+def test_accents_are_dropped_after_full_decomposition_in_every_script(apply):
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code <= 0xDFFF]
+    special = [one for one in characters if unicodedata.combining(one) or unicodedata.normalize("NFD", one) != one]
+    dice = random.Random(4)
+    dice.shuffle(special)
+    marks = [*filter(unicodedata.combining, special), "\u034f", "a", "\n"]
+    texts = ["".join(special[at : at + 9]) for at in range(0, len(special), 9)] + characters[:0x2100]
+    texts += ["".join(dice.choices(some, k=8)) for some in (marks, characters) for _ in range(300)]
+    expected = [re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFD", one)) for one in texts]
+    assert apply(accents.without_accents, texts) == expected
+
+
 def test_plain_decimals_are_the_shortest(apply):
     dice = random.Random(1)
     values = [0.0, -0.0, 10.0, -23.0, 1e-7, -1.05e-4]
