@@ -23,7 +23,8 @@ def whole_value(text: ColumnOrName, data_type: str) -> Column:
         pair = result["pair"]
         return F.when(result["broken"].isNull() & (F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
 
-    return F.transform(F.array(parsed), checked)[0]
+    # A text that closes the pair by itself has to open another member for the rest of the wrapper.
+    return F.when(F.size(F.json_object_keys(wrapped)) == 1, F.transform(F.array(parsed), checked)[0])
 
 
 def array_items(text: ColumnOrName) -> Column:

@@ -54,6 +54,8 @@ def read_replies(replies: DataFrame, box: Box = REGION_BOX) -> DataFrame:
     first_inside = F.get(F.filter(places, lambda place: in_box(box, place["latitude"], place["longitude"])), 0)
     refused = enveloped & ~or_empty(status).isin("OK", "ZERO_RESULTS")
     unusable = only_first & first.isNotNull() & (first["latitude"].isNull() | first["longitude"].isNull())
+    # Read as a text, an array looks the same as a string that holds one.
+    has_results = (status == "OK") & object_fields("body", "results array<string>")["results"].isNotNull()
     error_text = (
         F.when(F.expr("http_status IS NULL OR http_status >= 400"), "http")
         .when(F.col("_envelope").isNull() & items.isNull(), "json")
@@ -62,7 +64,7 @@ def read_replies(replies: DataFrame, box: Box = REGION_BOX) -> DataFrame:
     )
     return (
         replies.withColumn("_envelope", F.when(enveloped, whole_value("body", _ENVELOPE)))
-        .withColumn("_array", F.when(~enveloped, F.col("body")).when(status == "OK", F.col("_envelope.results")))
+        .withColumn("_array", F.when(~enveloped, F.col("body")).when(has_results, F.col("_envelope.results")))
         .withColumn("_items", array_items("_array"))
         .withColumn(
             "_places",

@@ -24,6 +24,8 @@ CASES = {
     ("list", 200, json.dumps(INSIDE)): ("error", "json"),
     ("first", 200, json.dumps([OUTSIDE, INSIDE])): ("hit", -23.14),
     ("first", 200, json.dumps([None, INSIDE])): ("error", "place"),
+    ("list", 200, json.dumps([INSIDE]) + ',null],"x":[1'): ("error", "json"),
+    ("status", 200, status("OK", results='[{"geometry": {"location": {"lat": -23.3, "lng": -52}}}]')): ("miss", None),
     ("first", 200, "[]"): ("miss", None),
     ("status", 200, status("OK", {"lat": "-23.2", "lng": "-52"}, {"lat": -23.3, "lng": -52})): ("hit", -23.3),
     ("status", 200, status("OK", {"lat": 0, "lng": 0})): ("miss", None),
