@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.identifiers import assemble_cnpj
 from firmatlas.functions.text import strip, strip_upper
+from firmatlas.operators.joins import lookup
 from firmatlas.operators.ranking import keep_first
 from firmatlas.settings import ACTIVE, TARGET_CITIES
 from firmatlas.sources.schemas import ACTIVITY_FIELDS, COMPANY_FIELDS, ESTABLISHMENT_FIELDS, MUNICIPALITY_FIELDS
@@ -86,5 +87,5 @@ def legal_names(companies: DataFrame, company: Column, wanted: DataFrame | None
     """For one month, each ``company`` and the ``razao_social`` of its last record; only ``wanted`` ones if given."""
     records = complete(companies, COMPANY_FIELDS).withColumn("company", company)
     if wanted is not None:
-        records = records.join(wanted.select("company").distinct(), "company", "left_semi")
+        records = lookup(records, wanted.select("company").distinct(), "company", "left_semi")
     return records.groupBy("company").agg(strip(F.max_by("razao_social", file_order())).alias("razao_social"))

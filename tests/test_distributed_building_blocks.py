@@ -8,26 +8,38 @@ from pyspark.sql import functions as F
 from firmatlas.operators import graph
 from firmatlas.operators.joins import lookup
 from firmatlas.operators.ranking import cutoff_values, first_per_group, number_rows
+from firmatlas.operators.records import legal_names
 from tests import brute_force
 from tests.support import AS_IF_LARGE, by_key, configured, plan_of
 
+SMALL_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 64,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
+
 
 def test_a_hot_key_in_a_lookup_is_split_over_several_tasks(spark):
     rows = spark.range(300_000, numPartitions=8).withColumn("key", F.expr("IF(id % 3 = 0, 0, id % 5000)"))
     answers = spark.range(50_000, numPartitions=4).groupBy((F.col("id") % 4000).alias("key")).count()
-    small_tasks = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": 64,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with configured(spark, small_tasks):
+    with configured(spark, SMALL_TASKS):
         total = lookup(rows, answers, "key").agg(F.count("*"), F.count("count"), F.max("id"))
         answered = sum(n % 3 == 0 or n % 5000 < 4000 for n in range(300_000))
         assert total.collect()[0][:2] == (300_000, answered)
         assert "skew=true" in plan_of(total)
 
 
+def test_a_company_with_a_third_of_the_records_is_split_when_its_name_is_looked_up(spark):
+    records = spark.range(300_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS number", "string(id) AS razao_social", "'a' src_file", "id src_line", "7 n_fields"
+    )
+    with configured(spark, SMALL_TASKS):
+        names = legal_names(records, F.col("number"), wanted=spark.range(4000).toDF("company"))
+        assert dict(names.collect())[0] == "299997"
+        assert "skew=true" in plan_of(names)
+
+
 def test_a_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError, match="same types"):
         lookup(spark.range(1), spark.sql("SELECT 0 AS id"), "id")
