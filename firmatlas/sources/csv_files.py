@@ -1,10 +1,5 @@
 """The two CSV layouts: the registry for other programs, and search results for spreadsheets."""
 
-import re
-import uuid
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +7,7 @@ from firmatlas.functions.numbers import plain_decimals
 from firmatlas.functions.text import or_null, strip
 from firmatlas.sources.folders import Location
 from firmatlas.sources.schemas import POINT_COLUMNS, PRECISION_COLUMNS, TEXT_COLUMNS, strings
+from firmatlas.sources.scratch import pin_counted
 
 SHEET_COLUMNS = (*TEXT_COLUMNS, *POINT_COLUMNS, *PRECISION_COLUMNS, "distancia_km")
 
@@ -52,26 +48,21 @@ def _sheet_line() -> Column:
 def write_search_sheets(results: DataFrame, folder: Location) -> None:
     """Write each search's result, nearest first, to ``search_ID.csv`` in a new folder.
 
-    Spreadsheets want a byte order mark, ';' between unquoted cells and no final line feed. Spark's writers end every
-    line, so each search's task writes its own file. A result is no larger than the search's limit.
+    Spreadsheets want a byte order mark, ';' between unquoted cells and no final line feed. Spark's writer ends every
+    value with a separator, so a sheet's own last character, a digit or ';', serves as that.
     """
-    # Arrow reaches the same buckets as Hadoop, under the shorter scheme.
-    uri = re.sub(r"^s3[an]:", "s3:", folder.uri)
-    header = ";".join(SHEET_COLUMNS)
-
-    def write_sheet(sheet: pa.Table) -> pa.Table:
-        lines = sheet.sort_by([("distancia_km", "ascending"), ("id", "ascending")])["line"].to_pylist()
-        files, path = fs.FileSystem.from_uri(uri)
-        # Readers skip names that start with '_', so an attempt that dies halfway leaves nothing behind for them.
-        draft = f"{path}/_{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as stream:
-            stream.write("\n".join([header, *lines]).encode("utf-8-sig"))
-        files.move(draft, f"{path}/search_{sheet['search_id'][0]}.csv")
-        return sheet.select(["search_id"]).slice(0, 1)
-
+    lines = F.sort_array(F.collect_list(F.struct("distancia_km", "id", _sheet_line().alias("line"))))["line"]
+    text = F.concat_ws("\n", F.lit("\N{BYTE ORDER MARK}" + ";".join(SHEET_COLUMNS)), lines)
+    last = F.right("text", F.lit(1))
+    sheets, found = pin_counted(results.groupBy("search_id").agg(text.alias("text")), {"ends": F.collect_set(last)})
     folder.make_folder()
-    lines = results.select("search_id", "distancia_km", "id", _sheet_line().alias("line"))
-    lines.groupBy("search_id").applyInArrow(write_sheet, "search_id bigint").write.save(format="noop", mode="append")
+    for number, ending in enumerate(found["ends"]):
+        parts = folder / f"_parts-{number}"
+        bodies = sheets.where(last == ending).select("search_id", F.left("text", F.length("text") - 1))
+        bodies.write.partitionBy("search_id").text(parts.path, lineSep=ending)
+        for search in (name for name in parts.names() if name.startswith("search_id=")):
+            (file,) = (parts / search).names()
+            (parts / search / file).rename(folder / f"search_{search.removeprefix('search_id=')}.csv")
 
 
 def read_search_sheets(folder: Location) -> DataFrame:

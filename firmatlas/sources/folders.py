@@ -27,11 +27,6 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    @property
-    def uri(self) -> str:
-        """The absolute URI, which means the same on every machine of the cluster."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
-
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
@@ -66,5 +61,9 @@ class Location:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-            raise OSError(f"could not create {self.path}")
+        draft.rename(self)
+
+    def rename(self, target: "Location") -> None:
+        """Give this file its final name."""
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not create {target.path}")
