@@ -56,8 +56,9 @@ def http_get(url: str, headers: Mapping[str, str]) -> tuple[int | None, str | No
 class Geocoder:
     """A service at ``url`` that may be called once every ``pause_seconds``.
 
-    Several ``lanes`` of tasks share that rate on average, which helps where answers are slow. A lane that is told it
-    asks too often waits longer. Leave speculative execution off, as a second attempt would make the same calls.
+    Several ``lanes`` of tasks help where answers are slow. They take turns by the clock, each in its own time slots, so
+    their calls stay a pause apart as far as the machines' clocks agree. A lane that is told it asks too often waits
+    longer. Leave speculative execution off, as a second attempt would make the same calls.
     """
 
     url: str
@@ -81,10 +82,12 @@ class Geocoder:
             url=self.url,
             headers={"User-Agent": self.user_agent},
             api_key=self.api_key,
-            pause_seconds=self.pause_seconds * self.lanes,
+            pause_seconds=self.pause_seconds,
             transport=self.transport,
+            lanes=self.lanes,
         )
-        return calls.repartition(self.lanes, "reply_id").mapInArrow(lane, SCHEMAS["geocode_replies"])
+        dealt = calls.repartition(self.lanes, "reply_id").withColumn("lane", F.spark_partition_id())
+        return dealt.mapInArrow(lane, SCHEMAS["geocode_replies"])
 
     def _parameters(self) -> Column:
         """The query string of each call, as a map in which null values are to be left out."""
@@ -116,13 +119,17 @@ def _call_each(
     api_key: str | None,
     pause_seconds: float,
     transport: Transport,
+    lanes: int = 1,
 ) -> Iterator[pa.RecordBatch]:
-    slowdown = 1
+    slowdown, cycle = 1, pause_seconds * lanes
     for batch in batches:
         calls = batch.to_pylist()
         for call in calls:
             # Waiting before a call, not after it, keeps the rate when a task follows another or is retried.
-            time.sleep(pause_seconds * slowdown)
+            wait = pause_seconds + (slowdown - 1) * cycle
+            if cycle > pause_seconds:
+                wait += (call["lane"] * pause_seconds - time.time() - wait) % cycle
+            time.sleep(wait)
             # The key is added here so that it never shows in a query plan or event log.
             query = [(name, value) for name, value in [*call["parameters"], ("key", api_key)] if value]
             call["http_status"], call["body"] = transport(f"{url}?{urllib.parse.urlencode(query)}", headers)
