@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators.joins import lookup
 from firmatlas.operators.records import MonthlyFiles
-from firmatlas.sources.archives import file_kind, file_name, folder_name, probe_archives, unpack_archives
+from firmatlas.sources.archives import edition, file_kind, file_name, folder_name, probe_archives, unpack_archives
 from firmatlas.sources.schemas import FIELDS_BY_KIND
 from firmatlas.sources.scratch import pin
 
-INSPECTED_SCHEMA = "file_path string, folder string, kind string, readable boolean"
 LANDED_SCHEMA = "file_path string, src_line bigint, fields array<string>, is_short boolean, folder string, kind string"
 
 
@@ -29,22 +28,28 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     return pin(probed.select("file_path", folder_name().alias("folder"), file_kind().alias("kind"), "readable"))
 
 
-def missing_kinds() -> Column:
-    """An aggregate over inspected files: the kinds of which none is readable, with ',' between."""
-    absent = [F.when(F.count_if(F.col("readable") & (F.col("kind") == kind)) == 0, kind) for kind in FIELDS_BY_KIND]
+def list_archives(archives: DataFrame) -> DataFrame:
+    """The files of the four kinds, each with its ``edition``, without unpacking any."""
+    named = archives.select("file_path", edition(archives).alias("edition"), file_kind().alias("kind"))
+    return pin(named.where("kind IS NOT NULL"))
+
+
+def missing_kinds(usable: Column) -> Column:
+    """An aggregate over files: the kinds of which none is usable, with ',' between."""
+    absent = [F.when(F.count_if(usable & (F.col("kind") == kind)) == 0, kind) for kind in FIELDS_BY_KIND]
     return F.concat_ws(",", *absent)
 
 
 def delivery_report(archives: DataFrame) -> DataFrame:
     """The inspected files, each with what its folder lacks and whether that folder is the newest delivery."""
     files = inspect_archives(archives)
-    folders = files.groupBy("folder").agg(missing_kinds().alias("missing_kinds"))
+    folders = files.groupBy("folder").agg(missing_kinds(F.col("readable")).alias("missing_kinds"))
     is_latest = F.col("folder").eqNullSafe(newest_delivery(files))
     return lookup(files, folders, "folder").select(*files.columns, is_latest.alias("is_latest"), "missing_kinds")
 
 
 def landed_records(archives: DataFrame) -> DataFrame:
-    """The records of readable archives of the four kinds, with file, position and whether they are short."""
+    """The unpacked records of archives of the four kinds, with folder, kind and whether they are short."""
     widths = F.create_map(*(F.lit(item) for kind, fields in FIELDS_BY_KIND.items() for item in (kind, len(fields))))
     records = unpack_archives(archives).withColumns({"folder": folder_name(), "kind": file_kind()})
     return records.withColumn("is_short", F.size("fields") < widths[F.col("kind")])

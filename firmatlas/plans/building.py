@@ -89,9 +89,9 @@ def build_by_file(
     def select(establishments: DataFrame) -> DataFrame:
         return build.select_sites(establishments, records.municipalities, selection)
 
-    intake = Intake(run.folder / "files", "src_file", build.SITE_SCHEMA, "src_file string")
+    intake = Intake(run.folder / "files", ["src_file"], build.SITE_SCHEMA, "src_file string")
     for _, establishments in intake.next_lots(records.establishments, files_per_lot):
-        intake.add(select(establishments), establishments.select("src_file").distinct())
+        intake.add(select(establishments), lambda _, lot=establishments: lot.select("src_file").distinct())
 
     sites = intake.rows()
     described = build.describe_sites(build.last_file_wins(sites), records, sites)

@@ -1,51 +1,72 @@
-"""Unpack downloaded archives into a table of records."""
+"""Unpack downloaded archives into a table of records.
+
+An archive is known by its ``edition``: path, time of change and size or checksum. A corrected file is thus landed anew,
+and only the editions that are present now are read. Each is inflated once, into a lot that is not published yet.
+"""
+
+import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.errors import InputError
 from firmatlas.operators import deliveries
+from firmatlas.operators.joins import lookup
 from firmatlas.operators.records import MonthlyFiles
 from firmatlas.plans.runs import Outcome, Run
-from firmatlas.sources.archives import file_kind, folder_name
+from firmatlas.sources.archives import folder_name
 from firmatlas.sources.intake import FILES_PER_LOT, Intake
 from firmatlas.sources.warehouse import Warehouse
 
 
 def landed(warehouse: Warehouse) -> Intake:
-    """The landed records, stored by folder and kind, and the ledger of their archives."""
-    folder = warehouse.folder / "landed"
-    return Intake(folder, "file_path", deliveries.LANDED_SCHEMA, deliveries.INSPECTED_SCHEMA, ["folder", "kind"])
+    """The records of all editions ever landed, stored by folder and kind, and the ledger of the sound ones."""
+    rows, ledger = f"lot string, {deliveries.LANDED_SCHEMA}", "file_path string, edition string, lot string"
+    return Intake(warehouse.folder / "landed", ["file_path", "edition"], rows, ledger, ["folder", "kind"])
+
 
+def _land(
+    intake: Intake, archives: DataFrame, files: DataFrame, files_per_lot: int, check: Callable[[DataFrame], None] | None
+) -> DataFrame:
+    """Land those of the listed files that the ledger lacks, and return the records of all that are sound."""
 
-def _land(intake: Intake, archives: DataFrame, readable: DataFrame, files_per_lot: int) -> None:
-    for in_lot, files in intake.next_lots(readable, files_per_lot):
-        contents = archives.where(in_lot).join(files, "file_path", "left_semi")
-        intake.add(deliveries.landed_records(contents), files)
+    def sound(waiting: DataFrame, written: DataFrame) -> DataFrame:
+        broken = written.where("src_line IS NULL").select("file_path")
+        if check:
+            check(broken)
+        return waiting.join(broken, "file_path", "left_anti").select("file_path", "edition", "lot")
+
+    for in_lot, waiting in intake.next_lots(files, files_per_lot):
+        lot = F.lit(uuid.uuid4().hex)
+        records = deliveries.landed_records(archives.where(in_lot).join(waiting, "file_path", "left_semi"))
+        intake.add(records.withColumn("lot", lot), partial(sound, waiting.withColumn("lot", lot)))
+    present = intake.ledger().join(files, intake.key, "left_semi")
+    return lookup(intake.rows(), present, ["file_path", "lot"], "left_semi").drop("lot")
 
 
 def land_archives(run: Run, archives: DataFrame, files_per_lot: int = FILES_PER_LOT) -> Outcome:
-    """Land every readable archive of the four kinds that has not been landed yet, by this run or an earlier one.
+    """The records of every readable archive of the four kinds. Those that any run has landed are not opened again.
 
     Unreadable archives are listed in the table ``unreadable_archives``, and tried again by the next call.
     """
-    intake = landed(run.warehouse)
-    waiting = intake.without_done(archives.where(file_kind().isNotNull()))
-    inspected = deliveries.inspect_archives(waiting)
-    broken = run.warehouse.table("unreadable_archives").publish(inspected.where("NOT readable"), run.label("land"))
-    _land(intake, archives, inspected.where("readable"), files_per_lot)
-    return run.finish("land archives", intake.rows(), broken.rows, unreadable_archives=broken.counts["rows"])
+    intake, files = landed(run.warehouse), deliveries.list_archives(archives)
+    records = _land(intake, archives, files, files_per_lot, check=None)
+    broken = run.warehouse.table("unreadable_archives").publish(intake.without_done(files), run.label("land"))
+    return run.finish("land archives", records, broken.rows, unreadable_archives=broken.counts["rows"])
 
 
 def land_delivery(run: Run, archives: DataFrame, month: str, files_per_lot: int = FILES_PER_LOT) -> MonthlyFiles:
-    """Land one month's archives and return their records. Nothing is landed unless the delivery is whole and sound."""
+    """Land one month's archives and return their records. Fails unless the delivery is whole and sound."""
     delivery = archives.where(F.col("file_path").startswith(f"{month}/") & (folder_name() == month))
-    inspected = deliveries.inspect_archives(delivery.where(file_kind().isNotNull()))
-    missing, broken = inspected.agg(deliveries.missing_kinds(), F.expr("min(IF(readable, NULL, file_path))")).first()
-    if broken:
-        raise InputError(f"archive {broken} is unreadable")
-    if missing:
+    files = deliveries.list_archives(delivery)
+    if missing := files.agg(deliveries.missing_kinds(F.lit(True))).first()[0]:
         raise InputError(f"delivery {month} has no file of kind {missing}")
-    intake = landed(run.warehouse)
-    _land(intake, delivery, inspected, files_per_lot)
-    return deliveries.named_records(intake.rows().where(F.col("folder") == month))
+
+    def refuse(broken: DataFrame) -> None:
+        if first := broken.agg(F.min("file_path")).first()[0]:
+            raise InputError(f"archive {first} is unreadable")
+
+    records = _land(landed(run.warehouse), delivery, files, files_per_lot, refuse)
+    return deliveries.named_records(records.where(F.col("folder") == month))

@@ -5,12 +5,13 @@ records end and passes them on in small batches. Splitting records into fields,
 JVM after a shuffle, so one huge archive is still parsed by the whole cluster.
 """
 
-import io
 import re
+import urllib.parse
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +26,26 @@ _LINE_END = re.compile(r"\r*\n")
 
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """Downloaded files of up to 2 GB each as an archive table. A file is named by its last folder and its own name."""
+    """Downloaded files as an archive table. A file is named by its last folder and its own name.
+
+    In place of ``content`` it has a ``uri``, from which a task streams it, so it may have any size.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(
-        F.substring_index("path", "/", -2).alias("file_path"), F.col("modificationTime").alias("modified_at"), "content"
+        F.substring_index("path", "/", -2).alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        "length",
+        # Arrow reaches the same buckets as Hadoop, under the shorter scheme.
+        F.regexp_replace("_metadata.file_path", "^s3[an]:", "s3:").alias("uri"),
     )
 
 
+def edition(archives: DataFrame) -> Column:
+    """What tells a file from an earlier or later one at the same path."""
+    checksum = [F.octet_length("content"), F.crc32("content")] if "content" in archives.columns else ["length"]
+    return F.concat_ws("/", F.unix_micros("modified_at"), *checksum)
+
+
 def folder_name() -> Column:
     """The part of ``file_path`` before its last '/', or ''."""
     return F.regexp_extract("file_path", "(?s)^(.*)/", 1)
@@ -48,23 +62,43 @@ def file_kind() -> Column:
     return F.when(name.endswith(".zip"), F.coalesce(*(F.when(name.contains(kind), kind) for kind in FIELDS_BY_KIND)))
 
 
-def _blocks(content: pa.Buffer) -> Iterator[bytes]:
-    """The first member of an archive, inflated piece by piece."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for member in archive.infolist()[:1]:
-            with archive.open(member) as stream:
-                while block := stream.read(BLOCK_BYTES):
-                    yield block
+def _sources(archives: DataFrame) -> DataFrame:
+    return archives.select("file_path", "content" if "content" in archives.columns else "uri")
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.NativeFile]]:
+    """Each archive as a file. One that cannot even be opened fails the task, which Spark then tries again."""
+    for batch in batches:
+        for path, source in zip(*batch.columns):
+            if isinstance(source, pa.StringScalar):
+                files, name = fs.FileSystem.from_uri(urllib.parse.quote(source.as_py(), safe=":/@%"))
+                file = files.open_input_file(name)
+            else:
+                file = pa.BufferReader(source.as_buffer())
+            with file:
+                yield path, file
 
 
-def _opens(content: pa.Buffer) -> bool:
+def _blocks(file: pa.NativeFile) -> Iterator[bytes]:
+    """The first member of an archive, inflated piece by piece."""
     try:
-        for _ in _blocks(content):
-            pass
+        with zipfile.ZipFile(file) as archive:
+            for member in archive.infolist()[:1]:
+                with archive.open(member) as stream:
+                    while block := stream.read(BLOCK_BYTES):
+                        yield block
     except MemoryError:
         raise
-    except Exception:
+    except Exception as damage:
         # Damaged bytes surface as errors of zipfile, zlib, bz2, lzma, struct or the name decoder alike.
+        raise zipfile.BadZipFile from damage
+
+
+def _unpacks(file: pa.NativeFile) -> bool:
+    try:
+        for _ in _blocks(file):
+            pass
+    except zipfile.BadZipFile:
         return False
     return True
 
@@ -84,30 +118,29 @@ def _record_texts(blocks: Iterator[bytes]) -> Iterator[list[str]]:
     yield cleaned([unfinished])
 
 
-def _archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.Buffer]]:
-    for batch in batches:
-        for path, content in zip(batch["file_path"], batch["content"]):
-            yield path, content.as_buffer()
-
-
 def _probe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        readable = pa.array((_opens(content.as_buffer()) for content in batch["content"]), pa.bool_())
-        yield pa.record_batch({"file_path": batch["file_path"], "readable": readable})
+    for path, file in _opened(batches):
+        yield pa.record_batch({"file_path": [path], "readable": [_unpacks(file)]})
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path, content in _archives(batches):
+    def records(path: pa.Scalar, lines: Sequence, texts: Sequence) -> pa.RecordBatch:
+        columns = [pa.repeat(path, len(texts)), pa.array(lines, pa.int64()), pa.array(texts, pa.string())]
+        return pa.record_batch(columns, ["file_path", "src_line", "text"])
+
+    for path, file in _opened(batches):
         line = 1
-        for texts in filter(None, _record_texts(_blocks(content))):
-            lines = pa.array(range(line, line + len(texts)), pa.int64())
-            yield pa.record_batch({"file_path": pa.repeat(path, len(texts)), "src_line": lines, "text": texts})
-            line += len(texts)
+        try:
+            for texts in filter(None, _record_texts(_blocks(file))):
+                yield records(path, range(line, line + len(texts)), texts)
+                line += len(texts)
+        except zipfile.BadZipFile:
+            yield records(path, [None], [None])
 
 
 def probe_archives(archives: DataFrame) -> DataFrame:
     """``file_path`` and ``readable``: whether the file is a ZIP archive whose first member, if any, unpacks."""
-    return archives.select("file_path", "content").mapInArrow(_probe_batches, "file_path string, readable boolean")
+    return _sources(archives).mapInArrow(_probe_batches, "file_path string, readable boolean")
 
 
 def split_fields(record: Column) -> Column:
@@ -126,9 +159,10 @@ def split_fields(record: Column) -> Column:
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
-    """One row per record of readable archives: ``file_path``, ``src_line`` from 1 and all its ``fields``."""
-    records = archives.select("file_path", "content").mapInArrow(
-        _unpack_batches, "file_path string, src_line bigint, text string"
-    )
+    """One row per record: ``file_path``, ``src_line`` from 1 and all its ``fields``.
+
+    An archive that turns out to be damaged ends with a row that has neither; its other rows are not to be trusted.
+    """
+    records = _sources(archives).mapInArrow(_unpack_batches, "file_path string, src_line bigint, text string")
     spread = records.repartition("file_path", F.shiftright("src_line", 10))
     return spread.select("file_path", "src_line", split_fields(F.col("text")).alias("fields"))

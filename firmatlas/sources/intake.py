@@ -1,6 +1,6 @@
 """Take files in exactly once, however often the job is stopped or more files arrive."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,18 +14,23 @@ FILES_PER_LOT = 20_000
 
 
 class Intake:
-    """Rows that came from files, and a ledger with one entry per file, which ``file_column`` names.
+    """Rows that came from files, and a ledger with one entry per file. Its ``key`` starts with the file's name.
 
     Files are handled in lots. A lot's rows and its ledger entries are published together, so a file is either in the
     ledger with all its rows or not at all.
     """
 
     def __init__(
-        self, folder: Location, file_column: str, rows_schema: str, ledger_schema: str, partition_by: Sequence[str] = ()
+        self,
+        folder: Location,
+        key: Sequence[str],
+        rows_schema: str,
+        ledger_schema: str,
+        partition_by: Sequence[str] = (),
     ):
         self.spark = folder.spark
         self.lots = Versions(folder)
-        self.file_column = file_column
+        self.key = list(key)
         self.rows_schema = rows_schema
         self.ledger_schema = ledger_schema
         self.partition_by = list(partition_by)
@@ -41,14 +46,14 @@ class Intake:
 
     def without_done(self, rows: DataFrame) -> DataFrame:
         """Those rows whose file is not in the ledger."""
-        return rows.join(self.ledger(), self.file_column, "left_anti")
+        return rows.join(self.ledger(), self.key, "left_anti")
 
     def next_lots(self, rows: DataFrame, files_per_lot: int) -> Iterator[tuple[Column, DataFrame]]:
         """Cut the rows of files that are not in the ledger into lots, in name order.
 
         Each lot comes with its range of names as a predicate, with which a scan can skip the rest of its input.
         """
-        name = F.col(self.file_column)
+        name = F.col(self.key[0])
         waiting = self.without_done(rows)
         after = F.lit(True)
         while True:
@@ -60,12 +65,13 @@ class Intake:
                 return
             after = name > last
 
-    def add(self, rows: DataFrame, ledger: DataFrame) -> None:
-        """Publish a lot."""
+    def add(self, rows: DataFrame, ledger: Callable[[DataFrame], DataFrame]) -> None:
+        """Publish a lot with the entries that ``ledger`` makes after a look at the written rows, unless it raises."""
 
         def write(folder: Location) -> None:
             rows.write.partitionBy(self.partition_by).parquet((folder / "rows").path)
-            ledger.write.parquet((folder / "ledger").path)
+            written = self.spark.read.schema(self.rows_schema).parquet((folder / "rows").path)
+            ledger(written).write.parquet((folder / "ledger").path)
 
         self.lots.add("lot", write)
 

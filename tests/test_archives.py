@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from firmatlas.plans import landing
 from firmatlas.sources import archives
 from tests import brute_force
-from tests.support import archive, assert_same_rows, by_key, stopped_at
+from tests.support import archive, assert_same_rows, by_key, configured, stopped_at
 
 AWKWARD = ['"', '"', '";"', ";", "\n", "\r", "\r\n", "a", "\\", "\xe7", "\x85", "\x00", " "]
 
@@ -45,18 +45,31 @@ def test_landing_goes_on_after_a_stop_and_takes_a_repaired_archive_later(start,
         landing.land_archives(run, delivery(first, second, third[:-9]), files_per_lot=1)
     assert landing.landed(run.warehouse).rows().count() == 2
 
-    outcome = landing.land_archives(run, delivery(b"landed already, so never opened again", second, third[:-9]))
+    outcome = landing.land_archives(run, delivery(first, second, third[:-9]))
+    assert landing.landed(run.warehouse).ledger().count() == 2
     assert sorted(row.fields[0] for row in outcome.rows.collect()) == ["1", "2", "3"]
-    assert by_key(outcome.details, "file_path", "readable") == {"2026-01/Cnaes2.zip": False}
-    assert all("/folder=2026-01/kind=cnae/" in path for path in outcome.rows.inputFiles())
+    assert by_key(outcome.details, "file_path", "kind") == {"2026-01/Cnaes2.zip": "cnae"}
+    assert all("/folder=2026-01/kind=cnae/" in path for path in landing.landed(run.warehouse).rows().inputFiles())
 
     outcome = landing.land_archives(run, delivery(first, second, third))
     assert sorted(row.fields[0] for row in outcome.rows.collect()) == ["1", "2", "3", "4"]
     assert outcome.report == {"unreadable_archives": 0}
 
 
-def test_downloaded_files_are_read_as_an_archive_table(spark, tmp_path):
-    (tmp_path / "2026-01").mkdir()
-    (tmp_path / "2026-01" / "Cnaes.zip").write_bytes(archive("1;a"))
-    records = archives.unpack_archives(archives.read_archive_files(spark, str(tmp_path)))
-    assert by_key(records, "file_path", "fields") == {"2026-01/Cnaes.zip": ["1", "a"]}
+def test_records_read_before_an_archive_proves_damaged_do_not_count(start, make, monkeypatch):
+    monkeypatch.setattr(archives, "BLOCK_BYTES", 5_000)
+    content = bytearray(archive("1;a\n" * 50_000))
+    content[content.index(b"PK\x01\x02") + 16] ^= 1
+    files = make("zip_archives", {"file_path": "2026-01/Cnaes.zip", "content": bytes(content)})
+    assert archives.unpack_archives(files).count() > 1_000
+    outcome = landing.land_archives(start(), files)
+    assert (outcome.rows.count(), outcome.report) == (0, {"unreadable_archives": 1})
+
+
+def test_downloaded_files_are_streamed_even_if_they_are_too_large_for_a_cell(spark, start, tmp_path):
+    folder = tmp_path / "os arquivos é 100%" / "2026-01"
+    folder.mkdir(parents=True)
+    (folder / "Cnaes.zip").write_bytes(archive("1;a"))
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": 10}):
+        records = landing.land_archives(start(), archives.read_archive_files(spark, str(folder.parent))).rows
+        assert by_key(records, "file_path", "fields") == {"2026-01/Cnaes.zip": ["1", "a"]}
