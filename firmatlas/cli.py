@@ -26,8 +26,11 @@ from firmatlas.plans import (
     filling,
     geocoding,
     loading,
+    lots,
     monthly,
+    repairing,
     requesting,
+    searching,
 )
 from firmatlas.plans.runs import Outcome, Run, log
 from firmatlas.session import build_session
@@ -66,8 +69,13 @@ _OPTIONS = {
     "--provider": {"default": Provider.NOMINATIM, "type": Provider, "choices": list(Provider)},
     "--sampling": {"type": Sampling, "choices": list(Sampling), "help": "which pending rows to try first"},
     "--limit": {"type": int, "help": "the most rows, postal codes or calls to try; 0 for all"},
-    "--max-lots": {"default": geocoding.MAX_LOTS, "type": int},
-    "--lot-size": {"default": geocoding.LOT_SIZE, "type": int},
+    "--max-lots": {"type": int, "help": "the most lots to run; by default there is no such limit"},
+    "--lot-size": {"default": lots.LOT_SIZE, "type": int},
+    "--no-spread": {"action": "store_true", "help": "do not fill by postal code and district after each lot"},
+    "--first-record-wins": {"action": "store_true", "help": "of repeated records keep the first, not the last file's"},
+    "--city": {"required": True, "help": "as it would be typed; case and accents do not matter"},
+    "--within": {"default": searching.FORM_RADIUS_KM, "type": float, "help": "kilometres around the city's centre"},
+    "--rows": {"default": searching.FORM_LIMIT, "type": int, "help": "the most rows to find"},
     "--url": {"required": True, "help": f"the service's search address; a key is read from ${API_KEY_VARIABLE}"},
     "--pause": {"default": SECONDS_PER_CALL, "type": float, "help": "seconds between calls"},
     "--retry": {"action": "store_true", "help": "ask again for what only ever failed"},
@@ -78,6 +86,7 @@ _OPTIONS = {
     "--nearest": {"default": DEFAULT_LIMIT, "type": int, "help": "how many rows to keep"},
     "--every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
 }
+_SELECTING = ("--month", "--cities", "--state", "--status")
 
 
 def job(*options: str) -> Callable:
@@ -103,16 +112,15 @@ class Jobs:
         """Create or migrate the registry and lay it out for searching."""
         return loading.prepare_registry(self.run)
 
-    @job("--month", "--cities", "--state", "--status", "--zip-folder", "--keep-coordinates", "--geocode", "--csv")
+    @job(*_SELECTING, "--zip-folder", "--first-record-wins", "--keep-coordinates", "--geocode", "--csv")
     def load_delivery(self) -> Outcome:
         """Unpack a month's archives, build its rows and merge them into the registry."""
         args = self.args
         archives = read_archive_files(self.spark, args.zip_folder) if args.zip_folder else self._input("zip_archives")
-        return monthly.load_delivery(
-            self.run, archives, args.month, self._selection(), args.keep_coordinates, args.geocode, args.csv
-        )
+        options = args.keep_coordinates, args.geocode, args.csv, args.first_record_wins
+        return monthly.load_delivery(self.run, archives, args.month, self._selection(), *options, self._replies())
 
-    @job("--month", "--cities", "--state", "--status", "--provider")
+    @job(*_SELECTING, "--provider")
     def refresh(self) -> Outcome:
         """Build a month from the record tables, load it and geocode what lacks a point."""
         centres, args = self._input("city_centres"), self.args
@@ -120,12 +128,12 @@ class Jobs:
             self.run, self._files(), centres, self._replies(), args.month, self._selection(), args.provider
         )
 
-    @job("--month", "--cities", "--state", "--status")
+    @job(*_SELECTING)
     def build(self) -> Outcome:
         """Build a month's rows from all its files at once; the first repeated record wins."""
         return building.build_local(self.run, self._files(), self.args.month, self._selection())
 
-    @job("--month", "--cities", "--state", "--status", "--files-per-lot")
+    @job(*_SELECTING, "--files-per-lot")
     def build_by_file(self) -> Outcome:
         """Build a month's rows from the files that have come so far; the last file wins."""
         args = self.args
@@ -169,17 +177,28 @@ class Jobs:
             self.run, self._replies(), args.cities, args.provider, sampling, args.limit, first, centres
         )
 
-    @job("--cities", "--provider", "--sampling", "--limit", "--max-lots", "--lot-size")
+    @job("--cities", "--provider", "--sampling", "--limit", "--max-lots", "--lot-size", "--no-spread", "--stages")
     def geocode_lots(self) -> Outcome:
-        """Geocode a few rows in lots and spread their points after each lot."""
-        args = self.args
+        """Geocode rows in lots and spread their points after each lot."""
+        args, first = self.args, self._stages(geocoding.FIRST_FILLS)
         sampling = args.sampling or Sampling.POPULAR_POSTCODE
-        limit = geocoding.ROW_BUDGET if args.limit is None else args.limit
+        sizes = lots.ROW_BUDGET if args.limit is None else args.limit, args.max_lots, args.lot_size
+        centres = self._input("city_centres") if Level.CITY in first else None
         caching.refresh_cache(self.run, self._replies())
-        return geocoding.geocode_lots(
-            self.run, args.cities, args.provider, sampling, limit, args.max_lots, args.lot_size
+        return lots.geocode_lots(
+            self.run, args.cities, args.provider, sampling, *sizes, not args.no_spread, first, centres
         )
 
+    @job("--cities")
+    def upgrade_points(self) -> Outcome:
+        """Replace the points of postal codes, districts and cities by precise ones where possible."""
+        return repairing.upgrade_points(self.run, self._replies(), self.args.cities)
+
+    @job("--cities")
+    def repair_points(self) -> Outcome:
+        """Mend swapped points, clear untrustworthy ones and fill the gaps anew."""
+        return repairing.repair_points(self.run, self._input("city_centres"), self.args.cities)
+
     @job("--cities", "--limit")
     def geocode_addresses(self) -> Outcome:
         """Geocode pending rows by their full address."""
@@ -207,6 +226,21 @@ class Jobs:
         """Answer all saved searches into the table search_results."""
         return exporting.answer_searches(self.run, self._input("saved_searches"))
 
+    @job()
+    def find_centres(self) -> Outcome:
+        """Find the centre of each saved search's typed city, into the table centred_searches."""
+        searches, centres = self._input("saved_searches"), self._input("city_centres")
+        return searching.resolve_centres(self.run, searches, centres, self._replies())
+
+    @job("--city", "--state", "--within", "--rows", "--activity")
+    def find(self) -> Outcome:
+        """Search one city around its centre and show what is found."""
+        args = self.args
+        form = args.city, args.state, args.within, args.rows, args.activity
+        outcome = searching.search_city(self.run, self._input("city_centres"), *form, self._replies())
+        outcome.rows.orderBy("row_pos").show(args.rows, truncate=40)
+        return outcome
+
     @job("--centre", "--km", "--activity", "--match", "--nearest", "--csv")
     def nearby(self) -> Outcome | None:
         """Show the stored establishments nearest to a point, or export them."""

@@ -92,6 +92,32 @@ def latest_states(establishments: DataFrame) -> DataFrame:
     )
 
 
+def opening_cohorts(establishments: DataFrame) -> DataFrame:
+    """For one month: the establishments opened per municipality, activity division and year, and how many are active.
+
+    The windows see counts, at most one per calendar year, not establishments.
+    """
+    sites = first_per_cnpj(
+        establishments,
+        municipio=strip("municipio"),
+        division=F.regexp_extract(strip("cnae_principal"), r"\A([0-9]{2})[0-9]{5}\z", 1),
+        opening_year=F.year(compact_date(strip("data_inicio_atividade"))),
+        active=has_status(),
+    )
+    cohorts = (
+        sites.dropna(subset="opening_year")
+        .groupBy("municipio", "division", "opening_year")
+        .agg(F.count("*").alias("n_opened"), F.count_if("active").alias("n_active"))
+    )
+    years = Window.partitionBy("municipio", "division").orderBy("opening_year")
+    return cohorts.select(
+        "*",
+        (F.col("n_active") / F.col("n_opened")).alias("active_share"),
+        F.coalesce(F.sum("n_opened").over(years.rangeBetween(-1, -1)), F.lit(0)).alias("n_year_before"),
+        F.sum("n_active").over(years).alias("n_active_so_far"),
+    )
+
+
 def stale_rows(registry: DataFrame, establishments: DataFrame) -> DataFrame:
     """Stored rows for which one month's records have no active establishment, and why."""
     records = (

@@ -1,6 +1,7 @@
 """How far the stored points, and the fills that make them, can be trusted."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from firmatlas.operators.fills import MIN_DISTRICT_SOURCES, MIN_POSTCODE_SOURCES
 from firmatlas.operators.joins import lookup, sized
 from firmatlas.operators.ranking import number_rows
 from firmatlas.settings import REGION_BOX, TARGET_CITIES, TARGET_STATE, Box, Level
-from firmatlas.sources.schemas import POINT_COLUMNS
+from firmatlas.sources.schemas import GEOCODING_COLUMNS, POINT_COLUMNS, PRECISION_COLUMNS, STAMP_COLUMN
 from firmatlas.sources.scratch import pin
 
 FAR_FROM_CENTRE_M = 50_000
@@ -35,7 +36,30 @@ def audit_points(
     box: Box = REGION_BOX,
 ) -> DataFrame:
     """One row per registry id and ``problem`` with its point or precision level."""
+    return _with_problems(registry, centres, cities, state, box).select("id", F.explode("problems").alias("problem"))
 
+
+def needed_repairs(registry: DataFrame, centres: DataFrame) -> DataFrame:
+    """The rows whose point has to be 'swapped' or 'cleared', with that ``action``, their ``problems`` and values."""
+    unusable = F.arrays_overlap("problems", F.lit(["far_from_centre", "half_point", "level_without_point"]))
+    action = F.when(F.array_contains("problems", "swapped"), "swapped").when(unusable, "cleared")
+    judged = _with_problems(registry, centres, TARGET_CITIES, TARGET_STATE, REGION_BOX)
+    return judged.select("id", "uf", *GEOCODING_COLUMNS, "problems", action.alias("action")).dropna(subset="action")
+
+
+def apply_repairs(registry: DataFrame, repairs: DataFrame, at: datetime) -> DataFrame:
+    """The registry with swapped coordinates exchanged, and without point, level and origin where they are cleared."""
+    sound, swapped = F.col("action").isNull(), F.col("action") == "swapped"
+    values = {
+        "latitude": F.when(sound, F.col("latitude")).when(swapped, F.col("longitude")),
+        "longitude": F.when(sound, F.col("longitude")).when(swapped, F.col("latitude")),
+        **{name: F.when(sound | swapped, F.col(name)) for name in PRECISION_COLUMNS},
+        STAMP_COLUMN: F.when(sound, F.col(STAMP_COLUMN)).otherwise(F.lit(at)),
+    }
+    return registry.join(repairs.select("id", "action"), "id", "left").withColumns(values).select(registry.columns)
+
+
+def _with_problems(registry: DataFrame, centres: DataFrame, cities: Sequence[str], state: str, box: Box) -> DataFrame:
     def is_far(latitude: str, longitude: str) -> Column:
         return distance_m(latitude, longitude, *_CENTRE, exact_up_to_m=FAR_FROM_CENTRE_M) > FAR_FROM_CENTRE_M
 
@@ -51,12 +75,9 @@ def audit_points(
         "swapped": far & F.col("longitude").between(-90, 90) & ~is_far("longitude", "latitude"),
     }
     found = F.array(*(F.when(applies, problem) for problem, applies in problems.items()))
-    return (
-        lookup(registry, _centres(centres), ["cidade", "uf"])
-        .withColumn("far", is_far("latitude", "longitude"))
-        .select("id", F.explode(found).alias("problem"))
-        .where("problem IS NOT NULL")
-    )
+    measured = lookup(registry, _centres(centres), ["cidade", "uf"]).withColumn("far", is_far("latitude", "longitude"))
+    # Coming out of a generator, the distances are computed once however often a later filter asks about them.
+    return measured.withColumn("found", F.explode(F.array(found))).withColumn("problems", F.array_compact("found"))
 
 
 def fill_errors(

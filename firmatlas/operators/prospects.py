@@ -1,6 +1,6 @@
 """Whom to approach: new establishments, wider activity matches, whole companies and their owners."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.identifiers import assemble_cnpj, company_number, company_of, phone_number
@@ -12,6 +12,7 @@ from firmatlas.operators.joins import lookup
 from firmatlas.operators.neighbours import count_neighbours
 from firmatlas.operators.records import activity_list, complete, first_per_cnpj, has_status, legal_names, of_month
 from firmatlas.sources.schemas import POINT_COLUMNS
+from firmatlas.sources.scratch import pin_counted
 
 COMPETITOR_RADIUS_M = 500
 
@@ -45,16 +46,44 @@ def new_leads(
     )
 
 
-def activity_reach(establishments: DataFrame, activities: DataFrame) -> DataFrame:
-    """For one month: how many active establishments have each activity as their main one, and as a secondary one."""
+def _activity_codes(establishments: DataFrame) -> DataFrame:
+    """Each active establishment's ``main`` activity, and its distinct non-empty ``codes``, that one included."""
     sites = first_per_cnpj(
         establishments.where(has_status()), main=strip("cnae_principal"), others=or_empty("cnae_secundaria")
     )
     pieces = F.split(F.btrim("others", F.lit(WHITE_SPACE)), r"(?U)\s*,\s*")
+    return sites.select("main", F.array_remove(F.array_union(F.array("main"), pieces), "").alias("codes"))
+
+
+def related_activities(establishments: DataFrame) -> DataFrame:
+    """For one month: the pairs of activities that active establishments carry together, ranked for each activity.
+
+    An establishment has at most a hundred codes. Each pair is counted once, within the tasks, and mirrored afterwards.
+    """
+    sites, counted = pin_counted(_activity_codes(establishments).select("codes").where("size(codes) > 0"))
+    uses = sites.select(F.explode("codes").alias("codigo"), "codes")
+    totals = uses.groupBy("codigo").agg(F.count("*").alias("n_codigo"))
+    together = uses.select("codigo", F.explode("codes").alias("related")).where("codigo < related")
+    pairs = together.groupBy("codigo", "related").agg(F.count("*").alias("n_both"))
+    mirrored = pairs.selectExpr("stack(2, codigo, related, related, codigo) AS (codigo, related)", "n_both")
+    figures = mirrored.join(totals.toDF("related", "n_related"), "related").join(totals, "codigo")
+    share = F.col("n_both") / F.col("n_codigo")
+    return figures.select(
+        *pairs.columns,
+        "n_codigo",
+        "n_related",
+        share.alias("share"),
+        (F.col("n_both") * float(counted["rows"]) / F.expr("double(n_codigo) * n_related")).alias("lift"),
+        F.row_number().over(Window.partitionBy("codigo").orderBy(F.desc("n_both"), "related")).alias("rank_no"),
+    )
+
+
+def activity_reach(establishments: DataFrame, activities: DataFrame) -> DataFrame:
+    """For one month: how many active establishments have each activity as their main one, and as a secondary one."""
     is_main = F.col("codigo") == F.col("main")
     counts = (
-        sites.select("main", F.explode(F.array_union(F.array("main"), pieces)).alias("codigo"))
-        .where("codigo != ''")
+        _activity_codes(establishments)
+        .select("main", F.explode("codes").alias("codigo"))
         .groupBy("codigo")
         .agg(F.count_if(is_main).alias("n_primary"), F.count_if(~is_main).alias("n_secondary"))
     )

@@ -6,6 +6,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmatlas.functions.addresses import COUNTRY
 from firmatlas.functions.matching import (
     ActivityMatch,
     Contact,
@@ -20,7 +21,9 @@ from firmatlas.functions.matching import (
 from firmatlas.functions.points import in_cities, is_located, is_precise
 from firmatlas.functions.text import fold, has_text, strip, strip_upper
 from firmatlas.operators.circles import Circles, within_circle
+from firmatlas.operators.joins import lookup
 from firmatlas.operators.ranking import cutoff_values, first_per_group, value_band
+from firmatlas.operators.requests import consult_cache
 from firmatlas.operators.views import VIEW_SETTINGS
 from firmatlas.sources.schemas import POINT_COLUMNS, PRECISION_COLUMNS, TEXT_COLUMNS
 
@@ -35,7 +38,7 @@ FOUND_COLUMNS = ("id", *TEXT_COLUMNS, *POINT_COLUMNS, *PRECISION_COLUMNS)
 _HUNDREDTHS_KM = "floor(distance_m / 10 + 0.5)"
 # Each search has a ranking by city and one by radius.
 _RANKING = ("search_id", "by_radius")
-# For up to this many searches, the scan of the registry is told their cities.
+# The scan of the registry is told the typed cities if they are at most this many.
 _MAX_NAMED_CITIES = 1000
 
 
@@ -62,7 +65,7 @@ def filter_contacts(rows: DataFrame, text: str = "", contact: Contact = Contact.
     return rows.where(has_contact(F.lit(Contact(contact))) & mentions(F.lit(text)))
 
 
-def _fault() -> Column:
+def search_fault() -> Column:
     """Why a saved search cannot be run; null if it can."""
     return (
         F.when(strip("cidade") == "", "no city")
@@ -71,6 +74,26 @@ def _fault() -> Column:
     )
 
 
+def find_centres(searches: DataFrame, cache: DataFrame, centres: DataFrame) -> DataFrame:
+    """The valid searches with the point of their typed city, which is ``filled`` in where they have no centre.
+
+    Its ``source`` is the geocoder's 'cache', else the 'table' of city centres, else 'none'.
+    """
+    text = F.concat_ws(", ", strip("cidade"), strip("uf"), F.lit(COUNTRY))
+    typed = {"request_text": text, "cache_key": F.upper(text), "city": fold("cidade"), "state": strip_upper("uf")}
+    asked = consult_cache(searches.where(search_fault().isNull()).withColumns(typed), cache)
+    listed = centres.selectExpr("cidade AS city", "uf AS state", "struct(latitude, longitude) AS listed")
+    found = F.coalesce("point", "listed")
+    filled = found.isNotNull() & ~is_located()
+    columns = {
+        "source": F.expr("CASE WHEN point IS NOT NULL THEN 'cache' WHEN listed IS NULL THEN 'none' ELSE 'table' END"),
+        **{f"found_{name}": found[name] for name in POINT_COLUMNS},
+        "filled": filled,
+        **{name: F.when(filled, found[name]).otherwise(F.col(name)) for name in POINT_COLUMNS},
+    }
+    return lookup(asked, listed, ["city", "state"]).withColumns(columns).drop("city", "state", "point", "listed")
+
+
 def _lowered(rows: DataFrame) -> DataFrame:
     """Lower-case the activity once per row rather than once per search that the row meets."""
     return rows.selectExpr("*", "lower(cnae_principal) AS _code", "lower(descricao_cnae) AS _description")
@@ -108,7 +131,7 @@ class SavedSearches:
     """
 
     def __init__(self, searches: DataFrame):
-        checked = searches.withColumn("reason", _fault())
+        checked = searches.withColumn("reason", search_fault())
         self.invalid = checked.where("reason IS NOT NULL")
         typed = {"typed_city": fold("cidade"), "term": activity_term("cnae")}
         forms = checked.where("reason IS NULL").withColumns(typed).withColumn("folded_term", fold("term"))
@@ -183,8 +206,8 @@ class SavedSearches:
     @cached_property
     def _in_a_typed_city(self) -> Column:
         """A filter with which a registry stored by city is only read where some search looks."""
-        typed = self.valid.select("typed_city").take(_MAX_NAMED_CITIES + 1)
-        return in_cities(sorted({city for (city,) in typed})) if len(typed) <= _MAX_NAMED_CITIES else F.lit(True)
+        typed = self.valid.select("typed_city").distinct().take(_MAX_NAMED_CITIES + 1)
+        return in_cities(sorted(city for (city,) in typed)) if len(typed) <= _MAX_NAMED_CITIES else F.lit(True)
 
     def _first_matches(self, registry: DataFrame, ways: Collection[str]) -> DataFrame:
         """The first matches of each search in each of the ways."""

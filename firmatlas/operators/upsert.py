@@ -12,7 +12,7 @@ from firmatlas.functions.points import is_located
 from firmatlas.operators.build import empty_as_null
 from firmatlas.operators.joins import lookup
 from firmatlas.sources.schemas import POINT_COLUMNS, TEXT_COLUMNS
-from firmatlas.sources.scratch import pin, pin_counted
+from firmatlas.sources.scratch import pin
 
 # New ids are handed out in this many interleaved sequences, each numbered by its own task.
 ID_SEQUENCES = 4096
@@ -30,13 +30,11 @@ def _survivors(registry: DataFrame, winners: DataFrame) -> DataFrame:
     return lookup(registry, winners, "cnpj").where("old_id IS NULL OR old_id = id")
 
 
-def drop_repeated_cnpj(registry: DataFrame) -> tuple[DataFrame, int]:
-    """Of rows that share a cnpj keep the one with the greatest id; rows without cnpj all stay.
-
-    Also returns how many cnpj were repeated.
-    """
-    winners, counts = pin_counted(repeated_cnpj(registry))
-    return _survivors(registry, winners).select(registry.columns), counts["rows"]
+def drop_repeated_cnpj(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that stay and those that go. Of rows that share a cnpj the greatest id stays; all without one do."""
+    winners = pin(repeated_cnpj(registry))
+    dropped = lookup(registry, winners, "cnpj", "inner").where("old_id != id")
+    return _survivors(registry, winners).select(registry.columns), dropped.select(registry.columns)
 
 
 def greatest_id(registry: DataFrame) -> int:
@@ -110,10 +108,10 @@ def apply_load(registry: DataFrame, plan: DataFrame, last_id: int, keep_coordina
     return kept.unionByName(inserted, allowMissingColumns=True)
 
 
-def loaded_rows(registry: DataFrame, plan: DataFrame, last_id: int, keep_coordinates: bool = False) -> DataFrame:
-    """Only the rows that ``apply_load`` overwrites or inserts."""
-    touched = lookup(registry, plan.where("old_id IS NOT NULL"), "cnpj", "left_semi").select(registry.columns)
-    return apply_load(touched, plan, last_id, keep_coordinates)
+def touched_states(registry: DataFrame, plan: DataFrame) -> DataFrame:
+    """The ``uf`` of every row that ``apply_load`` removes, overwrites or writes."""
+    written = plan.where("staged IS NOT NULL").select("staged.uf")
+    return lookup(registry, plan, "cnpj", "left_semi").select("uf").union(written)
 
 
 def upsert(registry: DataFrame, staged: DataFrame, keep_coordinates: bool = False) -> DataFrame:

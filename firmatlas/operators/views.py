@@ -119,13 +119,24 @@ def max_zoom() -> Column:
     return F.when(F.bool_and("is_approximate"), ZOOM_APPROXIMATE).otherwise(ZOOM_PRECISE).alias("max_zoom")
 
 
-def map_frames(markers: DataFrame) -> DataFrame:
-    """What each search's map has to show: the bounds of its markers as drawn, their distinct spots and the zoom."""
+def map_frames(markers: DataFrame, searches: DataFrame) -> DataFrame:
+    """What each search's map has to show: the bounds of its markers as drawn, their distinct spots and the zoom.
+
+    A map without markers opens on the search's centre; without that too, its bounds are null.
+    """
     shown = F.col("shown_latitude"), F.col("shown_longitude")
-    return markers.groupBy("search_id").agg(
+    frames = markers.groupBy("search_id").agg(
         F.count("*").alias("n_markers"),
         F.count_if("is_approximate").alias("n_approximate"),
         F.count_distinct(*spot_columns(*shown).values()).alias("n_spots"),
         *bounds(*shown),
         max_zoom(),
     )
+    empty = {
+        **dict.fromkeys(("n_markers", "n_approximate", "n_spots"), F.lit(0)),
+        **dict.fromkeys(("south", "north"), F.when(F.col("centre_longitude").isNotNull(), F.col("centre_latitude"))),
+        **dict.fromkeys(("west", "east"), F.when(F.col("centre_latitude").isNotNull(), F.col("centre_longitude"))),
+        "max_zoom": F.lit(ZOOM_APPROXIMATE),
+    }
+    framed = searches.join(frames, "search_id", "left")
+    return framed.select("search_id", *(F.coalesce(name, default).alias(name) for name, default in empty.items()))

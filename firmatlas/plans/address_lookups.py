@@ -41,7 +41,7 @@ def _request_the_rest(run: Run, job: str, looked_up: Written) -> dict[str, int]:
     unanswered = looked_up.rows.where("outcome = 'unanswered'")
     asked = publish_requests(run, job, lambda: unanswered.withColumn("cache_key", address_key()))
     counts = looked_up.counts
-    return {"attempts": counts["attempts"], "found": counts["found"], "unanswered_requests": asked.counts["rows"]}
+    return {"attempts": counts["attempts"], "found": counts["found"], "unanswered_requests": asked.size}
 
 
 def geocode_staged(run: Run, staged: DataFrame, replies: DataFrame | None = None, limit: int | None = None) -> Outcome:
@@ -63,11 +63,11 @@ def geocode_by_address(
 ) -> Outcome:
     """Give stored pending rows the point of their address. Stored duplicates go first; levels do not change."""
     cache = refresh_cache(run, replies)
-    registry, repeats = upsert.drop_repeated_cnpj(run.registry_before("by-address"))
+    registry, dropped = upsert.drop_repeated_cnpj(run.registry_before("by-address"))
     work = Worklist(run, "by-address", registry, cities)
     step = work.advance("lookup", lambda rows: _look_up_first(rows, cache, ["cidade", "id"], limit), **_counts())
     report = _request_the_rest(run, work.job, step)
-    table = work.publish(mark_legacy=False, rows_removed=repeats > 0)
+    table = work.publish(dropped, mark_legacy=False)
     return run.finish("geocode by address", table, step.rows, **report)
 
 
@@ -83,5 +83,5 @@ def refine_view(run: Run) -> Outcome:
     step = run.save("refined", refined, {"refined": F.count_if("refined")})
     asked = publish_requests(run, "refine", lambda: step.rows.where("cache_key IS NOT NULL"))
     return run.finish(
-        "refine view", step.rows.select(shown), refined=step.counts["refined"], unanswered_requests=asked.counts["rows"]
+        "refine view", step.rows.select(shown), refined=step.counts["refined"], unanswered_requests=asked.size
     )

@@ -51,7 +51,7 @@ def send_requests(
         answered = answered.where(F.col("reply_id") > run.remember("last-reply-before", lambda: last_id))
     own = request_table.where(F.col("provider") == geocoder.provider)
     waiting = own.join(answered.select("cache_key").distinct(), "cache_key", "left_anti")
-    order = ["queue_pos"] if "queue_pos" in waiting.columns else ["cache_key"]
+    order = [F.asc_nulls_last("queue_pos"), "cache_key"] if "queue_pos" in waiting.columns else ["cache_key"]
     queue = number_rows(waiting, order, "turn").withColumn("reply_id", F.col("turn") + last_id)
     # Pinned with their turn as a plain column, the requests of a lot are read without reading the others.
     queue, counts = pin_counted(queue.where(F.col("turn") <= limit) if limit else queue)
@@ -103,10 +103,10 @@ def ask_in_rounds(
     keys_asked = []
     for number in range(1, requests.MAX_CANDIDATES + 1):
         asked = publish_keys(run, f"ask-{number}", partial(_next_questions, candidates, answers))
-        if not asked.counts["rows"]:
+        if not asked.size:
             break
         new = run.save(f"answers-{number}", partial(_answers, asked.rows, answer, number)).rows
         add_entries(run, f"answers-{number}", new)
         answers = answers.unionByName(new)
-        keys_asked.append(asked.counts["rows"])
+        keys_asked.append(asked.size)
     return run.finish("ask in rounds", answers, keys_asked=keys_asked)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators import cache
 from firmatlas.plans.runs import Outcome, Run
+from firmatlas.sources.scratch import pin
 
 
 def refresh_cache(run: Run, replies: DataFrame | None, retry_errors: bool = False) -> DataFrame:
@@ -18,9 +19,9 @@ def refresh_cache(run: Run, replies: DataFrame | None, retry_errors: bool = Fals
         return table.read()
     written = table.find(label)
     if not written and retry_errors:
-        written = table.amend(cache.retried_entries(table.read(), replies), label)
+        written = table.amend(pin(cache.retried_entries(table.read(), replies)), label)
     elif not written:
-        written = table.append(cache.new_entries(table.read(), replies), label)
+        written = table.append(pin(cache.new_entries(table.read(), replies)), label)
     return table.read(as_of=written.version.number)
 
 

@@ -41,7 +41,7 @@ def fill_points(
     """Run the cascade, or some ``stages`` of it, over the registry. The details are the rows that were pending."""
     work = Worklist(run, "fill", run.registry_before("fill"), cities)
     run_fills(work, stages, centres)
-    return run.finish("fill", work.publish(mark_legacy), work.worked(), rows_filled=work.placed)
+    return run.finish("fill", work.publish(mark_legacy=mark_legacy), work.worked(), rows_filled=work.placed)
 
 
 def preview_cascade(registry: DataFrame, centres: DataFrame, cities: Sequence[str] = TARGET_CITIES) -> DataFrame:

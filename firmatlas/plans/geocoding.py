@@ -4,9 +4,7 @@ None of them waits for the network. They use the cache and the replies recorded
 are still unanswered; ``asking`` sends those, and the next run picks up the answers.
 """
 
-import math
 from collections.abc import Collection, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +15,10 @@ from firmatlas.operators.joins import broadcast_if_small, lookup
 from firmatlas.operators.queues import Sampling
 from firmatlas.plans.caching import refresh_cache
 from firmatlas.plans.filling import run_fills
-from firmatlas.plans.requesting import publish_requests
+from firmatlas.plans.requesting import Requested, publish_requests
 from firmatlas.plans.runs import Outcome, Run
 from firmatlas.plans.worklist import Worklist
 from firmatlas.settings import TARGET_CITIES, Level, Origin, Provider
-from firmatlas.sources.tables import Written
-
-# A budgeted run tries this many rows, in at most this many lots of this size.
-ROW_BUDGET, MAX_LOTS, LOT_SIZE = 500, 10, 100
 
 # The fills that run before the geocoder is consulted, unless the caller chooses others.
 FIRST_FILLS = (Level.SAME_ADDRESS,)
@@ -34,7 +28,7 @@ _POSTCODE = ["cidade", "cep_norm"]
 _BYTES_PER_TRIED_ROW = 16 << 10
 
 
-def _try_rows(
+def try_rows(
     run: Run, pending: DataFrame, chosen: DataFrame, cache: DataFrame, provider: Provider, limit: int | None
 ) -> DataFrame:
     """The pending rows after the ``chosen`` ones, at most ``limit``, have had their ``attempts`` at a first hit."""
@@ -50,7 +44,7 @@ def _try_rows(
     return fills.place(answered, Level.EXACT, provider, run.time)
 
 
-def _request_the_rest(work: Worklist, tried: DataFrame, provider: Provider) -> Written:
+def request_the_rest(work: Worklist, tried: DataFrame, provider: Provider) -> Requested:
     """Publish the tried rows' uncached requests that are more exact than their hit, or all if they have none."""
     return publish_requests(
         work.run, work.job, lambda: requests.row_candidates(tried, provider).where(requests.is_worth_asking())
@@ -76,13 +70,13 @@ def geocode_rows(
     work = Worklist(run, "row-mode", run.registry_before("row-mode"), cities)
     run_fills(work, first_fills, centres)
 
-    def try_rows(pending: DataFrame) -> DataFrame:
+    def try_chosen(pending: DataFrame) -> DataFrame:
         chosen = queues.choose_rows(pending, sampling, cities, limit)
-        return _try_rows(run, pending, chosen, cache, provider, limit)
+        return try_rows(run, pending, chosen, cache, provider, limit)
 
-    step = work.advance(Level.EXACT, try_rows, processed=F.count("attempts"), attempts=F.sum("attempts"))
+    step = work.advance(Level.EXACT, try_chosen, processed=F.count("attempts"), attempts=F.sum("attempts"))
     tried = step.rows.where("attempts IS NOT NULL")
-    asked = _request_the_rest(work, tried, provider)
+    asked = request_the_rest(work, tried, provider)
     if centres is not None:
         work.fill_centres(centres)
     return run.finish(
@@ -92,7 +86,7 @@ def geocode_rows(
         rows_processed=step.counts["processed"],
         attempts=step.counts["attempts"],
         rows_filled=work.placed,
-        unanswered_requests=asked.counts["rows"],
+        unanswered_requests=asked.size,
     )
 
 
@@ -134,49 +128,5 @@ def geocode_postcodes(
         postcodes_tried=codes.counts["rows"],
         postcodes_resolved=codes.counts["resolved"],
         rows_filled=work.placed,
-        unanswered_requests=asked.counts["rows"],
+        unanswered_requests=asked.size,
     )
-
-
-def geocode_lots(
-    run: Run,
-    cities: Sequence[str] = TARGET_CITIES,
-    provider: Provider = Provider.NOMINATIM,
-    sampling: Sampling = Sampling.POPULAR_POSTCODE,
-    row_limit: int | None = ROW_BUDGET,
-    max_lots: int | None = MAX_LOTS,
-    lot_size: int = LOT_SIZE,
-    spread: bool = True,
-) -> Outcome:
-    """Spend a budget of rows in lots. After each lot its points ``spread`` by postal code and district.
-
-    Spreading takes whole areas off the queue, so the next lot is spent elsewhere. Keys that the cache lacks count as
-    misses and are requested at the end. The details are the rows that were tried, with their ``tried_lot``.
-    """
-    cache = run.warehouse.cache.read()
-    work = Worklist(run, "lots", run.registry_before("lots"), cities)
-    work.add_column("trial", "struct<lot: int, attempts: int, cached: int>")
-    run_fills(work, FIRST_FILLS, None)
-    means = (Level.POSTCODE, Level.DISTRICT) if spread else ()
-    if means:
-        work.condense_sources()
-
-    def try_lot(pending: DataFrame, number: int, size: int) -> DataFrame:
-        chosen = queues.choose_rows(pending.where("trial IS NULL"), sampling, cities, size)
-        trial = F.expr(f"nvl2(attempts, struct({number} AS lot, attempts, cached), trial)")
-        tried = _try_rows(run, pending, chosen, cache, provider, size)
-        return tried.withColumn("trial", trial).select(pending.columns)
-
-    lots, budget = [], row_limit or math.inf
-    while budget and len(lots) < (max_lots or math.inf):
-        number = len(lots) + 1
-        lot = partial(try_lot, number=number, size=min(lot_size, budget))
-        counts = work.advance(Level.EXACT, lot, tried=F.count_if(F.col("trial.lot") == number)).counts
-        if not counts["tried"]:
-            break
-        budget -= counts["tried"]
-        lots.append({"tried": counts["tried"], "hits": counts["placed"], "spread": sum(map(work.fill, means))})
-
-    tried = work.worked().where("trial IS NOT NULL").select("*", "trial.*").withColumnRenamed("lot", "tried_lot")
-    asked = _request_the_rest(work, tried, provider)
-    return run.finish("geocode in lots", work.publish(), tried, lots=lots, unanswered_requests=asked.counts["rows"])

@@ -6,11 +6,6 @@ from pyspark.sql import functions as F
 from firmatlas.errors import WarehouseError
 from firmatlas.operators import upsert
 from firmatlas.plans.runs import Outcome, Run
-from firmatlas.sources.tables import MAX_SMALL_CHANGE
-
-# Stored in this order, a city's rows lie together and so do nearby points, so Parquet's minimum and maximum per row
-# group and page let a search by city or by bounding box skip the rest. The id splits cities too large for one file.
-STORAGE_ORDER = ("uf", "cidade", "latitude", "id")
 
 
 def _verify_unique_cnpj(registry: DataFrame) -> None:
@@ -22,8 +17,7 @@ def prepare_registry(run: Run) -> Outcome:
     """Create or migrate the registry: all columns present, no cnpj twice, rows laid out for searching."""
 
     def tidy() -> DataFrame:
-        rows, _ = upsert.drop_repeated_cnpj(run.registry_before("prepare"))
-        return rows.orderBy(*STORAGE_ORDER)
+        return upsert.drop_repeated_cnpj(run.registry_before("prepare"))[0]
 
     prepared = run.update_registry("prepare", tidy, verify=_verify_unique_cnpj)
     return run.finish("prepare registry", prepared, rows_stored=prepared.count())
@@ -44,11 +38,9 @@ def load_rows(run: Run, staged: DataFrame, keep_coordinates: bool = False) -> Ou
     last_id = run.remember("last-stored-id", lambda: upsert.greatest_id(registry))
 
     def merged() -> DataFrame:
-        return upsert.apply_load(registry, plan.rows, last_id, keep_coordinates).sortWithinPartitions(*STORAGE_ORDER)
+        return upsert.apply_load(registry, plan.rows, last_id, keep_coordinates)
 
     figures = {name: plan.counts[name] for name in counts}
     loaded = figures["updated"] + figures["inserted"]
-    is_small = loaded <= MAX_SMALL_CHANGE and not figures["duplicates_removed"]
-    changed = upsert.loaded_rows(registry, plan.rows, last_id, keep_coordinates) if is_small else None
-    table = run.update_registry("load", merged, changed)
+    table = run.update_registry("load", merged, upsert.touched_states(registry, plan.rows))
     return run.finish("load", table, plan.rows, rows_loaded=loaded, **figures, last_stored_id=last_id)

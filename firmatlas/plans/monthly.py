@@ -7,7 +7,7 @@ from firmatlas.operators.deliveries import newest_delivery
 from firmatlas.operators.records import MonthlyFiles
 from firmatlas.operators.upsert import as_staged, read_coordinates
 from firmatlas.plans.address_lookups import geocode_staged
-from firmatlas.plans.building import BUILT_TABLE, build_by_file, month_of_run
+from firmatlas.plans.building import BUILT_TABLE, build_by_file, build_local, month_of_run
 from firmatlas.plans.exporting import export_rows
 from firmatlas.plans.geocoding import geocode_rows
 from firmatlas.plans.landing import land_delivery
@@ -30,22 +30,27 @@ def load_delivery(
     keep_coordinates: bool = False,
     geocode: bool = False,
     csv_path: str | None = None,
+    first_record_wins: bool = False,
+    replies: DataFrame | None = None,
 ) -> Outcome:
     """Land a delivery, by default the newest, build its rows and merge them into the registry.
 
-    Built rows bring no coordinates unless ``geocode`` looks their addresses up in the cache first. With ``csv_path``
-    they are exported as well.
+    Of repeated records the last file's counts, unless the ``first_record_wins``. Built rows bring no coordinates unless
+    ``geocode`` looks their addresses up in the cache and the ``replies``. With ``csv_path`` they are exported as well.
+    They are the details, after geocoding with its ``outcome``.
     """
     built = _built_before(run, month)
     if built is None:
         delivery = month_of_run(run, month) or month or newest_delivery(archives)
         if delivery is None:
             raise InputError("no folder is named like a month")
-        built = build_by_file(run, land_delivery(run, archives, delivery), delivery, selection).rows
-    staged = geocode_staged(run, as_staged(built)).rows if geocode else read_coordinates(as_staged(built))
-    loaded = load_rows(run, staged, keep_coordinates)
-    exported = run.remember("export", lambda: export_rows(run, staged, csv_path).report) if csv_path else {}
-    return run.finish("load delivery", loaded.rows, built, **loaded.report, **exported)
+        build = build_local if first_record_wins else build_by_file
+        built = build(run, land_delivery(run, archives, delivery), delivery, selection).rows
+    staged = as_staged(built)
+    located = geocode_staged(run, staged, replies) if geocode else Outcome(read_coordinates(staged), {})
+    loaded = load_rows(run, located.rows, keep_coordinates)
+    exported = run.remember("export", lambda: export_rows(run, located.rows, csv_path).report) if csv_path else {}
+    return run.finish("load delivery", loaded.rows, located.rows, **located.report, **loaded.report, **exported)
 
 
 def refresh(

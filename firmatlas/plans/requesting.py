@@ -1,27 +1,53 @@
 """Write the geocoder's work: the table ``geocode_requests``, with each key once and spelled out."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmatlas.functions.addresses import request_text
 from firmatlas.operators import queues, requests
 from firmatlas.operators.cache import failed_requests
 from firmatlas.plans.runs import Outcome, Run
 from firmatlas.settings import TARGET_CITIES, Provider
-from firmatlas.sources.tables import Written
+from firmatlas.sources.scratch import pin
 
 REQUEST_TABLE = "geocode_requests"
 
+_SENT_COLUMNS = ("cache_key", "provider", "reply_form", "request", "address_text", "queue_pos")
 
-def publish_requests(run: Run, job: str, unanswered: Callable[[], DataFrame]) -> Written:
-    """Publish the distinct keys of the ``unanswered`` rows."""
+
+class Requested(NamedTuple):
+    """The requests that one job has made, and how many they are."""
+
+    rows: DataFrame
+    size: int
+
+
+def publish_requests(run: Run, job: str, unanswered: Callable[[], DataFrame]) -> Requested:
+    """Request the distinct keys of the ``unanswered`` rows."""
     return publish_keys(run, job, lambda: unanswered().select("cache_key").distinct())
 
 
-def publish_keys(run: Run, job: str, keys: Callable[[], DataFrame]) -> Written:
-    """Publish rows that have one ``cache_key`` each, with whatever other columns they have."""
-    return run.publish(run.warehouse.table(REQUEST_TABLE), f"{job}-requests", lambda: requests.with_requests(keys()))
+def publish_keys(run: Run, job: str, keys: Callable[[], DataFrame]) -> Requested:
+    """Request rows that have one ``cache_key`` each, with whatever other columns they have.
+
+    The requests of earlier jobs stay in the table until the cache has an answer to them.
+    """
+    table = run.warehouse.table(REQUEST_TABLE)
+
+    def open_requests() -> DataFrame:
+        new = requests.with_requests(keys()).withColumn("is_new", F.lit(True))
+        if not table.version_number():
+            return new
+        earlier, new = table.read(), pin(new)
+        earlier = earlier.select([name for name in earlier.columns if name in _SENT_COLUMNS])
+        still_open = earlier.join(new, "cache_key", "anti").join(run.warehouse.cache.read(), "cache_key", "anti")
+        return new.unionByName(still_open, allowMissingColumns=True)
+
+    written = run.publish(table, f"{job}-requests", open_requests, {"new": F.count("is_new")})
+    return Requested(written.rows.where("is_new").drop("is_new"), written.counts["new"])
 
 
 def plan_row_requests(
@@ -36,7 +62,7 @@ def plan_row_requests(
 
     candidates = run.save("row-candidates", states).rows
     asked = publish_requests(run, "row", lambda: candidates.where("cache_state = 'absent'"))
-    return run.finish("plan row requests", candidates, asked.rows, requests=asked.counts["rows"])
+    return run.finish("plan row requests", candidates, asked.rows, requests=asked.size)
 
 
 def plan_postcode_requests(
@@ -53,17 +79,17 @@ def plan_postcode_requests(
 
     candidates = run.save("postcode-candidates", states).rows
     asked = publish_requests(run, "postcode", lambda: candidates.where("to_ask"))
-    return run.finish("plan postal code requests", candidates, asked.rows, requests=asked.counts["rows"])
+    return run.finish("plan postal code requests", candidates, asked.rows, requests=asked.size)
 
 
 def plan_address_requests(run: Run, cities: Sequence[str] = TARGET_CITIES) -> Outcome:
     """Request the pending rows' full addresses that the cache lacks, with their place in the queue and their run."""
     registry, cache = run.warehouse.registry, run.warehouse.cache
     asked = publish_keys(run, "address", lambda: requests.address_queue(registry.read(), cache.read(), cities))
-    return run.finish("plan address requests", asked.rows, requests=asked.counts["rows"])
+    return run.finish("plan address requests", asked.rows, requests=asked.size)
 
 
 def plan_retries(run: Run, replies: DataFrame) -> Outcome:
     """Request again what only ever failed."""
     asked = publish_keys(run, "retry", lambda: failed_requests(replies, run.warehouse.cache.read()))
-    return run.finish("plan retries", asked.rows, requests=asked.counts["rows"])
+    return run.finish("plan retries", asked.rows, requests=asked.size)

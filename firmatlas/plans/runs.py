@@ -88,7 +88,7 @@ class Run:
     ) -> DataFrame:
         """Publish the ``whole`` registry that the step has made of ``registry_before``, and read it back.
 
-        A step that removes no rows can also name the ``changed`` ones. If they are few, only they are written.
+        If the step names the rows that it has ``changed``, only their states are rewritten.
         """
         registry, label = self.warehouse.registry, self.label(step)
 
@@ -97,11 +97,7 @@ class Run:
                 verify(written)
             self._base_version(step)
 
-        written = registry.find(label)
-        if not written and changed is not None and registry.prefers_amending(changed):
-            written = registry.amend(changed, label, verify=check)
-        elif not written:
-            written = registry.publish(whole(), label, verify=check)
+        written = registry.find(label) or registry.publish(whole(), label, verify=check, changed=changed)
         return registry.read(as_of=written.version.number)
 
     def finish(self, job: str, rows: DataFrame, details: DataFrame | None = None, **report: Any) -> Outcome:

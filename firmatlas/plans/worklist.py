@@ -1,6 +1,7 @@
 """The shared frame of all jobs that give pending rows a point in several steps."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from firmatlas.plans.runs import Run
 from firmatlas.settings import Level
 from firmatlas.sources.tables import Written
 
-_FILLS = {
+FILLS = {
     Level.SAME_ADDRESS: fills.fill_same_address,
     Level.POSTCODE: fills.fill_postcode_mean,
     Level.DISTRICT: fills.fill_district_mean,
@@ -37,10 +38,6 @@ class Worklist:
         self._exhausted: set[Level] = set()
         self.pending = registry.where(served & is_pending())
 
-    def add_column(self, name: str, data_type: str) -> None:
-        """Give the pending rows an empty column for the job's own notes. It does not go into the registry."""
-        self.pending = self.pending.withColumn(name, F.lit(None).cast(data_type))
-
     def advance(self, step: str, work: Callable[[DataFrame], DataFrame], **counts: Column) -> Written:
         """Save what ``work`` makes of the pending rows. It returns every one of them, and may add columns."""
         counts["placed"] = F.count_if(is_located())
@@ -59,7 +56,7 @@ class Worklist:
         """
         if level in self._exhausted:
             return 0
-        saved = self.advance(level, lambda pending: _FILLS[level](pending, self.located(), self.run.time))
+        saved = self.advance(level, lambda pending: FILLS[level](pending, self.located(), self.run.time))
         self._exhausted.add(level)
         return saved.counts["placed"]
 
@@ -86,13 +83,13 @@ class Worklist:
         untouched = fills.mark_legacy_points(self._untouched, self.run.time) if mark_legacy else self._untouched
         return untouched.unionByName(self.worked().select(self._columns))
 
-    def publish(self, mark_legacy: bool = True, rows_removed: bool = False) -> DataFrame:
-        """Make ``table`` the stored registry and read it back. ``rows_removed`` says that the job left some out."""
-        changed = self.worked().where(is_located()).select(self._columns)
-        if mark_legacy:
-            legacy = fills.mark_legacy_points(self._untouched.where(fills.is_legacy()), self.run.time)
-            changed = changed.unionByName(legacy)
-        return self.run.update_registry(self.job, lambda: self.table(mark_legacy), None if rows_removed else changed)
+    def publish(self, also_changed: DataFrame | None = None, mark_legacy: bool = True) -> DataFrame:
+        """Make ``table`` the stored registry and read it back. The job may have removed or ``also_changed`` rows."""
+        changed = [self.worked().where(is_located())]
+        changed += [self._untouched.where(fills.is_legacy())] if mark_legacy else []
+        changed += [] if also_changed is None else [also_changed]
+        states = reduce(DataFrame.union, (rows.select("uf") for rows in changed))
+        return self.run.update_registry(self.job, lambda: self.table(mark_legacy), states)
 
     def _placed(self) -> DataFrame:
         fruitful = [step for step in self._steps if step.counts["placed"]] or self._steps[-1:]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators import cache
 from firmatlas.operators.replies import read_replies
-from firmatlas.plans import address_lookups, asking, caching, geocoding, requesting
+from firmatlas.plans import address_lookups, asking, caching, geocoding, lots, repairing, requesting
 from firmatlas.plans.runs import Outcome, Run
 from firmatlas.queries.fills import PLACED_COLUMNS
 from firmatlas.settings import ReplyForm
@@ -84,7 +84,25 @@ def geocode_postcode_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_lots_with_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry's points after a small budget has been spent, lot by lot, on the most crowded postal codes."""
-    return _points_with(geocoding.geocode_lots(Run.trial(spark, data_dir)), "tried_lot")
+    points = _points_with(lots.geocode_lots(Run.trial(spark, data_dir), max_lots=10), "tried_lot")
+    return points.withColumn("tried_lot", F.col("tried_lot").cast("int"))
+
+
+def geocode_second_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry's points after a paid provider has had, in lots, what the free one and two fills left pending."""
+    outcome = lots.geocode_with_second_provider(Run.trial(spark, data_dir), _replies(spark, data_dir))
+    return _points_with(outcome, "tried_lot")
+
+
+def upgrade_approximate_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry's points after those of postal codes, districts and cities have been made precise where possible."""
+    return _points_with(repairing.upgrade_points(Run.trial(spark, data_dir), _replies(spark, data_dir)), "outcome")
+
+
+def repair_registry_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry's points after swapped ones have been mended, untrustworthy ones cleared and the gaps filled."""
+    outcome = repairing.repair_points(Run.trial(spark, data_dir), read_input(spark, data_dir, "city_centres"))
+    return _points_with(outcome, "action").fillna({"action": "none"})
 
 
 def geocode_request_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

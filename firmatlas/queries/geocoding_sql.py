@@ -2,23 +2,37 @@
 
 from firmatlas.queries.fills_sql import (
     BACKFILLED,
+    COORDINATE_AUDIT,
+    FILL_CASCADE,
     after_city_centre,
     after_district_mean,
+    after_postcode_mean,
     after_same_address,
     with_points,
 )
 from firmatlas.queries.loads_sql import PREPARE_REGISTRY_TABLE
-from firmatlas.queries.queues_sql import ADDRESS_KEY, STORED_CACHE, postcode_candidates, row_candidates
+from firmatlas.queries.queues_sql import (
+    ADDRESS_KEY,
+    PENDING_SEQUENTIAL_LOTS,
+    STORED_CACHE,
+    postcode_candidates,
+    row_candidates,
+)
 from firmatlas.queries.sql_terms import (
+    APPROXIMATE,
     IN_REGION,
     LOCATED,
     PLACED,
+    PRECISE,
+    SERVED,
     WAITING,
     coordinate,
     decimal,
     digits,
+    each,
     filled,
     measured,
+    trimmed,
 )
 
 _CALLS = """
@@ -131,6 +145,49 @@ GEOCODE_ROW_MODE = f"""
     LEFT JOIN (SELECT id, pos FROM hits) USING (id)
     LEFT JOIN (SELECT id, max(pos) AS last_pos FROM candidates GROUP BY id) USING (id)"""
 
+_PAID_CANDIDATES = row_candidates("by_postcode").replace('"nominatim"', '"google"')
+
+GEOCODE_SECOND_PROVIDER = f"""
+    WITH free AS MATERIALIZED (
+        SELECT * FROM (SELECT * EXCLUDE ({PLACED}) FROM registry) JOIN ({GEOCODE_ROW_MODE}) USING (id)),
+    again AS MATERIALIZED ({after_same_address('free')}), by_postcode AS MATERIALIZED ({after_postcode_mean('again')}),
+    paid AS ({first_hits('id', _PAID_CANDIDATES)})
+    SELECT id, {PLACED}, lot AS tried_lot
+    FROM ({with_points('by_postcode', 'SELECT id, latitude, longitude FROM paid', 'exato', 'google')})
+    LEFT JOIN ({PENDING_SEQUENTIAL_LOTS.replace('FROM registry', 'FROM by_postcode')}) USING (id)"""
+
+UPGRADE_APPROXIMATE_POINTS = f"""
+    WITH rough AS (
+        SELECT * EXCLUDE (latitude, longitude), {ADDRESS_KEY} AS cache_key FROM registry
+        WHERE {LOCATED} AND {APPROXIMATE} AND {SERVED} AND {filled('logradouro')} AND {filled('numero')}),
+    found AS (
+        SELECT id, latitude, longitude FROM rough JOIN ({REFRESH_GEOCODE_CACHE}) USING (cache_key) WHERE {IN_REGION}),
+    geocoded AS ({with_points('registry', 'FROM found', 'exato', 'nominatim')}),
+    copied AS (
+        SELECT w.id, min(latitude), min(longitude)
+        FROM rough AS w JOIN (FROM geocoded WHERE {PRECISE} AND {IN_REGION}) AS s
+            ON s.cidade = w.cidade AND s.uf = w.uf AND {digits('s.cep')} = {digits('w.cep')}
+            AND {trimmed('s.logradouro')} = {trimmed('w.logradouro')} AND {trimmed('s.numero')} = {trimmed('w.numero')}
+        WHERE w.id NOT IN (SELECT id FROM found) GROUP BY w.id)
+    SELECT id, {PLACED},
+        CASE WHEN id IN (SELECT id FROM found) THEN 'geocoded' WHEN id IN (SELECT id FROM copied) THEN 'copied'
+            WHEN id IN (SELECT id FROM rough) THEN 'kept' END AS outcome
+    FROM ({with_points('geocoded', 'FROM copied', 'mesmo_endereco')})"""
+
+REPAIR_REGISTRY_POINTS = f"""
+    WITH actions AS MATERIALIZED (
+        SELECT id, CASE WHEN bool_or(problem = 'swapped') THEN 'swapped'
+            WHEN bool_or(problem IN ('far_from_centre', 'half_point', 'level_without_point')) THEN 'cleared'
+            ELSE 'none' END AS action
+        FROM registry LEFT JOIN ({COORDINATE_AUDIT}) USING (id) GROUP BY id),
+    mended AS MATERIALIZED (
+        SELECT * EXCLUDE (action) REPLACE (
+            CASE action WHEN 'none' THEN r.latitude WHEN 'swapped' THEN r.longitude END AS latitude,
+            CASE action WHEN 'none' THEN r.longitude WHEN 'swapped' THEN r.latitude END AS longitude,
+            {each("if(action = 'cleared', NULL, #) AS #", ('geocoding_nivel', 'geocoding_origem'))})
+        FROM registry AS r JOIN actions USING (id))
+    SELECT * FROM ({FILL_CASCADE.replace('FROM registry', 'FROM mended')}) JOIN actions USING (id)"""
+
 _SPREAD = f"""
     SELECT id, h.latitude, h.longitude FROM (SELECT *, {digits('cep')} AS cep_norm FROM by_address WHERE NOT {LOCATED})
     JOIN ({first_hits('cidade, cep_norm', postcode_candidates('by_address'))}) AS h USING (cidade, cep_norm)"""

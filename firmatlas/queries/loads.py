@@ -24,6 +24,16 @@ def monthly_load_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_old_ids(outcome.rows, outcome.report["last_stored_id"])
 
 
+def offline_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after the newest archives' first records have been geocoded by address, loaded and exported."""
+    run = Run.trial(spark, data_dir)
+    archives, replies = (read_input(spark, data_dir, name) for name in ("zip_archives", "geocode_replies"))
+    csv = (run.warehouse.folder / "exports" / "built").path
+    outcome = monthly.load_delivery(run, archives, geocode=True, csv_path=csv, first_record_wins=True, replies=replies)
+    table = with_old_ids(outcome.rows, outcome.report["last_stored_id"])
+    return lookup(table, outcome.details.select("cnpj", "outcome"), "cnpj").select(*table.columns, "outcome")
+
+
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after the whole scheduled run: build, load and geocode. ``loaded`` marks this month's rows."""
     centres, replies = (read_input(spark, data_dir, name) for name in ("city_centres", "geocode_replies"))

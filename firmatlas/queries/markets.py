@@ -25,6 +25,16 @@ def establishment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return building.record_history(Run.trial(spark), read_input(spark, data_dir, "establishments")).rows
 
 
+def opening_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where markets grow: establishments opened per municipality, division and year, and how many are still active."""
+    return history.opening_cohorts(_newest_files(spark, data_dir).establishments)
+
+
+def related_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activities that establishments carry together, by which a search for one can be widened."""
+    return prospects.related_activities(_newest_files(spark, data_dir).establishments)
+
+
 def stale_registry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows that the newest month no longer supports. Loads never delete, so they pile up."""
     return history.stale_rows(read_input(spark, data_dir, "registry"), _newest_files(spark, data_dir).establishments)

@@ -84,6 +84,34 @@ SECONDARY_ACTIVITY_REACH = f"""
     FROM uses LEFT JOIN (SELECT * FROM ({ACTIVITY_DIMENSION}) WHERE {NEWEST}) USING (codigo)
     WHERE codigo <> '' GROUP BY 1, 2"""
 
+RELATED_ACTIVITIES = f"""
+    WITH uses AS (
+        SELECT DISTINCT cnpj, {strip('piece')} AS codigo
+        FROM (SELECT cnpj, unnest([cnae_principal] || string_split(coalesce(cnae_secundaria, ''), ',')) AS piece
+            FROM ({_ACTIVE_SITES}))
+        WHERE codigo <> ''),
+    counted AS (SELECT *, count(*) OVER (PARTITION BY codigo) AS n FROM uses)
+    SELECT a.codigo, b.codigo AS related, count(*) AS n_both, a.n AS n_codigo, b.n AS n_related, n_both / a.n AS share,
+        n_both * (SELECT count(DISTINCT cnpj) FROM uses) / (a.n * b.n) AS lift,
+        row_number() OVER (PARTITION BY a.codigo ORDER BY n_both DESC, b.codigo)::INTEGER AS rank_no
+    FROM counted AS a JOIN counted AS b ON a.cnpj = b.cnpj AND a.codigo <> b.codigo GROUP BY 1, 2, 4, 5"""
+
+OPENING_COHORTS = f"""
+    WITH sites AS (
+        SELECT {strip('municipio')} AS municipio, {strip('cnae_principal')} AS code, {ACTIVE} AS active,
+            {strip('data_inicio_atividade')} AS opened
+        FROM ({RECORDS} AND {NEWEST} {_FIRST})),
+    cohorts AS (
+        SELECT municipio, if(regexp_full_match(code, '[0-9]{{7}}'), code[:2], '') AS division,
+            year(try_strptime(opened, '%Y%m%d'))::INTEGER AS opening_year, count(*) AS n_opened,
+            count(*) FILTER (active) AS n_active
+        FROM sites WHERE regexp_full_match(opened, '[0-9]{{8}}') AND opening_year > 0 GROUP BY ALL)
+    SELECT c.*, c.n_active / c.n_opened AS active_share,
+        sum(if(e.opening_year = c.opening_year - 1, e.n_opened, 0))::BIGINT AS n_year_before,
+        sum(e.n_active)::BIGINT AS n_active_so_far
+    FROM cohorts AS c JOIN cohorts AS e USING (municipio, division) WHERE e.opening_year <= c.opening_year
+    GROUP BY ALL"""
+
 COMPANY_FOOTPRINT = f"""
     SELECT company, razao_social, count(*) AS n_sites, count(DISTINCT nullif({strip('municipio')}, '')) AS n_cities,
         count(DISTINCT nullif(upper({strip('uf')}), '')) AS n_states,

@@ -6,7 +6,7 @@ from firmatlas.functions.numbers import block_number
 from firmatlas.operators import queues, requests
 from firmatlas.operators.queues import Sampling
 from firmatlas.plans import requesting
-from firmatlas.plans.geocoding import LOT_SIZE
+from firmatlas.plans.lots import LOT_SIZE
 from firmatlas.plans.runs import Run
 from firmatlas.sources.inputs import read_input
 

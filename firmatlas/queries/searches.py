@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmatlas.functions.matching import Contact
 from firmatlas.operators import catalogue, search, views
 from firmatlas.operators.search import FOUND_COLUMNS, SavedSearches
-from firmatlas.plans import exporting
+from firmatlas.plans import exporting, searching
 from firmatlas.plans.runs import Run
 from firmatlas.settings import REGION_CENTRE
 from firmatlas.sources.inputs import read_input
@@ -92,7 +92,34 @@ def search_map_legend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_map_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounds and zoom with which each saved search's map opens."""
-    return views.map_frames(views.map_markers(_views(spark, data_dir)))
+    searches, registry = _saved(spark, data_dir)
+    markers = views.map_markers(views.search_views(searches.results(registry), searches.valid))
+    return views.map_frames(markers, searches.valid)
+
+
+def resolve_search_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centre found for each saved search's typed city, and how many rows the search gives with it."""
+    inputs = (read_input(spark, data_dir, name) for name in ("saved_searches", "city_centres", "geocode_replies"))
+    centred = searching.resolve_centres(Run.trial(spark, data_dir), *inputs).rows
+    results = SavedSearches(centred).results(read_input(spark, data_dir, "registry"))
+    counted = centred.join(results.groupBy("search_id", "found_by").count(), "search_id", "left")
+    found = ("search_id", "request_text", "source", "found_latitude", "found_longitude", "filled")
+    return counted.selectExpr(*found, "coalesce(count, 0) AS n_rows", "found_by")
+
+
+def search_from_form(
+    spark: SparkSession,
+    data_dir: str,
+    city: str = "Maringá",
+    state: str = "PR",
+    radius_km: float = searching.FORM_RADIUS_KM,
+    limit: int = searching.FORM_LIMIT,
+    activity: str | None = "47",
+) -> DataFrame:
+    """One search from typed arguments, by default for the shops of the region's largest city."""
+    centres, replies = (read_input(spark, data_dir, name) for name in ("city_centres", "geocode_replies"))
+    found = searching.search_city(Run.trial(spark, data_dir), centres, city, state, radius_km, limit, activity, replies)
+    return found.rows.select("id", "row_pos", *FOUND_COLUMNS[1:], "distancia_km", "found_by")
 
 
 def export_search_csv(spark: SparkSession, data_dir: str) -> DataFrame:

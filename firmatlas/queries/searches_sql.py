@@ -1,5 +1,6 @@
 """The queries of ``searches`` in DuckDB SQL. They measure rows against every search, which only small tables bear."""
 
+from firmatlas.queries.geocoding_sql import REFRESH_GEOCODE_CACHE
 from firmatlas.queries.sql_terms import (
     ALL_TEXTS,
     APPROXIMATE,
@@ -151,11 +152,47 @@ SEARCH_MAP_LAYER = f"""
     FROM spread"""
 
 SEARCH_MAP_FRAMES = f"""
-    SELECT search_id, count(*) AS n_markers, count(*) FILTER (is_approximate) AS n_approximate,
-        count(DISTINCT (round(shown_latitude, 5), round(shown_longitude, 5))) AS n_spots,
-        min(shown_latitude) AS south, max(shown_latitude) AS north,
-        min(shown_longitude) AS west, max(shown_longitude) AS east, if(n_approximate < n_markers, 15, 12) AS max_zoom
-    FROM ({SEARCH_MAP_LAYER}) GROUP BY search_id"""
+    SELECT search_id, count(id) AS n_markers, count(*) FILTER (is_approximate) AS n_approximate,
+        count(DISTINCT (round(y, 5), round(x, 5))) FILTER (id IS NOT NULL) AS n_spots, min(y) AS south, max(y) AS north,
+        min(x) AS west, max(x) AS east, if(n_approximate < n_markers, 15, 12) AS max_zoom
+    FROM (SELECT *, coalesce(shown_latitude, centre_latitude + 0 * centre_longitude) AS y,
+            coalesce(shown_longitude, centre_longitude + 0 * centre_latitude) AS x
+        FROM ({_VALID}) LEFT JOIN ({SEARCH_MAP_LAYER}) USING (search_id))
+    GROUP BY search_id"""
+
+
+def _centred(forms: str) -> str:
+    """Common table expressions: the forms' ``centres``, and the ``results`` of searching with them."""
+    results = SEARCH_CITY_THEN_RADIUS.replace("FROM saved_searches", "FROM centred")
+    return f"""
+        centres AS (
+            SELECT s.*, CASE WHEN is_hit THEN 'cache' WHEN t.cidade IS NULL THEN 'none' ELSE 'table' END AS source,
+                {each('if(is_hit, c.#, t.#) AS found_#', ('latitude', 'longitude'))},
+                s.latitude + s.longitude IS NULL AND source <> 'none' AS filled
+            FROM (SELECT *, {strip('cidade')} || ', ' || {strip('uf')} || ', Brasil' AS request_text FROM ({forms})
+                WHERE {strip('cidade')} <> '' AND raio_km > 0 AND limite > 0) AS s
+            LEFT JOIN ({REFRESH_GEOCODE_CACHE}) AS c ON cache_key = upper(request_text)
+            LEFT JOIN city_centres AS t ON t.cidade = {fold('s.cidade')} AND t.uf = upper({strip('s.uf')})),
+        centred AS (
+            SELECT search_id, cidade, uf, raio_km, limite, cnae,
+                {each('if(filled, found_#, #) AS #', ('latitude', 'longitude'))}
+            FROM centres),
+        results AS ({results})"""
+
+
+RESOLVE_SEARCH_CENTRES = f"""
+    WITH {_centred('FROM saved_searches')}
+    SELECT search_id, request_text, source, found_latitude, found_longitude, filled, count(id) AS n_rows, found_by
+    FROM centres LEFT JOIN results USING (search_id) GROUP BY ALL"""
+
+_FORM = """
+    SELECT 0 AS search_id, 'Maringá' AS cidade, 'PR' AS uf, 15 AS raio_km, 500 AS limite, '47' AS cnae,
+        NULL::DOUBLE AS latitude, NULL::DOUBLE AS longitude"""
+
+SEARCH_FROM_FORM = f"""
+    WITH {_centred(_FORM)}
+    SELECT id, row_number() OVER (ORDER BY distancia_km, id) AS row_pos, {ALL_TEXTS}, {PLACED}, distancia_km, found_by
+    FROM results"""
 
 _CELL = strip(r"regexp_replace(#, '[;\r\n]', ' ', 'g')") + " AS #"
 

@@ -32,7 +32,8 @@ POINT_COLUMNS = ("latitude", "longitude")
 PRECISION_COLUMNS = ("geocoding_nivel", "geocoding_origem")
 STAMP_COLUMN = "geocoding_atualizado_em"
 
-REGISTRY_COLUMNS = ("id", *TEXT_COLUMNS, *POINT_COLUMNS, *PRECISION_COLUMNS, STAMP_COLUMN)
+GEOCODING_COLUMNS = (*POINT_COLUMNS, *PRECISION_COLUMNS, STAMP_COLUMN)
+REGISTRY_COLUMNS = ("id", *TEXT_COLUMNS, *GEOCODING_COLUMNS)
 
 PLACE_TYPE = "struct<latitude: double, longitude: double, display_name: string, location_type: string>"
 

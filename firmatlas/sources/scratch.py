@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,12 +29,22 @@ def new_scratch_folder(spark: SparkSession) -> Location:
     return shared_folder(spark) / f"firmatlas-{spark.sparkContext.applicationId}" / uuid.uuid4().hex
 
 
-def write_counted(rows: DataFrame, path: str, counts: Mapping[str, Column] | None = None) -> dict[str, Any]:
-    """Write Parquet to a new folder and return the number of ``rows`` and further aggregates, from the same pass."""
+def observed(rows: DataFrame, counts: Mapping[str, Column] | None = None) -> tuple[DataFrame, Callable[[], dict]]:
+    """The rows, and a function that gives their number as ``rows`` and further aggregates once they are written."""
     observation = Observation()
     measures = {"rows": F.count("*"), **(counts or {})}
-    rows.observe(observation, *(value.alias(name) for name, value in measures.items())).write.parquet(path)
-    return {name: 0 if value is None else value for name, value in observation.get.items()}
+
+    def figures() -> dict[str, Any]:
+        return {name: 0 if value is None else value for name, value in observation.get.items()}
+
+    return rows.observe(observation, *(value.alias(name) for name, value in measures.items())), figures
+
+
+def write_counted(rows: DataFrame, path: str, counts: Mapping[str, Column] | None = None) -> dict[str, Any]:
+    """Write Parquet to a new folder and return the number of ``rows`` and further aggregates, from the same pass."""
+    counted, figures = observed(rows, counts)
+    counted.write.parquet(path)
+    return figures()
 
 
 def pin_counted(rows: DataFrame, counts: Mapping[str, Column] | None = None) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,29 +1,40 @@
-"""Stored Parquet tables whose every change is all or nothing."""
+"""Stored Parquet tables whose every change is all or nothing.
+
+A version lists the folders that make up the table. Reading is one plain scan of them, and every write puts its rows in
+the table's layout.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmatlas.errors import WarehouseError
-from firmatlas.operators.ranking import keep_last
 from firmatlas.sources.folders import Location
 from firmatlas.sources.inputs import no_rows
-from firmatlas.sources.scratch import write_counted
+from firmatlas.sources.scratch import observed
 from firmatlas.sources.versions import Version, Versions
 
 Counts = Mapping[str, Column]
 Verify = Callable[[DataFrame], None]
 
-# After this many small changes the next one rewrites the table, which keeps reading cheap.
-MAX_CHANGES = 16
-# A change of up to this many rows is small: the keys of all such changes together can still be broadcast by readers.
-MAX_SMALL_CHANGE = 100_000
+_PARTITION = "part"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Rows go to the folder named by the SQL expression ``partition``, in ranges of ``order``."""
+
+    partition: str
+    order: tuple[str, ...]
 
-_WHOLE, _ADDED, _CHANGED = "whole", "added", "changed"
+    @classmethod
+    def by_hash(cls, *key: str) -> "Layout":
+        """For tables without a natural grouping."""
+        return cls(f"string(pmod(xxhash64({key[0]}), 16))", key)
 
 
 @dataclass(frozen=True)
@@ -45,8 +56,7 @@ class Written:
     @cached_property
     def rows(self) -> DataFrame:
         """The written rows, read back."""
-        folder = self.version.folder
-        return folder.spark.read.schema(self.schema).parquet(folder.path)
+        return _scan([self.version.folder], self.schema)
 
 
 class Table:
@@ -57,13 +67,19 @@ class Table:
     """
 
     def __init__(
-        self, folder: Location, key: Sequence[str] = (), schema: str | None = None, seed: Location | None = None
+        self,
+        folder: Location,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        seed: Location | None = None,
+        layout: Layout | None = None,
     ):
         self.spark = folder.spark
         self.versions = Versions(folder)
         self.key = list(key)
         self.schema = schema
         self.seed = seed
+        self.layout = layout or (Layout.by_hash(*key) if key else None)
 
     def version_number(self) -> int:
         """The number of the current version, 0 before the first write."""
@@ -77,25 +93,15 @@ class Table:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those at an earlier version number."""
-        writes = self._since_rewrite(as_of)
-        if not writes:
-            return self._before_first_write()
-        schema = self.schema or Written(writes[0]).schema
-
-        def scan(*versions: Version) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*(version.folder.path for version in versions))
-
-        rows = scan(*(version for version in writes if version.facts["content"] != _CHANGED))
-        changes = [
-            scan(version).withColumn("_version", F.lit(version.number))
-            for version in writes
-            if version.facts["content"] == _CHANGED
-        ]
-        if not changes:
-            return rows
-        changed = reduce(DataFrame.unionByName, changes)
-        newest = keep_last(changed, self.key, "_version") if len(changes) > 1 else changed
-        return rows.join(changed, self.key, "left_anti").unionByName(newest.drop("_version")).select(rows.columns)
+        version = next((one for one in self.versions.newest_first() if as_of is None or one.number <= as_of), None)
+        if version:
+            folders = [self.versions.folder / name for name in version.facts["folders"]] or [version.folder]
+            return _scan(folders, self.schema or Written(version).schema)
+        if self.schema is None:
+            raise WarehouseError(f"nothing has been published in {self.versions.folder.path}")
+        if self.seed and self.seed.exists():
+            return self.spark.read.schema(self.schema).parquet(self.seed.path)
+        return no_rows(self.spark, self.schema)
 
     def publish(
         self,
@@ -103,61 +109,53 @@ class Table:
         label: str,
         counts: Counts | None = None,
         verify: Verify | None = None,
+        changed: DataFrame | None = None,
     ) -> Written:
-        """Replace the table's rows. If ``verify`` raises on the written rows, the old ones stay current."""
-        return self._write(rows, label, _WHOLE, counts, verify)
+        """Replace the table's rows. If ``verify`` raises on the written rows, the old ones stay current.
+
+        ``changed`` holds the old and new state of all rows that differ. Partitions without any are not rewritten.
+        """
+        current, kept = self.versions.latest(), []
+        if current and changed is not None:
+            partition = F.expr(self.layout.partition)
+            touched = [name for (name,) in changed.select(partition).distinct().collect()]
+            kept = [name for name in current.facts["folders"] if name.rpartition("=")[2] not in touched]
+            rows = rows.where(partition.isin(touched))
+        return self._write(rows, label, kept, counts, verify)
 
     def append(self, rows: DataFrame, label: str) -> Written:
-        """Add rows that the table does not have yet, without rewriting it."""
-        if self._rewrite_is_due():
-            return self.publish(self.read().unionByName(rows), label)
-        return self._write(rows, label, _ADDED)
-
-    def amend(self, rows: DataFrame, label: str, verify: Verify | None = None) -> Written:
-        """Add rows or replace those with the same key, without rewriting the table."""
-        if self._rewrite_is_due():
-            current = self.read()
-            merged = current.join(rows, self.key, "left_anti").unionByName(rows)
-            return self.publish(merged.select(current.columns), label, verify=verify)
-        return self._write(rows, label, _CHANGED, verify=verify)
-
-    def prefers_amending(self, rows: DataFrame) -> bool:
-        """Whether it is cheaper, for readers too, to ``amend`` these rows than to ``publish`` the whole table."""
-        return not self._rewrite_is_due() and rows.count() <= MAX_SMALL_CHANGE
-
-    def _before_first_write(self) -> DataFrame:
-        if self.schema is None:
-            raise WarehouseError(f"nothing has been published in {self.versions.folder.path}")
-        if self.seed and self.seed.exists():
-            return self.spark.read.schema(self.schema).parquet(self.seed.path)
-        return no_rows(self.spark, self.schema)
-
-    def _since_rewrite(self, as_of: int | None = None) -> list[Version]:
-        """The versions that make up the table, from the newest back to the last whole one."""
-        writes = []
-        for version in self.versions.newest_first():
-            if as_of is None or version.number <= as_of:
-                writes.append(version)
-                if version.facts["content"] == _WHOLE:
-                    break
-        return writes
+        """Add rows that the table does not have yet. The first write takes the seed along."""
+        if current := self.versions.latest():
+            return self._write(rows, label, current.facts["folders"])
+        return self.publish(self.read().unionByName(rows), label)
 
-    def _rewrite_is_due(self) -> bool:
-        # The first version is always whole, so that the table does not depend on its seed afterwards.
-        return not 0 < len(self._since_rewrite()) <= MAX_CHANGES
+    def amend(self, rows: DataFrame, label: str, counts: Counts | None = None) -> Written:
+        """Add rows or replace those with the same key. The rows are read several times, so they should be stored."""
+        current = self.read()
+        replaced, others = (current.join(rows, self.key, how).select(current.columns) for how in ("semi", "anti"))
+        return self.publish(others.unionByName(rows), label, counts, changed=replaced.unionByName(rows))
 
     def _write(
-        self,
-        rows: DataFrame,
-        label: str,
-        content: str,
-        counts: Counts | None = None,
-        verify: Verify | None = None,
+        self, rows: DataFrame, label: str, kept: list[str], counts: Counts | None = None, verify: Verify | None = None
     ) -> Written:
         def write(folder: Location) -> dict:
-            counted = write_counted(rows, folder.path, counts)
+            name = folder.path.rpartition("/")[2]
+            if self.layout:
+                order = [_PARTITION, *self.layout.order]
+                ranged = rows.withColumn(_PARTITION, F.expr(self.layout.partition)).repartitionByRange(*order)
+                counted, figures = observed(ranged, counts)
+                counted.sortWithinPartitions(*order).write.partitionBy(_PARTITION).parquet(folder.path)
+                added = [f"{name}/{part}" for part in folder.names() if part.startswith(f"{_PARTITION}=")]
+            else:
+                counted, figures = observed(rows, counts)
+                counted.write.parquet(folder.path)
+                added = [name]
             if verify:
-                verify(self.spark.read.schema(rows.schema).parquet(folder.path))
-            return {"content": content, "counts": counted, "schema": rows.schema.jsonValue()}
+                verify(_scan([folder], rows.schema))
+            return {"folders": kept + added, "counts": figures(), "schema": rows.schema.jsonValue()}
 
         return Written(self.versions.add(label, write))
+
+
+def _scan(folders: Sequence[Location], schema: StructType | str) -> DataFrame:
+    return folders[0].spark.read.schema(schema).parquet(*(folder.path for folder in folders), recursiveFileLookup=True)

@@ -6,7 +6,11 @@ from firmatlas.sources.folders import Location
 from firmatlas.sources.inputs import input_location
 from firmatlas.sources.schemas import SCHEMAS
 from firmatlas.sources.scratch import new_scratch_folder
-from firmatlas.sources.tables import Table
+from firmatlas.sources.tables import Layout, Table
+
+# A folder per state. Within it a city's rows lie together and so do nearby points, so Parquet's minimum and maximum per
+# row group and page let a search by city or by bounding box skip the rest. The id splits cities too large for one file.
+REGISTRY_LAYOUT = Layout("IF(length(uf) = 2 AND uf RLIKE '[A-Z]{2}', uf, 'other')", ("uf", "cidade", "latitude", "id"))
 
 
 class Warehouse:
@@ -20,11 +24,11 @@ class Warehouse:
         self.spark = spark
         self.folder = Location(spark, str(path))
 
-        def seeded(name: str, key: str) -> Table:
+        def seeded(name: str, key: str, layout: Layout | None = None) -> Table:
             seed = input_location(spark, seed_dir, name) if seed_dir else None
-            return Table(self.folder / name, [key], SCHEMAS[name], seed)
+            return Table(self.folder / name, [key], SCHEMAS[name], seed, layout)
 
-        self.registry = seeded("registry", "id")
+        self.registry = seeded("registry", "id", REGISTRY_LAYOUT)
         self.cache = seeded("geocode_cache", "cache_key")
 
     @classmethod
@@ -32,6 +36,6 @@ class Warehouse:
         """A new warehouse in scratch space, for running a job without touching the real one."""
         return cls(spark, new_scratch_folder(spark).path, seed_dir)
 
-    def table(self, name: str, *key: str, schema: str | None = None) -> Table:
+    def table(self, name: str, *key: str, schema: str | None = None, layout: Layout | None = None) -> Table:
         """Any other table, by name."""
-        return Table(self.folder / name, key, schema)
+        return Table(self.folder / name, key, schema, layout=layout)

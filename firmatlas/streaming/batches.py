@@ -1,7 +1,7 @@
 """Feeding a stream's changes into warehouse tables exactly once.
 
 Aggregating streams keep their state in Spark's state store and emit only the keys that a batch touched. No watermark is
-set, because a row counts however late it is; for large state, choose the RocksDB state store.
+set, because a row counts however late it is; ``build_session`` therefore keeps state in RocksDB.
 """
 
 from collections.abc import Callable
@@ -37,9 +37,14 @@ def start_stream(
 def amend_once(table: Table, label: str, changes: Callable[[], DataFrame]) -> None:
     """Amend the table, unless an earlier attempt at the same batch already has."""
     if not table.find(label):
-        table.amend(changes(), label)
+        table.amend(pin(changes()), label)
 
 
 def maintain(warehouse: Warehouse, name: str, table: Table, changes: DataFrame, every: str | None) -> StreamingQuery:
     """Keep the table equal to a streaming aggregation."""
-    return start_stream(warehouse, name, changes, lambda batch, label: amend_once(table, label, lambda: batch), every)
+
+    def store(batch: DataFrame, label: str) -> None:
+        if not table.find(label):
+            table.amend(batch, label)
+
+    return start_stream(warehouse, name, changes, store, every)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firmatlas.functions.points import in_box
 from firmatlas.functions.text import has_text
 from firmatlas.operators import history, upsert
+from firmatlas.operators.joins import lookup
 from firmatlas.operators.ranking import keep_last
 from firmatlas.operators.search import SavedSearches
 from firmatlas.plans.loading import prepare_registry
@@ -25,7 +26,7 @@ def _not_yet_applied(batch: DataFrame, applied: DataFrame) -> DataFrame:
     """The batch's newest row per ``merge_key``, unless that row or a newer one has been applied before."""
     key = F.expr("IF(cnpj != '', 'cnpj ' || cnpj, 'row ' || staged_id)")
     newest = keep_last(batch.withColumn("merge_key", key), ["merge_key"], "staged_id")
-    relevant = applied.join(batch.select(key.alias("merge_key")).distinct(), "merge_key", "left_semi")
+    relevant = lookup(applied, batch.select(key.alias("merge_key")).distinct(), "merge_key", "left_semi")
     last = relevant.groupBy("merge_key").agg(F.max("staged_id").alias("last_applied"))
     return newest.join(last, "merge_key", "left").where("last_applied IS NULL OR staged_id > last_applied")
 
@@ -34,21 +35,28 @@ def upsert_registry(warehouse: Warehouse, staged: DataFrame, every: str | None =
     """Merge a stream of staged rows into the registry. Per cnpj the greatest ``staged_id`` wins, whenever it comes.
 
     The narrow table ``applied_loads`` remembers what has been merged, so a late or repeated row changes nothing. A
-    batch reads the registry for the rows that it touches and writes only those.
+    batch reads the registry for the rows that it touches and rewrites only their states.
     """
     name = "registry-upsert"
     prepare_registry(Run(warehouse, name))
     applied = warehouse.table("applied_loads", schema="merge_key string, staged_id bigint")
 
-    def changed_rows(fresh: DataFrame) -> DataFrame:
+    # The greatest id at the registry version that this stream wrote last.
+    last_ids: dict[int, int] = {}
+
+    def load(fresh: DataFrame, label: str) -> None:
         registry = warehouse.registry.read()
+        last_id = last_ids.pop(warehouse.registry.version_number(), None) or upsert.greatest_id(registry)
         touched = registry.join(fresh.where(has_text("cnpj")), "cnpj", "left_semi").select(registry.columns)
-        return upsert.apply_load(touched, pin(upsert.plan_load(touched, fresh)), upsert.greatest_id(registry))
+        loaded = upsert.apply_load(touched, pin(upsert.plan_load(touched, fresh)), last_id)
+        written = warehouse.registry.amend(pin(loaded), label, {"last_id": F.max("id")})
+        last_ids[written.version.number] = max(last_id, written.counts["last_id"])
 
     def merge(batch: DataFrame, label: str) -> None:
         if not applied.find(label):
             fresh = pin(_not_yet_applied(batch, applied.read()))
-            amend_once(warehouse.registry, label, lambda: changed_rows(fresh))
+            if not warehouse.registry.find(label):
+                load(fresh, label)
             applied.append(fresh.select("merge_key", "staged_id"), label)
 
     return start_stream(warehouse, name, staged, merge, every)
@@ -77,16 +85,24 @@ def alert_searches(
 ) -> StreamingQuery:
     """Alert each saved search, once per cnpj, to staged establishments in its circle that the registry lacks."""
     placed = upsert.read_coordinates(staged.where(has_text("cnpj"))).where(in_box(_GLOBE))
+    # Most staged rows are of stored establishments. Dropping those first keeps them out of the state.
+    unknown = placed.join(warehouse.registry.read().select("cnpj"), "cnpj", "left_anti")
+    started_at = warehouse.registry.version_number()
     sightings = (
         SavedSearches(searches)
-        .in_circles(placed)
+        .in_circles(unknown)
         .groupBy("search_id", "cnpj")
         .agg(F.min("staged_id").alias("staged_id"), (F.min_by("distance_m", "staged_id") / 1000).alias("distance_km"))
     )
 
-    def record(batch: DataFrame, label: str) -> None:
+    def still_unknown(batch: DataFrame) -> DataFrame:
+        if warehouse.registry.version_number() == started_at:
+            return batch
         # Picking the batch's cnpj out of the registry first lets a small batch be broadcast.
         stored = warehouse.registry.read().select("cnpj").join(batch, "cnpj", "left_semi").distinct()
-        amend_once(search_alerts(warehouse), label, lambda: batch.join(stored, "cnpj", "left_anti"))
+        return batch.join(stored, "cnpj", "left_anti")
+
+    def record(batch: DataFrame, label: str) -> None:
+        amend_once(search_alerts(warehouse), label, lambda: still_unknown(batch))
 
     return start_stream(warehouse, "search-alerts", sightings, record, every)

@@ -1,6 +1,6 @@
 """Streams of geocoder replies."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -14,19 +14,20 @@ from firmatlas.operators.joins import lookup
 from firmatlas.operators.replies import earliest_replies, hourly_outcomes, read_replies
 from firmatlas.plans.runs import Run
 from firmatlas.settings import TARGET_CITIES, Level, Provider
-from firmatlas.sources.schemas import POINT_COLUMNS, PRECISION_COLUMNS, STAMP_COLUMN
-from firmatlas.sources.tables import Table
+from firmatlas.sources.schemas import GEOCODING_COLUMNS, POINT_COLUMNS, PRECISION_COLUMNS, STAMP_COLUMN, strings
+from firmatlas.sources.tables import Layout, Table
 from firmatlas.sources.warehouse import Warehouse
 from firmatlas.streaming.batches import amend_once, maintain, start_stream
 
-_GEOCODING_COLUMNS = (*POINT_COLUMNS, *PRECISION_COLUMNS, STAMP_COLUMN)
+_JOB = "apply-replies"
 
 
 def geocoder_health(warehouse: Warehouse) -> Table:
     """The table that ``watch_geocoder`` keeps."""
     counts = ", ".join(f"n_{name} bigint" for name in ("replies", "hits", "misses", "errors", "throttled"))
     schema = f"hour_start timestamp, reply_form string, {counts}"
-    return warehouse.table("geocoder_health", "hour_start", "reply_form", schema=schema)
+    by_week = Layout("string(unix_seconds(hour_start) div 604800)", ("hour_start",))
+    return warehouse.table("geocoder_health", "hour_start", "reply_form", schema=schema, layout=by_week)
 
 
 def watch_geocoder(warehouse: Warehouse, replies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -40,24 +41,28 @@ def placements(warehouse: Warehouse) -> Table:
     return warehouse.table("placements", "id", schema=schema)
 
 
-def _new_placements(candidates: DataFrame, cache: DataFrame, placed: DataFrame) -> DataFrame:
-    """The best hit, or the lack of one, of those candidates' rows for which it is not what ``placed`` says."""
+def _watched_rows(warehouse: Warehouse) -> Table:
+    """The rows that the stream has seen pending, as they were then, with the ``keys`` of their requests in order."""
+    state = f"latitude double, longitude double, {strings(*PRECISION_COLUMNS)}, {STAMP_COLUMN} timestamp"
+    return warehouse.table("watched_rows", "id", schema=f"id bigint, {state}, keys array<string>")
+
+
+def _best_hits(watched: DataFrame, cache: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each row's best hit, or the lack of one, beside the ``old_pos`` and ``old_reply_id`` that ``placed`` has."""
     hits = cache.where(is_hit()).select("cache_key", "place.latitude", "place.longitude", "reply_id")
     best = (
-        lookup(candidates, hits, "cache_key")
-        .withColumn("pos", F.expr("nvl2(latitude, pos, NULL)"))
+        lookup(watched.select("id", F.posexplode("keys").alias("pos", "cache_key")), hits, "cache_key")
+        .withColumn("pos", F.expr("nvl2(latitude, pos + 1, NULL)"))
         .groupBy("id")
         .agg(*(F.min_by(name, "pos").alias(name) for name in placed.columns[1:]))
     )
-    before = placed.selectExpr("id", "pos AS old_pos", "reply_id AS old_reply_id")
-    differs = "pos IS DISTINCT FROM old_pos OR reply_id IS DISTINCT FROM old_reply_id"
-    return best.join(before, "id", "left").where(differs).select(placed.columns)
+    return best.join(placed.selectExpr("id", "pos AS old_pos", "reply_id AS old_reply_id"), "id", "left")
 
 
 def _moved_rows(registry: DataFrame, waiting: DataFrame, moves: DataFrame, provider: Provider) -> DataFrame:
     """The registry rows with their new point or, if it is taken back, with what they had while ``waiting``."""
     points = moves.select("id", F.when(F.col("pos").isNotNull(), F.struct(*POINT_COLUMNS)).alias("point"))
-    rows = registry.drop(*_GEOCODING_COLUMNS).join(points, "id").join(waiting.select("id", *_GEOCODING_COLUMNS), "id")
+    rows = registry.drop(*GEOCODING_COLUMNS).join(points, "id").join(waiting.select("id", *GEOCODING_COLUMNS), "id")
     return fills.place(rows, Level.EXACT, provider, datetime.now(UTC))
 
 
@@ -68,31 +73,50 @@ def apply_replies(
     provider: Provider = Provider.NOMINATIM,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Place the rows that were pending when the stream was first started, as replies come in.
+    """Place pending rows as replies come in.
 
-    A more exact hit replaces a rougher one. A key's earliest reply decides, so a late one can also take a hit back; the
-    row then falls to its next hit or becomes pending again. Entries that the cache had at the start always stay.
+    Rows are taken in, and given what the cache already has for them, at the start and whenever another job has changed
+    the registry. A more exact hit replaces a rougher one. A key's earliest reply decides, so a late one can also take a
+    hit back; the row then falls to its next hit or becomes pending again. Entries that the cache had at the first start
+    always stay.
     """
-    run = Run(warehouse, "apply-replies")
-    registry, placed = warehouse.registry, placements(warehouse)
-    waiting = run.save("waiting", lambda: registry.read().where(is_pending() & in_cities(cities))).rows
-    candidates = run.save(
-        "candidates", lambda: requests.row_candidates(waiting, provider).select("id", "pos", "cache_key")
-    ).rows
-    settled = run.save("settled-keys", lambda: warehouse.cache.read().select("cache_key")).rows
+    run = Run(warehouse, _JOB)
+    registry, placed, watched = warehouse.registry, placements(warehouse), _watched_rows(warehouse)
+    settled = warehouse.cache.read(as_of=run.remember("first-cache", warehouse.cache.version_number))
+
+    def move(label: str, rows: Callable[[], DataFrame], is_move: str) -> None:
+        def moves() -> DataFrame:
+            before = placed.read()
+            return _best_hits(rows(), warehouse.cache.read(), before).where(is_move).select(before.columns)
+
+        saved = run.save(label, moves)
+        if saved.counts["rows"]:
+            amend_once(placed, label, lambda: saved.rows)
+            amend_once(registry, label, lambda: _moved_rows(registry.read(), watched.read(), saved.rows, provider))
+
+    def pending_now() -> DataFrame:
+        candidates = requests.row_candidates(registry.read().where(is_pending() & in_cities(cities)), provider)
+        keys = F.sort_array(F.collect_list(F.struct("pos", "cache_key")))["cache_key"]
+        return candidates.groupBy("id", *GEOCODING_COLUMNS).agg(keys.alias("keys"))
+
+    def take_in_pending() -> None:
+        others = (version.number for version in registry.versions.newest_first() if not version.label.startswith(_JOB))
+        step = f"pending-at-{next(others, 0)}"
+        pending = run.save(step, pending_now).rows
+        amend_once(watched, run.label(step), lambda: pending)
+        move(run.label(step), lambda: pending, "pos IS NOT NULL OR old_pos IS NOT NULL")
 
     def apply(batch: DataFrame, label: str) -> None:
-        answers = batch.join(settled, "cache_key", "left_anti")
-        amend_once(warehouse.cache, label, lambda: read_replies(answers).select(*CACHE_COLUMNS))
+        take_in_pending()
+        answers = batch.join(settled, "cache_key", "left_anti").select(*CACHE_COLUMNS)
+        amend_once(warehouse.cache, label, lambda: answers)
 
-        def reconsidered() -> DataFrame:
-            # The first batch looks at all rows, so that those which the cache alone can place are not forgotten.
-            touched = lookup(candidates, answers, "cache_key", "left_semi")
-            rows = candidates.join(touched, "id", "left_semi") if placed.version_number() else candidates
-            return _new_placements(rows, warehouse.cache.read(), placed.read())
+        def touched() -> DataFrame:
+            asked = watched.read().select("id", F.explode("keys").alias("cache_key"))
+            return watched.read().join(lookup(asked, answers, "cache_key", "left_semi"), "id", "left_semi")
 
-        moves = run.save(label, reconsidered).rows
-        amend_once(registry, label, lambda: _moved_rows(registry.read(), waiting, moves, provider))
-        amend_once(placed, label, lambda: moves)
+        move(label, touched, "pos IS DISTINCT FROM old_pos OR reply_id IS DISTINCT FROM old_reply_id")
 
-    return start_stream(warehouse, run.name, earliest_replies(replies), apply, every)
+    take_in_pending()
+    answers = earliest_replies(read_replies(replies).select(*CACHE_COLUMNS, "received_at"))
+    return start_stream(warehouse, _JOB, answers, apply, every)

@@ -148,7 +148,6 @@ SIZE_THRESHOLDS = (
     "firmatlas.operators.joins.BROADCAST_BYTES",
     "firmatlas.operators.joins._OBVIOUSLY_SMALL_BYTES",
     "firmatlas.operators.search._MAX_NAMED_CITIES",
-    "firmatlas.sources.tables.MAX_SMALL_CHANGE",
 )
 
 

@@ -3,6 +3,8 @@
 import io
 import urllib.error
 from datetime import timedelta
+from functools import partial
+from itertools import pairwise
 from types import SimpleNamespace
 from urllib.parse import parse_qsl, urlsplit
 
@@ -11,11 +13,12 @@ import pytest
 
 from firmatlas.operators import queues, requests
 from firmatlas.operators.queues import Sampling
-from firmatlas.plans import address_lookups, asking, caching, filling, geocoding, requesting
+from firmatlas.plans import address_lookups, asking, caching, filling, geocoding, lots, repairing, requesting
 from firmatlas.plans.runs import Run
 from firmatlas.settings import Level, Provider
 from firmatlas.sources import geocoder
 from firmatlas.sources.geocoder import Geocoder, http_get
+from firmatlas.sources.tables import Table
 from tests.geocoding_rows import entry, key, reply, row
 from tests.support import by_key, stopped_at
 
@@ -119,11 +122,59 @@ def test_address_lookups_stop_at_their_limit_and_request_each_address_once(start
 def test_lots_keep_to_their_budget_and_finished_lots_survive_a_stop(start, monkeypatch):
     run = start(registry=[row(n, cep=cep) for n, cep in enumerate("11111223")], geocode_cache=[entry(key("1"), -23.2)])
     with stopped_at(monkeypatch, "exato", skip=1):
-        geocoding.geocode_lots(run, row_limit=3, lot_size=2)
-    outcome = geocoding.geocode_lots(Run(run.warehouse, run.name), row_limit=3, lot_size=2)
+        lots.geocode_lots(run, row_limit=3, lot_size=2)
+    outcome = lots.geocode_lots(Run(run.warehouse, run.name), row_limit=3, lot_size=2)
     assert outcome.report["lots"] == [{"tried": 2, "hits": 1, "spread": 0}, {"tried": 1, "hits": 1, "spread": 3}]
     assert by_key(outcome.details, "id", "tried_lot") == {0: 1, 5: 1, 1: 2}
     assert key("2") in open_keys(run)
+    steps = [name for name in run.folder.names() if name.startswith("lots-change")]
+    assert [Table(run.folder / step).read().count() for step in steps] == [2, 0, 0, 1, 3, 0]
+
+
+def test_without_limits_lots_go_on_until_the_queue_is_empty(start):
+    run = start(registry=[row(n, cep=str(n)) for n in range(11)])
+    outcome = lots.geocode_lots(run, row_limit=0, lot_size=1, spread=False, first_fills=())
+    assert (outcome.report["lots_run"], outcome.details.count()) == (11, 11)
+
+
+def test_the_paid_provider_gets_only_what_is_left_and_both_providers_keep_their_requests(start):
+    run = start(
+        registry=[row(n, cep=str(n)) for n in (1, 2, 3)],
+        geocode_cache=[entry(key("1"), -23.2), entry(key("1", "google"), -23.3), entry(key("2", "google"), -23.4)],
+    )
+    outcome = lots.geocode_with_second_provider(run, lot_size=1)
+    points = by_key(outcome.rows, "id", "latitude", "geocoding_origem")
+    assert points == {1: (-23.2, "nominatim"), 2: (-23.4, "google"), 3: (None, None)}
+    assert by_key(outcome.details, "id", "tried_lot") == {2: 1, 3: 2}
+    asked = [*((n, "nominatim") for n in "123"), *((n, "google") for n in "23")]
+    addresses = [key(n, provider, district="?").replace("?, ", "") for n, provider in asked]
+    assert open_keys(run) == sorted([*addresses, key("2"), key("3"), key("3", "google")])
+
+
+def test_swapped_points_become_sources_and_far_ones_are_filled_anew(start, make):
+    swapped = {**row(1, **HOUSE), "latitude": -52.0, "longitude": -23.3, "geocoding_nivel": "exato"}
+    run = start(registry=[swapped, row(2, -30.0, **HOUSE), row(3, cidade="X", uf="SP", geocoding_nivel="cep")])
+    centres = make("city_centres", {"cidade": "SARANDI", "uf": "PR", "latitude": -23.4, "longitude": -52.0})
+    outcome = repairing.repair_points(run, centres)
+    assert by_key(outcome.rows, "id", "latitude", "geocoding_nivel", "geocoding_atualizado_em") == {
+        1: (-23.3, "exato", run.time),
+        2: (-23.3, "mesmo_endereco", run.time),
+        3: (None, None, run.time),
+    }
+    assert by_key(outcome.details, "id", "latitude") == {1: -52.0, 2: -30.0, 3: None}
+    assert (outcome.report["swapped"], outcome.report["cleared"]) == (1, 2)
+
+
+def test_rough_points_are_geocoded_copied_or_kept_and_a_second_run_changes_nothing(start):
+    rough = [row(n, -23.5, geocoding_nivel="CEP", **HOUSE) for n in (1, 2, 3)]
+    rough[1]["bairro"], rough[2]["numero"] = "c", "2"
+    cached = [entry(f"RUA A, {n}, B, SARANDI, PR, 1, BRASIL", latitude) for n, latitude in ((1, -23.2), (2, 5.0))]
+    run = start(registry=rough, geocode_cache=cached)
+    outcome = repairing.upgrade_points(run)
+    expected = {1: (-23.2, "exato", run.time), 2: (-23.2, "mesmo_endereco", run.time), 3: (-23.5, "CEP", None)}
+    assert outcome.report == {"candidates": {"cep": {"copied": 1, "geocoded": 1, "kept": 1}}, "unanswered_requests": 0}
+    for table in (outcome.rows, repairing.upgrade_points(Run(run.warehouse)).rows):
+        assert by_key(table, "id", "latitude", "geocoding_nivel", "geocoding_atualizado_em") == expected
 
 
 def test_errors_are_final_misses_unless_they_are_retried(start, make):
@@ -181,6 +232,16 @@ def test_live_calls_keep_the_rate_and_are_not_repeated_after_a_stop(spark, start
     assert "address=for+the+other+service" in call.body and call.body.endswith("key=made-up")
 
 
+def test_lanes_take_turns_whenever_they_start(monkeypatch):
+    times = []
+    for lane, started in enumerate([0.0, 0.0, 0.3, 7.9]):
+        clock = [started]
+        monkeypatch.setattr(geocoder, "time", SimpleNamespace(sleep=clock.append, time=partial(sum, clock)))
+        calls = pa.RecordBatch.from_pylist([{"parameters": [], "lane": lane}] * 5)
+        list(geocoder._call_each([calls], "", {}, None, 2, lambda *_: (times.append(geocoder.time.time()), ""), 4))
+    assert min(later - earlier for earlier, later in pairwise(sorted(times))) == pytest.approx(2)
+
+
 def test_throttled_calls_slow_a_lane_down_until_one_gets_through(monkeypatch):
     statuses, pauses = iter([200, 429, 429, 200, 200]), []
     monkeypatch.setattr(geocoder, "time", SimpleNamespace(sleep=pauses.append))

@@ -14,8 +14,20 @@ from firmatlas.operators.records import MonthlyFiles
 from firmatlas.plans import building, exporting, filling, loading, monthly
 from firmatlas.plans.runs import Run
 from firmatlas.settings import Level, Selection
+from firmatlas.sources.inputs import stream_input
 from firmatlas.sources.schemas import COMPANY_FIELDS, ESTABLISHMENT_FIELDS, REGISTRY_COLUMNS
-from tests.support import AS_IF_LARGE, archive, as_dicts, assert_same_rows, by_key, configured, line, stopped_at
+from firmatlas.streaming.registry import upsert_registry
+from tests.support import (
+    AS_IF_LARGE,
+    archive,
+    as_dicts,
+    assert_same_rows,
+    by_key,
+    configured,
+    line,
+    stopped_at,
+    write_table,
+)
 
 SITE = {"cnpj_ordem": "1", "cnpj_dv": "0", "situacao_cadastral": "02", "uf": "pr", "municipio": "7"}
 CNPJ_1, CNPJ_2 = "00000001000100", "00000002000100"
@@ -151,26 +163,50 @@ def test_loading_again_changes_nothing_and_ids_do_not_depend_on_partitions(spark
     assert_same_rows(upsert.upsert(once, staged), expected)
 
 
-def test_small_loads_and_fills_write_only_their_rows_and_give_the_same_table(start, make, monkeypatch):
-    point = {"cidade": "SARANDI", "latitude": 1.0, "longitude": 1.0}
-    stored = [{"id": n, "cnpj": str(n), **point, "geocoding_nivel": "exato" if n else None} for n in range(20)]
-    staged = make("staged_loads", *({"staged_id": n, "cnpj": str(n), "cidade": "SARANDI"} for n in (7, 77)))
-    first = start(registry=stored)
-    warehouse = first.warehouse
+def test_a_city_stays_in_few_files_through_a_load_a_fill_and_a_stream_batch(spark, start, make, tmp_path):
+    def rows(id_name, numbers):
+        return [{id_name: n, "cnpj": str(n), "uf": "PR", "cidade": f"city {n % 40}"} for n in numbers]
 
-    def load_and_fill(name):
-        warehouse.registry.publish(make("registry", *stored), "reset")
-        run = Run(warehouse, name, at=first.time)
-        loading.load_rows(run, staged)
-        rows = filling.fill_points(run, make("city_centres", point), stages=[Level.CITY]).rows
-        return rows, [warehouse.registry.find(run.label(step)).counts["rows"] for step in ("load", "fill")]
-
-    amended, rows_written = load_and_fill("small")
-    assert rows_written == [2, 3]
-    monkeypatch.setattr("firmatlas.sources.tables.MAX_SMALL_CHANGE", 1)
-    rewritten, rows_written = load_and_fill("large")
-    assert rows_written == [21, 21]
-    assert_same_rows(amended, rewritten)
+    def files(condition):
+        return run.warehouse.registry.read().where(condition).select("_metadata.file_path").distinct().collect()
+
+    run = start(registry=[*rows("id", range(800)), {"id": 800, "uf": "SP"}])
+    write_table(tmp_path / "input", "staged_loads", rows("staged_id", range(900, 1100)))
+    centres = make("city_centres", {"cidade": "city 7", "latitude": 1.0, "longitude": 1.0})
+    arrivals = stream_input(spark, tmp_path / "input", "staged_loads")
+    jobs = [
+        lambda: loading.load_rows(run, make("staged_loads", *rows("staged_id", range(600, 1000)))),
+        lambda: filling.fill_points(run, centres, ["city 7"], [Level.CITY]),
+        lambda: upsert_registry(run.warehouse, arrivals).awaitTermination(),
+    ]
+    with configured(spark, AS_IF_LARGE):
+        loading.prepare_registry(Run(run.warehouse, "registry-upsert"))
+        other_state = files("uf = 'SP'")
+        for job in jobs:
+            job()
+            assert len(files("cidade = 'city 7'")) <= 2 and len(files("uf = 'PR'")) == 8
+            assert files("uf = 'SP'") == other_state
+
+
+def test_a_new_run_takes_a_corrected_archive_and_drops_a_withdrawn_one(start, delivery):
+    def sites(*numbers, name):
+        return archive("".join(line(ESTABLISHMENT_FIELDS, cnpj_basico=n, nome_fantasia=name, **SITE) for n in numbers))
+
+    def built(first_wins=False, **files):
+        outcome = monthly.load_delivery(Run(warehouse), delivery(**files), "2026-01", first_record_wins=first_wins)
+        return by_key(outcome.details, "cnpj", "nome_fantasia")
+
+    warehouse = start().warehouse
+    both = {"Estabelecimentos": sites("1", name="wrong"), "Estabelecimentos2": sites("1", "2", name="later")}
+    assert built(first_wins=True, **both) == {CNPJ_1: "wrong", CNPJ_2: "later"}
+    assert built(Estabelecimentos=sites("1", name="right")) == {CNPJ_1: "right"}
+
+
+def test_short_records_go_to_the_quarantine_with_file_and_line(start, month_of):
+    run = start()
+    building.validate_files(run, month_of(site("1", "whole"), site("2", "cut", "b", 7, n_fields=5)))
+    quarantine = run.warehouse.table("quarantine").read()
+    assert by_key(quarantine, "nome_fantasia", "src_file", "src_line") == {"cut": ("b", 7)}
 
 
 def test_a_stopped_run_cannot_overwrite_what_a_later_run_published(start, make, monkeypatch):

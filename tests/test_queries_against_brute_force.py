@@ -62,15 +62,14 @@ def test_land_archives(result, tables):
     assert_same_rows(result, brute_force.landed(read_rows(tables, "zip_archives")))
 
 
-def _stage_built_rows(duck):
+def _stage_built_rows(duck, built=monthly_files_sql.BUILD_REGISTRY_BY_FILE):
     duck.execute(
-        "CREATE OR REPLACE TABLE staged_loads AS SELECT *, 0 AS staged_id, '' AS latitude, '' AS longitude "
-        f"FROM ({monthly_files_sql.BUILD_REGISTRY_BY_FILE})"
+        "CREATE OR REPLACE TABLE staged_loads AS "
+        f"SELECT *, row_number() OVER () AS staged_id, '' AS latitude, '' AS longitude FROM ({built})"
     )
 
 
-@examines(loads.monthly_load_from_archives)
-def test_monthly_load_from_archives(result, tables, duck):
+def _unpack_newest_delivery(tables, duck):
     files = read_rows(tables, "zip_archives")
     deliveries = [file for file in files if re.fullmatch(r"\d{4}-\d\d/[^/]*", file["file_path"])]
     month = max(file["file_path"][:7] for file in deliveries)
@@ -83,18 +82,35 @@ def test_monthly_load_from_archives(result, tables, duck):
             if record["kind"] == kind
         ]
         replace_table(duck, name, arrow_table(name, rows))
-    _stage_built_rows(duck)
-    loaded = without_new_ids(result, duck)
-    assert_same_rows(loaded, duck.sql(loads_sql.LOADED_ROWS))
 
 
-@examines(loads.load_geocoded_rows)
-def test_load_geocoded_rows(result, duck):
+def _geocode_staged_rows(duck):
     duck.execute(
         "CREATE OR REPLACE TABLE staged_loads AS "
-        "SELECT s.* REPLACE (g.latitude::VARCHAR AS latitude, g.longitude::VARCHAR AS longitude) "
+        "SELECT s.* REPLACE (g.latitude::VARCHAR AS latitude, g.longitude::VARCHAR AS longitude), outcome "
         f"FROM staged_loads AS s JOIN ({geocoding_sql.GEOCODE_STAGED_ROWS}) AS g USING (staged_id)"
     )
+
+
+@examines(loads.monthly_load_from_archives)
+def test_monthly_load_from_archives(result, tables, duck):
+    _unpack_newest_delivery(tables, duck)
+    _stage_built_rows(duck)
+    assert_same_rows(without_new_ids(result, duck), duck.sql(loads_sql.LOADED_ROWS))
+
+
+@examines(loads.offline_load_run)
+def test_offline_load_run(result, tables, duck):
+    _unpack_newest_delivery(tables, duck)
+    _stage_built_rows(duck, monthly_files_sql.BUILD_REGISTRY_LOCAL)
+    _geocode_staged_rows(duck)
+    expected = f"SELECT l.*, outcome FROM ({loads_sql.LOADED_ROWS}) AS l LEFT JOIN staged_loads USING (cnpj)"
+    assert_same_rows(without_new_ids(result, duck), duck.sql(expected))
+
+
+@examines(loads.load_geocoded_rows)
+def test_load_geocoded_rows(result, duck):
+    _geocode_staged_rows(duck)
     assert_same_rows(without_new_ids(result, duck), duck.sql(loads_sql.LOADED_ROWS))
 
 

@@ -4,9 +4,12 @@ from pathlib import Path
 
 import pytest
 
+from firmatlas.errors import InputError
 from firmatlas.functions.matching import ActivityMatch, Contact
 from firmatlas.operators import catalogue, search, streets, territories, views
-from firmatlas.plans import exporting, learning
+from firmatlas.plans import exporting, learning, searching
+from firmatlas.plans.runs import Run
+from firmatlas.sources.scratch import pin
 from tests.support import AS_IF_LARGE, by_key, configured
 
 HERE = {"cidade": "SARANDI", "uf": "PR", "latitude": -23.4, "longitude": -52.0}
@@ -59,6 +62,35 @@ def test_only_the_first_located_rows_of_a_view_get_markers(make):
     assert by_key(views.map_markers(view, max_markers=2), "id", "draw_pos", "repeats") == {2: (1, 2), 1: (2, 2)}
 
 
+def test_the_limit_comes_before_the_city_filter_and_an_empty_circle_falls_back_to_the_city(make):
+    rows = [{**HERE, "id": 1, "cidade": "OTHER"}, {**HERE, "id": 2, "latitude": -23.41, "email": "a@b.example"}]
+    registry = make("registry", *rows, {**HERE, "id": 3, "latitude": -23.42})
+    changes = [{"limite": 2}, {"limite": 1}, {"latitude": None}, {"cidade": "nowhere"}]
+    saved = make("saved_searches", *({**FORM, "search_id": n, **change} for n, change in enumerate(changes)))
+    forms = search.SavedSearches(saved)
+    results = pin(forms.results(registry))
+    found = sorted((row.search_id, row.id, row.found_by) for row in results.collect())
+    assert found == [(0, 2, "raio"), (1, 2, "cidade"), (2, 2, "cidade"), (2, 3, "cidade")]
+    figures = by_key(forms.key_figures(results), "search_id", "n_rows", "n_email", "mean_km")
+    assert figures == {0: (1, 1, 1.1), 1: (1, 1, 0), 2: (2, 1, 0), 3: (0, 0, 0)}
+    frames = views.map_frames(views.map_markers(views.search_views(results, forms.valid)), forms.valid)
+    assert by_key(frames, "search_id", "n_markers", "south", "east", "max_zoom")[3] == (0, -23.4, -52.0, 12)
+
+
+def test_one_search_finds_its_centre_or_asks_for_it(start, make):
+    run = start(registry=[{**HERE, "id": 1, "latitude": -23.41}, {**HERE, "id": 2}])
+    centres = make("city_centres", HERE)
+    outcome = searching.search_city(run, centres, " Sarandí", "PR")
+    assert by_key(outcome.rows, "row_pos", "id", "distancia_km") == {1: (2, 0), 2: (1, 1.11)}
+    assert (outcome.report["centre"], outcome.report["source"], outcome.report["n_rows"]) == ([-23.4, -52], "table", 2)
+
+    outcome = searching.search_city(Run(run.warehouse), make("city_centres"), "Sarandi", "PR")
+    assert by_key(outcome.rows, "row_pos", "id", "found_by") == {1: (1, "cidade"), 2: (2, "cidade")}
+    assert run.warehouse.table("geocode_requests").read().first().cache_key == "SARANDI, PR, BRASIL"
+    with pytest.raises(InputError, match="no positive radius"):
+        searching.search_city(run, centres, "Sarandi", "PR", radius_km=0)
+
+
 def test_a_search_sheet_byte_for_byte(spark, start, make, tmp_path):
     run = start(registry=[{**HERE, "id": 1, "cnpj": ' "a;é\r\nb '}, {**HERE, "id": 2, "latitude": -23.41}])
     searches = make("saved_searches", {**FORM, "search_id": -7}, {**FORM, "search_id": 8, "cidade": "nowhere"})

@@ -6,9 +6,8 @@ import pytest
 
 from firmatlas.errors import WarehouseError
 from firmatlas.plans.runs import Run
-from firmatlas.sources import tables
 from firmatlas.sources.scratch import pin, shared_folder
-from tests.support import by_key, stopped_at
+from tests.support import by_key, plan_of, stopped_at
 
 
 @pytest.fixture
@@ -42,17 +41,14 @@ def test_rows_that_fail_verification_are_not_published(start, names):
     assert stored(table) == {1: "seed"}
 
 
-def test_small_changes_are_written_alone_until_a_rewrite_is_due(start, names, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGES", 3)
-    table = start(registry=[{"id": 1, "razao_social": "seed"}]).warehouse.registry
-    expected, written = {1: "seed"}, []
-    append, amend = table.append, table.amend
-    steps = [(append, 2), (amend, 1), (append, 3), (amend, 1), (amend, 3), (amend, 4)]
-    for number, (change, key) in enumerate(steps):
-        expected[key] = f"step {number}"
-        written.append(change(names({key: expected[key]}), "change").counts["rows"])
-        assert stored(table) == expected
-    assert written == [2, 1, 1, 1, 3, 1]
+def test_a_change_rewrites_only_the_states_that_a_row_leaves_or_enters(start, make):
+    seed = [{"id": n, "uf": state} for n, state in enumerate(["PR", "PR", "SP", "RS", None])]
+    table = start(registry=seed).warehouse.registry
+    changes = [{"id": 5, "uf": "RS"}, {"id": 0, "uf": "SP"}, {"id": 1, "uf": "p/r="}]
+    assert [table.amend(make("registry", row), "change").counts["rows"] for row in changes] == [6, 3, 2]
+    assert table.append(make("registry", {"id": 6, "uf": "SP"}), "more").counts["rows"] == 1
+    assert by_key(table.read(), "id", "uf") == dict(enumerate(["SP", "p/r=", "SP", "RS", None, "RS", "SP"]))
+    assert "Join" not in plan_of(table.read())
 
 
 def test_a_table_without_schema_cannot_be_read_before_it_is_written(start):

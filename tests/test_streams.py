@@ -61,6 +61,27 @@ def test_geocoder_health(feed, small_tables):
     assert_same_rows(hours.read(), connect(small_tables).sql(streams_sql.STREAM_GEOCODER_HEALTH))
 
 
+def test_apply_replies(feed, small_tables):
+    placed = replies.placements(feed("geocode_replies", replies.apply_replies)).read().where("pos IS NOT NULL")
+    assert_same_rows(placed, connect(small_tables).sql(streams_sql.STREAM_APPLY_REPLIES))
+
+
+def test_cached_hits_need_no_reply_and_rows_loaded_later_are_taken_in(spark, start, make, tmp_path):
+    warehouse = start(registry=[row(1, cep="1")], geocode_cache=[entry(key("1"), -23.3)]).warehouse
+    (tmp_path / "input" / "geocode_replies.parquet").mkdir(parents=True)
+
+    def points():
+        replies.apply_replies(warehouse, stream_input(spark, tmp_path / "input", "geocode_replies")).awaitTermination()
+        return by_key(warehouse.registry.read(), "id", "latitude")
+
+    assert points() == {1: -23.3}
+    warehouse.registry.amend(make("registry", row(1, cep="1"), row(2, cep="2")), "load")
+    write_table(tmp_path / "input", "geocode_replies", [reply(1, key("2"), -23.2)])
+    assert points() == {1: -23.3, 2: -23.2}
+    state = spark.read.format("statestore").load((warehouse.folder / "streams" / "apply-replies").path)
+    assert "body" not in state.schema.simpleString()
+
+
 def test_a_batch_that_was_merged_but_not_committed_is_not_merged_again(spark, start, tmp_path, monkeypatch):
     warehouse = start().warehouse
     write_table(tmp_path / "input", "staged_loads", [{"staged_id": 1, "cnpj": ""}])
