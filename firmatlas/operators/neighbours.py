@@ -45,17 +45,16 @@ def count_neighbours(rows: DataFrame, group: str, radius_m: float, leaf_spots: i
     return lookup(rows, per_spot, point, "inner").select("id", "n_nearby", "nearest_m")
 
 
-def _cube(level: int, indices: list[Column]) -> Column:
-    return F.concat_ws("/", F.lit(level), *indices, "kin")
+def _cube(parent: Column, indices: list[Column]) -> Column:
+    # The parent is part of the number, so that rounding can never put one small cube into two large ones.
+    return F.xxhash64(parent, *indices)
 
 
 def _in_cubes(spots: DataFrame, level: int, side_m: float) -> DataFrame:
-    """The spots with the names of their ``cube`` on this level and of its ``parent``. Each group has its own cubes."""
-    cube = _cube(level, [F.floor(F.col(axis) / side_m) for axis in AXES])
-    parent = F.col("cube") if level else F.lit("")
-    # The parent is part of the name, so that rounding can never put one small cube into two large ones.
-    name = F.md5(F.concat(parent, cube))
-    return spots.select("kin", "spot", "weight", *AXES, parent.alias("parent"), name.alias("cube"))
+    """The spots with 64-bit numbers for their ``cube`` on this level and its ``parent``. Each group has its own."""
+    parent = F.col("cube") if level else F.xxhash64("kin")
+    cube = _cube(parent, [F.floor(F.col(axis) / side_m) for axis in AXES])
+    return spots.select("kin", "spot", "weight", *AXES, parent.alias("parent"), cube.alias("cube"))
 
 
 def _boxes(members: DataFrame) -> DataFrame:
@@ -76,21 +75,24 @@ def _root_pairs(boxes: DataFrame, radius_m: float, side_m: float) -> DataFrame:
     for axis in AXES:
         low, high = F.col(f"a.{axis}_low") - radius_m, F.col(f"a.{axis}_high") + radius_m
         reaching = reaching.withColumn(axis, F.explode(F.sequence(F.floor(low / side_m), F.floor(high / side_m))))
-    reaching = reaching.select("a", F.md5(_cube(0, [F.col(axis) for axis in AXES])).alias("cube"))
+    reaching = reaching.select("a", _cube(F.xxhash64("kin"), [F.col(axis) for axis in AXES]).alias("cube"))
     reached = boxes.select("cube", F.col("box").alias("b")).hint("merge")
     return reaching.join(reached, "cube").select("a", "b", F.lit(float(radius_m)).alias("lonely_m"))
 
 
+def _surely_near_m(radius_m: float) -> float:
+    """Boxes measure straight chords, which are a little shorter than paths on the surface."""
+    return radius_m - radius_m**3 / (23 * TIGHTEST_M**2) - 1e-6
+
+
 def _classify(pairs: DataFrame, radius_m: float, leaf_spots: float) -> DataFrame:
     """Drop the pairs that are out of reach and say what is to be done with the others."""
     gap = _length("greatest(a.#_low - b.#_high, b.#_low - a.#_high, 0)")
     span = _length("greatest(a.#_high - b.#_low, b.#_high - a.#_low)")
-    # Boxes measure straight chords, which are a little shorter than paths on the surface.
-    surely_near_m = radius_m - radius_m**3 / (23 * TIGHTEST_M**2) - 1e-6
     # No spot of cube a is farther than this from its nearest neighbour, so a cube beyond it cannot hold that neighbour.
     lonely = F.least("lonely_m", F.when(F.col("a.weight") > 1, _length("a.#_high - a.#_low")))
     action = (
-        F.when((span <= surely_near_m) & (gap > F.col("lonely_m")), "add")
+        F.when((span <= _surely_near_m(radius_m)) & (gap > F.col("lonely_m")), "add")
         .when(F.greatest("a.spots", "b.spots") <= leaf_spots, "compare")
         .otherwise("split")
     )
@@ -132,13 +134,19 @@ def _added(members: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _compared(members: DataFrame, pairs: DataFrame, radius_m: float) -> DataFrame:
-    """Each spot with the weight of every spot within the radius in the small cubes near it, itself included."""
-    visits = lookup(members, pairs.where("action = 'compare'"), "cube", "inner")
-    visits = visits.where(_length("greatest(# - b.#_high, b.#_low - #, 0)") <= radius_m)
+    """Each spot with the weight of every spot within the radius in the small cubes near it, itself included.
+
+    A cube that straddles the circles of its visitors as a whole often lies inside or outside that of a single one.
+    """
+    gap = _length("greatest(# - b.#_high, b.#_low - #, 0)")
+    span = _length("greatest(b.#_high - #, # - b.#_low)")
+    is_inside = (span <= _surely_near_m(radius_m)) & (gap > F.col("lonely_m"))
+    visits = lookup(members, pairs.where("action = 'compare'"), "cube", "inner").where(gap <= radius_m)
     hosts = members.selectExpr("cube", *(f"{name} AS other_{name}" for name in ("spot", "weight", *AXES)))
     apart = near_distance_m("", "other_")
     return (
-        lookup(visits.select("b.cube", "spot", *AXES), hosts, "cube", "inner")
+        lookup(visits.where(~is_inside).select("b.cube", "spot", *AXES), hosts, "cube", "inner")
         .where(apart <= radius_m)
         .select("spot", F.col("other_weight").alias("n"), F.when(F.expr("spot != other_spot"), apart).alias("apart_m"))
+        .unionByName(visits.where(is_inside).selectExpr("spot", "b.weight AS n"), allowMissingColumns=True)
     )
