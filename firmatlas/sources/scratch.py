@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import get_ident
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,10 @@ from pyspark.sql import functions as F
 from firmatlas.errors import WarehouseError
 from firmatlas.sources.folders import Location
 
+# By thread, the folders of the ``temporary_scratch`` blocks that it is in. Thread-local storage could not be pickled
+# along with the code that goes to the tasks.
+_TEMPORARY: defaultdict[int, list[str]] = defaultdict(list)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session without one gets a temporary folder."""
@@ -26,9 +33,24 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def new_scratch_folder(spark: SparkSession) -> Location:
     """A place in the shared folder that nothing else uses."""
+    if blocks := _TEMPORARY.get(get_ident()):
+        return Location(spark, blocks[-1]) / uuid.uuid4().hex
     return shared_folder(spark) / f"firmatlas-{spark.sparkContext.applicationId}" / uuid.uuid4().hex
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put all that this thread pins within the block in a new folder, and remove that folder when the block ends."""
+    folder, blocks = new_scratch_folder(spark), _TEMPORARY[get_ident()]
+    blocks.append(folder.path)
+    try:
+        yield
+    finally:
+        blocks.pop()
+        own_folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder.path)
+        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+
+
 def observed(rows: DataFrame, counts: Mapping[str, Column] | None = None) -> tuple[DataFrame, Callable[[], dict]]:
     """The rows, and a function that gives their number as ``rows`` and further aggregates once they are written."""
     observation = Observation()

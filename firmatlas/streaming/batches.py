@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from firmatlas.sources.scratch import pin
+from firmatlas.sources.scratch import pin, temporary_scratch
 from firmatlas.sources.tables import Table
 from firmatlas.sources.warehouse import Warehouse
 
@@ -20,14 +20,16 @@ def start_stream(
     """Call ``apply`` with each batch of changed rows and a label that is the same if the batch has to be repeated.
 
     With ``every``, such as '5 minutes', the stream keeps running; without, it ends when the present input is used up.
+    What ``apply`` pins lasts only for its batch, so a stream that runs for months does not fill the shared folder.
     """
     checkpoint = warehouse.folder / "streams" / name
 
     def handle(batch: DataFrame, number: int) -> None:
         # Numbers start anew with a new checkpoint, so the checkpoint's id is part of the label.
         stream_id = (checkpoint / "metadata").read_json()["id"]
-        # A batch of a stateful stream has to be computed once and in full, whatever is done with it afterwards.
-        apply(pin(batch, warehouse.spark), f"{name}.{stream_id}.batch-{number}")
+        with temporary_scratch(warehouse.spark):
+            # A batch of a stateful stream has to be computed once and in full, whatever is done with it afterwards.
+            apply(pin(batch, warehouse.spark), f"{name}.{stream_id}.batch-{number}")
 
     writer = changes.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -53,6 +53,14 @@ def tables(request, samples, tmp_path_factory) -> str:
     return chosen or rough_tables.write(samples / "sf0.01", tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture
+def scratch_tables(spark, tmp_path):
+    """Give the test a shared folder of its own, and count the tables that are in it."""
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with configured(spark, {"spark.checkpoint.dir": str(tmp_path / "shared")}):
+            yield lambda: len(list((tmp_path / "shared").rglob("_SUCCESS")))
+
+
 @pytest.fixture
 def duck(tables):
     with connect(tables) as connection:

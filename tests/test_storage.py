@@ -1,13 +1,14 @@
 """Tables change all or nothing, and scratch data goes to the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
 
 from firmatlas.errors import WarehouseError
 from firmatlas.plans.runs import Run
-from firmatlas.sources.scratch import pin, shared_folder
-from tests.support import by_key, plan_of, stopped_at
+from firmatlas.sources.scratch import pin, shared_folder, temporary_scratch
+from tests.support import Stop, by_key, plan_of, stopped_at
 
 
 @pytest.fixture
@@ -78,3 +79,14 @@ def test_a_cluster_without_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(WarehouseError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_temporary_scratch_removes_only_what_its_thread_pinned_in_it_even_after_a_failure(spark, scratch_tables):
+    before = pin(spark.range(1))
+    with pytest.raises(Stop), temporary_scratch(spark), ThreadPoolExecutor(1) as pool:
+        pin(spark.range(2))
+        beside = pool.submit(pin, spark.range(3)).result()
+        assert scratch_tables() == 3
+        raise Stop
+    assert scratch_tables() == 2
+    assert (before.count(), beside.count()) == (1, 3)
