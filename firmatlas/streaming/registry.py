@@ -22,11 +22,17 @@ from firmatlas.streaming.batches import amend_once, maintain, start_stream
 _GLOBE = Box(south=-90, north=90, west=-180, east=180)
 
 
+def _not_older(applied: DataFrame, batch: DataFrame) -> DataFrame:
+    """The entries that can outdate a row of the batch. Ids grow with time, so the scan skips nearly all of the log."""
+    oldest = batch.select("staged_id").orderBy(F.asc_nulls_first("staged_id")).first()
+    return applied if oldest is None or oldest[0] is None else applied.where(F.col("staged_id") >= oldest[0])
+
+
 def _not_yet_applied(batch: DataFrame, applied: DataFrame) -> DataFrame:
     """The batch's newest row per ``merge_key``, unless that row or a newer one has been applied before."""
     key = F.expr("IF(cnpj != '', 'cnpj ' || cnpj, 'row ' || staged_id)")
     newest = keep_last(batch.withColumn("merge_key", key), ["merge_key"], "staged_id")
-    relevant = lookup(applied, batch.select(key.alias("merge_key")).distinct(), "merge_key", "left_semi")
+    relevant = lookup(_not_older(applied, batch), batch.select(key.alias("merge_key")).distinct(), "merge_key", "semi")
     last = relevant.groupBy("merge_key").agg(F.max("staged_id").alias("last_applied"))
     return newest.join(last, "merge_key", "left").where("last_applied IS NULL OR staged_id > last_applied")
 

@@ -144,3 +144,16 @@ def test_a_miss_does_not_undo_a_point_that_another_job_has_set(spark, start, mak
     filling.fill_points(run, make("city_centres", CENTRE), stages=[Level.CITY])
     take_in(1, reply(2, key("1")))
     assert by_key(run.warehouse.registry.read(), "id", "latitude") == {1: -9.0}
+
+
+def test_batches_leave_no_scratch_and_an_old_row_loses_to_any_newer_one(spark, start, tmp_path, scratch_tables):
+    warehouse = start().warehouse
+
+    def take_in(part, *staged):
+        rows = [{"staged_id": number, "cnpj": cnpj, "email": f"load {number}"} for number, cnpj in staged]
+        write_table(tmp_path / "input", "staged_loads", rows, part)
+        registry.upsert_registry(warehouse, stream_input(spark, tmp_path / "input", "staged_loads")).awaitTermination()
+        return scratch_tables()
+
+    assert take_in(0, (1, "a"), (5, "b"), (9, "c")) == take_in(1, (6, "a"), (5, "b"), (7, "c"))
+    assert by_key(warehouse.registry.read(), "cnpj", "email") == {"a": "load 6", "b": "load 5", "c": "load 9"}
