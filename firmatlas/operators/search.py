@@ -1,7 +1,7 @@
 """Searching the registry by radius and by city, for one search or for a whole table of saved searches at once."""
 
-from collections.abc import Collection, Sequence
-from functools import cached_property, reduce
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from firmatlas.operators.ranking import cutoff_values, first_per_group, value_ba
 from firmatlas.operators.requests import consult_cache
 from firmatlas.operators.views import VIEW_SETTINGS
 from firmatlas.sources.schemas import POINT_COLUMNS, PRECISION_COLUMNS, TEXT_COLUMNS
+from firmatlas.sources.scratch import pin
 
 DEFAULT_LIMIT = 1000
 
@@ -33,6 +34,7 @@ DEFAULT_LIMIT = 1000
 BY_CITY, BY_RADIUS = "cidade", "raio"
 
 FOUND_COLUMNS = ("id", *TEXT_COLUMNS, *POINT_COLUMNS, *PRECISION_COLUMNS)
+_MATCH_COLUMNS = ("typed_city", "typed_state", *FOUND_COLUMNS)
 
 # A distance as it is shown and ranked: in hundredths of a kilometre, rounded half up.
 _HUNDREDTHS_KM = "floor(distance_m / 10 + 0.5)"
@@ -124,6 +126,47 @@ def _radius_matches(rows: DataFrame, searches: Circles, columns: Sequence[str])
     return pairs.selectExpr("search_id", "limite", "true AS by_radius", f"{_HUNDREDTHS_KM} AS rank_by", *columns)
 
 
+def _in_typed_cities(registry: DataFrame, forms: DataFrame) -> DataFrame:
+    """The rows that a search by city can find. A registry stored by city is only read where some search looks."""
+    typed = forms.select("typed_city").distinct().take(_MAX_NAMED_CITIES + 1)
+    return registry.where(in_cities(sorted(city for (city,) in typed))) if len(typed) <= _MAX_NAMED_CITIES else registry
+
+
+def _city_counts(rows: DataFrame, forms: DataFrame) -> DataFrame:
+    """The matches by city, each standing for ``n_rows`` rows with one activity and ids of about its size."""
+    alike = rows.groupBy("cnae_principal", "descricao_cnae", "cidade", "uf", value_band("id"))
+    return _city_matches(alike.agg(F.max("id").alias("id"), F.count("*").alias("n_rows")), forms, ["n_rows"])
+
+
+def _city_contenders(rows: DataFrame, narrowed: DataFrame) -> DataFrame:
+    return _city_matches(rows, narrowed, _MATCH_COLUMNS, within="id <= last_id")
+
+
+def _narrowed(forms: DataFrame, counts: DataFrame) -> DataFrame:
+    """The searches with just the radius, and the ``last_id``, that they need to fill their limit.
+
+    A search may match half the registry and keep a few hundred rows. Counting its matches first, on narrow columns,
+    means that little more than the rows it keeps is ever shuffled.
+    """
+    reaches = (
+        cutoff_values(counts, _RANKING, "rank_by", "limite", weight="n_rows")
+        .groupBy("search_id")
+        .agg(
+            F.expr("max(IF(by_radius, NULL, cutoff))").alias("last_id"),
+            # A metre more than the greatest distance that is still rounded to the cutoff.
+            F.expr("max(IF(by_radius, cutoff * 10 + 5 + 1, NULL))").alias("needed_m"),
+        )
+    )
+    radius = F.expr("IF(radius_m < needed_m, radius_m, needed_m)")
+    return forms.join(reaches, "search_id").withColumn("radius_m", radius)
+
+
+def _first_matches(contenders: DataFrame) -> DataFrame:
+    """The first matches of each search, by city and by radius apart."""
+    kept = first_per_group(contenders, _RANKING, ["rank_by", "id"], "limite", "row_pos")
+    return kept.withColumn("distancia_km", F.expr("IF(by_radius, rank_by / 100, NULL)"))
+
+
 class SavedSearches:
     """A table of search forms, all answered together in a fixed number of passes over the registry.
 
@@ -136,7 +179,7 @@ class SavedSearches:
         typed = {"typed_city": fold("cidade"), "term": activity_term("cnae")}
         forms = checked.where("reason IS NULL").withColumns(typed).withColumn("folded_term", fold("term"))
         patterns = {"pattern": wildcard_pattern("term"), "folded_pattern": wildcard_pattern("folded_term")}
-        prepared = forms.withColumns(patterns).selectExpr(
+        self._prepared = forms.withColumns(patterns).selectExpr(
             "search_id",
             "limite",
             *VIEW_SETTINGS,
@@ -149,20 +192,26 @@ class SavedSearches:
             "longitude AS centre_longitude",
             "raio_km * 1000 AS radius_m",
         )
-        self._searches = Circles(prepared)
-        self.valid = self._searches.rows
+
+    @property
+    def valid(self) -> DataFrame:
+        """The forms that can be run, as a stored table."""
+        return self._circles.rows
 
     def in_circles(self, rows: DataFrame, match: ActivityMatch = ActivityMatch.ANY) -> DataFrame:
         """Every row, of a table or a stream, with each search whose circle holds it and whose activity it has."""
-        return _in_circles(rows, self._searches, match)
+        return _in_circles(rows, self._circles, match)
 
     def by_radius(self, registry: DataFrame) -> DataFrame:
         """Each search's nearest rows, up to its limit, numbered in ``row_pos``."""
-        return self._first_matches(registry, [BY_RADIUS])
+        narrowed = Circles(_narrowed(self.valid, self._radius_counts(registry)))
+        return _first_matches(_radius_matches(registry, narrowed, _MATCH_COLUMNS))
 
     def by_city(self, registry: DataFrame) -> DataFrame:
         """Each search's oldest rows in its city and state, up to its limit, numbered in ``row_pos``."""
-        return self._first_matches(registry, [BY_CITY])
+        forms = pin(self._prepared)
+        rows = _in_typed_cities(registry, forms)
+        return _first_matches(_city_contenders(rows, pin(_narrowed(forms, _city_counts(rows, forms)))))
 
     def results(self, registry: DataFrame) -> DataFrame:
         """Each search's answer: its nearest rows as far as they are in the typed city, else its rows by city.
@@ -175,7 +224,7 @@ class SavedSearches:
         radius_counts = F.bool_or(~by_radius & is_located()).over(search) & F.bool_or(by_radius).over(search)
         found_by = f"IF(by_radius, '{BY_RADIUS}', '{BY_CITY}') AS found_by"
         return (
-            self._first_matches(registry, [BY_CITY, BY_RADIUS])
+            self._both_ways(registry)
             .where(~by_radius | in_typed_city)
             .withColumn("radius_counts", radius_counts)
             .where("by_radius = radius_counts")
@@ -204,46 +253,15 @@ class SavedSearches:
         return self.valid.select("search_id").join(figures, "search_id", "left").fillna(0)
 
     @cached_property
-    def _in_a_typed_city(self) -> Column:
-        """A filter with which a registry stored by city is only read where some search looks."""
-        typed = self.valid.select("typed_city").distinct().take(_MAX_NAMED_CITIES + 1)
-        return in_cities(sorted(city for (city,) in typed)) if len(typed) <= _MAX_NAMED_CITIES else F.lit(True)
-
-    def _first_matches(self, registry: DataFrame, ways: Collection[str]) -> DataFrame:
-        """The first matches of each search in each of the ways."""
-        forms = self._narrowed(registry, ways)
-        columns = ["typed_city", "typed_state", *FOUND_COLUMNS]
-        contenders = []
-        if BY_CITY in ways:
-            rows = registry.where(self._in_a_typed_city)
-            contenders.append(_city_matches(rows, forms.rows, columns, within="id <= last_id"))
-        if BY_RADIUS in ways:
-            contenders.append(_radius_matches(registry, forms, columns))
-        kept = first_per_group(reduce(DataFrame.union, contenders), _RANKING, ["rank_by", "id"], "limite", "row_pos")
-        return kept.withColumn("distancia_km", F.expr("IF(by_radius, rank_by / 100, NULL)"))
-
-    def _narrowed(self, registry: DataFrame, ways: Collection[str]) -> Circles:
-        """The searches with just the radius, and the ``last_id``, that they need to fill their limit.
-
-        A search may match half the registry and keep a few hundred rows. Counting its matches first, on narrow
-        columns, means that little more than the rows it keeps is ever shuffled.
-        """
-        matches = []
-        if BY_CITY in ways:
-            rows = registry.where(self._in_a_typed_city)
-            alike = rows.groupBy("cnae_principal", "descricao_cnae", "cidade", "uf", value_band("id"))
-            counted = alike.agg(F.max("id").alias("id"), F.count("*").alias("n_rows"))
-            matches.append(_city_matches(counted, self.valid, ["n_rows"]))
-        if BY_RADIUS in ways:
-            matches.append(_radius_matches(registry, self._searches, ["1L AS n_rows"]))
-        reaches = (
-            cutoff_values(reduce(DataFrame.union, matches), _RANKING, "rank_by", "limite", weight="n_rows")
-            .groupBy("search_id")
-            .agg(
-                F.expr("max(IF(by_radius, NULL, cutoff))").alias("last_id"),
-                # A metre more than the greatest distance that is still rounded to the cutoff.
-                F.expr("max(IF(by_radius, cutoff * 10 + 5 + 1, NULL))").alias("needed_m"),
-            )
-        )
-        radius = F.expr("IF(radius_m < needed_m, radius_m, needed_m)")
-        return Circles(self.valid.join(reaches, "search_id").withColumn("radius_m", radius))
+    def _circles(self) -> Circles:
+        return Circles(self._prepared)
+
+    def _radius_counts(self, registry: DataFrame) -> DataFrame:
+        return _radius_matches(registry, self._circles, ["1L AS n_rows"])
+
+    def _both_ways(self, registry: DataFrame) -> DataFrame:
+        """The rows of ``by_city`` and of ``by_radius``, counted together and ranked together."""
+        rows = _in_typed_cities(registry, self.valid)
+        narrowed = Circles(_narrowed(self.valid, _city_counts(rows, self.valid).union(self._radius_counts(registry))))
+        by_radius = _radius_matches(registry, narrowed, _MATCH_COLUMNS)
+        return _first_matches(_city_contenders(rows, narrowed.rows).union(by_radius))
