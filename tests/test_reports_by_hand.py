@@ -2,10 +2,20 @@
 
 from datetime import date
 
-from firmatlas.operators import cache, history, point_checks, prospects, upsert
+import pytest
+
+from firmatlas.operators import cache, file_checks, history, point_checks, prospects, requests, streets, upsert, views
+from firmatlas.operators.records import MonthlyFiles
+from firmatlas.operators.search import SavedSearches
+from firmatlas.queries import loads
+from firmatlas.sources.scratch import pin
 from tests.geocoding_rows import entry, key, row
-from tests.support import as_dicts, by_key
-from tests.test_monthly_jobs import CNPJ_1, CNPJ_2, site
+from tests.support import as_dicts, by_key, write_table
+from tests.test_monthly_jobs import CNPJ_1, CNPJ_2, record, site
+from tests.test_search_options import FORM
+
+# The length of a thousandth of a degree of latitude at 23.4 degrees south, in metres.
+STEP_M = 110.75
 
 
 def sites(make, *fields: dict):
@@ -75,3 +85,125 @@ def test_providers_agree_within_a_hundred_metres(make):
     ]
     compared = cache.compare_providers(make("geocode_cache", *entries, entry(key("asked of one only"))))
     assert by_key(compared, "cache_key", "verdict") == {key(verdict): verdict for verdict in answers}
+
+
+def test_a_record_counts_under_the_first_reason_to_drop_it(make):
+    month = make(
+        "establishments",
+        site("1", "kept", n_fields=31),
+        site("1", "repeated", number=2),
+        site("2", "short", number=3, n_fields=29, uf="SP"),
+        site("3", "other state", number=4, uf="SP", municipio="8"),
+        site("4", "other city", number=5, municipio="8", situacao_cadastral="08"),
+        site("5", "inactive", number=6, situacao_cadastral="2"),
+        site("1", "repeated", "b"),
+        site("5", "kept", "b", 2),
+    )
+    towns = make("municipalities", record(codigo="7", nome="Sarandi"), record(number=2, codigo="8", nome="Other"))
+    counts = (f"n_{fate}" for fate in "records short other_state other_city inactive repeated kept long".split())
+    assert by_key(file_checks.build_funnel(month, towns), "src_file", *counts) == {
+        "a": (6, 1, 1, 1, 1, 1, 1, 1),
+        "b": (2, 0, 0, 0, 0, 1, 1, 0),
+    }
+
+
+def test_repeats_conflict_only_if_the_first_records_of_the_outer_files_differ(make):
+    month = make(
+        "establishments",
+        *(site("1", "x"), site("1", "other", "b"), site("1", " x", "c", 2), site("1", "other", "c", 3)),
+        *(site("2", "x", number=4), site("2", "X", "b", 5)),
+        *(site("3", "x", number=6), site("3", "closed", "b", 6, situacao_cadastral="08")),
+    )
+    figures = ("n_records", "n_files", "last_file", "last_line", "differs")
+    assert by_key(file_checks.repeated_records(month), "cnpj", *figures) == {
+        CNPJ_1: (4, 3, "c", 2, False),
+        CNPJ_2: (2, 2, "b", 5, True),
+    }
+
+
+def test_an_unmatched_key_is_repairable_if_only_zeros_or_a_mask_differ(make):
+    files = MonthlyFiles(
+        make("companies", record(cnpj_basico="001"), record(cnpj_basico="2", snapshot="2025-12")),
+        sites(make, {"cnae_principal": "47-1"}, {"cnae_principal": "47-1", "municipio": ""}),
+        make("activities", record(codigo="0471")),
+        make("municipalities", record(codigo=" 7")),
+    )
+    assert by_key(file_checks.unmatched_keys(files), "ref_key", "kind", "n_records", "repairable") == {
+        "1": ("company", 1, True),
+        "2": ("company", 1, False),
+        "47-1": ("activity", 2, True),
+    }
+
+
+def test_a_fill_is_measured_without_the_row_itself(make):
+    known = make("registry", *(row(n, -23.4 - n / 1000, cep="1", geocoding_nivel="exato") for n in (0, 2, 4)))
+    errors = point_checks.fill_errors(known, make("city_centres", row(0, -23.4)))
+    assert by_key(point_checks.summarise_errors(errors), "method", "n_rows", "mean_m", "median_m", "p90_m") == {
+        "cep": pytest.approx((3, 2 * STEP_M, 3 * STEP_M, 3 * STEP_M), abs=0.05),
+        "cidade": pytest.approx((3, 2 * STEP_M, 2 * STEP_M, 4 * STEP_M), abs=0.05),
+    }
+
+
+def test_house_numbers_are_placed_only_between_three_precise_ones(make):
+    houses = [("10", -23.1), ("20", -23.2), ("40", -23.4), (" 30", None), ("41", None), ("30A", None)]
+    rows = [row(n, latitude, logradouro="rua  a", numero=number) for n, (number, latitude) in enumerate(houses)]
+    rows += [row(6, -9.0, logradouro="RUA A", numero="50", geocoding_nivel="cep")]
+    rows += [row(7 + n, latitude, logradouro="RUA B", numero=str(n)) for n, latitude in enumerate([-23.0, None, -23.2])]
+    placed = by_key(streets.interpolate_house_numbers(make("registry", *rows)), "id", "latitude", "n_sources")
+    assert placed == {3: pytest.approx((-23.3, 3))}
+
+
+def test_a_lead_is_new_reachable_and_of_a_postal_code_nearby(make):
+    now = {"snapshot": "2026-02", "cep": "1", "email": " Shop@Example.test"}
+    months = make(
+        "establishments",
+        site("1", "lead", **now),
+        *(site("2", "closed before", situacao_cadastral="08"), site("2", "reopened", number=2, **now)),
+        site("3", "unreachable", number=3, **now | {"email": "", "telefone1": "5"}),
+        site("4", "far", number=4, **now | {"cep": "2"}),
+    )
+    registry = make("registry", row(1, -23.401, cep="1"), row(2, -23.403, cep="1"), row(3, -23.41, cep="2"))
+    (lead,) = as_dicts(prospects.new_leads(months, registry, "2026-02", -23.4, -52.0, radius_km=1))
+    assert (lead["cnpj"], lead["email"]) == (CNPJ_1, "shop@example.test")
+    assert 1000 * lead["distance_km"] == pytest.approx(2 * STEP_M, abs=0.05)
+
+
+def test_the_figures_page_legend_and_frame_of_a_search(make):
+    stored = make(
+        "registry",
+        row(1, -23.41, razao_social="b", email="e", cnae_principal="1"),
+        row(2, -23.42, razao_social="a", email="e", cnae_principal="2", telefone="t"),
+        row(3, -23.43, razao_social="Z", email="e", cnae_principal="2"),
+        row(4, -23.44, razao_social="A", cnae_principal="3"),
+    )
+    view = {"contato": "email", "sort_column": "razao_social", "sort_desc": True, "pagina": 2}
+    forms = [FORM | view | {"search_id": 1}, FORM | {"search_id": 2, "cnae": "9"}]
+    searches = SavedSearches(make("saved_searches", *forms))
+    results = pin(searches.results(stored))
+    figures = by_key(searches.key_figures(results), "search_id", "n_rows", "n_email", "n_phone", "mean_km")
+    assert figures == {1: (4, 3, 1, 2.8), 2: (0, 0, 0, 0.0)}
+
+    shown = views.search_views(results, searches.valid)
+    page = views.requested_pages(shown, page_size=2)
+    assert by_key(page, "id", "row_pos", "distancia_km", "view_rows") == {3: (3, 3.32, 3)}
+    assert by_key(views.map_legends(shown), "activity", "rank_no", "n_rows") == {"2": (1, 2), "1": (2, 1)}
+    frames = views.map_frames(views.map_markers(shown), searches.valid)
+    assert by_key(frames, "search_id", "n_markers", "south", "north", "max_zoom") == {
+        1: (3, -23.43, -23.41, 15),
+        2: (0, -23.4, -23.4, 12),
+    }
+
+
+def test_a_call_budget_counts_a_shared_request_once_and_a_cached_one_not_at_all(make):
+    pending = make("registry", *(row(n, cep=postcode) for n, postcode in enumerate("1123")))
+    budgets = requests.call_budgets(pending, make("geocode_cache", entry("SARANDI, PR, 3, BRASIL")))
+    by_address = by_key(budgets, "mode", "fewest_calls", "most_calls", "most_hours")["address"]
+    assert by_address == pytest.approx((2, 2, 2.2 / 3600))
+
+
+def test_a_geocoded_load_erases_only_the_points_that_the_cache_cannot_give_back(spark, tmp_path):
+    write_table(tmp_path, "registry", [row(n, -23.0, cnpj=str(n)) for n in (1, 2)])
+    write_table(tmp_path, "staged_loads", [row(n, cnpj=str(n), cep=str(n), staged_id=n) for n in (1, 2)])
+    write_table(tmp_path, "geocode_cache", [entry("SARANDI, PR, 1, BRASIL", -23.3)])
+    write_table(tmp_path, "geocode_replies", [])
+    assert by_key(loads.load_geocoded_rows(spark, str(tmp_path)), "cnpj", "latitude") == {"1": -23.3, "2": None}
