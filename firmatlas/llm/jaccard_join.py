@@ -24,7 +24,6 @@ from firmatlas.llm.words import as_bytes, split_words, window_hashes
 from firmatlas.llm.workspace import Workspace
 from firmatlas.operators.graph import connected_components
 from firmatlas.operators.joins import lookup
-from firmatlas.sources.scratch import pin
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -82,7 +81,7 @@ def _components(docs: DataFrame, percent: int, width: int, count_links: bool) ->
             "key = first AS is_first",
             "repeats",
         )
-        return pin(results)
+        return space.result(results)
 
 
 def _shingles(texts: pa.Array, width: int) -> list[np.ndarray]:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from firmatlas.llm.frames import attach, document_key, text_of, without_lines
 from firmatlas.llm.workspace import Workspace
 from firmatlas.operators.joins import lookup
-from firmatlas.sources.scratch import pin
 
 MAX_EDITS = 1
 
@@ -46,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFr
             suspects = space.table(_with_text(suspected, keyed))
             kept = lookup(kept, _near_earlier(suspects, max_edits, space), "line_id", "anti")
         dropped = places.join(kept, "place", "anti").select("place.*")
-        removed = pin(dropped.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("numbers")))
+        removed = space.result(dropped.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("numbers")))
 
     def cut(found: Column) -> dict[str, Column]:
         numbers = F.coalesce(found["numbers"], F.array().cast("array<int>"))

@@ -17,7 +17,6 @@ from firmatlas.llm.frames import annotate, attach, text_of, without_lines
 from firmatlas.llm.words import Words, as_bytes, as_strings, split_words, window_hashes
 from firmatlas.llm.workspace import Workspace
 from firmatlas.operators.joins import lookup
-from firmatlas.sources.scratch import pin
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -58,7 +57,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     with Workspace(docs.sparkSession) as space:
         measured = annotate(texts, [F.col("text")], _measure, f"{_MEASURES}, {_LINES}").drop("text")
         distinct = space.table(measured.dropDuplicates(["key"]))
-        verdicts = pin(_verdicts(distinct, limits))
+        verdicts = space.result(_verdicts(distinct, limits))
 
     def cut(verdict: Column) -> dict[str, Column]:
         figures = {name: verdict[name] for name in verdicts.columns[1:]}

@@ -22,7 +22,6 @@ from firmatlas.llm.census import Named, also_earlier, also_elsewhere, bucket_cou
 from firmatlas.llm.frames import annotate, attach, document_key, text_of
 from firmatlas.llm.words import Words, as_bytes, split_words, window_hashes
 from firmatlas.llm.workspace import Workspace
-from firmatlas.sources.scratch import pin
 
 WINDOW_WORDS = 13
 
@@ -46,7 +45,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     with Workspace(docs.sparkSession) as space:
         revealed = space.table(census(keyed, partial(_name_anchors, window), also_elsewhere, buckets, bits=64))
         suspects = keyed.join(revealed, "key").select("text", "key", "starts", "stops")
-        repeats = pin(census(suspects, partial(_name_windows, window), also_earlier, buckets, bits=128))
+        repeats = space.result(census(suspects, partial(_name_windows, window), also_earlier, buckets, bits=128))
 
     def keep_windows(found: Column) -> dict[str, Column]:
         return {"removed_spans": found}

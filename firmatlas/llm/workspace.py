@@ -1,43 +1,45 @@
-"""Intermediate tables that last for one operator call, so that a pipeline needs the disk of its largest step only."""
+"""Intermediate tables that last for one call, so that a chain of operators leaves nothing but its result."""
 
+from contextlib import ExitStack
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from firmatlas.sources.scratch import new_scratch_folder, write_counted
+from firmatlas.sources.scratch import new_scratch_folder, pin, pin_counted, temporary_scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Workspace:
-    """A new folder under ``spark.checkpoint.dir``, removed when the ``with`` block ends.
+    """A new folder under ``spark.checkpoint.dir`` for all that is stored within a ``with`` block, removed at its end.
 
-    Its tables outlive any executor, so the shuffle files behind a table are released as soon as it is written. What
-    has to outlast the block is stored with ``pin`` instead.
+    Its tables outlive any executor, so the shuffle files behind a table are released as soon as it is written. Only the
+    ``result`` outlasts the block. If the block is inside another, the result goes when that one ends.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = new_scratch_folder(spark)
-        self._tables = 0
+        self._result_path = new_scratch_folder(spark).path
+        self._on_exit = ExitStack()
 
     def __enter__(self) -> Self:
-        self._released_before = self._spark.conf.get(_RELEASE_SHUFFLES)
+        self._on_exit.enter_context(temporary_scratch(self._spark))
+        self._on_exit.callback(self._spark.conf.set, _RELEASE_SHUFFLES, self._spark.conf.get(_RELEASE_SHUFFLES))
         self._spark.conf.set(_RELEASE_SHUFFLES, "true")
         return self
 
     def __exit__(self, *_) -> None:
-        self._spark.conf.set(_RELEASE_SHUFFLES, self._released_before)
-        own_folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder.path)
-        own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        self._on_exit.close()
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and read them back from Parquet."""
-        return self.measured_table(rows)[0]
+        return pin(rows)
 
     def measured_table(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``table``, with the number of ``rows`` and further aggregates from the same pass."""
-        self._tables += 1
-        path = (self._folder / str(self._tables)).path
-        measured = write_counted(rows, path, measures)
-        return self._spark.read.schema(rows.schema).parquet(path), measured
+        return pin_counted(rows, measures)
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Like ``table``, for the one table that is still needed after the block."""
+        rows.write.parquet(self._result_path)
+        return self._spark.read.schema(rows.schema).parquet(self._result_path)
