@@ -14,7 +14,7 @@ from firmatlas.llm.jaccard_join import keep_one_per_component
 from firmatlas.llm.line_dedup import remove_repeated_lines
 from firmatlas.llm.quality_rules import apply_quality_rules
 from firmatlas.llm.queries import RANKS_FILE, read_table, tokenizer_file
-from firmatlas.sources.scratch import pin
+from firmatlas.llm.workspace import Workspace
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -62,11 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
+    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read back.
+
+    Only the last result stays there; the copies of the corpus between the stages are removed when the run ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir))
-    return docs
+    *filters, encode = (stage for _, stage in STAGES)
+    with Workspace(spark) as space:
+        for stage in filters:
+            docs = space.table(stage(spark, docs, sf_dir))
+        return space.result(encode(spark, docs, sf_dir))
 
 
 def _edited(docs: DataFrame) -> DataFrame:
