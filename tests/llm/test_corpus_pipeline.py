@@ -19,7 +19,7 @@ def folder(tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_every_stage_takes_effect(spark, folder):
+def test_every_stage_takes_effect_and_only_the_result_stays(spark, folder, scratch_tables):
     clean = {n: sentence(n, 80) for n in range(5)}
     rows = [(n, f"{text}\n{NOTICE}") for n, text in clean.items()]
     rows += [(5, None), (6, "too short"), (7, "spam " * 50), (8, NOTICE)]
@@ -30,6 +30,7 @@ def test_every_stage_takes_effect(spark, folder):
     expected = clean | {10: sentence(10), 12: sentence(12)}
     digests = {n: hashlib.sha256(text.encode()).hexdigest() for n, text in expected.items()}
     assert by_key(corpus_pipeline.run(spark, folder), "doc_id", "decoded_sha256") == digests
+    assert scratch_tables() == 1
 
 
 @pytest.mark.parametrize(
