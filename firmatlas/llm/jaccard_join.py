@@ -64,8 +64,10 @@ def _components(docs: DataFrame, percent: int, width: int, count_links: bool) ->
     with Workspace(docs.sparkSession) as space:
         sets = space.table(_shingle_sets(docs, percent, width, space))
         nodes = space.table(_distinct_sets(sets))
-        members = space.table(_first_regions(nodes.where("elements IS NOT NULL"), percent, space))
-        links = space.table(VoronoiJoin(percent, count_links).links(members, space))
+        candidates = nodes.where("elements IS NOT NULL")
+        rarest = space.table(_rarest_shingles(candidates, percent, space))
+        members, marks = space.table(_first_regions(candidates, rarest)), rarest.selectExpr("node", "other AS mark")
+        links = space.table(VoronoiJoin(percent, count_links).links(members, marks, space))
 
         roots = nodes.drop("elements").join(connected_components(links), "node", "left")
         roots = roots.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -143,8 +145,8 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
-def _first_regions(nodes: DataFrame, percent: int, space: Workspace) -> DataFrame:
-    """The nodes that may have a partner, as members for the join.
+def _rarest_shingles(nodes: DataFrame, percent: int, space: Workspace) -> DataFrame:
+    """Each ``node`` that may have a partner, tied to every ``other`` that first holds one of its rarest shingles.
 
     Order all shingles by how many sets hold them. If two sets link, the first shingle that they share comes before
     either has passed the share that a partner may lack. Both are therefore tied to that shingle's first holder.
@@ -168,7 +170,11 @@ def _first_regions(nodes: DataFrame, percent: int, space: Workspace) -> DataFram
         (F.floor(shared * (100 + percent) / percent) - size).alias("reach"),
         (F.sum(F.col("sets") * F.col("count")).over(per_node) / F.sqrt(size)).alias("typical"),
     )
-    rarest = space.table(rarest.where("is_rare").distinct())
+    return rarest.where("is_rare").distinct()
+
+
+def _first_regions(nodes: DataFrame, rarest: DataFrame) -> DataFrame:
+    """The nodes that may have a partner, as members for the join."""
     regions = connected_components(rarest).withColumnRenamed("component", "region")
     figures = rarest.select("node", "reach", "typical").distinct()
     return nodes.select("node", "weight", "size", "elements").join(figures, "node").join(regions, "node")

@@ -3,7 +3,8 @@
 A round picks pivots in each region and gives every member to the cell of its nearest one. By the triangle inequality,
 a member can only have partners in another cell if it lies in a window along the border; there it is replicated as a
 guest. Cells are regions of the next round until they are small or stop shrinking. Then their members are compared, in
-tiles of bounded size.
+tiles of bounded size. A large region stops shrinking when most of its members are far from each other. There a member
+only goes to the tiles that can hold a partner of it.
 
 Members close to a pivot are linked without being compared with each other, again by the triangle inequality. That is
 what keeps a huge group of near copies from costing the square of its size.
@@ -31,6 +32,10 @@ PIVOTS = 32
 BLOCK_MEMBERS = 256
 BLOCK_ELEMENTS = 500_000
 
+# Up to this many blocks on a side, it is cheaper to let all blocks meet than to find out which of them have to.
+DENSE_BLOCKS = 8
+
+_LANES_PER_BLOCK = 4
 _COLUMNS_AT_ONCE = 4_096
 _ROUNDING = 1e-9
 _MEMBER = "region long, side int, node long, weight long, size long, reach long, typical double, elements binary"
@@ -48,19 +53,23 @@ class VoronoiJoin:
     percent: int
     count_links: bool
 
-    def links(self, members: DataFrame, space: Workspace) -> DataFrame:
+    def links(self, members: DataFrame, marks: DataFrame, space: Workspace) -> DataFrame:
         """Rows of ``node`` and ``other`` that connect all linked nodes; ``links`` adds up to a node's partners' weight.
 
         A member has a first ``region``, a ``node`` id, a ``weight``, its ``size`` sorted 64-bit ``elements``, the
         ``reach`` (the size of its largest possible partner) and how ``typical`` it is, which makes a good pivot.
+        ``marks`` has rows of ``node`` and ``mark``; any two partners have a mark in common.
         """
         regions, _ = _measured(members.withColumns({"side": F.lit(0), "parent_load": F.lit(float("inf"))}), space)
         found = []
         while True:
             cells = space.table(self._split(regions))
-            regions, crowded = _measured(cells, space)
-            found += [_links_through_pivots(cells), self._compared(regions.where(~F.col("crowded")))]
-            if not crowded:
+            regions, counted = _measured(cells, space)
+            small = regions.where("NOT crowded AND NOT stalled")
+            found += [_links_through_pivots(cells), self._compared(_all_meetings(small))]
+            if counted["stalled"]:
+                found.append(self._compared(_marked_meetings(regions.where("stalled"), marks, space)))
+            if not counted["crowded"]:
                 return reduce(DataFrame.unionByName, found)
             regions = regions.where("crowded")
 
@@ -147,15 +156,13 @@ class VoronoiJoin:
             yield 3 * cell + 2, 1, rim & (cell > 0), None
             yield 3 * cell + 2, 2, guests, None
 
-    def _compared(self, regions: DataFrame) -> DataFrame:
-        """Send each block to one tile per block that it has to meet."""
+    def _compared(self, meetings: DataFrame) -> DataFrame:
+        """Compare members in the tile of their own ``block`` and the ``other_block`` that they are to meet."""
         side, own, other = F.col("side"), F.col("block"), F.col("other_block")
-        tiled = regions.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
-        tiled = tiled.withColumn("block", F.pmod(F.xxhash64("node"), F.col("own_blocks")))
         first = (side == 1) | ((side == 0) & (own < other))
         tile = F.when(first, F.shiftleft(own, 32) + other).otherwise(F.shiftleft(other, 32) + own)
         new_side = F.when(first, 1).when((side == 0) & (own == other), 0).otherwise(2)
-        tiles = tiled.select("region", tile.alias("tile"), new_side.alias("side"), "node", "weight", "elements")
+        tiles = meetings.select("region", tile.alias("tile"), new_side.alias("side"), "node", "weight", "elements")
 
         def compare_tile(tile: pa.Table) -> pa.Table:
             return self._compare_tile(tile)
@@ -172,12 +179,17 @@ class VoronoiJoin:
         return pa.table({"node": nodes, "other": nodes[roots], "links": linked @ weights}).filter(partnered)
 
 
-def _measured(members: DataFrame, space: Workspace) -> tuple[DataFrame, bool]:
-    """The members that can have a partner in their region, with its figures, and whether any region is ``crowded``.
+def _share_of_block() -> Column:
+    return F.least(F.greatest(F.col("size") / BLOCK_ELEMENTS, F.lit(1 / BLOCK_MEMBERS)), F.lit(0.5))
+
+
+def _measured(members: DataFrame, space: Workspace) -> tuple[DataFrame, dict[str, int]]:
+    """The members that can have a partner in their region, with its figures, and the numbers of large regions.
 
-    ``load`` is a region's size in blocks. Splitting it again is worth a round if it is large and still shrinking.
+    ``load`` is a region's size in blocks. A large one is ``crowded``, and worth another round, if it is still
+    shrinking. Otherwise it is ``stalled``.
     """
-    share = F.least(F.greatest(F.col("size") / BLOCK_ELEMENTS, F.lit(1 / BLOCK_MEMBERS)), F.lit(0.5))
+    share = _share_of_block()
 
     def figures(without_side: int) -> Column:
         def of_side(value: Column) -> Column:
@@ -195,20 +207,46 @@ def _measured(members: DataFrame, space: Workspace) -> tuple[DataFrame, bool]:
         figures(without_side=1).alias("second"),
     )
     possible = regions.where("members > 1 AND first.size <= second.reach AND second.size <= first.reach")
-    regions, counted = space.measured_table(possible, crowded=F.count_if("crowded"))
+    stalled = ~F.col("crowded") & (F.least("first.blocks", "second.blocks") > DENSE_BLOCKS)
+    counts = {state: F.count_if(state) for state in ("crowded", "stalled")}
+    regions, counted = space.measured_table(possible.withColumn("stalled", stalled), **counts)
 
     own, other = F.expr("IF(side = 2, second, first)"), F.expr("IF(side = 2, first, second)")
     in_reach = (F.col("size") <= other["reach"]) & (other["size"] <= F.col("reach"))
     measured = lookup(members, regions, "region", "inner").where(in_reach).select(
         *_MEMBER_COLUMNS,
         "load",
-        "crowded",
+        *counts,
         F.ceil("load").alias("blocks"),
         F.pmod(F.xxhash64("node", "region"), F.ceil("load")).alias("block"),
         own["blocks"].alias("own_blocks"),
         other["blocks"].alias("other_blocks"),
     )
-    return measured, counted["crowded"] > 0
+    return measured, counted
+
+
+def _all_meetings(regions: DataFrame) -> DataFrame:
+    """Each member once for every block of the side that it faces."""
+    placed = regions.withColumn("block", F.pmod(F.xxhash64("node"), F.col("own_blocks")))
+    return placed.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+
+
+def _marked_meetings(regions: DataFrame, marks: DataFrame, space: Workspace) -> DataFrame:
+    """Each member once for every block of the side that it faces in which one of its marks occurs.
+
+    Members with the same least mark go to the same block, so that few blocks have to meet. If they are many, they go
+    in lanes that each fill a fraction of a block. The sets themselves are only fetched for the meetings.
+    """
+    member, family = ["region", "side", "node"], ["region", "side", "mark"]
+    least = marks.groupBy("node").agg(F.min("mark").alias("mark"))
+    homes = space.table(regions.select(*member, "size", "own_blocks").join(least, "node"))
+    lanes = homes.groupBy(family).agg(F.ceil(_LANES_PER_BLOCK * F.sum(_share_of_block())).alias("lanes"))
+    block = F.pmod(F.xxhash64("mark", F.pmod(F.xxhash64("node"), F.col("lanes"))), F.col("own_blocks"))
+    held = space.table(lookup(homes, lanes, family, "inner").select(*member, block.alias("block")).join(marks, "node"))
+
+    facing = held.selectExpr("region", "IF(side = 0, 0, 3 - side) AS side", "mark", "block AS other_block").distinct()
+    meetings = lookup(held, facing, family, "inner").select(*member, "block", "other_block").distinct()
+    return regions.drop("block").join(meetings, member)
 
 
 def _links_through_pivots(cells: DataFrame) -> DataFrame:

@@ -43,8 +43,14 @@ def tangled_corpus() -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize(("percent", "width", "count_links"), [(75, 5, False), (75, 5, True), (90, 2, True)])
-def test_components_and_links_are_those_of_all_pairs(spark, monkeypatch, tiny_buffers, percent, width, count_links):
+@pytest.mark.parametrize(
+    ("percent", "width", "count_links", "dense_blocks"),
+    [(75, 5, False, 8), (75, 5, True, 8), (90, 2, True, 8), (75, 5, True, 0)],
+)
+def test_components_and_links_are_those_of_all_pairs(
+    spark, monkeypatch, tiny_buffers, percent, width, count_links, dense_blocks
+):
+    monkeypatch.setattr("firmatlas.llm.voronoi.DENSE_BLOCKS", dense_blocks)
     monkeypatch.setattr("firmatlas.llm.voronoi.BLOCK_MEMBERS", 12)
     monkeypatch.setattr("firmatlas.llm.voronoi.PIVOTS", 12)
     texts = tangled_corpus()
@@ -62,6 +68,23 @@ def test_a_crowd_of_near_copies_is_linked_through_its_pivot_without_comparing_pa
     assert by_key(keep_one_per_component(documents(spark, enumerate(texts))), "doc_id", "text") == {0: original}
 
 
+def test_a_long_chain_that_pivots_cannot_split_is_not_compared_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr("firmatlas.llm.voronoi.BLOCK_MEMBERS", 20)
+    monkeypatch.setattr("firmatlas.llm.voronoi.PIVOTS", 4)
+    compared, sent = VoronoiJoin._compared, []
+
+    def counting(join, meetings):
+        sent.append(meetings.count())
+        return compared(join, meetings)
+
+    monkeypatch.setattr(VoronoiJoin, "_compared", counting)
+    river, size = prose(random.Random(8), 10_100).split(), 2_000
+    texts = [" ".join(river[5 * n : 5 * n + 50]) for n in range(size)]
+    found = jaccard_components(documents(spark, enumerate(texts)), count_links=True)
+    assert by_key(found, "doc_id", "component_id", "n_links") == {n: (0, 1 + (0 < n < size - 1)) for n in range(size)}
+    assert sum(sent) < 10 * size
+
+
 LONG = prose(random.Random(7), 100_000)
 
 # Id, text, shingles, component. The sets of ids 8 and 9 are at exactly 75 %.
