@@ -1,10 +1,11 @@
 """Identify languages in two steps: first the family, then the language among its close relatives.
 
-Both steps are one-versus-one linear support vector machines over hashed byte n-grams. A machine for two relatives sees
-only their texts, so it spends its weights on what separates them rather than on what they share.
+Both steps are linear support vector machines over hashed byte n-grams. Each family has one against all the others, so
+the model grows with the number of families and not with its square. Within a family they are one-versus-one: a machine
+for two relatives sees only their texts, and spends its weights on what separates them rather than on what they share.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -22,7 +23,7 @@ UNDETERMINED = "und"
 # The most labelled texts that a model is fitted on; the languages get equal shares.
 SAMPLE_ROWS = 4_000
 
-# ISO 639-1 codes by family. Any other label is a family of its own.
+# ISO 639-1 codes by family. Any other code is a family of its own, which holds its variants, such as zh-TW and zh-CN.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
@@ -47,18 +48,17 @@ Vector = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True, eq=False)
 class Duels:
-    """One linear machine, a column of ``weights``, for each pair of ``classes``."""
+    """A linear machine per column of ``weights``. In that column of ``sides``, a class has 1, -1, or 0 for no part."""
 
     classes: Sequence[str]
+    sides: np.ndarray
     weights: np.ndarray
 
     def winner(self, vector: Vector) -> tuple[str, float]:
         """The class whose worst duel went best, so the one that won them all if there is one, and a confidence."""
         features, values = vector
-        worst = [np.inf] * len(self.classes)
         margins = values @ self.weights.take(features, axis=0)
-        for (one, other), margin in zip(combinations(range(len(worst)), 2), margins.tolist()):
-            worst[one], worst[other] = min(worst[one], margin), min(worst[other], -margin)
+        worst = (self.sides * margins).min(axis=1, where=self.sides != 0, initial=np.inf).tolist()
         return self.classes[worst.index(max(worst))], (1 + np.tanh(2 * max(worst))) / 2
 
 
@@ -96,23 +96,28 @@ def fit_languages(
 ) -> LanguageModel:
     """Fit a model on at most ``sample_rows`` pairs of ``text`` and ``lang``, chosen by a hash of the text.
 
-    Rows with a null label or without a letter are ignored, and copies count once.
+    A label's family goes by its code before any '-' or '_', in lower case. Rows with a null label or without a letter
+    are ignored, and copies count once.
     """
     sample = annotate(_sample(docs, sample_rows), [F.col("text")], _packed_vectors, "features binary, values binary")
     rows = sample.drop("text").orderBy("draw", "lang").limit(sample_rows).toArrow()
     packed = zip(rows["features"].to_pylist(), rows["values"].to_pylist())
     vectors = [(np.frombuffer(features, np.uint16), np.frombuffer(values, np.float32)) for features, values in packed]
 
-    family_of = {language: family for family, languages in families.items() for language in languages}
-    examples = [(family_of.get(lang, lang), lang, vector) for lang, vector in zip(rows["lang"].to_pylist(), vectors)]
-    between = _fit_duels([(family, vector) for family, _, vector in examples])
+    examples = [(_family(lang, families), lang, vector) for lang, vector in zip(rows["lang"].to_pylist(), vectors)]
+    between = _fit_duels([(family, vector) for family, _, vector in examples], _one_versus_rest)
     within = {
-        name: _fit_duels([(lang, vector) for family, lang, vector in examples if family == name])
+        name: _fit_duels([(lang, vector) for family, lang, vector in examples if family == name], _one_versus_one)
         for name in between.classes
     }
     return LanguageModel(between, within)
 
 
+def _family(label: str, families: Mapping[str, Sequence[str]]) -> str:
+    code = regex.split("[-_]", label)[0].lower()
+    return next((family for name in (label, code) for family, members in families.items() if name in members), code)
+
+
 def _sample(docs: DataFrame, size: int) -> DataFrame:
     """About ``size`` distinct labelled texts. ``draw`` is roughly a text's rank by hash within its language."""
     labelled = docs.select(text_of(), F.col("lang").cast("string")).dropna().where(F.col("text").rlike(r"\p{L}"))
@@ -136,13 +141,26 @@ def _packed_vectors(texts: pa.Array) -> list:
     return [[part.tobytes() for part in column] for column in zip(*map(_vector, as_strings(texts)))]
 
 
-def _fit_duels(examples: Sequence[tuple[str, Vector]]) -> Duels:
-    classes = sorted({name for name, _ in examples})
-    pairs = list(combinations(classes, 2))
-    weights = np.zeros((_FEATURES, len(pairs)), np.float32)
+def _one_versus_one(classes: int) -> np.ndarray:
+    pairs = list(combinations(range(classes), 2))
+    sides = np.zeros((classes, len(pairs)), np.int8)
     for column, pair in enumerate(pairs):
-        weights[:, column] = _fit_machine([(1 if name == pair[0] else -1, *x) for name, x in examples if name in pair])
-    return Duels(classes, weights)
+        sides[pair, column] = 1, -1
+    return sides
+
+
+def _one_versus_rest(classes: int) -> np.ndarray:
+    return 2 * np.eye(classes, dtype=np.int8) - 1 if classes > 2 else _one_versus_one(classes)
+
+
+def _fit_duels(examples: Sequence[tuple[str, Vector]], take_sides: Callable[[int], np.ndarray]) -> Duels:
+    classes = sorted({name for name, _ in examples})
+    sides = take_sides(len(classes))
+    weights = np.zeros((_FEATURES, sides.shape[1]), np.float32)
+    for column, signs in enumerate(sides.T.tolist()):
+        sign_of = dict(zip(classes, signs))
+        weights[:, column] = _fit_machine([(sign_of[name], *vector) for name, vector in examples if sign_of[name]])
+    return Duels(classes, sides, weights)
 
 
 def _fit_machine(examples: Sequence[tuple[int, np.ndarray, np.ndarray]]) -> np.ndarray:

@@ -1,4 +1,5 @@
 import random
+from string import ascii_lowercase
 
 from firmatlas.llm.language_id import fit_languages
 from tests.llm.corpus import assert_clashes_survive, documents, with_clashes
@@ -34,6 +35,19 @@ def test_relatives_are_told_apart_within_their_family(spark):
     assert all(0 < row["score"] <= 1 for row in held_out)
 
 
+def test_many_unrelated_languages_need_a_machine_each_and_variants_are_relatives(spark, monkeypatch):
+    rng = random.Random(2)
+    labels = [f"q{n}" for n in range(40)] + ["q0-Latn", "PT_BR", "es-419"]
+    for label in labels:
+        monkeypatch.setitem(SYLLABLES, label, " ".join("".join(rng.sample(ascii_lowercase, 2)) for _ in range(5)))
+    docs = documents(spark, [(n, written_in(rng, label), label) for n, label in enumerate(labels * 20)])
+    model = fit_languages(docs.where("doc_id < 600"))
+    assert model.families.weights.shape[1] == 41
+    assert [model.languages[family].classes for family in ("q0", "romance")] == [["q0", "q0-Latn"], ["PT_BR", "es-419"]]
+    held_out = as_dicts(model.predict(docs.where("doc_id >= 600")))
+    assert sum(row["lang_pred"] == row["lang"] for row in held_out) >= 0.98 * len(held_out) > 0
+
+
 def test_odd_rows_have_defined_results_and_the_whole_text_counts(spark):
     rng = random.Random(1)
     examples = [(None, written_in(rng, lang), lang) for lang in ["es", "sv"] * 20]
