@@ -1,8 +1,9 @@
 """Find benchmark text in training documents with suffix arrays.
 
 Each task cuts its documents into shards and sorts the suffixes of each shard's words. Every suffix of every benchmark
-item is then looked up by binary search, word by word, for as long as it matches. The corpus is read once per block of
-the benchmark and never shuffled for the search. Words are compared as they are spelled, not by hash.
+item is then looked up by binary search, word by word, for as long as it matches; suffixes share a search as far as they
+begin alike. The corpus is read once per block of the benchmark and never shuffled for the search. Words are compared as
+they are spelled, not by hash.
 """
 
 from collections.abc import Iterator
@@ -31,12 +32,13 @@ _FOUND = f"n_words bigint, matches {_MATCHES}"
 
 
 class _Items(NamedTuple):
-    """A block of the benchmark. Its words are numbered from 1 in the order of ``vocabulary``."""
+    """A block of the benchmark, with words numbered from 1 as in ``vocabulary`` and its ``suffixes`` sorted."""
 
     ids: pa.Array
     vocabulary: pa.Array
     symbols: np.ndarray
     bounds: np.ndarray
+    suffixes: np.ndarray
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -100,9 +102,14 @@ def _blocks(benchmark: DataFrame) -> Iterator[_Items]:
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
-        words = _words(rows["text"].combine_chunks())
-        coded = words.spelled().dictionary_encode()
-        yield _Items(rows["item_id"].combine_chunks(), coded.dictionary, coded.indices.to_numpy() + 1, words.bounds)
+        yield _indexed(rows["item_id"].combine_chunks(), rows["text"].combine_chunks())
+
+
+def _indexed(ids: pa.Array, texts: pa.Array) -> _Items:
+    words = _words(texts)
+    coded = words.spelled().dictionary_encode()
+    symbols = coded.indices.to_numpy() + 1
+    return _Items(ids, coded.dictionary, symbols, words.bounds, suffix_array(np.append(symbols, 0))[1:])
 
 
 def _words(texts: pa.Array) -> Words:
@@ -177,14 +184,16 @@ def _longest_matches(shard: np.ndarray, items: _Items, window: int) -> tuple[np.
 
 def _narrowing_ranges(shard: np.ndarray, order: np.ndarray, items: _Items) -> Iterator[tuple]:
     """For 1, 2, ... words: the item suffixes whose first words occur, and their slots in the suffix array."""
-    suffixes = np.arange(len(items.symbols))
-    ends = np.repeat(items.bounds[1:], np.diff(items.bounds))
+    suffixes, ends = items.suffixes, np.repeat(items.bounds[1:], np.diff(items.bounds))
     low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(order))
     depth = 0
     while len(suffixes):
         wanted = items.symbols[suffixes + depth]
-        low = _first_at_least(shard[depth:], order, low, high, wanted)
-        high = _first_at_least(shard[depth:], order, low, high, wanted + 1)
+        leads = changes(low, wanted)
+        first = _first_at_least(shard[depth:], order, low[leads], high[leads], wanted[leads])
+        beyond = _first_at_least(shard[depth:], order, first, high[leads], wanted[leads] + 1)
+        leader = np.cumsum(leads) - 1
+        low, high = first[leader], beyond[leader]
         depth += 1
         occurs = low < high
         yield depth, suffixes[occurs], low[occurs], high[occurs]

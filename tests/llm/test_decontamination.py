@@ -55,6 +55,10 @@ def test_hits_are_those_of_all_windows(spark, monkeypatch, tiny_buffers, block_b
     rows = as_dicts(find_contamination(docs, spark.createDataFrame(items, ITEMS)))
     assert len(rows) == 200
     assert_as_by_all_windows(rows, items)
+    for row in rows:
+        for start, length, item_id, item_start in map(dict.values, row["matches"]):
+            quoted = plain_words(items[int(item_id)][1])[item_start : item_start + length]
+            assert len(quoted) == length and quoted == plain_words(row["text"])[start : start + length]
 
 
 def test_matches_are_as_long_as_they_can_be_and_do_not_cross_documents(spark):
