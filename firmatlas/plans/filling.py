@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.points import in_cities, is_pending, stored_level
 from firmatlas.functions.text import first_text
 from firmatlas.plans.runs import Outcome, Run
-from firmatlas.plans.worklist import Worklist
+from firmatlas.plans.worklist import MEAN_FILLS, Worklist
 from firmatlas.settings import TARGET_CITIES, Level
 
 # The fills from most to least exact. Each sees the points of those before it.
@@ -24,6 +24,8 @@ def run_fills(work: Worklist, stages: Collection[Level], centres: DataFrame | No
         raise ValueError(f"there is no fill for {', '.join(sorted(unknown))}")
     if Level.CITY in stages and centres is None:
         raise ValueError("the city stage needs the city centres")
+    if set(MEAN_FILLS) <= set(stages):
+        work.condense_sources()
     for level in sorted(set(stages), key=CASCADE.index):
         if level == Level.CITY:
             work.fill_centres(centres)
@@ -48,8 +50,7 @@ def preview_cascade(registry: DataFrame, centres: DataFrame, cities: Sequence[st
     """The cities' rows per precision level before and after the cascade. No table is changed."""
     level = F.when(is_pending(), PENDING).otherwise(first_text(stored_level(), default=UNKNOWN))
     rows = registry.where(in_cities(cities)).withColumn("before", level)
-    unused = ("cnpj", "razao_social", "nome_fantasia", "cnae_principal", "descricao_cnae", "telefone", "email")
-    work = Worklist(Run.trial(registry.sparkSession), "preview", rows.drop(*unused), cities)
+    work = Worklist(Run.trial(registry.sparkSession), "preview", rows, cities)
     run_fills(work, CASCADE, centres)
 
     moves = work.table().groupBy("cidade", "before", level.alias("after")).count()

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from firmatlas.functions.numbers import block_number
 from firmatlas.functions.points import is_located
 from firmatlas.operators import fills, queues
-from firmatlas.operators.queues import QUEUE_COLUMNS, Sampling
+from firmatlas.operators.queues import Sampling
 from firmatlas.plans.filling import run_fills
 from firmatlas.plans.geocoding import FIRST_FILLS, geocode_rows, request_the_rest, try_rows
 from firmatlas.plans.runs import Outcome, Run
-from firmatlas.plans.worklist import FILLS, Worklist
+from firmatlas.plans.worklist import FILLS, MEAN_FILLS, WORKING_COLUMNS, Worklist
 from firmatlas.settings import TARGET_CITIES, Level, Provider
 from firmatlas.sources.schemas import GEOCODING_COLUMNS
 from firmatlas.sources.tables import Written
@@ -22,7 +22,6 @@ from firmatlas.sources.tables import Written
 # A budgeted run tries this many rows, in lots of this size.
 ROW_BUDGET, LOT_SIZE = 500, 100
 
-_NARROW = (*QUEUE_COLUMNS, *GEOCODING_COLUMNS)
 _TRIAL = "struct<tried_lot: bigint, attempts: int, cached: int>"
 
 
@@ -31,14 +30,14 @@ class _Lots:
 
     def __init__(self, work: Worklist):
         self._work = work
-        self._queue = work.run.save("lots-queue", lambda: work.pending.select(*_NARROW)).rows
+        self._queue = work.run.save("lots-queue", lambda: work.pending).rows
         self._steps: list[Written] = []
 
     def save(self, step: str, changed: Callable[[], DataFrame]) -> dict[str, int]:
         """Keep the rows that a step has tried or placed, and count them."""
         counts = {"placed": F.count_if(is_located()), "last_lot": F.max("trial.tried_lot")}
         name = f"lots-change-{len(self._steps) + 1}-{step}"
-        self._steps.append(self._work.run.save(name, lambda: changed().select(*_NARROW, "trial"), counts))
+        self._steps.append(self._work.run.save(name, lambda: changed().select(*WORKING_COLUMNS, "trial"), counts))
         return self._steps[-1].counts
 
     def spread(self, level: Level) -> int:
@@ -46,7 +45,7 @@ class _Lots:
 
         def filled() -> DataFrame:
             placed = self.changes().where(is_located()).withColumn("weight", F.lit(1))
-            sources = self._work.located().unionByName(placed, allowMissingColumns=True)
+            sources = self._work.located(level).unionByName(placed, allowMissingColumns=True)
             rows = FILLS[level](self.without(is_located()), sources, self._work.run.time)
             return rows.where(is_located()).withColumn("trial", F.lit(None).cast(_TRIAL))
 
@@ -62,7 +61,7 @@ class _Lots:
         return self._queue.join(self.changes().where(change), "id", "left_anti") if self._steps else self._queue
 
     def applied_to(self, pending: DataFrame) -> DataFrame:
-        """The whole pending rows with the points that the steps have found."""
+        """The pending rows with the points that the steps have found."""
         found = self.changes().where(is_located()).select("id", F.struct(*GEOCODING_COLUMNS).alias("point"))
         marks = {name: F.col(f"point.{name}") for name in GEOCODING_COLUMNS}
         return fills.take_points(pending.join(found, "id", "left"), marks)
@@ -114,11 +113,11 @@ def geocode_lots(
         done, budget = counts["last_lot"], budget - counts["rows"]
         # Means that gave nothing last time give nothing now, unless this lot has added a point.
         worth_spreading = spread and (counts["placed"] or not reports or reports[-1]["spread"])
-        spread_to = sum(map(lots.spread, (Level.POSTCODE, Level.DISTRICT))) if worth_spreading else 0
+        spread_to = sum(map(lots.spread, MEAN_FILLS)) if worth_spreading else 0
         reports.append({"tried": counts["rows"], "hits": counts["placed"], "spread": spread_to})
 
     work.advance("found", lots.applied_to)
-    tried = lots.changes().where("trial IS NOT NULL").select(*_NARROW, "trial.*")
+    tried = lots.changes().where("trial IS NOT NULL").select(*WORKING_COLUMNS, "trial.*")
     asked = request_the_rest(work, tried, provider)
     report = {"rows_filled": filled_first, "lots_run": done, "lots": reports, "unanswered_requests": asked.size}
     return run.finish("geocode in lots", work.publish(), tried, **report)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.points import in_cities, is_located, is_pending
 from firmatlas.operators import fills
+from firmatlas.operators.queues import QUEUE_COLUMNS
 from firmatlas.plans.runs import Run
 from firmatlas.settings import Level
+from firmatlas.sources.schemas import GEOCODING_COLUMNS
 from firmatlas.sources.tables import Written
 
 FILLS = {
@@ -17,13 +19,18 @@ FILLS = {
     Level.POSTCODE: fills.fill_postcode_mean,
     Level.DISTRICT: fills.fill_district_mean,
 }
+MEAN_FILLS = (Level.POSTCODE, Level.DISTRICT)
+
+# All that a step needs of a row: its identity, its address and its point.
+WORKING_COLUMNS = (*QUEUE_COLUMNS, *GEOCODING_COLUMNS)
 
 
 class Worklist:
     """The pending rows of some cities, on their way to a point.
 
-    A step sees the rows that are still pending and saves them, with a point or without. So each step writes less than
-    the one before, a restart finds the finished ones, and the rest of the registry is never shuffled.
+    A step sees the ``WORKING_COLUMNS`` of the rows that are still pending and saves them, with a point or without. So
+    each step writes less than the one before and a restart finds the finished ones. Names, activities and contacts stay
+    in the registry until the points are joined back to them at the end.
     """
 
     def __init__(self, run: Run, job: str, registry: DataFrame, cities: Sequence[str]):
@@ -31,12 +38,13 @@ class Worklist:
         self.job = job
         self.placed: dict[str, int] = {}
         served = in_cities(cities)
-        self._columns = registry.columns
         self._untouched = registry.where(~(served & is_pending()))
         self._sources = registry.where(served & is_located()).withColumn("weight", F.lit(1))
+        self._condensed: DataFrame | None = None
         self._steps: list[Written] = []
         self._exhausted: set[Level] = set()
-        self.pending = registry.where(served & is_pending())
+        self._whole_pending = registry.where(served & is_pending())
+        self.pending = self._whole_pending.select(*WORKING_COLUMNS)
 
     def advance(self, step: str, work: Callable[[DataFrame], DataFrame], **counts: Column) -> Written:
         """Save what ``work`` makes of the pending rows. It returns every one of them, and may add columns."""
@@ -56,7 +64,7 @@ class Worklist:
         """
         if level in self._exhausted:
             return 0
-        saved = self.advance(level, lambda pending: FILLS[level](pending, self.located(), self.run.time))
+        saved = self.advance(level, lambda pending: FILLS[level](pending, self.located(level), self.run.time))
         self._exhausted.add(level)
         return saved.counts["placed"]
 
@@ -65,14 +73,15 @@ class Worklist:
         self.advance(Level.CITY, lambda pending: fills.fill_city_centre(pending, centres, self.run.time))
 
     def condense_sources(self) -> None:
-        """Sum up the rows that were located from the start, for a job that repeats the mean fills many times."""
-        self._sources = self.run.save(f"{self.job}-sources", lambda: fills.condense(self._sources)).rows
+        """Sum up the rows that were located from the start, so that the mean fills share one scan of them."""
+        self._condensed = self.run.save(f"{self.job}-sources", lambda: fills.condense(self._sources)).rows
 
-    def located(self) -> DataFrame:
-        """The cities' rows that have a point by now."""
+    def located(self, for_fill: Level | None = None) -> DataFrame:
+        """The cities' rows that have a point by now. For a mean fill, they may be condensed."""
+        sources = self._condensed if for_fill in MEAN_FILLS and self._condensed is not None else self._sources
         if not self._steps:
-            return self._sources
-        return self._sources.unionByName(self._placed().withColumn("weight", F.lit(1)), allowMissingColumns=True)
+            return sources
+        return sources.unionByName(self._placed().withColumn("weight", F.lit(1)), allowMissingColumns=True)
 
     def worked(self) -> DataFrame:
         """The rows that were pending at the start, as they are now, with the columns that the steps added."""
@@ -81,7 +90,8 @@ class Worklist:
     def table(self, mark_legacy: bool = True) -> DataFrame:
         """The whole registry as it is now, optionally with a level for its old points that have none."""
         untouched = fills.mark_legacy_points(self._untouched, self.run.time) if mark_legacy else self._untouched
-        return untouched.unionByName(self.worked().select(self._columns))
+        points = self.worked().select("id", *GEOCODING_COLUMNS)
+        return untouched.unionByName(self._whole_pending.drop(*GEOCODING_COLUMNS).join(points, "id"))
 
     def publish(self, also_changed: DataFrame | None = None, mark_legacy: bool = True) -> DataFrame:
         """Make ``table`` the stored registry and read it back. The job may have removed or ``also_changed`` rows."""

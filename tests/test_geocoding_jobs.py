@@ -55,6 +55,16 @@ def test_each_stage_builds_on_the_one_before_even_across_a_restart(start, centre
     assert len((run.folder / "fill-2-cep").names()) == 1
 
 
+def test_steps_save_no_names_and_the_means_share_their_sources(start, centres):
+    rows = [*STAIRCASE, row(6, -23.0, **HOUSE)]
+    run = start(registry=[{**one, "razao_social": f"firm {one['id']}"} for one in rows])
+    outcome = filling.fill_points(run, centres)
+    assert by_key(outcome.rows, "id", "razao_social") == {n: f"firm {n}" for n in range(1, 7)}
+    steps = {name: Table(run.folder / name).read() for name in run.folder.names() if name.startswith("fill-")}
+    assert len(steps) == 5 and not any("razao_social" in step.columns for step in steps.values())
+    assert by_key(steps["fill-sources"], "cep", "weight") == {"1": 2}
+
+
 def test_cities_and_stages_can_be_chosen(start, centres):
     run = start(registry=[*STAIRCASE, row(6, cidade="X")])
     outcome = filling.fill_points(run, centres, cities=["X"], stages=[Level.CITY], mark_legacy=False)
