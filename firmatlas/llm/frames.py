@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from firmatlas.llm.arrays import changes
+from firmatlas.llm.arrays import bounds_of, changes, sums
 
 # Python works on about this much text at a time, which bounds its memory whatever size Spark's batches have.
 SLICE_BYTES = 1 << 20
@@ -44,14 +44,19 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of whole rows with about ``SLICE_BYTES`` in their first column."""
-    sizes = pc.binary_length(batch.column(0)).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(changes(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES))
+def slices(batch: pa.RecordBatch, slice_bytes: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of whole rows with about so many bytes, or ``SLICE_BYTES``, in their first column."""
+    cuts = np.flatnonzero(changes(np.cumsum(_sizes(batch.column(0)), dtype=np.int64) // (slice_bytes or SLICE_BYTES)))
     return (batch[start:stop] for start, stop in pairwise([*cuts, len(batch)]))
 
 
-def annotate(rows: DataFrame, inputs: Sequence[Column], compute: Callable[..., Sequence], schema: str) -> DataFrame:
+def annotate(
+    rows: DataFrame,
+    inputs: Sequence[Column],
+    compute: Callable[..., Sequence],
+    schema: str,
+    slice_bytes: int | None = None,
+) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for Arrow arrays of the inputs.
 
     The first input is the bulky one. Only the inputs travel to Python, and each task has its own copy of ``compute``.
@@ -62,13 +67,13 @@ def annotate(rows: DataFrame, inputs: Sequence[Column], compute: Callable[..., S
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(pa.RecordBatch.from_struct_array(batch)):
+            for part in slices(pa.RecordBatch.from_struct_array(batch), slice_bytes):
                 columns = zip(compute(*part.columns), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(data, field.type) for data, field in columns], fields=fields)
 
     # Without the mark, the optimizer would run the function a second time for a filter on its result.
     function = F.arrow_udf(run, result).asNondeterministic()
-    name = _unused_name()
+    name = unused_name()
     found = rows.withColumn(name, function(F.struct(*(column.alias(f"_{n}") for n, column in enumerate(inputs)))))
     return found.withColumns({field: F.col(name)[field] for field in result.names}).drop(name)
 
@@ -81,7 +86,7 @@ def attach(
     With ``derive``, the row gets the columns that it makes from the result instead. The results should be a stored
     table: Spark then broadcasts them only if they are small, and otherwise splits the partition of a hot key.
     """
-    key_name, name = _unused_name(), _unused_name()
+    key_name, name = unused_name(), unused_name()
     own_key, *others = results.columns
     side = results.select(F.col(own_key).alias(key_name), F.struct(*others).alias(name))
     added = derive(F.col(name)) if derive else {other: F.col(name)[other] for other in others}
@@ -99,5 +104,13 @@ def without_lines(text: Column, numbers: Column) -> Column:
     return F.when(F.size(numbers) > 0, rejoined).otherwise(text)
 
 
-def _unused_name() -> str:
+def unused_name() -> str:
+    """A name for a working column that no table has."""
     return f"_{uuid.uuid4().hex.translate(str.maketrans('0123456789', 'ghijklmnop'))}"
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    """The bytes in each text or binary value, or in each list of them."""
+    if pa.types.is_list(values.type):
+        return sums(_sizes(values.flatten()), bounds_of(values.value_lengths().fill_null(0).to_numpy()))
+    return pc.binary_length(values).fill_null(0).to_numpy()

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from firmatlas.errors import InputError
 from firmatlas.llm.byte_bpe import read_ranks, round_trip
 from firmatlas.llm.decontamination import find_contamination
+from firmatlas.llm.fill_in_middle import fill_in_middle, restored_frames
 from firmatlas.llm.jaccard_join import jaccard_components
 from firmatlas.llm.language_id import fit_languages
 from firmatlas.llm.line_dedup import remove_repeated_lines
 from firmatlas.llm.main_text import extract_main_text
 from firmatlas.llm.quality_rules import apply_quality_rules
+from firmatlas.llm.seekable_text import add_digests
 from firmatlas.llm.substring_dedup import remove_repeated_passages
 from firmatlas.llm.token_counts import count_tokens, read_word_pieces
 from firmatlas.llm.toxicity import fit_toxicity
@@ -25,7 +27,7 @@ PIECES_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``pages``, ``labels`` or ``benchmark`` of an input folder."""
+    """The table ``documents``, ``pages``, ``labels``, ``benchmark`` or ``conversations`` of an input folder."""
     return spark.read.parquet(input_location(spark, data_dir, name).path)
 
 
@@ -121,6 +123,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for filling in the middle, with checksums of the example and of the text it restores."""
+    examples = fill_in_middle(read_table(spark, data_dir, "documents"))
+    return add_digests(examples, output_sha256=F.col("output"), restored_sha256=restored_frames()).selectExpr(
+        "doc_id", "n_units AS n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Folds go by a checksum of the id. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

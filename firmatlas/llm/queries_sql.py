@@ -95,3 +95,28 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
        n_hit > 0 AS contaminated
 FROM split LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 """
+
+INFILLING_EXAMPLES = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS text,
+        regexp_extract_all(coalesce(text, ''), '[ \t-\r]*[^ \t-\r]+|[ \t-\r]+') AS units, len(units) AS n,
+        [('0x' || substr(sha256('42:' || doc_id), place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE WHEN doc_id IS NULL OR text = '' OR regexp_matches(text, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+            WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT doc_id, text, n, form, coalesce(array_to_string(units[1:low], ''), '') AS head,
+        coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(units[high + 1:], ''), '') AS tail
+    FROM cut
+)
+SELECT doc_id, n, form,
+    IF(form = 'plain', NULL, length(head)) AS prefix_chars, IF(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN text WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        ELSE '<S>' || tail || '<P>' || head || '<M>' || middle END) AS output_sha256,
+    sha256(text) AS restored_sha256
+FROM parts
+"""
