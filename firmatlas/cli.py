@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas import queries
 from firmatlas.errors import FirmatlasError
-from firmatlas.functions.matching import ActivityMatch
+from firmatlas.functions.matching import ActivityMatch, Contact
 from firmatlas.operators.queues import Sampling
 from firmatlas.operators.records import MonthlyFiles
 from firmatlas.operators.search import DEFAULT_LIMIT, radius_search
+from firmatlas.operators.views import PAGE_SIZE, SORTABLE_TEXTS
 from firmatlas.plans import (
     address_lookups,
     asking,
@@ -25,12 +26,15 @@ from firmatlas.plans import (
     exporting,
     filling,
     geocoding,
+    landing,
     loading,
     lots,
     monthly,
     repairing,
     requesting,
     searching,
+    sql_access,
+    upkeep,
 )
 from firmatlas.plans.runs import Outcome, Run, log
 from firmatlas.session import build_session
@@ -45,12 +49,18 @@ from firmatlas.settings import (
     Selection,
 )
 from firmatlas.sources.archives import read_archive_files
+from firmatlas.sources.cache_files import list_cache_files
 from firmatlas.sources.geocoder import Geocoder
 from firmatlas.sources.inputs import input_location, read_input, stream_input
 from firmatlas.sources.intake import FILES_PER_LOT
+from firmatlas.sources.schemas import FIELDS_BY_KIND
+from firmatlas.sources.task_files import file_table
 from firmatlas.sources.warehouse import Warehouse
 from firmatlas.streaming import registry as registry_streams
 from firmatlas.streaming import replies as reply_streams
+from firmatlas.streaming.deliveries import watch_folder
+from firmatlas.streaming.loading import load_and_geocode
+from firmatlas.streaming.placing import OPEN_REQUESTS
 
 API_KEY_VARIABLE = "GEOCODER_API_KEY"
 
@@ -84,9 +94,22 @@ _OPTIONS = {
     "--activity": {"help": "the start of an activity code, or words of its description"},
     "--match": {"default": ActivityMatch.ANY, "type": ActivityMatch, "choices": list(ActivityMatch)},
     "--nearest": {"default": DEFAULT_LIMIT, "type": int, "help": "how many rows to keep"},
+    "--for": {"dest": "purpose", "type": loading.Purpose, "choices": list(loading.Purpose), "help": "the layout's aim"},
+    "--folder": {"required": True, "help": "the folder that holds the deliveries, each in a folder named YYYY-MM"},
+    "--kind": {"choices": list(FIELDS_BY_KIND), "help": "take only files of this kind"},
+    "--files": {"help": "a JSON cache file or a folder of them, instead of the table cache_files"},
+    "--json": {"help": "the folder to export the cache file to"},
+    "--for-stream": {"action": "store_true", "help": "send what a geocoding stream waits for"},
+    "--statement": {"required": True, "help": "such as: SELECT * FROM radius_search(-23.42, -51.93, 2)"},
+    "--contact": {"default": Contact.ANY, "type": Contact, "choices": list(Contact)},
+    "--text": {"default": "", "help": "show only rows that mention this"},
+    "--sort": {"default": "distancia_km", "choices": [*SORTABLE_TEXTS, "distancia_km"]},
+    "--descending": {"action": "store_true"},
+    "--page": {"default": 1, "type": int, "help": f"which {PAGE_SIZE} rows to show"},
     "--every": {"help": "keep running and look for new files at this interval, such as '5 minutes'"},
 }
 _SELECTING = ("--month", "--cities", "--state", "--status")
+_VIEWING = ("--contact", "--text", "--sort", "--descending", "--page")
 
 
 def job(*options: str) -> Callable:
@@ -107,10 +130,25 @@ class Jobs:
         self.warehouse = Warehouse(spark, args.warehouse, args.input)
         self.run = Run(self.warehouse, args.run)
 
-    @job()
+    @job("--for")
     def prepare(self) -> Outcome:
-        """Create or migrate the registry and lay it out for searching."""
-        return loading.prepare_registry(self.run)
+        """Create, migrate or tidy the registry, and lay it out for searches or for loads."""
+        return loading.prepare_registry(self.run, self.args.purpose)
+
+    @job(*_SELECTING)
+    def sync(self) -> Outcome:
+        """Apply a month's changes: keep the points of unchanged addresses, and retire closed establishments."""
+        return upkeep.sync_month(self.run, self._files(), self.args.month, self._selection())
+
+    @job()
+    def repair_keys(self) -> Outcome:
+        """Mend masked, unpadded and missing cnpj, and merge the duplicates that this reveals."""
+        return upkeep.repair_keys(self.run, self._input("establishments"), self._input("companies"))
+
+    @job("--folder")
+    def profile_files(self) -> Outcome:
+        """Take in unpacked files of any size and profile their fields into the table field_profile."""
+        return landing.profile_plain_files(self.run, file_table(self.spark, self.args.folder))
 
     @job(*_SELECTING, "--zip-folder", "--first-record-wins", "--keep-coordinates", "--geocode", "--csv")
     def load_delivery(self) -> Outcome:
@@ -204,22 +242,27 @@ class Jobs:
         """Geocode pending rows by their full address."""
         return address_lookups.geocode_by_address(self.run, self._replies(), self.args.cities, self.args.limit)
 
-    @job("--url", "--provider", "--pause", "--limit", "--retry")
+    @job("--url", "--provider", "--pause", "--limit", "--retry", "--for-stream")
     def ask(self) -> Outcome:
         """Send the unanswered requests to a geocoding service, record its replies and add them to the cache."""
         args = self.args
         service = Geocoder(args.url, args.provider, args.pause, api_key=os.environ.get(API_KEY_VARIABLE))
         if args.retry:
             requesting.plan_retries(self.run, self._replies())
-        requests = self.warehouse.table(requesting.REQUEST_TABLE).read()
+        requests = self.warehouse.table(OPEN_REQUESTS if args.for_stream else requesting.REQUEST_TABLE).read()
         outcome = asking.send_requests(self.run, requests, service, args.limit, again=args.retry)
         caching.refresh_cache(Run(self.warehouse), outcome.rows, retry_errors=args.retry)
         return outcome
 
-    @job()
+    @job("--files")
     def import_cache(self) -> Outcome:
         """Add the JSON cache files of single machines to the cache."""
-        return caching.import_cache_files(self.run, self._input("cache_files"))
+        return caching.import_cache_files(self.run, self._cache_files())
+
+    @job("--files", "--json")
+    def exchange_cache(self) -> Outcome:
+        """Add the JSON cache files of single machines to the cache, and write all of it as one such file."""
+        return caching.exchange_cache_files(self.run, self._cache_files(), self.args.json)
 
     @job()
     def search(self) -> Outcome:
@@ -232,14 +275,22 @@ class Jobs:
         searches, centres = self._input("saved_searches"), self._input("city_centres")
         return searching.resolve_centres(self.run, searches, centres, self._replies())
 
-    @job("--city", "--state", "--within", "--rows", "--activity")
+    @job("--city", "--state", "--within", "--rows", "--activity", *_VIEWING, "--csv")
     def find(self) -> Outcome:
-        """Search one city around its centre and show what is found."""
+        """Search one city around its centre, show a page of what is found and, if asked, export all of it."""
         args = self.args
         form = args.city, args.state, args.within, args.rows, args.activity
-        outcome = searching.search_city(self.run, self._input("city_centres"), *form, self._replies())
-        outcome.rows.orderBy("row_pos").show(args.rows, truncate=40)
-        return outcome
+        found = searching.search_city(self.run, self._input("city_centres"), *form, self._replies())
+        view = searching.View(args.contact, args.text, args.sort, args.descending, args.page)
+        view.of(found.rows).orderBy("row_pos").show(PAGE_SIZE, truncate=40)
+        if args.csv:
+            found.report.update(exporting.export_results(self.run, searching.as_search(found.rows), args.csv).report)
+        return found
+
+    @job("--statement", "--rows")
+    def sql(self) -> None:
+        """Show the result of SQL over the view registry and the table function radius_search."""
+        sql_access.run_sql(self.warehouse, self.args.statement).show(self.args.rows, truncate=40)
 
     @job("--centre", "--km", "--activity", "--match", "--nearest", "--csv")
     def nearby(self) -> Outcome | None:
@@ -285,6 +336,21 @@ class Jobs:
         """Count hits, misses and errors per hour as geocoder replies arrive."""
         self._follow(reply_streams.watch_geocoder, "geocode_replies")
 
+    @job("--cities", "--provider", "--every")
+    def stream_both(self) -> None:
+        """Merge staged rows and place them from geocoder replies, as both arrive."""
+        replies = stream_input(self.spark, self.args.input, "geocode_replies")
+        self._follow(load_and_geocode, "staged_loads", replies, self.args.cities, self.args.provider)
+
+    @job("--folder", "--month", "--kind", "--every")
+    def stream_deliveries(self) -> None:
+        """Land archives as they arrive in a folder, and keep the table deliveries up to date."""
+        args = self.args
+        watch_folder(self.warehouse, args.folder, args.month, args.kind, args.every).awaitTermination()
+
+    def _cache_files(self) -> DataFrame:
+        return list_cache_files(self.spark, self.args.files) if self.args.files else self._input("cache_files")
+
     def _input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.args.input, name)
 
@@ -299,7 +365,7 @@ class Jobs:
 
     def _replies(self) -> DataFrame:
         """The replies recorded in the warehouse and, if there are any, in the input folder."""
-        recorded = asking.recorded_replies(self.warehouse).read()
+        recorded = requesting.recorded_replies(self.warehouse).read()
         has_more = input_location(self.spark, self.args.input, "geocode_replies").exists()
         return recorded.unionByName(self._input("geocode_replies")) if has_more else recorded
 

@@ -46,14 +46,14 @@ def _position(latitude: Operand, longitude: Operand) -> list[str]:
     ]
 
 
-def _bent_chord(one: Sequence[str], other: Sequence[str]) -> Column:
+def _bent_chord(one: Sequence[str], other: Sequence[str]) -> str:
     dx2, dy2, dz2 = (f"pow({a} - {b}, 2)" for a, b in zip(one, other))
     # The square of chord times curvature. The surface bends more from north to south, and less towards the poles.
     angle2 = f"""({dx2} + {dy2} + {dz2} * pow(1 + {_SECOND_E2}, 2))
         / (pow({_A}, 2) + pow({one[2]} + {other[2]}, 2) * ({_SECOND_E2} * (1 + {_SECOND_E2}) / 4))"""
     # Arc over chord is 1 + angle2 / 24 + 3 * angle2**2 / 640 and so on. This fraction starts the same way but names
     # the angle once, which keeps the code generated for a join small enough for the JIT compiler.
-    return F.expr(f"sqrt({dx2} + {dy2} + {dz2}) * (17 / 27 + 800 / 243 / (80 / 9 - {angle2}))")
+    return f"sqrt({dx2} + {dy2} + {dz2}) * (17 / 27 + 800 / 243 / (80 / 9 - {angle2}))"
 
 
 def position_columns(latitude: Operand, longitude: Operand, prefix: str = "") -> dict[str, Column]:
@@ -63,7 +63,7 @@ def position_columns(latitude: Operand, longitude: Operand, prefix: str = "") ->
 
 def near_distance_m(prefix: str, other_prefix: str) -> Column:
     """The distance between two sets of ``position_columns``. Beyond ``NEAR_M`` it is rough, but stays beyond."""
-    return _bent_chord([prefix + axis for axis in AXES], [other_prefix + axis for axis in AXES])
+    return F.expr(_bent_chord([prefix + axis for axis in AXES], [other_prefix + axis for axis in AXES]))
 
 
 def distance_m(
@@ -77,16 +77,30 @@ def distance_m(
 
     A caller that only holds the result against a radius names it in ``exact_up_to_m`` and gets a cheaper expression.
     """
+    return F.expr(distance_sql(latitude, longitude, other_latitude, other_longitude, exact_up_to_m))
+
+
+def distance_sql(
+    latitude: Operand, longitude: Operand, other_latitude: Operand, other_longitude: Operand, exact_up_to_m: Operand
+) -> str:
+    """``distance_m`` as SQL text. Here the radius may be SQL too; if it is a constant, the optimizer makes use of it."""
     near = _bent_chord(_position(latitude, longitude), _position(other_latitude, other_longitude))
-    if exact_up_to_m <= NEAR_M:
+    if not isinstance(exact_up_to_m, str) and exact_up_to_m <= NEAR_M:
         return near
-    return F.when(near > NEAR_M, far_distance_m(latitude, longitude, other_latitude, other_longitude)).otherwise(near)
+    matters = f"{exact_up_to_m} > {_sql(NEAR_M)} AND " if isinstance(exact_up_to_m, str) else ""
+    far = _far_distance(latitude, longitude, other_latitude, other_longitude)
+    return f"IF({matters}{near} > {_sql(NEAR_M)}, {far}, {near})"
 
 
-def reach_degrees(latitude: Operand, radius_m: Operand) -> tuple[Column, Column]:
+def reach_degrees(latitude: Operand, radius_m: Operand) -> tuple[Column, ...]:
     """How far a circle can reach from its centre, in latitude and in longitude. Around a pole that is 180 degrees."""
+    return tuple(map(F.expr, reach_sql(latitude, radius_m)))
+
+
+def reach_sql(latitude: Operand, radius_m: Operand) -> tuple[str, str]:
+    """``reach_degrees`` as SQL text."""
     north = f"least(degrees(({_sql(radius_m)} + 0.01) / {_sql(TIGHTEST_M)}), 180)"
-    return F.expr(north), F.expr(f"least({north} / cos(radians(least(abs({_sql(latitude)}) + {north}, 90))), 180)")
+    return north, f"least({north} / cos(radians(least(abs({_sql(latitude)}) + {north}, 90))), 180)"
 
 
 def _let(values: Mapping[str, str], result: str) -> str:
@@ -145,6 +159,10 @@ _SOLUTION = f"""
 
 def far_distance_m(latitude: Operand, longitude: Operand, other_latitude: Operand, other_longitude: Operand) -> Column:
     """The distance between points that are at least some kilometres apart, found by iteration."""
+    return F.expr(_far_distance(latitude, longitude, other_latitude, other_longitude))
+
+
+def _far_distance(latitude: Operand, longitude: Operand, other_latitude: Operand, other_longitude: Operand) -> str:
     reduced = [f"atan((1 - {_F}) * tan(radians({_sql(degrees)})))" for degrees in (latitude, other_latitude)]
     gap = f"radians(abs(180 - abs({_sql(longitude)} - {_sql(other_longitude)})))"
     # The arguments are bound first and together, so that no name of the formulas can hide a column.
@@ -157,4 +175,4 @@ def far_distance_m(latitude: Operand, longitude: Operand, other_latitude: Operan
         "gap": "ends[2]",
         "guess": _SOLUTION,
     }
-    return F.expr(_let(known, _LENGTH))
+    return _let(known, _LENGTH)

@@ -44,7 +44,11 @@ def retried_entries(cache: DataFrame, replies: DataFrame) -> DataFrame:
 
 def entries_from_files(cache_files: DataFrame) -> DataFrame:
     """One entry per key in JSON cache files, from the file saved last. A file that is not valid counts as empty."""
-    members = cache_files.select("file_id", "saved_at", F.posexplode(object_members("content")))
+    return entries_from_members(cache_files.select("file_id", "saved_at", F.posexplode(object_members("content"))))
+
+
+def entries_from_members(members: DataFrame) -> DataFrame:
+    """One entry per ``key``, with the JSON ``value`` of the last ``pos`` in the file saved last."""
     place = object_fields("newest.value", PLACE_TYPE)
     return (
         members.groupBy(F.col("key").alias("cache_key"))

@@ -1,5 +1,8 @@
 """Finding the points within circles: a filter for one circle, an equi-join on grid cells for a table of them."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,19 @@ from firmatlas.sources.scratch import pin_counted
 # The grid of level L has 4**L cells around the globe. The finest has cells of about ten metres.
 FINEST_LEVEL = 11
 
+# Up to this many circles, the scan of the points is told the box of each, and so skips what lies between them.
+MAX_NAMED_BOXES = 32
+
 _ROW_OVERHEAD_BYTES = 128
 
+# The sides of a circle's box. One that crosses longitude 180 takes in all longitudes.
+_SIDES = {
+    "south": "_box.south",
+    "north": "_box.north",
+    "west": "IF(_box.east >= 180, -180, _box.west)",
+    "east": "IF(_box.west <= -180, 180, _box.east)",
+}
+
 
 def within_circle(points: DataFrame, latitude: float, longitude: float, radius_m: float) -> DataFrame:
     """The rows at most ``radius_m`` from the centre, with ``distance_m``. The scan filters by the bounding box."""
@@ -72,16 +86,17 @@ class Circles:
             "grids": F.bit_or("_around"),
             "widest_m": F.max("radius_m"),
             "bytes": F.sum(row_bytes * F.expr("array_size(_ys) * array_size(_xs)")),
-            "south": F.min("_box.south"),
-            "north": F.max("_box.north"),
-            "west": F.expr("min(IF(_box.east >= 180, -180, _box.west))"),
-            "east": F.expr("max(IF(_box.west <= -180, 180, _box.east))"),
+            **{side: F.min(F.expr(_SIDES[side])) for side in ("south", "west")},
+            **{side: F.max(F.expr(_SIDES[side])) for side in ("north", "east")},
+            "circles": F.count("_box"),
         }
         pinned, measured = pin_counted(_on_grids(circles), measures)
         self.rows = pinned.select(circles.columns)
         self._grids = [4**level for level in range(FINEST_LEVEL + 1) if measured["grids"] & 4**level]
         self._all_near = measured["widest_m"] <= geodesy.NEAR_M
-        self._bounds = Box(*(measured[side] for side in ("south", "north", "west", "east")))
+        self._boxes = [Box(*map(measured.get, _SIDES))]
+        if 1 < measured["circles"] <= MAX_NAMED_BOXES:
+            self._boxes = [Box(*row) for row in pinned.where("_box IS NOT NULL").selectExpr(*_SIDES.values()).collect()]
         cells = pinned.withColumn("_y", F.explode("_ys")).withColumn("_x", F.explode("_xs"))
         cells = cells.withColumn("_cell", _cell_key("_y", "_x")).drop("_box", "_around", "_ys", "_xs", "_y", "_x")
         self._cells = broadcast_if_small(cells, measured["bytes"])
@@ -89,10 +104,10 @@ class Circles:
     def join(self, points: DataFrame) -> DataFrame:
         """One row per located point and circle that holds it, with the columns of both and ``distance_m``.
 
-        ``points`` may be a stream. Its scan filters by the box around all circles.
+        ``points`` may be a stream. Its scan filters by the box around each circle or, if they are many, around all.
         """
         cells = (
-            points.where(in_box(self._bounds))
+            points.where(reduce(or_, map(in_box, self._boxes)))
             .withColumns(geodesy.position_columns("latitude", "longitude", "_point_"))
             .withColumn("_around", F.explode(F.lit(self._grids).cast("array<int>")))
             .withColumn("_cell", _cell_key(_cell("latitude"), _cell("longitude")))

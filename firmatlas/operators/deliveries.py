@@ -1,6 +1,6 @@
 """Deliveries: folders named YYYY-MM that hold one month's archives."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.operators.joins import lookup
@@ -12,14 +12,15 @@ from firmatlas.sources.scratch import pin
 LANDED_SCHEMA = "file_path string, src_line bigint, fields array<string>, is_short boolean, folder string, kind string"
 
 
-def _delivery() -> Column:
+def delivery() -> Column:
+    """The folder of a file, if that is named like a month."""
     folder = folder_name()
     return F.when(folder.rlike(r"\A[0-9]{4}-[0-9]{2}\z"), folder)
 
 
 def newest_delivery(archives: DataFrame) -> str | None:
     """The greatest folder that is named like a month."""
-    return archives.agg(F.max(_delivery())).first()[0]
+    return archives.agg(F.max(delivery())).first()[0]
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
@@ -50,9 +51,37 @@ def delivery_report(archives: DataFrame) -> DataFrame:
 
 def landed_records(archives: DataFrame) -> DataFrame:
     """The unpacked records of archives of the four kinds, with folder, kind and whether they are short."""
-    widths = F.create_map(*(F.lit(item) for kind, fields in FIELDS_BY_KIND.items() for item in (kind, len(fields))))
     records = unpack_archives(archives).withColumns({"folder": folder_name(), "kind": file_kind()})
-    return records.withColumn("is_short", F.size("fields") < widths[F.col("kind")])
+    return records.withColumn("is_short", is_short_record())
+
+
+def is_short_record() -> Column:
+    """The record has fewer ``fields`` than its ``kind`` should."""
+    widths = F.create_map(*(F.lit(item) for kind, fields in FIELDS_BY_KIND.items() for item in (kind, len(fields))))
+    return F.array_size("fields") < widths[F.col("kind")]
+
+
+def in_deliveries(archives: DataFrame, month: str | None = None, kind: str | None = None) -> DataFrame:
+    """The files of all deliveries, or of just one month or kind."""
+    delivered = archives.where(delivery() == month if month else delivery().isNotNull())
+    return delivered.where(file_kind() == kind) if kind else delivered
+
+
+def readiness(files: DataFrame) -> DataFrame:
+    """From counts per file, those per folder and kind, also for the kinds that a folder lacks.
+
+    A folder ``is_ready`` if each kind has a file and none is unreadable. The greatest such folder ``is_current``.
+    """
+    counts = files.groupBy("folder", "kind").agg(
+        F.count("*").alias("n_files"),
+        F.count_if(~F.col("readable")).alias("n_unreadable"),
+        *(F.sum(name).alias(name) for name in ("n_records", "n_short")),
+    )
+    expected = files.select("folder").distinct().withColumn("kind", F.explode(F.lit(list(FIELDS_BY_KIND))))
+    is_ready = F.expr("bool_and(n_files > 0 AND n_unreadable = 0)").over(Window.partitionBy("folder"))
+    judged = pin(expected.join(counts, ["folder", "kind"], "left").fillna(0).withColumn("is_ready", is_ready))
+    current = judged.where("is_ready").agg(F.max("folder")).first()[0]
+    return judged.withColumn("is_current", F.col("folder").eqNullSafe(current))
 
 
 def named_records(landed: DataFrame) -> MonthlyFiles:

@@ -116,3 +116,34 @@ def unmatched_keys(files: MonthlyFiles) -> DataFrame:
     unmatched = used.join(listed, ["snapshot", "kind", "ref_key"], "left_anti")
     checked = lookup(unmatched.withColumn("number", _number_in("ref_key")), numbers.distinct(), numbers.columns[:3])
     return checked.select(*used.columns, F.col("listed").isNotNull().alias("repairable"))
+
+
+def field_profile(records: DataFrame) -> DataFrame:
+    """Per folder, kind and ``field_no`` of landed records: how many values are blank, padded and distinct.
+
+    ``max_length`` comes with the first record that has it. Set beside the month before, these figures show a column that
+    has shifted or been emptied. Values are counted per file and length first, so only those counts and the distinct
+    values are shuffled.
+    """
+    field = ["folder", "kind", "field_no"]
+    values = records.select("folder", "kind", "file_path", "src_line", F.posexplode("fields")).withColumns(
+        {"field_no": F.col("pos") + 1, "value": strip("col"), "size": F.length("col").cast("bigint")}
+    )
+    tests = {"n_values": "true", "n_blank": "value = ''", "n_padded": "value != col"}
+    counts = (F.expr(f"count_if({test})").alias(name) for name, test in tests.items())
+    by_size = values.groupBy(*field, "file_path", "size").agg(*counts, F.min("src_line").alias("src_line"))
+    longest = F.min(F.struct(-F.col("size"), "file_path", "src_line", "size")).alias("longest")
+    distinct = values.groupBy(*field).agg(F.expr("count(DISTINCT nullif(value, ''))").alias("n_distinct"))
+    return (
+        by_size.groupBy(*field)
+        .agg(*(F.sum(name).alias(name) for name in tests), longest)
+        .join(distinct, field)
+        .selectExpr(
+            *field,
+            *tests,
+            "n_distinct",
+            "longest.size AS max_length",
+            "longest.file_path AS longest_file",
+            "longest.src_line AS longest_line",
+        )
+    )

@@ -11,6 +11,12 @@ from firmatlas.sources.scratch import pin
 BROADCAST_BYTES = 64 << 20
 _OBVIOUSLY_SMALL_BYTES = 10 << 20
 
+# The most keys that are ever named in the filter of a scan.
+MAX_PUSHED_KEYS = 4_000
+
+# The most 64-bit words in a Bloom filter. As a table that is 16 MB, and of use for up to some twenty million keys.
+_FILTER_WORDS = 1 << 20
+
 
 def lookup(rows: DataFrame, answers: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Give each row the answers for its key, however many rows share that key.
@@ -27,6 +33,37 @@ def lookup(rows: DataFrame, answers: DataFrame, on: str | Sequence[str], how: st
     return rows.select("*", hashed).join(answers.select("*", hashed), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def with_keys_of(table: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows of a stored table whose key is among the ``keys``, which should be stored too.
+
+    A join has to read the whole table. A few keys are therefore named in the scan's filter instead, where Parquet's
+    statistics and Bloom filters skip the row groups that have none of them. Many keys are joined.
+    """
+    first, *others = columns = [on] if isinstance(on, str) else list(on)
+    wanted = keys.select(columns).dropna().distinct()
+    literal = {"string": lambda text: f"string(x'{text.encode().hex()}')", "bigint": "{}L".format}
+    if spell := literal.get(dict(table.dtypes)[first]):
+        few = keys.select(first).dropna().take(MAX_PUSHED_KEYS + 1)
+        if len(few) <= MAX_PUSHED_KEYS:
+            named = table.where(f"{first} IN ({', '.join({spell(key) for (key,) in few})})" if few else "false")
+            return named.join(wanted, columns, "semi").select(table.columns) if others else named
+    return lookup(table, wanted, columns, "semi").select(table.columns)
+
+
+def likely_among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows whose key is among the ``keys``, and a few more, without shuffling any row.
+
+    This goes before the join of bulky rows with a minority of their keys. The keys are hashed into a Bloom filter of
+    bounded size, which is broadcast. Too many keys fill it up, and then the join gets all rows, as it would without.
+    """
+    hashed = f"xxhash64(`{on}`)"
+    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})").alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (40, 46, 52)))
+    words = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    found = rows.select("*", word).join(F.broadcast(words), "_word")
+    return found.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
+
+
 def sized(answers: DataFrame) -> DataFrame:
     """Let the planner know the true size of an aggregate before it is joined.
 

@@ -41,6 +41,18 @@ def _candidates(owners: DataFrame, requests: Sequence[Column], provider: Provide
 
 def row_candidates(rows: DataFrame, provider: Provider = Provider.NOMINATIM) -> DataFrame:
     """Each row's candidates: number and street, street, whole address as free text, postal code."""
+    return _candidates(*_row_requests(rows), provider, squeezed=True)
+
+
+def with_row_keys(rows: DataFrame, provider: Provider = Provider.NOMINATIM) -> DataFrame:
+    """Like ``row_candidates``, but each row stays one and gets their ``cache_keys`` as a list."""
+    tidy, requests = _row_requests(rows)
+    keys = F.transform(F.array_compact(F.array(*requests)), lambda one: request_key(one, Provider(provider), True))
+    return tidy.withColumn("cache_keys", keys)
+
+
+def _row_requests(rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The rows with their address squeezed, and their requests, of which those that do not apply are null."""
     tidy = rows.withColumns({name: (digits if name == "cep" else squeeze)(name) for name in ADDRESS_COLUMNS})
     street, number, _, city, state, postcode = map(F.col, ADDRESS_COLUMNS)
     country, has_street, surroundings = F.lit(COUNTRY), street != "", (city, state, or_null(postcode))
@@ -50,7 +62,7 @@ def row_candidates(rows: DataFrame, provider: Provider = Provider.NOMINATIM) ->
         free_text_request(join_texts(", ", *ADDRESS_COLUMNS, country)),
         F.when(postcode != "", free_text_request(F.concat_ws(", ", postcode, city, state, country))),
     ]
-    return _candidates(tidy, requests, provider, squeezed=True)
+    return tidy, requests
 
 
 def postcode_candidates(postcodes: DataFrame, provider: Provider = Provider.NOMINATIM) -> DataFrame:

@@ -37,7 +37,7 @@ FOUND_COLUMNS = ("id", *TEXT_COLUMNS, *POINT_COLUMNS, *PRECISION_COLUMNS)
 _MATCH_COLUMNS = ("typed_city", "typed_state", *FOUND_COLUMNS)
 
 # A distance as it is shown and ranked: in hundredths of a kilometre, rounded half up.
-_HUNDREDTHS_KM = "floor(distance_m / 10 + 0.5)"
+HUNDREDTHS_KM = "floor(distance_m / 10 + 0.5)"
 # Each search has a ranking by city and one by radius.
 _RANKING = ("search_id", "by_radius")
 # The scan of the registry is told the typed cities if they are at most this many.
@@ -57,11 +57,19 @@ def radius_search(
     if activity:
         registry = registry.where(has_activity(activity, match))
     found = within_circle(registry, latitude, longitude, radius_km * 1000)
-    rows = found.selectExpr("id", *TEXT_COLUMNS, *POINT_COLUMNS, f"{_HUNDREDTHS_KM} / 100 AS distancia_km")
+    rows = found.selectExpr("id", *TEXT_COLUMNS, *POINT_COLUMNS, f"{HUNDREDTHS_KM} / 100 AS distancia_km")
     ordered = rows.orderBy("distancia_km", "id")
     return ordered if limit is None else ordered.limit(limit)
 
 
+def around_places(registry: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
+    """Every row with each of the places, a ``place`` with its point, that it is within the radius of."""
+    centres = [f"{name} AS centre_{name}" for name in POINT_COLUMNS]
+    circles = Circles(places.selectExpr("place", *centres).withColumn("radius_m", F.lit(radius_km * 1000.0)))
+    distance = f"{HUNDREDTHS_KM} / 100 AS distancia_km"
+    return circles.join(registry).selectExpr("place", "id", *TEXT_COLUMNS, *POINT_COLUMNS, distance)
+
+
 def filter_contacts(rows: DataFrame, text: str = "", contact: Contact = Contact.ANY) -> DataFrame:
     """The rows that mention the text and have the wanted contacts on file."""
     return rows.where(has_contact(F.lit(Contact(contact))) & mentions(F.lit(text)))
@@ -123,7 +131,7 @@ def _city_matches(rows: DataFrame, forms: DataFrame, columns: Sequence[str], wit
 def _radius_matches(rows: DataFrame, searches: Circles, columns: Sequence[str]) -> DataFrame:
     """Every row with each search for its place and activity, to be ranked by distance."""
     pairs = _in_circles(rows, searches)
-    return pairs.selectExpr("search_id", "limite", "true AS by_radius", f"{_HUNDREDTHS_KM} AS rank_by", *columns)
+    return pairs.selectExpr("search_id", "limite", "true AS by_radius", f"{HUNDREDTHS_KM} AS rank_by", *columns)
 
 
 def _in_typed_cities(registry: DataFrame, forms: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Merging new rows into the registry by cnpj.
 
 A load is first planned on narrow columns and then applied. The wide registry is thus read once, and shuffled only if
-the plan is too large to broadcast.
+the plan is too large to broadcast. A registry that lies in buckets by cnpj is not shuffled at all.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,7 @@ from firmatlas.functions.numbers import typed_coordinate
 from firmatlas.functions.points import is_located
 from firmatlas.operators.build import empty_as_null
 from firmatlas.operators.joins import lookup
+from firmatlas.sources.layouts import MERGE_KEY
 from firmatlas.sources.schemas import POINT_COLUMNS, TEXT_COLUMNS
 from firmatlas.sources.scratch import pin
 
@@ -57,6 +58,11 @@ def as_staged(built: DataFrame) -> DataFrame:
     return built.withColumns({"staged_id": F.xxhash64("cnpj"), **dict.fromkeys(POINT_COLUMNS, nothing)})
 
 
+def staged_key() -> Column:
+    """What a staged row replaces earlier ones by: its cnpj or, without one, only its own ``staged_id``."""
+    return F.expr("IF(cnpj != '', 'cnpj ' || cnpj, 'row ' || staged_id)")
+
+
 def plan_load(registry: DataFrame, staged: DataFrame) -> DataFrame:
     """What a load has to do, from a single aggregation.
 
@@ -93,25 +99,48 @@ def apply_load(registry: DataFrame, plan: DataFrame, last_id: int, keep_coordina
     stored point unless the staged row brings a whole one. Precision level and origin always stay. Other staged rows get
     ids above ``last_id`` that depend on the data alone, so a repeated run hands out the same ones.
     """
+    kept = _survivors(registry, plan.where("old_id IS NOT NULL")).withColumns(_overwritten(keep_coordinates))
+    return kept.select(registry.columns).unionByName(inserted_rows(plan, last_id), allowMissingColumns=True)
+
+
+def _overwritten(keep_coordinates: bool) -> dict[str, Column]:
+    """The texts and the point of a row beside its ``staged`` values, if it has any. A row without id is a new one."""
     matched = F.col("staged").isNotNull()
-    moves = _brings_point() if keep_coordinates else matched
-    overwritten = {
+    moves = _brings_point() | F.col("id").isNull() if keep_coordinates else matched
+    return {
         name: F.when(moves if name in POINT_COLUMNS else matched, F.col(f"staged.{name}")).otherwise(F.col(name))
         for name in (*_OVERWRITTEN, *POINT_COLUMNS)
     }
-    kept = _survivors(registry, plan.where("old_id IS NOT NULL")).withColumns(overwritten).select(registry.columns)
 
+
+def with_new_ids(rows: DataFrame, last_id: int, *unique: str) -> DataFrame:
+    """Give each row an ``id`` above ``last_id`` that depends on nothing but the ``unique`` columns of all the rows."""
+    sequence = F.pmod(F.xxhash64(*unique), F.lit(ID_SEQUENCES))
+    turn = F.row_number().over(Window.partitionBy(sequence).orderBy(*unique)).cast("bigint") - 1
+    return rows.withColumn("id", turn * ID_SEQUENCES + sequence + (last_id + 1))
+
+
+def inserted_rows(plan: DataFrame, last_id: int) -> DataFrame:
+    """The planned rows that the registry lacks, with their ids."""
     new = plan.where("old_id IS NULL").select("cnpj", "staged.*")
-    sequence = F.pmod(F.xxhash64("cnpj", "staged_id"), F.lit(ID_SEQUENCES))
-    turn = F.row_number().over(Window.partitionBy(sequence).orderBy("cnpj", "staged_id")).cast("bigint") - 1
-    inserted = new.withColumn("id", turn * ID_SEQUENCES + sequence + (last_id + 1)).drop("staged_id")
-    return kept.unionByName(inserted, allowMissingColumns=True)
+    return with_new_ids(new, last_id, "cnpj", "staged_id").drop("staged_id")
+
+
+def touched_ids(registry: DataFrame, plan: DataFrame, last_id: int) -> DataFrame:
+    """The ``id`` of every row that ``apply_load`` removes, overwrites or adds."""
+    return lookup(registry, plan, "cnpj", "left_semi").select("id").union(inserted_rows(plan, last_id).select("id"))
 
 
-def touched_states(registry: DataFrame, plan: DataFrame) -> DataFrame:
-    """The ``uf`` of every row that ``apply_load`` removes, overwrites or writes."""
-    written = plan.where("staged IS NOT NULL").select("staged.uf")
-    return lookup(registry, plan, "cnpj", "left_semi").select("uf").union(written)
+def merge_in_place(stored: DataFrame, incoming: DataFrame, keep_coordinates: bool = False) -> DataFrame:
+    """What ``apply_load`` gives, by a single join on a ``merge_key`` that is unique on both sides.
+
+    Each incoming row brings the id that it gets if it turns out to be new, so nothing has to be numbered afterwards
+    and every row stays in the task that read its bucket.
+    """
+    staged = incoming.select(MERGE_KEY, F.struct("id", *TEXT_COLUMNS, *POINT_COLUMNS).alias("staged"))
+    keys = {name: F.coalesce(name, f"staged.{name}") for name in ("id", "cnpj")}
+    merged = stored.join(staged, MERGE_KEY, "full").withColumns(_overwritten(keep_coordinates) | keys)
+    return merged.select(stored.columns)
 
 
 def upsert(registry: DataFrame, staged: DataFrame, keep_coordinates: bool = False) -> DataFrame:

@@ -12,25 +12,18 @@ from firmatlas.operators.joins import lookup
 from firmatlas.operators.ranking import number_rows
 from firmatlas.operators.replies import earliest_replies, read_replies
 from firmatlas.plans.caching import add_entries
-from firmatlas.plans.requesting import publish_keys
+from firmatlas.plans.requesting import publish_keys, recorded_replies
 from firmatlas.plans.runs import Outcome, Run
 from firmatlas.settings import TARGET_CITIES, Provider
 from firmatlas.sources.geocoder import Geocoder
 from firmatlas.sources.inputs import no_rows
 from firmatlas.sources.schemas import SCHEMAS
 from firmatlas.sources.scratch import pin_counted
-from firmatlas.sources.tables import Table
-from firmatlas.sources.warehouse import Warehouse
 
 # Replies are recorded after this many calls, so a stop costs at most this many calls.
 CALLS_PER_LOT = 1000
 
 
-def recorded_replies(warehouse: Warehouse) -> Table:
-    """The table of all calls made from this warehouse."""
-    return warehouse.table("geocode_replies", schema=SCHEMAS["geocode_replies"])
-
-
 def send_requests(
     run: Run,
     request_table: DataFrame,

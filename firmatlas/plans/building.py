@@ -50,6 +50,12 @@ def month_of_run(run: Run, wanted: str | None) -> str | None:
     return begun
 
 
+def built_before(run: Run, month: str | None) -> DataFrame | None:
+    """The rows that an earlier attempt of the run finished building."""
+    written = month_of_run(run, month) and run.warehouse.table(BUILT_TABLE).find(run.label("build"))
+    return written.rows if written else None
+
+
 def _checked_month(run: Run, files: MonthlyFiles, month: str | None, selection: Selection) -> tuple[str, MonthlyFiles]:
     """The month to build, by default the newest, and its records, once they are known to be of use."""
 

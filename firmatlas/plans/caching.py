@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.operators import cache
+from firmatlas.plans.exporting import exports
 from firmatlas.plans.runs import Outcome, Run
+from firmatlas.sources import cache_files as on_disk
 from firmatlas.sources.scratch import pin
 
 
@@ -35,8 +37,32 @@ def add_entries(run: Run, step: str, entries: DataFrame) -> None:
 def import_cache_files(run: Run, cache_files: DataFrame) -> Outcome:
     """Merge the JSON cache files of single machines into the stored cache, whose own entries stay as they are.
 
-    The outcome's rows are the entries found in the files, each with the file that it was taken from.
+    The files come with their ``content``, or are listed by ``uri`` and then may have any size. The outcome's rows are
+    the entries found in them, each with the file that it was taken from.
     """
-    found = run.save("imported", lambda: cache.entries_from_files(cache_files), {"hits": F.count_if(cache.is_hit())})
+
+    def entries() -> DataFrame:
+        if "content" in cache_files.columns:
+            return cache.entries_from_files(cache_files)
+        return cache.entries_from_members(on_disk.read_members(cache_files))
+
+    found = run.save("imported", entries, {"hits": F.count_if(cache.is_hit())})
     add_entries(run, "import", found.rows.withColumn("reply_id", F.lit(None).cast("bigint")))
     return run.finish("import cache files", found.rows, keys=found.counts["rows"], hits=found.counts["hits"])
+
+
+def exchange_cache_files(run: Run, cache_files: DataFrame, path: str | None = None) -> Outcome:
+    """``import_cache_files``, then hand the whole cache back as one such file in a new export under the path.
+
+    The outcome's rows are read back from that file. Their ``source`` is 'table' if the cache had the key, else 'file'.
+    """
+    table, versions, label = run.warehouse.cache, exports(run, path, "cache"), run.label("export")
+    before = table.read(as_of=run.remember("cache-before-import", table.version_number))
+    imported = import_cache_files(run, cache_files)
+    version = versions.latest(label) or versions.add(label, lambda folder: on_disk.write_cache_file(table.read(), folder))
+
+    file = (version.folder / on_disk.FILE_NAME).path
+    entries = cache.entries_from_members(on_disk.read_members(on_disk.list_cache_files(table.spark, file)))
+    sourced = entries.join(before.selectExpr("cache_key", "'table' AS source"), "cache_key", "left")
+    rows = sourced.select("cache_key", cache.is_hit().alias("is_hit"), "place.*", "source").fillna({"source": "file"})
+    return run.finish("exchange cache files", rows, imported.rows, **imported.report, file=file)

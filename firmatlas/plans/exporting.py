@@ -20,13 +20,14 @@ def current_export(spark: SparkSession, path: str) -> Location:
     raise WarehouseError(f"there is no export in {path}")
 
 
-def _exports(run: Run, path: str | None, default: str) -> Versions:
+def exports(run: Run, path: str | None, default: str) -> Versions:
+    """The exports under the path or, without one, in the warehouse under the default name."""
     return Versions(Location(run.warehouse.spark, str(path)) if path else run.warehouse.folder / "exports" / default)
 
 
 def export_rows(run: Run, rows: DataFrame, path: str | None = None, compress: bool = True) -> Outcome:
     """Export registry rows as CSV sorted by cnpj. The outcome's rows are read back from the files."""
-    version = _exports(run, path, "registry").add(
+    version = exports(run, path, "registry").add(
         run.label("export"), lambda folder: csv_files.write_registry_csv(rows, folder, compress)
     )
     return run.finish("export rows", csv_files.read_registry_csv(version.folder), folder=version.folder.path)
@@ -34,8 +35,12 @@ def export_rows(run: Run, rows: DataFrame, path: str | None = None, compress: bo
 
 def export_searches(run: Run, searches: DataFrame, path: str | None = None) -> Outcome:
     """Export each saved search's result as a spreadsheet file. The outcome's rows are read back from the files."""
-    results = SavedSearches(searches).results(run.warehouse.registry.read())
-    version = _exports(run, path, "searches").add(
+    return export_results(run, SavedSearches(searches).results(run.warehouse.registry.read()), path)
+
+
+def export_results(run: Run, results: DataFrame, path: str | None = None) -> Outcome:
+    """Like ``export_searches``, for results that are at hand."""
+    version = exports(run, path, "searches").add(
         run.label("export"), lambda folder: csv_files.write_search_sheets(results, folder)
     )
     return run.finish("export searches", csv_files.read_search_sheets(version.folder), folder=version.folder.path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.text import digits
 from firmatlas.operators import fills, queues, requests
-from firmatlas.operators.joins import broadcast_if_small, lookup
+from firmatlas.operators.joins import broadcast_if_small, lookup, with_keys_of
 from firmatlas.operators.queues import Sampling
 from firmatlas.plans.caching import refresh_cache
 from firmatlas.plans.filling import run_fills
@@ -19,6 +19,7 @@ from firmatlas.plans.requesting import Requested, publish_requests
 from firmatlas.plans.runs import Outcome, Run
 from firmatlas.plans.worklist import Worklist
 from firmatlas.settings import TARGET_CITIES, Level, Origin, Provider
+from firmatlas.sources.scratch import pin
 
 # The fills that run before the geocoder is consulted, unless the caller chooses others.
 FIRST_FILLS = (Level.SAME_ADDRESS,)
@@ -39,7 +40,8 @@ def try_rows(
     candidates = requests.row_candidates(chosen, provider)
     if limit:
         # A few rows are sent to the cache and their answers to the pending rows, so neither of those is shuffled.
-        cache = bounded(cache.join(bounded(candidates), "cache_key", "left_semi"))
+        candidates = pin(candidates.select("id", "pos", "cache_key"))
+        cache = bounded(with_keys_of(cache, candidates, "cache_key"))
     answered = pending.join(bounded(requests.first_hits(candidates, ["id"], cache)), "id", "left")
     return fills.place(answered, Level.EXACT, provider, run.time)
 

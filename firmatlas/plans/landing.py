@@ -12,19 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.errors import InputError
-from firmatlas.operators import deliveries
+from firmatlas.operators import deliveries, file_checks
 from firmatlas.operators.joins import lookup
 from firmatlas.operators.records import MonthlyFiles
 from firmatlas.plans.runs import Outcome, Run
-from firmatlas.sources.archives import folder_name
+from firmatlas.sources.archives import announced_kind, folder_name
+from firmatlas.sources.folders import Location
 from firmatlas.sources.intake import FILES_PER_LOT, Intake
+from firmatlas.sources.plain_files import read_plain_files
+from firmatlas.sources.versions import Versions
 from firmatlas.sources.warehouse import Warehouse
 
+_PARTITIONS = ["folder", "kind"]
+
 
 def landed(warehouse: Warehouse) -> Intake:
     """The records of all editions ever landed, stored by folder and kind, and the ledger of the sound ones."""
     rows, ledger = f"lot string, {deliveries.LANDED_SCHEMA}", "file_path string, edition string, lot string"
-    return Intake(warehouse.folder / "landed", ["file_path", "edition"], rows, ledger, ["folder", "kind"])
+    return Intake(warehouse.folder / "landed", ["file_path", "edition"], rows, ledger, _PARTITIONS)
 
 
 def _land(
@@ -70,3 +75,24 @@ def land_delivery(run: Run, archives: DataFrame, month: str, files_per_lot: int
 
     records = _land(landed(run.warehouse), delivery, files, files_per_lot, refuse)
     return deliveries.named_records(records.where(F.col("folder") == month))
+
+
+def profile_plain_files(run: Run, files: DataFrame) -> Outcome:
+    """Take in files that are already unpacked, of any size, and store the ``field_profile`` of their records.
+
+    ``files`` has their ``uri``, ``length`` and ``file_path``; those whose name announces no kind are passed over. The
+    records, which are the details, go by folder and kind to a new version under ``unpacked``, in the form of landed ones.
+    """
+    warehouse, label = run.warehouse, run.label("unpacked")
+
+    def write(folder: Location) -> None:
+        labels = "file_path", folder_name().alias("folder"), announced_kind().alias("kind")
+        records = read_plain_files(files.select("uri", "length", *labels).where("kind IS NOT NULL"))
+        records.withColumn("is_short", deliveries.is_short_record()).write.parquet(folder.path, partitionBy=_PARTITIONS)
+
+    versions = Versions(warehouse.folder / "unpacked")
+    version = versions.latest(label) or versions.add(label, write)
+    records = warehouse.spark.read.schema(deliveries.LANDED_SCHEMA).parquet(version.folder.path)
+    counts = {"records": F.expr("sum(IF(field_no = 1, n_values, 0))")}
+    profile = run.publish(warehouse.table("field_profile"), "profile", lambda: file_checks.field_profile(records), counts)
+    return run.finish("profile files", profile.rows, records, records=profile.counts["records"])

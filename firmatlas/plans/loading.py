@@ -1,26 +1,62 @@
 """Set up the registry table and merge new rows into it."""
 
+from enum import StrEnum
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.errors import WarehouseError
 from firmatlas.operators import upsert
 from firmatlas.plans.runs import Outcome, Run
+from firmatlas.sources.layouts import Buckets, Layout
+from firmatlas.sources.tables import Counts, Table, Verify, Written
+from firmatlas.sources.warehouse import LOAD_KEY
+
+
+class Purpose(StrEnum):
+    """What the registry is laid out for."""
+
+    SEARCHES = "searches"
+    """By city and place, so that a search reads little."""
+    LOADS = "loads"
+    """In buckets by cnpj, so that a load of any size shuffles nothing but its own rows."""
 
 
-def _verify_unique_cnpj(registry: DataFrame) -> None:
+def verify_unique_cnpj(registry: DataFrame) -> None:
+    """Fail if a non-null cnpj repeats."""
     if repeated := upsert.repeated_cnpj(registry).first():
         raise WarehouseError(f"cnpj {repeated.cnpj!r} is stored more than once")
 
 
-def prepare_registry(run: Run) -> Outcome:
-    """Create or migrate the registry: all columns present, no cnpj twice, rows laid out for searching."""
+def noting_last_id(last_id: int) -> Counts:
+    """The counts with which a write spares the next one the search for the greatest id."""
+    return {"last_id": F.greatest(F.max("id"), F.lit(last_id)), "inserted": F.count_if(F.col("id") > last_id)}
+
+
+def last_stored_id(registry: Table) -> int:
+    """The id after which new rows are numbered."""
+    latest = registry.versions.latest()
+    return (latest and Written(latest).counts.get("last_id")) or upsert.greatest_id(registry.read())
+
+
+def prepare_registry(run: Run, purpose: Purpose | None = None) -> Outcome:
+    """Create or migrate the registry: all columns present, no cnpj twice, rows laid out for the purpose.
 
-    def tidy() -> DataFrame:
-        return upsert.drop_repeated_cnpj(run.registry_before("prepare"))[0]
+    Without a purpose it keeps the one that it has, at first searches. The number of buckets follows the table's size,
+    and the small files that many changes leave are merged, so this is also the job that tidies up.
+    """
+    table, before = run.warehouse.registry, run.registry_before("prepare")
+
+    def layout() -> Layout:
+        by_key = Purpose(purpose) is Purpose.LOADS if purpose else isinstance(table.current_layout(), Buckets)
+        return Buckets.for_rows(LOAD_KEY, before.count()) if by_key else table.layout
 
-    prepared = run.update_registry("prepare", tidy, verify=_verify_unique_cnpj)
-    return run.finish("prepare registry", prepared, rows_stored=prepared.count())
+    def write(label: str, check: Verify) -> Written:
+        return table.publish(upsert.drop_repeated_cnpj(before)[0], label, noting_last_id(0), check, layout())
+
+    written = run.write_registry("prepare", write, verify_unique_cnpj)
+    return run.finish("prepare registry", table.read(as_of=written.version.number), rows_stored=written.counts["rows"])
 
 
 def load_rows(run: Run, staged: DataFrame, keep_coordinates: bool = False) -> Outcome:
@@ -28,19 +64,38 @@ def load_rows(run: Run, staged: DataFrame, keep_coordinates: bool = False) -> Ou
 
     Rows with an id up to the reported ``last_stored_id`` were there before; the others are new.
     """
-    registry = run.registry_before("load")
+    table, registry = run.warehouse.registry, run.registry_before("load")
+    last_id = run.remember("last-stored-id", lambda: last_stored_id(table))
+    if run.remember("load-in-place", lambda: isinstance(table.current_layout(), Buckets)):
+        return _load_in_place(run, staged, last_id, keep_coordinates)
+
     counts = {
         "updated": F.expr("count_if(old_id IS NOT NULL AND staged IS NOT NULL)"),
         "inserted": F.expr("count_if(old_id IS NULL)"),
         "duplicates_removed": F.expr("sum(greatest(n_stored - 1, 0))"),
     }
     plan = run.save("load-plan", lambda: upsert.plan_load(registry, staged), counts)
-    last_id = run.remember("last-stored-id", lambda: upsert.greatest_id(registry))
 
     def merged() -> DataFrame:
         return upsert.apply_load(registry, plan.rows, last_id, keep_coordinates)
 
     figures = {name: plan.counts[name] for name in counts}
     loaded = figures["updated"] + figures["inserted"]
-    table = run.update_registry("load", merged, upsert.touched_states(registry, plan.rows))
-    return run.finish("load", table, plan.rows, rows_loaded=loaded, **figures, last_stored_id=last_id)
+    rows = run.update_registry("load", merged, upsert.touched_ids(registry, plan.rows, last_id))
+    return run.finish("load", rows, plan.rows, rows_loaded=loaded, **figures, last_stored_id=last_id)
+
+
+def _load_in_place(run: Run, staged: DataFrame, last_id: int, keep_coordinates: bool) -> Outcome:
+    """Load into buckets, which hold no cnpj twice. The plan is made without a look at the stored rows."""
+    table = run.warehouse.registry
+    plan = run.save("load-plan", lambda: upsert.plan_load(table.read().limit(0), staged))
+    incoming = run.save("load-rows", lambda: upsert.inserted_rows(plan.rows, last_id)).rows
+    combine = partial(upsert.merge_in_place, keep_coordinates=keep_coordinates)
+
+    def write(label: str, check: Verify) -> Written:
+        return table.merge(incoming, combine, label, noting_last_id(last_id), check)
+
+    written = run.write_registry("load", write)
+    loaded, inserted = plan.counts["rows"], written.counts["inserted"]
+    figures = {"rows_loaded": loaded, "updated": loaded - inserted, "inserted": inserted, "duplicates_removed": 0}
+    return run.finish("load", table.read(as_of=written.version.number), plan.rows, **figures, last_stored_id=last_id)

@@ -7,7 +7,7 @@ from firmatlas.operators.deliveries import newest_delivery
 from firmatlas.operators.records import MonthlyFiles
 from firmatlas.operators.upsert import as_staged, read_coordinates
 from firmatlas.plans.address_lookups import geocode_staged
-from firmatlas.plans.building import BUILT_TABLE, build_by_file, build_local, month_of_run
+from firmatlas.plans.building import build_by_file, build_local, built_before, month_of_run
 from firmatlas.plans.exporting import export_rows
 from firmatlas.plans.geocoding import geocode_rows
 from firmatlas.plans.landing import land_delivery
@@ -16,12 +16,6 @@ from firmatlas.plans.runs import Outcome, Run
 from firmatlas.settings import REGIONAL, Provider, Selection
 
 
-def _built_before(run: Run, month: str | None) -> DataFrame | None:
-    """The rows that an earlier attempt of the run finished building."""
-    written = month_of_run(run, month) and run.warehouse.table(BUILT_TABLE).find(run.label("build"))
-    return written.rows if written else None
-
-
 def load_delivery(
     run: Run,
     archives: DataFrame,
@@ -39,7 +33,7 @@ def load_delivery(
     ``geocode`` looks their addresses up in the cache and the ``replies``. With ``csv_path`` they are exported as well.
     They are the details, after geocoding with its ``outcome``.
     """
-    built = _built_before(run, month)
+    built = built_before(run, month)
     if built is None:
         delivery = month_of_run(run, month) or month or newest_delivery(archives)
         if delivery is None:
@@ -68,7 +62,7 @@ def refresh(
     """
     if selection.cities is None:
         raise ValueError("geocoding needs a list of cities")
-    built = _built_before(run, month)
+    built = built_before(run, month)
     if built is None:
         built = build_by_file(run, files, month, selection).rows
     loaded = load_rows(run, as_staged(built))

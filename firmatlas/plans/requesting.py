@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.addresses import request_text
 from firmatlas.operators import queues, requests
-from firmatlas.operators.cache import failed_requests
+from firmatlas.operators.cache import failed_requests, is_hit
+from firmatlas.operators.joins import with_keys_of
 from firmatlas.plans.runs import Outcome, Run
 from firmatlas.settings import TARGET_CITIES, Provider
+from firmatlas.sources.schemas import SCHEMAS
 from firmatlas.sources.scratch import pin
+from firmatlas.sources.tables import Table
+from firmatlas.sources.warehouse import Warehouse
 
 REQUEST_TABLE = "geocode_requests"
 
-_SENT_COLUMNS = ("cache_key", "provider", "reply_form", "request", "address_text", "queue_pos")
+_SENT_COLUMNS = ("cache_key", "provider", "reply_form", "request", "address_text", "queue_pos", "last_at")
 
 
 class Requested(NamedTuple):
@@ -25,6 +29,22 @@ class Requested(NamedTuple):
     size: int
 
 
+def recorded_replies(warehouse: Warehouse) -> Table:
+    """The table of all calls made from this warehouse."""
+    return warehouse.table("geocode_replies", schema=SCHEMAS["geocode_replies"])
+
+
+def _still_open(earlier: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """A request is open while the cache lacks it. A retry, which it may hold as a miss, waits for a newer reply."""
+    cache = warehouse.cache.read()
+    if "last_at" not in earlier.columns:
+        return earlier.join(cache, "cache_key", "anti")
+    latest = recorded_replies(warehouse).read().groupBy("cache_key").agg(F.max("received_at").alias("replied_at"))
+    retries = earlier.where("last_at IS NOT NULL").join(cache.where(is_hit()), "cache_key", "anti")
+    waiting = retries.join(latest, "cache_key", "left").where("(replied_at > last_at) IS NOT TRUE").drop("replied_at")
+    return earlier.where("last_at IS NULL").join(cache, "cache_key", "anti").unionByName(waiting)
+
+
 def publish_requests(run: Run, job: str, unanswered: Callable[[], DataFrame]) -> Requested:
     """Request the distinct keys of the ``unanswered`` rows."""
     return publish_keys(run, job, lambda: unanswered().select("cache_key").distinct())
@@ -33,7 +53,7 @@ def publish_requests(run: Run, job: str, unanswered: Callable[[], DataFrame]) ->
 def publish_keys(run: Run, job: str, keys: Callable[[], DataFrame]) -> Requested:
     """Request rows that have one ``cache_key`` each, with whatever other columns they have.
 
-    The requests of earlier jobs stay in the table until the cache has an answer to them.
+    The requests of earlier jobs stay in the table until they are answered.
     """
     table = run.warehouse.table(REQUEST_TABLE)
 
@@ -43,7 +63,7 @@ def publish_keys(run: Run, job: str, keys: Callable[[], DataFrame]) -> Requested
             return new
         earlier, new = table.read(), pin(new)
         earlier = earlier.select([name for name in earlier.columns if name in _SENT_COLUMNS])
-        still_open = earlier.join(new, "cache_key", "anti").join(run.warehouse.cache.read(), "cache_key", "anti")
+        still_open = _still_open(earlier.join(new, "cache_key", "anti"), run.warehouse)
         return new.unionByName(still_open, allowMissingColumns=True)
 
     written = run.publish(table, f"{job}-requests", open_requests, {"new": F.count("is_new")})
@@ -65,6 +85,13 @@ def plan_row_requests(
     return run.finish("plan row requests", candidates, asked.rows, requests=asked.size)
 
 
+def look_up_rows(warehouse: Warehouse, rows: DataFrame, provider: Provider = Provider.NOMINATIM) -> DataFrame:
+    """The rows' candidates with what the stored cache says to each. For a few rows, little of the cache is read."""
+    candidates = pin(requests.row_candidates(rows, provider).select("id", "pos", "cache_key"))
+    answered = requests.consult_cache(candidates, with_keys_of(warehouse.cache.read(), candidates, "cache_key"))
+    return answered.select(*candidates.columns, "cache_state", "point.*")
+
+
 def plan_postcode_requests(
     run: Run, cities: Sequence[str] = TARGET_CITIES, provider: Provider = Provider.NOMINATIM
 ) -> Outcome:

@@ -12,6 +12,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.errors import WarehouseError
+from firmatlas.sources.scratch import pin
 from firmatlas.sources.tables import Counts, Table, Verify, Written
 from firmatlas.sources.warehouse import Warehouse
 
@@ -79,6 +80,10 @@ class Run:
         """Replace a table's rows, unless this step of this run already has."""
         return table.find(self.label(step)) or table.publish(build(), self.label(step), counts)
 
+    def amend(self, table: Table, step: str, rows: DataFrame) -> Written:
+        """Add or replace stored rows in a table, unless this step of this run already has."""
+        return table.find(self.label(step)) or table.amend(rows, self.label(step))
+
     def registry_before(self, step: str) -> DataFrame:
         """The registry that the step is going to replace, the same on every attempt."""
         return self.warehouse.registry.read(as_of=self._base_version(step))
@@ -88,17 +93,29 @@ class Run:
     ) -> DataFrame:
         """Publish the ``whole`` registry that the step has made of ``registry_before``, and read it back.
 
-        If the step names the rows that it has ``changed``, only their states are rewritten.
+        If the step names the ids that it has ``changed``, added or removed, only the files with those are rewritten.
         """
-        registry, label = self.warehouse.registry, self.label(step)
+        registry = self.warehouse.registry
+
+        def write(label: str, check: Verify) -> Written:
+            if changed is None or not registry.version_number():
+                return registry.publish(whole(), label, verify=check)
+            ids = pin(changed.select("id"))
+            return registry.amend(pin(whole().join(ids, "id", "semi")), label, verify=check, removed=ids)
+
+        return registry.read(as_of=self.write_registry(step, write, verify).version.number)
+
+    def write_registry(
+        self, step: str, write: Callable[[str, Verify], Written], verify: Verify | None = None
+    ) -> Written:
+        """Call ``write`` with the step's label and the check to make before publishing, unless the step is done."""
 
         def check(written: DataFrame) -> None:
             if verify:
                 verify(written)
             self._base_version(step)
 
-        written = registry.find(label) or registry.publish(whole(), label, verify=check, changed=changed)
-        return registry.read(as_of=written.version.number)
+        return self.warehouse.registry.find(self.label(step)) or write(self.label(step), check)
 
     def finish(self, job: str, rows: DataFrame, details: DataFrame | None = None, **report: Any) -> Outcome:
         """Log a job's report and return its outcome."""

@@ -1,9 +1,13 @@
 """Searches that start from a typed city: find its centre, then answer by radius or else by city."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.errors import InputError
+from firmatlas.functions.matching import Contact
+from firmatlas.operators import views
 from firmatlas.operators.ranking import number_rows
 from firmatlas.operators.search import SavedSearches, find_centres, search_fault
 from firmatlas.plans.caching import refresh_cache
@@ -16,6 +20,27 @@ from firmatlas.sources.schemas import SCHEMAS
 FORM_RADIUS_KM, FORM_LIMIT = 15, 500
 
 
+class View(NamedTuple):
+    """How a result is shown: its contact and text filters, its order and its page, as in ``views.VIEW_SETTINGS``."""
+
+    contact: Contact = Contact.ANY
+    text: str = ""
+    sort_column: str = "distancia_km"
+    descending: bool = False
+    page: int = 1
+
+    def of(self, found: DataFrame) -> DataFrame:
+        """The page of one search's rows, numbered anew in ``row_pos``, with the size of the view in ``view_rows``."""
+        values = {"search_id": 0, **dict(zip(views.VIEW_SETTINGS, self))}
+        settings = found.sparkSession.range(1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+        return views.requested_pages(views.search_views(as_search(found), settings)).drop(*values)
+
+
+def as_search(found: DataFrame) -> DataFrame:
+    """One search's rows in the form of a saved search's."""
+    return found.withColumn("search_id", F.lit(0))
+
+
 def resolve_centres(run: Run, searches: DataFrame, centres: DataFrame, replies: DataFrame | None = None) -> Outcome:
     """Store the valid searches in ``centred_searches``, each with a centre if one is known, and request the others."""
     cache, table = refresh_cache(run, replies), run.warehouse.table("centred_searches")

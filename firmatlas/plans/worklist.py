@@ -98,8 +98,8 @@ class Worklist:
         changed = [self.worked().where(is_located())]
         changed += [self._untouched.where(fills.is_legacy())] if mark_legacy else []
         changed += [] if also_changed is None else [also_changed]
-        states = reduce(DataFrame.union, (rows.select("uf") for rows in changed))
-        return self.run.update_registry(self.job, lambda: self.table(mark_legacy), states)
+        ids = reduce(DataFrame.union, (rows.select("id") for rows in changed))
+        return self.run.update_registry(self.job, lambda: self.table(mark_legacy), ids)
 
     def _placed(self) -> DataFrame:
         fruitful = [step for step in self._steps if step.counts["placed"]] or self._steps[-1:]

@@ -14,6 +14,7 @@ from firmatlas.queries.loads_sql import PREPARE_REGISTRY_TABLE
 from firmatlas.queries.queues_sql import (
     ADDRESS_KEY,
     PENDING_SEQUENTIAL_LOTS,
+    SAMPLE_BY_POSTCODE,
     STORED_CACHE,
     postcode_candidates,
     row_candidates,
@@ -208,3 +209,9 @@ REFINE_VIEW_POINTS = f"""
         QUALIFY NOT {LOCATED} OR count(*) OVER (PARTITION BY cidade, uf, round(latitude, 5), round(longitude, 5)) > 1)
     SELECT id, {PLACED}, reason, id IN (SELECT id FROM ({_REFINED})) AS refined
     FROM ({with_points('rough', _REFINED, 'temporario', 'nominatim_frontend')})"""
+
+POSTCODE_SAMPLE_ANSWERS = f"""
+    SELECT id, pos, cache_key, CASE is_hit WHEN true THEN 'hit' WHEN false THEN 'miss' ELSE 'absent' END AS cache_state,
+        if(is_hit, latitude, NULL) AS latitude, if(is_hit, longitude, NULL) AS longitude
+    FROM ({row_candidates('registry')}) SEMI JOIN ({SAMPLE_BY_POSTCODE}) USING (id)
+    LEFT JOIN ({REFRESH_GEOCODE_CACHE}) USING (cache_key)"""

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators import upsert
 from firmatlas.operators.joins import lookup
-from firmatlas.plans import address_lookups, exporting, loading, monthly
+from firmatlas.plans import address_lookups, exporting, loading, monthly, upkeep
 from firmatlas.plans.building import read_monthly_files
 from firmatlas.plans.runs import Run
 from firmatlas.sources.inputs import read_input
-from firmatlas.sources.schemas import POINT_COLUMNS, PRECISION_COLUMNS, TEXT_COLUMNS
+from firmatlas.sources.schemas import POINT_COLUMNS, PRECISION_COLUMNS, STAMP_COLUMN, TEXT_COLUMNS
 
 
 def with_old_ids(registry: DataFrame, last_stored_id: int) -> DataFrame:
@@ -49,6 +49,30 @@ def load_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_old_ids(outcome.rows, outcome.report["last_stored_id"])
 
 
+def upsert_bucketed_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``load_registry_upsert``, from a registry in buckets by cnpj that the load does not shuffle."""
+    run = Run.trial(spark, data_dir)
+    loading.prepare_registry(run, loading.Purpose.LOADS)
+    outcome = loading.load_rows(run, read_input(spark, data_dir, "staged_loads"))
+    return with_old_ids(outcome.rows, outcome.report["last_stored_id"])
+
+
+def sync_registry_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry in line with the newest month and the rows that left it, each with the ``action`` taken."""
+    outcome = upkeep.sync_month(Run.trial(spark, data_dir), read_monthly_files(spark, data_dir))
+    retired = outcome.details.where("action = 'retired'").select(outcome.rows.columns)
+    rows = with_old_ids(outcome.rows.union(retired), outcome.report["last_stored_id"])
+    return rows.join(outcome.details.select("id", "action"), "id", "left").fillna({"action": "untouched"})
+
+
+def repair_registry_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry with its cnpj mended and its duplicates merged: where each key came from, and of how many rows."""
+    records = (read_input(spark, data_dir, name) for name in ("establishments", "companies"))
+    outcome = upkeep.repair_keys(Run.trial(spark, data_dir), *records)
+    rows = outcome.rows.drop(STAMP_COLUMN).join(outcome.details.select("id", "key_source", "n_merged"), "id", "left")
+    return rows.fillna({"key_source": "stored", "n_merged": 1})
+
+
 def upsert_keep_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after a load that keeps a stored point unless the staged row brings a whole one."""
     staged = read_input(spark, data_dir, "staged_loads")

@@ -1,6 +1,8 @@
 """The queries of ``loads`` in DuckDB SQL. The ids of new rows are free, so the loaded tables come without ``id``."""
 
-from firmatlas.queries.sql_terms import ALL_TEXTS, PLACED, TEXTS, coordinate, each
+from firmatlas.queries.markets_sql import STALE_REGISTRY_ROWS
+from firmatlas.queries.monthly_files_sql import BUILD_REGISTRY_BY_FILE, BUILD_REGISTRY_NATIONAL
+from firmatlas.queries.sql_terms import ALL_TEXTS, PLACED, TEXTS, coordinate, digits, each, filled, fold, padded
 
 PREPARE_REGISTRY_TABLE = """
     SELECT * FROM registry QUALIFY cnpj IS NULL OR id = max(id) OVER (PARTITION BY cnpj)"""
@@ -39,3 +41,38 @@ LOAD_CHANGE_REPORT = f"""
             concat_ws(',', {each("if(s.# IS DISTINCT FROM r.#, '#', NULL)", TEXTS)}) AS differing,
             r.latitude IS NOT NULL AND r.longitude IS NOT NULL AND NOT {_BRINGS_POINT} AS erases_point
         FROM ({_STAGED}) AS s LEFT JOIN ({PREPARE_REGISTRY_TABLE}) AS r ON r.cnpj = s.cnpj WHERE s.cnpj IS NOT NULL)"""
+
+
+def _address(row: str, *names: str) -> str:
+    return f"[{each(fold(f'{row}.#'), names)}, {digits(f'{row}.cep')}]"
+
+
+_PLACE = ("cidade", "uf", "bairro", "logradouro", "numero")
+
+SYNCED_ROWS = f"""
+    SELECT old_id, {ALL_TEXTS}, {each("if(action = 'moved', NULL, #) AS #", tuple(PLACED.split(", ")))}, action FROM (
+        SELECT r.id AS old_id, {each("if(b.cnpj IS NULL, r.#, nullif(b.#, '')) AS #")}, {PLACED},
+            CASE WHEN r.id IS NULL THEN 'inserted'
+                WHEN b.cnpj IS NULL THEN if(reason = 'inactive', 'retired', 'untouched')
+                WHEN {_address('r', *_PLACE)} <> {_address('b', *_PLACE)} THEN 'moved'
+                WHEN list_bool_or([{each("r.# IS DISTINCT FROM nullif(b.#, '')")}]) THEN 'updated'
+                ELSE 'same' END AS action
+        FROM ({PREPARE_REGISTRY_TABLE}) AS r FULL JOIN ({BUILD_REGISTRY_BY_FILE}) AS b ON b.cnpj = r.cnpj
+        LEFT JOIN ({STALE_REGISTRY_ROWS}) AS s ON s.id = r.id)"""
+
+_NAME = ("razao_social", "logradouro", "numero")
+_NEWEST = f"coalesce(arg_max(#, id) FILTER ({filled('#')}) OVER alike, #) AS #"
+
+REPAIR_REGISTRY_KEYS = f"""
+    WITH links AS (
+        SELECT id, any_value(b.cnpj) AS linked
+        FROM registry AS r JOIN ({BUILD_REGISTRY_NATIONAL}) AS b ON {_address('r', *_NAME)} = {_address('b', *_NAME)}
+        WHERE {digits('r.cnpj')} = '' AND {fold('r.razao_social')} <> '' GROUP BY id HAVING count(*) = 1
+    ), mended AS (
+        SELECT * REPLACE (if({digits('cnpj')} = '', linked, {padded('cnpj', 14)}) AS cnpj),
+            CASE WHEN linked IS NOT NULL THEN 'linked' WHEN {digits('cnpj')} = '' THEN 'unresolved'
+                WHEN cnpj = {padded('cnpj', 14)} THEN 'stored' ELSE 'cleaned' END AS key_source
+        FROM registry LEFT JOIN links USING (id))
+    SELECT id, {each('#', TEXTS[:-2])}, {each(_NEWEST, TEXTS[-2:])}, {PLACED}, key_source,
+        count(*) OVER alike AS n_merged
+    FROM mended WINDOW alike AS (PARTITION BY cnpj, if(cnpj IS NULL, id, 0)) QUALIFY id = max(id) OVER alike"""

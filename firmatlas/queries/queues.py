@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmatlas.functions.numbers import block_number
 from firmatlas.operators import queues, requests
 from firmatlas.operators.queues import Sampling
-from firmatlas.plans import requesting
+from firmatlas.plans import caching, requesting
 from firmatlas.plans.lots import LOT_SIZE
 from firmatlas.plans.runs import Run
 from firmatlas.sources.inputs import read_input
@@ -79,3 +79,10 @@ def plan_address_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_call_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many calls and hours each geocoding mode would still need for each target city."""
     return requests.call_budgets(read_input(spark, data_dir, "registry"), read_input(spark, data_dir, "geocode_cache"))
+
+
+def postcode_sample_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the refreshed, stored cache says to each request of the row that stands for each pending postal code."""
+    run = Run.trial(spark, data_dir)
+    caching.refresh_cache(run, read_input(spark, data_dir, "geocode_replies"))
+    return requesting.look_up_rows(run.warehouse, queues.choose_rows(run.warehouse.registry.read(), Sampling.POSTCODE))

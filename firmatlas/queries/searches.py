@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.functions.matching import Contact
+from firmatlas.functions.points import in_cities
 from firmatlas.operators import catalogue, search, views
 from firmatlas.operators.search import FOUND_COLUMNS, SavedSearches
-from firmatlas.plans import exporting, searching
+from firmatlas.plans import exporting, loading, searching, sql_access
 from firmatlas.plans.runs import Run
-from firmatlas.settings import REGION_CENTRE
+from firmatlas.settings import REGION_CENTRE, TARGET_CITIES
 from firmatlas.sources.inputs import read_input
 from firmatlas.sources.schemas import TEXT_COLUMNS
+from firmatlas.sources.warehouse import Warehouse
+
+_SAMPLE_CALLS = """
+    SELECT 1 AS call_no, * FROM radius_search(-23.4205, -51.9331, 15)
+    UNION ALL SELECT 2, * FROM radius_search(-23.4205, -51.9331, 15, 500, '47')
+    UNION ALL SELECT 3, * FROM radius_search(-23.4436, -51.876, 200, 5000, '')
+    UNION ALL SELECT 4, * FROM radius_search(-23.485, -51.7917, 50, NULL, '4_1')"""
 
 
 def _saved(spark: SparkSession, data_dir: str) -> tuple[SavedSearches, DataFrame]:
@@ -33,6 +41,18 @@ def radius_search(
     return search.radius_search(read_input(spark, data_dir, "registry"), *centre, radius_km, limit, activity)
 
 
+def radius_search_sql(spark: SparkSession, data_dir: str, statement: str = _SAMPLE_CALLS) -> DataFrame:
+    """The result of SQL that calls the radius search: by default four calls, with and without limit and activity."""
+    return sql_access.run_sql(Warehouse.trial(spark, data_dir), statement)
+
+
+def town_centre_businesses(spark: SparkSession, data_dir: str, radius_km: float = 1) -> DataFrame:
+    """All establishments within walking distance of each target city's centre, from the registry as it is stored."""
+    registry = loading.prepare_registry(Run.trial(spark, data_dir)).rows
+    centres = read_input(spark, data_dir, "city_centres").where(in_cities(TARGET_CITIES))
+    return search.around_places(registry, centres.withColumnRenamed("cidade", "place"), radius_km)
+
+
 def contact_text_filter(
     spark: SparkSession, data_dir: str, text: str = "Comércio", contact: Contact = Contact.BOTH
 ) -> DataFrame:

@@ -1,9 +1,11 @@
 """The queries of ``searches`` in DuckDB SQL. They measure rows against every search, which only small tables bear."""
 
 from firmatlas.queries.geocoding_sql import REFRESH_GEOCODE_CACHE
+from firmatlas.queries.loads_sql import PREPARE_REGISTRY_TABLE
 from firmatlas.queries.sql_terms import (
     ALL_TEXTS,
     APPROXIMATE,
+    CITIES,
     LOCATED,
     PLACED,
     PRECISE,
@@ -42,6 +44,32 @@ RADIUS_SEARCH = f"""
     FROM ({measured('FROM registry', other='-23.4205, -51.9331')})
     WHERE metres <= 15000 ORDER BY distancia_km, id LIMIT 1000"""
 
+
+def _call(number: int, centre: str, km: int, limit: int | str, wanted: str) -> str:
+    return f"""(
+        SELECT {number} AS call_no, id, {ALL_TEXTS}, latitude, longitude, {_KILOMETRES} AS distancia_km
+        FROM ({measured(f'FROM registry WHERE {wanted}', other=centre)})
+        WHERE metres <= {km} * 1000 ORDER BY distancia_km, id LIMIT {limit})"""
+
+
+RADIUS_SEARCH_CALLS = " UNION ALL ".join(
+    [
+        _call(1, "-23.4205, -51.9331", 15, 1000, "true"),
+        _call(2, "-23.4205, -51.9331", 15, 500, "cnae_principal LIKE '47%'"),
+        _call(3, "-23.4436, -51.876", 200, 5000, "cnae_principal IS NOT NULL"),
+        _call(4, "-23.485, -51.7917", 50, "ALL", "cnae_principal LIKE '4_1%'"),
+    ]
+)
+
+_NEAR_TOWN_CENTRES = f"""
+    FROM ({PREPARE_REGISTRY_TABLE}), (
+        SELECT cidade AS place, latitude AS centre_latitude, longitude AS centre_longitude
+        FROM city_centres WHERE list_contains({CITIES}, cidade))"""
+
+TOWN_CENTRE_BUSINESSES = f"""
+    SELECT place, id, {ALL_TEXTS}, latitude, longitude, {_KILOMETRES} AS distancia_km
+    FROM ({measured(_NEAR_TOWN_CENTRES)}) WHERE metres <= 1000"""
+
 CONTACT_TEXT_FILTER = f"""
     SELECT id, {ALL_TEXTS} FROM registry
     WHERE {filled('email')} AND {filled('telefone')} AND {_mentions("'Comércio'")}"""

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmatlas.operators.deliveries import in_deliveries
 from firmatlas.operators.upsert import greatest_id
 from firmatlas.queries.loads import with_old_ids
+from firmatlas.sources.archives import arrivals
 from firmatlas.sources.inputs import read_input, stream_input
 from firmatlas.sources.warehouse import Warehouse
-from firmatlas.streaming import registry, replies
+from firmatlas.streaming import deliveries, loading, placing, registry, replies
 
 
 def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def stream_apply_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most exact hit of each pending row after all geocoder replies have streamed in."""
     warehouse = Warehouse.trial(spark, data_dir)
     replies.apply_replies(warehouse, stream_input(spark, data_dir, "geocode_replies")).awaitTermination()
-    return replies.placements(warehouse).read().where("pos IS NOT NULL")
+    return placing.current_hits(warehouse)
 
 
 def stream_geocoder_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +46,23 @@ def stream_geocoder_health(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.trial(spark)
     replies.watch_geocoder(warehouse, stream_input(spark, data_dir, "geocode_replies")).awaitTermination()
     return replies.geocoder_health(warehouse).read()
+
+
+def stream_load_and_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after staged rows and geocoder replies have both streamed in; ``pos`` names a placed row's hit."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    last_stored_id = greatest_id(warehouse.registry.read())
+    inputs = (stream_input(spark, data_dir, name) for name in ("staged_loads", "geocode_replies"))
+    loading.load_and_geocode(warehouse, *inputs).awaitTermination()
+    hits = placing.current_hits(warehouse).select("id", "pos")
+    return with_old_ids(warehouse.registry.read(), last_stored_id).join(hits, "id", "left")
+
+
+def stream_delivery_intake(
+    spark: SparkSession, data_dir: str, month: str | None = None, kind: str | None = None
+) -> DataFrame:
+    """Each delivery's files and records by kind, and whether it is fit to load, after all archives have streamed in."""
+    warehouse = Warehouse.trial(spark)
+    archives = in_deliveries(stream_input(spark, data_dir, "zip_archives"), month, kind)
+    deliveries.take_in_deliveries(warehouse, arrivals(archives)).awaitTermination()
+    return deliveries.delivery_states(warehouse).read()

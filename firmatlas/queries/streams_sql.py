@@ -1,10 +1,11 @@
 """The final tables of ``streams`` in DuckDB SQL, computed from all rows at once."""
 
 from firmatlas.queries.geocoding_sql import READ_REPLIES, first_hits
+from firmatlas.queries.loads_sql import LOADED_ROWS
 from firmatlas.queries.markets_sql import RECORDS, STATE
 from firmatlas.queries.queues_sql import row_candidates
 from firmatlas.queries.searches_sql import ACTIVITY_MATCHES, in_circles
-from firmatlas.queries.sql_terms import coordinate, filled
+from firmatlas.queries.sql_terms import ALL_TEXTS, coordinate, each, filled
 
 STREAM_MONTHLY_FILES = f"""
     SELECT cnpj, min(snapshot) OVER (PARTITION BY cnpj) AS first_snapshot, snapshot AS last_snapshot, {STATE}
@@ -13,6 +14,14 @@ STREAM_MONTHLY_FILES = f"""
 
 STREAM_APPLY_REPLIES = first_hits("id", row_candidates("registry"))
 
+# The ids of new rows are free, so this table comes without ``id``.
+LOADED_AND_PLACED_ROWS = f"""
+    WITH loaded AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM ({LOADED_ROWS}))
+    SELECT old_id, {ALL_TEXTS}, {each('if(pos IS NULL, loaded.#, hit.#) AS #', ('latitude', 'longitude'))},
+        if(pos IS NULL, geocoding_nivel, 'exato') AS geocoding_nivel,
+        if(pos IS NULL, geocoding_origem, 'nominatim') AS geocoding_origem, pos
+    FROM loaded LEFT JOIN ({first_hits('id', row_candidates('loaded'))}) AS hit USING (id)"""
+
 STREAM_GEOCODER_HEALTH = f"""
     SELECT to_timestamp(floor(epoch(received_at) / 3600) * 3600) AS hour_start, reply_form, count(*) AS n_replies,
         count(*) FILTER (outcome = 'hit') AS n_hits, count(*) FILTER (outcome = 'miss') AS n_misses,

@@ -4,6 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# What a stream sets when it starts, unless the session has made its own choice.
+STREAM_SETTINGS = {
+    # Streams keep state for every key, since a row counts however late it is. That belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without this, a Python source that is restarted for its present input ends after repeating its last batch.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,11 +24,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Streams keep state for every key, since a row counts however late it is. That belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression triples the time it takes to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The steps of a job generate much the same code again and again; these let them reuse the compiled classes.

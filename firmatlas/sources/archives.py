@@ -5,20 +5,24 @@ records end and passes them on in small batches. Splitting records into fields,
 JVM after a shuffle, so one huge archive is still parsed by the whole cluster.
 """
 
+import io
 import re
 import urllib.parse
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.sources.schemas import FIELDS_BY_KIND
+from firmatlas.sources.schemas import FIELDS_BY_KIND, strings
+from firmatlas.sources.task_files import open_file
 
 BLOCK_BYTES = 4 << 20
 
+_UNPACKED = "src_line bigint, text string, readable boolean"
+ARRIVAL_SCHEMA = f"{strings('folder', 'kind', 'file_path', 'edition')}, {_UNPACKED}"
+
 # A line feed ends a record unless it stands inside a field that starts with a quote.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+[^;\n]*+'
 _RECORD = re.compile(rf"{_FIELD}(?:;{_FIELD})*+(?:\n|\Z)")
@@ -56,38 +60,58 @@ def file_name() -> Column:
     return F.substring_index("file_path", "/", -1)
 
 
+def announced_kind() -> Column:
+    """Which kind of monthly file the name announces, packed or not; null if none."""
+    return F.coalesce(*(F.when(F.lower(file_name()).contains(kind), kind) for kind in FIELDS_BY_KIND))
+
+
 def file_kind() -> Column:
-    """Which kind of monthly file the name announces; null for everything else."""
-    name = F.lower(file_name())
-    return F.when(name.endswith(".zip"), F.coalesce(*(F.when(name.contains(kind), kind) for kind in FIELDS_BY_KIND)))
+    """Which kind of monthly archive the name announces; null for everything else."""
+    return F.when(F.lower(file_name()).endswith(".zip"), announced_kind())
 
 
-def _sources(archives: DataFrame) -> DataFrame:
-    return archives.select("file_path", "content" if "content" in archives.columns else "uri")
+def _sources(archives: DataFrame, *labels: Column | str) -> DataFrame:
+    return archives.select(*labels, "content" if "content" in archives.columns else "uri")
 
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.NativeFile]]:
-    """Each archive as a file. One that cannot even be opened fails the task, which Spark then tries again."""
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, str], pa.NativeFile]]:
+    """Each archive's labels and its file. One that cannot be opened fails the task, which Spark then tries again."""
     for batch in batches:
-        for path, source in zip(*batch.columns):
+        for labels, source in zip(batch.select(batch.schema.names[:-1]).to_pylist(), batch.columns[-1]):
             if isinstance(source, pa.StringScalar):
-                files, name = fs.FileSystem.from_uri(urllib.parse.quote(source.as_py(), safe=":/@%"))
-                file = files.open_input_file(name)
+                file = open_file(urllib.parse.quote(source.as_py(), safe=":/@%"))
             else:
                 file = pa.BufferReader(source.as_buffer())
             with file:
-                yield path, file
+                yield labels, file
+
+
+class ReadFailure(Exception):
+    """The bytes of an archive could not be fetched. That says nothing about them, so the task fails and is retried."""
+
 
+class _Fetched(io.RawIOBase):
+    """A file whose own failures cannot be taken for damage, as ``zipfile`` takes any ``OSError``."""
 
-def _blocks(file: pa.NativeFile) -> Iterator[bytes]:
-    """The first member of an archive, inflated piece by piece."""
+    def __init__(self, file: pa.NativeFile):
+        self._file, self.seek, self.tell, self.seekable = file, file.seek, file.tell, file.seekable
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self._file.read(size if size >= 0 else None)
+        except OSError as failure:
+            raise ReadFailure(failure) from failure
+
+
+def first_member(file: pa.NativeFile) -> Iterator[bytes]:
+    """The first member of an archive, inflated piece by piece. Any damage raises ``BadZipFile``."""
     try:
-        with zipfile.ZipFile(file) as archive:
+        with zipfile.ZipFile(_Fetched(file)) as archive:
             for member in archive.infolist()[:1]:
                 with archive.open(member) as stream:
                     while block := stream.read(BLOCK_BYTES):
                         yield block
-    except MemoryError:
+    except (MemoryError, ReadFailure):
         raise
     except Exception as damage:
         # Damaged bytes surface as errors of zipfile, zlib, bz2, lzma, struct or the name decoder alike.
@@ -96,14 +120,14 @@ def _blocks(file: pa.NativeFile) -> Iterator[bytes]:
 
 def _unpacks(file: pa.NativeFile) -> bool:
     try:
-        for _ in _blocks(file):
+        for _ in first_member(file):
             pass
     except zipfile.BadZipFile:
         return False
     return True
 
 
-def _record_texts(blocks: Iterator[bytes]) -> Iterator[list[str]]:
+def record_texts(blocks: Iterator[bytes]) -> Iterator[list[str]]:
     """The non-empty records in a stream of bytes, without their line ends, a batch for each block."""
 
     def cleaned(records: list[str]) -> list[str]:
@@ -119,28 +143,36 @@ def _record_texts(blocks: Iterator[bytes]) -> Iterator[list[str]]:
 
 
 def _probe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path, file in _opened(batches):
-        yield pa.record_batch({"file_path": [path], "readable": [_unpacks(file)]})
+    for labels, file in _opened(batches):
+        yield pa.RecordBatch.from_pylist([labels | {"readable": _unpacks(file)}])
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def records(path: pa.Scalar, lines: Sequence, texts: Sequence) -> pa.RecordBatch:
-        columns = [pa.repeat(path, len(texts)), pa.array(lines, pa.int64()), pa.array(texts, pa.string())]
-        return pa.record_batch(columns, ["file_path", "src_line", "text"])
+def arrival_batches(file: pa.NativeFile, labels: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+    """Beside its labels, an archive's records by ``src_line`` and ``text``, and last a row with just ``readable``."""
+
+    def rows(lines: Sequence, texts: Sequence, readable: bool | None = None) -> pa.RecordBatch:
+        repeated = {name: pa.repeat(value, len(texts)) for name, value in labels.items()}
+        own = {"src_line": pa.array(lines, pa.int64()), "text": pa.array(texts, pa.string())}
+        return pa.record_batch(repeated | own | {"readable": pa.repeat(pa.scalar(readable, pa.bool_()), len(texts))})
+
+    line = 1
+    try:
+        for texts in filter(None, record_texts(first_member(file))):
+            yield rows(range(line, line + len(texts)), texts)
+            line += len(texts)
+        yield rows([None], [None], readable=True)
+    except zipfile.BadZipFile:
+        yield rows([None], [None], readable=False)
 
-    for path, file in _opened(batches):
-        line = 1
-        try:
-            for texts in filter(None, _record_texts(_blocks(file))):
-                yield records(path, range(line, line + len(texts)), texts)
-                line += len(texts)
-        except zipfile.BadZipFile:
-            yield records(path, [None], [None])
+
+def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for labels, file in _opened(batches):
+        yield from arrival_batches(file, labels)
 
 
 def probe_archives(archives: DataFrame) -> DataFrame:
     """``file_path`` and ``readable``: whether the file is a ZIP archive whose first member, if any, unpacks."""
-    return _sources(archives).mapInArrow(_probe_batches, "file_path string, readable boolean")
+    return _sources(archives, "file_path").mapInArrow(_probe_batches, "file_path string, readable boolean")
 
 
 def split_fields(record: Column) -> Column:
@@ -163,6 +195,17 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
 
     An archive that turns out to be damaged ends with a row that has neither; its other rows are not to be trusted.
     """
-    records = _sources(archives).mapInArrow(_unpack_batches, "file_path string, src_line bigint, text string")
+    records = _sources(archives, "file_path").mapInArrow(_unpack_batches, f"file_path string, {_UNPACKED}")
+    return parse_records(records.where("readable IS NOT TRUE").drop("readable"))
+
+
+def arrivals(archives: DataFrame) -> DataFrame:
+    """A table or stream of archives as the rows of ``arrival_batches``, labelled by folder, kind, path and edition."""
+    labels = folder_name().alias("folder"), file_kind().alias("kind"), "file_path", edition(archives).alias("edition")
+    return _sources(archives.where(file_kind().isNotNull()), *labels).mapInArrow(_unpack_batches, ARRIVAL_SCHEMA)
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Spread the records of each archive over the cluster and replace their ``text`` by its ``fields``."""
     spread = records.repartition("file_path", F.shiftright("src_line", 10))
-    return spread.select("file_path", "src_line", split_fields(F.col("text")).alias("fields"))
+    return spread.withColumn("fields", split_fields(F.col("text"))).drop("text")

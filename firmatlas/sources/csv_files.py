@@ -1,13 +1,13 @@
 """The two CSV layouts: the registry for other programs, and search results for spreadsheets."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.numbers import plain_decimals
 from firmatlas.functions.text import or_null, strip
 from firmatlas.sources.folders import Location
 from firmatlas.sources.schemas import POINT_COLUMNS, PRECISION_COLUMNS, TEXT_COLUMNS, strings
-from firmatlas.sources.scratch import pin_counted
+from firmatlas.sources.task_files import write_joined
 
 SHEET_COLUMNS = (*TEXT_COLUMNS, *POINT_COLUMNS, *PRECISION_COLUMNS, "distancia_km")
 
@@ -48,28 +48,21 @@ def _sheet_line() -> Column:
 def write_search_sheets(results: DataFrame, folder: Location) -> None:
     """Write each search's result, nearest first, to ``search_ID.csv`` in a new folder.
 
-    Spreadsheets want a byte order mark, ';' between unquoted cells and no final line feed. Spark's writer ends every
-    value with a separator, so a sheet's own last character, a digit or ';', serves as that.
+    Spreadsheets want a byte order mark, ';' between unquoted cells and no final line feed.
     """
-    lines = F.sort_array(F.collect_list(F.struct("distancia_km", "id", _sheet_line().alias("line"))))["line"]
-    text = F.concat_ws("\n", F.lit("\N{BYTE ORDER MARK}" + ";".join(SHEET_COLUMNS)), lines)
-    last = F.right("text", F.lit(1))
-    sheets, found = pin_counted(results.groupBy("search_id").agg(text.alias("text")), {"ends": F.collect_set(last)})
-    folder.make_folder()
-    for number, ending in enumerate(found["ends"]):
-        parts = folder / f"_parts-{number}"
-        bodies = sheets.where(last == ending).select("search_id", F.left("text", F.length("text") - 1))
-        bodies.write.partitionBy("search_id").text(parts.path, lineSep=ending)
-        for search in (name for name in parts.names() if name.startswith("search_id=")):
-            (file,) = (parts / search).names()
-            (parts / search / file).rename(folder / f"search_{search.removeprefix('search_id=')}.csv")
+    name, order = F.format_string("search_%d.csv", "search_id"), ["distancia_km", "id"]
+    lines = results.select(name.alias("name"), *order, _sheet_line().alias("text"))
+    write_joined(lines, folder, order, "\N{BYTE ORDER MARK}" + ";".join(SHEET_COLUMNS) + "\n", "\n")
 
 
 def read_search_sheets(folder: Location) -> DataFrame:
     """The data lines of such files, with ``search_id`` and ``line_no`` from 1."""
-    files = folder.spark.read.text(folder.path, wholetext=True)
     search_id = F.regexp_extract("_metadata.file_name", r"search_(-?[0-9]+)\.csv", 1).cast("bigint")
-    lines = files.select(search_id.alias("search_id"), F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
+    # A task reads its block of a file from start to end, so serial numbers keep the order of the lines within a block.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    texts = folder.spark.read.text(folder.path, lineSep="\n")
+    placed = texts.select(search_id.alias("search_id"), place.alias("place"), F.col("value").alias("line"))
+    lines = placed.withColumn("line_no", F.row_number().over(Window.partitionBy("search_id").orderBy("place")) - 1)
     split = lines.where("line_no > 0").withColumn("cells", F.split("line", ";"))
     cells = {name: F.col("cells")[position] for position, name in enumerate(SHEET_COLUMNS)}
     return split.select(

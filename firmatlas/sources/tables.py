@@ -1,7 +1,7 @@
 """Stored Parquet tables whose every change is all or nothing.
 
-A version lists the folders that make up the table. Reading is one plain scan of them, and every write puts its rows in
-the table's layout.
+A version lists the pieces that make up the table: files, or folders of one bucket. Reading is one plain scan of them,
+and a change rewrites only the pieces that hold a changed row.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,28 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmatlas.errors import WarehouseError
+from firmatlas.operators.joins import with_keys_of
 from firmatlas.sources.folders import Location
 from firmatlas.sources.inputs import no_rows
+from firmatlas.sources.layouts import Buckets, Layout, Ranges
 from firmatlas.sources.scratch import observed
 from firmatlas.sources.versions import Version, Versions
 
 Counts = Mapping[str, Column]
 Verify = Callable[[DataFrame], None]
 
-_PARTITION = "part"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Rows go to the folder named by the SQL expression ``partition``, in ranges of ``order``."""
-
-    partition: str
-    order: tuple[str, ...]
-
-    @classmethod
-    def by_hash(cls, *key: str) -> "Layout":
-        """For tables without a natural grouping."""
-        return cls(f"string(pmod(xxhash64({key[0]}), 16))", key)
+# In the path of a file, the piece to which it belongs.
+_PIECE = r"([0-9]{8}-[^/]+/(?:bucket=[0-9]+(?=/[^/]+$)|[^/]+$))"
+_SPARE_PIECES = 30
 
 
 @dataclass(frozen=True)
@@ -62,8 +53,8 @@ class Written:
 class Table:
     """A table in the warehouse.
 
-    ``key`` identifies a row for ``amend``. With a declared ``schema`` the table can be read before its first write, as
-    the Parquet data at ``seed`` or else as empty, and columns that older data lacks are null.
+    ``key`` identifies a row for ``amend``, and by default orders the rows. With a declared ``schema`` the table can be
+    read before its first write, as the Parquet data at ``seed`` or else as empty; columns that older data lacks are null.
     """
 
     def __init__(
@@ -79,7 +70,11 @@ class Table:
         self.key = list(key)
         self.schema = schema
         self.seed = seed
-        self.layout = layout or (Layout.by_hash(*key) if key else None)
+        self.layout = layout or (Ranges(tuple(key), probed=(key[0],)) if key else None)
+
+    def current_layout(self) -> Layout | None:
+        """The layout in which rows are added."""
+        return self.layout
 
     def version_number(self) -> int:
         """The number of the current version, 0 before the first write."""
@@ -95,8 +90,8 @@ class Table:
         """The current rows, or those at an earlier version number."""
         version = next((one for one in self.versions.newest_first() if as_of is None or one.number <= as_of), None)
         if version:
-            folders = [self.versions.folder / name for name in version.facts["folders"]] or [version.folder]
-            return _scan(folders, self.schema or Written(version).schema)
+            pieces = [self.versions.folder / name for name in version.facts["pieces"]] or [version.folder]
+            return _scan(pieces, self.schema or Written(version).schema)
         if self.schema is None:
             raise WarehouseError(f"nothing has been published in {self.versions.folder.path}")
         if self.seed and self.seed.exists():
@@ -109,50 +104,61 @@ class Table:
         label: str,
         counts: Counts | None = None,
         verify: Verify | None = None,
-        changed: DataFrame | None = None,
+        layout: Layout | None = None,
     ) -> Written:
-        """Replace the table's rows. If ``verify`` raises on the written rows, the old ones stay current.
-
-        ``changed`` holds the old and new state of all rows that differ. Partitions without any are not rewritten.
-        """
-        current, kept = self.versions.latest(), []
-        if current and changed is not None:
-            partition = F.expr(self.layout.partition)
-            touched = [name for (name,) in changed.select(partition).distinct().collect()]
-            kept = [name for name in current.facts["folders"] if name.rpartition("=")[2] not in touched]
-            rows = rows.where(partition.isin(touched))
-        return self._write(rows, label, kept, counts, verify)
+        """Replace the table's rows. If ``verify`` raises on the written rows, the old ones stay current."""
+        return self._write(rows, label, [], counts, verify, layout)
 
     def append(self, rows: DataFrame, label: str) -> Written:
         """Add rows that the table does not have yet. The first write takes the seed along."""
         if current := self.versions.latest():
-            return self._write(rows, label, current.facts["folders"])
+            return self._write(rows, label, current.facts["pieces"])
         return self.publish(self.read().unionByName(rows), label)
 
-    def amend(self, rows: DataFrame, label: str, counts: Counts | None = None) -> Written:
-        """Add rows or replace those with the same key. The rows are read several times, so they should be stored."""
-        current = self.read()
-        replaced, others = (current.join(rows, self.key, how).select(current.columns) for how in ("semi", "anti"))
-        return self.publish(others.unionByName(rows), label, counts, changed=replaced.unionByName(rows))
+    def amend(
+        self,
+        rows: DataFrame,
+        label: str,
+        counts: Counts | None = None,
+        verify: Verify | None = None,
+        removed: DataFrame | None = None,
+    ) -> Written:
+        """Drop the ``removed`` keys, then add or replace rows. Both are read several times, so they should be stored.
+
+        Small changes leave small files. Once they have doubled the table's pieces, a change rewrites all of it.
+        """
+        keys = rows.select(self.key) if removed is None else rows.select(self.key).union(removed.select(self.key))
+        current, touched, kept = self.versions.latest(), self.read(), []
+        if current and len(current.facts["pieces"]) <= 2 * current.facts["pieces_when_whole"] + _SPARE_PIECES:
+            placed = touched.select(*self.key, F.regexp_extract("_metadata.file_path", _PIECE, 1).alias("_piece"))
+            names = {name for (name,) in with_keys_of(placed, keys, self.key).select("_piece").distinct().collect()}
+            kept = [name for name in current.facts["pieces"] if name not in names]
+            pieces = [self.versions.folder / name for name in names]
+            touched = _scan(pieces, touched.schema) if pieces else touched.limit(0)
+        others = touched.join(keys, self.key, "anti").select(touched.columns)
+        return self._write(others.unionByName(rows), label, kept, counts, verify)
 
     def _write(
-        self, rows: DataFrame, label: str, kept: list[str], counts: Counts | None = None, verify: Verify | None = None
+        self,
+        rows: DataFrame,
+        label: str,
+        kept: list[str],
+        counts: Counts | None = None,
+        verify: Verify | None = None,
+        layout: Layout | None = None,
     ) -> Written:
+        layout = layout or self.current_layout()
+
         def write(folder: Location) -> dict:
-            name = folder.path.rpartition("/")[2]
-            if self.layout:
-                order = [_PARTITION, *self.layout.order]
-                ranged = rows.withColumn(_PARTITION, F.expr(self.layout.partition)).repartitionByRange(*order)
-                counted, figures = observed(ranged, counts)
-                counted.sortWithinPartitions(*order).write.partitionBy(_PARTITION).parquet(folder.path)
-                added = [f"{name}/{part}" for part in folder.names() if part.startswith(f"{_PARTITION}=")]
-            else:
-                counted, figures = observed(rows, counts)
-                counted.write.parquet(folder.path)
-                added = [name]
+            counted, figures = observed(layout.arrange(rows) if layout else rows, counts)
+            layout.write(counted, folder) if layout else counted.write.parquet(folder.path)
             if verify:
                 verify(_scan([folder], rows.schema))
-            return {"folders": kept + added, "counts": figures(), "schema": rows.schema.jsonValue()}
+            facts = {"counts": figures(), "schema": rows.schema.jsonValue()}
+            added = [name for name in folder.names() if facts["counts"]["rows"] and not name.startswith(("_", "."))]
+            pieces = kept + [f"{folder.path.rpartition('/')[2]}/{name}" for name in added]
+            facts["pieces_when_whole"] = self.versions.latest().facts["pieces_when_whole"] if kept else len(pieces)
+            return facts | {"pieces": pieces, "buckets": layout.count if isinstance(layout, Buckets) else None}
 
         return Written(self.versions.add(label, write))
 

@@ -1,16 +1,65 @@
 """The folder that holds the registry, the geocode cache and whatever else the jobs write."""
 
-from pyspark.sql import SparkSession
+import hashlib
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
+
+from firmatlas.functions.curve import curve_position
 from firmatlas.sources.folders import Location
 from firmatlas.sources.inputs import input_location
+from firmatlas.sources.layouts import Buckets, Layout, Ranges
 from firmatlas.sources.schemas import SCHEMAS
 from firmatlas.sources.scratch import new_scratch_folder
-from firmatlas.sources.tables import Layout, Table
+from firmatlas.sources.tables import Counts, Table, Verify, Written
+
+# A city's rows lie together, along a space-filling curve, so a search by city or by bounding box skips the rest. The id
+# splits rows that share a point or have none. A few rows can be fetched by either of their keys.
+BY_PLACE = Ranges(("uf", "cidade", curve_position(), "id"), probed=("id", "cnpj"))
+
+# What a load matches rows by. Rows without a cnpj match nothing, and their ids spread them over the buckets.
+LOAD_KEY = "coalesce('cnpj ' || cnpj, 'row ' || id)"
+
+
+class Registry(Table):
+    """The table of establishments. It is laid out by place or in buckets by cnpj, and each write keeps what it finds."""
+
+    def current_layout(self) -> Layout:
+        """The layout of the current version."""
+        latest = self.versions.latest()
+        return Buckets(LOAD_KEY, latest.facts["buckets"]) if latest and latest.facts["buckets"] else self.layout
+
+    def merge(
+        self,
+        incoming: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        label: str,
+        counts: Counts | None = None,
+        verify: Verify | None = None,
+    ) -> Written:
+        """Replace the buckets that have incoming rows by ``combine(stored, incoming)``. Both have a ``merge_key``."""
+        buckets, pieces = self.current_layout(), self.versions.latest().facts["pieces"]
+        wanted = buckets.folder_names(incoming)
+        touched = [piece for piece in pieces if piece.rpartition("/")[2] in wanted]
+        with buckets.opened(self.versions.folder, touched, self.schema) as stored:
+            merged = combine(stored, buckets.keyed(incoming))
+            return self._write(merged, label, sorted({*pieces} - {*touched}), counts, verify)
+
+    def as_view(self) -> str:
+        """The name of a temporary view of the current rows. It follows all that this session publishes from now on."""
+        self.read().createOrReplaceTempView(self._view)
+        self.spark.conf.set(f"firmatlas.views.{self._view}", "true")
+        return self._view
+
+    @property
+    def _view(self) -> str:
+        return f"registry_{hashlib.sha256(self.versions.folder.absolute.encode()).hexdigest()[:16]}"
 
-# A folder per state. Within it a city's rows lie together and so do nearby points, so Parquet's minimum and maximum per
-# row group and page let a search by city or by bounding box skip the rest. The id splits cities too large for one file.
-REGISTRY_LAYOUT = Layout("IF(length(uf) = 2 AND uf RLIKE '[A-Z]{2}', uf, 'other')", ("uf", "cidade", "latitude", "id"))
+    def _write(self, *change, **options) -> Written:
+        written = super()._write(*change, **options)
+        if self.spark.conf.get(f"firmatlas.views.{self._view}", None):
+            self.as_view()
+        return written
 
 
 class Warehouse:
@@ -24,18 +73,17 @@ class Warehouse:
         self.spark = spark
         self.folder = Location(spark, str(path))
 
-        def seeded(name: str, key: str, layout: Layout | None = None) -> Table:
-            seed = input_location(spark, seed_dir, name) if seed_dir else None
-            return Table(self.folder / name, [key], SCHEMAS[name], seed, layout)
+        def seeded(name: str, key: str) -> tuple:
+            return self.folder / name, [key], SCHEMAS[name], input_location(spark, seed_dir, name) if seed_dir else None
 
-        self.registry = seeded("registry", "id", REGISTRY_LAYOUT)
-        self.cache = seeded("geocode_cache", "cache_key")
+        self.registry = Registry(*seeded("registry", "id"), BY_PLACE)
+        self.cache = Table(*seeded("geocode_cache", "cache_key"))
 
     @classmethod
     def trial(cls, spark: SparkSession, seed_dir: str | None = None) -> "Warehouse":
         """A new warehouse in scratch space, for running a job without touching the real one."""
         return cls(spark, new_scratch_folder(spark).path, seed_dir)
 
-    def table(self, name: str, *key: str, schema: str | None = None, layout: Layout | None = None) -> Table:
+    def table(self, name: str, *key: str, schema: str | None = None) -> Table:
         """Any other table, by name."""
-        return Table(self.folder / name, key, schema, layout=layout)
+        return Table(self.folder / name, key, schema)

@@ -1,7 +1,7 @@
 """Feeding a stream's changes into warehouse tables exactly once.
 
 Aggregating streams keep their state in Spark's state store and emit only the keys that a batch touched. No watermark is
-set, because a row counts however late it is; ``build_session`` therefore keeps state in RocksDB.
+set, because a row counts however late it is; the state therefore goes to RocksDB, unless the session says otherwise.
 """
 
 from collections.abc import Callable
@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from firmatlas.session import STREAM_SETTINGS
 from firmatlas.sources.scratch import pin, temporary_scratch
 from firmatlas.sources.tables import Table
 from firmatlas.sources.warehouse import Warehouse
@@ -31,6 +32,8 @@ def start_stream(
             # A batch of a stateful stream has to be computed once and in full, whatever is done with it afterwards.
             apply(pin(batch, warehouse.spark), f"{name}.{stream_id}.batch-{number}")
 
+    for setting, value in STREAM_SETTINGS.items():
+        warehouse.spark.conf.set(setting, warehouse.spark.conf.get(setting, value))
     writer = changes.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=checkpoint.path)

@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from firmatlas.functions.points import in_box
 from firmatlas.functions.text import has_text
 from firmatlas.operators import history, upsert
-from firmatlas.operators.joins import lookup
+from firmatlas.operators.joins import lookup, with_keys_of
 from firmatlas.operators.ranking import keep_last
 from firmatlas.operators.search import SavedSearches
-from firmatlas.plans.loading import prepare_registry
+from firmatlas.plans.loading import last_stored_id, noting_last_id, prepare_registry
 from firmatlas.plans.runs import Run
 from firmatlas.settings import Box
+from firmatlas.sources.layouts import Buckets
 from firmatlas.sources.schemas import strings
 from firmatlas.sources.scratch import pin
 from firmatlas.sources.tables import Table
@@ -30,7 +31,7 @@ def _not_older(applied: DataFrame, batch: DataFrame) -> DataFrame:
 
 def _not_yet_applied(batch: DataFrame, applied: DataFrame) -> DataFrame:
     """The batch's newest row per ``merge_key``, unless that row or a newer one has been applied before."""
-    key = F.expr("IF(cnpj != '', 'cnpj ' || cnpj, 'row ' || staged_id)")
+    key = upsert.staged_key()
     newest = keep_last(batch.withColumn("merge_key", key), ["merge_key"], "staged_id")
     relevant = lookup(_not_older(applied, batch), batch.select(key.alias("merge_key")).distinct(), "merge_key", "semi")
     last = relevant.groupBy("merge_key").agg(F.max("staged_id").alias("last_applied"))
@@ -41,22 +42,22 @@ def upsert_registry(warehouse: Warehouse, staged: DataFrame, every: str | None =
     """Merge a stream of staged rows into the registry. Per cnpj the greatest ``staged_id`` wins, whenever it comes.
 
     The narrow table ``applied_loads`` remembers what has been merged, so a late or repeated row changes nothing. A
-    batch reads the registry for the rows that it touches and rewrites only their states.
+    batch reads the registry for the rows that it touches and rewrites only their files or buckets.
     """
     name = "registry-upsert"
     prepare_registry(Run(warehouse, name))
     applied = warehouse.table("applied_loads", schema="merge_key string, staged_id bigint")
 
-    # The greatest id at the registry version that this stream wrote last.
-    last_ids: dict[int, int] = {}
-
     def load(fresh: DataFrame, label: str) -> None:
-        registry = warehouse.registry.read()
-        last_id = last_ids.pop(warehouse.registry.version_number(), None) or upsert.greatest_id(registry)
-        touched = registry.join(fresh.where(has_text("cnpj")), "cnpj", "left_semi").select(registry.columns)
-        loaded = upsert.apply_load(touched, pin(upsert.plan_load(touched, fresh)), last_id)
-        written = warehouse.registry.amend(pin(loaded), label, {"last_id": F.max("id")})
-        last_ids[written.version.number] = max(last_id, written.counts["last_id"])
+        registry = warehouse.registry
+        last_id = last_stored_id(registry)
+        if isinstance(registry.current_layout(), Buckets):
+            incoming = pin(upsert.inserted_rows(upsert.plan_load(registry.read().limit(0), fresh), last_id))
+            registry.merge(incoming, upsert.merge_in_place, label, noting_last_id(last_id))
+        else:
+            touched = pin(with_keys_of(registry.read(), fresh.where(has_text("cnpj")), "cnpj"))
+            loaded = upsert.apply_load(touched, pin(upsert.plan_load(touched, fresh)), last_id)
+            registry.amend(pin(loaded), label, noting_last_id(last_id))
 
     def merge(batch: DataFrame, label: str) -> None:
         if not applied.find(label):
@@ -104,8 +105,7 @@ def alert_searches(
     def still_unknown(batch: DataFrame) -> DataFrame:
         if warehouse.registry.version_number() == started_at:
             return batch
-        # Picking the batch's cnpj out of the registry first lets a small batch be broadcast.
-        stored = warehouse.registry.read().select("cnpj").join(batch, "cnpj", "left_semi").distinct()
+        stored = with_keys_of(warehouse.registry.read().select("cnpj"), batch, "cnpj")
         return batch.join(stored, "cnpj", "left_anti")
 
     def record(batch: DataFrame, label: str) -> None:

@@ -1,23 +1,16 @@
 """Streams of geocoder replies."""
 
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmatlas.functions.points import in_cities, is_pending
-from firmatlas.operators import fills, requests
-from firmatlas.operators.cache import CACHE_COLUMNS, is_hit
-from firmatlas.operators.joins import lookup
-from firmatlas.operators.replies import earliest_replies, hourly_outcomes, read_replies
-from firmatlas.plans.runs import Run
-from firmatlas.settings import TARGET_CITIES, Level, Provider
-from firmatlas.sources.schemas import GEOCODING_COLUMNS, POINT_COLUMNS, PRECISION_COLUMNS, STAMP_COLUMN, strings
-from firmatlas.sources.tables import Layout, Table
+from firmatlas.operators.replies import hourly_outcomes
+from firmatlas.settings import TARGET_CITIES, Provider
+from firmatlas.sources.tables import Table
 from firmatlas.sources.warehouse import Warehouse
-from firmatlas.streaming.batches import amend_once, maintain, start_stream
+from firmatlas.streaming.batches import maintain, start_stream
+from firmatlas.streaming.placing import Placer, deciding_answers
 
 _JOB = "apply-replies"
 
@@ -26,8 +19,7 @@ def geocoder_health(warehouse: Warehouse) -> Table:
     """The table that ``watch_geocoder`` keeps."""
     counts = ", ".join(f"n_{name} bigint" for name in ("replies", "hits", "misses", "errors", "throttled"))
     schema = f"hour_start timestamp, reply_form string, {counts}"
-    by_week = Layout("string(unix_seconds(hour_start) div 604800)", ("hour_start",))
-    return warehouse.table("geocoder_health", "hour_start", "reply_form", schema=schema, layout=by_week)
+    return warehouse.table("geocoder_health", "hour_start", "reply_form", schema=schema)
 
 
 def watch_geocoder(warehouse: Warehouse, replies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -35,37 +27,6 @@ def watch_geocoder(warehouse: Warehouse, replies: DataFrame, every: str | None =
     return maintain(warehouse, "geocoder-health", geocoder_health(warehouse), hourly_outcomes(replies), every)
 
 
-def placements(warehouse: Warehouse) -> Table:
-    """The table that ``apply_replies`` keeps: each row's best hit so far. A null ``pos`` marks a hit taken back."""
-    schema = "id bigint, pos int, latitude double, longitude double, reply_id bigint"
-    return warehouse.table("placements", "id", schema=schema)
-
-
-def _watched_rows(warehouse: Warehouse) -> Table:
-    """The rows that the stream has seen pending, as they were then, with the ``keys`` of their requests in order."""
-    state = f"latitude double, longitude double, {strings(*PRECISION_COLUMNS)}, {STAMP_COLUMN} timestamp"
-    return warehouse.table("watched_rows", "id", schema=f"id bigint, {state}, keys array<string>")
-
-
-def _best_hits(watched: DataFrame, cache: DataFrame, placed: DataFrame) -> DataFrame:
-    """Each row's best hit, or the lack of one, beside the ``old_pos`` and ``old_reply_id`` that ``placed`` has."""
-    hits = cache.where(is_hit()).select("cache_key", "place.latitude", "place.longitude", "reply_id")
-    best = (
-        lookup(watched.select("id", F.posexplode("keys").alias("pos", "cache_key")), hits, "cache_key")
-        .withColumn("pos", F.expr("nvl2(latitude, pos + 1, NULL)"))
-        .groupBy("id")
-        .agg(*(F.min_by(name, "pos").alias(name) for name in placed.columns[1:]))
-    )
-    return best.join(placed.selectExpr("id", "pos AS old_pos", "reply_id AS old_reply_id"), "id", "left")
-
-
-def _moved_rows(registry: DataFrame, waiting: DataFrame, moves: DataFrame, provider: Provider) -> DataFrame:
-    """The registry rows with their new point or, if it is taken back, with what they had while ``waiting``."""
-    points = moves.select("id", F.when(F.col("pos").isNotNull(), F.struct(*POINT_COLUMNS)).alias("point"))
-    rows = registry.drop(*GEOCODING_COLUMNS).join(points, "id").join(waiting.select("id", *GEOCODING_COLUMNS), "id")
-    return fills.place(rows, Level.EXACT, provider, datetime.now(UTC))
-
-
 def apply_replies(
     warehouse: Warehouse,
     replies: DataFrame,
@@ -80,43 +41,12 @@ def apply_replies(
     hit back; the row then falls to its next hit or becomes pending again. Entries that the cache had at the first start
     always stay.
     """
-    run = Run(warehouse, _JOB)
-    registry, placed, watched = warehouse.registry, placements(warehouse), _watched_rows(warehouse)
-    settled = warehouse.cache.read(as_of=run.remember("first-cache", warehouse.cache.version_number))
-
-    def move(label: str, rows: Callable[[], DataFrame], is_move: str) -> None:
-        def moves() -> DataFrame:
-            before = placed.read()
-            return _best_hits(rows(), warehouse.cache.read(), before).where(is_move).select(before.columns)
-
-        saved = run.save(label, moves)
-        if saved.counts["rows"]:
-            amend_once(placed, label, lambda: saved.rows)
-            amend_once(registry, label, lambda: _moved_rows(registry.read(), watched.read(), saved.rows, provider))
-
-    def pending_now() -> DataFrame:
-        candidates = requests.row_candidates(registry.read().where(is_pending() & in_cities(cities)), provider)
-        keys = F.sort_array(F.collect_list(F.struct("pos", "cache_key")))["cache_key"]
-        return candidates.groupBy("id", *GEOCODING_COLUMNS).agg(keys.alias("keys"))
-
-    def take_in_pending() -> None:
-        others = (version.number for version in registry.versions.newest_first() if not version.label.startswith(_JOB))
-        step = f"pending-at-{next(others, 0)}"
-        pending = run.save(step, pending_now).rows
-        amend_once(watched, run.label(step), lambda: pending)
-        move(run.label(step), lambda: pending, "pos IS NOT NULL OR old_pos IS NOT NULL")
+    placer = Placer(warehouse, _JOB, cities, provider)
 
     def apply(batch: DataFrame, label: str) -> None:
-        take_in_pending()
-        answers = batch.join(settled, "cache_key", "left_anti").select(*CACHE_COLUMNS)
-        amend_once(warehouse.cache, label, lambda: answers)
-
-        def touched() -> DataFrame:
-            asked = watched.read().select("id", F.explode("keys").alias("cache_key"))
-            return watched.read().join(lookup(asked, answers, "cache_key", "left_semi"), "id", "left_semi")
-
-        move(label, touched, "pos IS DISTINCT FROM old_pos OR reply_id IS DISTINCT FROM old_reply_id")
+        placer.take_in()
+        woken = placer.record(label, batch)
+        placer.watch(label, placer.place(label, lambda: woken))
 
-    take_in_pending()
-    answers = earliest_replies(read_replies(replies).select(*CACHE_COLUMNS, "received_at"))
-    return start_stream(warehouse, _JOB, answers, apply, every)
+    placer.take_in()
+    return start_stream(warehouse, _JOB, deciding_answers(replies), apply, every)

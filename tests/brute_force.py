@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import math
+import re
 import zipfile
 import zlib
 from collections import defaultdict
@@ -47,7 +48,8 @@ def landed(archives: list[dict]) -> list[dict]:
 
 def json_object(text: str) -> dict:
     try:
-        value = json.loads(text)
+        # JSON has neither NaN nor Infinity, and int refuses both.
+        value = json.loads(text, parse_constant=int)
     except ValueError:
         return {}
     return value if isinstance(value, dict) else {}
@@ -95,3 +97,44 @@ def walk(latitude: float, longitude: float, azimuth: float, metres: float, steps
         state = state + step / 6 * (a + 2 * b + 2 * c + rate(state + step * c))
     x, y, z = state[0] / axes
     return math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))
+
+
+def delivery_states(archives: list[dict]) -> list[dict]:
+    """Four rows for each folder that is named like a month and has a file of some kind."""
+    kinds, tallies = ("empresa", "estabelecimento", "cnae", "municipio"), {}
+    for file in archives:
+        folder, kind = file["file_path"].rpartition("/")[0], kind_of(file["file_path"])
+        if kind and re.fullmatch("[0-9]{4}-[0-9]{2}", folder):
+            records = landed([file])
+            counts = 1, first_member(file["content"]) is None, len(records), sum(row["is_short"] for row in records)
+            tallies.setdefault(folder, {name: [(0,) * 4] for name in kinds})[kind].append(counts)
+    totals = {folder: {kind: [*map(sum, zip(*own[kind]))] for kind in kinds} for folder, own in tallies.items()}
+    ready = [folder for folder, own in totals.items() if all(files and not broken for files, broken, *_ in own.values())]
+    names = ("folder", "kind", "n_files", "n_unreadable", "n_records", "n_short", "is_ready", "is_current")
+    return [
+        dict(zip(names, (folder, kind, *own[kind], folder in ready, folder == max(ready, default=None))))
+        for folder, own in totals.items()
+        for kind in kinds
+    ]
+
+
+def field_profile(records: list[dict]) -> list[dict]:
+    """The figures of each field of landed records."""
+    fields = {}
+    for record in records:
+        for number, value in enumerate(record["fields"], 1):
+            field = record["file_path"].rpartition("/")[0], record["kind"], number
+            fields.setdefault(field, []).append((-len(value), record["file_path"], record["src_line"], value))
+    rows = []
+    for (folder, kind, number), found in fields.items():
+        pairs = [(value, value.strip("\t\n\v\f\r \x85\xa0")) for *_, value in found]
+        counts = {
+            "n_values": len(pairs),
+            "n_blank": sum(not stripped for _, stripped in pairs),
+            "n_padded": sum(value != stripped for value, stripped in pairs),
+            "n_distinct": len({stripped for _, stripped in pairs} - {""}),
+        }
+        size, path, line, _ = min(found)
+        longest = {"max_length": -size, "longest_file": path, "longest_line": line}
+        rows.append({"folder": folder, "kind": kind, "field_no": number, **counts, **longest})
+    return rows

@@ -147,6 +147,8 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.c
 SIZE_THRESHOLDS = (
     "firmatlas.operators.joins.BROADCAST_BYTES",
     "firmatlas.operators.joins._OBVIOUSLY_SMALL_BYTES",
+    "firmatlas.operators.joins.MAX_PUSHED_KEYS",
+    "firmatlas.operators.circles.MAX_NAMED_BOXES",
     "firmatlas.operators.search._MAX_NAMED_CITIES",
 )
 
@@ -178,6 +180,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def read_with_count(rows: DataFrame, table: str) -> tuple[list[dict], int]:
+    """The rows, and how many rows the scans of the warehouse table had to decode for them."""
+
+    def decoded(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            is_wanted = f"/{table}/" in node.relation().location().rootPaths().toString()
+            return node.metrics().apply("numOutputRows").value() if is_wanted else 0
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return decoded(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        return sum(decoded(node.children().apply(number)) for number in range(node.children().size()))
+
+    return [row.asDict() for row in rows.collect()], decoded(rows._jdf.queryExecution().executedPlan())
+
+
 def examines(query):
     """Mark a test as being about this ready-made query; its ``result`` fixture then holds the query's rows."""
     return pytest.mark.query.with_args(query)

@@ -1,7 +1,9 @@
 """Unpacking and landing. The archives, damaged ones included, are made up for these tests."""
 
+import io
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -19,7 +21,7 @@ def test_records_do_not_depend_on_where_blocks_end(text, block_size):
     def records(size):
         data = text.encode("latin-1")
         blocks = (data[start : start + size] for start in range(0, len(data), size))
-        return [record for batch in archives._record_texts(blocks) for record in batch]
+        return [record for batch in archives.record_texts(blocks) for record in batch]
 
     assert records(block_size) == records(len(text) + 1)
     assert len(records(block_size)) == len(brute_force.parse_records(text))
@@ -73,3 +75,17 @@ def test_downloaded_files_are_streamed_even_if_they_are_too_large_for_a_cell(spa
     with configured(spark, {"spark.sql.sources.binaryFile.maxLength": 10}):
         records = landing.land_archives(start(), archives.read_archive_files(spark, str(folder.parent))).rows
         assert by_key(records, "file_path", "fields") == {"2026-01/Cnaes.zip": ["1", "a"]}
+
+
+@pytest.mark.parametrize("good_reads", range(6))
+def test_a_failed_read_fails_the_task_instead_of_marking_the_archive_as_damaged(good_reads):
+    class Flaky(io.BytesIO):
+        reads = iter(range(good_reads))
+
+        def read(self, size=None):
+            if next(self.reads, None) is None:
+                raise ConnectionResetError
+            return super().read(size)
+
+    with pytest.raises(archives.ReadFailure):
+        list(archives.arrival_batches(Flaky(archive("1;a")), {"file_path": "Cnaes.zip"}))

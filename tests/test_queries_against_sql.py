@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from firmatlas.queries import loads, loads_sql, markets, markets_sql, streams
+from firmatlas.queries import geocoding_sql, loads, loads_sql, markets, markets_sql, queues, streams, streams_sql
 from tests.support import assert_same_rows, examines, without_new_ids
 
 MODULES = ("monthly_files", "loads", "fills", "queues", "geocoding", "searches", "reports", "markets", "streams")
@@ -25,7 +25,11 @@ def statements_named_like_their_query():
 
 @pytest.mark.parametrize(
     "sql",
-    [*statements_named_like_their_query(), case(markets.approx_frequent_postcodes, markets_sql.FREQUENT_POSTCODES)],
+    [
+        *statements_named_like_their_query(),
+        case(markets.approx_frequent_postcodes, markets_sql.FREQUENT_POSTCODES),
+        case(queues.postcode_sample_answers, geocoding_sql.POSTCODE_SAMPLE_ANSWERS),
+    ],
 )
 def test_query_equals_its_sql(result, duck, sql):
     assert result
@@ -37,7 +41,10 @@ def test_query_equals_its_sql(result, duck, sql):
     [
         case(loads.load_registry_upsert, loads_sql.LOADED_ROWS),
         case(loads.upsert_keep_coordinates, loads_sql.LOADED_ROWS_KEEPING_POINTS),
+        case(loads.upsert_bucketed_registry, loads_sql.LOADED_ROWS),
+        case(loads.sync_registry_month, loads_sql.SYNCED_ROWS),
         case(streams.stream_registry_upsert, loads_sql.LOADED_ROWS),
+        case(streams.stream_load_and_geocode, streams_sql.LOADED_AND_PLACED_ROWS),
     ],
 )
 def test_loaded_table_equals_its_sql_but_for_new_ids(result, duck, sql):

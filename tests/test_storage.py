@@ -1,6 +1,7 @@
 """Tables change all or nothing, and scratch data goes to the shared folder."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -42,16 +43,25 @@ def test_rows_that_fail_verification_are_not_published(start, names):
     assert stored(table) == {1: "seed"}
 
 
-def test_a_change_rewrites_only_the_states_that_a_row_leaves_or_enters(start, make):
-    seed = [{"id": n, "uf": state} for n, state in enumerate(["PR", "PR", "SP", "RS", None])]
-    table = start(registry=seed).warehouse.registry
-    changes = [{"id": 5, "uf": "RS"}, {"id": 0, "uf": "SP"}, {"id": 1, "uf": "p/r="}]
-    assert [table.amend(make("registry", row), "change").counts["rows"] for row in changes] == [6, 3, 2]
-    assert table.append(make("registry", {"id": 6, "uf": "SP"}), "more").counts["rows"] == 1
-    assert by_key(table.read(), "id", "uf") == dict(enumerate(["SP", "p/r=", "SP", "RS", None, "RS", "SP"]))
+def test_a_change_rewrites_only_the_files_that_hold_a_changed_row(start, make, names):
+    table = start(registry=[{"id": n, "uf": "PR", "cidade": "MARINGA"} for n in range(1_000)]).warehouse.registry
+    table.layout = replace(table.layout, rows_per_file=50)
+    changes = [{1_000: "with the seed"}, {7: "changed"}, {1_001: "new"}, {8: "one file", 900: "and another"}]
+    assert [table.amend(names(rows), "change").counts["rows"] for rows in changes] == [1_001, 50, 1, 100]
+    assert table.amend(names({}), "removal", removed=names({500: None})).counts["rows"] == 49
+    assert table.append(names({1_002: "more"}), "more").counts["rows"] == 1
+    named = {key: name for rows in changes for key, name in rows.items()} | {1_002: "more"}
+    assert stored(table) == dict.fromkeys({*range(1_000)} - {500}) | named
     assert "Join" not in plan_of(table.read())
 
 
+def test_the_small_files_of_many_changes_are_merged_now_and_then(start, names, monkeypatch):
+    monkeypatch.setattr("firmatlas.sources.tables._SPARE_PIECES", 0)
+    table = start().warehouse.registry
+    pieces = [len(table.amend(names({n: "new"}), "change").version.facts["pieces"]) for n in range(5)]
+    assert (pieces, stored(table)) == ([1, 2, 3, 1, 2], dict.fromkeys(range(5), "new"))
+
+
 def test_a_table_without_schema_cannot_be_read_before_it_is_written(start):
     with pytest.raises(WarehouseError, match="nothing has been published"):
         start().warehouse.table("report").read()

@@ -12,7 +12,7 @@ from firmatlas.queries.loads import with_old_ids
 from firmatlas.settings import Level
 from firmatlas.sources.inputs import read_input, stream_input
 from firmatlas.sources.warehouse import Warehouse
-from firmatlas.streaming import registry, replies
+from firmatlas.streaming import placing, registry, replies
 from tests.geocoding_rows import entry, key, reply, row
 from tests.support import Stop, assert_same_rows, by_key, connect, read_rows, stopped_at, without_new_ids, write_table
 
@@ -62,7 +62,7 @@ def test_geocoder_health(feed, small_tables):
 
 
 def test_apply_replies(feed, small_tables):
-    placed = replies.placements(feed("geocode_replies", replies.apply_replies)).read().where("pos IS NOT NULL")
+    placed = placing.current_hits(feed("geocode_replies", replies.apply_replies))
     assert_same_rows(placed, connect(small_tables).sql(streams_sql.STREAM_APPLY_REPLIES))
 
 
@@ -128,7 +128,7 @@ def test_late_replies_improve_and_take_back_points(spark, start, tmp_path):
     more_exact, earlier_miss = reply(4, key("1", district="a"), -23.4, minute=9), reply(5, key("2"), minute=-9)
     later = points_after(1, more_exact, earlier_miss, first[0])
     assert later == {1: (-23.4, "exato"), 2: (None, None), 3: (-23.3, "exato")}
-    hits = by_key(replies.placements(warehouse).read(), "id", "pos", "reply_id")
+    hits = by_key(placing.placements(warehouse).read(), "id", "pos", "reply_id")
     assert hits == {1: (1, 4), 2: (None, None), 3: (2, None)}
 
 
@@ -146,6 +146,21 @@ def test_a_miss_does_not_undo_a_point_that_another_job_has_set(spark, start, mak
     assert by_key(run.warehouse.registry.read(), "id", "latitude") == {1: -9.0}
 
 
+def test_a_late_hit_for_a_former_address_does_not_replace_a_loaded_point(spark, start, make, tmp_path):
+    warehouse = start(registry=[row(1, cep="1"), row(2, cep="1")]).warehouse
+
+    def take_in(part, answer):
+        write_table(tmp_path / "input", "geocode_replies", [answer], part)
+        replies.apply_replies(warehouse, stream_input(spark, tmp_path / "input", "geocode_replies")).awaitTermination()
+
+    take_in(0, reply(1, key("9")))
+    warehouse.registry.amend(make("registry", row(1, -23.5, cep="2"), row(2, cep="3")), "load")
+    take_in(1, reply(2, key("1"), -23.2))
+    assert by_key(warehouse.registry.read(), "id", "latitude") == {1: -23.5, 2: None}
+    assert by_key(placing.watch_list(warehouse).read(), "cache_key", "id").keys() >= {key("3")}
+    assert placing.watch_list(warehouse).read().where(f"id = 1 OR cache_key = '{key('1')}'").isEmpty()
+
+
 def test_batches_leave_no_scratch_and_an_old_row_loses_to_any_newer_one(spark, start, tmp_path, scratch_tables):
     warehouse = start().warehouse
 
