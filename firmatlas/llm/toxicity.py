@@ -1,55 +1,67 @@
 """Toxicity scores from a factorization machine over hashed terms (Rendle, 2010).
 
 Besides a weight, every term has a short vector, and two terms in one text add the product of their vectors. The model
-can thus learn that an insult and the name of a group are worse together than the sum of both.
+can thus learn that an insult and the name of a group offend together, even if neither tells anything alone.
 
-Spark hashes the sample's terms and picks those that tell the classes apart. Only which of these each sampled text has
-is collected for fitting. Scoring is one pass without a shuffle.
+Every term of the sample takes part in the fit; penalties, not a selection, leave most of them at zero. The sample is
+dealt to shards of bounded size, a task fits a machine on each, and their mean is the model (Mann and others, 2009).
+Scoring is one pass without a shuffle.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.arrays import bounds_of, changes, mix
+from firmatlas.llm.arrays import changes, mix
 from firmatlas.llm.frames import annotate, text_of
 from firmatlas.llm.words import ALPHANUMERIC, as_strings, split_words
 from firmatlas.llm.workspace import Workspace
 
-# The most labelled documents that a model is fitted on, and the most terms that it has.
+# The most labelled documents that a model is fitted on, and about how much of their text one task holds.
 SAMPLE_ROWS = 20_000
-MODEL_TERMS = 4_096
+SHARD_BYTES = 8 << 20
+
+# Terms are hashed to so many bits. Only the slots that end up with a parameter are stored.
+SLOT_BITS = 32
 
 # Besides each word, its first so many bytes are terms, which lets the model recognise forms that it has not seen.
 STEM_BYTES = (4, 5, 7)
 
-# A term needs this likelihood-ratio statistic; 6.6 is reached by chance once in a hundred times.
-_LEAST_EVIDENCE = 6.6
-_FACTORS = 4
-_STEPS, _STEP_SIZE = 200, 0.5
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.1, 1.0
-_PRIOR_TEXTS = 10
+_FACTORS, _FACTOR_SPREAD = 4, 0.3
+_EPOCHS, _BATCHES = 16, 8
+_WEIGHT_STEP, _FACTOR_STEP = 1.0, 0.15
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.3, 10.0
+_PRIOR_TEXTS = 40
 _DROPOUT = 0.25
-_FILTER_SHIFT = np.uint64(44)
+_FILTER_BITS = 20
+
+# A machine has a row for this slot, which no term has, so that it has a row for its bias in any case.
+_NO_TERM = -1
+_MACHINE = "shard int, bias double, term bigint, weight double, factors array<double>"
 
 
 class Features(NamedTuple):
-    """A sparse matrix of texts by model terms. A value grows with the logarithm of the term's count."""
+    """A sparse matrix of texts by terms, and each text's number of terms. A value grows with the log of a count."""
 
     rows: np.ndarray
     terms: np.ndarray
     values: np.ndarray
+    sizes: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "Features":
+        """Some of the entries, of texts that are as large as before."""
+        return Features(self.rows[chosen], self.terms[chosen], self.values[chosen], self.sizes)
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """Sorted term hashes, each with a weight and a row of factors."""
+    """Sorted term slots, each with a weight and a row of factors. Those of all other slots are zero."""
 
     terms: np.ndarray
     bias: float
@@ -59,34 +71,40 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, 1 from a score of 0.5. Only ``text`` is read.
 
-        A text without known terms, such as a null or empty one, gets the score of the bias alone. Harmless words do
-        not dilute a score, however long the text is. Every row is scored on its own.
+        A text without known terms, such as a null or empty one, gets the score of the bias alone. A word that offends
+        on its own counts fully, however long the text is. Every row is scored on its own; an empty table stays empty.
         """
 
         def score(texts: pa.Array) -> tuple:
-            scores = _sigmoid(self.margins(_features(self.terms, texts), len(texts))[0])
+            scores = _sigmoid(self.margins(self.known(hashed_terms(texts)))[0])
             return scores, (scores >= 0.5).astype(np.int32)
 
         return annotate(docs, [text_of()], score, "score double, predicted int")
 
-    def margins(self, features: Features, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The log-odds of ``size`` texts, and for each of their features the slope by its term's factors.
+    def known(self, features: Features) -> Features:
+        """The entries of the model's terms, by their place in it. A table of low bits spares most words the search."""
+        possible = np.zeros(1 << _FILTER_BITS, bool)
+        possible[self.terms % len(possible)] = True
+        likely = features.where(np.flatnonzero(possible[features.terms & len(possible) - 1]))
+        places = np.minimum(np.searchsorted(self.terms, likely.terms), len(self.terms) - 1)
+        return likely._replace(terms=places).where(self.terms[places] == likely.terms)
 
-        The sum over all pairs of terms is half the square of a sum less the sum of squares. It is divided by the
-        number of partners that a term has, so that it grows with a text no faster than the weights do.
+    def margins(self, features: Features) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds of each text, and the sum of its terms' factors.
+
+        The sum over all pairs of terms is half the square of a sum less the sum of squares. It is divided by the root
+        of the number of a text's terms, so that chance adds up in it no faster than in the weights.
         """
-        rows, terms, values = features
+        size, squares = len(features.sizes), np.einsum("ij,ij->i", self.factors, self.factors)
+        linear = np.bincount(features.rows, self.weights[features.terms] * features.values, size)
+        rows, terms, values, sizes = features.where(np.flatnonzero(squares[features.terms]))
         total = partial(np.bincount, rows, minlength=size)
-        factors, partners = self.factors.T[:, terms] * values, np.maximum(total() - 1, 1)
-        summed = np.array([total(factor) for factor in factors])
-        pairs = (np.square(summed).sum(axis=0) - total(np.square(factors).sum(axis=0))) / 2
-        slopes = (summed[:, rows] - factors) * (values / partners[rows])
-        return self.bias + total(self.weights[terms] * values) + pairs / partners, slopes
+        summed = np.array([total(factor.take(terms) * values) for factor in self.factors.T])
+        pairs = (np.square(summed).sum(axis=0) - total(squares[terms] * np.square(values))) / 2
+        return self.bias + linear + pairs / np.sqrt(np.maximum(sizes, 1)), summed
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, model_terms: int = MODEL_TERMS
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit a model on at most ``sample_rows`` documents, chosen by a hash of the ``doc_id`` in ``labels``.
 
     ``toxic`` is 0 or 1. Labels with a null in either column are ignored, and where labels disagree a document is
@@ -99,21 +117,15 @@ def fit_toxicity(
     texts = docs.select("doc_id", text_of()).join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     with Workspace(docs.sparkSession) as space:
-        sample, sizes = space.measured_table(examples, toxic=F.count_if("toxic"))
-        terms, log_odds = _telling_terms(sample, sizes["rows"], sizes["toxic"], model_terms)
-
-        def restrict(texts: pa.Array) -> list:
-            rows, *columns = _features(terms, texts)
-            return [_as_lists(rows, column, len(texts)) for column in columns]
+        sample, sizes = space.measured_table(examples, bytes=F.sum(F.octet_length("text")))
+        shards = sizes["bytes"] // SHARD_BYTES + 1
+        dealt = sample.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+        machines = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(_fit_shard, _MACHINE)
+        return _mean_machine(machines.toArrow().sort_by("shard"))
 
-        restricted = annotate(sample, [F.col("text")], restrict, "terms array<int>, values array<float>")
-        table = restricted.drop("text").toArrow().sort_by("doc_id")
-    columns = [pc.list_parent_indices(table["terms"]), *(pc.list_flatten(table[name]) for name in ("terms", "values"))]
-    return _descend(terms, log_odds, Features(*map(np.array, columns)), np.array(table["toxic"], float))
 
-
-def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of every lower-cased word and stem."""
+def hashed_terms(texts: pa.Array) -> Features:
+    """The slots of every lower-cased word and stem."""
     words = split_words([text.lower().encode() for text in as_strings(texts)], ALPHANUMERIC)
     row_of = np.repeat(np.arange(len(texts)), words.counts)
     rows, hashes = [row_of], [words.hashes()]
@@ -121,78 +133,108 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         longer = np.flatnonzero(words.stops - words.starts > size)
         rows.append(row_of[longer])
         hashes.append(mix(words.packed(words.starts[longer], size)))
-    return np.concatenate(rows), np.concatenate(hashes)
-
-
-def _features(terms: np.ndarray, texts: pa.Array) -> Features:
-    """Count the given terms in the texts. A table of their leading bits spares most words the search."""
-    rows, hashes = _hashed_terms(texts)
-    possible = np.zeros(1 << 64 - int(_FILTER_SHIFT), bool)
-    possible[terms >> _FILTER_SHIFT] = True
-    likely = np.flatnonzero(possible[(hashes >> _FILTER_SHIFT).view(np.int64)])
-    index = np.minimum(np.searchsorted(terms, hashes[likely]), len(terms) - 1)
-    pairs, counts = np.unique((rows[likely] << 32 | index)[terms[index] == hashes[likely]], return_counts=True)
-    return Features(pairs >> 32, pairs & 0xFFFFFFFF, np.log2(1 + counts))
-
+    slots = (np.concatenate(hashes) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+    pairs, counts = np.unique(np.concatenate(rows) << SLOT_BITS | slots, return_counts=True)
+    rows = pairs >> SLOT_BITS
+    return Features(rows, pairs - (rows << SLOT_BITS), np.log2(1 + counts), np.bincount(rows, minlength=len(texts)))
 
-def _as_lists(rows: np.ndarray, values: np.ndarray, size: int) -> pa.ListArray:
-    return pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=size)), values)
 
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2
 
-def _distinct_terms(texts: pa.Array) -> list:
-    rows, hashes = _hashed_terms(texts)
-    order = np.argsort(hashes)
-    order = order[np.argsort(rows[order].astype(np.min_scalar_type(len(texts))), kind="stable")]
-    order = order[changes(rows[order], hashes[order])]
-    return [_as_lists(rows[order], hashes[order].view(np.int64), len(texts))]
-
-
-def _telling_terms(sample: DataFrame, size: int, toxic: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the terms that say most about the label, and how far each shifts its log-odds."""
-
-    def likelihood(hits: Column, trials: Column) -> Column:
-        parts = [F.when(count > 0, count * F.log(count)).otherwise(0) for count in (hits, trials - hits, trials)]
-        return parts[0] + parts[1] - parts[2]
 
-    hashed = annotate(sample, [F.col("text")], _distinct_terms, "terms array<bigint>")
-    uses = hashed.select("toxic", F.explode("terms").alias("term"))
-    counts = uses.groupBy("term").agg(F.count_if("toxic").alias("hits"), F.count("*").alias("texts"))
-    hits, texts = F.col("hits"), F.col("texts")
-    gain = likelihood(hits, texts) + likelihood(toxic - hits, size - texts) - likelihood(F.lit(toxic), F.lit(size))
-    telling = counts.withColumn("evidence", 2 * gain).where(F.col("evidence") >= _LEAST_EVIDENCE)
-    best = telling.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
+def _log_odds(share: np.ndarray | float) -> np.ndarray:
+    return np.log(share / (1 - share))
 
-    terms, rate = best["term"].to_numpy().view(np.uint64), (toxic + 0.5) / (size + 1)
-    share = (best["hits"].to_numpy() + _PRIOR_TEXTS * rate) / (best["texts"].to_numpy() + _PRIOR_TEXTS)
-    order = np.argsort(terms)
-    return terms[order], np.log(share / (1 - share) * (1 - rate) / rate)[order]
 
+class _Batch(NamedTuple):
+    """Labelled texts. Their features number the batch's own ``terms``, which are places among those of the shard."""
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margins / 2)) / 2
+    terms: np.ndarray
+    features: Features
+    labels: np.ndarray
 
 
-def _descend(terms: np.ndarray, log_odds: np.ndarray, features: Features, labels: np.ndarray) -> ToxicityModel:
-    """Minimise the logistic loss by proximal AdaGrad.
+class _Descent:
+    """Minimises the logistic loss by proximal AdaGrad.
 
-    Toxic examples are few, so three things keep the model from learning them by heart. A weight moves in proportion to
-    its term's log-odds (Wang and Manning, 2012), an L1 penalty zeroes the terms that were picked by chance, and each
-    step hides some features.
+    Toxic examples are few, so three things keep the machine from learning them by heart. A weight moves in proportion
+    to its term's log-odds (Wang and Manning, 2012), penalties zero the weights and the vectors that explain little, and
+    each step hides some features.
     """
-    rng, scales = np.random.default_rng(0), np.abs(log_odds) / 3
-    bias = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
-    weights, factors = np.zeros(len(terms)), rng.normal(0, 0.1, (len(terms), _FACTORS))
-    squares = [np.ones_like(parameter) for parameter in (bias, weights, factors)]
-    for _ in range(_STEPS):
-        visible = np.flatnonzero(rng.random(len(features.rows)) > _DROPOUT)
-        shown = Features(*(column[visible] for column in features))
-        margins, slopes = ToxicityModel(terms, bias, weights * scales, factors).margins(shown, len(labels))
-        errors = _sigmoid(margins) - labels
-        per_term, blame = partial(np.bincount, shown.terms, minlength=len(terms)), errors[shown.rows]
-        pulls = np.column_stack([per_term(slope * blame) for slope in slopes])
-        gradients = [errors.sum(), per_term(shown.values * blame) * scales, pulls + _FACTOR_PENALTY * factors]
-        squares = [square + np.square(gradient) for square, gradient in zip(squares, gradients)]
-        rates = [_STEP_SIZE / np.sqrt(square) for square in squares]
-        bias, weights, factors = (old - rate * by for old, rate, by in zip((bias, weights, factors), rates, gradients))
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rates[1] * _WEIGHT_PENALTY, 0)
-    return ToxicityModel(terms, float(bias), weights * scales, factors)
+
+    def __init__(self, batches: list[_Batch], terms: int):
+        self.rng, labels = np.random.default_rng(0), np.concatenate([batch.labels for batch in batches])
+        self.texts, hits = np.zeros((2, terms))
+        for own, features, toxic in batches:
+            self.texts[own] += np.bincount(features.terms)
+            hits[own] += np.bincount(features.terms, toxic[features.rows])
+        rate = (labels.sum() + 0.5) / (len(labels) + 1.5)
+        shifts = _log_odds((hits + _PRIOR_TEXTS * rate) / (self.texts + _PRIOR_TEXTS)) - _log_odds(rate)
+        self.bias, self.weights, self.scales = _log_odds(rate), np.zeros(terms), np.abs(shifts) / 3
+        self.factors = self.rng.normal(0, _FACTOR_SPREAD, (terms, _FACTORS))
+        self.factors *= np.sqrt(self.texts / len(labels))[:, None]
+        self.bias_square, self.weight_squares, self.factor_squares = 1.0, np.ones(terms), np.ones(terms)
+
+    def step(self, batch: _Batch, progress: float) -> None:
+        """Learn from one batch. Vectors have to find their partners first, so their penalty grows with the progress."""
+        own, features, labels = batch
+        shown = features.where(np.flatnonzero(self.rng.random(len(features.rows), np.float32) > _DROPOUT))
+        weights, scales, factors = self.weights[own], self.scales[own], self.factors.take(own, axis=0)
+        margins, summed = ToxicityModel(own, self.bias, weights * scales, factors).margins(shown)
+
+        errors, per_term = _sigmoid(margins) - labels, partial(np.bincount, shown.terms, minlength=len(own))
+        blame = (errors / np.sqrt(np.maximum(shown.sizes, 1)))[shown.rows] * shown.values
+        push = per_term(errors[shown.rows] * shown.values) * scales
+        pull = np.column_stack([per_term(partners[shown.rows] * blame) for partners in summed])
+        pull = pull - factors * per_term(blame * shown.values)[:, None]
+
+        self.bias_square += errors.sum() ** 2
+        self.weight_squares[own] += np.square(push)
+        self.factor_squares[own] += np.einsum("ij,ij->i", pull, pull)
+        step = _WEIGHT_STEP / np.sqrt(self.weight_squares[own])
+        stride = _FACTOR_STEP / np.sqrt(self.factor_squares[own])
+        # A batch bears its share of each term's penalties.
+        share = np.bincount(features.terms) / self.texts[own]
+        self.bias -= _WEIGHT_STEP * errors.sum() / np.sqrt(self.bias_square)
+        self.weights[own] = _shrunk((weights - step * push)[:, None], step * share * _WEIGHT_PENALTY)[:, 0]
+        self.factors[own] = _shrunk(factors - stride[:, None] * pull, stride * share * _FACTOR_PENALTY * progress**2)
+
+
+def _fit_shard(examples: pa.Table) -> pa.Table:
+    """The machine for one shard, with a row for each term that it has a use for."""
+    examples, batches = examples.sort_by("doc_id"), []
+    for first in range(min(_BATCHES, len(examples))):
+        lot = examples.take(np.arange(first, len(examples), _BATCHES))
+        found = hashed_terms(lot["text"].combine_chunks())
+        slots, places = np.unique(found.terms, return_inverse=True)
+        batches.append(_Batch(slots, found._replace(terms=places), np.array(lot["toxic"], float)))
+    terms = np.sort(np.concatenate([[_NO_TERM], *(batch.terms for batch in batches)]))
+    terms = terms[changes(terms)]
+    batches = [batch._replace(terms=terms.searchsorted(batch.terms)) for batch in batches]
+
+    fit = _Descent(batches, len(terms))
+    for epoch, batch in product(range(_EPOCHS), batches):
+        fit.step(batch, (epoch + 1) / _EPOCHS)
+    kept = np.flatnonzero((fit.weights != 0) | fit.factors.any(axis=1) | (terms == _NO_TERM))
+    machine = {"shard": pa.repeat(examples["shard"][0], len(kept)), "bias": np.full(len(kept), fit.bias)}
+    parameters = {"term": terms[kept], "weight": (fit.weights * fit.scales)[kept], "factors": list(fit.factors[kept])}
+    return pa.table(machine | parameters)
+
+
+def _shrunk(vectors: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """Each vector made so much shorter, or zero."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+    return vectors * (1 - by / np.maximum(lengths, by))[:, None]
+
+
+def _mean_machine(machines: pa.Table) -> ToxicityModel:
+    """The machine whose margins are the mean of theirs: weights are averaged, and factors are laid side by side."""
+    if not len(machines):
+        return ToxicityModel(np.empty(0, np.int64), -1.0, np.empty(0), np.empty((0, _FACTORS)))
+    _, firsts, shard_of = np.unique(machines["shard"], return_index=True, return_inverse=True)
+    terms, term_of = np.unique(machines["term"], return_inverse=True)
+    factors = np.zeros((len(terms), len(firsts), _FACTORS))
+    factors[term_of, shard_of] = np.array(machines["factors"].to_pylist()) / np.sqrt(len(firsts))
+    bias, weights = np.array(machines["bias"])[firsts].mean(), np.bincount(term_of, machines["weight"]) / len(firsts)
+    return ToxicityModel(terms, float(bias), weights, factors.reshape(len(terms), -1))

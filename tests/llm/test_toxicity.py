@@ -1,9 +1,13 @@
+import math
 import random
 from dataclasses import replace
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from firmatlas.llm.toxicity import fit_toxicity
+from firmatlas.llm.toxicity import ToxicityModel, fit_toxicity, hashed_terms
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 from tests.support import as_dicts, by_key
 
@@ -13,9 +17,11 @@ LABELS = "doc_id bigint, toxic int"
 OFFENDS = {("snorf", "blues"): 1, ("glerb", "reds"): 1, ("snorf", "reds"): 0, ("glerb", "blues"): 0, ("", ""): 0}
 
 
-def test_pairs_of_terms_are_learned_where_single_terms_cannot_tell(spark):
+@pytest.mark.parametrize(("without_either", "shard_bytes"), [(4, 1 << 20), (0, 1 << 20), (0, 50_000)])
+def test_pairs_of_terms_are_learned_where_single_terms_cannot_tell(spark, monkeypatch, without_either, shard_bytes):
+    monkeypatch.setattr("firmatlas.llm.toxicity.SHARD_BYTES", shard_bytes)
     rng = random.Random(0)
-    pairs = rng.choices(list(OFFENDS), weights=[1, 1, 1, 1, 4], k=1_000)
+    pairs = rng.choices(list(OFFENDS), weights=[1, 1, 1, 1, without_either], k=1_000)
     docs = documents(spark, ((n, f"{jibe} {prose(rng, 20)} {group.upper()}!") for n, (jibe, group) in enumerate(pairs)))
     model = fit_toxicity(docs, spark.createDataFrame([(n, OFFENDS[pairs[n]]) for n in range(700)], LABELS))
 
@@ -27,6 +33,27 @@ def test_pairs_of_terms_are_learned_where_single_terms_cannot_tell(spark):
     assert held_out_accuracy(replace(model, factors=0 * model.factors)) < 0.9
 
 
+def test_margins_equal_a_double_loop_over_the_terms():
+    dice, rng = random.Random(2), np.random.default_rng(2)
+    features = hashed_terms(pa.array([prose(dice, size, 30) for size in (0, 1, 2, 10, 80)]))
+    slots = np.unique(features.terms)[::2]
+    factors = rng.normal(size=(len(slots), 3)) * (rng.random((len(slots), 1)) < 0.7)
+    model = ToxicityModel(slots, -1.5, rng.normal(size=len(slots)), factors)
+    for row, margin in enumerate(model.margins(model.known(features))[0]):
+        _, terms, values, _ = features.where(features.rows == row)
+        own = [(slots.tolist().index(term), value) for term, value in zip(terms, values) if term in slots]
+        pairs = sum(x * y * factors[one] @ factors[other] for (one, x), (other, y) in combinations(own, 2))
+        singles = sum(value * model.weights[term] for term, value in own)
+        assert margin == pytest.approx(-1.5 + singles + pairs / math.sqrt(max(len(terms), 1)))
+
+
+def test_of_several_texts_with_one_id_the_greatest_is_learned_from(spark):
+    texts = [(n, text) for n in range(100) for text in (("zorg", "blip") if n % 2 else ("quux",))]
+    model = fit_toxicity(documents(spark, texts), spark.createDataFrame([(n, n % 2) for n in range(100)], LABELS))
+    scores = by_key(model.score(documents(spark, [(1, "zorg"), (2, "blip"), (3, "")])), "text", "score")
+    assert scores["zorg"] > 0.9 > scores["blip"] == scores[""]
+
+
 def test_odd_rows_get_scores_and_the_end_of_a_long_text_counts(spark):
     rng = random.Random(1)
     examples = [(n, prose(rng, 20, 50) + " snorf" * (n % 4 == 0)) for n in range(200)]
