@@ -26,7 +26,13 @@ _FURNITURE_NAMES = frozenset(
     "pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 _HEADER_NAMES = frozenset("banner header masthead topbar".split())
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
+# Words that only say where or in which shape something stands. Any other may be the subject of a text.
+_LAYOUT_NAMES = _HEADER_NAMES | _CONTENT_NAMES | frozenset(
+    "area articles bar block body bottom box buttons container form inner item left links list page panel posts "
+    "primary reader right section site slot stories text top unit user wrap wrapper".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -51,12 +57,17 @@ class Marker(IntEnum):
 
 @dataclass
 class Element:
-    """A node of the page. ``parent`` is an index into the page's elements, where parents come first."""
+    """A node of the page. ``parent`` is an index into the page's elements, where parents come first.
+
+    It is ``furniture`` if its tag or a name says so plainly, as 'ad-slot' does, and ``suspect`` if a name only has such
+    a word in it, as 'social-impact' has.
+    """
 
     tag: str
     parent: int
     marker: Marker = Marker.NONE
     furniture: bool = False
+    suspect: bool = False
     unshown: bool = False
     in_link: bool = False
     in_content: bool = False
@@ -132,7 +143,8 @@ class Page:
         naming = " ".join(attributes[name] for name in attributes.keys() & {"class", "id", "role", "itemprop"})
         names = {tag, *map(str.lower, _NAME_WORD.findall(naming))}
         marker = _marker(tag, attributes, names) if is_block else Marker.NONE
-        furniture = tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_NAMES)
+        named = not names.isdisjoint(_FURNITURE_NAMES)
+        furniture = tag in _FURNITURE_TAGS or (named and any(map(_names_furniture, naming.split())))
         furniture |= not (parent.in_content or names.isdisjoint(_HEADER_NAMES))
         hidden = tag in _UNSHOWN_TAGS or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         return Element(
@@ -140,9 +152,10 @@ class Page:
             self._open[-1],
             marker,
             furniture,
+            suspect=named and tag not in HEADINGS and marker < Marker.MAIN,
             unshown=bool(parent.unshown or hidden),
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
-            in_content=parent.in_content or marker > Marker.NONE,
+            in_content=parent.in_content or marker > Marker.NAME or not names.isdisjoint(_ARTICLE_NAMES),
             block_element=len(self.elements) if is_block else parent.block_element,
         )
 
@@ -157,6 +170,11 @@ class Page:
             self._pieces, self._link_chars = [], 0
 
 
+def _names_furniture(name: str) -> bool:
+    telling = {word.lower() for word in _NAME_WORD.findall(name)} - _LAYOUT_NAMES
+    return bool(telling) and telling <= _FURNITURE_NAMES
+
+
 def _marker(tag: str, attributes: dict[str, str], names: set[str]) -> Marker:
     if "article" in (tag, attributes.get("role")):
         return Marker.ARTICLE

@@ -2,9 +2,11 @@
 
 The first pass judges each block alone, by its length and its shares of stop words and of link text. Blocks that are too
 short to tell then take the label of their nearest decided neighbours. Markup has a say where it is plain: menus and the
-like are boilerplate, and if a page marks its article, the search stays inside it.
+like are boilerplate, and if a page marks its article, the search stays inside it. A name that merely sounds like
+furniture counts only where the rules find no content under it.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -27,6 +29,8 @@ STOP_WORDS = frozenset(
 )
 
 _PARAGRAPHS = frozenset({"p", "pre", "blockquote"})
+_CONTAINERS = frozenset({"div", "center"})
+_SENTENCE_ENDS = frozenset(".?。।؟")
 
 
 @dataclass(frozen=True)
@@ -55,6 +59,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Character references are decoded and white space in a block becomes one space. A null or empty page, or one with
     nothing but boilerplate, has the empty text. Every row is handled on its own, at any length and depth of nesting.
+    An empty table stays empty.
     """
 
     def extract(htmls: pa.Array) -> tuple:
@@ -67,12 +72,12 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     page = Page(html)
-    eligible, marked = _eligible_elements(page)
+    eligible, marked = _eligible_elements(page, rules)
     blocks = _within(page.blocks, eligible) if marked else page.blocks
     tags = [page.elements[block.element].tag for block in blocks]
     possible = [eligible[block.element] and block.link_chars <= rules.most_links * len(block.text) for block in blocks]
     labels = [
-        _judge(block.text, marked or tag in _PARAGRAPHS, rules) if may_be_content else Label.BOILERPLATE
+        _judge(block.text, _is_set_as_prose(block.text, tag, marked), rules) if may_be_content else Label.BOILERPLATE
         for block, tag, may_be_content in zip(blocks, tags, possible)
     ]
     if not marked and Label.CONTENT not in labels and any(possible):
@@ -83,6 +88,13 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(block.text for block, keep in zip(blocks, verdicts) if keep)
 
 
+def _is_set_as_prose(text: str, tag: str, marked: Marker) -> bool:
+    """Such a block may be in a language without listed stop words, so a lack of them leaves it undecided."""
+    if marked is Marker.ARTICLE and tag not in _CONTAINERS:
+        return True
+    return (tag in _PARAGRAPHS or marked > Marker.NONE) and not _SENTENCE_ENDS.isdisjoint(text)
+
+
 def _judge(text: str, set_as_prose: bool, rules: BlockRules) -> Label:
     if len(text) < rules.short:
         return Label.SHORT
@@ -132,22 +144,47 @@ def _within(blocks: Sequence[Block], eligible: Sequence[bool]) -> list[Block]:
     return kept
 
 
-def _eligible_elements(page: Page) -> tuple[list[bool], bool]:
-    """Which elements may hold content, and whether that is because the page marks them as its article.
+def _eligible_elements(page: Page, rules: BlockRules) -> tuple[list[bool], Marker]:
+    """Which elements may hold content, and by what the page marks them as its article, if it does.
 
     A mark is believed if it covers the headline or a quarter of the text that is neither furniture nor links.
     """
-    free = _outside_furniture(page)
+    free = _cleared(page, _outside_furniture(page), rules)
     prose = [(block.element, len(block.text) - block.link_chars) for block in page.blocks if free[block.element]]
     for marker in sorted({element.marker for element in page.elements} - {Marker.NONE}, reverse=True):
-        inside = [False] * len(page.elements)
+        holders = [0] * len(page.elements)
         for number, element in enumerate(page.elements):
-            inside[number] = free[number] and (element.marker is marker or inside[element.parent])
-        covered = [(page.elements[element].tag, size) for element, size in prose if inside[element] and size]
-        has_headline = marker > Marker.NAME and any(tag == "h1" for tag, _ in covered)
-        if has_headline or 0 < sum(size for _, size in prose) <= 4 * sum(size for _, size in covered):
-            return inside, True
-    return free, False
+            holders[number] = free[number] and (number if element.marker is marker else holders[element.parent])
+        covered = [(holders[at], page.elements[at].tag, size) for at, size in prose if holders[at] and size]
+        has_headline = marker > Marker.NAME and any(tag == "h1" for _, tag, _ in covered)
+        if has_headline or 0 < sum(size for _, size in prose) <= 4 * sum(size for *_, size in covered):
+            chosen = _leading_article(covered) if marker is Marker.ARTICLE else None
+            return [holder == chosen if chosen else bool(holder) for holder in holders], marker
+    return free, Marker.NONE
+
+
+def _leading_article(blocks: Sequence[tuple[int, str, int]]) -> int:
+    """The article with the headline, or else the first of some weight. The others are comments and teasers."""
+    sizes = Counter()
+    for article, _, size in blocks:
+        sizes[article] += size
+    headed, largest = (article for article, tag, _ in blocks if tag == "h1"), max(sizes.values())
+    return next(headed, None) or next(article for article, size in sizes.items() if 2 * size >= largest)
+
+
+def _cleared(page: Page, free: list[bool], rules: BlockRules) -> list[bool]:
+    """The free elements, less the suspect ones in which the rules find no content."""
+    if not any(element.suspect for element in page.elements):
+        return free
+    has_content = [False] * len(free)
+    for block in page.blocks:
+        is_prose = free[block.element] and block.link_chars <= rules.most_links * len(block.text)
+        has_content[block.element] |= is_prose and _judge(block.text, False, rules) in (Label.CONTENT, Label.LIKELY)
+    for number in range(len(free) - 1, 0, -1):
+        has_content[page.elements[number].parent] |= has_content[number]
+    for number, element in enumerate(page.elements):
+        free[number] &= free[element.parent] and (has_content[number] or not element.suspect)
+    return free
 
 
 def _outside_furniture(page: Page) -> list[bool]:

@@ -1,8 +1,10 @@
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from firmatlas.llm.main_text import extract_main_text, main_text
+from firmatlas.llm.main_text import STOP_WORDS, BlockRules, extract_main_text, main_text
 from tests.llm.corpus import assert_clashes_survive, in_any_order, with_clashes
 from tests.support import as_dicts
 
@@ -41,6 +43,46 @@ def test_a_marked_article_keeps_its_odd_blocks_and_loses_the_furniture_in_and_ar
     assert main_text(html).splitlines() == ["Flood", PROSE, KEYWORDS, "Yes."]
 
 
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        (f'<h1>Paper</h1><article class="post category-social"><p>{PROSE}</article>', [PROSE]),
+        (f'<article><p>{PROSE}<section id="social-impact"><h2>Cost</h2><p>{MORE}</section>', [PROSE, "Cost", MORE]),
+        (f'<article><p>{PROSE}<h2 id="related-work">Others</h2><p>{MORE}', [PROSE, "Others", MORE]),
+        (f'<article><p>{PROSE}<div class="social-icons">Follow us</div><p>{MORE}', [PROSE, MORE]),
+        (f"<article><p>{PROSE}</article><article><p>{MORE} I agree.</article>", [PROSE]),
+        (f"<article><h1>Flood</h1><p>{PROSE}<article><p>{MORE}</article></article>", ["Flood", PROSE]),
+        (f"<main><p>{PROSE}<div>{KEYWORDS}</div><p>{KEYWORDS}<p>{MORE}</main>", [PROSE, MORE]),
+        (f'<div id="main"><header>Daily Paper</header><p>{PROSE}</div>', [PROSE]),
+        (f'<div class="post"><header>Flood</header><p>{PROSE}</div>', ["Flood", PROSE]),
+    ],
+)
+def test_names_are_hints_and_only_the_leading_article_counts(html, blocks):
+    assert main_text(html).splitlines() == blocks
+
+
+def test_each_rule_has_a_say_inside_a_marked_article():
+    html = f'<article><p>{PROSE}<div>{KEYWORDS}</div><p><a href="/more">{MORE}</a><p>{PROSE}'
+    assert main_text(html).splitlines() == [PROSE, PROSE]
+    assert KEYWORDS in main_text(html, BlockRules(some_stop_words=0)) and KEYWORDS in main_text(html, BlockRules(short=99))
+    assert MORE in main_text(html, BlockRules(most_links=1))
+
+
+def test_flat_pages_equal_two_plain_passes():
+    def first_pass(text: str) -> bool | None:
+        if len(text) >= 70:
+            return sum(word in STOP_WORDS for word in text.lower().split()) >= 0.18 * len(text.split())
+
+    rng = random.Random(3)
+    for _ in range(300):
+        texts = rng.sample([PROSE, *rng.choices([MORE, KEYWORDS, "Short.", "Also short"], k=7)], 8)
+        labels = list(map(first_pass, texts))
+        sides = [(labels[:at][::-1], labels[at:]) for at in range(len(texts))]
+        agreed = [all(next((label for label in side if label is not None), False) for side in pair) for pair in sides]
+        kept = [text for text, label, around in zip(texts, labels, agreed) if (around if label is None else label)]
+        assert main_text("".join(f"<div>{text}</div>" for text in texts)).splitlines() == kept
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     html = '<article><p title="a > b"> A&amp;B &amp;lt;\n\t&#x1F600;&nbsp;<b>bo</b>ld<br>on 1 < 2<br> <br>Next'
     assert main_text(html) == "A&B &lt; 😀 bold on 1 < 2\nNext"
