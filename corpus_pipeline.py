@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, sf_dir), where ``sf_dir`` is the input folder. It works on all that the stage
 before it kept. All but the last return the columns of ``documents`` and no others, with ``n_chars`` following the text.
-Null and empty texts go in the first stage, and an empty table stays empty.
+Null and empty texts go in the first stage, and an empty table stays empty. Texts of any length are handled whole.
+Repeated rows share their fate in every stage but that for near copies, which keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from firmatlas.llm.byte_bpe import read_ranks, round_trip
 from firmatlas.llm.decontamination import remove_contaminated
 from firmatlas.llm.jaccard_join import keep_one_per_component
 from firmatlas.llm.line_dedup import remove_repeated_lines
-from firmatlas.llm.quality_rules import apply_quality_rules
+from firmatlas.llm.quality_rules import QualityLimits, apply_quality_rules
 from firmatlas.llm.queries import RANKS_FILE, read_table, tokenizer_file
 from firmatlas.llm.workspace import Workspace
 
@@ -25,8 +26,15 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that nearly repeat an earlier one, and drop the documents that lose all their lines that way."""
-    return _edited(remove_repeated_lines(docs).where("n_removed = 0 OR n_removed < n_lines"))
+    """Cut lines that nearly repeat an earlier one, and drop the documents of which that leaves only a fragment.
+
+    Most of a near copy goes here, and the rest would no longer resemble its original in the next stage. So a document
+    that loses lines has to meet the quality rules' least number and least share of words again.
+    """
+    words, limits = F.regexp_count(F.col("text").cast("string"), F.lit(r"\S+")).cast("bigint"), QualityLimits()
+    cut = remove_repeated_lines(docs.select(*DOCUMENT_COLUMNS, words.alias("words_before")))
+    is_enough = (words >= limits.min_words) & (100 * words >= limits.min_left_percent * F.col("words_before"))
+    return _edited(cut.where((F.col("n_removed") == 0) | is_enough))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
