@@ -33,6 +33,14 @@ def test_every_stage_takes_effect_and_only_the_result_stays(spark, folder, scrat
     assert scratch_tables() == 1
 
 
+def test_a_near_copy_of_several_lines_leaves_no_fragment(spark, folder):
+    lines = [sentence(n, 30) for n in range(10)]
+    texts = [lines, [*lines[:9], f"and now {lines[9]}"], [lines[0], "just nine words of its own are left here"]]
+    docs = documents(spark, enumerate(map("\n".join, [*texts, [lines[0], sentence(10, 30)]])))
+    kept = by_key(corpus_pipeline.drop_repeated_lines(spark, docs, folder), "doc_id", "text")
+    assert kept == {0: "\n".join(lines), 3: sentence(10, 30)}
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [

@@ -21,6 +21,7 @@ def corpus(samples) -> str:
         (queries.repeated_passages, queries_sql.REPEATED_PASSAGES),
         (queries.quality_verdicts, queries_sql.QUALITY_VERDICTS),
         (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+        (queries.infilling_examples, queries_sql.INFILLING_EXAMPLES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
