@@ -105,7 +105,9 @@ class VoronoiJoin:
             sides += [side] * len(numbers)
             parts += [part] * len(numbers)
             centres += [None if pivot is None else pivot_nodes[pivot]] * len(numbers)
-        dealt = members.select([*_MEMBER_COLUMNS, "load"]).take(rows).rename_columns({"load": "parent_load"})
+        # Members are hashed to blocks, so a block may get nothing but candidates.
+        dealt = members.select([*_MEMBER_COLUMNS, "load"]).take(pa.array(rows, pa.int64()))
+        dealt = dealt.rename_columns({"load": "parent_load"})
         dealt = dealt.set_column(_MEMBER_COLUMNS.index("side"), "side", pa.array(sides, pa.int32()))
         dealt = dealt.append_column("part", pa.array(parts, pa.int32()))
         return dealt.append_column("pivot", pa.array(centres, pa.int64()))
@@ -144,7 +146,7 @@ class VoronoiJoin:
         close = 200 * common >= (self.percent + (100 if self.count_links else self.percent)) * union
         for cell, in_window in enumerate([nearest >= self._cell_radius - window, *in_pivot_window]):
             at_home = homes == cell
-            if sides[0]:
+            if sides.any():
                 yield cell, 1, at_home & (sides == 1), None
                 yield cell, 2, in_window & (sides == 2), None
                 continue

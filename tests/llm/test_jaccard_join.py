@@ -85,6 +85,15 @@ def test_a_long_chain_that_pivots_cannot_split_is_not_compared_block_by_block(sp
     assert sum(sent) < 10 * size
 
 
+def test_a_block_that_gets_pivots_but_no_members_is_harmless(spark, monkeypatch):
+    # Each text fills half a block, so each group of three is dealt to two blocks, and often all to the same one.
+    monkeypatch.setattr("firmatlas.llm.voronoi.BLOCK_ELEMENTS", 100)
+    rng = random.Random(9)
+    texts = [f"{body} {end}" for body in (prose(rng, 60) for _ in range(30)) for end in "abc"]
+    found = jaccard_components(documents(spark, enumerate(texts)))
+    assert by_key(found, "doc_id", "component_id") == {n: n - n % 3 for n in range(len(texts))}
+
+
 LONG = prose(random.Random(7), 100_000)
 
 # Id, text, shingles, component. The sets of ids 8 and 9 are at exactly 75 %.
