@@ -83,7 +83,7 @@ def distance_m(
 def distance_sql(
     latitude: Operand, longitude: Operand, other_latitude: Operand, other_longitude: Operand, exact_up_to_m: Operand
 ) -> str:
-    """``distance_m`` as SQL text. Here the radius may be SQL too; if it is a constant, the optimizer makes use of it."""
+    """``distance_m`` as SQL text. The radius may be SQL too; if it is a constant, the optimizer makes use of it."""
     near = _bent_chord(_position(latitude, longitude), _position(other_latitude, other_longitude))
     if not isinstance(exact_up_to_m, str) and exact_up_to_m <= NEAR_M:
         return near

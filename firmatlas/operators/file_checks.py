@@ -121,9 +121,9 @@ def unmatched_keys(files: MonthlyFiles) -> DataFrame:
 def field_profile(records: DataFrame) -> DataFrame:
     """Per folder, kind and ``field_no`` of landed records: how many values are blank, padded and distinct.
 
-    ``max_length`` comes with the first record that has it. Set beside the month before, these figures show a column that
-    has shifted or been emptied. Values are counted per file and length first, so only those counts and the distinct
-    values are shuffled.
+    ``max_length`` comes with the first record that has it. Set beside the month before, these figures show a column
+    that has shifted or been emptied. Values are counted per file and length first, so only those counts and the
+    distinct values are shuffled.
     """
     field = ["folder", "kind", "field_no"]
     values = records.select("folder", "kind", "file_path", "src_line", F.posexplode("fields")).withColumns(

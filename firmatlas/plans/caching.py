@@ -1,5 +1,7 @@
 """Keep the geocode cache."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def exchange_cache_files(run: Run, cache_files: DataFrame, path: str | None = No
     table, versions, label = run.warehouse.cache, exports(run, path, "cache"), run.label("export")
     before = table.read(as_of=run.remember("cache-before-import", table.version_number))
     imported = import_cache_files(run, cache_files)
-    version = versions.latest(label) or versions.add(label, lambda folder: on_disk.write_cache_file(table.read(), folder))
+    version = versions.latest(label) or versions.add(label, partial(on_disk.write_cache_file, table.read()))
 
     file = (version.folder / on_disk.FILE_NAME).path
     entries = cache.entries_from_members(on_disk.read_members(on_disk.list_cache_files(table.spark, file)))

@@ -81,7 +81,7 @@ def profile_plain_files(run: Run, files: DataFrame) -> Outcome:
     """Take in files that are already unpacked, of any size, and store the ``field_profile`` of their records.
 
     ``files`` has their ``uri``, ``length`` and ``file_path``; those whose name announces no kind are passed over. The
-    records, which are the details, go by folder and kind to a new version under ``unpacked``, in the form of landed ones.
+    records, which are the details, go by folder and kind to a new version under ``unpacked``, like landed ones.
     """
     warehouse, label = run.warehouse, run.label("unpacked")
 
@@ -92,7 +92,8 @@ def profile_plain_files(run: Run, files: DataFrame) -> Outcome:
 
     versions = Versions(warehouse.folder / "unpacked")
     version = versions.latest(label) or versions.add(label, write)
-    records = warehouse.spark.read.schema(deliveries.LANDED_SCHEMA).parquet(version.folder.path)
-    counts = {"records": F.expr("sum(IF(field_no = 1, n_values, 0))")}
-    profile = run.publish(warehouse.table("field_profile"), "profile", lambda: file_checks.field_profile(records), counts)
+    # The name of a partition cannot be empty, so the lack of a folder comes back as null.
+    records = warehouse.spark.read.schema(deliveries.LANDED_SCHEMA).parquet(version.folder.path).fillna({"folder": ""})
+    table, counts = warehouse.table("field_profile"), {"records": F.expr("sum(IF(field_no = 1, n_values, 0))")}
+    profile = run.publish(table, "profile", lambda: file_checks.field_profile(records), counts)
     return run.finish("profile files", profile.rows, records, records=profile.counts["records"])

@@ -57,7 +57,8 @@ def sync_month(run: Run, files: MonthlyFiles, month: str | None = None, selectio
     run.amend(registry_changes(warehouse), "sync", changes)
 
     def whole() -> DataFrame:
-        return registry.join(changes, "id", "anti").union(changes.where("action != 'retired'").select(*REGISTRY_COLUMNS))
+        staying = changes.where("action != 'retired'").select(*REGISTRY_COLUMNS)
+        return registry.join(changes, "id", "anti").union(staying)
 
     table = run.update_registry("sync", whole, changes.select("id").union(repeated.select("id")))
     figures = {name: actions.counts[name] for name in counts}

@@ -50,6 +50,7 @@ def _address(row: str, *names: str) -> str:
 _PLACE = ("cidade", "uf", "bairro", "logradouro", "numero")
 
 SYNCED_ROWS = f"""
+    WITH built AS ({BUILD_REGISTRY_BY_FILE}), stale AS ({STALE_REGISTRY_ROWS})
     SELECT old_id, {ALL_TEXTS}, {each("if(action = 'moved', NULL, #) AS #", tuple(PLACED.split(", ")))}, action FROM (
         SELECT r.id AS old_id, {each("if(b.cnpj IS NULL, r.#, nullif(b.#, '')) AS #")}, {PLACED},
             CASE WHEN r.id IS NULL THEN 'inserted'
@@ -57,16 +58,16 @@ SYNCED_ROWS = f"""
                 WHEN {_address('r', *_PLACE)} <> {_address('b', *_PLACE)} THEN 'moved'
                 WHEN list_bool_or([{each("r.# IS DISTINCT FROM nullif(b.#, '')")}]) THEN 'updated'
                 ELSE 'same' END AS action
-        FROM ({PREPARE_REGISTRY_TABLE}) AS r FULL JOIN ({BUILD_REGISTRY_BY_FILE}) AS b ON b.cnpj = r.cnpj
-        LEFT JOIN ({STALE_REGISTRY_ROWS}) AS s ON s.id = r.id)"""
+        FROM ({PREPARE_REGISTRY_TABLE}) AS r FULL JOIN built AS b ON b.cnpj = r.cnpj
+        LEFT JOIN stale AS s ON s.id = r.id)"""
 
 _NAME = ("razao_social", "logradouro", "numero")
 _NEWEST = f"coalesce(arg_max(#, id) FILTER ({filled('#')}) OVER alike, #) AS #"
 
 REPAIR_REGISTRY_KEYS = f"""
-    WITH links AS (
+    WITH built AS ({BUILD_REGISTRY_NATIONAL}), links AS (
         SELECT id, any_value(b.cnpj) AS linked
-        FROM registry AS r JOIN ({BUILD_REGISTRY_NATIONAL}) AS b ON {_address('r', *_NAME)} = {_address('b', *_NAME)}
+        FROM registry AS r JOIN built AS b ON {_address('r', *_NAME)} = {_address('b', *_NAME)}
         WHERE {digits('r.cnpj')} = '' AND {fold('r.razao_social')} <> '' GROUP BY id HAVING count(*) = 1
     ), mended AS (
         SELECT * REPLACE (if({digits('cnpj')} = '', linked, {padded('cnpj', 14)}) AS cnpj),

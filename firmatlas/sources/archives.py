@@ -94,7 +94,14 @@ class _Fetched(io.RawIOBase):
     """A file whose own failures cannot be taken for damage, as ``zipfile`` takes any ``OSError``."""
 
     def __init__(self, file: pa.NativeFile):
-        self._file, self.seek, self.tell, self.seekable = file, file.seek, file.tell, file.seekable
+        self._file, self.tell, self.seekable = file, file.tell, file.seekable
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return self._file.seek(offset, whence)
+        except pa.ArrowInvalid as before_the_start:
+            # An archive without members is shorter than what is looked for at its end.
+            raise OSError(before_the_start) from before_the_start
 
     def read(self, size: int = -1) -> bytes:
         try:

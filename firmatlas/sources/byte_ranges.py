@@ -26,7 +26,7 @@ Summarise = Callable[[bytes], list[tuple[bool, int]]]
 
 
 class Range(NamedTuple):
-    """Bytes of a file, whether they start and end ``quoted``, their ``count``, and that of the bytes ``before`` them."""
+    """Bytes of a file: whether they start and end ``quoted``; their ``count``, that ``before`` them and that of all."""
 
     uri: str
     start: int

@@ -12,10 +12,11 @@ from firmatlas.sources.folders import Location
 
 MERGE_KEY = "merge_key"
 
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_FILE = 1_000_000
 
 # A lookup of a thousand keys reads about one row group in a hundred for nothing.
 _FALSE_POSITIVES = 1e-5
+_PART = "part"
 _FEWEST_BUCKETS, _MOST_BUCKETS = 8, 1 << 16
 
 
@@ -24,19 +25,24 @@ class Ranges:
     """Files that each hold a range of the SQL expressions in ``order``, with Bloom filters on the ``probed`` columns.
 
     A filter on the leading columns of the order skips files, row groups and pages. A list of values of a probed column
-    skips the row groups that have none of them, however the values are scattered.
+    skips the row groups that have none of them, however the values are scattered. The SQL expression ``folder`` names
+    groups of rows that never share a file.
     """
 
     order: tuple[str, ...]
     probed: tuple[str, ...] = ()
-    rows_per_file: int = 1_000_000
+    folder: str | None = None
+    rows_per_file: int = ROWS_PER_FILE
     rows_per_group: int = 100_000
     rows_per_page: int = 1_000
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows in their order, which is computed once per row."""
+    def arrange(self, rows: DataFrame, files: int | None = None) -> DataFrame:
+        """The rows in their order, which is computed once per row, in so many ranges or as many as Spark sees fit."""
         ranks = {f"_rank{number}": F.expr(value) for number, value in enumerate(self.order)}
-        return rows.withColumns(ranks).repartitionByRange(*ranks).sortWithinPartitions(*ranks).drop(*ranks)
+        keys = {_PART: F.expr(self.folder), **ranks} if self.folder else ranks
+        keyed = rows.withColumns(keys)
+        ranged = keyed.repartitionByRange(files, *keys) if files else keyed.repartitionByRange(*keys)
+        return ranged.sortWithinPartitions(*keys).drop(*ranks)
 
     def write(self, arranged: DataFrame, folder: Location) -> None:
         """Write arranged rows to a new folder."""
@@ -48,7 +54,7 @@ class Ranges:
             **{f"parquet.bloom.filter.enabled#{name}": True for name in self.probed},
             **{f"parquet.bloom.filter.fpp#{name}": _FALSE_POSITIVES for name in self.probed},
         }
-        arranged.write.options(**options).parquet(folder.path)
+        arranged.write.options(**options).parquet(folder.path, partitionBy=_PART if self.folder else None)
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,7 @@ class Buckets:
     @classmethod
     def for_rows(cls, key: str, rows: int) -> "Buckets":
         """Enough buckets for a table of this size, as a power of two."""
-        needed = 1 << (rows // ROWS_PER_BUCKET).bit_length()
+        needed = 1 << (rows // ROWS_PER_FILE).bit_length()
         return cls(key, min(max(needed, _FEWEST_BUCKETS), _MOST_BUCKETS))
 
     def keyed(self, rows: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ class Buckets:
         """The folders to which these rows belong, at most ``count``."""
         return {f"bucket={number}" for (number,) in self.keyed(rows).select(self._number()).distinct().collect()}
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, files: int | None = None) -> DataFrame:
         """The rows by bucket. Those that have their ``merge_key`` come from ``opened`` and are there already."""
         return rows if MERGE_KEY in rows.columns else self.keyed(rows).repartition(self.count, MERGE_KEY)
 

@@ -4,6 +4,7 @@ A version lists the pieces that make up the table: files, or folders of one buck
 and a change rewrites only the pieces that hold a changed row.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,7 +17,7 @@ from firmatlas.errors import WarehouseError
 from firmatlas.operators.joins import with_keys_of
 from firmatlas.sources.folders import Location
 from firmatlas.sources.inputs import no_rows
-from firmatlas.sources.layouts import Buckets, Layout, Ranges
+from firmatlas.sources.layouts import ROWS_PER_FILE, Buckets, Layout, Ranges
 from firmatlas.sources.scratch import observed
 from firmatlas.sources.versions import Version, Versions
 
@@ -24,7 +25,7 @@ Counts = Mapping[str, Column]
 Verify = Callable[[DataFrame], None]
 
 # In the path of a file, the piece to which it belongs.
-_PIECE = r"([0-9]{8}-[^/]+/(?:bucket=[0-9]+(?=/[^/]+$)|[^/]+$))"
+_PIECE = r"([0-9]{8}-[^/]+/(?:bucket=[0-9]+(?=/[^/]+$)|(?:part=[^/]+/)?[^/]+$))"
 _SPARE_PIECES = 30
 
 
@@ -54,7 +55,8 @@ class Table:
     """A table in the warehouse.
 
     ``key`` identifies a row for ``amend``, and by default orders the rows. With a declared ``schema`` the table can be
-    read before its first write, as the Parquet data at ``seed`` or else as empty; columns that older data lacks are null.
+    read before its first write, as the Parquet data at ``seed`` or else as empty, and columns that older data lacks
+    are null.
     """
 
     def __init__(
@@ -90,8 +92,9 @@ class Table:
         """The current rows, or those at an earlier version number."""
         version = next((one for one in self.versions.newest_first() if as_of is None or one.number <= as_of), None)
         if version:
-            pieces = [self.versions.folder / name for name in version.facts["pieces"]] or [version.folder]
-            return _scan(pieces, self.schema or Written(version).schema)
+            pieces = [self.versions.folder / name for name in version.facts["pieces"]]
+            is_whole = all(piece.path.startswith(version.folder.path) for piece in pieces)
+            return _scan([version.folder] if is_whole else pieces, self.schema or Written(version).schema)
         if self.schema is None:
             raise WarehouseError(f"nothing has been published in {self.versions.folder.path}")
         if self.seed and self.seed.exists():
@@ -128,15 +131,16 @@ class Table:
         Small changes leave small files. Once they have doubled the table's pieces, a change rewrites all of it.
         """
         keys = rows.select(self.key) if removed is None else rows.select(self.key).union(removed.select(self.key))
-        current, touched, kept = self.versions.latest(), self.read(), []
+        current, touched, kept, files = self.versions.latest(), self.read(), [], None
         if current and len(current.facts["pieces"]) <= 2 * current.facts["pieces_when_whole"] + _SPARE_PIECES:
             placed = touched.select(*self.key, F.regexp_extract("_metadata.file_path", _PIECE, 1).alias("_piece"))
             names = {name for (name,) in with_keys_of(placed, keys, self.key).select("_piece").distinct().collect()}
             kept = [name for name in current.facts["pieces"] if name not in names]
             pieces = [self.versions.folder / name for name in names]
             touched = _scan(pieces, touched.schema) if pieces else touched.limit(0)
+            files = max(len(pieces), rows.count() // ROWS_PER_FILE + 1)
         others = touched.join(keys, self.key, "anti").select(touched.columns)
-        return self._write(others.unionByName(rows), label, kept, counts, verify)
+        return self._write(others.unionByName(rows), label, kept, counts, verify, files=files)
 
     def _write(
         self,
@@ -146,17 +150,19 @@ class Table:
         counts: Counts | None = None,
         verify: Verify | None = None,
         layout: Layout | None = None,
+        files: int | None = None,
     ) -> Written:
         layout = layout or self.current_layout()
 
         def write(folder: Location) -> dict:
-            counted, figures = observed(layout.arrange(rows) if layout else rows, counts)
+            counted, figures = observed(layout.arrange(rows, files) if layout else rows, counts)
             layout.write(counted, folder) if layout else counted.write.parquet(folder.path)
+            written = _scan([folder], rows.schema)
             if verify:
-                verify(_scan([folder], rows.schema))
+                verify(written)
             facts = {"counts": figures(), "schema": rows.schema.jsonValue()}
-            added = [name for name in folder.names() if facts["counts"]["rows"] and not name.startswith(("_", "."))]
-            pieces = kept + [f"{folder.path.rpartition('/')[2]}/{name}" for name in added]
+            added = {re.search(_PIECE, file)[1] for file in written.inputFiles() if facts["counts"]["rows"]}
+            pieces = kept + sorted(added)
             facts["pieces_when_whole"] = self.versions.latest().facts["pieces_when_whole"] if kept else len(pieces)
             return facts | {"pieces": pieces, "buckets": layout.count if isinstance(layout, Buckets) else None}
 

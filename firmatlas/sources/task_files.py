@@ -16,7 +16,7 @@ from firmatlas.sources.scratch import pin
 
 
 class File(NamedTuple):
-    """A listed file. ``file_path`` is its last folder and its name; the time is in microseconds, as exact as Hadoop's."""
+    """A listed file. ``file_path`` is its last folder and its name; the time is Hadoop's, in microseconds."""
 
     uri: str
     file_path: str

@@ -13,16 +13,20 @@ from firmatlas.sources.schemas import SCHEMAS
 from firmatlas.sources.scratch import new_scratch_folder
 from firmatlas.sources.tables import Counts, Table, Verify, Written
 
-# A city's rows lie together, along a space-filling curve, so a search by city or by bounding box skips the rest. The id
-# splits rows that share a point or have none. A few rows can be fetched by either of their keys.
-BY_PLACE = Ranges(("uf", "cidade", curve_position(), "id"), probed=("id", "cnpj"))
+# A folder per state. In it a city's rows lie together, along a space-filling curve, so a search by city or by bounding
+# box skips the rest. The id splits rows that share a point or have none. A few rows can be fetched by either key.
+BY_PLACE = Ranges(
+    ("uf", "cidade", curve_position(), "id"),
+    probed=("id", "cnpj"),
+    folder="IF(length(uf) = 2 AND uf RLIKE '[A-Z]{2}', uf, 'other')",
+)
 
 # What a load matches rows by. Rows without a cnpj match nothing, and their ids spread them over the buckets.
 LOAD_KEY = "coalesce('cnpj ' || cnpj, 'row ' || id)"
 
 
 class Registry(Table):
-    """The table of establishments. It is laid out by place or in buckets by cnpj, and each write keeps what it finds."""
+    """The table of establishments, laid out by place or in buckets by cnpj. A write keeps the layout that it finds."""
 
     def current_layout(self) -> Layout:
         """The layout of the current version."""

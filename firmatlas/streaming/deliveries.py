@@ -32,7 +32,8 @@ def delivered_files(warehouse: Warehouse) -> Table:
 def delivery_states(warehouse: Warehouse) -> Table:
     """The table that ``take_in_deliveries`` keeps, as ``deliveries.readiness`` describes it."""
     counts = ", ".join(f"n_{name} bigint" for name in ("files", "unreadable", "records", "short"))
-    return warehouse.table("deliveries", schema=f"{strings(*_FILE[:2])}, {counts}, is_ready boolean, is_current boolean")
+    schema = f"folder string, kind string, {counts}, is_ready boolean, is_current boolean"
+    return warehouse.table("deliveries", schema=schema)
 
 
 def watch_folder(
@@ -61,7 +62,8 @@ def take_in_deliveries(warehouse: Warehouse, arrivals: DataFrame, every: str | N
             F.expr("IF(bool_and(readable), count_if(is_short), 0)").alias("n_short"),
         )
         newest = pin(keep_last(counted, ["file_path"], F.substring_index("edition", "/", 1).cast("bigint")))
-        new = pin(intake.without_done(newest.where("readable")).select(*intake.key, F.lit(uuid.uuid4().hex).alias("lot")))
+        lot = F.lit(uuid.uuid4().hex).alias("lot")
+        new = pin(intake.without_done(newest.where("readable")).select(*intake.key, lot))
         if not new.isEmpty():
             records = batch.where("src_line IS NOT NULL").drop("readable")
             intake.add(lookup(records, new, intake.key, "inner").drop("edition"), lambda _: new)

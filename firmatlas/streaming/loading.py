@@ -65,8 +65,8 @@ def load_and_geocode(
 ) -> StreamingQuery:
     """Keep the registry loaded and its pending rows placed. Either stream may run ahead, repeat rows or be late.
 
-    Per cnpj the greatest ``staged_id`` wins, and per key the earliest reply. A row only ever holds a hit for its present
-    address, and no reply replaces a point that was loaded. A batch's rows and points are published together.
+    Per cnpj the greatest ``staged_id`` wins, and per key the earliest reply. A row only ever holds a hit for its
+    present address, and no reply replaces a point that was loaded. A batch's rows and points are published together.
     """
     placer, registry = Placer(warehouse, _JOB, cities, provider), warehouse.registry
     notices = warehouse.table("waiting_notices", schema=_NOTICE)
@@ -111,7 +111,7 @@ def _with_keys(staged: DataFrame, placer: Placer) -> DataFrame:
 
 
 def _newest_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stateful function has no partial aggregate, so a cnpj that floods the stream is thinned out where it is read."""
+    """A stateful function has no partial aggregate, so a cnpj that floods the stream is thinned out as it is read."""
     for batch in batches:
         newest_first = batch.sort_by([("staged_id", "descending")])
         yield newest_first.take(np.unique(newest_first["merge_key"].dictionary_encode().indices, return_index=True)[1])

@@ -15,6 +15,7 @@ from firmatlas.operators import fills, requests
 from firmatlas.operators.cache import CACHE_COLUMNS, is_hit
 from firmatlas.operators.joins import lookup, with_keys_of
 from firmatlas.operators.replies import earliest_replies, read_replies
+from firmatlas.plans.loading import last_stored_id, noting_last_id
 from firmatlas.plans.runs import Run
 from firmatlas.settings import Level, Provider
 from firmatlas.sources.schemas import (
@@ -69,19 +70,18 @@ class Placer:
         self.run = Run(warehouse, job)
         self.is_waiting = is_pending() & in_cities(cities)
         self._first_cache = self.run.remember("first-cache", warehouse.cache.version_number)
-        self._known_version: int | None = None
+        self._known_versions: tuple[int, int] | None = None
 
     def take_in(self) -> tuple[str, DataFrame] | None:
-        """Go through all rows, at the start and whenever another job has changed the registry.
+        """Go through all rows, at the start and whenever another job has changed the registry or the cache.
 
-        A row to which that job gave a point is no longer watched, and one that it moved forgets its old keys. The result
-        is the step's label and the rows with their ``keys``, or None if nothing can have changed.
+        A row to which that job gave a point is no longer watched, and one that it moved forgets its old keys. The
+        result is the step's label and the rows with their ``keys``, or None if nothing can have changed.
         """
-        registry = self.warehouse.registry
-        if registry.version_number() == self._known_version:
+        if self._versions() == self._known_versions:
             return None
-        others = (one.number for one in registry.versions.newest_first() if not one.label.startswith(self.run.label("")))
-        label = self.run.label(f"take-in-{next(others, 0)}")
+        registry = self.warehouse.registry
+        label = self.run.label(f"take-in-{self._last_foreign(registry)}-{self._last_foreign(self.warehouse.cache)}")
 
         def concerned() -> DataFrame:
             placed = with_keys_of(registry.read(), current_hits(self.warehouse), "id")
@@ -89,8 +89,8 @@ class Placer:
 
         rows = self.place(label, concerned)
         watched, requested = watch_list(self.warehouse), self._open_requests
-        watched.find(label) or watched.publish(_entries(rows), label)
-        requested.find(label) or requested.publish(_needed(watched.read()), label)
+        if not requested.find(label):
+            requested.publish(_needed(watched.publish(_entries(rows), label).rows), label)
         return label, rows
 
     def record(self, label: str, answers: DataFrame) -> DataFrame:
@@ -107,17 +107,20 @@ class Placer:
     ) -> DataFrame:
         """Take back what these stored rows were given, let ``load`` change them, and give each its best hit."""
         rows = self.run.save(label, lambda: self._decided(pin(stored()), load)).rows
-        amend_once(self.warehouse.registry, label, lambda: rows.where("differs").select(*REGISTRY_COLUMNS))
+        registry, changed = self.warehouse.registry, rows.where("differs").select(*REGISTRY_COLUMNS)
+        if not registry.find(label):
+            registry.amend(changed, label, noting_last_id(last_stored_id(registry)))
         point = {name: F.when(F.col("pos").isNotNull(), F.col(name)) for name in POINT_COLUMNS}
         hits = rows.where("pos IS NOT NULL OR had_hit").withColumns(point).select(*_HIT, "former")
         amend_once(placements(self.warehouse), label, lambda: hits)
-        self._known_version = self.warehouse.registry.version_number()
+        self._known_versions = self._versions()
         return rows
 
     def watch(self, label: str, rows: DataFrame, left: DataFrame | None = None) -> None:
         """Bring the watch list and the requests in line with placed rows, and with the entries that they have left."""
         watched, requested, entries = watch_list(self.warehouse), self._open_requests, _entries(rows)
-        watched.find(label) or watched.amend(entries, label, removed=left)
+        if not watched.find(label):
+            watched.amend(entries, label, removed=left)
         if not requested.find(label):
             keys = entries.select("cache_key")
             keys = pin((keys if left is None else keys.union(left.select("cache_key"))).distinct())
@@ -127,14 +130,23 @@ class Placer:
     def _open_requests(self) -> Table:
         return self.warehouse.table(OPEN_REQUESTS, "cache_key")
 
+    def _versions(self) -> tuple[int, int]:
+        return self.warehouse.registry.version_number(), self.warehouse.cache.version_number()
+
+    def _last_foreign(self, table: Table) -> int:
+        """The number of the newest version that another job has written."""
+        own = self.run.label("")
+        return next((one.number for one in table.versions.newest_first() if not one.label.startswith(own)), 0)
+
     def _decided(self, stored: DataFrame, load: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
-        """The rows as they are to be, with their hit, their ``keys`` and whether they ``differ`` from the stored ones."""
+        """The rows as they are to be, with their hit and their ``keys``, and whether that ``differs`` from before."""
         values = F.struct(*(name for name in REGISTRY_COLUMNS if name != STAMP_COLUMN))
         earlier = with_keys_of(placements(self.warehouse).read().where("pos IS NOT NULL"), stored, "id")
         before = stored.join(earlier.select("id", F.struct(*POINT_COLUMNS).alias("given"), "former"), "id", "left")
         marks = (F.col("geocoding_nivel") == Level.EXACT) & (F.col("geocoding_origem") == self.provider)
         still_ours = (F.struct(*POINT_COLUMNS) == F.col("given")) & marks
-        restored = {name: F.when(still_ours, F.col("former")[name]).otherwise(F.col(name)) for name in GEOCODING_COLUMNS}
+        unplaced = F.when(still_ours, F.col("former")).otherwise(F.struct(*GEOCODING_COLUMNS))
+        restored = {name: unplaced[name] for name in GEOCODING_COLUMNS}
         before = pin(before.withColumns({"stored": values, "had_hit": F.col("given").isNotNull(), **restored}))
 
         rows = pin(load(before.select(*REGISTRY_COLUMNS))) if load else before.select(*REGISTRY_COLUMNS)

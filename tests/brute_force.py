@@ -109,7 +109,7 @@ def delivery_states(archives: list[dict]) -> list[dict]:
             counts = 1, first_member(file["content"]) is None, len(records), sum(row["is_short"] for row in records)
             tallies.setdefault(folder, {name: [(0,) * 4] for name in kinds})[kind].append(counts)
     totals = {folder: {kind: [*map(sum, zip(*own[kind]))] for kind in kinds} for folder, own in tallies.items()}
-    ready = [folder for folder, own in totals.items() if all(files and not broken for files, broken, *_ in own.values())]
+    ready = [folder for folder, own in totals.items() if all(files and not bad for files, bad, *_ in own.values())]
     names = ("folder", "kind", "n_files", "n_unreadable", "n_records", "n_short", "is_ready", "is_current")
     return [
         dict(zip(names, (folder, kind, *own[kind], folder in ready, folder == max(ready, default=None))))

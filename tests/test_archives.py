@@ -89,3 +89,8 @@ def test_a_failed_read_fails_the_task_instead_of_marking_the_archive_as_damaged(
 
     with pytest.raises(archives.ReadFailure):
         list(archives.arrival_batches(Flaky(archive("1;a")), {"file_path": "Cnaes.zip"}))
+
+
+def test_an_archive_without_members_is_readable_by_path(spark, tmp_path):
+    (tmp_path / "Cnaes.zip").write_bytes(archive())
+    assert archives.probe_archives(archives.read_archive_files(spark, str(tmp_path))).first().readable

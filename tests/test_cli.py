@@ -1,8 +1,12 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from firmatlas import cli
+from tests.geocoding_rows import row
+from tests.support import write_table
 
 
 @pytest.fixture
@@ -35,3 +39,15 @@ def test_a_job_with_unusable_input_fails_with_a_message(command, caplog):
 def test_a_query_is_shown(spark, small_tables, capsys):
     assert cli.main(["query", "coverage_report", "--input", small_tables]) == 0
     assert "email_share" in capsys.readouterr().out
+
+
+def test_a_one_off_search_has_a_filtered_sorted_page_and_a_whole_sheet(spark, tmp_path, capsys):
+    shops = [row(n, -23.4, razao_social=f"SHOP {n:03d}", email="a@example.org" * (n % 2)) for n in range(110)]
+    write_table(tmp_path, "registry", [*shops, row(200, -23.4, razao_social="BAR", email="b@example.org")])
+    write_table(tmp_path, "city_centres", [row(0, -23.4)])
+    view = ["--contact", "email", "--text", "shop", "--sort", "razao_social", "--descending", "--page", "2"]
+    folders = ["--input", str(tmp_path), "--warehouse", str(tmp_path / "warehouse"), "--csv", str(tmp_path / "sheets")]
+    assert cli.main(["find", "--city", "Sarandi", *view, *folders]) == 0
+    *page, report = capsys.readouterr().out.splitlines()
+    assert re.findall(r"SHOP \d+|BAR", "".join(page)) == [f"SHOP 00{n}" for n in (9, 7, 5, 3, 1)]
+    assert len(Path(json.loads(report)["folder"], "search_0.csv").read_text().splitlines()) == 112

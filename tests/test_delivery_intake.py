@@ -79,7 +79,7 @@ def test_each_edition_lands_once_across_stops_and_a_late_broken_file_withdraws_a
 
     deliver(downloads, "2026-02/Empresas1.zip", archive("1;a")[:-9])
     assert current() == {"2026-01"}
-    assert by_key(warehouse.table("unreadable_archives").read(), "file_path", "kind") == {"2026-02/Empresas1.zip": "empresa"}
+    assert by_key(warehouse.table("unreadable_archives").read(), "folder", "kind") == {"2026-02": "empresa"}
 
     deliver(downloads, "2026-02/Empresas1.zip", archive("1;a"))
     assert (current(), intake.rows().count()) == ({"2026-02"}, 16)

@@ -274,3 +274,17 @@ def test_a_failed_call_becomes_a_reply(monkeypatch, failure, recorded):
 
     monkeypatch.setattr("urllib.request.urlopen", fail)
     assert http_get("https://geocoder.example/", {}) == recorded
+
+
+def test_a_retry_stays_requested_until_a_newer_reply_is_recorded(start, make):
+    run = start(geocode_cache=[entry(key("1")), entry(key("2"))])
+    warehouse = run.warehouse
+
+    def requested_after_another_job() -> set[str]:
+        requesting.plan_row_requests(Run(warehouse))
+        return set(by_key(warehouse.table(requesting.REQUEST_TABLE).read(), "cache_key", "provider"))
+
+    requesting.plan_retries(run, make("geocode_replies", *(reply(n, key(str(n)), status=503) for n in (1, 2))))
+    assert requested_after_another_job() == {key("1"), key("2")}
+    requesting.recorded_replies(warehouse).append(make("geocode_replies", reply(3, key("1"), minute=1)), "send")
+    assert requested_after_another_job() == {key("2")}

@@ -35,7 +35,8 @@ def test_plain_records_do_not_depend_on_where_a_file_is_cut(spark, start, tmp_pa
     dice = random.Random(range_bytes)
     texts = ["".join(dice.choices(AWKWARD, k=dice.randrange(120))) for _ in range(150)] + ['"\n' * 41, '1;"a\n\nb']
     named = {f"2026-0{number % 2}/Cnaes {number} 100%.zip": text for number, text in enumerate(texts)}
-    folder = put(tmp_path / "plain", {"notes.txt": b"1;a"} | {name: text.encode("latin-1") for name, text in named.items()})
+    contents = {name: text.encode("latin-1") for name, text in named.items()}
+    folder = put(tmp_path / "plain", contents | {"notes.txt": b"1;a"})
     expected = brute_force.landed([{"file_path": name, "content": archive(text)} for name, text in named.items()])
     outcome = landing.profile_plain_files(start(), file_table(spark, folder))
     assert_same_rows(outcome.details.select(*expected[0]), expected)
@@ -81,7 +82,8 @@ def test_json_members_do_not_depend_on_where_a_file_is_cut(spark, tmp_path, monk
 
 def test_files_on_disk_give_the_entries_of_the_same_files_in_a_table(spark, make, small_tables, tmp_path, monkeypatch):
     monkeypatch.setattr("firmatlas.sources.byte_ranges.RANGE_BYTES", 2_000)
-    files = [{"file_id": n, "content": file["content"]} for n, file in enumerate(read_rows(small_tables, "cache_files"))]
+    stored = read_rows(small_tables, "cache_files")
+    files = [{"file_id": number, "content": file["content"]} for number, file in enumerate(stored)]
     folder = put(tmp_path / "caches", {f"{file['file_id']:05d}": file["content"].encode() for file in files})
     found = entries_from_members(cache_files.read_members(cache_files.list_cache_files(spark, folder)))
     assert_same_rows(found, entries_from_files(make("cache_files", *files)))

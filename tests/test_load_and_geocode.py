@@ -10,7 +10,16 @@ from firmatlas.sources.warehouse import Warehouse
 from firmatlas.streaming import placing
 from firmatlas.streaming.loading import load_and_geocode
 from tests.geocoding_rows import key, reply, row
-from tests.support import assert_same_rows, by_key, connect, plan_of, read_rows, stopped_at, without_new_ids, write_table
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    connect,
+    plan_of,
+    read_rows,
+    stopped_at,
+    without_new_ids,
+    write_table,
+)
 
 INPUTS = ("staged_loads", "geocode_replies")
 
@@ -26,7 +35,8 @@ def test_shuffled_overlapping_batches_and_a_stop_leave_the_table_of_the_sql(spar
         write_table(tmp_path, name, rows[: len(rows) * 2 // 3], 0)
         write_table(tmp_path, name, rows[len(rows) // 3 :], 1)
     warehouse, duck = Warehouse(spark, tmp_path / "warehouse", small_tables), connect(small_tables)
-    last_id, streams = greatest_id(warehouse.registry.read()), [stream_input(spark, tmp_path, name, 1) for name in INPUTS]
+    last_id = greatest_id(warehouse.registry.read())
+    streams = [stream_input(spark, tmp_path, name, 1) for name in INPUTS]
     # The job dies after the second batch's rows are in the registry, but before their hits are noted.
     with stopped_at(monkeypatch, "batch-1", skip=3):
         load_and_geocode(warehouse, *streams).awaitTermination()

@@ -37,7 +37,8 @@ def test_a_call_pushes_its_box_into_the_scan_and_ranks_in_lanes(spark, small_tab
 
 def test_arguments_nulls_wildcards_and_later_versions(spark, start, make, tmp_path):
     codes = ["4711", "4A11", "5\\1", "", None]
-    warehouse = start(registry=[row(n, -23.4, cnae_principal=code) for n, code in enumerate(codes)] + [row(5)]).warehouse
+    located = [row(number, -23.4, cnae_principal=code) for number, code in enumerate(codes)]
+    warehouse = start(registry=[*located, row(5)]).warehouse
     define_radius_search(Warehouse.trial(spark), "near")
     define_radius_search(warehouse, "near")
 

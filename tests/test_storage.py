@@ -47,7 +47,7 @@ def test_a_change_rewrites_only_the_files_that_hold_a_changed_row(start, make, n
     table = start(registry=[{"id": n, "uf": "PR", "cidade": "MARINGA"} for n in range(1_000)]).warehouse.registry
     table.layout = replace(table.layout, rows_per_file=50)
     changes = [{1_000: "with the seed"}, {7: "changed"}, {1_001: "new"}, {8: "one file", 900: "and another"}]
-    assert [table.amend(names(rows), "change").counts["rows"] for rows in changes] == [1_001, 50, 1, 100]
+    assert [table.amend(names(rows), "change").counts["rows"] for rows in changes] == [1_001, 50, 1, 99]
     assert table.amend(names({}), "removal", removed=names({500: None})).counts["rows"] == 49
     assert table.append(names({1_002: "more"}), "more").counts["rows"] == 1
     named = {key: name for rows in changes for key, name in rows.items()} | {1_002: "more"}
