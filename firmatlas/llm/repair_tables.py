@@ -92,7 +92,7 @@ class RepairTables:
 
     @cached_property
     def _turn_tables(self) -> tuple[list[tuple[int, ...]], list[list[int]], list[list[int]]]:
-        """The vectors that can occur; and by symbol and vector after a turn, the vector before it and the added cost."""
+        """The possible vectors; and by symbol and vector after a turn, the vector before it and the added cost."""
         vectors = [tuple(COSTS[INSERT] * len(_CLOSING[state]) for state in _STATES)]
         earlier, added = ([[] for _ in range(NO_TURN + 1)] for _ in range(2))
         for after in vectors:

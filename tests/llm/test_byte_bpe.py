@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import numpy as np
@@ -8,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from firmatlas.llm.byte_bpe import SPLIT_PATTERN, Codec, decode, encode, read_ranks, round_trip
+from firmatlas.llm.queries import token_digests
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
-from tests.support import as_dicts
+from tests.support import as_dicts, by_key, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +73,9 @@ def test_stored_ids_are_decoded_and_an_unknown_one_gives_null(spark, ranks):
     odd = spark.createDataFrame([(None,), (np.array([13, 99_999], "<u4").tobytes(),)], "token_ids binary")
     decoded = decode(stored.union(odd).coalesce(1), ranks)
     assert [row["decoded"] for row in as_dicts(decoded)] == [b"Hello, world", b"", None]
+
+
+def test_the_reported_checksums_are_those_of_tiktoken_ids(spark, small_tables, expected_ids):
+    ids = {doc["doc_id"]: expected_ids(doc["text"]) for doc in read_rows(small_tables, "documents")}
+    expected = {doc_id: (len(packed) // 4, hashlib.sha256(packed).hexdigest()) for doc_id, packed in ids.items()}
+    assert by_key(token_digests(spark, small_tables), "doc_id", "n_tokens", "ids_sha256") == expected

@@ -101,7 +101,7 @@ def test_reports_equal_a_search_however_conversations_are_cut(spark, part_turns)
 
 
 def test_a_conversation_worked_by_hand(spark):
-    turns = [(0, "system", "Be brief."), (1, "user", "Hi!"), (1, "user", "Hi!"), (2, "user", "Hello."), (5, "user", "A")]
+    turns = [(0, "system", "Be brief."), *[(1, "user", "Hi!")] * 2, (2, "user", "Hello."), (5, "user", "A")]
     (row,) = as_dicts(repair_conversations(spark.createDataFrame([(7, *turn) for turn in turns], SCHEMA)))
     assert [tuple(turn.values()) for turn in row.pop("turns")] == [*turns[:2], (2, "assistant", "Hello.")]
     figures = {"gaps": 2, "blank": 0, "duplicate": 1, "truncated": 1, "illegal": 3, "cost": 5}

@@ -1,5 +1,4 @@
 import hashlib
-import io
 import random
 import re
 
@@ -53,7 +52,7 @@ def test_a_stored_corpus_is_cut_without_its_text_and_with_at_most_two_frames_rew
     stored = pin(pack_documents(documents(spark, [(n, text) for n in range(5)])).drop("text"))
     for row in as_dicts(add_digests(rearrange(stored, draw), checksum=F.col("output"))):
         assert len(row["frames"]) > 40 and len(set(row["frames"]) - set(row["output"])) <= 2
-        stream = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(b"".join(row["output"])), read_across_frames=True)
+        stream = zstandard.ZstdDecompressor().stream_reader(b"".join(row["output"]), read_across_frames=True)
         example = by_slicing(row["doc_id"], text, draw)[5].encode()
         assert (stream.read(), row["checksum"]) == (example, hashlib.sha256(example).hexdigest())
 

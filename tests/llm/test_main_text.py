@@ -64,7 +64,8 @@ def test_names_are_hints_and_only_the_leading_article_counts(html, blocks):
 def test_each_rule_has_a_say_inside_a_marked_article():
     html = f'<article><p>{PROSE}<div>{KEYWORDS}</div><p><a href="/more">{MORE}</a><p>{PROSE}'
     assert main_text(html).splitlines() == [PROSE, PROSE]
-    assert KEYWORDS in main_text(html, BlockRules(some_stop_words=0)) and KEYWORDS in main_text(html, BlockRules(short=99))
+    assert KEYWORDS in main_text(html, BlockRules(some_stop_words=0))
+    assert KEYWORDS in main_text(html, BlockRules(short=99))
     assert MORE in main_text(html, BlockRules(most_links=1))
 
 
