@@ -25,9 +25,10 @@ def test_every_stage_takes_effect_and_only_the_result_stays(spark, folder, scrat
     rows += [(5, None), (6, "too short"), (7, "spam " * 50), (8, NOTICE)]
     rows += [(9, clean[0]), (10, f"{clean[1]}s\n{sentence(10)}")]
     rows += [(11, f"{clean[2]} and a new end"), (12, sentence(12)), (12, sentence(12))]
-    rows += [(13, f"{sentence(13)} {QUESTION.upper()}")]
+    rows += [(13, f"{sentence(13)} {QUESTION.upper()}"), (14, f"{clean[3]}s\n{sentence(14, 60)}")]
     pq.write_table(table(rows), f"{folder}/documents.parquet")
-    expected = clean | {10: sentence(10), 12: sentence(12)}
+    # 10 and 14 both lose their first line. 10 is a near copy of 1, so nothing of it stays.
+    expected = clean | {12: sentence(12), 14: sentence(14, 60)}
     digests = {n: hashlib.sha256(text.encode()).hexdigest() for n, text in expected.items()}
     assert by_key(corpus_pipeline.run(spark, folder), "doc_id", "decoded_sha256") == digests
     assert scratch_tables() == 1
