@@ -11,7 +11,6 @@ from firmatlas.operators import upsert
 from firmatlas.plans.runs import Outcome, Run
 from firmatlas.sources.layouts import Buckets, Layout
 from firmatlas.sources.tables import Counts, Table, Verify, Written
-from firmatlas.sources.warehouse import LOAD_KEY
 
 
 class Purpose(StrEnum):
@@ -50,7 +49,7 @@ def prepare_registry(run: Run, purpose: Purpose | None = None) -> Outcome:
 
     def layout() -> Layout:
         by_key = Purpose(purpose) is Purpose.LOADS if purpose else isinstance(table.current_layout(), Buckets)
-        return Buckets.for_rows(LOAD_KEY, before.count()) if by_key else table.layout
+        return table.buckets_for(before.count()) if by_key else table.layout
 
     def write(label: str, check: Verify) -> Written:
         return table.publish(upsert.drop_repeated_cnpj(before)[0], label, noting_last_id(0), check, layout())

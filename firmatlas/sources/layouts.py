@@ -46,7 +46,12 @@ class Ranges:
 
     def write(self, arranged: DataFrame, folder: Location) -> None:
         """Write arranged rows to a new folder."""
-        options = {
+        arranged.write.options(**self.options).parquet(folder.path, partitionBy=_PART if self.folder else None)
+
+    @property
+    def options(self) -> dict[str, int | float | bool]:
+        """What the Parquet writer is told."""
+        return {
             "maxRecordsPerFile": self.rows_per_file,
             "parquet.block.row.count.limit": self.rows_per_group,
             "parquet.page.row.count.limit": self.rows_per_page,
@@ -54,7 +59,6 @@ class Ranges:
             **{f"parquet.bloom.filter.enabled#{name}": True for name in self.probed},
             **{f"parquet.bloom.filter.fpp#{name}": _FALSE_POSITIVES for name in self.probed},
         }
-        arranged.write.options(**options).parquet(folder.path, partitionBy=_PART if self.folder else None)
 
 
 @dataclass(frozen=True)
@@ -63,16 +67,20 @@ class Buckets:
 
     Spark knows that such rows are already partitioned by the key, so it joins them where they lie. The folders let a
     change read and rewrite only the buckets that it has rows for.
+
+    A join needs no stored order, so each bucket takes the order and the Bloom filters of ``within``. A filter that suits
+    them opens every bucket, but skips row groups and pages in each.
     """
 
     key: str
     count: int
+    within: Ranges = Ranges((MERGE_KEY,))
 
     @classmethod
-    def for_rows(cls, key: str, rows: int) -> "Buckets":
+    def for_rows(cls, key: str, rows: int, **options) -> "Buckets":
         """Enough buckets for a table of this size, as a power of two."""
         needed = 1 << (rows // ROWS_PER_FILE).bit_length()
-        return cls(key, min(max(needed, _FEWEST_BUCKETS), _MOST_BUCKETS))
+        return cls(key, min(max(needed, _FEWEST_BUCKETS), _MOST_BUCKETS), **options)
 
     def keyed(self, rows: DataFrame) -> DataFrame:
         """The rows with their ``merge_key``."""
@@ -87,10 +95,13 @@ class Buckets:
         return rows if MERGE_KEY in rows.columns else self.keyed(rows).repartition(self.count, MERGE_KEY)
 
     def write(self, arranged: DataFrame, folder: Location) -> None:
-        """Write arranged rows to a new folder."""
-        writer = arranged.withColumn("bucket", self._number()).write.partitionBy("bucket")
+        """Write arranged rows to a new folder. Spark sorts buckets by columns only, so computed ranks are stored too."""
+        ranks = {one if one in arranged.columns else f"_rank{n}": one for n, one in enumerate(self.within.order)}
+        computed = {name: F.expr(value) for name, value in ranks.items() if name != value}
+        writer = arranged.withColumns({**computed, "bucket": self._number()}).write.options(**self.within.options)
         with _catalog_name(folder.spark) as name:
-            writer.bucketBy(self.count, MERGE_KEY).sortBy(MERGE_KEY).saveAsTable(name, "parquet", path=folder.absolute)
+            bucketed = writer.partitionBy("bucket").bucketBy(self.count, MERGE_KEY).sortBy(*ranks)
+            bucketed.saveAsTable(name, "parquet", path=folder.absolute)
 
     @contextmanager
     def opened(self, table: Location, folders: Sequence[str], schema: str) -> Iterator[DataFrame]:

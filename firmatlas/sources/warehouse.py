@@ -31,7 +31,12 @@ class Registry(Table):
     def current_layout(self) -> Layout:
         """The layout of the current version."""
         latest = self.versions.latest()
-        return Buckets(LOAD_KEY, latest.facts["buckets"]) if latest and latest.facts["buckets"] else self.layout
+        buckets = latest and latest.facts["buckets"]
+        return Buckets(LOAD_KEY, buckets, self.layout) if buckets else self.layout
+
+    def buckets_for(self, rows: int) -> Buckets:
+        """The layout for loads into so many rows. Each bucket is in the order by place, so searches still skip most."""
+        return Buckets.for_rows(LOAD_KEY, rows, within=self.layout)
 
     def merge(
         self,

@@ -118,6 +118,25 @@ def test_a_small_circle_decodes_far_less_of_a_city_along_the_curve_than_by_latit
         assert 50 < len(found) < decoded < decoded_before / 3
 
 
+def test_buckets_stay_in_the_order_by_place_through_a_load_so_searches_skip_most_of_them(spark, start, make):
+    point = "-23.5 + rand(1) / 5 AS latitude", "-52 + rand(2) / 5 AS longitude"
+    rows = spark.range(80_000).selectExpr("id", "string(id) AS cnpj", "'PR' AS uf", "'MARINGA' AS cidade", *point)
+    run = start()
+    table = run.warehouse.registry
+    table.layout = replace(BY_PLACE, rows_per_page=100, rows_per_group=2_000)
+    table.publish(rows.unionByName(make("registry"), allowMissingColumns=True), "fill", layout=table.buckets_for(80_000))
+    moved = {"uf": "PR", "cidade": "MARINGA", "latitude": "-23.4", "longitude": "-51.9"}
+    loading.load_rows(run, make("staged_loads", *({"staged_id": n, "cnpj": str(n), **moved} for n in range(100))))
+    assert table.find("first.load").counts["rows"] == 80_000
+
+    found, decoded = read_with_count(radius_search(table.read(), -23.4, -51.9, 0.5), "registry")
+    near = radius_search(rows.unionByName(make("registry"), allowMissingColumns=True), -23.4, -51.9, 0.5)
+    assert {row["id"] for row in found} == {*range(100), *by_key(near, "id", "cnpj")}
+    assert len(found) < decoded < 8_000
+    found, decoded = read_with_count(table.read().where("cnpj = '41234'"), "registry")
+    assert len(found) == 1 and decoded <= 2_000
+
+
 def test_bloom_filters_let_scattered_keys_skip_most_row_groups_of_the_cache(spark, start, make, monkeypatch):
     cache, keyed = start().warehouse.cache, "sha1(string(id)) || '\\'é' AS cache_key"
     entries = spark.range(60_000).selectExpr(keyed).unionByName(make("geocode_cache"), allowMissingColumns=True)
