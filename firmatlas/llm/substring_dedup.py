@@ -36,7 +36,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     ``removed_spans``, half-open ranges of word numbers from 0.
 
     A null text stays null and has no words; a text shorter than the window stays whole. Repeats within a text, or
-    between rows with the same id, do not count. A null id comes after all others.
+    between rows with the same id, do not count. A null id comes after all others. An empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -104,8 +104,8 @@ def _positions(words: Words, starts: pa.ListArray, stops: pa.ListArray) -> tuple
 def _name_windows(window: int, batch: pa.RecordBatch) -> Named:
     words = split_words(as_bytes(batch["text"]))
     rows, starts, stops = _positions(words, batch["starts"], batch["stops"])
-    rows, first, hashes = np.repeat(rows, stops - starts), ranges(starts, stops - starts), words.hashes()
-    names = tuple(window_hashes(hashes, window, multiplier)[first] for multiplier in MULTIPLIERS)
+    rows, first = np.repeat(rows, stops - starts), ranges(starts, stops - starts)
+    names = tuple(window_hashes(words.hashes(seed), window, factor)[first] for seed, factor in enumerate(MULTIPLIERS))
     return Named(rows, first - words.bounds[rows], 1, names)
 
 

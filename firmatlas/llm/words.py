@@ -49,18 +49,23 @@ class Words(NamedTuple):
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
         return eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word."""
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of each whole word. Words that collide under one seed are no likelier to do so under another."""
         sizes = self.stops - self.starts
-        hashes = mix(self.packed(self.starts, sizes) + sizes.view(np.uint64) * MULTIPLIERS[0])
+        hashes = self._block_hashes(self.starts, sizes, seed)
         long = np.flatnonzero(sizes > 8)
         blocks = (sizes[long] - 1) // 8
         skipped = 8 * ranges(1, blocks)
         left = np.repeat(sizes[long], blocks) - skipped
-        tails = self.packed(np.repeat(self.starts[long], blocks) + skipped, left)
-        hashes[long] += np.add.reduceat(mix(tails + left.view(np.uint64) * MULTIPLIERS[0]), bounds_of(blocks)[:-1])
+        tails = self._block_hashes(np.repeat(self.starts[long], blocks) + skipped, left, seed)
+        hashes[long] += np.add.reduceat(tails, bounds_of(blocks)[:-1])
         return hashes
 
+    def _block_hashes(self, starts: np.ndarray, left: np.ndarray, seed: int) -> np.ndarray:
+        """The bytes are scrambled before the number ``left`` in their word is added, so neither can offset the other."""
+        salt = mix(np.array([seed + 1], np.uint64))
+        return mix(mix(self.packed(starts, left) ^ salt) + left.view(np.uint64) * MULTIPLIERS[0])
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of ``width`` words that lies within one text."""
         counts = np.maximum(self.counts - width + 1, 0)

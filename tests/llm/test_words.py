@@ -38,3 +38,9 @@ def test_lists_survive_packing_and_slicing():
     packed = as_binaries(np.arange(6, dtype="<u4"), np.array([0, 2, 2, 6]))
     values, bounds = from_binaries(packed[1:], "<u4")
     assert (values.tolist(), bounds.tolist()) == ([2, 3, 4, 5], [0, 0, 4])
+
+
+def test_a_difference_in_length_does_not_offset_one_in_bytes():
+    # Made up so that their bytes differ by just what one more byte of length adds.
+    found = split_words([b"\x13U\x0ef{Yt", b"Zo)I\x0e\x12\x1cA"])
+    assert len({*found.hashes(), *found.hashes(seed=1)}) == 4
