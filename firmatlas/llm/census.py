@@ -1,19 +1,21 @@
 """Which positions of each document bear a name that also occurs in another document.
 
 Names are hashes of short stretches of text, so there are about as many as the corpus has words. They are shuffled as
-packed records, a block per bucket, which costs a fraction of a row for each.
+packed records, a block per bucket, which costs a fraction of a row for each. Where there are too many buckets for
+blocks to stay large, records reach theirs in several hops through a butterfly network.
 
-Every step first applies the rule to what it holds. A name that a third of all documents share is thus settled where it
+A reader first applies the rule to what it holds. A name that a third of all documents share is thus settled where it
 is read, and only a witness or two travel on.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import as_binaries, changes, from_binaries, merge_spans, mix
@@ -23,6 +25,9 @@ from firmatlas.llm.frames import prefer_small_batches, slices, text_of
 RECORDS_AT_ONCE = 400_000
 TEXT_BYTES_PER_BUCKET = 6 << 20
 
+# The most blocks into which those records are cut. One hop so serves 25 GB of text, and two serve 100 TB.
+FAN_OUT = 4096
+
 _SPAN = np.dtype([("place", "<i8"), ("version", "<i8"), ("start", "<i4"), ("size", "<i4")])
 _BLOCKS = "bucket int, settled boolean, data binary"
 _SPANS = "key struct<place: bigint, version: bigint>, starts array<int>, stops array<int>"
@@ -51,6 +56,61 @@ def also_earlier(place: np.ndarray, first: np.ndarray, _: np.ndarray) -> tuple[n
     return place > first, place == first
 
 
+class Network(NamedTuple):
+    """Buckets whose numbers have ``hops`` digits to the ``base``. Each hop gives a record one digit of its goal.
+
+    The other digits stay those of the bucket that it came from, so all buckets share the load of every hop.
+    """
+
+    base: int
+    hops: int
+
+    @classmethod
+    def of(cls, buckets: int) -> "Network":
+        """The network of fewest hops that has at least this many buckets."""
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
+        return cls(next(base for base in count(1) if base**hops >= buckets), hops)
+
+    def blocks(self, items: np.ndarray, here: int, hop: int = 0) -> pa.RecordBatch:
+        """Pack items for one hop from the bucket ``here``. Records head for their name, settled spans for their key."""
+        settled, unit = items.dtype == _SPAN, self.base**hop
+        goals = _owners(items) if settled else items["name"][:, 0]
+        digits = (goals // np.uint64(unit) % np.uint64(self.base)).astype(np.min_scalar_type(self.base))
+        order = np.argsort(digits, kind="stable")
+        starts = np.flatnonzero(changes(digits[order]))
+        buckets = here + (digits[order[starts]].astype(np.int32) - here // unit % self.base) * unit
+        data = as_binaries(items.take(order), np.append(starts, len(items)))
+        return pa.record_batch({"bucket": buckets, "settled": np.full(len(starts), settled), "data": data})
+
+    def delivered(self, blocks: DataFrame, record: np.dtype) -> GroupedData:
+        """Take blocks that are packed for their first hop to their goals."""
+        for hop in range(1, self.hops):
+            blocks = blocks.groupBy("bucket").applyInArrow(self._relay(hop, record), _BLOCKS)
+        return blocks.groupBy("bucket")
+
+    def _relay(self, hop: int, record: np.dtype) -> Callable:
+        """A relay applies no rule. Run again on blocks in another order, it thus sends each item the same way."""
+
+        def repacked(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lot = pa.Table.from_batches(held)
+            settled = lot["settled"].to_numpy()
+            for chosen, item in ((settled, _SPAN), (~settled, record)):
+                yield self.blocks(from_binaries(lot["data"].filter(chosen), item)[0], lot["bucket"][0].as_py(), hop)
+
+        def relay(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, size = [], 0
+            for batch in blocks:
+                held.append(batch)
+                size += batch.nbytes
+                if size >= RECORDS_AT_ONCE * record.itemsize:
+                    yield from repacked(held)
+                    held, size = [], 0
+            if held:
+                yield from repacked(held)
+
+        return relay
+
+
 def bucket_count(docs: DataFrame) -> int:
     """Enough buckets for the names in these documents to be compared in bounded memory."""
     size = docs.agg(F.sum(F.octet_length(text_of()))).first()[0] or 0
@@ -64,30 +124,32 @@ def census(rows: DataFrame, name: Callable[[pa.RecordBatch], Named], rule: Rule,
     """
     prefer_small_batches(rows.sparkSession)
     record = np.dtype([("name", "<u8", (bits // 64,)), ("span", _SPAN)])
+    network = Network.of(buckets)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in slices(batch))
         for records in _gathered(map(partial(_records, name, record), parts)):
             found, witnesses = _apply(rule, records)
-            yield _settled_blocks(found, buckets)
-            yield _blocks(witnesses, witnesses["name"][:, 0], buckets, settled=False)
+            entrance = int(_owners(records["span"][:1])[0] ^ records["name"][0, 0]) % network.base**network.hops
+            yield network.blocks(_merged(found), entrance)
+            yield network.blocks(witnesses, entrance)
 
     def compare(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, fresh = [], 0
         for batch in blocks:
-            settled = batch["settled"].to_numpy(zero_copy_only=False)
+            here, settled = batch["bucket"][0].as_py(), batch["settled"].to_numpy(zero_copy_only=False)
             yield batch.filter(settled)
             held.append(from_binaries(batch["data"].filter(~settled), record)[0])
             fresh += len(held[-1])
             if fresh >= RECORDS_AT_ONCE:
                 found, witnesses = _apply(rule, _joined(held))
                 held, fresh = [witnesses], 0
-                yield _settled_blocks(found, buckets)
+                yield network.blocks(_merged(found), here)
         if fresh:
-            yield _settled_blocks(_apply(rule, _joined(held))[0], buckets)
+            yield network.blocks(_merged(_apply(rule, _joined(held))[0]), here)
 
-    posted = rows.mapInArrow(post, _BLOCKS)
-    return posted.groupBy("bucket").applyInArrow(compare, _BLOCKS).groupBy("bucket").applyInArrow(_report, _SPANS)
+    found = network.delivered(rows.mapInArrow(post, _BLOCKS), record).applyInArrow(compare, _BLOCKS)
+    return network.delivered(found, record).applyInArrow(_report, _SPANS)
 
 
 def _records(name: Callable[[pa.RecordBatch], Named], record: np.dtype, batch: pa.RecordBatch) -> np.ndarray:
@@ -108,14 +170,14 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
 
 
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    held, count = [], 0
+    held, size = [], 0
     for part in parts:
         held.append(part)
-        count += len(part)
-        if count >= RECORDS_AT_ONCE:
+        size += len(part)
+        if size >= RECORDS_AT_ONCE:
             yield _joined(held)
-            held, count = [], 0
-    if count:
+            held, size = [], 0
+    if size:
         yield _joined(held)
 
 
@@ -152,21 +214,6 @@ def _merged(spans: np.ndarray) -> np.ndarray:
     return merged
 
 
-def _settled_blocks(spans: np.ndarray, buckets: int) -> pa.RecordBatch:
-    merged = _merged(spans)
-    return _blocks(merged, _owners(merged), buckets, settled=True)
-
-
-def _blocks(items: np.ndarray, hashes: np.ndarray, buckets: int, settled: bool) -> pa.RecordBatch:
-    bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts = np.flatnonzero(changes(bucket[order]))
-    data = as_binaries(items.take(order), np.append(starts, len(items)))
-    return pa.record_batch(
-        {"bucket": bucket[order[starts]].astype(np.int32), "settled": np.full(len(starts), settled), "data": data}
-    )
-
-
 def _report(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans = np.empty(0, _SPAN)
     for more in _gathered(from_binaries(batch["data"], _SPAN)[0] for batch in blocks):

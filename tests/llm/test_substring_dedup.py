@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from firmatlas.llm.arrays import changes, mix
+from firmatlas.llm.census import FAN_OUT
 from firmatlas.llm.substring_dedup import anchors, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, in_any_order, prose, with_clashes, words
 from tests.support import as_dicts, by_key, configured
@@ -40,8 +41,9 @@ def test_anchors_are_far_fewer_than_windows():
     assert changes(anchors(mix(np.arange(10_012, dtype=np.uint64)), np.arange(10_000), 13)).mean() < 0.33
 
 
-@pytest.mark.parametrize("window", [3, 13])
-def test_removed_words_are_those_of_all_repeated_windows(spark, tiny_buffers, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(3, FAN_OUT), (13, FAN_OUT), (13, 2)])
+def test_removed_words_are_those_of_all_repeated_windows(spark, monkeypatch, tiny_buffers, window, fan_out):
+    monkeypatch.setattr("firmatlas.llm.census.FAN_OUT", fan_out)
     rng = random.Random(window)
     source = f"{prose(rng, 300)} {prose(rng, 100, vocabulary=2)} {'same ' * 40}".split()
 
