@@ -1,9 +1,10 @@
 """Find benchmark text in training documents with suffix arrays.
 
 Each task cuts its documents into shards and sorts the suffixes of each shard's words. Every suffix of every benchmark
-item is then looked up by binary search, word by word, for as long as it matches; suffixes share a search as far as they
-begin alike. The corpus is read once per block of the benchmark and never shuffled for the search. Words are compared as
-they are spelled, not by hash.
+item is then looked up by binary search, word by word, up to the length of a window; suffixes share a search as far as
+they begin alike. What is found is extended to its full length in doubling strides, so a long quotation costs little
+more per word than a short one. The corpus is read once per block of the benchmark and never shuffled for the search.
+Words are compared as they are spelled, not by hash.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.arrays import bounds_of, changes, ranges
+from firmatlas.llm.arrays import bounds_of, changes, merge_spans, ranges
 from firmatlas.llm.frames import annotate, attach, document_key, text_of
 from firmatlas.llm.words import ALPHANUMERIC, Words, as_bytes, split_words
 from firmatlas.sources.scratch import pin
@@ -49,7 +50,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     letters and any characters beyond ASCII, with A-Z in lower case.
 
     Null and empty texts have no words and match nothing. Items that share an id count as one; an item without an id
-    hits words but is not among ``item_ids``. Every document row is judged on its own.
+    hits words but is not among ``item_ids``. Every document row is judged on its own, and texts and items of any
+    length are searched whole. An empty table gives no rows, and an empty benchmark no matches.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -158,33 +160,55 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 def _longest_matches(shard: np.ndarray, items: _Items, window: int) -> tuple[np.ndarray, ...]:
     """Position, length, item and item suffix of each item's longest match at each position where it has a window."""
-    order, sizes = suffix_array(shard), np.diff(items.bounds)
-    item_of = np.repeat(np.arange(len(sizes)), sizes)
-    needed = np.minimum(sizes, window)[item_of]
-    position, length, best = np.empty((3, 0), np.int64)
-    # The results for a suffix's window lie at this distance from the window's slots in the suffix array.
-    shift = np.zeros(len(item_of), np.int64)
-    for depth, suffixes, low, high in _narrowing_ranges(shard, order, items):
-        enough = needed[suffixes] <= depth
-        suffixes, low, high = suffixes[enough], low[enough], high[enough]
-        # Where an item repeats itself, one of its suffixes stands for all that have the same range.
-        _, leaders, leader_of = np.unique(item_of[suffixes] * len(shard) + low, return_index=True, return_inverse=True)
-        start, size = low[leaders], (high - low)[leaders]
-
-        is_window = needed[suffixes] == depth
-        if is_window.any():
-            added = size * is_window[leaders]
-            shift[suffixes[is_window]] = (len(position) + bounds_of(added)[:-1] - start)[leader_of[is_window]]
-            position = np.append(position, order[ranges(start, added)])
-            length, best = (np.pad(column, (0, added.sum())) for column in (length, best))
-        reached = ranges(start + shift[suffixes[leaders]], size)
-        length[reached], best[reached] = depth, np.repeat(suffixes[leaders], size)
-    return position, length, item_of[best], best
-
-
-def _narrowing_ranges(shard: np.ndarray, order: np.ndarray, items: _Items) -> Iterator[tuple]:
-    """For 1, 2, ... words: the item suffixes whose first words occur, and their slots in the suffix array."""
-    suffixes, ends = items.suffixes, np.repeat(items.bounds[1:], np.diff(items.bounds))
+    sizes = np.diff(items.bounds)
+    needed = np.minimum(sizes, window)
+    position, item = np.hstack([np.empty((2, 0), np.int64), *_occurrences(shard, items, needed)])
+    if not len(position):
+        return position, position, item, item
+
+    # A match lies within a stretch of found windows. Stretches and quoted items make one text, in which 0 ends each
+    # stretch and -1 each item.
+    starts, stops = merge_spans(position, position + needed[item])
+    quoted, which = np.unique(item, return_inverse=True)
+    places, suffixes = ranges(starts, stops - starts + 1), ranges(items.bounds[quoted], sizes[quoted])
+    bounds, owner = bounds_of(sizes[quoted]), np.repeat(np.arange(len(quoted)), sizes[quoted])
+    text = np.concatenate([shard[places], np.insert(items.symbols[suffixes], bounds[1:], -1)], dtype=np.int64)
+    text[np.searchsorted(places, stops)] = 0
+    in_stretch, in_item = np.searchsorted(places, position), len(places) + np.arange(len(suffixes)) + owner
+    ranks = _doubled_ranks(text, int(sizes[quoted].max()))
+
+    # Of an item's sorted suffixes, one of the two between which a position's suffix belongs shares the most with it.
+    keys = owner * len(text) + ranks[-1][in_item]
+    order = np.argsort(keys)
+    slot = np.searchsorted(keys[order], which * len(text) + ranks[-1][in_stretch])
+    before, after = order[np.maximum(slot - 1, bounds[which])], order[np.minimum(slot, bounds[which + 1] - 1)]
+    shared = [_shared_lengths(ranks, in_stretch, in_item[neighbour]) for neighbour in (before, after)]
+    return position, np.maximum(*shared), item, suffixes[np.where(shared[0] >= shared[1], before, after)]
+
+
+def _doubled_ranks(text: np.ndarray, longest: int) -> list[np.ndarray]:
+    """The rank of the 1, 2, 4, ... symbols from each position on, up to more than ``longest``."""
+    ranks = [np.unique(text, return_inverse=True)[1].astype(np.int32)]
+    for doublings in range(longest.bit_length()):
+        ahead = ranks[-1].take(np.arange(len(text)) + (1 << doublings), mode="clip")
+        ranks.append(np.unique(ranks[-1] * np.int64(len(text)) + ahead, return_inverse=True)[1].astype(np.int32))
+    return ranks
+
+
+def _shared_lengths(ranks: list[np.ndarray], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For how many symbols the text reads alike from each pair of positions."""
+    length = np.zeros(len(one), np.int64)
+    for doublings, rank in reversed(list(enumerate(ranks))):
+        length[rank[one + length] == rank[other + length]] += 1 << doublings
+    return length
+
+
+def _occurrences(shard: np.ndarray, items: _Items, needed: np.ndarray) -> Iterator[np.ndarray]:
+    """Positions over items, each pair once, such that the item's ``needed`` number of words in a row start there."""
+    order, suffixes = suffix_array(shard), items.suffixes
+    item = np.searchsorted(items.bounds, suffixes, "right") - 1
+    fits = suffixes + needed[item] <= items.bounds[item + 1]
+    suffixes, item = suffixes[fits], item[fits]
     low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(order))
     depth = 0
     while len(suffixes):
@@ -196,9 +220,14 @@ def _narrowing_ranges(shard: np.ndarray, order: np.ndarray, items: _Items) -> It
         low, high = first[leader], beyond[leader]
         depth += 1
         occurs = low < high
-        yield depth, suffixes[occurs], low[occurs], high[occurs]
-        goes_on = occurs & (suffixes + depth < ends[suffixes])
-        suffixes, low, high = suffixes[goes_on], low[goes_on], high[goes_on]
+
+        # Where an item repeats itself, one of its suffixes stands for all that have the same range.
+        found = np.flatnonzero(occurs & (needed[item] == depth))
+        found = found[np.unique(item[found] * len(shard) + low[found], return_index=True)[1]]
+        counts = high[found] - low[found]
+        yield np.stack([order[ranges(low[found], counts)], np.repeat(item[found], counts)])
+        goes_on = occurs & (needed[item] > depth)
+        suffixes, item, low, high = suffixes[goes_on], item[goes_on], low[goes_on], high[goes_on]
 
 
 def _first_at_least(

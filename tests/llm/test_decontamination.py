@@ -1,11 +1,14 @@
 import random
 import re
+from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from firmatlas.llm import decontamination
 from firmatlas.llm.decontamination import find_contamination, remove_contaminated, suffix_array
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, assert_clashes_survive, documents, prose, with_clashes
 from tests.support import as_dicts, by_key
@@ -87,3 +90,42 @@ def test_odd_rows_have_defined_results(spark, items):
     clean = as_dicts(remove_contaminated(docs, benchmark))
     assert len(clean) == sum(not row["contaminated"] for row in rows) and clean[0]["contaminated"] == "mine"
     assert as_dicts(find_contamination(docs.limit(0), benchmark)) == []
+
+
+def shard_matches(texts: list[str], items: list[str], window: int) -> list[list[dict]]:
+    block = decontamination._indexed(pa.array(range(len(items)), pa.int64()), pa.array(items, pa.string()))
+    return decontamination._search(block, window, pa.array(texts, pa.string()))[1].to_pylist()
+
+
+few_words = st.lists(st.text("aabc", max_size=25).map(" ".join), min_size=1, max_size=4)
+
+
+@given(few_words, few_words, st.integers(1, 5))
+def test_longest_matches_are_those_of_comparing_all_suffixes(texts, items, window):
+    for text, matches in zip(texts, shard_matches(texts, items, window)):
+        own, expected = text.split(), {}
+        for number, item in enumerate(map(str.split, items)):
+            for start in range(len(own) if item else 0):
+                length = max(len(commonprefix([own[start:], item[at:]])) for at in range(len(item)))
+                if length >= min(window, len(item)):
+                    expected.setdefault((number, start + length), (start, length, number))
+        assert sorted(tuple(match.values())[:3] for match in matches) == sorted(expected.values())
+        for start, length, number, at in map(dict.values, matches):
+            assert items[number].split()[at : at + length] == own[start : start + length]
+        assert shard_matches([text], items, window) == [matches]
+
+
+@pytest.mark.parametrize("distinct_words", [1, 7, 100_000])
+def test_a_long_quotation_needs_no_more_searches_than_one_window(monkeypatch, distinct_words):
+    item = " ".join(f"w{n % distinct_words}" for n in range(100_000))
+    searches, search = [], decontamination._first_at_least
+
+    def counted(*ranges):
+        searches.append(len(ranges[-1]))
+        assert len(searches) <= 20
+        return search(*ranges)
+
+    monkeypatch.setattr(decontamination, "_first_at_least", counted)
+    assert shard_matches([f"as in {item} said"], [item], 10) == [
+        [{"start": 2, "length": 100_000, "item_id": 0, "item_start": 0}]
+    ]
