@@ -42,7 +42,8 @@ def jaccard_components(
     ``count_links``, ``n_links`` is the number of other rows that a row links with, which takes more comparisons.
 
     A null text or one without words has no shingles and links with nothing. Other repeated rows link with each other.
-    A null id is the ``component_id`` only if the component has no other.
+    A null id is the ``component_id`` only if the component has no other. Texts of any length are compared whole. An
+    empty table stays empty.
     """
     columns = ["n_shingles", "component_id", *["n_links"] * count_links]
     return attach(docs, document_key(), _components(docs, percent, width, count_links).select("key", *columns))

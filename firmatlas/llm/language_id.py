@@ -73,7 +73,7 @@ class LanguageModel:
         """Add ``lang_pred``, its ``family`` and a ``score`` from 0 to 1. Only ``text`` is read, and all of it.
 
         A null text or one without a letter is 'und' with a score of 0, as is every text if nothing was learned. A tie
-        goes to the name that sorts first.
+        goes to the name that sorts first. Every row is judged on its own, and an empty table stays empty.
         """
 
         def predict(texts: pa.Array) -> list:

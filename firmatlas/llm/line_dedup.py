@@ -31,7 +31,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFr
     and stay. Added are ``n_lines`` (those not blank), ``n_removed`` and ``removed_lines``, numbered from 0.
 
     A null text stays null and has no lines. Repeated rows are one document. A null id comes after all others, and
-    different texts with one id are ordered by their hash.
+    different texts with one id are ordered by their hash. Lines may have any length. An empty table stays empty.
     """
     if max_edits < 0:
         raise ValueError("the edit bound cannot be negative")

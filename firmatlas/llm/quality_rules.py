@@ -50,7 +50,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     if ``n_words_left`` is below the least number of words or the least share of them.
 
     Equal texts of a host count as one document, so copies and repeated rows do not erase each other. A null host is a
-    host of its own. A null text stays null; like an empty one it has no words and is rejected.
+    host of its own. A null text stays null; like an empty one it has no words and is rejected. Texts of any length are
+    measured whole. An empty table stays empty.
     """
     key = F.struct(F.xxhash64(F.col(host).cast("string")).alias("host"), F.unhex(F.md5(text_of())).alias("digest"))
     texts = docs.select(key.alias("key"), text_of().alias("text"))

@@ -36,7 +36,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     ``removed_spans``, half-open ranges of word numbers from 0.
 
     A null text stays null and has no words; a text shorter than the window stays whole. Repeats within a text, or
-    between rows with the same id, do not count. A null id comes after all others. An empty table gives no rows.
+    between rows with the same id, do not count. A null id comes after all others. An empty table stays empty.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

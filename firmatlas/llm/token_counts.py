@@ -46,7 +46,7 @@ def count_tokens(docs: DataFrame, pieces: Iterable[str]) -> DataFrame:
     """Add ``n_words``, ``n_tokens`` and ``n_unknown``: words that the pieces cannot spell, which count one token each.
 
     Words are separated by ASCII white space, taken as they are and may have any length. A null or empty text has
-    none. Every row is counted on its own.
+    none. Every row is counted on its own, and an empty table stays empty.
     """
     automaton = PieceAutomaton(pieces)
     counted: dict[bytes, int] = {}

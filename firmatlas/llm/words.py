@@ -50,7 +50,7 @@ class Words(NamedTuple):
         return eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
 
     def hashes(self, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of each whole word. Words that collide under one seed are no likelier to do so under another."""
+        """A 64-bit hash of each whole word. Words that collide under one seed are no likelier to under another."""
         sizes = self.stops - self.starts
         hashes = self._block_hashes(self.starts, sizes, seed)
         long = np.flatnonzero(sizes > 8)
@@ -62,7 +62,7 @@ class Words(NamedTuple):
         return hashes
 
     def _block_hashes(self, starts: np.ndarray, left: np.ndarray, seed: int) -> np.ndarray:
-        """The bytes are scrambled before the number ``left`` in their word is added, so neither can offset the other."""
+        """Bytes are scrambled before the number ``left`` in their word is added, so neither offsets the other."""
         salt = mix(np.array([seed + 1], np.uint64))
         return mix(mix(self.packed(starts, left) ^ salt) + left.view(np.uint64) * MULTIPLIERS[0])
 
