@@ -1,7 +1,13 @@
+import math
 import random
+import re
+from collections import Counter
 from string import ascii_lowercase
 
-from firmatlas.llm.language_id import fit_languages
+import numpy as np
+import pytest
+
+from firmatlas.llm.language_id import Duels, fit_languages
 from tests.llm.corpus import assert_clashes_survive, documents, with_clashes
 from tests.support import as_dicts, by_key
 
@@ -65,3 +71,48 @@ def test_a_model_of_nothing_determines_nothing(spark):
     model = fit_languages(documents(spark, []))
     assert by_key(model.predict(documents(spark, [(1, "text")], 1)), "doc_id", "lang_pred") == {1: "und"}
     assert as_dicts(model.predict(documents(spark, []))) == []
+
+
+def plain_features(text: str) -> dict[int, float]:
+    data = b" " + re.sub(rb"[^a-z\x80-\xff]", b" ", text.lower().encode()) + b"   "
+    grams = [int.from_bytes(data[at : at + size], "little") for at in range(len(data) - 3) for size in (2, 3, 4)]
+    counts = Counter(gram * 0x9E3779B1 % 2**32 >> 16 for gram in grams)
+    return {slot: math.sqrt(count / len(grams)) for slot, count in counts.items()}
+
+
+def by_gradient_descent(examples: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Minimise half the weights' squared length plus the squared hinge losses. A sign of 0 takes no part."""
+    signed = (examples * signs[:, None])[signs != 0]
+    weights, step = np.zeros(examples.shape[1]), 1 / (1 + 2 * len(signed))
+    for _ in range(1_000):
+        weights -= step * (weights - 2 * np.maximum(1 - signed @ weights, 0) @ signed)
+    return weights
+
+
+def test_predictions_are_those_of_machines_fitted_by_plain_gradient_descent(spark):
+    rng, families = random.Random(7), (["da", "no", "sv"], ["es", "pt"])
+    labels = np.array([*families[0], *families[1]] * 12)
+    texts = [written_in(rng, label) for label in labels]
+    features = list(map(plain_features, texts))
+    slots = sorted(set().union(*features))
+    vectors, is_example = np.array([[own.get(slot, 0) for slot in slots] for own in features]), np.arange(60) < 40
+
+    def margins(ours: list[str], theirs: list[str]) -> np.ndarray:
+        signs = np.isin(labels, ours).astype(int) - np.isin(labels, theirs)
+        return vectors @ by_gradient_descent(vectors, signs * is_example)
+
+    between = margins(*families)
+    worst = {a: np.min([margins([a], [b]) for b in family if b != a], axis=0) for family in families for a in family}
+    docs = documents(spark, zip(range(60), texts, labels.tolist()))
+    rows = as_dicts(fit_languages(docs.where("doc_id < 40")).predict(docs))
+    assert len(rows) == 60
+    for row in rows:
+        number = row["doc_id"]
+        language = max(families[0 if between[number] > 0 else 1], key=lambda name: worst[name][number])
+        score = math.prod((1 + math.tanh(2 * margin)) / 2 for margin in (abs(between[number]), worst[language][number]))
+        assert (row["lang_pred"], row["score"]) == (language, pytest.approx(score, abs=0.02))
+
+
+def test_a_tie_goes_to_the_name_that_sorts_first():
+    duels = Duels(["da", "no"], np.array([[1], [-1]]), np.zeros((4, 1)))
+    assert duels.winner((np.array([2]), np.array([1.0]))) == ("da", 0.5)

@@ -1,13 +1,15 @@
 import random
 import re
+from os.path import commonprefix
 
 import duckdb
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from firmatlas.llm.line_dedup import remove_repeated_lines
+from firmatlas.llm.queries import deduplicated_lines
 from tests.llm.corpus import assert_clashes_survive, documents, in_any_order, prose, with_clashes, words
-from tests.support import as_dicts, by_key, plan_of
+from tests.support import as_dicts, assert_same_rows, by_key, plan_of, read_rows
 
 
 def edited(rng: random.Random, line: str) -> str:
@@ -65,3 +67,24 @@ def test_odd_rows_have_defined_results_and_no_python_runs(spark, monkeypatch):
 
 def test_an_empty_table_stays_empty(spark):
     assert as_dicts(remove_repeated_lines(documents(spark, []))) == []
+
+
+def within_one_edit(one: str, other: str) -> bool:
+    if abs(len(one) - len(other)) > 1:
+        return False
+    at = len(commonprefix([one, other]))
+    return one[at + 1 :] in (other[at:], other[at + 1 :]) or one[at:] == other[at + 1 :]
+
+
+def test_the_report_cuts_the_sample_as_comparing_all_its_lines_does(spark, small_tables):
+    seen, expected = set(), []
+    for doc in sorted(read_rows(small_tables, "documents"), key=lambda doc: doc["doc_id"]):
+        lines, kept = doc["text"].split("\n"), []
+        for line in lines:
+            if not (words(line) and any(within_one_edit(line, earlier) for earlier in seen)):
+                kept.append(line)
+            seen.update([line] if words(line) else [])
+        counts = {"n_lines": sum(bool(words(line)) for line in lines), "n_removed": len(lines) - len(kept)}
+        expected.append({"doc_id": doc["doc_id"], **counts, "text": "\n".join(kept)})
+    assert any(row["n_removed"] for row in expected)
+    assert_same_rows(deduplicated_lines(spark, small_tables), expected)

@@ -1,8 +1,10 @@
 import random
+import re
 import string
+from collections import Counter
 
 from firmatlas.llm.quality_rules import QualityLimits, apply_quality_rules
-from tests.llm.corpus import assert_clashes_survive, documents, in_any_order, with_clashes
+from tests.llm.corpus import assert_clashes_survive, documents, in_any_order, with_clashes, words
 from tests.support import as_dicts, by_key
 
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
@@ -56,3 +58,39 @@ def test_the_limit_grows_with_the_host_up_to_a_ceiling(spark):
     judged = apply_quality_rules(documents(spark, rows), limits=QualityLimits(line_percent=10, line_ceiling=8))
     cut = judged.where("size(removed_lines) > 0").groupBy("source").count()
     assert by_key(cut, "source", "count") == {"over share": 6, "over": 9}
+
+
+def by_counting_lines(rows: list[tuple[str, str | None]], limits: QualityLimits) -> list[tuple[str, bool]]:
+    """What is left of each text of a host, and whether it is kept."""
+
+    def normal(line: str) -> tuple[str, ...]:
+        return tuple(words(re.sub("[0-9]", "0", line.lower())))
+
+    def verdict(text: str, host: str | None) -> tuple[str, bool]:
+        fellows = [set(map(normal, other.split("\n"))) for other, own in set(rows) if own == host]
+        most = max(limits.line_allowance, min(len(fellows) * limits.line_percent / 100, limits.line_ceiling))
+        uses = Counter(line for lines in fellows for line in lines if line)
+        left = "\n".join(line for line in text.split("\n") if uses[normal(line)] <= most)
+        before = words(text)
+        windows = [before[at : at + 5] for at in range(len(before) - 4)]
+        repeated = {at + step for at, window in enumerate(windows) if windows.count(window) > 1 for step in range(5)}
+        is_enough = len(words(left)) >= max(limits.min_words, limits.min_left_percent * len(before) / 100)
+        return left, is_enough and 100 * len(repeated) <= limits.max_repeat_percent * len(before)
+
+    return [verdict(*row) for row in rows]
+
+
+def test_texts_and_verdicts_are_those_of_counting_every_line(spark, tiny_buffers):
+    rng, limits = random.Random(0), QualityLimits(line_allowance=2, line_percent=10, line_ceiling=9)
+
+    def line() -> str:
+        common = f"{sentence(int(rng.expovariate(0.15)), 7)} é{rng.randrange(10)}"
+        return rng.choice([common, f" {common.upper()}\r", sentence(rng.getrandbits(30), rng.randint(1, 9)), " "])
+
+    hosts = rng.choices(["large", "medium", None], [12, 5, 1], k=200)
+    rows = [("\n".join(line() for _ in range(rng.randint(1, 9))), host) for host in hosts]
+    rows += rows[:20] * 3
+    docs = documents(spark, ((n, text, None, host) for n, (text, host) in enumerate(rows)))
+    judged = sorted(as_dicts(apply_quality_rules(docs, limits=limits)), key=lambda row: row["doc_id"])
+    assert [(row["text"], row["kept"]) for row in judged] == by_counting_lines(rows, limits)
+    assert len({(row["kept"], row["base_failed"]) for row in judged if row["removed_lines"]}) == 3

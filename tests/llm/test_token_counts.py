@@ -4,9 +4,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
+from firmatlas.llm.queries import PIECES_FILE, word_piece_counts
 from firmatlas.llm.token_counts import PieceAutomaton, count_tokens, read_word_pieces
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, with_clashes, words
-from tests.support import as_dicts
+from tests.support import as_dicts, assert_same_rows, read_rows
 
 spellings = st.text("abé", min_size=1, max_size=4)
 
@@ -48,3 +49,14 @@ def test_counts_agree_with_the_tokenizers_library(spark, tokenizers_folder, tiny
         assert (row["n_words"], row["n_tokens"], row["n_unknown"]) == expected
     assert_clashes_survive(rows)
     assert as_dicts(count_tokens(docs.limit(0), ["a"])) == []
+
+
+def test_the_report_counts_every_sample_document_as_trying_every_prefix_does(spark, small_tables, tokenizers_folder):
+    pieces = set(read_word_pieces(tokenizers_folder / PIECES_FILE))
+
+    def counted(doc: dict) -> dict:
+        counts = [greedy_count(word, pieces) for word in words(doc["text"])]
+        tokens, unknown = sum(count or 1 for count in counts), counts.count(0)
+        return {"doc_id": doc["doc_id"], "n_words": len(counts), "n_tokens": tokens, "n_unknown": unknown}
+
+    assert_same_rows(word_piece_counts(spark, small_tables), list(map(counted, read_rows(small_tables, "documents"))))
