@@ -68,8 +68,8 @@ class Buckets:
     Spark knows that such rows are already partitioned by the key, so it joins them where they lie. The folders let a
     change read and rewrite only the buckets that it has rows for.
 
-    A join needs no stored order, so each bucket takes the order and the Bloom filters of ``within``. A filter that suits
-    them opens every bucket, but skips row groups and pages in each.
+    A join needs no stored order, so each bucket takes the order and the Bloom filters of ``within``. A filter that
+    suits them opens every bucket, but skips row groups and pages in each.
     """
 
     key: str
@@ -95,7 +95,7 @@ class Buckets:
         return rows if MERGE_KEY in rows.columns else self.keyed(rows).repartition(self.count, MERGE_KEY)
 
     def write(self, arranged: DataFrame, folder: Location) -> None:
-        """Write arranged rows to a new folder. Spark sorts buckets by columns only, so computed ranks are stored too."""
+        """Write arranged rows to a new folder. Spark sorts buckets by columns only, so computed ranks are stored."""
         ranks = {one if one in arranged.columns else f"_rank{n}": one for n, one in enumerate(self.within.order)}
         computed = {name: F.expr(value) for name, value in ranks.items() if name != value}
         writer = arranged.withColumns({**computed, "bucket": self._number()}).write.options(**self.within.options)

@@ -46,11 +46,19 @@ class Registry(Table):
         counts: Counts | None = None,
         verify: Verify | None = None,
     ) -> Written:
-        """Replace the buckets that have incoming rows by ``combine(stored, incoming)``. Both have a ``merge_key``."""
+        """Replace the buckets that have incoming rows by ``combine(stored, incoming)``. Both have a ``merge_key``.
+
+        A bucket is one task's work. A merge that outgrows the buckets therefore deals the whole table into more of
+        them, in the same write. Their number at least doubles, so that stays rare.
+        """
         buckets, pieces = self.current_layout(), self.versions.latest().facts["pieces"]
         wanted = buckets.folder_names(incoming)
         touched = [piece for piece in pieces if piece.rpartition("/")[2] in wanted]
         with buckets.opened(self.versions.folder, touched, self.schema) as stored:
+            needed = self.buckets_for(max(stored.count(), incoming.count()) * buckets.count // max(len(wanted), 1))
+            if needed.count > buckets.count:
+                merged = combine(needed.arrange(self.read()), needed.arrange(incoming))
+                return self.publish(merged, label, counts, verify, needed)
             merged = combine(stored, buckets.keyed(incoming))
             return self._write(merged, label, sorted({*pieces} - {*touched}), counts, verify)
 

@@ -70,6 +70,19 @@ def test_a_small_load_rewrites_one_bucket_and_is_all_or_nothing(bucketed, make,
     assert by_key(table.read(), "id", "email") == dict.fromkeys(range(900)) | {7: "new"}
 
 
+def test_a_load_that_outgrows_the_buckets_makes_more_and_later_loads_find_their_rows(bucketed, make, monkeypatch):
+    monkeypatch.setattr("firmatlas.sources.layouts.ROWS_PER_FILE", 150)
+    table = bucketed.warehouse.registry
+    staged = make("staged_loads", *({"staged_id": n, "cnpj": str(n), "email": "new"} for n in range(600, 3_000)))
+    report = loading.load_rows(bucketed, staged).report
+    assert (report["updated"], report["inserted"], table.current_layout().count) == (200, 2_200, 32)
+
+    later = make("staged_loads", *({"staged_id": n, "cnpj": str(n), "email": "newer"} for n in (7, 2_999)))
+    assert loading.load_rows(Run(bucketed.warehouse, "second"), later).report["updated"] == 2
+    assert table.find("second.load").counts["rows"] < 300
+    assert by_key(table.read().groupBy("email").count(), "email", "count") == {None: 699, "new": 2_399, "newer": 2}
+
+
 def test_streams_and_other_jobs_keep_the_buckets_until_the_purpose_changes(spark, bucketed, make, tmp_path):
     warehouse, centre = bucketed.warehouse, {"cidade": "SARANDI", "latitude": -23.4, "longitude": -52.0}
     filling.fill_points(bucketed, make("city_centres", centre), stages=[Level.CITY])
@@ -121,16 +134,16 @@ def test_a_small_circle_decodes_far_less_of_a_city_along_the_curve_than_by_latit
 def test_buckets_stay_in_the_order_by_place_through_a_load_so_searches_skip_most_of_them(spark, start, make):
     point = "-23.5 + rand(1) / 5 AS latitude", "-52 + rand(2) / 5 AS longitude"
     rows = spark.range(80_000).selectExpr("id", "string(id) AS cnpj", "'PR' AS uf", "'MARINGA' AS cidade", *point)
-    run = start()
+    run, rows = start(), rows.unionByName(make("registry"), allowMissingColumns=True)
     table = run.warehouse.registry
     table.layout = replace(BY_PLACE, rows_per_page=100, rows_per_group=2_000)
-    table.publish(rows.unionByName(make("registry"), allowMissingColumns=True), "fill", layout=table.buckets_for(80_000))
+    table.publish(rows, "fill", layout=table.buckets_for(80_000))
     moved = {"uf": "PR", "cidade": "MARINGA", "latitude": "-23.4", "longitude": "-51.9"}
     loading.load_rows(run, make("staged_loads", *({"staged_id": n, "cnpj": str(n), **moved} for n in range(100))))
     assert table.find("first.load").counts["rows"] == 80_000
 
     found, decoded = read_with_count(radius_search(table.read(), -23.4, -51.9, 0.5), "registry")
-    near = radius_search(rows.unionByName(make("registry"), allowMissingColumns=True), -23.4, -51.9, 0.5)
+    near = radius_search(rows, -23.4, -51.9, 0.5)
     assert {row["id"] for row in found} == {*range(100), *by_key(near, "id", "cnpj")}
     assert len(found) < decoded < 8_000
     found, decoded = read_with_count(table.read().where("cnpj = '41234'"), "registry")
