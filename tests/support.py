@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 import zipfile
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
@@ -175,6 +176,31 @@ def stopped_at(monkeypatch, label: str, skip: int = 0):
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark):
+    """Make Spark forget all shuffle output once in the course of each job, after some of its tasks have finished."""
+    tracker = spark.sparkContext.statusTracker()
+    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    struck, done = {}, threading.Event()
+
+    def strike():
+        while not done.wait(0.005):
+            for job in filter(None, map(tracker.getJobInfo, set(tracker.getActiveJobsIds()) - struck.keys())):
+                last = tracker.getStageInfo(max(job.stageIds))
+                if len(job.stageIds) > 1 and last and last.numCompletedTasks:
+                    struck[job.jobId] = last.stageId
+                    outputs.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
+
+    striker = threading.Thread(target=strike)
+    striker.start()
+    try:
+        yield
+    finally:
+        done.set()
+        striker.join()
+    assert any(tracker.getStageInfo(stage).currentAttemptId for stage in struck.values()), "no stage had to be retried"
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after an action, the plan that ran."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

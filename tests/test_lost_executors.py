@@ -1,40 +1,12 @@
 """Jobs give the same results and reports when shuffle output vanishes under them, as it does with an executor."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from firmatlas.plans import loading
 from firmatlas.plans.runs import Run
 from firmatlas.queries import reports
 from firmatlas.sources.inputs import read_input
-from tests.support import AS_IF_LARGE, as_dicts, assert_same_rows, configured
-
-
-@contextmanager
-def losing_shuffle_output(spark):
-    """Make Spark forget all shuffle output once in the course of each job, after some of its tasks have finished."""
-    tracker = spark.sparkContext.statusTracker()
-    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    struck, done = {}, threading.Event()
-
-    def strike():
-        while not done.wait(0.005):
-            for job in filter(None, map(tracker.getJobInfo, set(tracker.getActiveJobsIds()) - struck.keys())):
-                last = tracker.getStageInfo(max(job.stageIds))
-                if len(job.stageIds) > 1 and last and last.numCompletedTasks:
-                    struck[job.jobId] = last.stageId
-                    outputs.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
-
-    striker = threading.Thread(target=strike)
-    striker.start()
-    try:
-        yield
-    finally:
-        done.set()
-        striker.join()
-    assert any(tracker.getStageInfo(stage).currentAttemptId for stage in struck.values()), "no stage had to be retried"
+from tests.support import AS_IF_LARGE, as_dicts, assert_same_rows, configured, losing_shuffle_output
 
 
 def loaded_with_report(spark, tables):
