@@ -301,6 +301,12 @@ class Jobs:
             return exporting.export_rows(self.run, found, args.csv, compress=False)
         return found.show(args.nearest, truncate=40)
 
+    @job("--km", "--nearest", "--activity")
+    def closest(self) -> Outcome:
+        """Store the establishments nearest to every city's centre; the details are the cities that have none."""
+        args, centres = self.args, self._input("city_centres")
+        return searching.find_closest(self.run, centres, args.nearest, args.km, args.activity)
+
     @job("--csv", "--plain")
     def export(self) -> Outcome:
         """Export the registry as CSV sorted by cnpj."""

@@ -58,7 +58,7 @@ def cutoff_values(rows: DataFrame, group: Sequence[str], value: str, limit: str,
 
     Rows are only counted, by bands of the value, so this costs a scan and no shuffle to speak of. A caller that drops
     the rows beyond the cutoff loses none of the first, and has little left to sort. A row may stand for ``weight``
-    rows of one ``value_band`` if it has their greatest value.
+    rows of one ``value_band`` if it has their greatest value. ``n_within`` counts the rows up to the cutoff.
     """
     ahead = F.sum("n").over(Window.partitionBy(*group).orderBy("band")) - F.col("n")
     return (
@@ -68,7 +68,7 @@ def cutoff_values(rows: DataFrame, group: Sequence[str], value: str, limit: str,
         .withColumn("needed", ahead < F.col(limit))
         .where("needed")
         .groupBy(*group)
-        .agg(F.max("greatest").alias("cutoff"))
+        .agg(F.max("greatest").alias("cutoff"), F.sum("n").alias("n_within"))
     )
 
 

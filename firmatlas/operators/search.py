@@ -38,6 +38,8 @@ _MATCH_COLUMNS = ("typed_city", "typed_state", *FOUND_COLUMNS)
 
 # A distance as it is shown and ranked: in hundredths of a kilometre, rounded half up.
 HUNDREDTHS_KM = "floor(distance_m / 10 + 0.5)"
+# A metre more than the greatest distance that is still rounded to a ``cutoff`` in those hundredths.
+CUTOFF_M = "cutoff * 10 + 5 + 1"
 # Each search has a ranking by city and one by radius.
 _RANKING = ("search_id", "by_radius")
 # The scan of the registry is told the typed cities if they are at most this many.
@@ -161,8 +163,7 @@ def _narrowed(forms: DataFrame, counts: DataFrame) -> DataFrame:
         .groupBy("search_id")
         .agg(
             F.expr("max(IF(by_radius, NULL, cutoff))").alias("last_id"),
-            # A metre more than the greatest distance that is still rounded to the cutoff.
-            F.expr("max(IF(by_radius, cutoff * 10 + 5 + 1, NULL))").alias("needed_m"),
+            F.expr(f"max(IF(by_radius, {CUTOFF_M}, NULL))").alias("needed_m"),
         )
     )
     radius = F.expr("IF(radius_m < needed_m, radius_m, needed_m)")

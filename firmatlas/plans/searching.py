@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.errors import InputError
-from firmatlas.functions.matching import Contact
+from firmatlas.functions.matching import Contact, has_activity
+from firmatlas.functions.points import is_precise
 from firmatlas.operators import views
+from firmatlas.operators.nearest import nearest_to_places
 from firmatlas.operators.ranking import number_rows
 from firmatlas.operators.search import SavedSearches, find_centres, search_fault
 from firmatlas.plans.caching import refresh_cache
@@ -50,6 +52,25 @@ def resolve_centres(run: Run, searches: DataFrame, centres: DataFrame, replies:
     return run.finish("resolve centres", found.rows, filled=found.counts["filled"], unanswered_requests=asked.size)
 
 
+def find_closest(run: Run, centres: DataFrame, count: int, max_km: float, activity: str | None = None) -> Outcome:
+    """Store in ``closest_establishments`` those of the activity that are nearest to each city's centre.
+
+    Only precise points count, since an approximate one may be the centre itself. The details are the cities that have
+    no such establishment within ``max_km``.
+    """
+
+    def closest() -> DataFrame:
+        rows = run.warehouse.registry.read().where(is_precise())
+        wanted = rows.where(has_activity(activity)) if activity else rows
+        return nearest_to_places(wanted, centres.withColumnRenamed("cidade", "place"), count, max_km)
+
+    table = run.warehouse.table("closest_establishments")
+    found = run.publish(table, "closest", closest, {"firsts": F.expr("count_if(row_pos = 1)")})
+    unserved = centres.join(found.rows.selectExpr("place AS cidade"), "cidade", "anti")
+    figures = {"rows_found": found.counts["rows"], "cities_served": found.counts["firsts"]}
+    return run.finish("find closest", found.rows, unserved, **figures)
+
+
 def search_city(
     run: Run,
     centres: DataFrame,

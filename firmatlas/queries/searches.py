@@ -53,6 +53,15 @@ def town_centre_businesses(spark: SparkSession, data_dir: str, radius_km: float
     return search.around_places(registry, centres.withColumnRenamed("cidade", "place"), radius_km)
 
 
+def closest_establishments(
+    spark: SparkSession, data_dir: str, activity: str | None = "47", count: int = 10, max_km: float = 200
+) -> DataFrame:
+    """For every city's centre, the nearest precisely placed establishments of an activity: by default ten shops."""
+    run = Run.trial(spark, data_dir)
+    loading.prepare_registry(run)
+    return searching.find_closest(run, read_input(spark, data_dir, "city_centres"), count, max_km, activity).rows
+
+
 def contact_text_filter(
     spark: SparkSession, data_dir: str, text: str = "Comércio", contact: Contact = Contact.BOTH
 ) -> DataFrame:

@@ -70,6 +70,18 @@ TOWN_CENTRE_BUSINESSES = f"""
     SELECT place, id, {ALL_TEXTS}, latitude, longitude, {_KILOMETRES} AS distancia_km
     FROM ({measured(_NEAR_TOWN_CENTRES)}) WHERE metres <= 1000"""
 
+_SHOPS_AND_CENTRES = f"""
+    FROM (
+        FROM ({PREPARE_REGISTRY_TABLE})
+        WHERE {PRECISE} AND (cnae_principal LIKE '47%' OR descricao_cnae LIKE '%47%'))
+    JOIN (SELECT cidade AS place, latitude AS centre_latitude, longitude AS centre_longitude FROM city_centres)
+        ON abs(latitude - centre_latitude) * 110 <= 200"""
+
+CLOSEST_ESTABLISHMENTS = f"""
+    SELECT place, row_number() OVER (PARTITION BY place ORDER BY {_KILOMETRES}, id) AS row_pos,
+        id, {ALL_TEXTS}, latitude, longitude, {_KILOMETRES} AS distancia_km
+    FROM ({measured(_SHOPS_AND_CENTRES)}) WHERE metres <= 200000 QUALIFY row_pos <= 10"""
+
 CONTACT_TEXT_FILTER = f"""
     SELECT id, {ALL_TEXTS} FROM registry
     WHERE {filled('email')} AND {filled('telefone')} AND {_mentions("'Comércio'")}"""
