@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.sources.scratch import pin
@@ -17,6 +17,9 @@ MAX_PUSHED_KEYS = 4_000
 # The most 64-bit words in a Bloom filter. As a table that is 16 MB, and of use for up to some twenty million keys.
 _FILTER_WORDS = 1 << 20
 
+# The salts that a group uses are the bits of one 64-bit number.
+_SALTS = 64
+
 
 def lookup(rows: DataFrame, answers: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Give each row the answers for its key, however many rows share that key.
@@ -33,6 +36,26 @@ def lookup(rows: DataFrame, answers: DataFrame, on: str | Sequence[str], how: st
     return rows.select("*", hashed).join(answers.select("*", hashed), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def salts_of(column: str) -> Column:
+    """The aggregate that ``salted_lookup`` needs beside a group's figures. The column tells the group's rows apart."""
+    return F.expr(f"bit_or(shiftleft(1L, {_salt(column)}))").alias("salts")
+
+
+def salted_lookup(rows: DataFrame, figures: DataFrame, on: str, column: str) -> DataFrame:
+    """Give each row the figures of its own group, which include ``salts_of(column)``. Rows of other groups go.
+
+    A large group is dealt to 64 partitions from the start, each of which can still be cut as in ``lookup``. Figures are
+    copied only for the salts that their group uses, so there are never more copies than rows.
+    """
+    used = F.expr(f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(salts, salt) = 1)")
+    copies = figures.withColumn("_salt", F.explode(used)).drop("salts")
+    return lookup(rows.withColumn("_salt", F.expr(_salt(column))), copies, [on, "_salt"], "inner").drop("_salt")
+
+
+def _salt(column: str) -> str:
+    return f"int(pmod(xxhash64('salt', `{column}`), {_SALTS}))"
+
+
 def with_keys_of(table: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows of a stored table whose key is among the ``keys``, which should be stored too.
 
