@@ -28,6 +28,7 @@ from firmatlas.plans import (
     geocoding,
     landing,
     loading,
+    lookups,
     lots,
     monthly,
     repairing,
@@ -100,6 +101,8 @@ _OPTIONS = {
     "--files": {"help": "a JSON cache file or a folder of them, instead of the table cache_files"},
     "--json": {"help": "the folder to export the cache file to"},
     "--for-stream": {"action": "store_true", "help": "send what a geocoding stream waits for"},
+    "--list": {"required": True, "help": "a Parquet table, or a .txt file with one cnpj on each line"},
+    "--column": {"default": "cnpj", "help": "the table's column that holds the cnpj"},
     "--statement": {"required": True, "help": "such as: SELECT * FROM radius_search(-23.42, -51.93, 2)"},
     "--contact": {"default": Contact.ANY, "type": Contact, "choices": list(Contact)},
     "--text": {"default": "", "help": "show only rows that mention this"},
@@ -289,7 +292,7 @@ class Jobs:
 
     @job("--statement", "--rows")
     def sql(self) -> None:
-        """Show the result of SQL over the view registry and the table function radius_search."""
+        """Show the result of SQL over the view registry and the table functions radius_search and establishment."""
         sql_access.run_sql(self.warehouse, self.args.statement).show(self.args.rows, truncate=40)
 
     @job("--centre", "--km", "--activity", "--match", "--nearest", "--csv")
@@ -307,6 +310,18 @@ class Jobs:
         args, centres = self.args, self._input("city_centres")
         return searching.find_closest(self.run, centres, args.nearest, args.km, args.activity)
 
+    @job("--list", "--column")
+    def match_list(self) -> Outcome:
+        """Store what the registry knows of each cnpj of a list; the details are the entries that it lacks."""
+        path, column, read = self.args.list, self.args.column, self.spark.read
+        listed = read.text(path).toDF(column) if path.endswith(".txt") else read.parquet(path)
+        return lookups.match_list(self.run, listed, column)
+
+    @job()
+    def preview_load(self) -> Outcome:
+        """Say what loading the staged rows would change; the details are the rows that would lose their point."""
+        return lookups.preview_load(self.run, self._input("staged_loads"))
+
     @job("--csv", "--plain")
     def export(self) -> Outcome:
         """Export the registry as CSV sorted by cnpj."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.operators import upsert
 from firmatlas.operators.joins import lookup
-from firmatlas.plans import address_lookups, exporting, loading, monthly, upkeep
+from firmatlas.plans import address_lookups, exporting, loading, lookups, monthly, upkeep
 from firmatlas.plans.building import read_monthly_files
 from firmatlas.plans.runs import Run
 from firmatlas.sources.inputs import read_input
@@ -93,6 +93,20 @@ def load_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.preview_load(read_input(spark, data_dir, "registry"), read_input(spark, data_dir, "staged_loads"))
 
 
+def preview_bucketed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``load_change_report``, from a registry in buckets of which only the staged cnpj are fetched."""
+    run = Run.trial(spark, data_dir)
+    loading.prepare_registry(run, loading.Purpose.LOADS)
+    return lookups.preview_load(run, read_input(spark, data_dir, "staged_loads")).rows
+
+
+def match_cnpj_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a registry in buckets knows of each cnpj among the staged rows, however it is spelled there."""
+    run = Run.trial(spark, data_dir)
+    loading.prepare_registry(run, loading.Purpose.LOADS)
+    return lookups.match_list(run, read_input(spark, data_dir, "staged_loads")).rows
+
+
 def prepare_registry_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry without repeated cnpj, stored ready for searches."""
     return loading.prepare_registry(Run.trial(spark, data_dir)).rows

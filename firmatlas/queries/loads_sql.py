@@ -42,6 +42,15 @@ LOAD_CHANGE_REPORT = f"""
             r.latitude IS NOT NULL AND r.longitude IS NOT NULL AND NOT {_BRINGS_POINT} AS erases_point
         FROM ({_STAGED}) AS s LEFT JOIN ({PREPARE_REGISTRY_TABLE}) AS r ON r.cnpj = s.cnpj WHERE s.cnpj IS NOT NULL)"""
 
+MATCH_CNPJ_LIST = f"""
+    WITH entries AS (
+        SELECT *, if(length({digits('typed')}) BETWEEN 1 AND 14, {padded('typed', 14)}, NULL) AS cnpj
+        FROM (SELECT coalesce(cnpj, '') AS typed, count(*) AS n_listed FROM staged_loads GROUP BY typed))
+    SELECT typed, n_listed,
+        CASE WHEN e.cnpj IS NULL THEN 'unreadable' WHEN id IS NULL THEN 'unknown' ELSE 'found' END AS outcome,
+        e.cnpj, id, {each('#', TEXTS[1:])}, {PLACED}
+    FROM entries AS e LEFT JOIN ({PREPARE_REGISTRY_TABLE}) AS r ON r.cnpj = e.cnpj"""
+
 
 def _address(row: str, *names: str) -> str:
     return f"[{each(fold(f'{row}.#'), names)}, {digits(f'{row}.cep')}]"

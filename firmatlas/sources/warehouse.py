@@ -4,13 +4,15 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmatlas.functions.curve import curve_position
+from firmatlas.operators import joins
 from firmatlas.sources.folders import Location
 from firmatlas.sources.inputs import input_location
-from firmatlas.sources.layouts import Buckets, Layout, Ranges
+from firmatlas.sources.layouts import MERGE_KEY, Buckets, Layout, Ranges
 from firmatlas.sources.schemas import SCHEMAS
-from firmatlas.sources.scratch import new_scratch_folder
+from firmatlas.sources.scratch import new_scratch_folder, pin, pin_counted
 from firmatlas.sources.tables import Counts, Table, Verify, Written
 
 # A folder per state. In it a city's rows lie together, along a space-filling curve, so a search by city or by bounding
@@ -38,6 +40,21 @@ class Registry(Table):
         """The layout for loads into so many rows. Each bucket is in the order by place, so searches still skip most."""
         return Buckets.for_rows(LOAD_KEY, rows, within=self.layout)
 
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """A stored copy of the rows that have the ``cnpj`` of a wanted row, however often that is asked for.
+
+        A few keys are named in the scan, where Bloom filters skip nearly all. Many are joined. Of a registry in
+        buckets, only those of the keys are opened, and the join shuffles the keys alone.
+        """
+        buckets, (keys, counted) = self.current_layout(), pin_counted(wanted.select("cnpj").dropna().distinct())
+        if not isinstance(buckets, Buckets):
+            return pin(joins.with_keys_of(self.read(), keys, "cnpj"))
+        keyed = buckets.keyed(keys.withColumn("id", F.lit(None)))
+        with buckets.opened(self.versions.folder, self._pieces_in(buckets.folder_names(keyed)), self.schema) as stored:
+            if counted["rows"] <= joins.MAX_PUSHED_KEYS:
+                return pin(joins.with_keys_of(stored.drop(MERGE_KEY), keys, "cnpj"))
+            return pin(stored.join(keyed, MERGE_KEY, "semi").drop(MERGE_KEY))
+
     def merge(
         self,
         incoming: DataFrame,
@@ -53,7 +70,7 @@ class Registry(Table):
         """
         buckets, pieces = self.current_layout(), self.versions.latest().facts["pieces"]
         wanted = buckets.folder_names(incoming)
-        touched = [piece for piece in pieces if piece.rpartition("/")[2] in wanted]
+        touched = self._pieces_in(wanted)
         with buckets.opened(self.versions.folder, touched, self.schema) as stored:
             needed = self.buckets_for(max(stored.count(), incoming.count()) * buckets.count // max(len(wanted), 1))
             if needed.count > buckets.count:
@@ -72,6 +89,9 @@ class Registry(Table):
     def _view(self) -> str:
         return f"registry_{hashlib.sha256(self.versions.folder.absolute.encode()).hexdigest()[:16]}"
 
+    def _pieces_in(self, bucket_folders: set[str]) -> list[str]:
+        return [piece for piece in self.versions.latest().facts["pieces"] if piece.rpartition("/")[2] in bucket_folders]
+
     def _write(self, *change, **options) -> Written:
         written = super()._write(*change, **options)
         if self.spark.conf.get(f"firmatlas.views.{self._view}", None):

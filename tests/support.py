@@ -212,7 +212,7 @@ def read_with_count(rows: DataFrame, table: str) -> tuple[list[dict], int]:
     def decoded(node) -> int:
         kind = node.getClass().getSimpleName()
         if kind == "FileSourceScanExec":
-            is_wanted = f"/{table}/" in node.relation().location().rootPaths().toString()
+            is_wanted = f"/{table}/" in node.relation().location().rootPaths().mkString("", "/", "/")
             return node.metrics().apply("numOutputRows").value() if is_wanted else 0
         if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
             return decoded(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())

@@ -6,7 +6,7 @@ import pytest
 
 from firmatlas import cli
 from tests.geocoding_rows import row
-from tests.support import write_table
+from tests.support import read_rows, write_table
 
 
 @pytest.fixture
@@ -31,6 +31,15 @@ def test_jobs_build_on_each_other_in_one_warehouse(spark, command, tmp_path):
     assert rows.count() > 0 == rows.where("latitude IS NULL").count()
 
 
+def test_a_list_is_matched_and_a_load_previewed_without_a_change_to_the_registry(command, small_tables, tmp_path):
+    numbers = (one["cnpj"] or "" for one in read_rows(small_tables, "registry"))
+    stored = next(cnpj for cnpj in numbers if re.fullmatch("[0-9]{14}", cnpj))
+    (tmp_path / "customers.txt").write_text(f"{stored[:8]}/{stored[8:]}\n1\nnone\n")
+    matched = command("match-list", "--list", str(tmp_path / "customers.txt"))
+    assert (matched["found"], matched["unknown"], matched["unreadable"]) == (1, 1, 1)
+    assert command("preview-load")["insert"] > 0 and not (tmp_path / "warehouse" / "registry").exists()
+
+
 def test_a_job_with_unusable_input_fails_with_a_message(command, caplog):
     assert command("build", "--month", "1999-01") == 1
     assert "month 1999-01 has no companies" in caplog.text
