@@ -1,12 +1,13 @@
-"""The radius search as a table function, for those who reach the warehouse through SQL."""
+"""Searches by radius and by cnpj as table functions, for those who reach the warehouse through SQL."""
 
 import re
 
 from pyspark.sql import DataFrame
 
 from firmatlas.functions import geodesy
+from firmatlas.operators.lists import CNPJ_DIGITS
 from firmatlas.operators.ranking import LANES
-from firmatlas.operators.search import DEFAULT_LIMIT, HUNDREDTHS_KM
+from firmatlas.operators.search import DEFAULT_LIMIT, FOUND_COLUMNS, HUNDREDTHS_KM
 from firmatlas.sources.schemas import POINT_COLUMNS, TEXT_COLUMNS
 from firmatlas.sources.warehouse import Warehouse
 
@@ -19,22 +20,22 @@ def define_radius_search(warehouse: Warehouse, name: str = FUNCTION_NAME) -> Non
         SELECT * FROM radius_search(-23.42, -51.93, 2, activity => '47')
 
     The arguments are ``centre_latitude``, ``centre_longitude``, ``radius_km``, ``max_rows`` (1000; null for all) and
-    ``activity``, the start of an activity code in which '%' is any text and '_' one character (null for any). A call
-    gives the nearest rows by ``distancia_km`` and id, and none if the centre or radius is null.
+    ``activity``, the start of an activity code in which '%' is any text and '_' one character (null for any). With
+    ``in_descriptions``, the activity may instead occur anywhere in the description, and '' finds rows without one too.
+    A call gives the nearest rows by ``distancia_km`` and id, and none if the centre or radius is null.
 
     The body is plain SQL, which the optimizer merges into the calling statement. Constant arguments so become a box
     that the scan of the stored table filters by. Calls see each version that this session publishes, and those of other
     sessions once the function is defined again.
     """
-    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
-        raise ValueError(f"a function's name is made of letters, digits and '_', unlike {name!r}")
     radius, centre = "(radius_km * 1000)", ("centre_latitude", "centre_longitude")
     north, east = geodesy.reach_sql(centre[0], radius)
+    pattern = r"replace(activity, r'\', r'\\') || '%'"
     warehouse.spark.sql(
         rf"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}(
+        CREATE OR REPLACE TEMPORARY FUNCTION {_checked(name)}(
             centre_latitude DOUBLE, centre_longitude DOUBLE, radius_km DOUBLE,
-            max_rows INT DEFAULT {DEFAULT_LIMIT}, activity STRING DEFAULT NULL)
+            max_rows INT DEFAULT {DEFAULT_LIMIT}, activity STRING DEFAULT NULL, in_descriptions BOOLEAN DEFAULT false)
         RETURNS TABLE
         COMMENT 'The establishments nearest to a point, within a radius on the WGS84 ellipsoid'
         RETURN WITH boxed AS (
@@ -43,7 +44,8 @@ def define_radius_search(warehouse: Warehouse, name: str = FUNCTION_NAME) -> Non
             WHERE latitude >= centre_latitude - {north} AND latitude <= centre_latitude + {north}
                 AND ({east} + abs(centre_longitude) >= 180
                     OR longitude >= centre_longitude - {east} AND longitude <= centre_longitude + {east})
-                AND (activity IS NULL OR cnae_principal ILIKE replace(activity, r'\', r'\\') || '%')
+                AND (activity IS NULL OR cnae_principal ILIKE {pattern}
+                    OR in_descriptions AND (activity = '' OR descricao_cnae ILIKE '%' || {pattern}))
         ), inside AS (
             SELECT *, {HUNDREDTHS_KM} / 100 AS distancia_km FROM boxed WHERE distance_m <= {radius}
         ), in_lanes AS (
@@ -59,8 +61,33 @@ def define_radius_search(warehouse: Warehouse, name: str = FUNCTION_NAME) -> Non
     )
 
 
+def define_establishment(warehouse: Warehouse, name: str = "establishment") -> None:
+    """Make the stored rows of one cnpj selectable, with or without its mask and its leading zeros.
+
+        SELECT razao_social, email FROM establishment('00.000.001/0001-91')
+
+    The number reaches the scan as a constant, so Bloom filters skip the row groups without it in either layout. A text
+    without digits, or with too many, finds nothing.
+    """
+    number = "regexp_replace(typed, '[^0-9]', '')"
+    warehouse.spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {_checked(name)}(typed STRING) RETURNS TABLE
+        COMMENT 'The establishment with a cnpj'
+        RETURN SELECT {", ".join(FOUND_COLUMNS)} FROM {warehouse.registry.as_view()}
+        WHERE cnpj = lpad({number}, {CNPJ_DIGITS}, '0') AND length({number}) BETWEEN 1 AND {CNPJ_DIGITS}"""
+    )
+
+
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """The result of a statement that may use ``radius_search`` and the view ``registry``, as they stand now."""
+    """The result of a statement that may use both functions and the view ``registry``, as it stands now."""
     define_radius_search(warehouse)
+    define_establishment(warehouse)
     warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW registry AS SELECT * FROM {warehouse.registry.as_view()}")
     return warehouse.spark.sql(statement)
+
+
+def _checked(name: str) -> str:
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
+        raise ValueError(f"a function's name is made of letters, digits and '_', unlike {name!r}")
+    return name

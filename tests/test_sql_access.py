@@ -1,6 +1,7 @@
 """The radius search as SQL users meet it."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -9,7 +10,7 @@ from firmatlas.plans.sql_access import define_radius_search, run_sql
 from firmatlas.queries import searches, searches_sql
 from firmatlas.sources.warehouse import Warehouse
 from tests.geocoding_rows import row
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, read_with_count
 
 
 def test_the_sample_calls_equal_their_sql(spark, tables, duck):
@@ -54,3 +55,25 @@ def test_arguments_nulls_wildcards_and_later_versions(spark, start, make, tmp_pa
     assert ids("near(-23.4, -52, 1)") == [9]
     with pytest.raises(ValueError, match="name"):
         define_radius_search(warehouse, "near; DROP")
+
+
+def test_with_descriptions_a_call_finds_what_the_search_form_does(start):
+    activities = [("4711", "Comércio de pão"), ("5611", "Bar 47"), ("1091", "PÃO e bolos"), (None, None)]
+    rows = [row(n, -23.4, cnae_principal=code, descricao_cnae=text) for n, (code, text) in enumerate(activities)]
+    warehouse = start(registry=rows).warehouse
+    for term, expected in {"47": [0, 1], "pão": [0, 2], "b_l%s": [2], "": [0, 1, 2, 3]}.items():
+        found = run_sql(warehouse, f"FROM radius_search(-23.4, -52, 1, activity => '{term}', in_descriptions => true)")
+        assert sorted(one.id for one in found.collect()) == expected
+        assert_same_rows(found, radius_search(warehouse.registry.read(), -23.4, -52, 1, activity=term))
+
+
+def test_an_establishment_is_found_by_any_spelling_without_reading_the_others(spark, start, make):
+    # Made-up numbers, scattered so that the least and greatest one of a row group rule nothing out.
+    rows = spark.range(20_000).selectExpr("id", "lpad(string(id * 7919 % 20000), 14, '0') AS cnpj")
+    warehouse = start().warehouse
+    layout = replace(warehouse.registry.layout, rows_per_group=500)
+    warehouse.registry.publish(rows.unionByName(make("registry"), allowMissingColumns=True), "fill", layout=layout)
+    spellings = {"'00.000.000/0079-19'": [1], "7919": [1], "'n/a'": [], "NULL": [], "'000000000079190'": []}
+    for typed, expected in spellings.items():
+        found, decoded = read_with_count(run_sql(warehouse, f"SELECT id FROM establishment({typed})"), "registry")
+        assert [one["id"] for one in found] == expected and decoded <= 500
