@@ -23,7 +23,7 @@ from firmatlas.llm.voronoi import VoronoiJoin
 from firmatlas.llm.words import as_bytes, split_words, window_hashes
 from firmatlas.llm.workspace import Workspace
 from firmatlas.operators.graph import connected_components
-from firmatlas.operators.joins import lookup
+from firmatlas.operators.joins import salted_lookup, salts_of
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -73,10 +73,11 @@ def _components(docs: DataFrame, percent: int, width: int, count_links: bool) ->
         roots = nodes.drop("elements").join(connected_components(links), "node", "left")
         roots = roots.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         roots = space.table(roots.withColumn("component", F.coalesce("component", "node")))
-        firsts = roots.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("key").alias("first"))
-        per_set = lookup(roots.drop("key"), firsts, "component", "inner")
+        least = F.min("doc_id").alias("component_id"), F.min("key").alias("first")
+        firsts = roots.groupBy("component").agg(*least, salts_of("node"))
+        per_set = salted_lookup(roots.drop("key"), firsts, "component", "node").withColumnRenamed("key_salts", "salts")
         rows = sets.groupBy("key", "digest").agg(F.count("*").alias("repeats"))
-        results = lookup(rows, per_set, "digest", "inner").selectExpr(
+        results = salted_lookup(rows, per_set, "digest", "key").selectExpr(
             "key",
             "size AS n_shingles",
             "component_id",
@@ -142,7 +143,8 @@ def _shingle_sets(docs: DataFrame, percent: int, width: int, space: Workspace) -
 def _distinct_sets(sets: DataFrame) -> DataFrame:
     least = (F.min(name).alias(name) for name in ("doc_id", "key", "size"))
     elements = F.first("elements", ignorenulls=True).alias("elements")
-    distinct = sets.groupBy("digest").agg(*least, F.count("*").alias("weight"), elements)
+    rows = F.count("*").alias("weight"), salts_of("key").alias("key_salts")
+    distinct = sets.groupBy("digest").agg(*least, *rows, elements)
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
 

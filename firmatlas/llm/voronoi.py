@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import changes, from_binaries, sums
 from firmatlas.llm.workspace import Workspace
-from firmatlas.operators.joins import lookup
+from firmatlas.operators.joins import lookup, salted_lookup, salts_of
 
 PIVOTS = 32
 
@@ -207,6 +207,7 @@ def _measured(members: DataFrame, space: Workspace) -> tuple[DataFrame, dict[str
         F.count("*").alias("members"),
         figures(without_side=2).alias("first"),
         figures(without_side=1).alias("second"),
+        salts_of("node"),
     )
     possible = regions.where("members > 1 AND first.size <= second.reach AND second.size <= first.reach")
     stalled = ~F.col("crowded") & (F.least("first.blocks", "second.blocks") > DENSE_BLOCKS)
@@ -215,7 +216,7 @@ def _measured(members: DataFrame, space: Workspace) -> tuple[DataFrame, dict[str
 
     own, other = F.expr("IF(side = 2, second, first)"), F.expr("IF(side = 2, first, second)")
     in_reach = (F.col("size") <= other["reach"]) & (other["size"] <= F.col("reach"))
-    measured = lookup(members, regions, "region", "inner").where(in_reach).select(
+    measured = salted_lookup(members, regions, "region", "node").where(in_reach).select(
         *_MEMBER_COLUMNS,
         "load",
         *counts,
@@ -253,8 +254,9 @@ def _marked_meetings(regions: DataFrame, marks: DataFrame, space: Workspace) ->
 
 def _links_through_pivots(cells: DataFrame) -> DataFrame:
     cores = cells.where("pivot IS NOT NULL").select("region", "node", "pivot", "weight")
-    totals = cores.groupBy("region").agg(F.sum("weight").alias("total"))
-    return lookup(cores, totals, "region", "inner").selectExpr("node", "pivot AS other", "total - weight AS links")
+    totals = cores.groupBy("region").agg(F.sum("weight").alias("total"), salts_of("node"))
+    weighed = salted_lookup(cores, totals, "region", "node")
+    return weighed.selectExpr("node", "pivot AS other", "total - weight AS links")
 
 
 def _overlaps(elements: np.ndarray, bounds: np.ndarray, pivot: np.ndarray) -> np.ndarray:
