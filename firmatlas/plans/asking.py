@@ -1,7 +1,8 @@
 """Getting answers from the geocoder while spending as few calls as possible."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,12 @@ from firmatlas.sources.inputs import no_rows
 from firmatlas.sources.schemas import SCHEMAS
 from firmatlas.sources.scratch import pin_counted
 
-# Replies are recorded after this many calls, so a stop costs at most this many calls.
+# Replies are recorded lot by lot, so a stop costs at most one lot. That is this many calls, or about this many seconds
+# of calls if the service is faster: recording takes a Spark job and a table version, however short the lot was.
 CALLS_PER_LOT = 1000
+SECONDS_PER_LOT = 20
+
+_MAX_LOT_GROWTH = 4
 
 
 def send_requests(
@@ -30,12 +35,14 @@ def send_requests(
     geocoder: Geocoder,
     limit: int | None = None,
     again: bool = False,
-    calls_per_lot: int = CALLS_PER_LOT,
+    calls_per_lot: int | None = None,
 ) -> Outcome:
     """Call the service for each of its requests that has no recorded reply yet, at most ``limit`` times.
 
     Calling this after a stop thus goes on with the rest. To ask ``again`` for what failed earlier, replies from before
     the run are disregarded. The outcome's rows are all recorded replies.
+
+    Lots follow the pace of the service. ``calls_per_lot`` fixes their size, and so the most calls that a stop repeats.
     """
     recorded = recorded_replies(run.warehouse)
     answered = recorded.read()
@@ -48,12 +55,26 @@ def send_requests(
     queue = number_rows(waiting, order, "turn").withColumn("reply_id", F.col("turn") + last_id)
     # Pinned with their turn as a plain column, the requests of a lot are read without reading the others.
     queue, counts = pin_counted(queue.where(F.col("turn") <= limit) if limit else queue)
-    for first in range(1, counts["rows"] + 1, calls_per_lot):
-        lot = queue.where(F.col("turn").between(first, first + calls_per_lot - 1))
+    for first, last in _lots(counts["rows"], calls_per_lot):
+        lot = queue.where(F.col("turn").between(first, last))
         recorded.append(geocoder.ask(lot), run.label("send"))
     return run.finish("send requests", recorded.read(), calls=counts["rows"])
 
 
+def _lots(calls: int, fixed_size: int | None) -> Iterator[tuple[int, int]]:
+    """The first and last turn of each lot. Unless it is fixed, its size follows from how long the last lot took."""
+    done, size = 0, CALLS_PER_LOT if fixed_size is None else fixed_size
+    if size < 1:
+        raise ValueError(f"a lot must have at least 1 call, not {size}")
+    while done < calls:
+        started = monotonic()
+        yield done + 1, done + size
+        done += size
+        if fixed_size is None:
+            seconds = max(monotonic() - started, SECONDS_PER_LOT / _MAX_LOT_GROWTH)
+            size = max(int(size * SECONDS_PER_LOT / seconds), CALLS_PER_LOT)
+
+
 def _next_questions(candidates: DataFrame, answers: DataFrame) -> DataFrame:
     """Each row's first unanswered key, unless an answer before it is a hit; per key, how many rows ask it."""
     return (

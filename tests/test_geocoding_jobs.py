@@ -4,7 +4,7 @@ import io
 import urllib.error
 from datetime import timedelta
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from types import SimpleNamespace
 from urllib.parse import parse_qsl, urlsplit
 
@@ -242,6 +242,24 @@ def test_live_calls_keep_the_rate_and_are_not_repeated_after_a_stop(spark, start
     assert "address=for+the+other+service" in call.body and call.body.endswith("key=made-up")
 
 
+def test_a_fast_service_is_not_held_up_by_a_write_for_every_thousand_calls(spark, start, monkeypatch):
+    monkeypatch.setattr(asking, "monotonic", count().__next__, raising=False)
+    table = requests.with_requests(spark.range(6_000).selectExpr("'RUA ' || id AS cache_key"))
+    run, service = start(), Geocoder("https://geocoder.example/", pause_seconds=0, transport=lambda *_: (200, "[]"))
+    replies = by_key(asking.send_requests(run, table, service).rows, "cache_key", "reply_id")
+    assert replies == {name: turn for turn, name in enumerate(sorted(f"RUA {n}" for n in range(6_000)), 1)}
+    assert requesting.recorded_replies(run.warehouse).version_number() == 3
+
+
+def test_lots_shrink_again_when_the_service_slows_down(monkeypatch):
+    clock, sizes = [], []
+    monkeypatch.setattr(asking, "monotonic", partial(sum, clock))
+    for (first, last), seconds in zip(asking._lots(10**6, None), [1_100, 1, 1, 10, 320, 3_500, 1]):
+        sizes.append(last - first + 1)
+        clock.append(seconds)
+    assert sizes == [1_000, 1_000, 4_000, 16_000, 32_000, 2_000, 1_000]
+
+
 def test_lanes_take_turns_whenever_they_start(monkeypatch):
     times = []
     for lane, started in enumerate([0.0, 0.0, 0.3, 7.9]):
