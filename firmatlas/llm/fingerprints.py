@@ -5,7 +5,8 @@ whether it moves on. All texts share the coins. After an inserted or lost charac
 drift until they meet, and from then on they write the same again. So k edits change about k squared steps at most.
 
 A fingerprint samples a few bits at random steps of several walks. Texts that agree in a whole band of samples are
-candidates, and their edit distance decides (after Zhang and Zhang, 2017).
+candidates, and their edit distance decides (after Zhang and Zhang, 2017). That connects most near copies at little cost.
+The exact search of ``edit_join`` then finds those that are still apart.
 """
 
 from functools import cached_property
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import bounds_of, from_binaries, mix
+from firmatlas.llm.edit_join import MAX_EDIT_PERCENT, add_sketches, bridges, suspects
 from firmatlas.llm.frames import annotate, attach, text_of
 from firmatlas.llm.words import as_strings
 from firmatlas.llm.workspace import Workspace
@@ -27,9 +29,8 @@ WALKS = 8
 SAMPLES_PER_WALK = 32
 BAND_SAMPLES = 16
 
-# Near copies are at most this many edits apart, and at most this share of the longer text.
+# Near copies are at most this many edits apart, and at most ``MAX_EDIT_PERCENT`` of the longer text.
 MAX_EDITS = 20
-MAX_EDIT_PERCENT = 10
 
 _DIGITS = WALKS * SAMPLES_PER_WALK
 _TAPE_SIZE = 1 << 16
@@ -96,7 +97,7 @@ def edit_classes(described: DataFrame, docs: DataFrame, max_edits: int = MAX_EDI
 
     A class is a chain of near copies, named by its smallest ``doc_id``; a null id names it only if it has no other.
     Each text is verified against the first text that shares each of its bands, so a bucket of any size costs one
-    comparison per member. No link is false, but the walks can miss one, the more so the more edits a short text has.
+    comparison per member. An exact search between the groups that this leaves follows, so no link is false or lost.
     Null is the empty text, equal texts and repeated rows share a class, and an empty table has no classes.
     """
     with Workspace(docs.sparkSession) as space:
@@ -200,14 +201,30 @@ def _classes(described: DataFrame, docs: DataFrame, max_edits: int, space: Works
     distinct = described.groupBy("digest", "n_chars", bands.alias("bands")).agg(F.expr("min(bigint(doc_id)) AS doc_id"))
     nodes = space.table(distinct.withColumn("node", F.monotonically_increasing_id()))
     candidates = space.table(_candidates(nodes, max_edits, space))
-    links = space.table(_verified(candidates, space.table(_texts_of(candidates, nodes, docs, space))))
+    involved = candidates.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    links = space.table(_verified(candidates, space.table(_texts_of(involved, nodes, docs, space))))
+    known = connected_components(links)
+    missed = space.table(_missed_links(_placed(nodes, known), docs, max_edits, space))
 
-    placed = nodes.join(connected_components(links), "node", "left")
-    placed = space.table(placed.selectExpr("digest", "doc_id", "coalesce(component, node) AS component"))
+    placed = _placed(nodes, connected_components(missed.union(known.select("node", "component"))))
+    placed = space.table(placed.select("digest", "doc_id", "component"))
     firsts = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return lookup(placed, firsts, "component", "inner").select("digest", "class_id")
 
 
+def _placed(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _missed_links(placed: DataFrame, docs: DataFrame, max_edits: int, space: Workspace) -> DataFrame:
+    """Links between the components of near copies that share no band, or that are not near the first of a bucket."""
+    sketches = add_sketches(docs.select(_text().alias("text"), text_digest().alias("digest"))).drop("text").distinct()
+    sketched = space.table(placed.join(sketches, "digest").select("node", "component", "n_chars", "sketch"))
+    regions = space.table(suspects(sketched, max_edits))
+    texts = _texts_of(regions, placed, docs, space).hint("merge")
+    return bridges(space.table(texts.join(regions.join(sketched, "node"), "node")), max_edits)
+
+
 def _candidates(nodes: DataFrame, max_edits: int, space: Workspace) -> DataFrame:
     """Each ``node`` with the first ``other`` of each of its buckets, and the edits ``allowed`` between the two."""
     members = nodes.select("node", "doc_id", "n_chars", F.explode("bands").alias("bucket"))
@@ -221,10 +238,9 @@ def _candidates(nodes: DataFrame, max_edits: int, space: Workspace) -> DataFrame
     return possible.select("node", "other", "allowed").distinct()
 
 
-def _texts_of(candidates: DataFrame, nodes: DataFrame, docs: DataFrame, space: Workspace) -> DataFrame:
-    """The ``text`` of every ``node`` that is part of a candidate pair."""
-    involved = candidates.select(F.explode(F.array("node", "other")).alias("node"))
-    wanted = space.table(nodes.join(involved.distinct(), "node", "semi").select("digest", "node"))
+def _texts_of(involved: DataFrame, nodes: DataFrame, docs: DataFrame, space: Workspace) -> DataFrame:
+    """The ``text`` of every ``node`` that is involved."""
+    wanted = space.table(nodes.join(involved, "node", "semi").select("digest", "node"))
     texts = docs.select(_text().alias("text"), text_digest().alias("digest"))
     return likely_among(texts, wanted, "digest").join(wanted, "digest").select("node", "text").distinct()
 

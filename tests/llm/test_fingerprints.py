@@ -1,11 +1,12 @@
 import random
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from firmatlas.llm import fingerprints
+from firmatlas.llm import edit_join, fingerprints
 from firmatlas.llm.fingerprints import WALKS, Walks, add_fingerprints, add_likeness, group_by_edits, within_edits
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, in_any_order, prose, with_clashes
 from tests.support import as_dicts, by_key
@@ -85,6 +86,33 @@ def test_near_copies_are_grouped_and_texts_with_a_shared_start_are_not(spark):
     assert all(classes[n] == n for n in range(len(texts), len(classes)))
 
 
+@given(st.lists(st.text("a\0😀", max_size=14), min_size=1, max_size=4))
+def test_pairs_verified_side_by_side_agree_with_the_full_table(texts):
+    cases = list(product(range(len(texts)), range(len(texts)), (0, 1, 2, 5, 9)))
+    expected = [edit_distance(texts[one], texts[other]) <= allowed for one, other, allowed in cases]
+    assert edit_join.Texts(texts).within_edits(*np.transpose(cases)).tolist() == expected
+
+
+@pytest.mark.parametrize("block", [None, 7])
+def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block):
+    for name in ("SKETCHES_PER_BLOCK", "TEXTS_PER_BLOCK") if block else ():
+        monkeypatch.setattr(edit_join, name, block)
+    rng = random.Random(6)
+    form = prose(rng, 300)
+    # The first text shares most bands with the two that follow, which are only near each other.
+    texts = [form + "x" * 30, form + "y" * 30, form + "y" * 29 + "z", "abcdefghi", "abcdefghij"]
+    for size in (12, 40, 80, 120, 200, 245, 600) * 2:
+        text, edits = prose(rng, size)[:size], min(size // 10, 20)
+        texts += [text, "é" * edits + text, *(with_edits(rng, text, edits + more) for more in (-1, 0, 0, 1, 3))]
+    expected = list(range(len(texts)))
+    for (n, one), (m, other) in combinations(enumerate(texts), 2):
+        if within_edits(one, other, min(max(len(one), len(other)) // 10, 20)):
+            low, high = sorted((expected[n], expected[m]))
+            expected = [low if name == high else name for name in expected]
+    assert expected[:5] == [0, 1, 1, 3, 3]
+    assert by_key(group_by_edits(documents(spark, enumerate(texts))), "doc_id", "class_id") == dict(enumerate(expected))
+
+
 def test_a_crowd_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch):
     verified, compared = fingerprints._verified, []
 
