@@ -22,7 +22,7 @@ from firmatlas.sources.schemas import POINT_COLUMNS, TEXT_COLUMNS, strings
 from firmatlas.sources.scratch import pin
 from firmatlas.sources.warehouse import Warehouse
 from firmatlas.streaming.batches import start_stream
-from firmatlas.streaming.placing import Placer, deciding_answers
+from firmatlas.streaming.placing import Placer
 
 _JOB = "load-and-geocode"
 _STAGED = f"staged struct<staged_id bigint, {strings(*TEXT_COLUMNS)}, latitude double, longitude double>"
@@ -72,32 +72,29 @@ def load_and_geocode(
     notices = warehouse.table("waiting_notices", schema=_NOTICE)
     prepare_registry(placer.run)
 
-    def take_in() -> None:
-        label, rows = placer.take_in() or (None, None)
-        if label and not notices.find(label):
-            waiting = rows.where(has_text("cnpj") & F.col("keys").isNotNull())
-            notices.publish(waiting.selectExpr("'cnpj ' || cnpj AS merge_key", "keys.cache_key AS waits_for"), label)
-
     def apply(batch: DataFrame, label: str) -> None:
-        take_in()
         fresh = batch.where("staged IS NOT NULL").select("staged.*", "left")
-        woken = placer.record(label, batch.where("staged IS NULL").select(*CACHE_COLUMNS))
 
-        def concerned() -> DataFrame:
-            return with_keys_of(registry.read(), fresh.where(has_text("cnpj")), "cnpj").union(woken).distinct()
+        def touched() -> DataFrame:
+            return with_keys_of(registry.read(), fresh.where(has_text("cnpj")), "cnpj")
 
         def load(stored: DataFrame) -> DataFrame:
             return upsert.apply_load(stored, pin(upsert.plan_load(stored, fresh)), last_stored_id(registry))
 
-        rows = placer.place(label, concerned, load)
-        left = fresh.select("cnpj", F.explode("left").alias("cache_key")).join(rows.select("cnpj", "id"), "cnpj")
-        placer.watch(label, rows, pin(left))
+        rows, left = placer.place(label, batch.where("staged IS NULL").select(*CACHE_COLUMNS), touched, load), None
+        if not placer.is_taking_in(label):
+            retired = fresh.select("cnpj", F.explode("left").alias("cache_key"))
+            left = pin(retired.join(rows.select("cnpj", "id"), "cnpj"))
+        elif not notices.find(label):
+            waiting = rows.where(has_text("cnpj") & F.col("keys").isNotNull())
+            notices.publish(waiting.selectExpr("'cnpj ' || cnpj AS merge_key", "keys.cache_key AS waits_for"), label)
+        placer.watch(label, rows, left)
 
-    take_in()
+    notices.versions.folder.make_folder()
     noticed = warehouse.spark.readStream.schema(_NOTICE).parquet(notices.versions.folder.path, recursiveFileLookup=True)
     arrivals = _with_keys(staged, placer).unionByName(noticed, allowMissingColumns=True).groupBy("merge_key")
     loads = arrivals.transformWithState(_Establishment(), f"{_STAGED}, left array<string>", "Update", "None")
-    changes = loads.unionByName(deciding_answers(replies), allowMissingColumns=True)
+    changes = loads.unionByName(placer.answers(replies), allowMissingColumns=True)
     return start_stream(warehouse, _JOB, changes, apply, every)
 
 

@@ -18,6 +18,7 @@ from firmatlas.operators.replies import earliest_replies, read_replies
 from firmatlas.plans.loading import last_stored_id, noting_last_id
 from firmatlas.plans.runs import Run
 from firmatlas.settings import Level, Provider
+from firmatlas.sources.inputs import no_rows
 from firmatlas.sources.schemas import (
     GEOCODING_COLUMNS,
     POINT_COLUMNS,
@@ -27,13 +28,14 @@ from firmatlas.sources.schemas import (
     strings,
 )
 from firmatlas.sources.scratch import pin
-from firmatlas.sources.tables import Table
+from firmatlas.sources.tables import Table, Written
 from firmatlas.sources.warehouse import Warehouse
 from firmatlas.streaming.batches import amend_once
 
 OPEN_REQUESTS = "open_requests"
 
 _HIT = ("id", "pos", *POINT_COLUMNS, "reply_id")
+_START = "cache_key string"
 
 
 def placements(warehouse: Warehouse) -> Table:
@@ -63,6 +65,10 @@ class Placer:
 
     Each step first saves what it is going to change, and then changes every table at most once, so it can be repeated
     after a stop at any point. The table ``open_requests`` has the keys that some row needs, each once.
+
+    The first batch takes in all rows, and so does the next one whenever another job has changed the registry or the
+    cache. A row to which that job gave a point is no longer watched, and one that it moved forgets its old keys. The
+    batch's own changes go into the same pass, so no row is placed and no table is written twice for it.
     """
 
     def __init__(self, warehouse: Warehouse, job: str, cities: Sequence[str], provider: Provider):
@@ -70,55 +76,59 @@ class Placer:
         self.run = Run(warehouse, job)
         self.is_waiting = is_pending() & in_cities(cities)
         self._first_cache = self.run.remember("first-cache", warehouse.cache.version_number)
-        self._known_versions: tuple[int, int] | None = None
+        self._known_versions, self._take_in = self._versions(), self._take_in_step()
+
+    def answers(self, replies: DataFrame) -> DataFrame:
+        """The stream of ``deciding_answers``. If rows have to be taken in, it has a batch even without a reply."""
+        spark, starts = self.warehouse.spark, Table(self.run.folder / "starts")
+        # A new file starts a batch, though it has no rows.
+        self.run.publish(starts, self._take_in, lambda: no_rows(spark, _START))
+        started = spark.readStream.schema(_START).parquet(starts.versions.folder.path, recursiveFileLookup=True)
+        return started.unionByName(deciding_answers(replies), allowMissingColumns=True)
 
-    def take_in(self) -> tuple[str, DataFrame] | None:
-        """Go through all rows, at the start and whenever another job has changed the registry or the cache.
+    def place(
+        self,
+        label: str,
+        answers: DataFrame,
+        touched: Callable[[], DataFrame] | None = None,
+        load: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Cache a batch's answers, and place the stored rows that they concern or that are ``touched`` by a load.
 
-        A row to which that job gave a point is no longer watched, and one that it moved forgets its old keys. The
-        result is the step's label and the rows with their ``keys``, or None if nothing can have changed.
+        What these rows were given is taken back, ``load`` changes them, and each gets its best hit.
         """
-        if self._versions() == self._known_versions:
-            return None
         registry = self.warehouse.registry
-        label = self.run.label(f"take-in-{self._last_foreign(registry)}-{self._last_foreign(self.warehouse.cache)}")
+        if self._versions() != self._known_versions:
+            self._take_in = self._take_in_step()
+        new = self._record(label, answers)
 
-        def concerned() -> DataFrame:
-            placed = with_keys_of(registry.read(), current_hits(self.warehouse), "id")
-            return registry.read().where(self.is_waiting).union(placed.where(~self.is_waiting))
+        def decided() -> DataFrame:
+            stored = self._woken(new) if self.run.recall(self._take_in) else self._all_concerned()
+            # A city's rows lie together, so without a shuffle a few tasks would work out all the keys.
+            stored = stored.union(touched()).repartition("id").distinct() if touched else stored.repartition("id")
+            return self._decided(pin(stored), load)
 
-        rows = self.place(label, concerned)
-        watched, requested = watch_list(self.warehouse), self._open_requests
-        if not requested.find(label):
-            requested.publish(_needed(watched.publish(_entries(rows), label).rows), label)
-        return label, rows
-
-    def record(self, label: str, answers: DataFrame) -> DataFrame:
-        """Cache the answers, except for keys that the cache had at the first start. Returns the rows they concern."""
-        cache = self.warehouse.cache
-        settled = with_keys_of(cache.read(as_of=self._first_cache), answers, "cache_key")
-        new = pin(answers.join(settled, "cache_key", "anti"))
-        amend_once(cache, label, lambda: new)
-        woken = pin(with_keys_of(watch_list(self.warehouse).read(), new, "cache_key").select("id"))
-        return with_keys_of(self.warehouse.registry.read(), woken, "id")
-
-    def place(
-        self, label: str, stored: Callable[[], DataFrame], load: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """Take back what these stored rows were given, let ``load`` change them, and give each its best hit."""
-        rows = self.run.save(label, lambda: self._decided(pin(stored()), load)).rows
-        registry, changed = self.warehouse.registry, rows.where("differs").select(*REGISTRY_COLUMNS)
         if not registry.find(label):
-            registry.amend(changed, label, noting_last_id(last_stored_id(registry)))
+            changed = self.run.publish(self._saved(label), f"{label}.{self._take_in}", decided).rows.where("differs")
+            registry.amend(changed.select(*REGISTRY_COLUMNS), label, noting_last_id(last_stored_id(registry)))
+        rows = Written(self._saved(label).versions.latest()).rows
         point = {name: F.when(F.col("pos").isNotNull(), F.col(name)) for name in POINT_COLUMNS}
         hits = rows.where("pos IS NOT NULL OR had_hit").withColumns(point).select(*_HIT, "former")
         amend_once(placements(self.warehouse), label, lambda: hits)
         self._known_versions = self._versions()
         return rows
 
+    def is_taking_in(self, label: str) -> bool:
+        """Whether the batch has placed all rows, and has yet to ``watch`` them."""
+        return not self.run.recall(self._step_of(label))
+
     def watch(self, label: str, rows: DataFrame, left: DataFrame | None = None) -> None:
         """Bring the watch list and the requests in line with placed rows, and with the entries that they have left."""
         watched, requested, entries = watch_list(self.warehouse), self._open_requests, _entries(rows)
+        if self.is_taking_in(label):
+            if not requested.find(label):
+                requested.publish(_needed((watched.find(label) or watched.publish(entries, label)).rows), label)
+            self.run.remember(self._step_of(label), lambda: label)
         if not watched.find(label):
             watched.amend(entries, label, removed=left)
         if not requested.find(label):
@@ -126,6 +136,35 @@ class Placer:
             keys = pin((keys if left is None else keys.union(left.select("cache_key"))).distinct())
             requested.amend(pin(_needed(with_keys_of(watched.read(), keys, "cache_key"))), label, removed=keys)
 
+    def _record(self, label: str, answers: DataFrame) -> DataFrame:
+        """Cache and return the answers, except for keys that the cache had at the first start."""
+        cache = self.warehouse.cache
+        settled = with_keys_of(cache.read(as_of=self._first_cache), answers, "cache_key")
+        new = pin(answers.join(settled, "cache_key", "anti"))
+        if not cache.find(label):
+            cache.amend(new, label)
+        return new
+
+    def _woken(self, answers: DataFrame) -> DataFrame:
+        woken = pin(with_keys_of(watch_list(self.warehouse).read(), answers, "cache_key").select("id"))
+        return with_keys_of(self.warehouse.registry.read(), woken, "id")
+
+    def _all_concerned(self) -> DataFrame:
+        registry = self.warehouse.registry
+        placed = with_keys_of(registry.read(), current_hits(self.warehouse), "id")
+        return registry.read().where(self.is_waiting).union(placed.where(~self.is_waiting))
+
+    def _take_in_step(self) -> str:
+        """A name for what other jobs have written so far. The run remembers it once that has been taken in."""
+        return f"take-in-{self._last_foreign(self.warehouse.registry)}-{self._last_foreign(self.warehouse.cache)}"
+
+    def _saved(self, label: str) -> Table:
+        """What a batch has decided. It decides anew if another job writes before the rows are in the registry."""
+        return Table(self.run.folder / label)
+
+    def _step_of(self, label: str) -> str:
+        return self._saved(label).versions.latest().label.rpartition(".")[2]
+
     @property
     def _open_requests(self) -> Table:
         return self.warehouse.table(OPEN_REQUESTS, "cache_key")
@@ -160,7 +199,8 @@ class Placer:
         candidates = pin(requests.row_candidates(waiting, self.provider).select("id", "pos", "cache_key"))
         entries = with_keys_of(self.warehouse.cache.read(), candidates, "cache_key").withColumn("is_hit", is_hit())
         hit_pos = F.when(F.col("is_hit"), F.col("pos"))
-        best = lookup(candidates, entries, "cache_key").groupBy("id").agg(
+        # The lookup scatters a row's keys, so an aggregate before the shuffle would sort them and merge nearly none.
+        best = lookup(candidates, entries, "cache_key").repartition("id").groupBy("id").agg(
             F.min(hit_pos).alias("pos"),
             F.min_by(F.struct("place.latitude", "place.longitude"), hit_pos).alias("point"),
             F.min_by("reply_id", hit_pos).alias("reply_id"),

@@ -10,7 +10,7 @@ from firmatlas.settings import TARGET_CITIES, Provider
 from firmatlas.sources.tables import Table
 from firmatlas.sources.warehouse import Warehouse
 from firmatlas.streaming.batches import maintain, start_stream
-from firmatlas.streaming.placing import Placer, deciding_answers
+from firmatlas.streaming.placing import Placer
 
 _JOB = "apply-replies"
 
@@ -44,9 +44,6 @@ def apply_replies(
     placer = Placer(warehouse, _JOB, cities, provider)
 
     def apply(batch: DataFrame, label: str) -> None:
-        placer.take_in()
-        woken = placer.record(label, batch)
-        placer.watch(label, placer.place(label, lambda: woken))
+        placer.watch(label, placer.place(label, batch))
 
-    placer.take_in()
-    return start_stream(warehouse, _JOB, deciding_answers(replies), apply, every)
+    return start_stream(warehouse, _JOB, placer.answers(replies), apply, every)

@@ -82,6 +82,31 @@ def test_cached_hits_need_no_reply_and_rows_loaded_later_are_taken_in(spark, sta
     assert "body" not in state.schema.simpleString()
 
 
+def test_rows_are_taken_in_and_answered_with_one_write_to_each_table(spark, start, tmp_path):
+    rows = [row(n, cep=str(n)) for n in (1, 2, 3)]
+    warehouse = start(registry=rows, geocode_cache=[entry(key("1"), -23.3)]).warehouse
+    write_table(tmp_path / "input", "geocode_replies", [reply(1, key("2"), -23.2)])
+    replies.apply_replies(warehouse, stream_input(spark, tmp_path / "input", "geocode_replies")).awaitTermination()
+    assert by_key(warehouse.registry.read(), "id", "latitude") == {1: -23.3, 2: -23.2, 3: None}
+    kept = placing.placements(warehouse), placing.watch_list(warehouse), warehouse.table(placing.OPEN_REQUESTS)
+    assert [table.version_number() for table in (warehouse.registry, *kept)] == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("writes", [2, 3])
+def test_a_load_between_a_stop_in_the_first_batch_and_the_restart_stays(
+    spark, start, make, tmp_path, monkeypatch, writes
+):
+    warehouse = start(registry=[row(n, cep="1") for n in (1, 2, 3)]).warehouse
+    write_table(tmp_path / "input", "geocode_replies", [reply(1, key("1"), -23.2), reply(2, key("2"), -23.3)])
+    stream = stream_input(spark, tmp_path / "input", "geocode_replies")
+    with stopped_at(monkeypatch, "batch-0", skip=writes):
+        replies.apply_replies(warehouse, stream).awaitTermination()
+    warehouse.registry.amend(make("registry", row(1, -23.5, cep="1"), row(2, cep="2")), "load")
+    replies.apply_replies(warehouse, stream).awaitTermination()
+    assert by_key(warehouse.registry.read(), "id", "latitude") == {1: -23.5, 2: -23.3, 3: -23.2}
+    assert by_key(placing.current_hits(warehouse), "id", "reply_id") == {2: 2, 3: 1}
+
+
 def test_a_batch_that_was_merged_but_not_committed_is_not_merged_again(spark, start, tmp_path, monkeypatch):
     warehouse = start().warehouse
     write_table(tmp_path / "input", "staged_loads", [{"staged_id": 1, "cnpj": ""}])
