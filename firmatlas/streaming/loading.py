@@ -2,6 +2,9 @@
 
 Each establishment has keyed state: the newest staged row that was applied, and the request keys that it waits for. A
 newer row retires those keys, so they leave the watch list and are no longer asked for.
+
+That state costs several exchanges with Python for each establishment, so only staged rows pass through it. The keys
+that a stored row was found waiting for are noted in a table, and are looked up there when a load replaces the row.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,14 +28,15 @@ from firmatlas.streaming.batches import start_stream
 from firmatlas.streaming.placing import Placer
 
 _JOB = "load-and-geocode"
-_STAGED = f"staged struct<staged_id bigint, {strings(*TEXT_COLUMNS)}, latitude double, longitude double>"
-_NOTICE = "merge_key string, waits_for array<string>"
+_STAGED = f"staged_id bigint, {strings(*TEXT_COLUMNS)}, latitude double, longitude double"
+_NOTICE = "cnpj string, waits_for array<string>"
+_Passed = Row("staged", "left")
 
 
 class _Establishment(StatefulProcessor):
     """Passes on a staged row if it is the newest so far, with the request keys that it has ``left`` behind.
 
-    A row without ``staged`` values is a notice of keys that the stored row was found waiting for.
+    Spark builds an Arrow batch for each key and pays for every column, so the ``staged`` values are one JSON text.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -40,19 +44,13 @@ class _Establishment(StatefulProcessor):
         self._waits_for = handle.getValueState("waits_for", "cache_keys array<string>")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        before = set(*self._waits_for.get() or ())
-        keys, newest = set(before), None
-        for row in rows:
-            if row.staged is None:
-                keys.update(row.waits_for)
-            elif newest is None or row.staged["staged_id"] > newest.staged["staged_id"]:
-                newest = row
-        if newest and ((applied := self._applied.get()) is None or newest.staged["staged_id"] > applied[0]):
-            self._applied.update((newest.staged["staged_id"],))
-            yield Row(staged=newest.staged, left=sorted(keys.difference(newest.waits_for)))
-            keys = set(newest.waits_for)
-        if keys != before:
-            self._waits_for.update((sorted(keys),)) if keys else self._waits_for.clear()
+        newest, applied = max(rows, key=lambda row: row.staged_id), self._applied.get()
+        if applied is None or newest.staged_id > applied[0]:
+            before, keys = set(*(applied and self._waits_for.get()) or ()), set(newest.waits_for)
+            self._applied.update((newest.staged_id,))
+            if keys != before:
+                self._waits_for.update((sorted(keys),)) if keys else self._waits_for.clear()
+            yield _Passed(newest.staged, sorted(before - keys))
 
 
 def load_and_geocode(
@@ -69,11 +67,12 @@ def load_and_geocode(
     present address, and no reply replaces a point that was loaded. A batch's rows and points are published together.
     """
     placer, registry = Placer(warehouse, _JOB, cities, provider), warehouse.registry
-    notices = warehouse.table("waiting_notices", schema=_NOTICE)
+    notices = warehouse.table("waiting_notices", "cnpj", schema=_NOTICE)
     prepare_registry(placer.run)
 
     def apply(batch: DataFrame, label: str) -> None:
-        fresh = batch.where("staged IS NOT NULL").select("staged.*", "left")
+        unpacked = batch.where("staged IS NOT NULL").withColumn("staged", F.from_json("staged", _STAGED))
+        fresh = pin(unpacked.select("staged.*", "left"))
 
         def touched() -> DataFrame:
             return with_keys_of(registry.read(), fresh.where(has_text("cnpj")), "cnpj")
@@ -83,17 +82,16 @@ def load_and_geocode(
 
         rows, left = placer.place(label, batch.where("staged IS NULL").select(*CACHE_COLUMNS), touched, load), None
         if not placer.is_taking_in(label):
-            retired = fresh.select("cnpj", F.explode("left").alias("cache_key"))
+            noticed = with_keys_of(notices.read(), fresh, "cnpj")
+            retired = fresh.select("cnpj", "left").union(noticed).select("cnpj", F.explode("left").alias("cache_key"))
             left = pin(retired.join(rows.select("cnpj", "id"), "cnpj"))
         elif not notices.find(label):
             waiting = rows.where(has_text("cnpj") & F.col("keys").isNotNull())
-            notices.publish(waiting.selectExpr("'cnpj ' || cnpj AS merge_key", "keys.cache_key AS waits_for"), label)
+            notices.publish(waiting.selectExpr("cnpj", "keys.cache_key AS waits_for"), label)
         placer.watch(label, rows, left)
 
-    notices.versions.folder.make_folder()
-    noticed = warehouse.spark.readStream.schema(_NOTICE).parquet(notices.versions.folder.path, recursiveFileLookup=True)
-    arrivals = _with_keys(staged, placer).unionByName(noticed, allowMissingColumns=True).groupBy("merge_key")
-    loads = arrivals.transformWithState(_Establishment(), f"{_STAGED}, left array<string>", "Update", "None")
+    arrivals = _with_keys(staged, placer).groupBy("merge_key")
+    loads = arrivals.transformWithState(_Establishment(), "staged string, left array<string>", "Update", "None")
     changes = loads.unionByName(placer.answers(replies), allowMissingColumns=True)
     return start_stream(warehouse, _JOB, changes, apply, every)
 
@@ -102,9 +100,9 @@ def _with_keys(staged: DataFrame, placer: Placer) -> DataFrame:
     """Staged rows under their ``merge_key``, with the request keys that they would wait for once loaded."""
     keyed = staged.select(upsert.staged_key().alias("merge_key"), "staged_id", *TEXT_COLUMNS, *POINT_COLUMNS)
     rows = upsert.read_coordinates(keyed.mapInArrow(_newest_per_key, keyed.schema))
-    packed = rows.withColumns({"staged": F.struct(*rows.columns[1:]), "is_waiting": placer.is_waiting})
+    packed = rows.withColumns({"staged": F.to_json(F.struct(*rows.columns[1:])), "is_waiting": placer.is_waiting})
     keys = "IF(is_waiting, cache_keys, array()) AS waits_for"
-    return requests.with_row_keys(packed, placer.provider).selectExpr("merge_key", "staged", keys)
+    return requests.with_row_keys(packed, placer.provider).selectExpr("merge_key", "staged_id", "staged", keys)
 
 
 def _newest_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,3 +80,19 @@ def test_a_row_that_moves_or_gets_a_point_forgets_its_keys(spark, start, tmp_pat
     assert sorted(entry.key.merge_key for entry in state.collect()) == ["cnpj c1", "cnpj c3"]
     assert placing.watch_list(warehouse).read().count() == 4
     assert scans and all("PushedFilters: [In(cache_key" in scan for scan in scans)
+
+
+def test_only_staged_rows_pass_through_the_keyed_state_and_their_values_stay_whole(spark, start, tmp_path):
+    warehouse = start(registry=[row(n, cnpj=f"c{n}", cep=str(n)) for n in range(1, 21)]).warehouse
+    # A made-up name with all that JSON has to escape.
+    values = {"razao_social": ' "a"\\\n\0é😀 ', "latitude": "-23.300000000000004", "longitude": "-1e-7"}
+    write_table(tmp_path, "staged_loads", [staged(1, "c1", "30"), staged(2, "c2", "2") | values])
+    write_table(tmp_path, "geocode_replies", [reply(1, key("3"), -23.2)])
+    load_and_geocode(warehouse, *(stream_input(spark, tmp_path, name) for name in INPUTS)).awaitTermination()
+
+    stored = by_key(warehouse.registry.read(), "id", *values)
+    assert (stored[2], stored[3]) == ((values["razao_social"], -23.300000000000004, -1e-7), (None, -23.2, -52))
+    checkpoint = (warehouse.folder / "streams" / "load-and-geocode").path
+    operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName LIKE 'transformWithState%'")
+    state = spark.read.load(checkpoint, "statestore", stateVarName="waits_for", operatorId=operators.first().operatorId)
+    assert [entry.key.merge_key for entry in state.collect()] == ["cnpj c1"]
